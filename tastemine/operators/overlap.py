@@ -119,11 +119,13 @@ def _meetings(entries: DataFrame, min_common: int, crowd: int) -> tuple[DataFram
         return _join_plainly(entries.withColumn("held", F.when(F.lit(False), F.create_map("feature", "value")))), 0
 
     n_held = min(min_common - 1, found.n_rows, MAX_HELD)
-    holds, taken = measure(top_k(entries.join(crowded, "feature"), ["owner"], [F.desc("n_owners"), "feature"], n_held))
+    holds, n_holds = entries.join(crowded, "feature"), found.n_entries
+    if n_held < found.n_rows:
+        holds, (n_holds,) = measure(top_k(holds, ["owner"], [F.desc("n_owners"), "feature"], n_held))
     held = F.map_from_entries(F.sort_array(F.collect_list(F.struct("feature", "value"))))
     carrying = entries.join(per_key(holds, ["owner"], held.alias("held")), "owner", "left")
     met = _join_plainly(carrying.join(crowded, "feature", "left_anti"))
-    if taken.n_rows < found.n_entries:
+    if n_holds < found.n_entries:
         holders = holds.groupBy("feature").agg(F.count("*").alias("n_holders"))
         n_open = F.col("n_owners") - F.coalesce("n_holders", F.lit(0))
         left_over = crowded.join(holders, "feature", "left").withColumn("n_open", n_open).where("n_open > 0")

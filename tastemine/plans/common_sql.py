@@ -25,7 +25,7 @@ RATING_LINES = f"""rating_lines AS (
     SELECT line_id, try_cast(f[1] AS BIGINT) AS user_id, try_cast(f[2] AS BIGINT) AS movie_id,
            try_cast(f[3] AS INT) AS rating, try_cast(f[4] AS BIGINT) AS rated_at
     FROM (SELECT line_id, string_split(line, '::') AS f FROM ratings_dat)
-    WHERE len(f) = 4 AND f[1] ~ {_NUMBER} AND f[2] ~ {_NUMBER} AND f[3] ~ '[1-5]' AND f[4] ~ {_NUMBER}
+    WHERE len(f) = 4 AND f[1] ~ {_NUMBER} AND f[2] ~ {_NUMBER} AND f[3] ~ '^[1-5]$' AND f[4] ~ {_NUMBER}
 )"""
 
 USER_LINES = f"""user_lines AS (

@@ -108,6 +108,13 @@ def test_few_distinct_points_are_their_own_leaves(spark):
     assert leaves.select("leaf").distinct().count() == leaves.select("leaf", *XY).distinct().count() == 9
 
 
+def test_learned_leaves_find_every_clump_despite_outliers_at_several_scales(spark):
+    rng = random.Random(9)
+    points = {name: (name % 10 + rng.gauss(0, 0.01), rng.gauss(0, 0.01)) for name in range(500)}
+    leaves = learned_leaves(point_table(spark, points | {500: (1e4, 0), 501: (1e8, 0)}), XY, max_leaves=12)
+    assert_rows(leaves.select("id", "leaf"), [(name, name % 10) for name in points] + [(500, 500), (501, 501)])
+
+
 def test_approximate_clusters_of_equal_points_still_number_k(spark):
     clustered = approximate_clusters(point_table(spark, dict.fromkeys(range(6), (1, 1))), XY, 4)
     assert_rows(clustered, [(0, 0), (1, 0), (2, 0), (3, 3), (4, 4), (5, 5)])

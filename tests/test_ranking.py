@@ -50,11 +50,13 @@ def test_top_k_limits_groups_before_the_shuffle(rows):
 
 
 def test_a_hit_movie_is_split_when_its_mean_is_joined_back(spark, settings):
+    """All size thresholds are scaled down to the test's rows."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
