@@ -60,7 +60,7 @@ def refresh_means(ratings: DataFrame, updates: DataFrame, output: str | None = N
     if pending.n_rows:
         stored.upsert(current_ratings(steps), version + 1)
         means.upsert(means_after_deliveries(means.read(version), steps), version + 1)
-    return means.read().where(F.col("delivery") > BASE_DELIVERY).select("delivery", "movie_id", "n_ratings", "avg_rating")
+    return means.read().where(F.col("delivery") > BASE_DELIVERY).drop("stars")
 
 
 def extend_graph(
@@ -75,7 +75,7 @@ def extend_graph(
     applied = graph.read().agg(F.max("delivery")).first()[0] if graph.last_version() > 0 else None
     _, edges = concurrently(
         spark,
-        lambda: graph.start_with(lambda: co_rating_edges(ratings, min_common).withColumn("delivery", F.lit(None).cast("int"))),
+        lambda: graph.start_with(lambda: _base_edges(ratings, min_common)),
         lambda: materialize(changed_edges(ratings, updates, applied, min_common)),
     )
     graph.commit(edges.join(graph.read(), [*EDGE, "n_common"], "left_anti"))
@@ -83,9 +83,10 @@ def extend_graph(
 
 
 def _base_means(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy("movie_id").agg(
-        F.lit(BASE_DELIVERY).alias("delivery"),
-        F.count("*").alias("n_ratings"),
-        F.sum("rating").alias("stars"),
-        F.avg("rating").alias("avg_rating"),
+    return ratings.groupBy(F.lit(BASE_DELIVERY).cast("int").alias("delivery"), "movie_id").agg(
+        F.count("*").alias("n_ratings"), F.sum("rating").alias("stars"), F.avg("rating").alias("avg_rating")
     )
+
+
+def _base_edges(ratings: DataFrame, min_common: int) -> DataFrame:
+    return co_rating_edges(ratings, min_common).withColumn("delivery", F.lit(None).cast("int"))

@@ -52,7 +52,8 @@ def neighbor_recommender(
 
 
 def _publish(folder: OutputFolder, predictions: DataFrame, single_file: bool) -> DataFrame:
-    table = folder.write_table("predictions", predictions.select(*PAIR, "prediction", "fallback", "user_mean", "actual"))
+    columns = [*PAIR, "prediction", "fallback", "user_mean", "actual"]
+    table = folder.write_table("predictions", predictions.select(*columns))
     line = comma_line(*PAIR, "prediction")
     concurrently(
         folder.spark,

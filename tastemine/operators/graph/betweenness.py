@@ -125,6 +125,9 @@ def _credit_by_joins(by_paths: bool, graph: Graph, arc_table: DataFrame, levels:
     totals = (
         reduce(DataFrame.union, flows)
         .groupBy(F.least("parent", "vertex").alias("src"), F.greatest("parent", "vertex").alias("dst"))
-        .agg(F.expr("sum(if(parent < vertex, share, 0)) AS to_src"), F.expr("sum(if(parent > vertex, share, 0)) AS to_dst"))
+        .agg(
+            F.expr("sum(if(parent < vertex, share, 0)) AS to_src"),
+            F.expr("sum(if(parent > vertex, share, 0)) AS to_dst"),
+        )
     )
     return totals.join(graph.vertices.withColumnRenamed("vertex", "src"), "src")

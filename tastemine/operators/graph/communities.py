@@ -33,7 +33,7 @@ def top_edges(scored: DataFrame) -> DataFrame:
     return _mark_highest(scored).where("is_highest").select(
         *EDGE,
         "component",
-        (F.col("level") / 10**SCORE_DECIMALS).alias("score"),
+        _score(),
         (F.col("level") == scored.agg(F.max("level")).scalar()).alias("overall_top"),
     )
 
@@ -47,46 +47,46 @@ def cut_above(scored: DataFrame, threshold: float = PRUNE_ABOVE) -> DataFrame:
     return _communities(scored.where(stays), vertices).select("vertex", "community", "degree_before", "degree_after")
 
 
+def modularity_curve(scored: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``(score, n_edges, modularity)`` of the graph that remains when all edges above each score are cut.
+
+    Its communities are its components, and modularity is taken over pairs of different vertices.
+    """
+    return _remaining_graphs(scored, task_rows).select(
+        _score(),
+        F.col("total_edges").alias("n_edges"),
+        F.expr("1 - total_pairs / pow(2 * total_edges, 2)").alias("modularity"),
+    )
+
+
 def cut_until_modularity_falls(
     scored: DataFrame, prune_above: float | None = PRUNE_ABOVE, undo_fall: bool = False, task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """``(vertex, community)`` after cutting level by level, up to the first cut that lowers modularity.
+    """``(vertex, community)`` after cutting level by level, up to the first cut that lowers the ``modularity_curve``.
 
-    Edges above ``prune_above`` go first. Modularity is that of the *remaining* graph, over pairs of different
-    vertices, and the first cut is compared with the uncut graph as one community. The cut that lowers it is kept
-    unless ``undo_fall`` is set. If none does, all edges go.
-
-    Since the communities are the remaining components, that modularity is ``1 - pairs / (2 * edges)²``, where
-    ``pairs`` is the sum of the components' squared degree sums less the sum of all squared degrees.
+    Edges above ``prune_above`` go first, and the first cut after that is compared with the uncut graph taken as one
+    community. The cut that lowers modularity is kept unless ``undo_fall`` is set. If none does, all edges go.
     """
     pruned = scored if prune_above is None else scored.where(_at_most(prune_above))
-    massless = pruned.selectExpr("*", "0L AS src_mass", "0L AS dst_mass")
-    (vertices, uncut), growth, ordered_arcs = concurrently(
+    degree = F.col("degree").cast(_EXACT)
+    (vertices, uncut), (first_level,), states = concurrently(
         scored.sparkSession,
-        lambda: measure(degrees(scored), ends=F.sum("degree"), squares=F.sum(F.expr(f"cast(degree AS {_EXACT}) * degree"))),
-        lambda: sweep(massless, gain=2, watch=False, task_rows=task_rows),
-        lambda: with_position(arcs(pruned.drop("component")), ["level", "neighbor"], ["vertex"]),
-    )
-    # A vertex's n-th edge raises its squared degree by 2n - 1.
-    changes = growth.selectExpr("level", "n_links AS edges", "added_squares AS pairs").union(
-        ordered_arcs.selectExpr("level", "0L", f"cast(1 - 2 * position AS {_EXACT})")
-    )
-    by_level, highest = measure(
-        changes.groupBy("level").agg(F.sum("edges").alias("edges"), F.sum("pairs").alias("pairs")), level=F.max("level")
+        lambda: measure(degrees(scored), ends=F.sum("degree"), squares=F.sum(degree * degree)),
+        pruned.agg(F.max("level")).first,
+        lambda: _remaining_graphs(pruned, task_rows),
     )
-    kept = F.lit(False)
-    if highest.n_rows:
-        is_first = F.col("level") == highest.level
+    fall = None
+    if first_level is not None:
+        is_first = F.col("level") == first_level
         falls = F.pandas_udf(_is_larger_share, "boolean")(
             F.col("total_pairs") - F.col("pairs"),
             F.col("total_edges") - F.col("edges"),
             F.when(is_first, Decimal(uncut.ends**2 - int(uncut.squares))).otherwise(F.col("total_pairs")),
             F.when(is_first, uncut.ends // 2).otherwise(F.col("total_edges")),
         )
-        (fall,) = running_totals(by_level, ["level"], ["edges", "pairs"]).where(falls).agg(F.max("level")).first()
-        if fall is not None:
-            kept = F.col("level") <= fall if undo_fall else F.col("level") < fall
-    return _communities(pruned.where(kept), vertices.select("vertex"))
+        (fall,) = states.where(falls).agg(F.max("level")).first()
+    kept = pruned.limit(0) if fall is None else pruned.where(F.col("level") <= (fall if undo_fall else fall - 1))
+    return _communities(kept, vertices.select("vertex"))
 
 
 def cut_at_best_modularity(scored: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -98,7 +98,7 @@ def cut_at_best_modularity(scored: DataFrame, task_rows: int = TASK_ROWS) -> Dat
     vertices = materialize(arcs(scored).groupBy("vertex", "component").agg(F.count("*").alias("mass")))
     all_ends = per_key(vertices, ["component"], F.sum("mass").cast(_EXACT).alias("ends"))
     growth = sweep(at_both_ends(scored, vertices, "mass"), gain=0, watch=True, task_rows=task_rows)
-    gains = growth.join(all_ends, "component").selectExpr("component", "level", "2 * ends * n_enclosed - added_squares AS gain")
+    gains = growth.join(all_ends, "component").withColumn("gain", F.expr("2 * ends * n_enclosed - added_squares"))
     totals = running_totals(materialize(gains), ["level"], ["gain"], ["component"])
     best = per_key(totals, ["component"], F.max(F.struct("total_gain", "level"))["level"].alias("best_level"))
     return _communities(scored.join(best, "component").where("level <= best_level"), vertices.drop("mass"))
@@ -111,16 +111,38 @@ def cut_and_rescore(edges: DataFrame, n_cuts: int, credit: str = "paths") -> Dat
     """
     if n_cuts < 1:
         raise ValueError(f"n_cuts must be at least 1, got {n_cuts}")
-    graph = uncut = Graph.of(edges)
-    fates = []
+    fates, left = [], edges
     for cut in range(1, n_cuts + 1):
-        marked = _mark_highest(score_edges(graph, credit))
+        marked = _mark_highest(score_edges(Graph.of(left), credit))
         fates.append(marked.where("is_highest").select(*EDGE, F.lit(cut).alias("cut")))
-        graph = Graph.of(marked.where("NOT is_highest"))
-    fates.append(graph.edges.select(*EDGE, F.lit(None).cast("int").alias("cut")))
-    membership = uncut.vertices.select("vertex").join(graph.vertices, "vertex", "left")
-    membership = membership.selectExpr("vertex", "coalesce(component, vertex) AS community")
-    return at_both_ends(reduce(DataFrame.union, fates), membership, "community")
+        left = marked.where("NOT is_highest").select(*EDGE)
+    all_edges = materialize(reduce(DataFrame.union, fates).unionByName(left, allowMissingColumns=True))
+    membership = _communities(all_edges.where("cut IS NULL"), degrees(all_edges))
+    return at_both_ends(all_edges, materialize(membership), "community")
+
+
+def _remaining_graphs(scored: DataFrame, task_rows: int) -> DataFrame:
+    """Per ``level``, its own ``edges`` and ``pairs`` and their ``total_*`` over the graph of the levels up to it.
+
+    ``pairs`` sums the degree products over ordered pairs of different, connected vertices: the components' squared
+    degree sums less all squared degrees. Every edge lies within a component, so the modularity of that graph is
+    ``1 - pairs / (2 * edges)²``.
+    """
+    massless = scored.selectExpr("*", "0L AS src_mass", "0L AS dst_mass")
+    growth, ordered_arcs = concurrently(
+        scored.sparkSession,
+        lambda: sweep(massless, gain=2, watch=False, task_rows=task_rows),
+        lambda: with_position(arcs(scored.drop("component")), ["level", "neighbor"], ["vertex"]),
+    )
+    # A vertex's n-th edge raises its squared degree by 2n - 1.
+    own_squares = ordered_arcs.selectExpr("level", "0L", f"cast(1 - 2 * position AS {_EXACT})")
+    changes = growth.selectExpr("level", "n_links AS edges", "added_squares AS pairs").union(own_squares)
+    by_level = changes.groupBy("level").agg(F.sum("edges").alias("edges"), F.sum("pairs").alias("pairs"))
+    return running_totals(materialize(by_level), ["level"], ["edges", "pairs"])
+
+
+def _score() -> Column:
+    return (F.col("level") / 10**SCORE_DECIMALS).alias("score")
 
 
 def _at_most(score: float) -> Column:

@@ -1,9 +1,15 @@
-"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
+"""Connected components.
+
+Every task first labels the edges that it already holds, with no shuffle. What remains is the much smaller graph of
+labels that different tasks gave to the same vertex. That graph is shrunk by local contraction (Łącki, Mirrokni and
+Włodarczyk, 2018) until it is within the bound for one task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,8 +20,8 @@ from tastemine.operators.graph.edges import EDGE, arcs, at_both_ends
 from tastemine.operators.ranking import per_key
 from tastemine.scratch import materialize, measure
 
-# Contraction goes on until at most this many edges are left; one task then labels those.
-TASK_EDGES = 500_000
+# About the most edges that a task holds in memory at once.
+TASK_EDGES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -26,10 +32,10 @@ class Graph:
     vertices: DataFrame
 
     @classmethod
-    def of(cls, edges: DataFrame, task_edges: int = TASK_EDGES) -> Graph:
+    def of(cls, edges: DataFrame) -> Graph:
         """Store ``edges`` and label their connected components."""
-        stored, size = measure(edges.select(*EDGE))
-        vertices = _label(stored, size.n_rows, task_edges)
+        stored = materialize(edges.select(*EDGE))
+        vertices = _label_stored(stored, TASK_EDGES)
         return cls(stored.join(vertices.withColumnRenamed("vertex", "src"), "src"), vertices)
 
     def sizes(self) -> DataFrame:
@@ -38,38 +44,72 @@ class Graph:
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``(vertex, component)`` for every end of an edge, where a component is named by its lowest vertex."""
-    return Graph.of(edges, task_edges).vertices
+    """A stored table of ``(vertex, component)`` for every end of an edge. The lowest vertex names a component."""
+    return _label_stored(materialize(edges.select(*EDGE)), task_edges)
+
 
+def _label_stored(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Local labels depend on the order of the rows. Only a stored table gives a retried task the same order."""
+    local = _label_locally(edges, task_edges).groupBy("vertex")
+    labelled, found = measure(
+        local.agg(F.min("component").alias("merged"), F.collect_set("component").alias("labels")),
+        n_conflicts=F.sum(F.size("labels") - 1),
+    )
+    if not found.n_conflicts:
+        return labelled.selectExpr("vertex", "merged AS component")
+    conflicts = labelled.selectExpr("merged AS src", "explode(labels) AS dst").where("src < dst").distinct()
+    n_conflicts = found.n_conflicts
+    if n_conflicts > task_edges:
+        conflicts, (n_conflicts,) = measure(conflicts)
+    return _relabel(labelled, _contract(conflicts, n_conflicts, task_edges))
 
-def _label(edges: DataFrame, n_edges: int, task_edges: int, depth: int = 0) -> DataFrame:
+
+def _contract(edges: DataFrame, max_edges: int, task_edges: int, depth: int = 0) -> DataFrame:
     """Merge every vertex with the lowest-hashed vertex next to it, label the smaller graph, and map back.
 
     A fresh hash at each depth shrinks any graph by a constant factor, so even long paths take few steps. Hubs are
     only ever aggregated and joined, never gathered.
     """
-    if n_edges <= task_edges:
-        id_type = edges.schema["src"].dataType.simpleString()
-        return materialize(edges.coalesce(1).mapInPandas(_label_in_task, f"vertex {id_type}, component {id_type}"))
-    ticket = F.least(*(F.struct(F.xxhash64(end, F.lit(depth)).alias("hash"), F.col(end).alias("id")) for end in EDGE))
-    leaders = materialize(arcs(edges.withColumn("leader", ticket)).groupBy("vertex").agg(F.min("leader")["id"].alias("leader")))
-    names = per_key(leaders, ["leader"], F.min("vertex").alias("merged"))
-    merged = materialize(leaders.join(names, "leader").select("vertex", "merged"))
+    if max_edges <= task_edges:
+        return _label_locally(edges.coalesce(1), task_edges)
+    tickets = (F.struct(F.xxhash64(end, F.lit(depth)).alias("hash"), F.col(end).alias("id")) for end in EDGE)
+    offers = arcs(edges.withColumn("ticket", F.least(*tickets)))
+    leaders = materialize(offers.groupBy("vertex").agg(F.min("ticket")["id"].alias("leader")))
+    merged = materialize(leaders.join(per_key(leaders, ["leader"], F.min("vertex").alias("merged")), "leader"))
     smaller, size = measure(
         at_both_ends(edges, merged, "merged")
         .selectExpr("least(src_merged, dst_merged) AS src", "greatest(src_merged, dst_merged) AS dst")
         .where("src < dst")
         .distinct()
     )
-    labels = _label(smaller, size.n_rows, task_edges, depth + 1).withColumnRenamed("vertex", "merged")
-    return materialize(merged.join(labels, "merged", "left").selectExpr("vertex", "coalesce(component, merged) AS component"))
+    return _relabel(merged, _contract(smaller, size.n_rows, task_edges, depth + 1))
+
+
+def _relabel(vertices: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each ``(vertex, merged)`` the label of the vertex that it was merged into."""
+    joined = vertices.join(labels.withColumnRenamed("vertex", "merged"), "merged", "left")
+    return materialize(joined.selectExpr("vertex", "coalesce(component, merged) AS component"))
+
+
+def _label_locally(edges: DataFrame, task_edges: int) -> DataFrame:
+    id_type = edges.schema["src"].dataType.simpleString()
+    return edges.mapInPandas(partial(_label_batches, task_edges), f"vertex {id_type}, component {id_type}")
+
+
+def _label_batches(task_edges: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(batch.to_numpy())
+        if sum(map(len, held)) > task_edges:
+            yield _label_array(np.concatenate(held))
+            held = []
+    if held:
+        yield _label_array(np.concatenate(held))
 
 
-def _label_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = [batch.to_numpy() for batch in batches]
-    if not parts:
-        return
-    codes, ids = pd.factorize(np.concatenate(parts).ravel(), sort=True)
+def _label_array(edges: np.ndarray) -> pd.DataFrame:
+    """Hook each tree under the lowest root next to it and flatten the trees, until no edge joins two of them."""
+    codes, ids = pd.factorize(edges.ravel(), sort=True)
     left, right = codes[0::2], codes[1::2]
     root = np.arange(len(ids))
     while len(left):
@@ -78,4 +118,4 @@ def _label_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             root = root[root]
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    yield pd.DataFrame({"vertex": ids, "component": ids[root]})
+    return pd.DataFrame({"vertex": ids, "component": ids[root]})

@@ -20,8 +20,9 @@ def modularity(edges: DataFrame, membership: DataFrame, partitions: Sequence[str
     """
     groups = F.array(*(F.col(name).cast("string") for name in partitions)).alias("groups")
     vertices = materialize(degrees(edges).join(membership, "vertex", "left").select("vertex", "degree", groups))
+    indexes = range(len(partitions))
     inner = at_both_ends(edges.select(*EDGE), vertices, "groups").agg(
-        F.array(*(F.expr(f"count_if(src_groups[{i}] <=> dst_groups[{i}])") for i in range(len(partitions)))).alias("counts")
+        F.array(*(F.count_if(F.expr(f"src_groups[{i}] <=> dst_groups[{i}]")) for i in indexes)).alias("counts")
     )
     expected = (
         vertices.select(F.posexplode("groups").alias("index", "group"), F.col("degree").cast("double"))

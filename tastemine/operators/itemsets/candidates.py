@@ -6,6 +6,7 @@ These operators read their inputs more than once, so pass stored tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +41,7 @@ def chunk_candidates(entries: DataFrame, min_support: int, chunks: int = 10) ->
     Navathe, 1995), so the candidates hold every frequent pair. The per-chunk and overall counts are taken in the
     same aggregation, which spares the second pass over the baskets.
     """
-    if chunks < 1:
-        raise ValueError(f"chunks must be at least 1, got {chunks}")
-    local_support = max(1, min_support // chunks)
+    local_support = _local_support(min_support, chunks)
     parts = {f"chunk_{chunk}": chunk for chunk in range(chunks)}
     pairs = pair_supports(entries, local_support, F.pmod("basket_id", F.lit(chunks)), parts)
     n_chunks = add_up((F.col(name) >= local_support).cast("int") for name in parts)
@@ -51,6 +50,34 @@ def chunk_candidates(entries: DataFrame, min_support: int, chunks: int = 10) ->
     ).where("n_chunks > 0")
 
 
+def levelwise_candidates(entries: DataFrame, min_support: int, chunks: int = 10) -> DataFrame:
+    """``(items, set_size, n_chunks, support, frequent)``: the chunk-wise search of ``chunk_candidates`` at every size.
+
+    A set is listed if all its proper subsets are frequent and it is frequent in some chunk. The rows that are not
+    ``frequent`` are the false candidates, and show how well the chunks prune.
+    """
+    local_support = _local_support(min_support, chunks)
+
+    def counted(occurrences: DataFrame) -> DataFrame:
+        by_chunk = occurrences.groupBy("items", F.pmod("basket_id", F.lit(chunks))).count()
+        n_chunks = F.count_if(F.col("count") >= local_support).cast("int")
+        return by_chunk.groupBy("items").agg(n_chunks.alias("n_chunks"), F.sum("count").alias("support"))
+
+    frequent = F.col("support") >= min_support
+    levels = [counted(entries.withColumn("items", F.array("item")))]
+    entries = materialize(trim(entries, min_support).drop("support"))
+    level = chunk_candidates(entries, min_support, chunks).withColumn("items", F.array("item_a", "item_b"))
+    while True:
+        level, found = measure(level.select(*levels[0].columns), n_frequent=F.count_if(frequent))
+        levels.append(level)
+        # A set of k + 1 items needs k + 1 frequent subsets of k items.
+        if found.n_frequent <= len(levels):
+            break
+        level = counted(containing_baskets(entries, extend_candidates(level.where(frequent))))
+    listed = reduce(DataFrame.union, levels).where("n_chunks > 0")
+    return listed.select("items", F.size("items").alias("set_size"), "n_chunks", "support", frequent.alias("frequent"))
+
+
 def cohort_pair_supports(entries: DataFrame, cohort: str, cohorts: Mapping[str, str], min_support: int) -> DataFrame:
     """The pairs frequent in any cohort, with ``support_<name>`` and ``share_<name>`` of the baskets for each.
 
@@ -102,7 +129,13 @@ def extend_candidates(itemsets: DataFrame) -> DataFrame:
 
 
 def count_candidates(entries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``(items, support)`` for distinct candidate sets of any sizes, with 0 for those in no basket.
+    """``(items, support)`` for distinct candidate sets of any sizes, with 0 for those in no basket."""
+    supports = containing_baskets(entries, candidates).groupBy("items").agg(F.count("*").alias("support"))
+    return candidates.select("items").join(supports, "items", "left").fillna({"support": 0})
+
+
+def containing_baskets(entries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(items, basket_id)`` for each basket that contains a candidate set.
 
     Each candidate starts from the baskets of its rarest item and drops them item by item, so the baskets of a hit
     item are looked up but never listed.
@@ -118,13 +151,19 @@ def count_candidates(entries: DataFrame, candidates: DataFrame) -> DataFrame:
     for position in range(1, longest.size or 0):
         next_item = F.coalesce(F.get("rarest_first", position), "item")
         matches = matches.withColumn("item", next_item).join(entries, ["basket_id", "item"], "left_semi")
-    supports = matches.groupBy("items").agg(F.count("*").alias("support"))
-    return ranked.join(supports, "items", "left").select("items", F.coalesce("support", F.lit(0)).alias("support"))
+    return matches.select("items", "basket_id")
 
 
 def without_each_item(itemsets: DataFrame) -> DataFrame:
     """One row per set and member, with that member as ``removed`` and the others as ``subset``."""
-    return itemsets.withColumn("removed", F.explode("items")).withColumn("subset", F.expr("array_remove(items, removed)"))
+    members = itemsets.withColumn("removed", F.explode("items"))
+    return members.withColumn("subset", F.array_remove("items", F.col("removed")))
+
+
+def _local_support(min_support: int, chunks: int) -> int:
+    if chunks < 1:
+        raise ValueError(f"chunks must be at least 1, got {chunks}")
+    return max(1, min_support // chunks)
 
 
 def _is_in(part: object) -> Measure:

@@ -62,7 +62,8 @@ def overlap_lists(entries: DataFrame, min_common: int, crowd: int = CROWD) -> Da
     both_hold = F.coalesce(F.array_intersect(F.map_keys("held_a"), F.map_keys("held_b")), F.array())
     lists = met.groupBy("owner_a", "owner_b", both_hold.alias("held")).agg(F.collect_list("feature").alias("joined"))
     common = F.sort_array(F.concat("joined", "held"))
-    return lists.where(F.size("joined") + F.size("held") >= min_common).select("owner_a", "owner_b", common.alias("common"))
+    qualified = lists.where(F.size("joined") + F.size("held") >= min_common)
+    return qualified.select("owner_a", "owner_b", common.alias("common"))
 
 
 def shared_entries(entries: DataFrame, min_common: int, crowd: int = CROWD) -> DataFrame:
@@ -155,7 +156,7 @@ def _join_in_tiles(rows: DataFrame, crowd: int) -> DataFrame:
         .where(F.col("in_order") | F.try_element_at("held_b", "feature").isNotNull())
     )
     ordered = [
-        F.when(F.col("in_order"), F.col(f"{column}_{own}")).otherwise(F.col(f"{column}_{other}")).alias(f"{column}_{own}")
+        F.expr(f"if(in_order, {column}_{own}, {column}_{other}) AS {column}_{own}")
         for own, other in ("ab", "ba")
         for column in _SIDE_COLUMNS
     ]

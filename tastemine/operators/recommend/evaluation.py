@@ -50,7 +50,8 @@ def baseline_errors(holdout: Holdout) -> DataFrame:
         .withColumn("global_mean", train.agg(F.avg("rating")).scalar())
     )
     methods = (
-        F.struct(F.lit(method).alias("method"), *accuracy(method)) for method in ("user_mean", "movie_mean", "global_mean")
+        F.struct(F.lit(method).alias("method"), *accuracy(method))
+        for method in ("user_mean", "movie_mean", "global_mean")
     )
     return guesses.agg(F.array(*methods).alias("methods")).select(F.inline("methods"))
 

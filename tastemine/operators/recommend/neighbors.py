@@ -144,7 +144,8 @@ def _votes_of_long_histories(neighbors: DataFrame, histories: DataFrame, other_v
     long_histories = histories.join(neighbors.select("neighbor_id").distinct(), "neighbor_id")
     ranked = with_position(long_histories, [F.desc("rating"), "movie_id"], ["neighbor_id"])
     leading = join_leading(neighbors, ranked, "neighbor_id", "n_wanted")
-    shared = other_votes.select(*PAIR).distinct().join(neighbors, "user_id").join(histories, ["neighbor_id", "movie_id"])
+    voted = other_votes.select(*PAIR).distinct()
+    shared = voted.join(neighbors, "user_id").join(histories, ["neighbor_id", "movie_id"])
     return leading.unionByName(shared).distinct()
 
 

@@ -51,7 +51,7 @@ def recommend_from_factors(model: FactorModel, rated: DataFrame, k: int, shortli
         bands = F.explode(F.sequence(F.lit(0), _band(F.col("needed"), cutoff)))
         others = movies.join(longest, "movie_id", "left_anti").withColumn("band", _band(F.col("length"), cutoff))
         better = (
-            spread(users.where(F.col("needed") <= cutoff), "user_id")
+            spread(users.where(F.col("needed") <= cutoff))
             .select("user_id", "user_factors", to_beat.alias("to_beat"), bands.alias("band"))
             .join(others, "band")
             .withColumn("score", dot(user_vector, movie_vector))
@@ -75,7 +75,7 @@ def _search_shortlist(model: FactorModel, longest: DataFrame, rated: DataFrame,
         F.collect_list("movie_id").alias("seen")
     )
     users = model.factors_of("user").join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array()))
-    return spread(users, "user_id").mapInPandas(
+    return spread(users).mapInPandas(
         partial(_best_of_shortlist, movie_ids, vectors, min(k, len(rows))),
         "user_id bigint, user_factors array<float>, movie_ids array<bigint>, scores array<double>",
     )

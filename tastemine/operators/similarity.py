@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemine.operators.overlap import CROWD, common_members, overlap_lists, overlap_sums
-from tastemine.operators.ranking import per_key, with_position
+from tastemine.operators.ranking import per_key
 from tastemine.scratch import materialize
 
 # Sums of half stars are exact. For other values, a spread below this share of its terms is summation noise.
@@ -67,29 +67,42 @@ def jaccard_pairs(
     among their rarer movies, and the popular ones, which make nearly all pairs of a full overlap table, are only
     looked up for pairs that did. No qualifying pair is missed.
     """
-    popularity = per_key(pairs, ["movie_id"], F.count("*").alias("n_users"))
-    sizes = per_key(pairs, ["user_id"], F.count("*").alias("size")).where(F.col("size") >= min_common)
-    described = materialize(pairs.join(popularity, "movie_id").join(sizes, "user_id"))
-    rarest_first = with_position(described, ["n_users", "movie_id"], ["user_id"])
-
-    # The first `min_common` shared movies lie before a user's last `needed - min_common` movies.
-    ceiling = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
-    needed = F.greatest(ceiling, F.lit(min_common))
-    rarer = rarest_first.where(F.col("position") <= F.col("size") - needed + min_common)
-    entries = materialize(rarer.selectExpr("struct(user_id, size) AS owner", "movie_id AS feature"))
-    candidates = (
-        overlap_sums(entries, min_common, crowd=crowd)
-        .selectExpr("owner_a.user_id AS user_a", "owner_b.user_id AS user_b", "owner_a.size AS a", "owner_b.size AS b")
-        .where(_reaches(F.least("a", "b"), F.greatest("a", "b"), threshold))
+    rarer = materialize(_rarer_entries(pairs, threshold, min_common))
+    met = overlap_sums(rarer, min_common, crowd=crowd).selectExpr(
+        "owner_a.user_id AS user_a",
+        "owner_b.user_id AS user_b",
+        "owner_a.size + owner_b.size AS sizes",
+        "least(n_common + greatest(owner_a.n_skipped, owner_b.n_skipped), owner_a.size, owner_b.size) AS at_most",
     )
-    baskets = pairs.select("user_id", "movie_id")
-    shared = common_members(
-        candidates, baskets.toDF("user_a", "movie_id"), "user_a", baskets.toDF("user_b", "movie_id"), "user_b", "movie_id"
+    candidates = met.where(_reaches("at_most", threshold)).drop("at_most")
+    of_a, of_b = (pairs.selectExpr(f"user_id AS {user}", "movie_id") for user in ("user_a", "user_b"))
+    return (
+        common_members(candidates, of_a, "user_a", of_b, "user_b", "movie_id")
+        .groupBy("user_a", "user_b", "sizes")
+        .agg(F.count("*").alias("n_common"))
+        .where(_reaches("n_common", threshold))
+        .selectExpr("user_a", "user_b", "n_common", "n_common / (sizes - n_common) AS jaccard")
+    )
+
+
+def _rarer_entries(pairs: DataFrame, threshold: Fraction, min_common: int) -> DataFrame:
+    """Each basket without as many popular movies as still leave ``min_common`` in common with any match.
+
+    Movies are skipped by whole bands of popularity, each twice the one before, so a basket is never sorted.
+    """
+    banded = pairs.join(materialize(pairs.groupBy("movie_id").agg(F.expr("int(log2(count(*))) AS band"))), "movie_id")
+    basket = Window.partitionBy("user_id")
+    least_shared = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
+    cuts = (
+        banded.groupBy("user_id", "band")
+        .count()
+        .withColumn("size", F.sum("count").over(basket))
+        .withColumn("n_skipped", F.col("size") - F.sum("count").over(basket.orderBy("band")))
+        .where(F.col("n_skipped") <= F.greatest(least_shared - min_common, F.lit(0)))
     )
-    counted = shared.groupBy("user_a", "user_b", "a", "b").agg(F.count("*").alias("n_common"))
-    n_common, n_either = F.col("n_common"), F.col("a") + F.col("b") - F.col("n_common")
-    matches = counted.where(_reaches(n_common, n_either, threshold))
-    return matches.select("user_a", "user_b", "n_common", (n_common / n_either).alias("jaccard"))
+    lowest = cuts.groupBy("user_id", "size").agg(F.min("band").alias("cut"), F.max("n_skipped").alias("n_skipped"))
+    kept = banded.join(materialize(lowest), "user_id").where("band <= cut")
+    return kept.selectExpr("struct(user_id, size, n_skipped) AS owner", "movie_id AS feature")
 
 
 def _comoment(x: str, y: str) -> Column:
@@ -97,5 +110,6 @@ def _comoment(x: str, y: str) -> Column:
     return F.expr(f"n_common * sum_{x}{y} - sum_{x} * sum_{y}")
 
 
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
+def _reaches(n_shared: str, threshold: Fraction) -> Column:
+    """Whether ``n_shared`` movies give two baskets with ``sizes`` entries together that Jaccard similarity."""
+    return F.expr(f"{n_shared} * {threshold.denominator} >= (sizes - {n_shared}) * {threshold.numerator}")

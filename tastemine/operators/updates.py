@@ -43,7 +43,8 @@ def means_after_deliveries(means: DataFrame, steps: DataFrame) -> DataFrame:
     """New rows ``(movie_id, delivery, n_ratings, stars, avg_rating)`` that carry the stored ``means`` forward."""
     latest = top_k(means.join(steps, "movie_id", "left_semi"), ["movie_id"], [F.desc("delivery")], 1)
     changes = steps.groupBy("movie_id", "delivery").agg(
-        F.expr("count_if(previous IS NULL) AS more_ratings"), F.expr("sum(rating - coalesce(previous, 0)) AS more_stars")
+        F.expr("count_if(previous IS NULL) AS more_ratings"),
+        F.expr("sum(rating - coalesce(previous, 0)) AS more_stars"),
     )
     so_far = Window.partitionBy("movie_id").orderBy("delivery")
     return (

@@ -41,7 +41,8 @@ def closest_centroid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each specimen's nearest other specimen, at any site."""
-    return proximity.nearest_neighbors(_specimens(spark, data_dir), MEASURES).toDF("point_id", "neighbor_id", "distance")
+    nearest = proximity.nearest_neighbors(_specimens(spark, data_dir), MEASURES)
+    return nearest.toDF("point_id", "neighbor_id", "distance")
 
 
 def nearest_centroid_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ FROM points a JOIN centers b USING (label) GROUP BY ALL
 CLOSEST_CENTROID_PAIRS = f"""
 WITH {_POINTS},
 centers AS (SELECT min(point_id) AS id, {_MEANS} FROM points WHERE label IS NOT NULL GROUP BY site_id, label),
-pairs AS (SELECT a.id AS cluster_a, b.id AS cluster_b, {_DISTANCE} AS distance FROM centers a JOIN centers b ON a.id < b.id)
+pairs AS (
+    SELECT a.id AS cluster_a, b.id AS cluster_b, {_DISTANCE} AS distance FROM centers a JOIN centers b ON a.id < b.id
+)
 SELECT (row_number() OVER (ORDER BY distance, cluster_a, cluster_b))::INT AS rank, * FROM pairs QUALIFY rank <= 10
 """
 

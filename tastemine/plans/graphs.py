@@ -61,7 +61,8 @@ def community_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortest_path_dag(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shortest paths from each connected group's best-connected user, edge by edge."""
     graph = _graph(spark, data_dir)
-    return paths.shortest_path_arcs(graph, paths.hubs(graph)).toDF("root_id", "parent_id", "child_id", "depth", "n_parents")
+    on_paths = paths.shortest_path_arcs(graph, paths.hubs(graph))
+    return on_paths.toDF("root_id", "parent_id", "child_id", "depth", "n_parents")
 
 
 def vertex_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,11 @@ def components_after_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.toDF("user_id", "community_id", "degree_before", "degree_after")
 
 
+def cut_modularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges and the modularity left by cutting above each betweenness score, for choosing where to prune."""
+    return communities.modularity_curve(betweenness.score_edges(_graph(spark, data_dir)))
+
+
 def best_modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each connected group split at the betweenness threshold with the best textbook modularity."""
     best = communities.cut_at_best_modularity(betweenness.score_edges(_graph(spark, data_dir), "paths"))

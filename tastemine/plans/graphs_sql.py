@@ -43,7 +43,8 @@ favorites AS (
     FROM members JOIN valid USING (user_id) JOIN movie_genres USING (movie_id) GROUP BY community_id, genre
     QUALIFY row_number() OVER (PARTITION BY community_id ORDER BY count(*) DESC, genre) = 1
 )
-SELECT community_id, count(DISTINCT user_id) AS n_members, count(rating) AS n_ratings, avg(rating) AS avg_rating, top_genre
+SELECT community_id, count(DISTINCT user_id) AS n_members, count(rating) AS n_ratings, avg(rating) AS avg_rating,
+       top_genre
 FROM members LEFT JOIN valid USING (user_id) LEFT JOIN favorites USING (community_id) GROUP BY ALL
 """
 

@@ -63,7 +63,8 @@ UNION ALL SELECT 'repeated_rows', count(*) - (SELECT count(*) FROM (SELECT DISTI
 UNION ALL SELECT 'repeated_pairs', count(*) FROM (SELECT 1 FROM ratings GROUP BY user_id, movie_id HAVING count(*) > 1)
 UNION ALL SELECT 'unknown_user', count(*) FROM ratings ANTI JOIN viewers USING (user_id)
 UNION ALL SELECT 'unknown_movie', count(*) FROM ratings ANTI JOIN movies USING (movie_id)
-UNION ALL SELECT 'thin_users', count(*) FROM (SELECT 1 FROM ratings GROUP BY user_id HAVING count(DISTINCT movie_id) < 20)
+UNION ALL SELECT 'thin_users', count(*)
+FROM (SELECT 1 FROM ratings GROUP BY user_id HAVING count(DISTINCT movie_id) < 20)
 """
 
 ENRICHED_RATINGS = f"""

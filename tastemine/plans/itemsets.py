@@ -78,11 +78,17 @@ def chunk_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.chunk_candidates(_entries(spark, data_dir), min_support=25).withColumnsRenamed(_MOVIE_PAIR)
 
 
+def chunk_candidate_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search by chunks for movie sets of every size, showing how many candidates turn out to be false."""
+    found = candidates.levelwise_candidates(_entries(spark, data_dir), min_support=25)
+    return found.withColumnRenamed("items", "movie_ids")
+
+
 def candidate_triple_supports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie triples whose three pairs are all frequent, each with its exact support."""
     entries = _entries(spark, data_dir)
     pairs = candidates.pair_supports(entries, MIN_SUPPORT).selectExpr("array(item_a, item_b) AS items")
-    counted = candidates.count_candidates(entries, candidates.extend_candidates(materialize(pairs)))
+    counted = candidates.count_candidates(entries, materialize(candidates.extend_candidates(materialize(pairs))))
     movies = (f"items[{index}] AS movie_{letter}" for index, letter in enumerate("abc"))
     return counted.selectExpr(*movies, "support", f"support >= {MIN_SUPPORT} AS frequent")
 

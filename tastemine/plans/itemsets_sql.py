@@ -85,10 +85,31 @@ WHERE a.movie_id < b.movie_id AND b.movie_id < c.movie_id
 CHUNK_CANDIDATE_PAIRS = f"""
 WITH {_PAIRS},
 chunks AS (SELECT movie_a, movie_b, (user_id % 10 + 10) % 10 AS chunk, count(*) AS n FROM pairs GROUP BY ALL)
-SELECT movie_a, movie_b, (count(*) FILTER (n >= 2))::INT AS n_chunks, sum(n)::BIGINT AS support, sum(n) >= 25 AS frequent
+SELECT movie_a, movie_b, (count(*) FILTER (n >= 2))::INT AS n_chunks, sum(n)::BIGINT AS support,
+       sum(n) >= 25 AS frequent
 FROM chunks GROUP BY movie_a, movie_b HAVING max(n) >= 2
 """
 
+CHUNK_CANDIDATE_ITEMSETS = f"""
+WITH RECURSIVE entries AS (SELECT DISTINCT user_id AS basket, movie_id AS item FROM ratings),
+{_ITEMSETS.format(support=25)},
+occurrences AS (
+    SELECT [item] AS movie_ids, basket FROM entries
+    UNION ALL
+    SELECT list_append(items, item), basket
+    FROM (SELECT items, unnest(baskets) AS basket FROM grown) JOIN entries USING (basket) WHERE item > items[-1]
+),
+chunks AS (SELECT movie_ids, (basket % 10 + 10) % 10 AS chunk, count(*) AS n FROM occurrences GROUP BY ALL),
+subsets AS (
+    SELECT movie_ids, [i FOR i IN movie_ids IF i <> removed] AS items
+    FROM (SELECT movie_ids, unnest(movie_ids) AS removed FROM chunks WHERE len(movie_ids) > 1)
+)
+SELECT movie_ids, len(movie_ids)::INT AS set_size, (count(*) FILTER (n >= 2))::INT AS n_chunks,
+       sum(n)::BIGINT AS support, sum(n) >= 25 AS frequent
+FROM chunks ANTI JOIN (SELECT movie_ids FROM subsets ANTI JOIN itemsets USING (items)) USING (movie_ids)
+GROUP BY movie_ids HAVING max(n) >= 2
+"""
+
 CANDIDATE_TRIPLE_SUPPORTS = f"""
 WITH {_PAIRS},
 frequent_pairs AS (SELECT movie_a, movie_b FROM pairs GROUP BY movie_a, movie_b HAVING count(*) >= 12),
@@ -120,7 +141,9 @@ SELECT items AS genre_set, set_size, support, support / (SELECT n FROM total) AS
 
 MOVIE_ASSOCIATION_RULES = f"""
 WITH RECURSIVE {_MOVIE_SETS},
-shares AS (SELECT item AS removed, count(*) / (SELECT count(DISTINCT basket) FROM entries) AS share FROM entries GROUP BY 1)
+shares AS (
+    SELECT item AS removed, count(*) / (SELECT count(DISTINCT basket) FROM entries) AS share FROM entries GROUP BY item
+)
 SELECT items AS antecedent, removed AS consequent, larger_support AS support,
        larger_support / itemsets.support AS confidence, confidence / share AS lift
 FROM one_less JOIN itemsets USING (items) JOIN shares USING (removed)

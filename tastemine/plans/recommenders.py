@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemine.functions.numbers import nine_decimals
-from tastemine.jobs.inputs import read_holdout
+from tastemine.jobs.inputs import split_records
 from tastemine.jobs.recommenders import factor_recommender, neighbor_recommender
 from tastemine.operators import similarity
 from tastemine.operators.ratings import current_ratings, rated_pairs
@@ -18,6 +18,8 @@ from tastemine.operators.recommend.tastes import taste_clusters
 from tastemine.scratch import materialize
 from tastemine.session import concurrently
 from tastemine.sinks.output import OutputFolder
+from tastemine.sources.layouts import RATINGS_CSV, TEST_PAIRS_CSV
+from tastemine.sources.lines import read_lines
 from tastemine.sources.tables import read_table, table_path
 
 
@@ -36,6 +38,12 @@ def neighbor_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_histogram(neighbors.predict_from_neighbors(_raw_holdout(spark, data_dir)))
 
 
+def factor_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor recommender's errors in the same five buckets."""
+    holdout = _raw_holdout(spark, data_dir)
+    return evaluation.error_histogram(RatingMatrix(holdout.train).factorize().predict(holdout.targets()))
+
+
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour recommender's held-out error for 1 to 16 neighbours and both denominators."""
     return neighbors.sweep_neighbor_counts(_raw_holdout(spark, data_dir), [1, 2, 4, 8, 16])
@@ -136,7 +144,7 @@ def factor_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve groups of movies with similar factors, each named by its commonest genre.
 
-    The model is regularized more strongly than for prediction, so that the factors of little-rated movies are not noise.
+    The model is regularized more strongly than for prediction, or the factors of little-rated movies would be noise.
     """
     model = RatingMatrix(_current(spark, data_dir)).factorize(regularization=0.1)
     return taste_clusters(model, read_table(spark, data_dir, "movies"), k=12)
@@ -147,7 +155,8 @@ def _raw_paths(data_dir: str) -> tuple[str, str]:
 
 
 def _raw_holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    return read_holdout(OutputFolder(spark), *_raw_paths(data_dir))
+    ratings, test_pairs = (read_lines(spark, path) for path in _raw_paths(data_dir))
+    return split_records(RATINGS_CSV.records(ratings), TEST_PAIRS_CSV.records(test_pairs))
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> Holdout:

@@ -13,7 +13,8 @@ from tastemine.sources.tables import read_table, table_path
 
 def movie_gender_means_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each movie's mean rating by gender, from the raw lines to a sorted file."""
-    return means.movie_gender_means(spark, table_path(data_dir, "ratings_dat"), table_path(data_dir, "users_dat"), output)
+    paths = (table_path(data_dir, name) for name in ("ratings_dat", "users_dat"))
+    return means.movie_gender_means(spark, *paths, output)
 
 
 def genres_gender_means_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,7 +30,8 @@ def single_genre_gender_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_and_occupation_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating of each genre combination by age band and by occupation."""
-    ratings = valid_ratings(read_table(spark, data_dir, "ratings")).join(read_table(spark, data_dir, "viewers"), "user_id")
+    viewers = read_table(spark, data_dir, "viewers")
+    ratings = valid_ratings(read_table(spark, data_dir, "ratings")).join(viewers, "user_id")
     return summaries.genres_attribute_means(ratings, read_table(spark, data_dir, "movies"), ["age", "occupation"])
 
 

@@ -10,8 +10,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Without this, adaptive execution leaves a hot join key in one task whenever splitting it costs a shuffle.
-_SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_SCALE_SETTINGS = {
+    # Otherwise a hot join key stays in one task whenever splitting it costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams accept events however late, so their state grows and belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,21 +37,24 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Turn on the skew handling that the jobs count on, unless the session has made its own choice."""
-    for name, value in _SKEW_SETTINGS.items():
+    """Apply the settings that the jobs count on at scale, unless the session has made its own choice."""
+    for name, value in _SCALE_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that does much more work than its input size suggests.
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a step should have if it does much more work than its input size suggests.
 
-    Naming the partition count stops adaptive execution from merging the small input into a few tasks.
+    Naming a count stops adaptive execution from merging such a step's small input into a few tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition into ``task_count`` parts, by ``keys`` or else evenly."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

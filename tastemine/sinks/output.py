@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemine.scratch import new_folder
+from tastemine.session import task_count
 
 
 class OutputFolder:
@@ -57,5 +58,5 @@ class OutputFolder:
 
     def write_text_per_key(self, name: str, rows: DataFrame, key: str, order: Sequence[str]) -> None:
         """Write the ``line`` column into one subfolder per value of ``key``, each ascending by ``order``."""
-        ordered = rows.orderBy(key, *order).select(key, "line")
-        ordered.write.mode("overwrite").partitionBy(key).text(self.path(name))
+        ordered = rows.repartitionByRange(task_count(self.spark), key, *order).sortWithinPartitions(key, *order)
+        ordered.select(key, "line").write.mode("overwrite").partitionBy(key).text(self.path(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemine.operators.ranking import running_totals
 from tastemine.scratch import materialize
 from tastemine.session import prepare
-from tastemine.sources.tables import stream_parquet
+from tastemine.sources.tables import BATCH_BYTES, stream_parquet
 
 _LINE_SCHEMA = "line_id bigint, line string"
 
@@ -26,9 +26,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return table.select("line_id", F.coalesce("file_id", F.lit(1)).alias("file_id"), "line")
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a line table as a stream of ``(line_id, line)``."""
-    return stream_parquet(spark, path, _LINE_SCHEMA, files_per_batch)
+    return stream_parquet(spark, path, _LINE_SCHEMA, batch_bytes)
 
 
 def first_line(lines: DataFrame) -> str | None:

@@ -15,6 +15,9 @@ SCHEMAS = {
     "specimens": "point_id bigint, site_id bigint, f0 double, f1 double, f2 double, f3 double, label string",
 }
 
+# A backlog is streamed in micro-batches of about this size, so that a failure repeats only one of them.
+BATCH_BYTES = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder; a single file and a folder of files both work."""
@@ -26,16 +29,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow one of the tables in ``SCHEMAS`` as files are added to it."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], batch_bytes)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a Parquet file or folder as a stream."""
-    reader = prepare(spark).readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = prepare(spark).readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes folders and patterns only; a pattern with one choice also matches a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

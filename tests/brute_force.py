@@ -17,7 +17,7 @@ def shared_features(entries, min_common):
 
 def itemset_supports(baskets, min_support):
     counts = Counter(
-        items for basket in baskets for size in range(1, len(basket) + 1) for items in combinations(sorted(basket), size)
+        items for basket in baskets for size in range(len(basket)) for items in combinations(sorted(basket), size + 1)
     )
     return {items: count for items, count in counts.items() if count >= min_support}
 
@@ -32,7 +32,8 @@ def linkage(points, k=1, start=None):
     merges = []
     while len(clusters) > k:
         centers = {name: centroid([points[member] for member in ids]) for name, ids in clusters.items()}
-        distance, a, b = min((round(math.dist(centers[a], centers[b]), 9), a, b) for a, b in combinations(sorted(clusters), 2))
+        pairs = combinations(sorted(clusters), 2)
+        distance, a, b = min((round(math.dist(centers[a], centers[b]), 9), a, b) for a, b in pairs)
         clusters[a] += clusters.pop(b)
         merges.append((a, b, distance, len(clusters[a])))
     return merges, clusters
@@ -114,7 +115,8 @@ def levels(edges, by_paths):
 def pair_modularity(edges, label):
     neighbors, m = adjacency(edges), len(edges)
     pairs = ((a, b) for a, b in combinations(sorted(neighbors), 2) if label[a] == label[b])
-    return Fraction(sum(2 * m * (b in neighbors[a]) - len(neighbors[a]) * len(neighbors[b]) for a, b in pairs), 2 * m * m)
+    surplus = sum(2 * m * (b in neighbors[a]) - len(neighbors[a]) * len(neighbors[b]) for a, b in pairs)
+    return Fraction(surplus, 2 * m * m)
 
 
 def textbook_modularity(edges, label):

@@ -14,7 +14,7 @@ _MEASURES = [(f"f{axis}", "double") for axis in range(4)]
 COLUMNS = {
     "ratings": _RATING,
     "rating_updates": [*_RATING, ("delivery", "int32")],
-    "viewers": [("user_id", "int64"), ("gender", "string"), ("age", "int32"), ("occupation", "int32"), ("zip", "string")],
+    "viewers": [_RATING[0], ("gender", "string"), ("age", "int32"), ("occupation", "int32"), ("zip", "string")],
     "movies": [("movie_id", "int64"), ("title", "string"), ("genres", "string")],
     "test_pairs": _RATING[:2],
     "specimens": [("point_id", "int64"), ("site_id", "int64"), *_MEASURES, ("label", "string")],
@@ -28,6 +28,63 @@ COLUMNS = {
 
 HIT_MOVIE = 7_000_000_000
 
+_RATING_DAT = [
+    "",
+    " ",
+    "007::0101::5::1",
+    "1::101::5::1\n",
+    "1::101::5::1::",
+    "1:::101::5::1",
+    "1::101::4.5::1",
+    "1::101::0::1",
+    "1::101::05::1",
+    "+1::101::5::1",
+    "\N{ARABIC-INDIC DIGIT ONE}::101::5::1",
+    "1234567890123456789::101::5::1",
+    "1,101,5,1",
+    "1::101::5::1" * 500,
+]
+_USER_DAT = [
+    "",
+    "3::F::::::",
+    "003::M::x::1234567890::",
+    "4::f::1::1::1",
+    "6::F::1::1",
+    "7::F::1::1::1::1",
+    "8::F:::1::2:::",
+    "9::M::007:: 1::00501-1",
+    "10::M ::1::1::1",
+]
+_MOVIE_DAT = [
+    "",
+    "100::::Spy",
+    '101::"Quoted, or not (1999)  ::Spy|Spy| Spy||',
+    "102::A::B::C",
+    "103::No genres::",
+    "104::(1999)::|",
+    "105:: (2001)::Épopée|Zoo|𝔊",
+    "106::Part: Two (19999):::Spy",
+    f"107::{'long: ' * 3000}(1980)::Farce",
+    "108::T (1990)\t::Spy",
+]
+_RATING_CSV = [
+    "u,m,r,t",
+    "",
+    "1,101,5.000000000000000001",
+    "1,102,0.499999999999999999",
+    "1,103,005.00",
+    "2,104,3.3,,,",
+    "2,105,.5",
+    "2,106,4.",
+    '"2",107,4',
+    "2,108,-1",
+    "2,109,1e0",
+    "2, 110,4",
+    "2;110;4",
+    "2,110",
+    "2,111,00.5",
+]
+
 
 def write_table(path, name, rows):
     """Write ``rows`` with the columns of the table ``name`` as one Parquet file."""
@@ -67,24 +124,6 @@ def odd_tables():
     }
 
 
-_RATING_DAT = [
-    "", " ", "007::0101::5::1", "1::101::5::1\n", "1::101::5::1::", "1:::101::5::1", "1::101::4.5::1", "1::101::0::1",
-    "1::101::05::1", "+1::101::5::1", "١::101::5::1", "1234567890123456789::101::5::1", "1,101,5,1", "1::101::5::1" * 500,
-]
-_USER_DAT = [
-    "", "3::F::::::", "003::M::x::1234567890::", "4::f::1::1::1", "6::F::1::1", "7::F::1::1::1::1", "8::F:::1::2:::",
-    "9::M::007:: 1::00501-1", "10::M ::1::1::1",
-]
-_MOVIE_DAT = [
-    "", "100::::Spy", '101::"Quoted, or not (1999)  ::Spy|Spy| Spy||', "102::A::B::C", "103::No genres::", "104::(1999)::|",
-    "105:: (2001)::Épopée|Zoo|𝔊", "106::Part: Two (19999):::Spy", f"107::{'long: ' * 3000}(1980)::Farce", "108::T (1990)\t::Spy",
-]
-_RATING_CSV = [
-    "u,m,r,t", "", "1,101,5.000000000000000001", "1,102,0.499999999999999999", "1,103,005.00", "2,104,3.3,,,", "2,105,.5",
-    "2,106,4.", '"2",107,4', "2,108,-1", "2,109,1e0", "2, 110,4", "2;110;4", "2,110", "2,111,00.5",
-]
-
-
 def _numbered(lines):
     return [(3 * index + 2, line) for index, line in enumerate(lines)][::-1]
 
@@ -106,7 +145,8 @@ def _dirtied(rng, events):
     rows = rng.sample(events, 20)
     rows += [(u, m, rng.choice([1.0, 4.5]), t + rng.choice([-1, 0, 1])) for u, m, _, t in rng.sample(events, 30)]
     rows += [(u, m + rng.choice([0, 1]), rng.choice(invalid), t + 5) for u, m, _, t in rng.sample(events, 20)] * 2
-    return rows + [(555, movie, None, 0) for movie in (300, 301, 302)] + [(556, movie, math.nan, -5) for movie in (300, 301, 302)]
+    unrated = [(user, movie, rating, -5) for user, rating in ((555, None), (556, math.nan)) for movie in range(3)]
+    return rows + unrated
 
 
 def _updates(rng, events):
@@ -141,7 +181,8 @@ def _specimens(rng):
 
 def _point_lines(rng):
     files = [1] * 30 + [2] * 9 + [3] * 2
-    lines = [(file, ",".join([*map(str, _point(rng)), rng.choice(["alba", "Zeta", " é", "it's,note"])])) for file in files]
+    labels = ["alba", "Zeta", " é", "it's,note"]
+    lines = [(file, ",".join([*map(str, _point(rng)), rng.choice(labels)])) for file in files]
     lines += [(4, "1.50,01,-0.0,1,same")] * 6
     lines += [(5, line) for line in ("", "1,2,3,4", "1,2,3,4,", "?,2,3,4,a", "NaN,2,3,4,a", "1.,2,3,4,a", "1, 2,3,4,a")]
     rng.shuffle(lines)

@@ -75,13 +75,15 @@ def uneven_points():
     points = lattice_points(300, 20)
     points.update({-100 - n: (5 + rng.random() / 100, 5 + rng.random() / 100) for n in range(150)})
     points.update({-300 - n: (rng.uniform(-30, 30), rng.uniform(-30, 30)) for n in range(150)})
-    return {**points, -900: (9.0, 9.0), -901: (9.0, 9.0), -902: (9.0, 9.0 + 1e-12), -903: (4e4, -1e3), -904: (1e30, 0.0)}
+    points.update({-900: (9.0, 9.0), -901: (9.0, 9.0), -902: (9.0, 9.0 + 1e-12)})
+    return points | {-903: (4e4, -1e3), -904: (1e30, 0.0)}
 
 
 def test_nearest_neighbors(spark, uneven_points):
     expected = []
     for name, point in uneven_points.items():
-        distance, other = min((round(math.dist(point, p), 9), other) for other, p in uneven_points.items() if other != name)
+        others = (item for item in uneven_points.items() if item[0] != name)
+        distance, other = min((round(math.dist(point, place), 9), other) for other, place in others)
         expected.append((name, other, distance))
     assert_rows(nearest_neighbors(point_table(spark, uneven_points), XY), expected)
 

@@ -143,7 +143,8 @@ def test_specimen_leaf_summaries(spark, data_dir, specimens, tmp_path):
 
 
 def test_approximate_linkage_is_exact_for_small_collections(spark, data_dir, specimens):
-    expected = [(member, name) for name, members in brute_force.linkage(specimens.points, 4)[1].items() for member in members]
+    _, exact = brute_force.linkage(specimens.points, 4)
+    expected = [(member, name) for name, members in exact.items() for member in members]
     assert_rows(clusters.approximate_linkage_clusters(spark, data_dir), expected)
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tastemine.operators.recommend.evaluation import accuracy
+from tastemine.operators.recommend.evaluation import ERROR_BUCKETS, accuracy
 from tastemine.operators.recommend.factors import FactorModel, RatingMatrix
 from tastemine.operators.recommend.holdout import split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
@@ -29,7 +29,7 @@ def best_unrated(factor_table, rated, k):
     users, movies = vectors_of(factor_table)
     rows = []
     for user, taste in users.items():
-        ordered = sorted((-float(taste @ vector), movie) for movie, vector in movies.items() if (user, movie) not in rated)
+        ordered = sorted((-float(taste @ movies[movie]), movie) for movie in movies if (user, movie) not in rated)
         rows += [(user, rank, movie, -score) for rank, (score, movie) in enumerate(ordered[:k], 1)]
     return rows
 
@@ -53,11 +53,12 @@ def test_a_planted_low_rank_matrix_is_recovered_without_looking_at_held_out_valu
 @pytest.mark.parametrize("shortlist", [3, 12, 1000])
 def test_retrieval_is_exact_for_any_shortlist(spark, shortlist):
     rng = np.random.default_rng(2)
-    rows = [(side, n, 1, rng.integers(-3, 4, 3).astype(float).tolist()) for side in ("user", "movie") for n in range(60)]
+    rows = [(side, n, 1, (1.0 * rng.integers(-3, 4, 3)).tolist()) for side in ("user", "movie") for n in range(60)]
     factors = table(spark, [*rows, ("user", 60, 1, [0.0] * 3), ("movie", 60, 1, [0.0] * 3)], FACTOR_SCHEMA)
     rated = {(user, movie) for user in range(61) for movie in range(61) if user == 0 or rng.random() < 0.95 / user}
     pairs = table(spark, rated, "user_id bigint, movie_id bigint")
-    assert_rows(recommend_from_factors(FactorModel.from_table(factors), pairs, 5, shortlist), best_unrated(factors, rated, 5))
+    found = recommend_from_factors(FactorModel.from_table(factors), pairs, 5, shortlist)
+    assert_rows(found, best_unrated(factors, rated, 5))
 
 
 def test_taste_clusters_follow_directions_and_take_the_commonest_genre(spark):
@@ -75,6 +76,13 @@ def test_factor_recommender_job_covers_every_target(spark, data_dir):
         assert row.prediction == row.user_mean if row.fallback else 0 <= row.prediction <= 5
 
 
+def test_factor_error_histogram_counts_the_jobs_errors(spark, sample_dir):
+    predictions = recommenders.factor_recommender_job(spark, sample_dir).dropna().collect()
+    errors = np.round([row.actual - row.prediction for row in predictions], 9)
+    signed, absolute = (np.histogram(values, [-9, 1, 2, 3, 4, 9])[0].tolist() for values in (errors, abs(errors)))
+    assert_rows(recommenders.factor_error_histogram(spark, sample_dir), zip(ERROR_BUCKETS, signed, absolute))
+
+
 def test_factor_predictions_correlate_with_held_out_ratings(spark, larger_dir):
     assert recommenders.factor_recommender_job(spark, larger_dir).dropna().corr("prediction", "actual") > 0
 
@@ -82,7 +90,8 @@ def test_factor_predictions_correlate_with_held_out_ratings(spark, larger_dir):
 def test_factor_model_fits_the_training_ratings(spark, data_dir, tmp_path):
     train = sql_rows(data_dir, recommenders_sql.HOLDOUT_TRAINING_SET)
     counts = Counter(key for user, movie, *_ in train for key in (("user", user), ("movie", movie)))
-    assert_rows(recommenders.factor_model(spark, data_dir, tmp_path).drop("factors"), [(*key, n) for key, n in counts.items()])
+    found = recommenders.factor_model(spark, data_dir, tmp_path)
+    assert_rows(found.drop("factors"), [(*key, n) for key, n in counts.items()])
     if train:
         stored = FactorModel.from_table(spark.read.parquet(str(tmp_path / "factors")))
         scored = stored.score(table(spark, [row[:3] for row in train], RATING_SCHEMA)).toPandas()
@@ -98,7 +107,8 @@ def test_factor_top_movies_are_the_best_under_the_stored_factors(spark, data_dir
 
 def test_parameter_search_marks_one_best_row(spark, data_dir):
     rows = recommenders.factor_parameter_search(spark, data_dir).collect()
-    n, _, baseline = {method: rest for method, *rest in sql_rows(data_dir, recommenders_sql.MEAN_BASELINE_RMSE)}["user_mean"]
+    of_user_mean = f"SELECT n, rmse FROM ({recommenders_sql.MEAN_BASELINE_RMSE}) WHERE method = 'user_mean'"
+    [(n, baseline)] = sql_rows(data_dir, of_user_mean)
     settings = [(rank, regularization, n, baseline) for rank in (5, 10) for regularization in (0.01, 0.1, 0.3)]
     assert_rows([(row.factor_rank, row.regularization, row.n, row.baseline_rmse) for row in rows], settings)
     assert [row for row in rows if row.best] == [min(rows, key=lambda row: (row.test_rmse or 0, *row[:2]))]

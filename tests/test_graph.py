@@ -44,9 +44,11 @@ def graph(spark):
 
 
 @pytest.mark.parametrize("task_edges", [10**6, 40, 0])
-def test_components_of_blocks_a_long_path_and_a_star(spark, task_edges):
+def test_components_of_blocks_a_long_path_and_a_star(spark, settings, task_edges):
     edges = EDGES + [(n, n + 1) for n in range(1000, 1300)] + [(n, 9000) for n in range(5000, 5200)]
-    assert_rows(connected_components(edge_table(spark, edges), task_edges), brute_force.components(edges).items())
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    scattered = edge_table(spark, edges).repartition(6, "src", "dst")
+    assert_rows(connected_components(scattered, task_edges), brute_force.components(edges).items())
 
 
 def test_equal_shares_differ_by_direction_and_path_shares_do_not(spark):
@@ -118,7 +120,8 @@ def test_cut_at_best_modularity(spark, seed, task_rows):
 def test_cut_until_modularity_falls(spark, seed, prune_above, undo_fall, task_rows):
     level = brute_force.levels(clustered_edges(seed), by_paths=False)
     found = communities.cut_until_modularity_falls(scored_table(spark, level), prune_above, undo_fall, task_rows)
-    assert_rows(found, brute_force.cut_until_modularity_falls(level, round((prune_above or 1e9) * 1e5), undo_fall).items())
+    highest = round(prune_above * 1e5) if prune_above else math.inf
+    assert_rows(found, brute_force.cut_until_modularity_falls(level, highest, undo_fall).items())
 
 
 @pytest.mark.parametrize("task_rows", [10**6, 8])

@@ -35,7 +35,7 @@ def test_edge_betweenness_job(spark, data_dir, raw_edges, tmp_path):
 def test_community_detection_job(spark, data_dir, raw_edges, tmp_path):
     community = brute_force.cut_until_modularity_falls(brute_force.levels(raw_edges, by_paths=False))
     assert_rows(graphs.community_detection_job(spark, data_dir, tmp_path), community.items())
-    members = [sorted(user for user in community if community[user] == name) for name in sorted(set(community.values()))]
+    members = sorted(sorted(user for user in community if community[user] == name) for name in set(community.values()))
     assert text_lines(tmp_path / "communities.txt") == [str(users).replace(" ", "") for users in members]
     assert len(text_lines(tmp_path / "betweenness.txt")) == 2 * len(raw_edges)
 
@@ -69,7 +69,8 @@ def test_sampled_betweenness(spark, data_dir, edges):
 def test_top_bridge_edges(spark, data_dir, edges):
     level, component = brute_force.levels(edges, by_paths=False), brute_force.components(edges)
     top = max(level.values(), default=0)
-    expected = [(*edge, component[edge[0]], level[edge] / 1e5, level[edge] == top) for edge in brute_force.highest_edges(level)]
+    bridges = brute_force.highest_edges(level)
+    expected = [(*edge, component[edge[0]], level[edge] / 1e5, level[edge] == top) for edge in bridges]
     assert_rows(graphs.top_bridge_edges(spark, data_dir), expected)
 
 
@@ -81,6 +82,16 @@ def test_components_after_cut(spark, data_dir, edges):
     assert_rows(graphs.components_after_cut(spark, data_dir), expected)
 
 
+def test_cut_modularity_curve(spark, odd_dir):
+    level = brute_force.levels([row[:2] for row in sql_rows(odd_dir, CO_RATING_GRAPH)], by_paths=False)
+    expected = []
+    for highest in set(level.values()):
+        left = [edge for edge in level if level[edge] <= highest]
+        quality = brute_force.pair_modularity(left, brute_force.components(left))
+        expected.append((highest / 1e5, len(left), float(quality)))
+    assert_rows(graphs.cut_modularity_curve(spark, odd_dir), expected)
+
+
 def test_best_modularity_communities(spark, data_dir, edges):
     component = brute_force.components(edges)
     community = brute_force.cut_at_best_modularity(brute_force.levels(edges, by_paths=True))

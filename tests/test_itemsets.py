@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tastemine.operators.itemsets.baskets import item_supports
-from tastemine.operators.itemsets.candidates import count_candidates, extend_candidates
+from tastemine.operators.itemsets.candidates import count_candidates, extend_candidates, levelwise_candidates
 from tastemine.operators.itemsets.mining import common_itemsets, frequent_itemsets
 from tastemine.operators.itemsets.rules import recommend_by_rules
 from tastemine.scratch import materialize
@@ -18,7 +18,8 @@ BASKETS = [{item for item in (-3, 1, 2, 7, 10, 11, 2**40) if RNG.random() < 0.55
 
 
 def entries_of(spark, baskets):
-    return table(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket_id bigint, item bigint")
+    entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return table(spark, entries, "basket_id bigint, item bigint")
 
 
 def expected_rows(baskets, min_support):
@@ -40,7 +41,7 @@ def test_branches_of_any_size_give_the_same_sets(spark, task_entries, crowd):
 
 def test_a_basket_with_every_item_is_not_expanded(spark):
     """Basket -1 holds all 60,000 items, which would be 1.8 billion pairs."""
-    entries = spark.range(60_000).selectExpr("explode(array(-1, id div 3, id div 3 + 100000)) AS basket_id", "id AS item")
+    entries = spark.range(60_000).selectExpr("explode(array(-1, id div 3, -2 - id div 3)) AS basket_id", "id AS item")
     sizes = frequent_itemsets(entries, 3).groupBy("set_size", "support").count()
     assert_rows(sizes, [(1, 3, 60_000), (2, 3, 60_000), (3, 3, 20_000)])
 
@@ -60,6 +61,14 @@ def test_extending_and_counting_candidates_level_by_level(spark):
     assert_rows(found, expected_rows(BASKETS, 12))
 
 
+def test_the_search_by_chunks_misses_no_frequent_set(spark):
+    found = levelwise_candidates(entries_of(spark, BASKETS), 9, chunks=3).collect()
+    assert_rows([(row.items, row.set_size, row.support) for row in found if row.frequent], expected_rows(BASKETS, 9))
+    chunks = [brute_force.itemset_supports(BASKETS[chunk::3], 3) for chunk in range(3)]
+    assert all(row.n_chunks == sum(tuple(row.items) in chunk for chunk in chunks) > 0 for row in found)
+    assert not all(row.frequent for row in found)
+
+
 def test_candidates_of_mixed_sizes_and_unknown_items(spark):
     entries = entries_of(spark, [{1, 2, 3}, {1, 2}, {4}])
     expected = [([1], 2), ([1, 2], 2), ([1, 2, 3], 1), ([1, 4], 0), ([2, 9], 0), ([9], 0)]

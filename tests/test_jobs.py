@@ -7,14 +7,14 @@ from tests.helpers import assert_rows, text_lines, write_text
 
 FILES = {
     "ratings.dat": [
-        "1::2::5::0", "3::02::4::0", "2::2::3::0", "1::10::2::0", "cut::", "2::10::4::0", "3::99::1::0", "9::2::1::0",
-        "3::2::4::1", "",
+        *("1::2::5::0", "3::02::4::0", "2::2::3::0", "1::10::2::0", "cut::"),
+        *("2::10::4::0", "3::99::1::0", "9::2::1::0", "3::2::4::1", ""),
     ],
     "users.dat": ["1::F::1::1::1", "1::M::1::1::1", "2::F::1::1::1", "3::M::1::1::1", "4::F::1::1::1"],
     "movies.dat": ['2::"One, two (1999)::Chase|Farce', "10::Ten (2001)::Farce"],
     "ratings.csv": [
-        "user,movie,rating", "1,1,5", "1,2,3", "1,3,1", "2,1,4", "2,2,3", "2,3,2", "2,4,5", "user,movie,rating", "3,1,1",
-        "3,2,5", "3,4,2", "3,5,4", "1,4,2", "1,5,5", "1,6,3",
+        *("user,movie,rating", "1,1,5", "1,2,3", "1,3,1", "2,1,4", "2,2,3", "2,3,2", "2,4,5"),
+        *("user,movie,rating", "3,1,1", "3,2,5", "3,4,2", "3,5,4", "1,4,2", "1,5,5", "1,6,3"),
     ],
     "pairs.csv": ["user,movie", "1,6", "1,5", "1,4", "1,x", "9,1"],
     "points.csv": ["0,0,b", "1.0,0,b", "3,0,a", "10,0", "10,0,c", "14,0.0,c"],
@@ -44,7 +44,8 @@ def test_a_rerun_replaces_the_results_and_nothing_else(run):
     write_text(out / "means.txt" / "part-99999", ["left by a stopped run"])
     write_text(out / "notes", ["not the job's"])
     run("genres-gender-means ratings.dat users.dat movies.dat out --single-file")
-    assert text_lines(out / "means.txt") == ["Chase|Farce,F,3.0", "Chase|Farce,M,4.3333335", "Farce,F,4.0", "Farce,M,2.0"]
+    lines = text_lines(out / "means.txt")
+    assert lines == ["Chase|Farce,F,3.0", "Chase|Farce,M,4.3333335", "Farce,F,4.0", "Farce,M,2.0"]
     assert (out / "notes").exists()
 
 
@@ -59,7 +60,8 @@ def test_frequent_sets(run):
 def test_neighbor_recommender(run):
     out = run("neighbor-recommender ratings.csv pairs.csv out")
     assert text_lines(out / "predictions.csv") == ["UserId,MovieId,Pred_rating", "1,4,5.0", "1,5,4.0", "1,6,3.0"]
-    assert text_lines(out / "errors.txt") == ["<1: 2", "[1,2): 1", "[2,3): 0", "[3,4): 0", ">=4: 0", f"RMSE: {(10 / 3) ** 0.5}"]
+    buckets = ["<1: 2", "[1,2): 1", "[2,3): 0", "[3,4): 0", ">=4: 0"]
+    assert text_lines(out / "errors.txt") == [*buckets, f"RMSE: {(10 / 3) ** 0.5}"]
 
 
 def test_factor_recommender(run):
@@ -80,7 +82,8 @@ def test_hierarchical_clustering(run):
 def test_community_detection_writes_to_two_folders(run):
     out = run("community-detection ratings.csv out out2")
     assert text_lines(out / "communities.txt") == ["[1]", "[2]", "[3]"]
-    assert text_lines(out.with_name("out2") / "betweenness.txt") == [f"({a},{b},1.0)" for a in "123" for b in "123" if a != b]
+    scores = text_lines(out.with_name("out2") / "betweenness.txt")
+    assert scores == [f"({a},{b},1.0)" for a in "123" for b in "123" if a != b]
 
 
 def test_loading_twice_adds_no_row_twice(spark, run):
@@ -91,7 +94,9 @@ def test_loading_twice_adds_no_row_twice(spark, run):
     assert_rows(spark.read.parquet(str(out / "test_pairs_quarantine")), [(5, 1, "1,x")])
 
 
-@pytest.mark.parametrize("command", ["hierarchical-clustering points.csv 0 out", "frequent-sets 3 ratings.dat users.dat 1 out"])
+@pytest.mark.parametrize(
+    "command", ["hierarchical-clustering points.csv 0 out", "frequent-sets 3 ratings.dat users.dat 1 out"]
+)
 def test_bad_arguments_are_refused_before_anything_is_written(run, tmp_path, command):
     with pytest.raises(ValueError):
         run(command)

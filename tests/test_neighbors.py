@@ -36,7 +36,8 @@ def test_cancelling_weights_a_negative_neighbor_and_the_fallback(holdout):
 def test_over_predictions_fall_into_the_first_signed_bucket(holdout):
     predictions = predict_from_neighbors(holdout)
     assert_rows(predictions.agg(*accuracy()), [(3, 10 / 3, math.sqrt(10 / 3))])
-    assert_rows(error_histogram(predictions), [("<1", 2, 1), ("[1,2)", 1, 1), ("[2,3)", 0, 0), ("[3,4)", 0, 1), (">=4", 0, 0)])
+    buckets = [("<1", 2, 1), ("[1,2)", 1, 1), ("[2,3)", 0, 0), ("[3,4)", 0, 1), (">=4", 0, 0)]
+    assert_rows(error_histogram(predictions), buckets)
 
 
 @pytest.mark.parametrize("options", [{"ks": [0]}, {"denominators": ["squared"]}])

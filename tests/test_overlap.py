@@ -58,7 +58,7 @@ def test_shared_entries_are_complete_for_qualifying_pairs(entries, min_common, c
 
 def test_a_feature_with_a_third_of_all_rows_is_counted_but_never_paired(spark):
     """Pairing the 200,000 owners of feature 0 would take twenty billion rows."""
-    entries = spark.range(200_000).selectExpr("id AS owner", "explode(array(0, id div 2 + 1, -(id div 2) - 1)) AS feature")
+    entries = spark.range(200_000).selectExpr("id AS owner", "stack(3, 0L, 1 + id div 2, -1 - id div 2) AS feature")
     assert_rows(overlap_sums(entries, 3).groupBy("n_common").count(), [(3, 100_000)])
 
 
@@ -78,7 +78,9 @@ def test_common_members_walks_either_side(spark, entries):
 @pytest.mark.parametrize(("k", "tile_work"), [(1, 4), (2, 9), (3, 27), (4, 10**6)])
 def test_k_subsets(entries, k, tile_work):
     expected = [
-        (owner, *subset) for owner in range(-5, 35) for subset in combinations(sorted(f for o, f in VALUES if o == owner), k)
+        (owner, *subset)
+        for owner in range(-5, 35)
+        for subset in combinations(sorted(feature for holder, feature in VALUES if holder == owner), k)
     ]
     assert_rows(k_subsets(entries, "owner", "feature", list("abcd"[:k]), tile_work), expected)
 

@@ -41,7 +41,7 @@ def test_running_totals_run_on_across_slices(rows, values):
 
 def test_join_leading_reads_exactly_the_wanted_rows(spark, rows, values):
     wanted = [("hot", n) for n in (1, 31, 32, 33, 95, 96, 1000)] + [("small", 9), ("missing", 3)]
-    joined = join_leading(spark.createDataFrame(wanted, "g string, n bigint"), with_position(rows, ["x"], ["g"]), "g", "n")
+    joined = join_leading(spark.createDataFrame(wanted, ["g", "n"]), with_position(rows, ["x"], ["g"]), "g", "n")
     assert_rows(joined, [(group, n, x) for group, n in wanted for x in values.get(group, [])[:n]])
 
 
@@ -60,5 +60,5 @@ def test_a_hit_movie_is_split_when_its_mean_is_joined_back(spark, settings):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    ratings = spark.range(30_000).selectExpr("id AS user_id", "if(id % 3 = 0, 0, id) AS movie_id", "id % 5 + 1D AS rating")
+    ratings = spark.range(30_000).selectExpr("id user_id", "if(id % 3 = 0, 0, id) movie_id", "id % 5 + 1D rating")
     assert "skew=true" in executed_plan(center_ratings(ratings))

@@ -29,13 +29,14 @@ def test_training_and_held_out_ratings_make_up_the_current_ratings(spark, odd_di
 
 
 def test_small_audiences_are_counted_exactly(spark, data_dir):
-    assert_rows(summaries.approximate_genre_audience(spark, data_dir), sql_rows(data_dir, summaries_sql.EXACT_GENRE_AUDIENCE))
+    exact = sql_rows(data_dir, summaries_sql.EXACT_GENRE_AUDIENCE)
+    assert_rows(summaries.approximate_genre_audience(spark, data_dir), exact)
 
 
 def test_large_audiences_are_estimated_closely_and_ignore_repeats(spark):
     movies = spark.range(1).selectExpr("id AS movie_id", "'Spy' AS genres")
     once, thrice = (
-        genre_audience(spark.range(n).selectExpr("id % 200000 AS user_id", "0L AS movie_id", "'F' AS gender"), movies).first()
+        genre_audience(spark.range(n).selectExpr("id % 200000 user_id", "0L movie_id", "'F' gender"), movies).first()
         for n in (200_000, 600_000)
     )
     assert once.approx_users == thrice.approx_users == pytest.approx(200_000, rel=0.03)

@@ -45,7 +45,7 @@ def run_until_first_write(analysis, *arguments):
         upsert(*upsert_arguments)
         raise Stop("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stop, StreamingQueryException), match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stop, StreamingQueryException), match="for the test"):
         patch.setattr(KeyedTable, "upsert", upsert_and_stop)
         analysis(*arguments)
 
