@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
-from tastemine.jobs import clustering, communities, itemsets, loads, means, recommenders
+from tastemine.jobs import analyses, clustering, communities, itemsets, loads, means, recommenders
+from tastemine.scratch import scratch_scope
 from tastemine.session import build_session
 
 JOBS = (
@@ -14,6 +16,7 @@ JOBS = (
     means.genres_gender_means,
     itemsets.frequent_sets,
     recommenders.factor_recommender,
+    recommenders.score_pairs,
     recommenders.neighbor_recommender,
     clustering.hierarchical_clustering,
     communities.edge_betweenness,
@@ -23,6 +26,7 @@ JOBS = (
     loads.load_movies,
     loads.load_points,
     loads.load_holdout_files,
+    analyses.analyze,
 )
 
 _NUMERIC_TYPES = {"int": int, "float": float}
@@ -40,9 +44,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
+    """Run the job that the command line names, and remove its scratch tables whether or not it succeeds."""
     options = vars(build_parser().parse_args(arguments))
-    options.pop("job")(build_session(), **options)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tastemine").setLevel(logging.INFO)
+    with scratch_scope():
+        options.pop("job")(build_session(), **options)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:

@@ -24,7 +24,7 @@ def axes(names: Sequence[str], prefix: str = "") -> list[Column]:
 
 def elements(array: str, length: int) -> list[Column]:
     """The vector held in an array column, as doubles."""
-    return [F.col(array)[i].cast("double") for i in range(length)]
+    return [F.expr(f"double({array}[{i}])") for i in range(length)]
 
 
 def dot(a: Vector, b: Vector) -> Column:
@@ -32,7 +32,11 @@ def dot(a: Vector, b: Vector) -> Column:
     return add_up(x * y for x, y in zip(a, b, strict=True))
 
 
+def length_of(vector: Vector) -> Column:
+    """The Euclidean length of a vector."""
+    return F.sqrt(dot(vector, vector))
+
+
 def euclidean_distance(a: Vector, b: Vector) -> Column:
     """The unscaled straight-line distance between two vectors."""
-    gaps = [x - y for x, y in zip(a, b, strict=True)]
-    return F.sqrt(dot(gaps, gaps))
+    return length_of([x - y for x, y in zip(a, b, strict=True)])

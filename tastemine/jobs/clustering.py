@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemine.jobs.inputs import read_records
+from tastemine.jobs.inputs import job_inputs
 from tastemine.operators.cluster.linkage import agglomerate
-from tastemine.operators.cluster.naming import with_cluster_names
+from tastemine.operators.cluster.naming import NAMING_RULES, with_cluster_names
 from tastemine.scratch import materialize
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import cluster_lines
@@ -32,11 +32,14 @@ def hierarchical_clustering(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
+    if naming not in NAMING_RULES:
+        raise ValueError(f"naming must be one of {list(NAMING_RULES)}, got {naming!r}")
     folder = OutputFolder(spark, output)
     layout = points_csv(dimensions)
-    records = materialize(read_records(folder, "points", points, layout))
-    clustered = agglomerate(records.selectExpr("*", "line_id AS id", "file_id AS group"), measure_names(dimensions), k)
-    members = folder.write_table("clusters", with_cluster_names(clustered, naming).drop("id", "group"))
+    with job_inputs(folder) as inputs:
+        records = inputs.records("points", points, layout).selectExpr("*", "line_id AS id", "file_id AS group")
+        clustered = materialize(agglomerate(records, measure_names(dimensions), k).drop("id", "group"))
+    members = folder.write_table("clusters", with_cluster_names(clustered, naming))
     report = cluster_lines(members, F.slice(layout.pieces(), 1, dimensions))
     folder.write_text_per_key("clusters.txt", report, "file_id", ["line_no"])
     return Clustering(members, report)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemine.jobs.inputs import read_records
-from tastemine.operators.graph.betweenness import cut_levels, directed_betweenness, edge_credit
-from tastemine.operators.graph.communities import PRUNE_ABOVE, cut_until_modularity_falls
+from tastemine.jobs.inputs import job_inputs
+from tastemine.operators.graph.betweenness import CREDIT_RULES, cut_levels, directed_betweenness, edge_credit
+from tastemine.operators.graph.communities import PRUNE_ABOVE, cut_at_best_modularity, cut_until_modularity_falls
 from tastemine.operators.graph.components import Graph
 from tastemine.operators.graph.edges import EDGE, co_rating_edges
 from tastemine.scratch import materialize
-from tastemine.session import concurrently
+from tastemine.session import Background
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import community_lines, edge_line
 from tastemine.sources.layouts import RATINGS_CSV
 
+STOP_RULES = ("after-fall", "before-fall", "best")
+
 
 def edge_betweenness(
     spark: SparkSession, ratings: str, output: str | None = None, credit: str = "equal", single_file: bool = False
@@ -33,27 +35,40 @@ def community_detection(
     communities_output: str | None = None,
     betweenness_output: str | None = None,
     credit: str = "equal",
+    stop: str = "after-fall",
     prune_above: float = PRUNE_ABOVE,
     single_file: bool = False,
 ) -> DataFrame:
     """Cut the highest-betweenness edges until modularity falls and write each community like ``[1,2,3]``.
 
-    The betweenness lines go to ``betweenness_output``, by default the same folder. Returns ``(user_id, community_id)``.
+    ``stop`` is ``after-fall`` or ``before-fall`` to keep or to undo the first cut that lowers modularity, once the
+    edges above ``prune_above`` are gone. With ``best``, each connected group is instead cut where its textbook
+    modularity is highest. The betweenness lines go to ``betweenness_output``, by default the same folder. Returns
+    ``(user_id, community_id)``.
     """
+    if stop not in STOP_RULES:
+        raise ValueError(f"stop must be one of {STOP_RULES}, got {stop!r}")
     folder = OutputFolder(spark, communities_output)
+    betweenness_folder = OutputFolder(spark, betweenness_output or folder.root)
     credits = _read_credits(folder, ratings, credit)
-    _, communities = concurrently(
-        spark,
-        lambda: _write_betweenness(OutputFolder(spark, betweenness_output or folder.root), credits, single_file),
-        lambda: cut_until_modularity_falls(cut_levels(credits, credit), prune_above),
-    )
-    members = folder.write_table("communities", communities.toDF("user_id", "community_id"))
-    folder.write_text("communities.txt", community_lines(members), ["community_id"], single_file=single_file)
+    with Background(spark) as background:
+        background.start(lambda: _write_betweenness(betweenness_folder, credits, single_file))
+        if stop == "best":
+            communities = cut_at_best_modularity(cut_levels(credits, credit))
+        else:
+            communities = cut_until_modularity_falls(cut_levels(credits, credit), prune_above, stop == "before-fall")
+        members = communities.selectExpr("vertex AS user_id", "community AS community_id")
+        members = folder.write_table("communities", members)
+        lines = community_lines(members, wrap=True)
+        folder.write_text("communities.txt", lines, ["community_id", "piece"], single_file=single_file)
     return members
 
 
 def _read_credits(folder: OutputFolder, ratings: str, credit: str) -> DataFrame:
-    graph = Graph.of(co_rating_edges(read_records(folder, "ratings", ratings, RATINGS_CSV)))
+    if credit not in CREDIT_RULES:
+        raise ValueError(f"credit must be one of {CREDIT_RULES}, got {credit!r}")
+    with job_inputs(folder) as inputs:
+        graph = Graph.of(co_rating_edges(inputs.records("ratings", ratings, RATINGS_CSV)))
     return materialize(edge_credit(graph, credit))
 
 

@@ -31,12 +31,13 @@ def merge_deliveries(ratings: DataFrame, updates: DataFrame, output: str | None
     folder = OutputFolder(spark, output)
     table = KeyedTable(spark, folder.path("current_ratings"), PAIR)
     events = ratings.unionByName(updates, allowMissingColumns=True)
-    concurrently(
+    winners, *_ = concurrently(
         spark,
+        lambda: materialize(current_ratings(updates)),
         lambda: table.start_with(lambda: current_ratings(ratings).withColumn("outcome", F.lit("kept"))),
         lambda: folder.write_table("quarantine", events.where(~has_valid_rating())),
     )
-    table.commit(changed_ratings(table.read(), updates))
+    table.commit(changed_ratings(table.read(wanted=winners), winners))
     return table.read()
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemine.jobs.inputs import read_gendered_ratings, read_records
+from tastemine.jobs.inputs import job_inputs
 from tastemine.operators.summaries import genres_cohort_means, movie_cohort_means
-from tastemine.session import concurrently
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import comma_line
 from tastemine.sources.dimensions import movie_table
@@ -19,8 +18,9 @@ def movie_gender_means(
 ) -> DataFrame:
     """Write each movie's mean rating by gender as lines like ``7,F,3.0``, ordered by movie and gender."""
     folder = OutputFolder(spark, output)
-    means = movie_cohort_means(read_gendered_ratings(folder, ratings, users))
-    return _publish(folder, means, "movie_id", single_file)
+    with job_inputs(folder) as inputs:
+        means = movie_cohort_means(inputs.gendered_ratings(ratings, users))
+        return _publish(folder, means, "movie_id", single_file)
 
 
 def genres_gender_means(
@@ -28,12 +28,10 @@ def genres_gender_means(
 ) -> DataFrame:
     """Write the mean rating by genre combination and gender as lines like ``Chase|Spy,F,3.5``, in that order."""
     folder = OutputFolder(spark, output)
-    gendered, listings = concurrently(
-        spark,
-        lambda: read_gendered_ratings(folder, ratings, users),
-        lambda: read_records(folder, "movies", movies, MOVIES_DAT),
-    )
-    return _publish(folder, genres_cohort_means(gendered, movie_table(listings)), "genres", single_file)
+    with job_inputs(folder) as inputs:
+        catalogue = movie_table(inputs.records("movies", movies, MOVIES_DAT))
+        means = genres_cohort_means(inputs.gendered_ratings(ratings, users), catalogue)
+        return _publish(folder, means, "genres", single_file)
 
 
 def _publish(folder: OutputFolder, means: DataFrame, key: str, single_file: bool) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastemine.jobs.inputs import read_holdout
-from tastemine.operators.ratings import PAIR
-from tastemine.operators.recommend.factors import ITERATIONS, RANK, REGULARIZATION, RatingMatrix
+from tastemine.functions.numbers import clamp
+from tastemine.jobs.inputs import job_inputs
+from tastemine.operators.ratings import HIGHEST_RATING, PAIR
+from tastemine.operators.recommend.factors import ITERATIONS, RANK, REGULARIZATION, FactorModel, RatingMatrix
+from tastemine.operators.recommend.holdout import LOWEST_PREDICTION
 from tastemine.operators.recommend.neighbors import NEIGHBORS, predict_from_neighbors
 from tastemine.session import concurrently
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import PREDICTION_HEADER, comma_line, error_lines
+from tastemine.sources.layouts import TEST_PAIRS_CSV
 
 
 def factor_recommender(
@@ -25,14 +31,34 @@ def factor_recommender(
 ) -> DataFrame:
     """Predict the test pairs by matrix factorization and report the errors.
 
-    Returns ``(user_id, movie_id, prediction, fallback, user_mean, actual)``.
+    The model is stored as ``factors``. Returns ``(user_id, movie_id, prediction, fallback, user_mean, actual)``.
     """
     folder = OutputFolder(spark, output)
-    holdout = read_holdout(folder, ratings, test_pairs)
-    model = RatingMatrix(holdout.train).factorize(rank, regularization, iterations)
+    with job_inputs(folder) as inputs:
+        holdout = inputs.holdout(ratings, test_pairs)
+    store = partial(folder.write_table, "factors")
+    model = RatingMatrix(holdout.train).factorize(rank, regularization, iterations, store=store)
     return _publish(folder, model.predict(holdout.targets()), single_file)
 
 
+def score_pairs(
+    spark: SparkSession, factors: str, pairs: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Predict a file of pairs from a stored factor model, without training.
+
+    Returns ``(user_id, movie_id, prediction)``. Pairs with an untrained user or movie have a null there, and no line
+    in the prediction file.
+    """
+    folder = OutputFolder(spark, output)
+    prediction = clamp(F.col("score"), LOWEST_PREDICTION, HIGHEST_RATING).alias("prediction")
+    with job_inputs(folder) as inputs:
+        wanted = inputs.records("pairs", pairs, TEST_PAIRS_CSV).select(*PAIR).distinct()
+        scored = FactorModel.load(spark, factors).score(wanted)
+        table = folder.write_table("predictions", scored.select(*PAIR, prediction))
+    _write_predictions(folder, table.where("prediction IS NOT NULL"), single_file)
+    return table
+
+
 def neighbor_recommender(
     spark: SparkSession,
     ratings: str,
@@ -47,17 +73,21 @@ def neighbor_recommender(
     Returns ``(user_id, movie_id, prediction, fallback, user_mean, actual)``.
     """
     folder = OutputFolder(spark, output)
-    holdout = read_holdout(folder, ratings, test_pairs)
+    with job_inputs(folder) as inputs:
+        holdout = inputs.holdout(ratings, test_pairs)
     return _publish(folder, predict_from_neighbors(holdout, [neighbors], [denominator]), single_file)
 
 
 def _publish(folder: OutputFolder, predictions: DataFrame, single_file: bool) -> DataFrame:
     columns = [*PAIR, "prediction", "fallback", "user_mean", "actual"]
     table = folder.write_table("predictions", predictions.select(*columns))
-    line = comma_line(*PAIR, "prediction")
     concurrently(
         folder.spark,
-        lambda: folder.write_text("predictions.csv", table, PAIR, line, PREDICTION_HEADER, single_file),
+        lambda: _write_predictions(folder, table, single_file),
         lambda: folder.write_text("errors.txt", error_lines(table), ["line_no"], single_file=True),
     )
     return table
+
+
+def _write_predictions(folder: OutputFolder, table: DataFrame, single_file: bool) -> None:
+    folder.write_text("predictions.csv", table, PAIR, comma_line(*PAIR, "prediction"), PREDICTION_HEADER, single_file)

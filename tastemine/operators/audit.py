@@ -1,4 +1,4 @@
-"""Counts of the ways in which rating events break what the jobs assume."""
+"""Counts of the ways in which raw lines and rating events break what the jobs assume."""
 
 from __future__ import annotations
 
@@ -38,6 +38,13 @@ def audit_ratings(events: DataFrame, viewers: DataFrame, movies: DataFrame, min_
     return user_checks.unpivot([], user_checks.columns, "check_name", "n").union(movie_check)
 
 
+def audit_lines(judged: DataFrame) -> DataFrame:
+    """One row ``(n_lines, n_ok, n_blank, n_malformed, first_malformed)`` for lines with a ``status``."""
+    counts = (F.count_if(F.col("status") == status).alias(f"n_{status}") for status in ("ok", "blank", "malformed"))
+    first_malformed = F.min(F.when(F.col("status") == "malformed", F.col("line_id")))
+    return judged.agg(F.count("*").alias("n_lines"), *counts, first_malformed.alias("first_malformed"))
+
+
 def _total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 

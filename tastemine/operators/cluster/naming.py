@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.functions.vectors import add_up
-from tastemine.operators.cluster.centroids import with_centroid
-from tastemine.operators.cluster.linkage import coarser_cuts, cut_tree, merge_history
-from tastemine.operators.ranking import per_key
+from tastemine.operators.cluster.linkage import agglomerate_to_each
+from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize
 
 # For each rule, what a cluster's labels and their counts are ordered by. The lowest gives the name.
@@ -23,7 +22,11 @@ def name_clusters(members: DataFrame, cluster: Sequence[str]) -> DataFrame:
     ``first_label`` is the first in code point order and ``majority_label`` the commonest. Members without a label
     neither name a cluster nor count as wrong.
     """
-    return _name(members.groupBy(*cluster, "label").count(), cluster)
+    figures = [F.sum("count").alias("n_points")]
+    for rule, preference in NAMING_RULES.items():
+        wrong = f"sum(if(label IS NULL, 0, count)) - coalesce(min_by(count, {preference}), 0)"
+        figures += [F.expr(f"min_by(label, {preference}) AS {rule}_label"), F.expr(f"{wrong} AS wrong_{rule}")]
+    return per_key(members.groupBy(*cluster, "label").count(), cluster, *figures)
 
 
 def with_cluster_names(members: DataFrame, rule: str = "first") -> DataFrame:
@@ -39,29 +42,16 @@ def sweep_cluster_counts(points: DataFrame, features: Sequence[str], max_k: int)
 
     ``n_wrong`` goes by first labels, and ``sse`` is the sum of the squared distances to the cluster centroids.
     """
-    history = materialize(merge_history(points, features))
     cluster = ["k", "cluster_id"]
-    # A part is the members of one of the finest clusters that share a label.
-    parts = cut_tree(points, history, max_k).groupBy("group", "cluster_id", "label").agg(
-        F.count("*").alias("count"),
-        add_up(map(F.var_pop, features)).alias("variance"),
-        *(F.avg(name).alias(name) for name in features),
-    )
-    parts = materialize(coarser_cuts(parts, history, max_k))
-    means = [(F.sum(F.col("count") * F.col(name)) / F.sum("count")).alias(name) for name in features]
-    clusters = per_key(parts, cluster, *means)
-    spreads = with_centroid(parts, clusters, features, cluster).selectExpr(
-        "k", "0 AS n_clusters", "0 AS n_wrong", "count * (variance + distance * distance) AS sse"
+    cuts = agglomerate_to_each(points, features, range(1, max_k + 1))
+    members = materialize(cuts.select(*cluster, "label", *features))
+    errors = name_clusters(members, cluster).groupBy("k").agg(F.sum("wrong_first").alias("n_wrong"))
+    spreads = (
+        members.groupBy(*cluster)
+        .agg((F.count("*") * add_up(map(F.var_pop, features))).alias("sse"))
+        .groupBy("k")
+        .agg(F.count("*").alias("n_clusters"), F.sum("sse").alias("sse"))
     )
-    names = _name(parts.groupBy(*cluster, "label").agg(F.sum("count").alias("count")), cluster)
-    every_k = points.sparkSession.range(1, max_k + 1, numPartitions=1).selectExpr("int(id)", "0", "0", "0")
-    figures = spreads.union(names.selectExpr("k", "1", "wrong_first", "0")).union(every_k)
-    return figures.groupBy("k").agg(*(F.sum(name).alias(name) for name in ("n_clusters", "n_wrong", "sse")))
-
-
-def _name(label_counts: DataFrame, cluster: Sequence[str]) -> DataFrame:
-    figures = [F.sum("count").alias("n_points")]
-    for rule, preference in NAMING_RULES.items():
-        wrong = f"sum(if(label IS NULL, 0, count)) - coalesce(min_by(count, {preference}), 0)"
-        figures += [F.expr(f"min_by(label, {preference}) AS {rule}_label"), F.expr(f"{wrong} AS wrong_{rule}")]
-    return per_key(label_counts, cluster, *figures)
+    every_k = points.sparkSession.range(1, max_k + 1, numPartitions=1).selectExpr("int(id) AS k")
+    figures = every_k.join(spreads, "k", "left").join(errors, "k", "left")
+    return figures.fillna(0).select("k", "n_clusters", "n_wrong", "sse")

@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.functions.numbers import floor_units
+from tastemine.functions.numbers import floor_units, nine_decimals
 from tastemine.operators.graph.components import Graph
-from tastemine.operators.graph.edges import EDGE
+from tastemine.operators.graph.edges import EDGE, arcs
 from tastemine.operators.graph.search import TASK_EDGES, Component, parent_arcs, search
 from tastemine.operators.ranking import top_k
 from tastemine.scratch import materialize
@@ -61,6 +61,17 @@ def betweenness_of(credit: str) -> Column:
     return F.expr("(to_src + to_dst) / 2") if credit == "paths" else F.col("to_src")
 
 
+def vertex_betweenness(graph: Graph) -> DataFrame:
+    """``(vertex, component, degree, betweenness)``: each vertex's share of the shortest paths between two others.
+
+    A path through a vertex uses two of its edges and a path that ends there uses one, so this follows from the edges.
+    """
+    scores = edge_credit(graph, "paths").select(*EDGE, "component", betweenness_of("paths").alias("score"))
+    sums = arcs(scores).groupBy("vertex", "component").agg(F.count("*").alias("degree"), F.sum("score").alias("score"))
+    passing = F.greatest(nine_decimals(F.expr("(score - (n_members - 1)) / 2")), F.lit(0.0))
+    return sums.join(graph.sizes(), "component").select("vertex", "component", "degree", passing.alias("betweenness"))
+
+
 def cut_levels(credits: DataFrame, credit: str) -> DataFrame:
     """``(src, dst, component, level)``, where ``level`` is the edge's score as an exactly comparable integer."""
     level = floor_units(betweenness_of(credit), SCORE_DECIMALS, SCORE_SLACK)
@@ -78,7 +89,7 @@ def estimate_betweenness(graph: Graph, max_roots: int, seed: int = 42) -> DataFr
     Components of up to ``max_roots`` vertices come out exact (Brandes and Pich, 2007).
     """
     drawn = top_k(graph.vertices, ["component"], [F.xxhash64("vertex", F.lit(seed)), "vertex"], max_roots)
-    credits = edge_credit(graph, "paths", materialize(drawn.drop("rank"))).drop("component")
+    credits = edge_credit(graph, "paths", materialize(drawn.select("vertex", "component"))).drop("component")
     scale = F.col("n_members") / F.least("n_members", F.lit(max_roots))
     estimate = F.coalesce(betweenness_of("paths"), F.lit(0.0)) * scale
     edges = graph.edges.join(graph.sizes(), "component").join(credits, EDGE, "left")
@@ -90,11 +101,10 @@ def _credit_in_task(by_paths: bool, component: Component, root_ids: np.ndarray)
     totals = np.zeros(2 * n_edges)
     for roots in component.chunks(root_ids):
         # Per slot, the sum of its parents' claims: their numbers of paths, or 1 each.
-        claimed = np.zeros(len(roots) * component.n_vertices)
-        claimed[component.root_slots(roots)] = 1
+        claimed = np.zeros(component.n_vertices * len(roots))
         levels = []
         for parent, child, arc in component.levels(roots):
-            claim = claimed[parent] if by_paths else 1.0
+            claim = claimed[parent] if by_paths and levels else np.ones(len(parent))
             with np.errstate(over="raise"):
                 np.add.at(claimed, child, claim)
             levels.append((parent, child, arc, claim / claimed[child]))

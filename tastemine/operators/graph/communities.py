@@ -18,7 +18,8 @@ from tastemine.operators.graph.betweenness import SCORE_DECIMALS, score_edges
 from tastemine.operators.graph.components import Graph, connected_components
 from tastemine.operators.graph.edges import EDGE, arcs, at_both_ends, degrees
 from tastemine.operators.graph.growth import TASK_ROWS, sweep
-from tastemine.operators.ranking import per_key, running_totals, with_position
+from tastemine.operators.ranking import rank_all, running_totals
+from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize, measure
 from tastemine.session import concurrently
 
@@ -111,14 +112,14 @@ def cut_and_rescore(edges: DataFrame, n_cuts: int, credit: str = "paths") -> Dat
     """
     if n_cuts < 1:
         raise ValueError(f"n_cuts must be at least 1, got {n_cuts}")
-    fates, left = [], edges
+    graph = uncut = Graph.of(edges)
+    removed = []
     for cut in range(1, n_cuts + 1):
-        marked = _mark_highest(score_edges(Graph.of(left), credit))
-        fates.append(marked.where("is_highest").select(*EDGE, F.lit(cut).alias("cut")))
-        left = marked.where("NOT is_highest").select(*EDGE)
-    all_edges = materialize(reduce(DataFrame.union, fates).unionByName(left, allowMissingColumns=True))
-    membership = _communities(all_edges.where("cut IS NULL"), degrees(all_edges))
-    return at_both_ends(all_edges, materialize(membership), "community")
+        marked = _mark_highest(score_edges(graph, credit))
+        removed.append(marked.where("is_highest").select(*EDGE, F.lit(cut).alias("cut")))
+        graph = Graph.of(marked.where("NOT is_highest"))
+    fates = reduce(DataFrame.union, removed, graph.edges.select(*EDGE, F.lit(None).cast("int").alias("cut")))
+    return at_both_ends(fates, materialize(_with_community(uncut.vertices, graph.vertices)), "community")
 
 
 def _remaining_graphs(scored: DataFrame, task_rows: int) -> DataFrame:
@@ -132,7 +133,7 @@ def _remaining_graphs(scored: DataFrame, task_rows: int) -> DataFrame:
     growth, ordered_arcs = concurrently(
         scored.sparkSession,
         lambda: sweep(massless, gain=2, watch=False, task_rows=task_rows),
-        lambda: with_position(arcs(scored.drop("component")), ["level", "neighbor"], ["vertex"]),
+        lambda: rank_all(arcs(scored.drop("component")), ["vertex"], ["level", "neighbor"]),
     )
     # A vertex's n-th edge raises its squared degree by 2n - 1.
     own_squares = ordered_arcs.selectExpr("level", "0L", f"cast(1 - 2 * position AS {_EXACT})")
@@ -155,9 +156,13 @@ def _mark_highest(scored: DataFrame) -> DataFrame:
 
 
 def _communities(kept_edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """``vertices`` with their ``community`` under ``kept_edges``; those cut loose stand alone."""
-    labels = connected_components(kept_edges).toDF("vertex", "community")
-    return vertices.join(labels, "vertex", "left").withColumn("community", F.coalesce("community", "vertex"))
+    return _with_community(vertices, connected_components(kept_edges))
+
+
+def _with_community(vertices: DataFrame, components: DataFrame) -> DataFrame:
+    """``vertices`` with their component after a cut as ``community``; those cut loose stand alone."""
+    labelled = vertices.join(components.selectExpr("vertex", "component AS community"), "vertex", "left")
+    return labelled.withColumn("community", F.coalesce("community", "vertex"))
 
 
 def _is_larger_share(pairs: pd.Series, edges: pd.Series, old_pairs: pd.Series, old_edges: pd.Series) -> pd.Series:

@@ -7,6 +7,7 @@ Włodarczyk, 2018) until it is within the bound for one task.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,16 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.operators.graph.edges import EDGE, arcs, at_both_ends
-from tastemine.operators.ranking import per_key
+from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize, measure
 
+log = logging.getLogger(__name__)
+
 # About the most edges that a task holds in memory at once.
 TASK_EDGES = 1_000_000
 
 
 @dataclass(frozen=True)
 class Graph:
-    """``edges`` as ``(src, dst, component)`` and ``vertices`` as ``(vertex, component)``, both cheap to reread."""
+    """``edges`` as ``(src, dst, component)`` and ``vertices`` as ``(vertex, component, degree)``, cheap to reread."""
 
     edges: DataFrame
     vertices: DataFrame
@@ -45,23 +48,27 @@ class Graph:
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """A stored table of ``(vertex, component)`` for every end of an edge. The lowest vertex names a component."""
-    return _label_stored(materialize(edges.select(*EDGE)), task_edges)
+    return _label_stored(materialize(edges.select(*EDGE)), task_edges).drop("degree")
 
 
 def _label_stored(edges: DataFrame, task_edges: int) -> DataFrame:
-    """Local labels depend on the order of the rows. Only a stored table gives a retried task the same order."""
+    """``(vertex, component, degree)``.
+
+    Local labels depend on the order of the rows, and only a stored table gives a retried task the same order.
+    """
     local = _label_locally(edges, task_edges).groupBy("vertex")
+    labels = F.collect_set("component").alias("labels")
     labelled, found = measure(
-        local.agg(F.min("component").alias("merged"), F.collect_set("component").alias("labels")),
+        local.agg(F.min("component").alias("merged"), labels, F.sum("degree").alias("degree")),
         n_conflicts=F.sum(F.size("labels") - 1),
     )
     if not found.n_conflicts:
-        return labelled.selectExpr("vertex", "merged AS component")
+        return labelled.selectExpr("vertex", "merged AS component", "degree")
     conflicts = labelled.selectExpr("merged AS src", "explode(labels) AS dst").where("src < dst").distinct()
     n_conflicts = found.n_conflicts
     if n_conflicts > task_edges:
         conflicts, (n_conflicts,) = measure(conflicts)
-    return _relabel(labelled, _contract(conflicts, n_conflicts, task_edges))
+    return _relabel(labelled, _contract(conflicts, n_conflicts, task_edges), "degree")
 
 
 def _contract(edges: DataFrame, max_edges: int, task_edges: int, depth: int = 0) -> DataFrame:
@@ -72,6 +79,7 @@ def _contract(edges: DataFrame, max_edges: int, task_edges: int, depth: int = 0)
     """
     if max_edges <= task_edges:
         return _label_locally(edges.coalesce(1), task_edges)
+    log.info("contracting a graph of up to %d edges", max_edges)
     tickets = (F.struct(F.xxhash64(end, F.lit(depth)).alias("hash"), F.col(end).alias("id")) for end in EDGE)
     offers = arcs(edges.withColumn("ticket", F.least(*tickets)))
     leaders = materialize(offers.groupBy("vertex").agg(F.min("ticket")["id"].alias("leader")))
@@ -85,15 +93,16 @@ def _contract(edges: DataFrame, max_edges: int, task_edges: int, depth: int = 0)
     return _relabel(merged, _contract(smaller, size.n_rows, task_edges, depth + 1))
 
 
-def _relabel(vertices: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give each ``(vertex, merged)`` the label of the vertex that it was merged into."""
-    joined = vertices.join(labels.withColumnRenamed("vertex", "merged"), "merged", "left")
-    return materialize(joined.selectExpr("vertex", "coalesce(component, merged) AS component"))
+def _relabel(vertices: DataFrame, labels: DataFrame, *kept: str) -> DataFrame:
+    """Give each ``(vertex, merged, *kept)`` the label of the vertex that it was merged into."""
+    joined = vertices.join(labels.selectExpr("vertex AS merged", "component"), "merged", "left")
+    return materialize(joined.selectExpr("vertex", "coalesce(component, merged) AS component", *kept))
 
 
 def _label_locally(edges: DataFrame, task_edges: int) -> DataFrame:
     id_type = edges.schema["src"].dataType.simpleString()
-    return edges.mapInPandas(partial(_label_batches, task_edges), f"vertex {id_type}, component {id_type}")
+    schema = f"vertex {id_type}, component {id_type}, degree bigint"
+    return edges.mapInPandas(partial(_label_batches, task_edges), schema)
 
 
 def _label_batches(task_edges: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,4 +127,4 @@ def _label_array(edges: np.ndarray) -> pd.DataFrame:
             root = root[root]
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    return pd.DataFrame({"vertex": ids, "component": ids[root]})
+    return pd.DataFrame({"vertex": ids, "component": ids[root], "degree": np.bincount(codes)})

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.operators.overlap import both_directions, overlap_sums
-from tastemine.operators.ranking import per_key
 from tastemine.operators.ratings import rated_pairs
+from tastemine.operators.skew import per_key, sorted_lists
 from tastemine.scratch import materialize
 
 EDGE = ["src", "dst"]
@@ -32,9 +32,8 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """``(vertex, degree, neighbors)``, each list whole and ascending. Meant for display and export."""
-    return arcs(edges).groupBy("vertex").agg(
-        F.count("*").alias("degree"), F.sort_array(F.collect_list("neighbor")).alias("neighbors")
-    )
+    lists = sorted_lists(arcs(edges), "vertex", "neighbor", "neighbors")
+    return lists.select("vertex", F.size("neighbors").cast("bigint").alias("degree"), "neighbors")
 
 
 def at_both_ends(edges: DataFrame, vertices: DataFrame, column: str) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tastemine.operators.graph.components import connected_components
 from tastemine.operators.graph.edges import EDGE
-from tastemine.operators.ranking import per_key, with_position
-from tastemine.scratch import materialize, materialize_step, measure
+from tastemine.operators.ranking import with_position
+from tastemine.operators.skew import per_key, split_by_size
+from tastemine.scratch import materialize, materialize_step
 from tastemine.session import spread
 
 # The most links and watches that one task sweeps.
@@ -42,16 +43,15 @@ def sweep(edges: DataFrame, gain: int, watch: bool, task_rows: int = TASK_ROWS)
     )
     finished = []
     while True:
-        oversized, found = measure(rows.groupBy(*_PIECE).count().where(F.col("count") > max(task_rows, 4)))
-        if not found.n_rows:
+        small, rows = split_by_size(rows, _PIECE, max(task_rows, 4))
+        finished.append(small.drop("position"))
+        if rows is None:
             break
-        finished.append(rows.join(oversized, _PIECE, "left_anti").drop("position"))
-        rows = rows.join(oversized, _PIECE, "left_semi")
         if "position" not in rows.columns:
             rows = with_position(rows, ["level", *EDGE], ["component"])
         rows = materialize_step(_halve, rows, gain)
 
-    pieces = reduce(DataFrame.unionByName, finished, rows.drop("position"))
+    pieces = reduce(DataFrame.unionByName, finished)
     steps = (
         spread(pieces, *_PIECE)
         .groupBy(*_PIECE)

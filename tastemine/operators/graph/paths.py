@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.operators.graph.components import Graph
-from tastemine.operators.graph.edges import arcs
 from tastemine.operators.graph.search import TASK_EDGES, Component, parent_arcs, search
 from tastemine.operators.ranking import top_k
 from tastemine.scratch import materialize
@@ -17,8 +16,8 @@ from tastemine.scratch import materialize
 
 def hubs(graph: Graph) -> DataFrame:
     """``(vertex, component)`` for each component's vertex with the most edges; ties go to the lower id."""
-    counted = arcs(graph.edges).groupBy("vertex", "component").count()
-    return materialize(top_k(counted, ["component"], [F.desc("count"), "vertex"], 1).select("vertex", "component"))
+    best = top_k(graph.vertices, ["component"], [F.desc("degree"), "vertex"], 1)
+    return materialize(best.select("vertex", "component"))
 
 
 def shortest_path_arcs(graph: Graph, roots: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -34,13 +33,13 @@ def distance_profile(graph: Graph, task_edges: int = TASK_EDGES) -> DataFrame:
 
 
 def _arcs_in_task(component: Component, root_ids: np.ndarray) -> dict[str, np.ndarray]:
-    ids, n = component.ids, component.n_vertices
-    parts = []
+    ids, parts = component.ids, []
     for roots in component.chunks(root_ids):
+        n = len(roots)
         for depth, (parent, child, _) in enumerate(component.levels(roots), 1):
             _, which, n_parents = np.unique(child, return_inverse=True, return_counts=True)
             depths = np.full(len(child), depth, dtype=np.int32)
-            parts.append((ids[roots[child // n]], ids[parent % n], ids[child % n], depths, n_parents[which]))
+            parts.append((ids[roots[child % n]], ids[parent // n], ids[child // n], depths, n_parents[which]))
     return _columns(parts, "root", "parent", "child", "depth", "n_parents")
 
 
@@ -57,14 +56,9 @@ def _arcs_by_joins(arc_table: DataFrame, levels: list[DataFrame]) -> DataFrame:
 def _profile_in_task(component: Component, root_ids: np.ndarray) -> dict[str, np.ndarray]:
     parts = []
     for roots in component.chunks(root_ids):
-        depth_at = np.zeros(len(roots) * component.n_vertices, dtype=np.int64)
-        for depth, (_, child, _) in enumerate(component.levels(roots), 1):
-            depth_at[child] = depth
-        counts = np.zeros((len(roots), depth_at.max() + 1), dtype=np.int64)
-        np.add.at(counts, (np.arange(len(roots))[:, None], depth_at.reshape(len(roots), -1)), 1)
-        counts[:, 0] = 0
-        root, depths = np.nonzero(counts)
-        parts.append((component.ids[roots[root]], depths.astype(np.int32), counts[root, depths]))
+        for root_id, depths in zip(component.ids[roots], component.depths(roots).T):
+            counts = np.bincount(depths)[1:]
+            parts.append((np.full(len(counts), root_id), np.arange(1, len(counts) + 1, dtype=np.int32), counts))
     return _columns(parts, "root", "depth", "n_vertices")
 
 

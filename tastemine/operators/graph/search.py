@@ -7,74 +7,85 @@ searched by joins, one level at a time. Callers give one function for each way.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tastemine.operators.graph.components import Graph
 from tastemine.operators.graph.edges import EDGE, arcs
 from tastemine.scratch import materialize, materialize_step, measure
-from tastemine.session import spread
+from tastemine.session import task_count
+
+log = logging.getLogger(__name__)
 
 TASK_EDGES = 2_000_000
-# Work is counted in visits, which are roots times edges.
-_TASK_VISITS = 2_000_000
-_ARRAY_VISITS = 200_000
+# Work is counted in visits, which are roots times edges: the least that is worth a task, the most that one set of
+# arrays holds, and the most that one pass of joins does.
+_TASK_VISITS = 4_000_000
+_ARRAY_VISITS = 2_000_000
 _JOIN_VISITS = 20_000_000_000
-# Sending a component to a task is only worth it for several roots.
-_MIN_TASK_ROOTS = 64
+# Each root of a chunk has one bit in a machine word.
+_WORD_BITS = 64
 
 
 class Component:
     """One component's edges as arrays, for searches within a task.
 
     Vertices are numbered by ascending id. Arc ``i`` runs along edge ``i`` from ``src`` to ``dst``, and arc
-    ``i + n_edges`` runs back. A *slot* is a vertex as seen from one root: ``root number * n_vertices + vertex``.
+    ``i + n_edges`` runs back. A *slot* is a vertex as seen from one root: ``vertex * len(roots) + root number``.
     """
 
     def __init__(self, src: np.ndarray, dst: np.ndarray):
         self.src, self.dst = src, dst
-        self.ids, tails = np.unique(np.concatenate([src, dst]), return_inverse=True)
+        self.ids, self._tail = np.unique(np.concatenate([src, dst]), return_inverse=True)
         self.n_vertices, self.n_edges = len(self.ids), len(src)
-        self._arc = np.argsort(tails, kind="stable")
-        self._stride = (np.roll(tails, self.n_edges) - tails)[self._arc]
-        self._degree = np.bincount(tails)
+        self._head = np.roll(self._tail, self.n_edges)
+        self._neighbors = self._head[np.argsort(self._tail)]
+        self._degree = np.bincount(self._tail)
         self._end = np.cumsum(self._degree)
 
     def chunks(self, root_ids: np.ndarray) -> list[np.ndarray]:
         """The roots as vertex numbers, in groups small enough to be searched together."""
         roots = np.searchsorted(self.ids, np.sort(root_ids))
-        size = max(1, _ARRAY_VISITS // self.n_edges)
+        size = min(max(1, _ARRAY_VISITS // self.n_edges), _WORD_BITS)
         return [roots[start : start + size] for start in range(0, len(roots), size)]
 
-    def root_slots(self, roots: np.ndarray) -> np.ndarray:
-        """The slot at which each root's search starts."""
-        return np.arange(len(roots)) * self.n_vertices + roots
-
-    def levels(self, roots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def depths(self, roots: np.ndarray) -> np.ndarray:
+        """The distances by vertex and root. The searches advance together, one bit each (Then et al., 2014)."""
+        depths = np.zeros((self.n_vertices, len(roots)), dtype=np.min_scalar_type(self.n_vertices))
+        seen = np.zeros(self.n_vertices, dtype="<u8")
+        seen[roots] = np.uint64(1) << np.arange(len(roots), dtype=np.uint64)
+        frontier, arrived, depth = roots, seen[roots], 0
+        while len(frontier):
+            degree, before = self._degree[frontier], seen.copy()
+            places = np.repeat(self._end[frontier] - np.cumsum(degree), degree) + np.arange(degree.sum())
+            np.bitwise_or.at(seen, self._neighbors[places], np.repeat(arrived, degree))
+            frontier = np.flatnonzero(seen != before)
+            arrived, depth = seen[frontier] ^ before[frontier], depth + 1
+            flags = np.unpackbits(arrived.view(np.uint8).reshape(-1, 8), axis=1, count=len(roots), bitorder="little")
+            depths[frontier] += flags.astype(depths.dtype) * depth
+        return depths.astype(np.min_scalar_type(depth))
+
+    def levels(self, roots: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For depth 1, 2 and so on, the arcs on shortest paths as parent slots, child slots and arc numbers."""
-        frontier = self.root_slots(roots)
-        unseen = np.ones(len(roots) * self.n_vertices, dtype=bool)
-        last_arc = np.empty(len(unseen), dtype=np.int64)
-        n_unseen = len(unseen) - len(frontier)
-        while n_unseen and len(frontier):
-            unseen[frontier] = False
-            vertex = frontier % self.n_vertices
-            degree = self._degree[vertex]
-            place = np.repeat(self._end[vertex] - np.cumsum(degree), degree)
-            place += np.arange(len(place))
-            child = np.repeat(frontier, degree) + self._stride[place]
-            onward = np.flatnonzero(unseen[child])
-            child, place = child[onward], place[onward]
-            yield child - self._stride[place], child, self._arc[place]
-            last_arc[child] = onward
-            frontier = child[last_arc[child] == onward]
-            n_unseen -= len(frontier)
+        depths, width = self.depths(roots), len(roots)
+        head_depth = depths.take(self._head, axis=0)
+        onward = np.flatnonzero(head_depth > np.roll(head_depth, self.n_edges, axis=0))
+        depth = head_depth.take(onward)
+        levels = []
+        for level in np.split(onward[np.argsort(depth, kind="stable")], np.cumsum(np.bincount(depth))[1:-1]):
+            arc = level // width
+            root = level - arc * width
+            levels.append((self._tail[arc] * width + root, self._head[arc] * width + root, arc))
+        return levels
 
 
 InTask = Callable[[Component, np.ndarray], dict[str, np.ndarray]]
@@ -89,50 +100,60 @@ def search(
     ``in_task`` gets a component and the ids of a batch of its roots, and returns columns. ``by_joins`` gets the
     ``(vertex, neighbor)`` arcs of the large components and their levels as made by ``_join_levels``.
     """
-    n_roots = roots.groupBy("component").agg(F.count("*").alias("n_roots"))
-    visits = F.col("n_roots") * F.col("n_edges").cast("double")
+    sizes = (
+        graph.vertices.select("component", "degree")
+        .unionByName(roots.selectExpr("component", "vertex AS root"), allowMissingColumns=True)
+        .groupBy("component")
+        .agg(F.expr("sum(degree) div 2 AS n_edges"), F.count("root").alias("n_roots"))
+    )
     is_large = F.col("n_edges") > task_edges
-    n_batches = F.ceil(F.least(visits / _TASK_VISITS, F.col("n_roots") / _MIN_TASK_ROOTS))
     components, large = measure(
-        graph.edges.groupBy("component").agg(F.count("*").alias("n_edges")).join(n_roots, "component"),
-        visits=F.sum(F.when(is_large, visits)),
-    )
-
-    small = components.where(~is_large).select("component", n_batches.alias("n_batches"))
-    keys = ["component", "batch"]
-    edge_copies = graph.edges.join(small, "component").selectExpr(
-        "component", "explode(sequence(0, n_batches - 1)) AS batch", *EDGE
-    )
-    root_batches = roots.join(small, "component").selectExpr(
-        "component", "pmod(xxhash64(vertex), n_batches) AS batch", "vertex"
-    )
-    found = (
-        spread(edge_copies.toDF(*keys, *EDGE), *keys)
-        .groupBy(*keys)
-        .cogroup(spread(root_batches.toDF(*keys, "vertex"), *keys).groupBy(*keys))
-        .applyInArrow(lambda edges, batch: _run_in_task(in_task, edges, batch), schema)
+        sizes.where("n_roots > 0").withColumn("visits", F.col("n_roots") * F.col("n_edges").cast("double")),
+        visits=F.sum(F.when(is_large, F.col("visits"))),
     )
+    found = _search_in_tasks(graph, roots, components.where(~is_large), in_task, schema)
     if not large.visits:
         return found
-
-    large_components = components.where(is_large)
-    large_arcs = materialize(arcs(graph.edges.join(large_components, "component", "left_semi").select(*EDGE)))
-    large_roots = roots.join(large_components, "component", "left_semi")
     n_passes = math.ceil(large.visits / _JOIN_VISITS)
-    for number in range(n_passes):
-        batch = large_roots.where(F.pmod(F.xxhash64("vertex"), F.lit(n_passes)) == number)
-        if not batch.isEmpty():
-            found = found.unionByName(materialize_step(partial(_run_by_joins, by_joins), large_arcs, batch))
-    return found
+    passes = _search_by_joins(graph, roots, components.where(is_large), by_joins, n_passes)
+    return reduce(DataFrame.unionByName, passes, found)
+
+
+def _search_in_tasks(graph: Graph, roots: DataFrame, components: DataFrame, in_task: InTask, schema: str) -> DataFrame:
+    """A component's batches go to consecutive tasks, so a giant one keeps all of them equally busy."""
+    n_tasks = task_count(roots.sparkSession)
+    n_batches = F.ceil(F.least(F.col("visits") / _TASK_VISITS, F.col("n_roots") / _WORD_BITS, F.lit(n_tasks)))
+    batches = components.select("component", n_batches.alias("n_batches"))
 
+    def grouped(rows: DataFrame, batch: str, *columns: str) -> GroupedData:
+        batched = rows.join(batches, "component").selectExpr("component", f"{batch} AS batch", *columns)
+        placed = batched.withColumn("task", F.pmod(F.hash("component") + F.col("batch"), F.lit(n_tasks)).cast("int"))
+        return placed.toDF(*placed.columns).repartitionById(n_tasks, "task").groupBy("task", "component")
 
-def _run_in_task(in_task: InTask, edges: pa.Table, roots: pa.Table) -> pa.Table:
-    component = Component(edges["src"].to_numpy(), edges["dst"].to_numpy())
-    return pa.table(in_task(component, roots["vertex"].to_numpy()))
+    edge_copies = grouped(graph.edges, "explode(sequence(0, n_batches - 1))", *EDGE)
+    root_batches = grouped(roots, "pmod(xxhash64(vertex), n_batches)", "vertex")
+    empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
+    def search_batch(edges: pa.Table, batch: pa.Table) -> pa.Table:
+        if not len(batch):
+            return empty
+        component = Component(edges["src"].to_numpy(), edges["dst"].to_numpy())
+        return pa.table(in_task(component, batch["vertex"].to_numpy()))
 
-def _run_by_joins(by_joins: ByJoins, arc_table: DataFrame, roots: DataFrame) -> DataFrame:
-    return by_joins(arc_table, _join_levels(arc_table, roots))
+    return edge_copies.cogroup(root_batches).applyInArrow(search_batch, schema)
+
+
+def _search_by_joins(
+    graph: Graph, roots: DataFrame, components: DataFrame, by_joins: ByJoins, n_passes: int
+) -> Iterator[DataFrame]:
+    """The roots take turns in passes, whose levels are removed as soon as their result is stored."""
+    arc_table = materialize(arcs(graph.edges.join(components, "component", "left_semi").select(*EDGE)))
+    roots = roots.join(components, "component", "left_semi")
+    for number in range(n_passes):
+        batch = roots.where(F.pmod(F.xxhash64("vertex"), F.lit(n_passes)) == number)
+        if not batch.isEmpty():
+            log.info("searching the large components, pass %d of %d", number + 1, n_passes)
+            yield materialize_step(lambda turn: by_joins(arc_table, _join_levels(arc_table, turn)), batch)
 
 
 def _join_levels(arc_table: DataFrame, roots: DataFrame) -> list[DataFrame]:

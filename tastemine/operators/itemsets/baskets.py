@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.operators.ranking import per_key
+from tastemine.operators.skew import per_key, sorted_lists
 
 
 def movies_by_user(ratings: DataFrame) -> DataFrame:
@@ -19,10 +19,8 @@ def users_by_movie(ratings: DataFrame) -> DataFrame:
 
 
 def as_arrays(entries: DataFrame) -> DataFrame:
-    """``(basket_id, items, n_items)``, each basket as one ascending array. Meant for display and export."""
-    return entries.groupBy("basket_id").agg(
-        F.sort_array(F.collect_list("item")).alias("items"), F.count("*").alias("n_items")
-    )
+    """``(basket_id, items, n_items)``, each basket as one ascending array. The entries may repeat."""
+    return sorted_lists(entries, "basket_id", "item", "items").withColumn("n_items", F.size("items").cast("bigint"))
 
 
 def item_supports(entries: DataFrame, min_support: int) -> DataFrame:

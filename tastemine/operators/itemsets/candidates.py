@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tastemine.functions.vectors import add_up
 from tastemine.operators.itemsets.baskets import item_supports, trim
 from tastemine.operators.overlap import Measure, overlap_sums, shared_entries
-from tastemine.operators.ranking import per_key, top_k
+from tastemine.operators.ranking import top_k
+from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize, measure
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemine.operators.itemsets.baskets import trim, with_basket_size
 from tastemine.operators.itemsets.candidates import without_each_item
 from tastemine.operators.overlap import both_directions, overlap_sums
-from tastemine.operators.ranking import join_leading, top_k, with_position
+from tastemine.operators.ranking import join_leading, rank_all, top_k
 from tastemine.scratch import materialize
 
 
@@ -67,7 +67,7 @@ def recommend_by_rules(entries: DataFrame, min_support: int, k: int) -> DataFram
         "source.item AS because_of", "target.item AS item", "n_common / source.support AS confidence"
     )
     best_first = [F.desc("confidence"), "item"]
-    ranked_rules = with_position(materialize(rules), best_first, ["because_of"])
+    ranked_rules = rank_all(materialize(rules), ["because_of"], best_first)
     requests = with_basket_size(frequent, "n_items").selectExpr(
         "basket_id", "item AS because_of", f"n_items + {k} AS n_wanted"
     )

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.functions.vectors import add_up
-from tastemine.operators.ranking import per_key, top_k
+from tastemine.operators.ranking import top_k
+from tastemine.operators.skew import per_key
 from tastemine.operators.subsets import into_tiles, tile_keys
 from tastemine.scratch import materialize, measure
 from tastemine.session import spread
@@ -120,9 +121,10 @@ def _meetings(entries: DataFrame, min_common: int, crowd: int) -> tuple[DataFram
         return _join_plainly(entries.withColumn("held", F.when(F.lit(False), F.create_map("feature", "value")))), 0
 
     n_held = min(min_common - 1, found.n_rows, MAX_HELD)
-    holds, n_holds = entries.join(crowded, "feature"), found.n_entries
+    holds, n_holds = entries.join(crowded, "feature", "left_semi"), found.n_entries
     if n_held < found.n_rows:
-        holds, (n_holds,) = measure(top_k(holds, ["owner"], [F.desc("n_owners"), "feature"], n_held))
+        most_crowded_first = [F.desc("n_owners"), "feature"]
+        holds, (n_holds,) = measure(top_k(entries.join(crowded, "feature"), ["owner"], most_crowded_first, n_held))
     held = F.map_from_entries(F.sort_array(F.collect_list(F.struct("feature", "value"))))
     carrying = entries.join(per_key(holds, ["owner"], held.alias("held")), "owner", "left")
     met = _join_plainly(carrying.join(crowded, "feature", "left_anti"))

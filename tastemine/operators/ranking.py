@@ -1,4 +1,4 @@
-"""Ranks, running totals and per-key figures that stay parallel when one group holds most of the rows."""
+"""Ranks and running totals that stay parallel when one group holds most of the rows."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tastemine.operators.skew import split_by_size
 from tastemine.scratch import materialize
 
 Order = Sequence[Column | str]
+# The largest group that is sorted within one task.
+WINDOW_ROWS = 1_000_000
 _FIRST_PAGE = 32
 
 
@@ -22,17 +25,20 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Aggregate by ``keys`` for a join back onto rows that may have a hot key.
+def rank_all(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str = "position", window_rows: int = WINDOW_ROWS
+) -> DataFrame:
+    """Number all rows of each group from 1 by ``order``, which must not leave ties.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. A plain
-    ``groupBy`` would hand its partitioning on to the join and rule that out; the extra grouping column prevents it.
+    Groups of up to ``window_rows`` rows take a plain window; only larger ones pay for ``with_position``.
     """
-    return rows.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(*figures).drop("_hash")
+    small, large = split_by_size(rows, group, window_rows)
+    ranked = small.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+    return ranked if large is None else ranked.unionByName(with_position(large, order, group, name))
 
 
 def with_position(rows: DataFrame, order: Order, group: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """Number all rows of each group from 1 by ``order``, which must not leave ties.
+    """Number a whole table, or each of a few huge groups, from 1 by ``order``, which must not leave ties.
 
     A window would sort each group in one task. Here a range sort cuts large groups into slices, and only the
     slices' row counts are added up in order.

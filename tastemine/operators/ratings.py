@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.operators.ranking import per_key
+from tastemine.operators.skew import per_key
 
 PAIR = ["user_id", "movie_id"]
 LOWEST_RATING = 0.5
@@ -40,6 +40,11 @@ def rated_pairs(events: DataFrame) -> DataFrame:
     return events.select(*PAIR).distinct()
 
 
+def swap_sides(rows: DataFrame) -> DataFrame:
+    """The same rows with the values of ``user_id`` and ``movie_id`` exchanged."""
+    return rows.withColumns({"user_id": F.col("movie_id"), "movie_id": F.col("user_id")})
+
+
 def in_cohorts(events: DataFrame, viewers: DataFrame, genders: Sequence[str] = ("F", "M")) -> DataFrame:
     """The events of users whose gender is exactly one of ``genders``, with that ``gender``."""
     return events.join(viewers.where(F.col("gender").isin(*genders)).select("user_id", "gender"), "user_id")

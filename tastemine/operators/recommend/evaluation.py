@@ -67,3 +67,28 @@ def compare_by_activity(factor: DataFrame, neighbor: DataFrame, heavy_from: int)
     activity = F.when(F.col("n_train") >= heavy_from, "heavy").otherwise("light").alias("activity")
     errors = (root_mean_square(error_of(name)).alias(f"{name}_rmse") for name in ("factor", "neighbor", "user_mean"))
     return both.where("actual IS NOT NULL").groupBy(activity).agg(F.count("*").alias("n"), *errors)
+
+
+def hit_rates(recommendations: DataFrame, held_out: DataFrame) -> DataFrame:
+    """One row ``(n_users, n_recommended, n_hits, precision, recall)`` for distinct ``(user_id, movie_id)`` pairs.
+
+    A hit is a recommendation of a movie that the user turned out to rate. Only users with ``held_out`` ratings can
+    be judged, and ``n_users`` counts those of them who got a recommendation.
+    """
+    offered = recommendations.select(*PAIR, F.lit(True).alias("offered"))
+    users = (
+        offered.join(held_out.select(*PAIR, F.lit(True).alias("rated")), PAIR, "full")
+        .groupBy("user_id")
+        .agg(
+            F.count("offered").alias("n_offered"),
+            F.count("rated").alias("n_rated"),
+            F.count_if(F.col("offered") & F.col("rated")).alias("n_hits"),
+        )
+    )
+    return users.where("n_rated > 0").agg(
+        F.expr("count_if(n_offered > 0) AS n_users"),
+        F.expr("coalesce(sum(n_offered), 0) AS n_recommended"),
+        F.expr("coalesce(sum(n_hits), 0) AS n_hits"),
+        F.expr("try_divide(sum(n_hits), sum(n_offered)) AS precision"),
+        F.expr("try_divide(sum(n_hits), sum(n_rated)) AS recall"),
+    )

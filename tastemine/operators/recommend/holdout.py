@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.functions.numbers import clamp
-from tastemine.operators.ratings import HIGHEST_RATING, PAIR, mean_ratings
+from tastemine.operators.ratings import HIGHEST_RATING, PAIR, mean_ratings, swap_sides
 from tastemine.scratch import materialize
 
 LOWEST_PREDICTION = 0.0
@@ -25,6 +25,10 @@ class Holdout:
         """The ratings that were taken out of the training set."""
         return self.test.where(F.col("rating").isNotNull())
 
+    def transposed(self) -> Holdout:
+        """The same split with users and movies in each other's place, for running user-based methods on movies."""
+        return Holdout(swap_sides(self.train), swap_sides(self.test))
+
     def targets(self) -> DataFrame:
         """``(user_id, movie_id, actual, user_mean, n_train)``: the test pairs whose user has training ratings."""
         means = mean_ratings(self.train, "user_id", "user_mean", "n_train")

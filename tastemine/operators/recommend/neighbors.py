@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemine.functions.numbers import EPSILON, floor_units, nine_decimals, root_mean_square
 from tastemine.operators.overlap import both_directions, common_members
-from tastemine.operators.ranking import join_leading, top_k, with_position
+from tastemine.operators.ranking import join_leading, rank_all, top_k
 from tastemine.operators.ratings import PAIR, mean_ratings
 from tastemine.operators.recommend.evaluation import error_of
 from tastemine.operators.recommend.holdout import Holdout, with_fallback
@@ -30,7 +30,7 @@ def neighbor_weights(ratings: DataFrame) -> DataFrame:
 
 def rank_neighbors(weights: DataFrame) -> DataFrame:
     """``(user_id, neighbor_id, weight, rank)``: all neighbours of each user, the most similar first."""
-    ranked = with_position(weights, _most_similar_first(), ["user_id"], "rank")
+    ranked = rank_all(weights, ["user_id"], _most_similar_first(), "rank")
     return ranked.withColumns({"weight": nine_decimals(F.col("weight")), "rank": F.col("rank").cast("int")})
 
 
@@ -141,8 +141,8 @@ def _votes_of_long_histories(neighbors: DataFrame, histories: DataFrame, other_v
     to survive the comparison at six decimals. Its first ``n_wanted`` hold at least ``k`` such movies, so later
     ones count only where another neighbour voted too.
     """
-    long_histories = histories.join(neighbors.select("neighbor_id").distinct(), "neighbor_id")
-    ranked = with_position(long_histories, [F.desc("rating"), "movie_id"], ["neighbor_id"])
+    long_histories = materialize(histories.join(neighbors, "neighbor_id", "left_semi"))
+    ranked = rank_all(long_histories, ["neighbor_id"], [F.desc("rating"), "movie_id"])
     leading = join_leading(neighbors, ranked, "neighbor_id", "n_wanted")
     voted = other_votes.select(*PAIR).distinct()
     shared = voted.join(neighbors, "user_id").join(histories, ["neighbor_id", "movie_id"])

@@ -1,13 +1,16 @@
 """Each user's highest-scoring unrated movies under a factor model, without scoring every user against every movie.
 
-A dot product is at most the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, 2015). So all users first
-score a fixed-size shortlist of the movies with the longest factors. The ``k``-th best score found there tells how
-long a movie's factors must be to beat it, and only users for whom such movies exist are joined to them. The result
-is exact.
+The result is exact, and is found in two steps.
+
+1. All users score a fixed-size shortlist: the movies with the longest factors. That gives each a score to beat.
+2. A dot product is at most the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, 2015), so only movies of
+   a certain length can beat it. Users whose factors point nearly the same way form a *cone*. Those long movies are
+   tested once per cone, and a user scores only the few that pass for theirs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,65 +20,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.functions.numbers import EPSILON
-from tastemine.functions.vectors import dot, elements
+from tastemine.functions.vectors import add_up, dot, elements, length_of
 from tastemine.operators.ranking import top_k
 from tastemine.operators.ratings import PAIR
 from tastemine.operators.recommend.factors import FactorModel
-from tastemine.scratch import measure
+from tastemine.scratch import materialize, measure
 from tastemine.session import spread
 
 SHORTLIST = 2048
 # The other movies lie in bands, each 1/32 shorter than the one before on a log scale; the last takes all the rest.
 _BANDS_PER_LOG = 32
 _LAST_BAND = 255
-_USERS_PER_PRODUCT = 256
+# Cones are the cells of a grid of this width over the users' unit vectors.
+_CONE_WIDTH = 0.2
+_USERS_PER_PRODUCT = 64
 
 
 def recommend_from_factors(model: FactorModel, rated: DataFrame, k: int, shortlist: int = SHORTLIST) -> DataFrame:
     """``(user_id, rank, movie_id, score)``: the ``k`` best movies outside ``rated``; ties by lower movie id."""
-    user_vector, movie_vector = elements("user_factors", model.rank), elements("movie_factors", model.rank)
-    movies = model.factors_of("movie").withColumn("length", F.sqrt(dot(movie_vector, movie_vector)))
+    movies = model.factors_of("movie").withColumn("length", length_of(elements("movie_factors", model.rank)))
     longest, listed = measure(
         movies.orderBy(F.desc("length"), "movie_id").limit(max(shortlist, k)), cutoff=F.min("length")
     )
     cutoff = listed.cutoff or 0.0
 
-    to_beat = F.get("scores", k - 1) - EPSILON
-    needed = F.coalesce(F.try_divide(to_beat, F.sqrt(dot(user_vector, user_vector))), F.lit(0.0))
+    # A user with fewer than k shortlisted candidates takes any score. What is needed is per unit of the user's length.
+    to_beat = F.coalesce(F.get("scores", k - 1) - EPSILON, F.lit(-math.inf))
+    needed = F.coalesce(F.try_divide(to_beat, length_of(elements("user_factors", model.rank))), F.lit(-math.inf))
+    is_unsettled = F.col("needed") <= cutoff
     users, first_pass = measure(
-        _search_shortlist(model, longest, rated, k).withColumn("needed", needed),
-        n_unsettled=F.count_if(F.col("needed") <= cutoff),
+        _search_shortlist(model, longest, rated, k).withColumns({"to_beat": to_beat, "needed": needed}),
+        n_unsettled=F.count_if(is_unsettled),
     )
     found = users.select("user_id", F.inline(F.arrays_zip("movie_ids", "scores")).alias("movie_id", "score"))
     if first_pass.n_unsettled:
-        bands = F.explode(F.sequence(F.lit(0), _band(F.col("needed"), cutoff)))
-        others = movies.join(longest, "movie_id", "left_anti").withColumn("band", _band(F.col("length"), cutoff))
-        better = (
-            spread(users.where(F.col("needed") <= cutoff))
-            .select("user_id", "user_factors", to_beat.alias("to_beat"), bands.alias("band"))
-            .join(others, "band")
-            .withColumn("score", dot(user_vector, movie_vector))
-            .where("to_beat IS NULL OR score >= to_beat")
-        )
-        found = found.union(better.select(*found.columns).join(rated, PAIR, "left_anti"))
-    return top_k(found, ["user_id"], [F.desc("score"), "movie_id"], k).select("user_id", "rank", "movie_id", "score")
-
-
-def _band(length: Column, cutoff: float) -> Column:
-    band = F.floor(_BANDS_PER_LOG * F.log(F.try_divide(F.lit(cutoff), length)))
-    return F.least(band, F.lit(_LAST_BAND))
+        others = movies.join(F.broadcast(longest), "movie_id", "left_anti")
+        better = _search_cones(users.where(is_unsettled), others, model.rank, cutoff)
+        found = found.union(better.join(rated, PAIR, "left_anti"))
+    best = top_k(found.where(F.col("score") > -math.inf), ["user_id"], [F.desc("score"), "movie_id"], k)
+    return best.select("user_id", "rank", "movie_id", "score")
 
 
 def _search_shortlist(model: FactorModel, longest: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    """``(user_id, user_factors, movie_ids, scores)`` with each user's best unrated shortlisted movies in order."""
+    """``(user_id, user_factors, movie_ids, scores)``, best first. Places without an unrated movie score ``-inf``."""
     rows = sorted(longest.select("movie_id", "movie_factors").collect())
     movie_ids = np.array([row.movie_id for row in rows], dtype=np.int64)
     vectors = np.array([row.movie_factors for row in rows], dtype=np.float64).reshape(-1, model.rank)
-    seen = rated.join(F.broadcast(longest), "movie_id", "left_semi").groupBy("user_id").agg(
-        F.collect_list("movie_id").alias("seen")
+    seen = (
+        rated.join(F.broadcast(longest), "movie_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.collect_set("movie_id").alias("seen"))
     )
     users = model.factors_of("user").join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array()))
-    return spread(users).mapInPandas(
+    return spread(users, "user_id").mapInPandas(
         partial(_best_of_shortlist, movie_ids, vectors, min(k, len(rows))),
         "user_id bigint, user_factors array<float>, movie_ids array<bigint>, scores array<double>",
     )
@@ -85,16 +82,45 @@ def _best_of_shortlist(
     movie_ids: np.ndarray, vectors: np.ndarray, k: int, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        best_ids, best_scores = [], []
+        tastes, seen = np.stack(batch["user_factors"]).astype(np.float64), batch["seen"].to_numpy()
+        best, best_scores = np.empty((len(batch), k), dtype=np.int64), np.empty((len(batch), k))
         for start in range(0, len(batch), _USERS_PER_PRODUCT):
-            users = batch.iloc[start : start + _USERS_PER_PRODUCT]
-            scores = np.stack(users["user_factors"]).astype(np.float64) @ vectors.T
-            seen_by = np.repeat(np.arange(len(users)), [len(seen) for seen in users["seen"]])
-            scores[seen_by, np.searchsorted(movie_ids, np.concatenate(users["seen"].to_numpy()))] = -np.inf
-            lowest_kept = np.maximum(np.partition(scores, -k, axis=1)[:, [-k]], np.finfo(np.float64).min)
-            user, movie = np.nonzero(scores >= lowest_kept)
-            order = np.lexsort((movie, -scores[user, movie], user))
-            cuts = np.searchsorted(user, np.arange(1, len(users)))
-            best_ids += [ids[:k] for ids in np.split(movie_ids[movie[order]], cuts)]
-            best_scores += [values[:k] for values in np.split(scores[user, movie][order], cuts)]
-        yield batch[["user_id", "user_factors"]].assign(movie_ids=best_ids, scores=best_scores)
+            users = slice(start, start + _USERS_PER_PRODUCT)
+            scores = tastes[users] @ vectors.T
+            rows = np.arange(len(scores))
+            seen_by = np.repeat(rows, [len(movies) for movies in seen[users]])
+            scores[seen_by, np.searchsorted(movie_ids, np.concatenate(seen[users]))] = -np.inf
+            for place in range(k):
+                winners = scores.argmax(axis=1)
+                best[users, place], best_scores[users, place] = winners, scores[rows, winners]
+                scores[rows, winners] = -np.inf
+        yield batch[["user_id", "user_factors"]].assign(movie_ids=list(movie_ids[best]), scores=list(best_scores))
+
+
+def _search_cones(users: DataFrame, movies: DataFrame, rank: int, cutoff: float) -> DataFrame:
+    """``(user_id, movie_id, score)`` wherever one of ``movies`` reaches the user's ``to_beat``."""
+    taste, movie = elements("user_factors", rank), elements("movie_factors", rank)
+    direction = [F.coalesce(F.try_divide(x, "user_length"), F.lit(0.0)) for x in taste]
+    cone = F.xxhash64(*(F.floor(x / _CONE_WIDTH) for x in direction), F.col("needed") > 0)
+    users = users.withColumn("user_length", length_of(taste)).withColumn("cone", cone)
+    cones = users.groupBy("cone").agg(
+        F.min("needed").alias("needed"),
+        F.array(*map(F.min, direction)).alias("low"),
+        F.array(*map(F.max, direction)).alias("high"),
+    )
+    corners = zip(movie, elements("low", rank), elements("high", rank))
+    best_in_cone = add_up(F.greatest(x * low, x * high) for x, low, high in corners)
+    candidates = materialize(
+        spread(cones)
+        .withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.col("needed"), cutoff))))
+        .join(movies.withColumn("band", _band(F.col("length"), cutoff)), "band")
+        .where(best_in_cone >= F.col("needed"))
+        .select("cone", "movie_id", "movie_factors")
+    )
+    scored = users.join(candidates, "cone").withColumn("score", dot(taste, movie))
+    return scored.where("score >= to_beat").select(*PAIR, "score")
+
+
+def _band(length: Column, cutoff: float) -> Column:
+    band = F.floor(_BANDS_PER_LOG * F.log(F.try_divide(F.lit(cutoff), length)))
+    return F.least(band, F.lit(_LAST_BAND))

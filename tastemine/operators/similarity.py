@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemine.operators.overlap import CROWD, common_members, overlap_lists, overlap_sums
-from tastemine.operators.ranking import per_key
+from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize
 
 # Sums of half stars are exact. For other values, a spread below this share of its terms is summation noise.

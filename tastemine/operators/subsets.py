@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.operators.ranking import per_key
+from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize
 from tastemine.session import spread
 

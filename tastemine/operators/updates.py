@@ -12,12 +12,11 @@ from tastemine.scratch import materialize
 
 
 def changed_ratings(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The winning ``updates`` that are new or beat the ``stored`` rating, each with its ``outcome``."""
+    """Of ``updates``, one per user and movie, those that are new or beat the ``stored`` rating, with ``outcome``."""
     before = stored.select(*PAIR, recency().alias("stored"), "outcome")
     outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
     return (
-        current_ratings(updates)
-        .join(before, PAIR, "left")
+        updates.join(before, PAIR, "left")
         .where(F.col("stored").isNull() | (recency() > F.col("stored")))
         .select(*PAIR, "rating", "rated_at", outcome.alias("outcome"))
     )

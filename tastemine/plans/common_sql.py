@@ -28,18 +28,22 @@ RATING_LINES = f"""rating_lines AS (
     WHERE len(f) = 4 AND f[1] ~ {_NUMBER} AND f[2] ~ {_NUMBER} AND f[3] ~ '^[1-5]$' AND f[4] ~ {_NUMBER}
 )"""
 
-USER_LINES = f"""user_lines AS (
-    SELECT try_cast(f[1] AS BIGINT) AS user_id, f[2] AS gender, f, count(*) OVER (PARTITION BY user_id) AS n_lines
+USER_LINES = f"""all_user_lines AS (
     FROM (SELECT line_id, string_split(line, '::') AS f FROM users_dat)
     WHERE len(f) = 5 AND f[1] ~ {_NUMBER} AND f[2] IN ('M', 'F')
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY user_id)
+),
+user_lines AS (
+    SELECT try_cast(f[1] AS BIGINT) AS user_id, f[2] AS gender, f, count(*) OVER (PARTITION BY user_id) AS n_lines
+    FROM all_user_lines QUALIFY line_id = max(line_id) OVER (PARTITION BY user_id)
 )"""
 
-MOVIE_LINES = f"""movie_lines AS (
-    SELECT try_cast(f[1] AS BIGINT) AS movie_id, rtrim(f[2], ' ') AS heading, f[3] AS genres
+MOVIE_LINES = f"""all_movie_lines AS (
     FROM (SELECT line_id, string_split(line, '::') AS f FROM movies_dat)
     WHERE len(f) = 3 AND f[1] ~ {_NUMBER} AND f[3] <> ''
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY movie_id)
+),
+movie_lines AS (
+    SELECT try_cast(f[1] AS BIGINT) AS movie_id, rtrim(f[2], ' ') AS heading, f[3] AS genres
+    FROM all_movie_lines QUALIFY line_id = max(line_id) OVER (PARTITION BY movie_id)
 )"""
 
 CSV_RATING_LINES = f"""csv_rating_lines AS (

@@ -76,6 +76,12 @@ def path_count_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.select(*EDGE, betweenness.betweenness_of("paths").alias("betweenness"))
 
 
+def user_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user acts as a bridge: their share of the shortest paths between all other users."""
+    scores = betweenness.vertex_betweenness(_graph(spark, data_dir))
+    return scores.toDF("user_id", "community_id", "degree", "betweenness")
+
+
 def sampled_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook betweenness estimated from at most 64 roots per connected group."""
     return betweenness.estimate_betweenness(_graph(spark, data_dir), max_roots=64)
@@ -113,7 +119,7 @@ def partition_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well connected groups, gender, age and occupation each divide the graph."""
     graph = _graph(spark, data_dir)
     viewers = read_table(spark, data_dir, "viewers").withColumnRenamed("user_id", "vertex")
-    membership = graph.vertices.join(viewers, "vertex", "left")
+    membership = graph.vertices.drop("degree").join(viewers, "vertex", "left")
     return modularity(graph.edges, membership, ["component", "gender", "age", "occupation"])
 
 
@@ -126,4 +132,4 @@ def _graph(spark: SparkSession, data_dir: str) -> Graph:
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _graph(spark, data_dir).vertices.toDF("user_id", "community_id")
+    return _graph(spark, data_dir).vertices.selectExpr("vertex AS user_id", "component AS community_id")

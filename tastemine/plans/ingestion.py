@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemine.jobs import loads
-from tastemine.operators.audit import audit_ratings
+from tastemine.operators.audit import audit_lines, audit_ratings
 from tastemine.operators.ranking import with_position
 from tastemine.operators.ratings import current_ratings, valid_ratings
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import comma_line
+from tastemine.sources import layouts
+from tastemine.sources.lines import read_lines
 from tastemine.sources.tables import read_table, table_path
 
+_LAYOUTS = {
+    "ratings_dat": layouts.RATINGS_DAT,
+    "users_dat": layouts.USERS_DAT,
+    "movies_dat": layouts.MOVIES_DAT,
+    "ratings_csv": layouts.RATINGS_CSV,
+    "test_pairs_csv": layouts.TEST_PAIRS_CSV,
+    "specimens_csv": layouts.points_csv(),
+}
+
 
 def load_ratings_dat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the ``::`` rating lines and account for each of them as ok, blank or malformed."""
@@ -42,6 +55,16 @@ def load_specimens_csv(spark: SparkSession, data_dir: str, output: str | None =
     return loads.load_points(spark, table_path(data_dir, "specimens_csv"), output)
 
 
+def raw_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each raw file's usable, blank and malformed lines before a load. Headers count as malformed."""
+
+    def audit(source: str) -> DataFrame:
+        judged = read_lines(spark, table_path(data_dir, source)).withColumn("status", _LAYOUTS[source].status())
+        return audit_lines(judged).select(F.lit(source).alias("source"), "*")
+
+    return reduce(DataFrame.union, map(audit, _LAYOUTS))
+
+
 def ratings_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count invalid, repeated and unmatched ratings, and users with fewer than 20 movies."""
     return audit_ratings(*(read_table(spark, data_dir, name) for name in ("ratings", "viewers", "movies")))

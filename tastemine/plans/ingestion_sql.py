@@ -55,6 +55,23 @@ FROM judged
 
 LOAD_SPECIMENS_CSV = f"WITH {POINT_LINES} SELECT * FROM point_lines"
 
+_LINE_COUNTS = """
+SELECT '{source}' AS source, count(*) AS n_lines, count(usable.line_id) AS n_ok, count(*) FILTER (line = '') AS n_blank,
+       n_lines - n_ok - n_blank AS n_malformed,
+       min(raw.line_id) FILTER (usable.line_id IS NULL AND line <> '') AS first_malformed
+FROM {source} raw LEFT JOIN {usable} usable ON usable.line_id = raw.line_id
+"""
+
+RAW_LINE_AUDIT = f"""
+WITH {RATING_LINES}, {USER_LINES}, {MOVIE_LINES}, {CSV_RATING_LINES}, {CSV_PAIR_LINES}, {POINT_LINES}
+{_LINE_COUNTS.format(source="ratings_dat", usable="rating_lines")}
+UNION ALL {_LINE_COUNTS.format(source="users_dat", usable="all_user_lines")}
+UNION ALL {_LINE_COUNTS.format(source="movies_dat", usable="all_movie_lines")}
+UNION ALL {_LINE_COUNTS.format(source="ratings_csv", usable="csv_rating_lines")}
+UNION ALL {_LINE_COUNTS.format(source="test_pairs_csv", usable="csv_pair_lines")}
+UNION ALL {_LINE_COUNTS.format(source="specimens_csv", usable="point_lines")}
+"""
+
 RATINGS_INTEGRITY_AUDIT = """
 SELECT 'rows' AS check_name, count(*) AS n FROM ratings
 UNION ALL SELECT 'null_rating', count(*) FROM ratings WHERE rating IS NULL

@@ -46,13 +46,13 @@ def itemset_report(spark: SparkSession, data_dir: str, output: str | None = None
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that each male user rated."""
-    entries = baskets.movies_by_user(_ratings_by(spark, data_dir, "M"))
+    entries = _ratings_by(spark, data_dir, "M").selectExpr("user_id AS basket_id", "movie_id AS item")
     return baskets.as_arrays(entries).toDF("user_id", "movie_ids", "n_movies")
 
 
 def movie_rater_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The female users who rated each movie."""
-    entries = baskets.users_by_movie(_ratings_by(spark, data_dir, "F"))
+    entries = _ratings_by(spark, data_dir, "F").selectExpr("movie_id AS basket_id", "user_id AS item")
     return baskets.as_arrays(entries).toDF("movie_id", "user_ids", "n_users")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from tastemine.functions.numbers import nine_decimals
 from tastemine.jobs.inputs import split_records
 from tastemine.jobs.recommenders import factor_recommender, neighbor_recommender
 from tastemine.operators import similarity
-from tastemine.operators.ratings import current_ratings, rated_pairs
+from tastemine.operators.itemsets.rules import recommend_by_rules
+from tastemine.operators.ratings import current_ratings, rated_pairs, swap_sides, valid_ratings
 from tastemine.operators.recommend import evaluation, neighbors
 from tastemine.operators.recommend.factors import FactorModel, RatingMatrix, search_parameters
 from tastemine.operators.recommend.holdout import Holdout, cold_start_pairs, split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
 from tastemine.operators.recommend.tastes import taste_clusters
+from tastemine.plans.itemsets import MIN_SUPPORT
 from tastemine.scratch import materialize
 from tastemine.session import concurrently
 from tastemine.sinks.output import OutputFolder
@@ -120,11 +124,33 @@ def neighbor_predictions_absolute(spark: SparkSession, data_dir: str) -> DataFra
     return predictions.select("user_id", "movie_id", "n_neighbors", "prediction")
 
 
+def movie_neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based predictions: the movie's mean, shifted by how the user rated the four most similar movies."""
+    predictions = neighbors.predict_from_neighbors(_holdout(spark, data_dir).transposed(), denominators=["absolute"])
+    return swap_sides(predictions).select("user_id", "movie_id", "n_neighbors", "prediction")
+
+
 def neighbor_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five unrated movies for every user, from their four most similar users."""
     return neighbors.recommend_from_neighbors(_current(spark, data_dir), k=5)
 
 
+def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often five recommendations from neighbours, and five from pair rules, name a user's held-out movie."""
+    holdout = _holdout(spark, data_dir)
+
+    def judged(method: str, best: DataFrame) -> DataFrame:
+        return evaluation.hit_rates(best, holdout.held_out_ratings()).select(F.lit(method).alias("method"), "*")
+
+    entries = holdout.train.selectExpr("user_id AS basket_id", "movie_id AS item")
+    by_neighbors, by_rules = concurrently(
+        spark,
+        lambda: neighbors.recommend_from_neighbors(holdout.train, k=5),
+        lambda: recommend_by_rules(entries, MIN_SUPPORT, k=5).selectExpr("basket_id AS user_id", "item AS movie_id"),
+    )
+    return judged("neighbors", by_neighbors).union(judged("rules", by_rules))
+
+
 def factor_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the factor model to the training ratings, store it, and return the factors of the stored model."""
     return _stored_model(_holdout(spark, data_dir).train, OutputFolder(spark, output)).table
@@ -136,6 +162,15 @@ def factor_top_movies(spark: SparkSession, data_dir: str, output: str | None = N
     return folder.write_table("recommendations", recommend_from_factors(_stored_model(ratings, folder), ratings, k=10))
 
 
+def folded_in_user_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a factor model of the ratings, and refit just the users whom the deliveries brought or touched."""
+    folder = OutputFolder(spark, output)
+    model = _stored_model(_current(spark, data_dir), folder)
+    updates = valid_ratings(read_table(spark, data_dir, "rating_updates")).drop("delivery")
+    earlier = read_table(spark, data_dir, "ratings").join(updates.select("user_id").distinct(), "user_id", "left_semi")
+    return folder.write_table("folded_in_users", model.fold_in(current_ratings(earlier.unionByName(updates))))
+
+
 def factor_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of the factor model for two ranks and three regularizations, with the best marked."""
     return search_parameters(_holdout(spark, data_dir), ranks=[5, 10], regularizations=[0.01, 0.1, 0.3])
@@ -169,7 +204,8 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_model(ratings: DataFrame, folder: OutputFolder) -> FactorModel:
-    return FactorModel.from_table(folder.write_table("factors", RatingMatrix(ratings).factorize().table))
+    RatingMatrix(ratings).factorize(store=partial(folder.write_table, "factors"))
+    return FactorModel.load(folder.spark, folder.path("factors"))
 
 
 def _with_published_weight(rows: DataFrame) -> DataFrame:

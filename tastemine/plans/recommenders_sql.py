@@ -1,6 +1,7 @@
 """What the similarity and neighbour analyses return, as DuckDB SQL."""
 
 from tastemine.plans.common_sql import CSV_PAIR_LINES, CSV_RATING_LINES, CURRENT, RATED
+from tastemine.plans.itemsets_sql import RULE_RECOMMENDATIONS
 
 _TRAIN = """train AS (SELECT * FROM latest ANTI JOIN held_out USING (user_id, movie_id)),
 user_means AS (SELECT user_id, avg(rating) AS user_mean FROM train GROUP BY ALL),
@@ -150,6 +151,15 @@ WITH {_SPLIT}, settings AS (SELECT 4 AS k, 'absolute' AS denominator), {_PREDICT
 SELECT user_id, movie_id, n_neighbors, if(d < 1e-9, user_mean, prediction) AS prediction FROM predictions
 """
 
+MOVIE_NEIGHBOR_PREDICTIONS = f"""
+WITH swapped_ratings AS (SELECT movie_id AS user_id, user_id AS movie_id, rating, rated_at FROM ratings),
+swapped_pairs AS (SELECT movie_id AS user_id, user_id AS movie_id FROM test_pairs)
+SELECT p.movie_id AS user_id, p.user_id AS movie_id, n_neighbors, prediction
+FROM (
+    WITH ratings AS (FROM swapped_ratings), test_pairs AS (FROM swapped_pairs) FROM ({NEIGHBOR_PREDICTIONS_ABSOLUTE})
+) p
+"""
+
 NEIGHBOR_TOP_MOVIES = f"""
 WITH {_UNSPLIT}, {_WEIGHTS},
 nearest AS (
@@ -167,3 +177,26 @@ SELECT user_id,
 FROM scores ANTI JOIN train USING (user_id, movie_id)
 QUALIFY rank <= 5
 """
+
+RECOMMENDATION_HIT_RATES = f"""
+WITH {_SPLIT},
+training_ratings AS (FROM train),
+truth AS (SELECT user_id, movie_id, rating FROM latest SEMI JOIN held_out USING (user_id, movie_id)),
+offers AS (
+    WITH ratings AS (FROM training_ratings)
+    SELECT 'neighbors' AS method, user_id, movie_id FROM ({NEIGHBOR_TOP_MOVIES})
+    UNION ALL SELECT 'rules', user_id, movie_id FROM ({RULE_RECOMMENDATIONS})
+),
+judged AS (FROM offers SEMI JOIN truth judges USING (user_id) LEFT JOIN truth USING (user_id, movie_id))
+SELECT method, count(DISTINCT user_id) AS n_users, count(movie_id) AS n_recommended, count(rating) AS n_hits,
+       count(rating) / nullif(count(movie_id), 0) AS precision,
+       count(rating) / (SELECT nullif(count(*), 0) FROM truth) AS recall
+FROM (SELECT unnest(['neighbors', 'rules']) AS method) LEFT JOIN judged USING (method) GROUP BY method
+"""
+
+UPDATED_USERS_RATINGS = """
+WITH updates AS (SELECT * EXCLUDE (delivery) FROM rating_updates WHERE rating BETWEEN 0.5 AND 5)
+SELECT user_id, movie_id, rating FROM (FROM ratings WHERE rating BETWEEN 0.5 AND 5 UNION ALL FROM updates)
+WHERE user_id IN (SELECT user_id FROM updates)
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+"""

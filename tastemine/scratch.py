@@ -16,6 +16,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+# Without dictionaries, ids are written faster and file sizes stay close to sizes in memory, which broadcasts go by.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _tables_in_scope: ContextVar[list[tuple[Any, Any]] | None] = ContextVar("tables_in_scope", default=None)
 
 
@@ -47,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new scratch table, which is removed when the application ends."""
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").options(**_WRITE_OPTIONS).parquet(path)
     file_system, location = hadoop_path(spark, path)
     scope = _tables_in_scope.get()
     if scope is None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
@@ -22,9 +22,15 @@ _SCALE_SETTINGS = {
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The jobs run many short queries. These cut the time spent on describing and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 
 def build_session(
     app_name: str = "tastemine", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,8 +63,31 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+class Background:
+    """Runs Spark actions alongside a ``with`` block, which ends when they all have and fails if one of them does."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS)
+        self._started: list[Future] = []
+
+    def start(self, action: Callable[[], Any]) -> Future:
+        """Start ``action`` in the caller's job group and scratch scope."""
+        self._started.append(self._pool.submit(copy_context().run, inheritable_thread_target(self._spark)(action)))
+        return self._started[-1]
+
+    def __enter__(self) -> Background:
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        self._pool.shutdown(cancel_futures=error_type is not None)
+        if error_type is None:
+            for action in self._started:
+                action.result()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    with Background(spark) as background:
+        started = [background.start(action) for action in actions]
+    return [action.result() for action in started]

@@ -33,17 +33,22 @@ class KeyedTable:
         names = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
         return max((int(name.partition("=")[2]) for name in names), default=-1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the newest."""
+    def read(self, version: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the newest.
+
+        With ``wanted``, only the rows with one of its keys. Each version is narrowed to those before the versions
+        are compared, so that the rest of the table is scanned but never merged.
+        """
         version = self.last_version() if version is None else version
         if version < 0:
             raise FileNotFoundError(f"no complete version of the table at {self.path}")
         base = version - version % SNAPSHOT_EVERY
-        snapshot = self.spark.read.parquet(self._folder(base))
+        snapshot = self._narrow(self.spark.read.parquet(self._folder(base)), wanted)
         if version == base:
             return snapshot
         folders = [self._folder(number) for number in range(base + 1, version + 1)]
-        changes = self.spark.read.schema(snapshot.schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(snapshot.schema).option("basePath", self.path)
+        changes = self._narrow(reader.parquet(*folders), wanted)
         if len(folders) > 1:
             changes = top_k(changes, self.keys, [F.desc("version")], 1, rank="_age")
         return self._overlay(snapshot, changes)
@@ -63,6 +68,9 @@ class KeyedTable:
             rows = self._overlay(self.read(version - 1), rows)
         rows.write.mode("overwrite").parquet(self._folder(version))
 
+    def _narrow(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        return rows if wanted is None else rows.join(wanted, self.keys, "left_semi").select(*rows.columns)
+
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = stored.join(changes, self.keys, "left_anti").select(*stored.columns)
         return untouched.union(changes.select(*stored.columns))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tastemine.scratch import new_folder
 from tastemine.session import task_count
 
+log = logging.getLogger(__name__)
+
 
 class OutputFolder:
     """Named results under one root.
@@ -29,7 +32,7 @@ class OutputFolder:
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        self._replace(name, rows.write.format("parquet"))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_text(
@@ -54,9 +57,14 @@ class OutputFolder:
             )
             lines = lines.unionByName(top, allowMissingColumns=True)
         ordered = lines.repartition(1).sortWithinPartitions(*keys) if single_file else lines.orderBy(*keys)
-        ordered.select("value").write.mode("overwrite").text(self.path(name))
+        self._replace(name, ordered.select("value").write.format("text"))
 
     def write_text_per_key(self, name: str, rows: DataFrame, key: str, order: Sequence[str]) -> None:
         """Write the ``line`` column into one subfolder per value of ``key``, each ascending by ``order``."""
         ordered = rows.repartitionByRange(task_count(self.spark), key, *order).sortWithinPartitions(key, *order)
-        ordered.select(key, "line").write.mode("overwrite").partitionBy(key).text(self.path(name))
+        self._replace(name, ordered.select(key, "line").write.format("text").partitionBy(key))
+
+    def _replace(self, name: str, writer: DataFrameWriter) -> None:
+        # A session set to dynamic overwrites would keep the subfolders of keys that are gone.
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path(name))
+        log.info("wrote %s", self.path(name))

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.functions.numbers import root_mean_square
 from tastemine.operators.ratings import PAIR, current_ratings, mean_ratings, recency, valid_ratings
-from tastemine.operators.summaries import movie_cohort_means
-from tastemine.scratch import materialize
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 from tastemine.sources.layouts import RATINGS_DAT
@@ -20,11 +17,20 @@ _SECONDS_PER_DAY = 86_400
 def keep_movie_means(
     events: DataFrame, viewers: DataFrame, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep ``(movie_id, gender, n_ratings, avg_rating)`` over all valid events of users with a known gender."""
+    """Keep ``(movie_id, gender, n_ratings, avg_rating)`` over all valid events of users with a known gender.
+
+    The stored counts and sums are the only state. Each batch meets the viewers in a query of its own, in which
+    adaptive execution can split a hot user, as it cannot in a stateful stream.
+    """
     genders = viewers.where(F.col("gender").isNotNull()).select("user_id", "gender")
-    means = movie_cohort_means(valid_ratings(events).join(genders, "user_id"))
+
+    def changes(batch: DataFrame, number: int, table: KeyedTable) -> DataFrame:
+        arrived = valid_ratings(batch).join(genders, "user_id")
+        totals = _add_to_stored(arrived.selectExpr(*table.keys, "1 AS n_ratings", "rating AS stars"), table, number)
+        return totals.withColumn("avg_rating", F.col("stars") / F.col("n_ratings"))
+
     folder = OutputFolder(events.sparkSession, output)
-    return keep_table(means, folder, "movie_gender_means", ["movie_id", "gender"], every=every)
+    return keep_table(events, folder, "movie_gender_means", ["movie_id", "gender"], changes, every).drop("stars")
 
 
 def keep_current_ratings(lines: DataFrame, output: str | None = None, every: str | None = None) -> DataFrame:
@@ -47,22 +53,43 @@ def keep_daily_errors(
 ) -> DataFrame:
     """Keep ``(rated_on, n_scored, n_unscored, rmse)``: per UTC day, how well the users' means in ``history`` predict.
 
-    Events that are sent again count once, however much later.
+    The means are stored on the first run and stay fixed after that. Events that are sent again count once, however
+    much later; those that counted are kept under ``distinct_events``, by batch.
     """
-    means = materialize(mean_ratings(current_ratings(history), "user_id").drop("n_ratings"))
-    distinct = valid_ratings(events).select(*PAIR, "rating", "rated_at").dropDuplicates()
-    day = F.date_from_unix_date(F.floor(F.col("rated_at") / _SECONDS_PER_DAY).cast("int"))
+    folder = OutputFolder(events.sparkSession, output)
+    means = KeyedTable(folder.spark, folder.path("user_means"), ["user_id"])
+    means.start_with(lambda: mean_ratings(current_ratings(history), "user_id"))
     error = F.col("rating") - F.col("mean_rating")
-    daily = (
-        distinct.join(means, "user_id", "left")
-        .groupBy(day.alias("rated_on"))
-        .agg(
-            F.count(error).alias("n_scored"),
-            F.count_if(error.isNull()).alias("n_unscored"),
-            root_mean_square(error).alias("rmse"),
+
+    def changes(batch: DataFrame, number: int, table: KeyedTable) -> DataFrame:
+        fresh = folder.write_table(f"distinct_events/batch={number}", batch)
+        scored = fresh.join(means.read(0), "user_id", "left").select(
+            F.date_from_unix_date(F.floor(F.col("rated_at") / _SECONDS_PER_DAY).cast("int")).alias("rated_on"),
+            error.isNotNull().cast("int").alias("n_scored"),
+            error.isNull().cast("int").alias("n_unscored"),
+            (error * error).alias("squares"),
         )
-    )
-    return keep_table(daily, OutputFolder(events.sparkSession, output), "daily_errors", ["rated_on"], every=every)
+        return _add_to_stored(scored, table, number).withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
+
+    distinct = _first_arrivals(valid_ratings(events).select(*PAIR, "rating", "rated_at"))
+    return keep_table(distinct, folder, "daily_errors", ["rated_on"], changes, every).drop("squares")
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the first batch that brings it, which is while it has been seen at one batch time only.
+
+    Unlike ``dropDuplicates``, an aggregation folds a flood of copies before the shuffle.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
+def _add_to_stored(amounts: DataFrame, table: KeyedTable, number: int) -> DataFrame:
+    """For each key in ``amounts``, the sums of its other columns over this batch and all before."""
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.keys]
+    arrived = amounts.groupBy(*table.keys).agg(*sums)
+    return with_stored_rows(arrived, table, number).groupBy(*table.keys).agg(*sums)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tastemine.scratch import scratch_scope
+from tastemine.scratch import materialize, scratch_scope
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 
+log = logging.getLogger(__name__)
+
 Changes = Callable[[DataFrame, int, KeyedTable], DataFrame]
 
 
 def keep_table(
-    stream: DataFrame,
-    folder: OutputFolder,
-    name: str,
-    keys: Sequence[str],
-    changes: Changes | None = None,
-    every: str | None = None,
+    stream: DataFrame, folder: OutputFolder, name: str, keys: Sequence[str], changes: Changes, every: str | None = None
 ) -> DataFrame:
     """Upsert each micro-batch into the table ``name`` and return the table when the stream ends.
 
@@ -28,20 +26,22 @@ def keep_table(
 
     The stream ends once it has caught up, unless ``every`` gives an interval at which to keep looking for more.
     """
+    table = KeyedTable(folder.spark, folder.path(name), keys)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        table = KeyedTable(batch.sparkSession, folder.path(name), keys)
         with scratch_scope():
-            table.upsert(changes(batch, number, table) if changes else batch, number)
+            table.upsert(changes(batch, number, table), number)
+        log.info("applied batch %d to %s", number, table.path)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", folder.path(f"{name}_checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.foreachBatch(upsert).start().awaitTermination()
-    return KeyedTable(folder.spark, folder.path(name), keys).read()
+    return table.read()
 
 
 def with_stored_rows(arrived: DataFrame, table: KeyedTable, number: int) -> DataFrame:
     """``arrived`` together with the rows that the table held for the same keys before batch ``number``."""
     if number == 0:
         return arrived
-    return arrived.unionByName(table.read(number - 1).join(arrived, table.keys, "left_semi"))
+    arrived = materialize(arrived)
+    return arrived.unionByName(table.read(number - 1, wanted=arrived).select(*arrived.columns))

@@ -106,6 +106,23 @@ def directed_credit(edges, by_paths):
     return dict(credit)
 
 
+def vertex_betweenness(edges):
+    """``{vertex: its share of the shortest paths between two other vertices, summed over all such pairs}``."""
+    neighbors, depth, n_paths = adjacency(edges), {}, {}
+    for root in list(neighbors):
+        depth[root] = depths(neighbors, root)
+        for vertex, above in parents(neighbors, depth[root]).items():
+            n_paths[root, vertex] = sum(n_paths[root, parent] for parent in above) or 1
+    return {
+        vertex: math.fsum(
+            n_paths[vertex, a] * n_paths[vertex, b] / n_paths[a, b]
+            for a, b in combinations(distance.keys() - {vertex}, 2)
+            if distance[a] + distance[b] == depth[a][b]
+        )
+        for vertex, distance in depth.items()
+    }
+
+
 def levels(edges, by_paths):
     """``{edge: score in units of 1e-5}``."""
     credit = directed_credit(edges, by_paths)

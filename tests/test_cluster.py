@@ -2,13 +2,13 @@
 
 import math
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from tastemine.operators.cluster.centroids import nearest_label
 from tastemine.operators.cluster.leaves import approximate_clusters, learned_leaves
-from tastemine.operators.cluster.linkage import agglomerate, merge_history
+from tastemine.operators.cluster.linkage import agglomerate, agglomerate_to_each, merge_history
 from tastemine.operators.cluster.naming import name_clusters
 from tastemine.operators.cluster.proximity import closest_pairs, nearest_neighbors
 from tests import brute_force
@@ -63,6 +63,16 @@ def test_an_evenly_spaced_chain_is_merged_in_islands_that_fit(spark):
     assert_rows(history_rows(merge_history(point_table(spark, points), XY, task_points=7)), expected)
 
 
+def test_cuts_at_several_k_are_the_same_for_small_and_oversized_groups(spark):
+    points = lattice_points(50, 4) | {10**13 + n: (n * n, 0) for n in range(4)}
+    expected = []
+    for group, k in product((0, 1), (2, 5)):
+        _, clusters = brute_force.linkage({name: x for name, x in points.items() if (name >= 10**13) == group}, k)
+        expected += [(member, k, name) for name, members in clusters.items() for member in members]
+    found = agglomerate_to_each(point_table(spark, points, lambda name: int(name >= 10**13)), XY, [2, 5], 20)
+    assert_rows(found.select("id", "k", "cluster_id"), expected)
+
+
 def test_k_below_one_is_refused(spark):
     with pytest.raises(ValueError, match="k must"):
         agglomerate(point_table(spark, {1: (0, 0)}), XY, 0)

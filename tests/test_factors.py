@@ -6,17 +6,18 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tastemine.operators.ratings import current_ratings
 from tastemine.operators.recommend.evaluation import ERROR_BUCKETS, accuracy
-from tastemine.operators.recommend.factors import FactorModel, RatingMatrix
+from tastemine.operators.recommend.factors import FACTOR_SCHEMA, FactorModel, RatingMatrix, search_parameters
 from tastemine.operators.recommend.holdout import split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
 from tastemine.operators.recommend.tastes import taste_clusters
 from tastemine.plans import recommenders, recommenders_sql
 from tastemine.plans.common_sql import CURRENT
+from tastemine.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_rows, sql_rows, table
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double"
-FACTOR_SCHEMA = "side string, entity_id bigint, n_ratings bigint, factors array<float>"
 
 
 def vectors_of(factor_table):
@@ -105,6 +106,38 @@ def test_factor_top_movies_are_the_best_under_the_stored_factors(spark, data_dir
     assert_rows(found, best_unrated(spark.read.parquet(str(tmp_path / "factors")), rated, 10))
 
 
+def test_folded_in_users_get_their_least_squares_factors(spark, data_dir, tmp_path):
+    found = recommenders.folded_in_user_factors(spark, data_dir, tmp_path).collect()
+    _, movies = vectors_of(spark.read.parquet(str(tmp_path / "factors")))
+    rated = [row for row in sql_rows(data_dir, recommenders_sql.UPDATED_USERS_RATINGS) if row[1] in movies]
+    assert_rows([row[:2] for row in found], Counter(user for user, *_ in rated).items())
+    for user, n_ratings, factors in found:
+        vectors, stars = zip(*((movies[movie], rating) for rater, movie, rating in rated if rater == user))
+        penalty = math.sqrt(0.01 * n_ratings) * np.eye(5)
+        expected, *_ = np.linalg.lstsq(np.vstack([vectors, penalty]), [*stars, *[0.0] * 5], rcond=None)
+        assert factors == pytest.approx(expected, abs=1e-5)
+
+
+def test_folding_in_the_training_ratings_gives_the_trained_factors(spark, odd_dir):
+    ratings = table(spark, sql_rows(odd_dir, f"WITH {CURRENT} SELECT * EXCLUDE (rated_at) FROM latest"), RATING_SCHEMA)
+    model = RatingMatrix(ratings).factorize()
+    trained, _ = vectors_of(model.table)
+    for user, _, factors in model.fold_in(ratings).collect():
+        assert factors == pytest.approx(trained.pop(user), abs=1e-4)
+    assert not trained
+
+
+def test_parameter_search_reports_each_models_own_errors(spark, odd_dir):
+    holdout = split_ratings(
+        current_ratings(read_table(spark, odd_dir, "ratings")), read_table(spark, odd_dir, "test_pairs")
+    )
+    for row in search_parameters(holdout, [1, 3], [0.1]).collect():
+        model = RatingMatrix(holdout.train).factorize(row.factor_rank, row.regularization)
+        fitted = model.score(holdout.train).toPandas()
+        assert row.train_rmse == pytest.approx(math.sqrt(((fitted.rating - fitted.score.clip(0, 5)) ** 2).mean()), 1e-4)
+        assert row.test_rmse == pytest.approx(model.predict(holdout.targets()).agg(*accuracy()).first().rmse, 1e-4)
+
+
 def test_parameter_search_marks_one_best_row(spark, data_dir):
     rows = recommenders.factor_parameter_search(spark, data_dir).collect()
     of_user_mean = f"SELECT n, rmse FROM ({recommenders_sql.MEAN_BASELINE_RMSE}) WHERE method = 'user_mean'"

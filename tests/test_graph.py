@@ -1,5 +1,6 @@
 """Graph operators against literal implementations, both within tasks and on the paths for oversized components."""
 
+import math
 import random
 from collections import Counter
 
@@ -87,6 +88,15 @@ def test_roots_of_a_large_component_are_searched_in_several_passes(spark, monkey
     assert_rows(betweenness.directed_betweenness(credits), expected)
 
 
+def test_a_deep_component_is_shared_out_among_tasks(spark, monkeypatch):
+    """Each edge of a path lies between all vertices on its left and all on its right."""
+    monkeypatch.setattr("tastemine.operators.graph.search._TASK_VISITS", 1)
+    path = Graph.of(edge_table(spark, [(n, n + 1) for n in range(1, 300)]))
+    expected = [(n, n + 1, 1, float(n * (300 - n)), float(n * (300 - n))) for n in range(1, 300)]
+    assert_rows(betweenness.edge_credit(path), expected)
+    assert_rows(paths.distance_profile(path).where("root = 1"), [(1, depth, 1) for depth in range(1, 300)])
+
+
 def test_modularity_of_two_triangles(spark):
     rows = [(vertex, "all", vertex > 3, 1 if vertex < 3 else None) for vertex in range(1, 7)]
     membership = table(spark, rows, "vertex bigint, one string, side boolean, partial int")

@@ -56,6 +56,13 @@ def test_path_count_betweenness(spark, data_dir, edges):
     assert sum(row.betweenness for row in found) == pytest.approx(all_distances / 2)
 
 
+def test_user_betweenness(spark, data_dir, edges):
+    neighbors, component = brute_force.adjacency(edges), brute_force.components(edges)
+    exact = brute_force.vertex_betweenness(edges)
+    expected = [(user, component[user], len(neighbors[user]), exact[user]) for user in exact]
+    assert_rows(graphs.user_betweenness(spark, data_dir), expected)
+
+
 def test_sampled_betweenness(spark, data_dir, edges):
     exact, component = brute_force.directed_credit(edges, by_paths=True), brute_force.components(edges)
     sizes = Counter(component.values())

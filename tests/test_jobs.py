@@ -3,7 +3,8 @@
 import pytest
 
 from tastemine.cli import main
-from tests.helpers import assert_rows, text_lines, write_text
+from tastemine.plans.graphs_sql import CO_RATING_GRAPH
+from tests.helpers import assert_matches_sql, assert_rows, text_lines, write_text
 
 FILES = {
     "ratings.dat": [
@@ -70,6 +71,18 @@ def test_factor_recommender(run):
     assert lines[-1] == "1,6,3.0"
 
 
+def test_a_stored_model_scores_pairs_without_training(run):
+    trained = text_lines(run("factor-recommender ratings.csv pairs.csv out --iterations 2") / "predictions.csv")
+    scored = text_lines(run("score-pairs out/factors pairs.csv out2").with_name("out2") / "predictions.csv")
+    assert scored == [line for line in trained if not line.startswith("1,6,")]
+
+
+def test_an_analysis_by_name(spark, run, odd_dir):
+    out = run(f"analyze co_rating_graph {odd_dir} out")
+    for name in ("result", "edges"):
+        assert_matches_sql(spark.read.parquet(str(out / name)), odd_dir, CO_RATING_GRAPH)
+
+
 def test_hierarchical_clustering(run):
     out = run("hierarchical-clustering points.csv 2 out --dimensions 2 --naming majority")
     assert text_lines(out / "clusters.txt" / "file_id=1") == [
@@ -86,6 +99,11 @@ def test_community_detection_writes_to_two_folders(run):
     assert scores == [f"({a},{b},1.0)" for a in "123" for b in "123" if a != b]
 
 
+def test_the_best_modularity_leaves_a_triangle_whole(run):
+    out = run("community-detection ratings.csv out out --credit paths --stop best")
+    assert text_lines(out / "communities.txt") == ["[1,2,3]"]
+
+
 def test_loading_twice_adds_no_row_twice(spark, run):
     run("load-holdout-files ratings.csv pairs.csv out")
     out = run("load-holdout-files ratings.csv pairs.csv out")
@@ -95,7 +113,16 @@ def test_loading_twice_adds_no_row_twice(spark, run):
 
 
 @pytest.mark.parametrize(
-    "command", ["hierarchical-clustering points.csv 0 out", "frequent-sets 3 ratings.dat users.dat 1 out"]
+    "command",
+    [
+        "hierarchical-clustering points.csv 0 out",
+        "hierarchical-clustering points.csv 2 out --naming last",
+        "frequent-sets 3 ratings.dat users.dat 1 out",
+        "frequent-sets 1 ratings.dat users.dat 0 out",
+        "edge-betweenness ratings.csv out --credit halves",
+        "community-detection ratings.csv out out --stop never",
+        "analyze everything data out",
+    ],
 )
 def test_bad_arguments_are_refused_before_anything_is_written(run, tmp_path, command):
     with pytest.raises(ValueError):

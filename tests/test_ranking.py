@@ -6,8 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tastemine.operators.ranking import join_leading, running_totals, top_k, with_position
+from tastemine.operators.ranking import join_leading, rank_all, running_totals, top_k, with_position
 from tastemine.operators.ratings import center_ratings
+from tastemine.operators.skew import sorted_lists, split_by_size
 from tests.helpers import assert_rows, executed_plan
 
 GROUPS = {"hot": 300, "small": 7, "single": 1}
@@ -29,6 +30,23 @@ def test_positions_run_on_across_slices(rows, values):
     assert_rows(with_position(rows, [F.desc("x")], ["g"]), expected)
 
 
+@pytest.mark.parametrize("window_rows", [7, 1000])
+def test_ranks_are_the_same_with_and_without_oversized_groups(rows, values, window_rows):
+    expected = [(group, x, place) for group in values for place, x in enumerate(values[group], 1)]
+    assert_rows(rank_all(rows, ["g"], ["x"], window_rows=window_rows), expected)
+
+
+def test_groups_are_split_above_the_limit(rows):
+    small, large = split_by_size(rows.select("x", "g"), ["g"], 7)
+    assert small.columns == large.columns == ["x", "g"]
+    assert (small.count(), large.count()) == (8, 300)
+    assert split_by_size(rows, ["g"], 300)[1] is None
+
+
+def test_sorted_lists_are_whole_and_free_of_repeats(rows, values):
+    assert_rows(sorted_lists(rows.union(rows), "g", "x", "xs"), values.items())
+
+
 def test_positions_without_groups(rows):
     expected = [(*row, place) for place, row in enumerate(sorted(rows.collect()), 1)]
     assert_rows(with_position(rows, ["g", "x"]), expected)

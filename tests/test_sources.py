@@ -4,7 +4,8 @@ import gzip
 import re
 from decimal import Decimal
 
-from hypothesis import given, settings as hypothesis_settings
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tastemine.sources.layouts import MOVIES_DAT, RATINGS_CSV

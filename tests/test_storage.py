@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tastemine.scratch import materialize, materialize_step, shared_folder
+from tastemine.session import Background
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import community_lines, itemset_lines
@@ -50,11 +51,33 @@ def test_text_is_ordered_across_parts_under_one_header(spark, many_slices, tmp_p
     assert len(list((tmp_path / "out").glob("part-*"))) == n_parts
 
 
-def test_long_report_lines_are_ordered_across_slices(spark, many_slices):
+@pytest.mark.parametrize("line_entries", [23, 1000])
+def test_long_report_lines_are_ordered_across_slices(spark, many_slices, line_entries):
     members = spark.range(300).selectExpr("299 - id AS user_id", "0L AS community_id")
-    assert_rows(community_lines(members), [(0, 300, str(list(range(300))).replace(" ", ""))])
+    line = str(list(range(300))).replace(" ", "")
+    assert_rows(community_lines(members, line_entries=line_entries), [(0, 300, line)])
     itemsets = spark.range(300).selectExpr("array(id % 20, id) AS items", "2 AS set_size")
-    assert_rows(itemset_lines(itemsets), [(2, 300, ", ".join(map(str, sorted((n % 20, n) for n in range(300)))))])
+    line = ", ".join(map(str, sorted((n % 20, n) for n in range(300))))
+    assert_rows(itemset_lines(itemsets, line_entries=line_entries), [(2, 300, line)])
+
+
+def test_only_overlong_lines_are_wrapped(spark):
+    members = spark.range(1, 8).selectExpr("id AS user_id", "if(id < 6, 1, 6) AS community_id")
+    pieces = [(1, 2, "[1,2,", 0), (1, 2, "3,4,", 1), (1, 1, "5]", 2), (6, 2, "[6,7]", 0)]
+    assert_rows(community_lines(members, wrap=True, line_entries=2), pieces)
+
+
+def test_a_rerun_drops_the_files_of_keys_that_are_gone(spark, settings, tmp_path):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    for n_keys in (3, 1):
+        rows = spark.range(n_keys).selectExpr("id AS key", "id", "'text' AS line")
+        OutputFolder(spark, tmp_path).write_text_per_key("out", rows, "key", ["id"])
+    assert [folder.name for folder in (tmp_path / "out").glob("key=*")] == ["key=0"]
+
+
+def test_a_failure_in_the_background_fails_the_block(spark):
+    with pytest.raises(ZeroDivisionError), Background(spark) as background:
+        background.start(lambda: 1 / spark.range(0).count())
 
 
 def test_a_keyed_table_holds_the_latest_row_of_each_key_across_snapshots(spark, tmp_path, monkeypatch):
