@@ -18,7 +18,7 @@ from tastemine.operators.graph.betweenness import SCORE_DECIMALS, score_edges
 from tastemine.operators.graph.components import Graph, connected_components
 from tastemine.operators.graph.edges import EDGE, arcs, at_both_ends, degrees
 from tastemine.operators.graph.growth import TASK_ROWS, sweep
-from tastemine.operators.ranking import rank_all, running_totals
+from tastemine.operators.ranking import running_totals, with_position
 from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize, measure
 from tastemine.session import concurrently
@@ -133,7 +133,7 @@ def _remaining_graphs(scored: DataFrame, task_rows: int) -> DataFrame:
     growth, ordered_arcs = concurrently(
         scored.sparkSession,
         lambda: sweep(massless, gain=2, watch=False, task_rows=task_rows),
-        lambda: rank_all(arcs(scored.drop("component")), ["vertex"], ["level", "neighbor"]),
+        lambda: with_position(arcs(scored.drop("component")), ["level", "neighbor"], ["vertex"]),
     )
     # A vertex's n-th edge raises its squared degree by 2n - 1.
     own_squares = ordered_arcs.selectExpr("level", "0L", f"cast(1 - 2 * position AS {_EXACT})")

@@ -41,16 +41,13 @@ def overlap_sums(
     A measure maps the two owners' values of one feature to a number, which is summed over all shared features.
     """
     met, n_held = _meetings(entries, min_common, crowd)
-    held_values = [
-        (F.get(F.map_values("held_a"), slot), F.try_element_at("held_b", F.get(F.map_keys("held_a"), slot)))
-        for slot in range(n_held)
-    ]
+    slots = _slots(n_held)
 
     def total(term: Measure) -> Column:
         joined = F.sum(term(F.col("value_a"), F.col("value_b")))
-        if not held_values:
+        if not slots:
             return joined
-        return joined + F.max(add_up(F.when(b.isNotNull(), term(a, b)).otherwise(0) for a, b in held_values))
+        return joined + F.max(add_up(F.when(b.isNotNull(), term(a, b)).otherwise(0) for _, a, b in slots))
 
     terms = {"n_common": lambda a, b: F.lit(1), **(measures or {})}
     sums = met.groupBy("owner_a", "owner_b").agg(*(total(term).alias(name) for name, term in terms.items()))
@@ -59,12 +56,13 @@ def overlap_sums(
 
 def overlap_lists(entries: DataFrame, min_common: int, crowd: int = CROWD) -> DataFrame:
     """``(owner_a, owner_b, common)`` for the same pairs, where ``common`` lists the shared features in order."""
-    met, _ = _meetings(entries, min_common, crowd)
-    both_hold = F.coalesce(F.array_intersect(F.map_keys("held_a"), F.map_keys("held_b")), F.array())
-    lists = met.groupBy("owner_a", "owner_b", both_hold.alias("held")).agg(F.collect_list("feature").alias("joined"))
-    common = F.sort_array(F.concat("joined", "held"))
-    qualified = lists.where(F.size("joined") + F.size("held") >= min_common)
-    return qualified.select("owner_a", "owner_b", common.alias("common"))
+    met, n_held = _meetings(entries, min_common, crowd)
+    both_hold = {f"held_{slot}": F.when(b.isNotNull(), feature) for slot, (feature, _, b) in enumerate(_slots(n_held))}
+    # A pair's meetings lie in different tasks, so collecting them before the shuffle would cost much and save nothing.
+    gathered = spread(met.withColumns(both_hold), "owner_a", "owner_b").groupBy("owner_a", "owner_b", *both_hold)
+    features = F.array_compact(F.concat(F.collect_list("feature"), F.array(*both_hold)))
+    lists = gathered.agg(F.sort_array(features).alias("common"))
+    return lists.where(F.size("common") >= min_common).select("owner_a", "owner_b", "common")
 
 
 def shared_entries(entries: DataFrame, min_common: int, crowd: int = CROWD) -> DataFrame:
@@ -125,8 +123,7 @@ def _meetings(entries: DataFrame, min_common: int, crowd: int) -> tuple[DataFram
     if n_held < found.n_rows:
         most_crowded_first = [F.desc("n_owners"), "feature"]
         holds, (n_holds,) = measure(top_k(entries.join(crowded, "feature"), ["owner"], most_crowded_first, n_held))
-    held = F.map_from_entries(F.sort_array(F.collect_list(F.struct("feature", "value"))))
-    carrying = entries.join(per_key(holds, ["owner"], held.alias("held")), "owner", "left")
+    carrying = entries.join(_as_maps(holds, n_held), "owner", "left")
     met = _join_plainly(carrying.join(crowded, "feature", "left_anti"))
     if n_holds < found.n_entries:
         holders = holds.groupBy("feature").agg(F.count("*").alias("n_holders"))
@@ -136,6 +133,20 @@ def _meetings(entries: DataFrame, min_common: int, crowd: int) -> tuple[DataFram
     return met, n_held
 
 
+def _as_maps(holds: DataFrame, n_held: int) -> DataFrame:
+    """``(owner, held)``, where ``held`` maps the features that the owner holds back to their values."""
+    if n_held <= 1:
+        return holds.select("owner", F.create_map("feature", "value").alias("held"))
+    held = F.map_from_entries(F.sort_array(F.collect_list(F.struct("feature", "value"))))
+    return per_key(holds, ["owner"], held.alias("held"))
+
+
+def _slots(n_held: int) -> list[tuple[Column, Column, Column]]:
+    """For each feature that ``owner_a`` holds back: it, and both owners' values, the second null unless it is held."""
+    features = [F.get(F.map_keys("held_a"), slot) for slot in range(n_held)]
+    return [(key, F.try_element_at("held_a", key), F.try_element_at("held_b", key)) for key in features]
+
+
 def _side(rows: DataFrame, keys: list[str], suffix: str) -> DataFrame:
     return rows.select(*keys, *(F.col(column).alias(f"{column}_{suffix}") for column in _SIDE_COLUMNS))
 

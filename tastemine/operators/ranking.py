@@ -1,8 +1,12 @@
-"""Ranks and running totals that stay parallel when one group holds most of the rows."""
+"""Ranks and running totals that stay parallel when one group holds most of the rows.
+
+A window sorts each group in one task, so only groups of a checked size get one. Larger groups, and whole tables, are
+cut into slices by a range sort. Each slice is worked out on its own, and only the slices' sums are added up in order.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,55 +29,71 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def rank_all(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str = "position", window_rows: int = WINDOW_ROWS
+def with_position(
+    rows: DataFrame, order: Order, group: Sequence[str] = (), name: str = "position", window_rows: int = WINDOW_ROWS
 ) -> DataFrame:
-    """Number all rows of each group from 1 by ``order``, which must not leave ties.
+    """Number all rows of each group, or of the whole table, from 1 by ``order``, which must not leave ties."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    return _by_window_or_slices(
+        rows, group, window_rows, {name: place}, lambda large: _position_by_slices(large, order, group, name)
+    )
 
-    Groups of up to ``window_rows`` rows take a plain window; only larger ones pay for ``with_position``.
-    """
-    small, large = split_by_size(rows, group, window_rows)
-    ranked = small.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
-    return ranked if large is None else ranked.unionByName(with_position(large, order, group, name))
 
+def running_totals(
+    rows: DataFrame, order: Order, columns: Sequence[str], group: Sequence[str] = (), window_rows: int = WINDOW_ROWS
+) -> DataFrame:
+    """Add ``total_<column>``, the sum over the group's or the table's rows up to and including this one."""
+    totals = {f"total_{column}": F.sum(column).over(_so_far(group, order)) for column in columns}
+    return _by_window_or_slices(
+        rows, group, window_rows, totals, lambda large: _totals_by_slices(large, order, columns, group)
+    )
 
-def with_position(rows: DataFrame, order: Order, group: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """Number a whole table, or each of a few huge groups, from 1 by ``order``, which must not leave ties.
 
-    A window would sort each group in one task. Here a range sort cuts large groups into slices, and only the
-    slices' row counts are added up in order.
+def join_leading(requests: DataFrame, lists: DataFrame, key: str, count: str) -> DataFrame:
+    """Join each request to the first ``count`` rows of the list ``key``, whose rows carry their ``position``.
+
+    Lists are cut into pages of doubling length and a request joins only the pages it needs, so its cost follows
+    ``count`` and not the length of the list.
     """
-    ranged = materialize(
-        rows.orderBy(*group, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    wanted = requests.withColumn("_page", F.explode(F.sequence(F.lit(0), _page_of(count))))
+    joined = wanted.join(lists.withColumn("_page", _page_of("position")), [key, "_page"])
+    return joined.where(F.col("position") <= F.col(count)).drop("_page", "position")
+
+
+def _by_window_or_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    window_rows: int,
+    windowed: dict[str, Column],
+    by_slices: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    if not group:
+        return by_slices(rows)
+    small, large = split_by_size(rows, group, window_rows)
+    return small.withColumns(windowed) if large is None else small.withColumns(windowed).unionByName(by_slices(large))
+
+
+def _position_by_slices(rows: DataFrame, order: Order, group: Sequence[str], name: str) -> DataFrame:
+    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = materialize(rows.orderBy(*group, *order).withColumns(marks))
     slices = ranged.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     shift = F.sum("_rows").over(_so_far(group, ["_slice"])) - F.col("_last")
-    shifts = slices.select(*group, "_slice", shift.alias("_shift"))
-    position = F.col("_serial") + F.col("_shift")
-    return ranged.join(shifts, [*group, "_slice"]).select(*rows.columns, position.alias(name))
+    shifted = _join_slices(ranged, slices.select(*group, "_slice", shift.alias("_shift")), group)
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
-def running_totals(rows: DataFrame, order: Order, columns: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """Add ``total_<column>``, the sum over the group's rows up to and including this one, slice by slice."""
+def _totals_by_slices(rows: DataFrame, order: Order, columns: Sequence[str], group: Sequence[str]) -> DataFrame:
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     slices = ranged.groupBy(*group, "_slice").agg(*(F.sum(column).alias(column) for column in columns))
     across, within = _so_far(group, ["_slice"]), _so_far([*group, "_slice"], order)
     before = [(F.sum(column).over(across) - F.col(column)).alias(f"_before_{column}") for column in columns]
     totals = [(F.sum(column).over(within) + F.col(f"_before_{column}")).alias(f"total_{column}") for column in columns]
-    return ranged.join(slices.select(*group, "_slice", *before), [*group, "_slice"]).select(*rows.columns, *totals)
+    return _join_slices(ranged, slices.select(*group, "_slice", *before), group).select(*rows.columns, *totals)
 
 
-def join_leading(requests: DataFrame, lists: DataFrame, key: str, count: str) -> DataFrame:
-    """Join each request to the first ``count`` rows of the list ``key``, whose rows carry their ``position``.
-
-    Lists are cut into pages of doubling length and a request joins only the pages it needs, so its cost follows
-    ``count`` and not the length of the list.
-    """
-    wanted = requests.withColumn("_page", F.explode(F.sequence(F.lit(0), _page_of(count))))
-    joined = wanted.join(lists.withColumn("_page", _page_of("position")), [key, "_page"])
-    return joined.where(F.col("position") <= F.col(count)).drop("_page", "position")
+def _join_slices(ranged: DataFrame, slices: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Without groups there is one slice per partition. With groups, storing them tells Spark whether they are few."""
+    return ranged.join(materialize(slices) if group else F.broadcast(slices), [*group, "_slice"])
 
 
 def _page_of(position: str) -> Column:

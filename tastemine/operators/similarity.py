@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemine.operators.overlap import CROWD, common_members, overlap_lists, overlap_sums
+from tastemine.operators.overlap import CROWD, overlap_lists, overlap_sums
+from tastemine.operators.ratings import PAIR
 from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize
 
@@ -67,28 +68,33 @@ def jaccard_pairs(
     among their rarer movies, and the popular ones, which make nearly all pairs of a full overlap table, are only
     looked up for pairs that did. No qualifying pair is missed.
     """
-    rarer = materialize(_rarer_entries(pairs, threshold, min_common))
-    met = overlap_sums(rarer, min_common, crowd=crowd).selectExpr(
-        "owner_a.user_id AS user_a",
-        "owner_b.user_id AS user_b",
-        "owner_a.size + owner_b.size AS sizes",
-        "least(n_common + greatest(owner_a.n_skipped, owner_b.n_skipped), owner_a.size, owner_b.size) AS at_most",
+    entries = materialize(_mark_popular(pairs, threshold, min_common))
+    rarer = entries.where("band <= cut").selectExpr("struct(user_id, size, cut, n_skipped) owner", "movie_id feature")
+    sizes = "(owner_a.size + owner_b.size)"
+    # Whatever else two users share is among the skipped movies of the one whose cut is lower.
+    candidates = (
+        overlap_sums(rarer, min_common, crowd=crowd)
+        .where(_reaches("least(owner_a.size, owner_b.size)", sizes, threshold))
+        .withColumn("walker", F.expr("if(owner_a.cut <= owner_b.cut, owner_a, owner_b)"))
+        .where(_reaches("(n_common + walker.n_skipped)", sizes, threshold))
+        .selectExpr("owner_a.user_id user_a", "owner_b.user_id user_b", "walker.user_id", f"{sizes} sizes", "n_common")
     )
-    candidates = met.where(_reaches("at_most", threshold)).drop("at_most")
-    of_a, of_b = (pairs.selectExpr(f"user_id AS {user}", "movie_id") for user in ("user_a", "user_b"))
     return (
-        common_members(candidates, of_a, "user_a", of_b, "user_b", "movie_id")
+        candidates.join(entries.where("band > cut").select(*PAIR), "user_id", "left")
+        .withColumn("user_id", F.expr("if(user_id = user_a, user_b, user_a)"))
+        .join(entries.select(*PAIR, "band"), PAIR, "left")
         .groupBy("user_a", "user_b", "sizes")
-        .agg(F.count("*").alias("n_common"))
-        .where(_reaches("n_common", threshold))
+        .agg((F.max("n_common") + F.count("band")).alias("n_common"))
+        .where(_reaches("n_common", "sizes", threshold))
         .selectExpr("user_a", "user_b", "n_common", "n_common / (sizes - n_common) AS jaccard")
     )
 
 
-def _rarer_entries(pairs: DataFrame, threshold: Fraction, min_common: int) -> DataFrame:
-    """Each basket without as many popular movies as still leave ``min_common`` in common with any match.
+def _mark_popular(pairs: DataFrame, threshold: Fraction, min_common: int) -> DataFrame:
+    """Each entry with its movie's ``band`` of popularity, and its basket's ``size``, ``cut`` and ``n_skipped``.
 
-    Movies are skipped by whole bands of popularity, each twice the one before, so a basket is never sorted.
+    A basket skips the bands above its cut: as many as still leave ``min_common`` movies in common with any match.
+    Each band is twice as popular as the one before, so there are few of them and a basket is never sorted.
     """
     banded = pairs.join(materialize(pairs.groupBy("movie_id").agg(F.expr("int(log2(count(*))) AS band"))), "movie_id")
     basket = Window.partitionBy("user_id")
@@ -101,8 +107,7 @@ def _rarer_entries(pairs: DataFrame, threshold: Fraction, min_common: int) -> Da
         .where(F.col("n_skipped") <= F.greatest(least_shared - min_common, F.lit(0)))
     )
     lowest = cuts.groupBy("user_id", "size").agg(F.min("band").alias("cut"), F.max("n_skipped").alias("n_skipped"))
-    kept = banded.join(materialize(lowest), "user_id").where("band <= cut")
-    return kept.selectExpr("struct(user_id, size, n_skipped) AS owner", "movie_id AS feature")
+    return banded.join(materialize(lowest), "user_id")
 
 
 def _comoment(x: str, y: str) -> Column:
@@ -110,6 +115,6 @@ def _comoment(x: str, y: str) -> Column:
     return F.expr(f"n_common * sum_{x}{y} - sum_{x} * sum_{y}")
 
 
-def _reaches(n_shared: str, threshold: Fraction) -> Column:
+def _reaches(n_shared: str, sizes: str, threshold: Fraction) -> Column:
     """Whether ``n_shared`` movies give two baskets with ``sizes`` entries together that Jaccard similarity."""
-    return F.expr(f"{n_shared} * {threshold.denominator} >= (sizes - {n_shared}) * {threshold.numerator}")
+    return F.expr(f"{n_shared} * {threshold.denominator} >= ({sizes} - {n_shared}) * {threshold.numerator}")

@@ -14,10 +14,11 @@ from tastemine.operators import similarity
 from tastemine.operators.itemsets.rules import recommend_by_rules
 from tastemine.operators.ratings import current_ratings, rated_pairs, swap_sides, valid_ratings
 from tastemine.operators.recommend import evaluation, neighbors
-from tastemine.operators.recommend.factors import FactorModel, RatingMatrix, search_parameters
+from tastemine.operators.recommend.factors import FactorModel, RatingMatrix
 from tastemine.operators.recommend.holdout import Holdout, cold_start_pairs, split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
 from tastemine.operators.recommend.tastes import taste_clusters
+from tastemine.operators.recommend.tuning import search_parameters
 from tastemine.plans.itemsets import MIN_SUPPORT
 from tastemine.scratch import materialize
 from tastemine.session import concurrently

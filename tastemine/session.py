@@ -55,7 +55,8 @@ def task_count(spark: SparkSession) -> int:
 
     Naming a count stops adaptive execution from merging such a step's small input into a few tasks.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemine.operators.ranking import running_totals
-from tastemine.scratch import materialize
+from tastemine.scratch import materialize, measure
 from tastemine.session import prepare
 from tastemine.sources.tables import BATCH_BYTES, stream_parquet
 
 _LINE_SCHEMA = "line_id bigint, line string"
+# The offsets of up to this many file splits, a few dozen bytes each, are broadcast rather than shuffling the text.
+_BROADCAST_SPLITS = 2_000_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A path ending in ``.parquet`` is a line table that brings its own numbers; without a ``file_id`` column it
     is one file. Any other file, folder or pattern is text, numbered from 1 in the order of the file names.
     """
-    prepare(spark)
+    spark, path = prepare(spark), str(path)
     if not path.rstrip("/").endswith(".parquet"):
         return _number_text(spark, path)
     table = spark.read.schema(f"{_LINE_SCHEMA}, file_id bigint").parquet(path)
@@ -42,19 +44,20 @@ def _number_text(spark: SparkSession, path: str) -> DataFrame:
     scanned = materialize(
         spark.read.text(path).select(
             F.col("value").alias("line"),
+            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    splits = (
-        scanned.groupBy("file", "start")
+    splits, found = measure(
+        scanned.groupBy("split", "file", "start")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("files", (F.col("start") == 0).cast("bigint"))
     )
-    offsets = running_totals(splits, ["file", "start"], ["lines", "files"])
-    return scanned.join(offsets, ["file", "start"]).select(
-        (F.col("total_lines") - F.col("last_serial") + F.col("serial")).alias("line_id"),
-        F.col("total_files").alias("file_id"),
-        "line",
+    offsets = running_totals(splits, ["file", "start"], ["lines", "files"]).selectExpr(
+        "split", "total_lines - last_serial AS shift", "total_files AS file_id"
     )
+    offsets = materialize(offsets)
+    numbered = scanned.join(F.broadcast(offsets) if found.n_rows <= _BROADCAST_SPLITS else offsets, "split")
+    return numbered.selectExpr("serial + shift AS line_id", "file_id", "line")

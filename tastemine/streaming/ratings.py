@@ -54,7 +54,7 @@ def keep_daily_errors(
     """Keep ``(rated_on, n_scored, n_unscored, rmse)``: per UTC day, how well the users' means in ``history`` predict.
 
     The means are stored on the first run and stay fixed after that. Events that are sent again count once, however
-    much later; those that counted are kept under ``distinct_events``, by batch.
+    much later. All distinct events are kept under ``distinct_events``, by batch, even if their time is beyond any date.
     """
     folder = OutputFolder(events.sparkSession, output)
     means = KeyedTable(folder.spark, folder.path("user_means"), ["user_id"])
@@ -64,12 +64,13 @@ def keep_daily_errors(
     def changes(batch: DataFrame, number: int, table: KeyedTable) -> DataFrame:
         fresh = folder.write_table(f"distinct_events/batch={number}", batch)
         scored = fresh.join(means.read(0), "user_id", "left").select(
-            F.date_from_unix_date(F.floor(F.col("rated_at") / _SECONDS_PER_DAY).cast("int")).alias("rated_on"),
+            F.date_from_unix_date(F.floor(F.col("rated_at") / _SECONDS_PER_DAY).try_cast("int")).alias("rated_on"),
             error.isNotNull().cast("int").alias("n_scored"),
             error.isNull().cast("int").alias("n_unscored"),
             (error * error).alias("squares"),
         )
-        return _add_to_stored(scored, table, number).withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
+        totals = _add_to_stored(scored.where("rated_on IS NOT NULL"), table, number)
+        return totals.withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
 
     distinct = _first_arrivals(valid_ratings(events).select(*PAIR, "rating", "rated_at"))
     return keep_table(distinct, folder, "daily_errors", ["rated_on"], changes, every).drop("squares")

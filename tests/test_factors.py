@@ -8,10 +8,11 @@ import pytest
 
 from tastemine.operators.ratings import current_ratings
 from tastemine.operators.recommend.evaluation import ERROR_BUCKETS, accuracy
-from tastemine.operators.recommend.factors import FACTOR_SCHEMA, FactorModel, RatingMatrix, search_parameters
+from tastemine.operators.recommend.factors import FACTOR_SCHEMA, FactorModel, RatingMatrix
 from tastemine.operators.recommend.holdout import split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
 from tastemine.operators.recommend.tastes import taste_clusters
+from tastemine.operators.recommend.tuning import search_parameters
 from tastemine.plans import recommenders, recommenders_sql
 from tastemine.plans.common_sql import CURRENT
 from tastemine.sources.tables import read_table
@@ -67,7 +68,15 @@ def test_taste_clusters_follow_directions_and_take_the_commonest_genre(spark):
     genres = [(n, ["Spy|Farce" if n else "Spy", "Chase", None][n % 3]) for n in range(12)]
     model = FactorModel.from_table(table(spark, rows, FACTOR_SCHEMA))
     found = taste_clusters(model, table(spark, genres, "movie_id bigint, genres string"), k=3)
-    assert_rows(found, [(n, n % 3, 4, *[("Spy", 1.0), ("Chase", 1.0), (None, None)][n % 3]) for n in range(12)])
+    names = [("Spy|Farce", "Spy", 1.0), ("Chase", "Chase", 1.0), (None, None, None)]
+    assert_rows(found, [(n, n % 3, 4, *names[n % 3]) for n in range(12)])
+
+
+def test_a_genre_that_every_cluster_has_does_not_name_one(spark):
+    model = FactorModel.from_table(table(spark, [("movie", n, 1, [n % 2 - 0.5]) for n in range(8)], FACTOR_SCHEMA))
+    genres = [(n, ["Farce|Spy", "Farce|Chase"][n] if n < 2 else "Farce") for n in range(8)]
+    found = taste_clusters(model, table(spark, genres, "movie_id bigint, genres string"), k=2)
+    assert_rows(found, [(n, n % 2, 4, ["Spy", "Chase"][n % 2], "Farce", 1.0) for n in range(8)])
 
 
 def test_factor_recommender_job_covers_every_target(spark, data_dir):

@@ -6,12 +6,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tastemine.operators.ranking import join_leading, rank_all, running_totals, top_k, with_position
+from tastemine.operators.ranking import join_leading, running_totals, top_k, with_position
 from tastemine.operators.ratings import center_ratings
 from tastemine.operators.skew import sorted_lists, split_by_size
 from tests.helpers import assert_rows, executed_plan
 
 GROUPS = {"hot": 300, "small": 7, "single": 1}
+ALL_SOME_OR_NO_GROUPS_SLICED = pytest.mark.parametrize("window_rows", [0, 7, 1000])
 
 
 @pytest.fixture
@@ -25,15 +26,10 @@ def rows(spark, values):
     return spark.createDataFrame([(group, x) for group in values for x in values[group][::-1]], "g string, x bigint")
 
 
-def test_positions_run_on_across_slices(rows, values):
+@ALL_SOME_OR_NO_GROUPS_SLICED
+def test_positions_run_on_across_slices(rows, values, window_rows):
     expected = [(group, x, place) for group in values for place, x in enumerate(values[group][::-1], 1)]
-    assert_rows(with_position(rows, [F.desc("x")], ["g"]), expected)
-
-
-@pytest.mark.parametrize("window_rows", [7, 1000])
-def test_ranks_are_the_same_with_and_without_oversized_groups(rows, values, window_rows):
-    expected = [(group, x, place) for group in values for place, x in enumerate(values[group], 1)]
-    assert_rows(rank_all(rows, ["g"], ["x"], window_rows=window_rows), expected)
+    assert_rows(with_position(rows, [F.desc("x")], ["g"], window_rows=window_rows), expected)
 
 
 def test_groups_are_split_above_the_limit(rows):
@@ -52,9 +48,10 @@ def test_positions_without_groups(rows):
     assert_rows(with_position(rows, ["g", "x"]), expected)
 
 
-def test_running_totals_run_on_across_slices(rows, values):
+@ALL_SOME_OR_NO_GROUPS_SLICED
+def test_running_totals_run_on_across_slices(rows, values, window_rows):
     expected = [(group, *pair) for group, xs in values.items() for pair in zip(xs, accumulate(xs))]
-    assert_rows(running_totals(rows, ["x"], ["x"], ["g"]), expected)
+    assert_rows(running_totals(rows, ["x"], ["x"], ["g"], window_rows), expected)
 
 
 def test_join_leading_reads_exactly_the_wanted_rows(spark, rows, values):
