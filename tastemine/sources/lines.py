@@ -11,8 +11,8 @@ from tastemine.session import prepare
 from tastemine.sources.tables import BATCH_BYTES, stream_parquet
 
 _LINE_SCHEMA = "line_id bigint, line string"
-# The offsets of up to this many file splits, a few dozen bytes each, are broadcast rather than shuffling the text.
-_BROADCAST_SPLITS = 2_000_000
+# The offsets of up to this many file splits are broadcast. With more, the lines are shuffled to meet them.
+_BROADCAST_SPLITS = 1_000_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,24 +40,25 @@ def first_line(lines: DataFrame) -> str | None:
 
 
 def _number_text(spark: SparkSession, path: str) -> DataFrame:
-    """Number lines without sorting them: each file split counts its own, and the counts give the offsets."""
+    """Number lines without sorting them: each file split counts its own, and the counts give the offsets.
+
+    The scan is stored, because another scan might cut the files into other splits.
+    """
     scanned = materialize(
-        spark.read.text(path).select(
-            F.col("value").alias("line"),
-            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("serial"),
+        spark.read.text(path).selectExpr(
+            "value AS line",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS start",
+            "monotonically_increasing_id() AS serial",
         )
     )
     splits, found = measure(
-        scanned.groupBy("split", "file", "start")
+        scanned.groupBy("file", "start")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .withColumn("files", (F.col("start") == 0).cast("bigint"))
+        .selectExpr("*", "bigint(start = 0) AS files", "0 AS input")
     )
-    offsets = running_totals(splits, ["file", "start"], ["lines", "files"]).selectExpr(
-        "split", "total_lines - last_serial AS shift", "total_files AS file_id"
+    offsets = running_totals(splits, ["file", "start"], ["lines", "files"], ["input"]).selectExpr(
+        "file", "start", "total_lines - last_serial AS shift", "total_files AS file_id"
     )
-    offsets = materialize(offsets)
-    numbered = scanned.join(F.broadcast(offsets) if found.n_rows <= _BROADCAST_SPLITS else offsets, "split")
+    numbered = scanned.join(F.broadcast(offsets) if found.n_rows <= _BROADCAST_SPLITS else offsets, ["file", "start"])
     return numbered.selectExpr("serial + shift AS line_id", "file_id", "line")

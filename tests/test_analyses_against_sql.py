@@ -1,23 +1,25 @@
 """Every analysis that SQL can state returns what that SQL returns, on sample, odd and empty data."""
 
-import inspect
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
+from tastemine.jobs.analyses import available_analyses
 from tests.helpers import assert_matches_sql
 
-FAMILIES = ("ingestion", "summaries", "itemsets", "recommenders", "clusters", "graphs", "upkeep")
-
 
 def stated_analyses():
-    for family in FAMILIES:
-        analyses, statements = (import_module(f"tastemine.plans.{name}") for name in (family, f"{family}_sql"))
-        for name, analysis in inspect.getmembers(analyses, inspect.isfunction):
-            if not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(analysis, getattr(statements, name.upper()), id=name)
+    for name, analysis in available_analyses().items():
+        if sql := getattr(import_module(f"{analysis.__module__}_sql"), name.upper(), None):
+            yield pytest.param(analysis, sql, id=name)
 
 
 @pytest.mark.parametrize(("analysis", "sql"), list(stated_analyses()))
 def test_analysis_matches_its_sql(spark, data_dir, analysis, sql):
     assert_matches_sql(analysis(spark, data_dir), data_dir, sql)
+
+
+def test_every_analysis_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "analyses.md").read_text(encoding="utf-8")
+    assert [name for name in available_analyses() if f"| `{name}`" not in guide] == []
