@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from tastemine.operators.graph.edges import EDGE, MIN_COMMON_MOVIES, co_rating_edges
 from tastemine.operators.ratings import PAIR, current_ratings, has_valid_rating
-from tastemine.operators.updates import changed_edges, changed_ratings, means_after_deliveries, rating_steps
+from tastemine.operators.updates import (
+    BASE_DELIVERY,
+    changed_edges,
+    changed_ratings,
+    means_after_deliveries,
+    rating_steps,
+)
 from tastemine.scratch import materialize, measure
 from tastemine.session import concurrently
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 
-# The delivery number under which the means of the base ratings are stored, below that of any real delivery.
-BASE_DELIVERY = -(2**31)
-
 
 def merge_deliveries(ratings: DataFrame, updates: DataFrame, output: str | None = None) -> DataFrame:
     """Upsert ``updates`` into ``current_ratings`` and return it: ``(user_id, movie_id, rating, rated_at, outcome)``.
@@ -57,11 +60,13 @@ def refresh_means(ratings: DataFrame, updates: DataFrame, output: str | None = N
     # The means are written last and decide the version, so ratings left by a stopped run are simply written again.
     version = means.last_version()
     (applied,) = means.read().agg(F.coalesce(F.max("delivery"), F.lit(BASE_DELIVERY))).first()
-    steps, pending = measure(rating_steps(stored.read(version), updates.where(F.col("delivery") > applied)))
+    outstanding = updates.withColumn("delivery", F.col("delivery").cast("bigint")).where(F.col("delivery") > applied)
+    steps, pending = measure(rating_steps(stored.read(version), outstanding))
     if pending.n_rows:
         stored.upsert(current_ratings(steps), version + 1)
         means.upsert(means_after_deliveries(means.read(version), steps), version + 1)
-    return means.read().where(F.col("delivery") > BASE_DELIVERY).drop("stars")
+    delivered = means.read().where(F.col("delivery") > BASE_DELIVERY)
+    return delivered.selectExpr("int(delivery) AS delivery", "movie_id", "n_ratings", "avg_rating")
 
 
 def extend_graph(
@@ -84,7 +89,7 @@ def extend_graph(
 
 
 def _base_means(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy(F.lit(BASE_DELIVERY).cast("int").alias("delivery"), "movie_id").agg(
+    return ratings.groupBy(F.lit(BASE_DELIVERY).alias("delivery"), "movie_id").agg(
         F.count("*").alias("n_ratings"), F.sum("rating").alias("stars"), F.avg("rating").alias("avg_rating")
     )
 

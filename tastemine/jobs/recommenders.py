@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tastemine.functions.numbers import clamp
 from tastemine.jobs.inputs import job_inputs
 from tastemine.operators.ratings import HIGHEST_RATING, PAIR
-from tastemine.operators.recommend.factors import ITERATIONS, RANK, REGULARIZATION, FactorModel, RatingMatrix
+from tastemine.operators.recommend.factors import RANK, REGULARIZATION, FactorModel
 from tastemine.operators.recommend.holdout import LOWEST_PREDICTION
 from tastemine.operators.recommend.neighbors import NEIGHBORS, predict_from_neighbors
+from tastemine.operators.recommend.training import ITERATIONS, RatingMatrix
 from tastemine.session import concurrently
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import PREDICTION_HEADER, comma_line, error_lines

@@ -140,4 +140,4 @@ def _credit_by_joins(by_paths: bool, graph: Graph, arc_table: DataFrame, levels:
             F.expr("sum(if(parent > vertex, share, 0)) AS to_dst"),
         )
     )
-    return totals.join(graph.vertices.withColumnRenamed("vertex", "src"), "src")
+    return totals.join(graph.vertices.selectExpr("vertex AS src", "component"), "src")

@@ -39,7 +39,7 @@ class Graph:
         """Store ``edges`` and label their connected components."""
         stored = materialize(edges.select(*EDGE))
         vertices = _label_stored(stored, TASK_EDGES)
-        return cls(stored.join(vertices.withColumnRenamed("vertex", "src"), "src"), vertices)
+        return cls(stored.join(vertices.selectExpr("vertex AS src", "component"), "src"), vertices)
 
     def sizes(self) -> DataFrame:
         """``(component, n_members)``."""

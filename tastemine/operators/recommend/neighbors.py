@@ -14,6 +14,7 @@ from tastemine.operators.ratings import PAIR, mean_ratings
 from tastemine.operators.recommend.evaluation import error_of
 from tastemine.operators.recommend.holdout import Holdout, with_fallback
 from tastemine.operators.similarity import pearson_weights
+from tastemine.operators.skew import matching
 from tastemine.scratch import materialize, measure
 
 NEIGHBORS = 4
@@ -141,7 +142,7 @@ def _votes_of_long_histories(neighbors: DataFrame, histories: DataFrame, other_v
     to survive the comparison at six decimals. Its first ``n_wanted`` hold at least ``k`` such movies, so later
     ones count only where another neighbour voted too.
     """
-    long_histories = materialize(histories.join(neighbors, "neighbor_id", "left_semi"))
+    long_histories = materialize(matching(histories, neighbors, "neighbor_id"))
     ranked = with_position(long_histories, [F.desc("rating"), "movie_id"], ["neighbor_id"])
     leading = join_leading(neighbors, ranked, "neighbor_id", "n_wanted")
     voted = other_votes.select(*PAIR).distinct()

@@ -13,8 +13,9 @@ from tastemine.functions.numbers import root_mean_square
 from tastemine.functions.vectors import dot
 from tastemine.operators.ratings import PAIR
 from tastemine.operators.recommend.evaluation import error_of
-from tastemine.operators.recommend.factors import FactorModel, RatingMatrix
+from tastemine.operators.recommend.factors import FactorModel
 from tastemine.operators.recommend.holdout import Holdout, with_fallback
+from tastemine.operators.recommend.training import RatingMatrix
 from tastemine.scratch import materialize
 from tastemine.session import concurrently
 

@@ -72,19 +72,22 @@ def jaccard_pairs(
     rarer = entries.where("band <= cut").selectExpr("struct(user_id, size, cut, n_skipped) owner", "movie_id feature")
     sizes = "(owner_a.size + owner_b.size)"
     # Whatever else two users share is among the skipped movies of the one whose cut is lower.
-    candidates = (
+    candidates = materialize(
         overlap_sums(rarer, min_common, crowd=crowd)
         .where(_reaches("least(owner_a.size, owner_b.size)", sizes, threshold))
         .withColumn("walker", F.expr("if(owner_a.cut <= owner_b.cut, owner_a, owner_b)"))
         .where(_reaches("(n_common + walker.n_skipped)", sizes, threshold))
         .selectExpr("owner_a.user_id user_a", "owner_b.user_id user_b", "walker.user_id", f"{sizes} sizes", "n_common")
     )
+    also_shared = (
+        candidates.join(entries.where("band > cut").select(*PAIR), "user_id")
+        .withColumns({"user_id": F.expr("if(user_id = user_a, user_b, user_a)"), "n_common": F.lit(1)})
+        .join(pairs, PAIR, "left_semi")
+    )
     return (
-        candidates.join(entries.where("band > cut").select(*PAIR), "user_id", "left")
-        .withColumn("user_id", F.expr("if(user_id = user_a, user_b, user_a)"))
-        .join(entries.select(*PAIR, "band"), PAIR, "left")
+        candidates.unionByName(also_shared.drop("movie_id"))
         .groupBy("user_a", "user_b", "sizes")
-        .agg((F.max("n_common") + F.count("band")).alias("n_common"))
+        .agg(F.sum("n_common").alias("n_common"))
         .where(_reaches("n_common", "sizes", threshold))
         .selectExpr("user_a", "user_b", "n_common", "n_common / (sizes - n_common) AS jaccard")
     )

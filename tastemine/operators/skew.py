@@ -27,6 +27,11 @@ def per_key(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame
     return rows.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(*figures).drop("_hash")
 
 
+def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``. The key may be hot on both sides."""
+    return rows.join(per_key(others, [key], F.count("*")), key, "left_semi")
+
+
 def sorted_lists(rows: DataFrame, key: str, member: str, name: str) -> DataFrame:
     """``(key, name)`` with each key's distinct members as one ascending array.
 

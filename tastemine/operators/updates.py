@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tastemine.operators.overlap import shared_entries
 from tastemine.operators.ranking import top_k
 from tastemine.operators.ratings import PAIR, current_ratings, recency
+from tastemine.operators.skew import matching
 from tastemine.scratch import materialize
 
+# The delivery number that stands for the base ratings, below that of any real delivery.
+BASE_DELIVERY = -(2**63)
+
 
 def changed_ratings(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Of ``updates``, one per user and movie, those that are new or beat the ``stored`` rating, with ``outcome``."""
@@ -40,7 +44,7 @@ def rating_steps(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def means_after_deliveries(means: DataFrame, steps: DataFrame) -> DataFrame:
     """New rows ``(movie_id, delivery, n_ratings, stars, avg_rating)`` that carry the stored ``means`` forward."""
-    latest = top_k(means.join(steps, "movie_id", "left_semi"), ["movie_id"], [F.desc("delivery")], 1)
+    latest = top_k(matching(means, steps, "movie_id"), ["movie_id"], [F.desc("delivery")], 1)
     changes = steps.groupBy("movie_id", "delivery").agg(
         F.expr("count_if(previous IS NULL) AS more_ratings"),
         F.expr("sum(rating - coalesce(previous, 0)) AS more_stars"),
@@ -64,14 +68,13 @@ def changed_edges(ratings: DataFrame, updates: DataFrame, after: int | None, min
     ``delivery`` is the first at which the two share ``min_common`` movies, or null if they do in ``ratings`` alone.
     Only the movies of those users are joined.
     """
-    base = -(2**63)
-    events = ratings.select(*PAIR, F.lit(base).alias("since")).union(updates.select(*PAIR, "delivery"))
+    base = F.lit(BASE_DELIVERY)
+    events = ratings.select(*PAIR, base.alias("since")).union(updates.select(*PAIR, "delivery"))
     gains = materialize(events.groupBy(*PAIR).agg(F.min("since").alias("since")))
     is_news = F.col("since") > (base if after is None else after)
     active = materialize(gains.where(is_news).select("user_id", F.lit(True).alias("active")).distinct())
-    their_movies = gains.join(active, "user_id", "left_semi").select("movie_id").distinct()
     entries = (
-        gains.join(materialize(their_movies), "movie_id", "left_semi")
+        matching(gains, gains.join(active, "user_id", "left_semi"), "movie_id")
         .join(active, "user_id", "left")
         .selectExpr("struct(user_id, active) AS owner", "movie_id AS feature", "since AS value")
     )
@@ -87,5 +90,5 @@ def changed_edges(ratings: DataFrame, updates: DataFrame, after: int | None, min
         shared_since.withColumn("n_common", so_far)
         .where(F.col("n_common") >= min_common)
         .groupBy("src", "dst")
-        .agg(F.max("n_common").alias("n_common"), F.nullif(F.min("since"), F.lit(base)).cast("int").alias("delivery"))
+        .agg(F.max("n_common").alias("n_common"), F.nullif(F.min("since"), base).cast("int").alias("delivery"))
     )

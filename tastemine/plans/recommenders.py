@@ -14,11 +14,13 @@ from tastemine.operators import similarity
 from tastemine.operators.itemsets.rules import recommend_by_rules
 from tastemine.operators.ratings import current_ratings, rated_pairs, swap_sides, valid_ratings
 from tastemine.operators.recommend import evaluation, neighbors
-from tastemine.operators.recommend.factors import FactorModel, RatingMatrix
+from tastemine.operators.recommend.factors import FactorModel
 from tastemine.operators.recommend.holdout import Holdout, cold_start_pairs, split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
 from tastemine.operators.recommend.tastes import taste_clusters
+from tastemine.operators.recommend.training import RatingMatrix
 from tastemine.operators.recommend.tuning import search_parameters
+from tastemine.operators.skew import matching
 from tastemine.plans.itemsets import MIN_SUPPORT
 from tastemine.scratch import materialize
 from tastemine.session import concurrently
@@ -168,7 +170,7 @@ def folded_in_user_factors(spark: SparkSession, data_dir: str, output: str | Non
     folder = OutputFolder(spark, output)
     model = _stored_model(_current(spark, data_dir), folder)
     updates = valid_ratings(read_table(spark, data_dir, "rating_updates")).drop("delivery")
-    earlier = read_table(spark, data_dir, "ratings").join(updates.select("user_id").distinct(), "user_id", "left_semi")
+    earlier = matching(read_table(spark, data_dir, "ratings"), updates, "user_id")
     return folder.write_table("folded_in_users", model.fold_in(current_ratings(earlier.unionByName(updates))))
 
 

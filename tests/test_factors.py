@@ -8,10 +8,11 @@ import pytest
 
 from tastemine.operators.ratings import current_ratings
 from tastemine.operators.recommend.evaluation import ERROR_BUCKETS, accuracy
-from tastemine.operators.recommend.factors import FACTOR_SCHEMA, FactorModel, RatingMatrix
+from tastemine.operators.recommend.factors import FACTOR_SCHEMA, FactorModel
 from tastemine.operators.recommend.holdout import split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
 from tastemine.operators.recommend.tastes import taste_clusters
+from tastemine.operators.recommend.training import RatingMatrix
 from tastemine.operators.recommend.tuning import search_parameters
 from tastemine.plans import recommenders, recommenders_sql
 from tastemine.plans.common_sql import CURRENT
@@ -52,6 +53,20 @@ def test_a_planted_low_rank_matrix_is_recovered_without_looking_at_held_out_valu
     assert_rows(blinded.drop("actual"), honest.drop("actual"))
 
 
+def test_a_movie_with_too_many_ratings_for_one_block_is_fitted_by_joins(spark, caplog):
+    rng = np.random.default_rng(3)
+    stars = rng.uniform(0.5, 1.5, (60, 2)) @ rng.uniform(0.5, 1.5, (2, 40))
+    rows = [(user * 2**33, -movie * 2**35, float(stars[user, movie])) for user in range(60) for movie in range(40)]
+    holdout = split_ratings(table(spark, rows, RATING_SCHEMA), table(spark, rows[::7], RATING_SCHEMA))
+    with caplog.at_level("INFO", "tastemine"):
+        model = RatingMatrix(holdout.train, block_ratings=45).factorize()
+    assert "by joins" in caplog.text
+    assert model.predict(holdout.targets()).agg(*accuracy()).first().rmse < 0.1 * stars.std()
+    in_blocks = RatingMatrix(holdout.train).factorize().table
+    assert model.table.dtypes == in_blocks.dtypes
+    assert_rows(model.table.drop("factors"), in_blocks.drop("factors"))
+
+
 @pytest.mark.parametrize("shortlist", [3, 12, 1000])
 def test_retrieval_is_exact_for_any_shortlist(spark, shortlist):
     rng = np.random.default_rng(2)

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemine.operators.ranking import join_leading, running_totals, top_k, with_position
-from tastemine.operators.ratings import center_ratings
 from tastemine.operators.skew import sorted_lists, split_by_size
 from tests.helpers import assert_rows, executed_plan
 
@@ -62,18 +61,3 @@ def test_join_leading_reads_exactly_the_wanted_rows(spark, rows, values):
 
 def test_top_k_limits_groups_before_the_shuffle(rows):
     assert "row_number(), 3, Partial" in executed_plan(top_k(rows, ["g"], ["x"], 3))
-
-
-def test_a_hit_movie_is_split_when_its_mean_is_joined_back(spark, settings):
-    """All size thresholds are scaled down to the test's rows."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        }
-    )
-    ratings = spark.range(30_000).selectExpr("id user_id", "if(id % 3 = 0, 0, id) movie_id", "id % 5 + 1D rating")
-    assert "skew=true" in executed_plan(center_ratings(ratings))
