@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemine.jobs.inputs import job_inputs
 from tastemine.operators.graph.betweenness import CREDIT_RULES, cut_levels, directed_betweenness, edge_credit
-from tastemine.operators.graph.communities import PRUNE_ABOVE, cut_at_best_modularity, cut_until_modularity_falls
+from tastemine.operators.graph.communities import (
+    PRUNE_ABOVE,
+    cut_at_best_modularity,
+    cut_until_modularity_falls,
+    rescored_levels,
+)
 from tastemine.operators.graph.components import Graph
 from tastemine.operators.graph.edges import EDGE, co_rating_edges
 from tastemine.scratch import materialize
@@ -26,7 +31,8 @@ def edge_betweenness(
     Returns ``(src, dst, betweenness, line)``.
     """
     folder = OutputFolder(spark, output)
-    return _write_betweenness(folder, _read_credits(folder, ratings, credit), single_file)
+    _, credits = _read_graph(folder, ratings, credit)
+    return _write_betweenness(folder, credits, single_file)
 
 
 def community_detection(
@@ -37,26 +43,30 @@ def community_detection(
     credit: str = "equal",
     stop: str = "after-fall",
     prune_above: float = PRUNE_ABOVE,
+    rescore: int = 0,
     single_file: bool = False,
 ) -> DataFrame:
     """Cut the highest-betweenness edges until modularity falls and write each community like ``[1,2,3]``.
 
     ``stop`` is ``after-fall`` or ``before-fall`` to keep or to undo the first cut that lowers modularity, once the
     edges above ``prune_above`` are gone. With ``best``, each connected group is instead cut where its textbook
-    modularity is highest. The betweenness lines go to ``betweenness_output``, by default the same folder. Returns
+    modularity is highest. Betweenness is computed afresh after each of the first ``rescore`` cuts.
+
+    The uncut graph's betweenness lines go to ``betweenness_output``, by default the same folder. Returns
     ``(user_id, community_id)``.
     """
     if stop not in STOP_RULES:
         raise ValueError(f"stop must be one of {STOP_RULES}, got {stop!r}")
     folder = OutputFolder(spark, communities_output)
     betweenness_folder = OutputFolder(spark, betweenness_output or folder.root)
-    credits = _read_credits(folder, ratings, credit)
+    graph, credits = _read_graph(folder, ratings, credit)
     with Background(spark) as background:
         background.start(lambda: _write_betweenness(betweenness_folder, credits, single_file))
+        scored = rescored_levels(graph, rescore, credit) if rescore else cut_levels(credits, credit)
         if stop == "best":
-            communities = cut_at_best_modularity(cut_levels(credits, credit))
+            communities = cut_at_best_modularity(scored)
         else:
-            communities = cut_until_modularity_falls(cut_levels(credits, credit), prune_above, stop == "before-fall")
+            communities = cut_until_modularity_falls(scored, prune_above, undo_fall=stop == "before-fall")
         members = communities.selectExpr("vertex AS user_id", "community AS community_id")
         members = folder.write_table("communities", members)
         lines = community_lines(members, wrap=True)
@@ -64,12 +74,13 @@ def community_detection(
     return members
 
 
-def _read_credits(folder: OutputFolder, ratings: str, credit: str) -> DataFrame:
+def _read_graph(folder: OutputFolder, ratings: str, credit: str) -> tuple[Graph, DataFrame]:
+    """The co-rating graph of a rating file, and the credit along its edges."""
     if credit not in CREDIT_RULES:
         raise ValueError(f"credit must be one of {CREDIT_RULES}, got {credit!r}")
     with job_inputs(folder) as inputs:
         graph = Graph.of(co_rating_edges(inputs.records("ratings", ratings, RATINGS_CSV)))
-    return materialize(edge_credit(graph, credit))
+    return graph, materialize(edge_credit(graph, credit))
 
 
 def _write_betweenness(folder: OutputFolder, credits: DataFrame, single_file: bool) -> DataFrame:

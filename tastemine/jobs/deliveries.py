@@ -20,7 +20,6 @@ from tastemine.operators.updates import (
 )
 from tastemine.scratch import materialize, measure
 from tastemine.session import concurrently
-from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 
 
@@ -32,7 +31,7 @@ def merge_deliveries(ratings: DataFrame, updates: DataFrame, output: str | None
     """
     spark = ratings.sparkSession
     folder = OutputFolder(spark, output)
-    table = KeyedTable(spark, folder.path("current_ratings"), PAIR)
+    table = folder.keyed_table("current_ratings", PAIR)
     events = ratings.unionByName(updates, allowMissingColumns=True)
     winners, *_ = concurrently(
         spark,
@@ -50,10 +49,9 @@ def refresh_means(ratings: DataFrame, updates: DataFrame, output: str | None = N
     The table keeps each movie's mean after every delivery that touched it. Deliveries up to the highest stored one
     count as applied.
     """
-    spark = ratings.sparkSession
-    folder = OutputFolder(spark, output)
-    stored = KeyedTable(spark, folder.path("ratings_behind_means"), PAIR)
-    means = KeyedTable(spark, folder.path("movie_means"), ["delivery", "movie_id"])
+    folder = OutputFolder(ratings.sparkSession, output)
+    stored = folder.keyed_table("ratings_behind_means", PAIR)
+    means = folder.keyed_table("movie_means", ["delivery", "movie_id"])
     stored.start_with(lambda: current_ratings(ratings))
     means.start_with(lambda: _base_means(stored.read(0)))
 
@@ -77,7 +75,7 @@ def extend_graph(
     Rows are ``(src, dst, delivery, n_common)``; edges of the base ratings are stored with a null ``delivery``.
     """
     spark = ratings.sparkSession
-    graph = KeyedTable(spark, OutputFolder(spark, output).path("co_rating_graph"), EDGE)
+    graph = OutputFolder(spark, output).keyed_table("co_rating_graph", EDGE)
     applied = graph.read().agg(F.max("delivery")).first()[0] if graph.last_version() > 0 else None
     _, edges = concurrently(
         spark,

@@ -27,6 +27,7 @@ from tastemine.session import concurrently
 PRUNE_ABOVE = 6.185
 
 _EXACT = "decimal(38,0)"
+_TOP_LEVEL = 2**63 - 1
 
 
 def top_edges(scored: DataFrame) -> DataFrame:
@@ -110,16 +111,32 @@ def cut_and_rescore(edges: DataFrame, n_cuts: int, credit: str = "paths") -> Dat
 
     Every cut removes the top-scoring edges of every component. ``cut`` numbers the one that removed the edge.
     """
+    uncut = Graph.of(edges)
+    removed, left = _cut_repeatedly(uncut, n_cuts, credit)
+    fates = removed.unionByName(left.edges.select(*EDGE), allowMissingColumns=True)
+    return at_both_ends(fates, materialize(_with_community(uncut.vertices, left.vertices)), "community")
+
+
+def rescored_levels(graph: Graph, n_cuts: int, credit: str = "paths") -> DataFrame:
+    """A ``scored`` table whose highest levels are the cuts of ``cut_and_rescore``; the other edges are scored anew.
+
+    Either rule for stopping can then be applied. With enough cuts to remove every edge, this is the textbook order.
+    """
+    removed, left = _cut_repeatedly(graph, n_cuts, credit)
+    levels = removed.select(*EDGE, (_TOP_LEVEL - F.col("cut")).alias("level"))
+    return materialize(graph.edges.join(levels.union(score_edges(left, credit).select(*levels.columns)), EDGE))
+
+
+def _cut_repeatedly(graph: Graph, n_cuts: int, credit: str) -> tuple[DataFrame, Graph]:
+    """The removed edges as ``(src, dst, cut)``, and the graph that is left."""
     if n_cuts < 1:
         raise ValueError(f"n_cuts must be at least 1, got {n_cuts}")
-    graph = uncut = Graph.of(edges)
     removed = []
     for cut in range(1, n_cuts + 1):
         marked = _mark_highest(score_edges(graph, credit))
         removed.append(marked.where("is_highest").select(*EDGE, F.lit(cut).alias("cut")))
         graph = Graph.of(marked.where("NOT is_highest"))
-    fates = reduce(DataFrame.union, removed, graph.edges.select(*EDGE, F.lit(None).cast("int").alias("cut")))
-    return at_both_ends(fates, materialize(_with_community(uncut.vertices, graph.vertices)), "community")
+    return reduce(DataFrame.union, removed), graph
 
 
 def _remaining_graphs(scored: DataFrame, task_rows: int) -> DataFrame:

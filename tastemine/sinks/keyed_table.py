@@ -64,6 +64,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Write ``rows``, at most one per key, on top of ``version - 1``. Repeating the call changes nothing."""
+        last = self.last_version()
+        if version not in (last, last + 1):
+            raise ValueError(f"cannot write version {version} of {self.path}, which is at version {last}")
         if version > 0 and version % SNAPSHOT_EVERY == 0:
             rows = self._overlay(self.read(version - 1), rows)
         rows.write.mode("overwrite").parquet(self._folder(version))

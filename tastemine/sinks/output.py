@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tastemine.scratch import new_folder
+from tastemine.scratch import hadoop_path, new_folder
 from tastemine.session import task_count
+from tastemine.sinks.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -18,8 +19,8 @@ class OutputFolder:
     """Named results under one root.
 
     Each result has a subfolder of its own, which a rerun replaces whole and which is complete once it holds
-    ``_SUCCESS``. The root and anything else in it are never touched. Without a root, results go to a new
-    folder in the cluster's shared folder.
+    ``_SUCCESS``. The results are listed under ``_results``, and nothing else in the root is ever written over, even if
+    it has a result's name. Without a root, results go to a new folder in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -30,6 +31,11 @@ class OutputFolder:
         """Where the result ``name`` lies."""
         return f"{self.root}/{name}"
 
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """The result ``name`` as a table that is upserted into rather than replaced."""
+        self._claim(name)
+        return KeyedTable(self.spark, self.path(name), keys)
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
         self._replace(name, rows.write.format("parquet"))
@@ -65,6 +71,15 @@ class OutputFolder:
         self._replace(name, ordered.select(key, "line").write.format("text").partitionBy(key))
 
     def _replace(self, name: str, writer: DataFrameWriter) -> None:
+        self._claim(name.partition("/")[0])
         # A session set to dynamic overwrites would keep the subfolders of keys that are gone.
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path(name))
         log.info("wrote %s", self.path(name))
+
+    def _claim(self, name: str) -> None:
+        file_system, result = hadoop_path(self.spark, self.path(name))
+        _, entry = hadoop_path(self.spark, self.path(f"_results/{name}"))
+        if not file_system.exists(entry):
+            if file_system.exists(result):
+                raise FileExistsError(f"{self.path(name)} exists and is not the result of an earlier run")
+            file_system.createNewFile(entry)

@@ -24,9 +24,9 @@ def keep_frequent_pairs(
     of those baskets are counted again. Supports never fall, so no row is ever taken back.
     """
     folder = OutputFolder(events.sparkSession, output)
+    baskets = folder.keyed_table("basket_entries", _ENTRY)
 
     def changes(batch: DataFrame, number: int, _: KeyedTable) -> DataFrame:
-        baskets = KeyedTable(batch.sparkSession, folder.path("basket_entries"), _ENTRY)
         arrived = _earliest(batch.selectExpr("user_id AS basket_id", "movie_id AS item", "rated_at AS added_at"))
         baskets.upsert(_earliest(with_stored_rows(arrived, baskets, number)), number)
         entries = baskets.read(number)

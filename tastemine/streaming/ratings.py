@@ -57,7 +57,7 @@ def keep_daily_errors(
     much later. All distinct events are kept under ``distinct_events``, by batch, even if their time is beyond any date.
     """
     folder = OutputFolder(events.sparkSession, output)
-    means = KeyedTable(folder.spark, folder.path("user_means"), ["user_id"])
+    means = folder.keyed_table("user_means", ["user_id"])
     means.start_with(lambda: mean_ratings(current_ratings(history), "user_id"))
     error = F.col("rating") - F.col("mean_rating")
 

@@ -26,7 +26,7 @@ def keep_table(
 
     The stream ends once it has caught up, unless ``every`` gives an interval at which to keep looking for more.
     """
-    table = KeyedTable(folder.spark, folder.path(name), keys)
+    table = folder.keyed_table(name, keys)
 
     def upsert(batch: DataFrame, number: int) -> None:
         with scratch_scope():

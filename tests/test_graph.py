@@ -134,6 +134,17 @@ def test_cut_until_modularity_falls(spark, seed, prune_above, undo_fall, task_ro
     assert_rows(found, brute_force.cut_until_modularity_falls(level, highest, undo_fall).items())
 
 
+def test_rescored_cuts_come_first_and_the_rest_is_scored_anew(graph):
+    level, left = {}, EDGES
+    for cut in (1, 2):
+        removed = brute_force.highest_edges(brute_force.levels(left, by_paths=True))
+        level |= dict.fromkeys(removed, 10**18 - cut)
+        left = [edge for edge in left if edge not in removed]
+    expected = brute_force.cut_at_best_modularity(level | brute_force.levels(left, by_paths=True))
+    found = communities.cut_at_best_modularity(communities.rescored_levels(graph, n_cuts=2))
+    assert_rows(found.drop("component"), expected.items())
+
+
 @pytest.mark.parametrize("task_rows", [10**6, 8])
 def test_sweep_reports_every_level(spark, task_rows):
     rng = random.Random(8)

@@ -39,6 +39,24 @@ def test_branches_of_any_size_give_the_same_sets(spark, task_entries, crowd):
     assert_rows(frequent_itemsets(entries_of(spark, BASKETS), 4, task_entries, crowd), expected_rows(BASKETS, 4))
 
 
+@pytest.mark.parametrize(
+    ("task_entries", "max_candidates", "tries_chunks"), [(10**6, 10**5, True), (10**6, 3, True), (1500, 10**5, False)]
+)
+def test_a_high_support_gives_the_same_sets_by_chunks_or_not(
+    spark, monkeypatch, caplog, task_entries, max_candidates, tries_chunks
+):
+    monkeypatch.setattr("tastemine.operators.itemsets.mining._MAX_CANDIDATES", max_candidates)
+    expected = [(items, size, 20 * support) for items, size, support in expected_rows(BASKETS, 10)]
+    assert any(support == 200 for *_, support in expected)
+    with caplog.at_level("INFO", "tastemine"):
+        assert_rows(frequent_itemsets(entries_of(spark, BASKETS * 20), 200, task_entries), expected)
+    assert ("4 chunks of baskets" in caplog.text) == tries_chunks
+
+
+def test_a_support_that_nothing_reaches_gives_no_sets(spark):
+    assert_rows(frequent_itemsets(entries_of(spark, BASKETS), 500), [])
+
+
 def test_a_basket_with_every_item_is_not_expanded(spark):
     """Basket -1 holds all 60,000 items, which would be 1.8 billion pairs."""
     entries = spark.range(60_000).selectExpr("explode(array(-1, id div 3, -2 - id div 3)) AS basket_id", "id AS item")

@@ -99,8 +99,9 @@ def test_community_detection_writes_to_two_folders(run):
     assert scores == [f"({a},{b},1.0)" for a in "123" for b in "123" if a != b]
 
 
-def test_the_best_modularity_leaves_a_triangle_whole(run):
-    out = run("community-detection ratings.csv out out --credit paths --stop best")
+@pytest.mark.parametrize("rescore", [0, 1])
+def test_the_best_modularity_leaves_a_triangle_whole(run, rescore):
+    out = run(f"community-detection ratings.csv out out --credit paths --stop best --rescore {rescore}")
     assert text_lines(out / "communities.txt") == ["[1,2,3]"]
 
 

@@ -12,7 +12,7 @@ from tastemine.session import Background
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import community_lines, itemset_lines
-from tests.helpers import assert_rows, table, text_lines
+from tests.helpers import assert_rows, table, text_lines, write_text
 
 
 def location(stored):
@@ -75,6 +75,14 @@ def test_a_rerun_drops_the_files_of_keys_that_are_gone(spark, settings, tmp_path
     assert [folder.name for folder in (tmp_path / "out").glob("key=*")] == ["key=0"]
 
 
+def test_a_folder_that_is_no_result_is_never_written_over(spark, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    kept = Path(write_text(tmp_path / "ratings" / "raw", ["not the job's"]))
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, tmp_path).write_table("ratings", spark.range(1))
+    assert kept.exists()
+
+
 def test_a_failure_in_the_background_fails_the_block(spark):
     with pytest.raises(ZeroDivisionError), Background(spark) as background:
         background.start(lambda: 1 / spark.range(0).count())
@@ -89,6 +97,9 @@ def test_a_keyed_table_holds_the_latest_row_of_each_key_across_snapshots(spark,
         expected.update(changes)
         assert_rows(stored.read(), expected.items())
     assert_rows(stored.read(0), [(0, 0), (10, 0)])
+    assert_rows(stored.read(wanted=table(spark, [(1,), (12,), (99,)], "key int")), [(1, 5), (12, 2)])
+    with pytest.raises(ValueError, match="version"):
+        stored.upsert(stored.read(), 0)
 
 
 def test_a_write_that_fails_leaves_a_keyed_table_as_it_was(spark, tmp_path):
