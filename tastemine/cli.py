@@ -39,7 +39,13 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
         name = job.__name__.replace("_", "-")
-        _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_arguments(command, job)
     return parser
 
 

@@ -17,7 +17,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.functions.vectors import add_up
 from tastemine.operators.ranking import top_k
 from tastemine.operators.skew import per_key
 from tastemine.operators.subsets import into_tiles, tile_keys
@@ -41,15 +40,16 @@ def overlap_sums(
     A measure maps the two owners' values of one feature to a number, which is summed over all shared features.
     """
     met, n_held = _meetings(entries, min_common, crowd)
-    slots = _slots(n_held)
+    terms = {"n_common": lambda a, b: F.lit(1), **(measures or {})}
+    held = [(a, b) for _, a, b in _slots(n_held)]
 
     def total(term: Measure) -> Column:
         joined = F.sum(term(F.col("value_a"), F.col("value_b")))
-        if not slots:
-            return joined
-        return joined + F.max(add_up(F.when(b.isNotNull(), term(a, b)).otherwise(0) for _, a, b in slots))
+        # All meetings of a pair carry the same held values. They or their sums are shuffled, whichever are fewer.
+        if 2 * n_held < len(terms):
+            return joined + _sum_over_shared(term, [(F.max(a), F.max(b)) for a, b in held])
+        return joined + F.max(_sum_over_shared(term, held))
 
-    terms = {"n_common": lambda a, b: F.lit(1), **(measures or {})}
     sums = met.groupBy("owner_a", "owner_b").agg(*(total(term).alias(name) for name, term in terms.items()))
     return sums.where(F.col("n_common") >= min_common)
 
@@ -147,6 +147,10 @@ def _slots(n_held: int) -> list[tuple[Column, Column, Column]]:
     return [(key, F.try_element_at("held_a", key), F.try_element_at("held_b", key)) for key in features]
 
 
+def _sum_over_shared(term: Measure, held: list[tuple[Column, Column]]) -> Column:
+    return sum((F.when(b.isNotNull(), term(a, b)).otherwise(0) for a, b in held), F.lit(0))
+
+
 def _side(rows: DataFrame, keys: list[str], suffix: str) -> DataFrame:
     return rows.select(*keys, *(F.col(column).alias(f"{column}_{suffix}") for column in _SIDE_COLUMNS))
 

@@ -19,6 +19,8 @@ from tastemine.operators.recommend.training import RatingMatrix
 from tastemine.scratch import materialize
 from tastemine.session import concurrently
 
+_ENTITY = ["side", "entity_id"]
+
 
 def search_parameters(holdout: Holdout, ranks: Sequence[int], regularizations: Sequence[float]) -> DataFrame:
     """``(factor_rank, regularization, n, train_rmse, test_rmse, baseline_rmse, best)`` for every combination.
@@ -28,7 +30,7 @@ def search_parameters(holdout: Holdout, ranks: Sequence[int], regularizations: S
     the lower regularization.
     """
     settings = list(product(ranks, regularizations))
-    matrix = RatingMatrix(holdout.train)
+    matrix = RatingMatrix(holdout.train, concurrent_fits=len(settings))
     models = concurrently(holdout.train.sparkSession, *(partial(matrix.factorize, *setting) for setting in settings))
     trained_on = holdout.train.selectExpr(*PAIR, "rating AS actual", "NULL AS user_mean", "false AS held_out")
     held_out = holdout.targets().where("actual IS NOT NULL").selectExpr(*PAIR, "actual", "user_mean", "true")
@@ -58,14 +60,12 @@ def _score_with_each(pairs: DataFrame, models: Sequence[FactorModel]) -> DataFra
     Their factors are padded with zeros and strung together, so the pairs are joined once per side.
     """
     width = max(model.rank for model in models)
-    padded = (
-        model.table.withColumn("trial", F.lit(trial)).withColumn(
-            "factors", F.expr(f"concat(factors, array_repeat(0F, {width - model.rank}))")
-        )
+    tables = (
+        model.table.selectExpr(*_ENTITY, f"concat(factors, array_repeat(0F, {width - model.rank})) AS trial_{trial}")
         for trial, model in enumerate(models)
     )
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("trial", "factors")))["factors"])
-    strung = reduce(DataFrame.union, padded).groupBy("side", "entity_id").agg(in_order.alias("factors"))
+    side_by_side = reduce(partial(DataFrame.join, on=_ENTITY), tables)
+    strung = side_by_side.select(*_ENTITY, F.concat(*side_by_side.drop(*_ENTITY).columns).alias("factors"))
     joined = FactorModel(materialize(strung), width * len(models)).with_factors(pairs)
     user, movie = (
         [F.expr(f"double({side}_factors[trial * {width} + {axis}])") for axis in range(width)]
