@@ -23,7 +23,7 @@ _FIRST_PAGE = 32
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle too, so a hot group sends at most ``k`` rows from each task.
+    Spark applies a limit of up to 1,000 before the shuffle too, so a hot group sends at most ``k`` rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)

@@ -16,37 +16,57 @@ MEASURES = measure_names(4)
 
 
 def hierarchical_clustering_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Three clusters for each file of labelled points, named by their first label and checked against the labels."""
+    """Three clusters for each file of labelled points, named by their first label and checked against the labels.
+
+    Labels play no part in the merging. A point is ``misassigned`` if its label is not its cluster's name.
+    """
     members = hierarchical_clustering(spark, table_path(data_dir, "specimens_csv"), 3, output).members
     return members.select("line_id", "file_id", "label", "cluster_id", "cluster_name", "misassigned")
 
 
 def cluster_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The text report of each point file's four clusters, line by line."""
+    """The text report of each point file's four clusters, line by line.
+
+    Each cluster gives its name, its members as they were written, and its size. The last line counts the wrongly
+    assigned points.
+    """
     return hierarchical_clustering(spark, table_path(data_dir, "specimens_csv"), 4, output).report
 
 
 def label_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and the radius of each label's specimens."""
+    """The mean and the radius of each label's specimens.
+
+    The radius is the distance of the farthest specimen from the mean. Labels are taken as written, so misspellings show
+    up as small groups.
+    """
     spreads = centroids.group_spreads(_specimens(spark, data_dir), MEASURES, "label")
     return spreads.toDF("label", "n", "c0", "c1", "c2", "c3", "radius")
 
 
 def closest_centroid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten closest pairs among the centroids of each site's labelled groups, which would be merged next."""
+    """The ten closest pairs among the centroids of each site's labelled groups, which would be merged next.
+
+    Pairs within and across sites both count. A group is named by its lowest ``point_id``.
+    """
     labelled = _specimens(spark, data_dir).where("label IS NOT NULL")
     centers = materialize(centroids.centroids(labelled, MEASURES, ["site_id", "label"]))
     return proximity.closest_pairs(centers, MEASURES, 10).toDF("rank", "cluster_a", "cluster_b", "distance")
 
 
 def nearest_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each specimen's nearest other specimen, at any site."""
+    """Each specimen's nearest other specimen, at any site.
+
+    An equal point is a neighbour at distance 0, so this exposes copies as well as outliers.
+    """
     nearest = proximity.nearest_neighbors(_specimens(spark, data_dir), MEASURES)
     return nearest.toDF("point_id", "neighbor_id", "distance")
 
 
 def nearest_centroid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The species whose centroid is nearest to each specimen, to fill in missing labels and expose wrong ones."""
+    """The species whose centroid is nearest to each specimen, to fill in missing labels and expose wrong ones.
+
+    Labels are lower-cased and trimmed first. ``agrees`` is null for a specimen without one.
+    """
     tidied = _specimens(spark, data_dir).withColumn("label", F.nullif(F.trim(F.lower("label")), F.lit("")))
     return centroids.nearest_label(tidied, MEASURES).selectExpr(
         "id AS point_id", "nearest_label", "distance", "nearest_label = label AS agrees"
@@ -54,7 +74,10 @@ def nearest_centroid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every site's whole tree of merges, which can be cut at any number of clusters."""
+    """Every site's whole tree of merges, which can be cut at any number of clusters.
+
+    Each step joins the two clusters with the nearest centroids. A cluster is named by its lowest ``point_id``.
+    """
     history = linkage.merge_history(_by_site(spark, data_dir), MEASURES)
     return history.selectExpr("group AS site_id", "step", "cluster_a", "cluster_b", "distance", "n_points")
 
@@ -65,18 +88,29 @@ def site_cluster_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wrongly assigned specimens and the spread with one to six clusters per site."""
+    """The wrongly assigned specimens and the spread with one to six clusters per site.
+
+    Both are summed over all sites. Where they stop falling is a good number of clusters.
+    """
     return naming.sweep_cluster_counts(_by_site(spark, data_dir), MEASURES, max_k=6)
 
 
 def grid_linkage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four clusters of the whole collection, merged from the cells of the unit grid."""
+    """Four clusters of the whole collection, merged from the cells of the unit grid.
+
+    Starting from cells rather than points keeps the merging small however many specimens there are. Every specimen
+    still weighs the same.
+    """
     clustered = leaves.merge_leaves(leaves.grid_leaves(_specimens(spark, data_dir), MEASURES), MEASURES, 4)
     return clustered.selectExpr("id AS point_id", "cluster_id", "n_points")
 
 
 def specimen_leaf_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store at most 50 compact leaves that stand for the collection, and return each specimen's leaf."""
+    """Store at most 50 compact leaves that stand for the collection, and return each specimen's leaf.
+
+    Leaves are learned by k-means and named by their lowest ``point_id``. ``distance`` is from the specimen to its
+    leaf's mean.
+    """
     placed = leaves.learned_leaves(_specimens(spark, data_dir).select("id", *MEASURES), MEASURES, max_leaves=50)
     stored = OutputFolder(spark, output).write_table("leaves", centroids.centroids(placed, MEASURES, ["leaf"]))
     return centroids.with_centroid(placed, stored, MEASURES, ["leaf"]).selectExpr(
@@ -85,7 +119,10 @@ def specimen_leaf_summaries(spark: SparkSession, data_dir: str, output: str | No
 
 
 def approximate_linkage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four centroid-linkage clusters of the whole collection, approximated from a fine grid."""
+    """The four centroid-linkage clusters of the whole collection, approximated from a fine grid.
+
+    It takes a few scans at any size. A collection of up to about 3,000 distinct points is merged exactly.
+    """
     return leaves.approximate_clusters(_specimens(spark, data_dir), MEASURES, 4).toDF("point_id", "cluster_id")
 
 

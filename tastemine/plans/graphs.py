@@ -17,17 +17,28 @@ from tastemine.sources.tables import read_table, table_path
 
 
 def edge_betweenness_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """How much each edge acts as a bridge in each direction, from the raw lines to a sorted file."""
+    """How much each edge acts as a bridge in each direction, from the raw lines to a sorted file.
+
+    From every root, each vertex passes its credit in equal shares to its neighbours nearer the root, so the two
+    directions may differ.
+    """
     return edge_betweenness(spark, table_path(data_dir, "ratings_csv"), output)
 
 
 def community_detection_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The communities left when bridges are cut until modularity falls, from the raw lines to a report."""
+    """The communities left when bridges are cut until modularity falls, from the raw lines to a report.
+
+    Betweenness is computed once. Edges above 6.185 go first, then the others from the highest down. Users who lose all
+    edges stand alone.
+    """
     return community_detection(spark, table_path(data_dir, "ratings_csv"), output)
 
 
 def co_rating_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the edges, each with its number of shared movies."""
+    """Store the edges, each with its number of shared movies.
+
+    Any rating counts, even a missing one, and a movie counts once however often it was rated.
+    """
     return OutputFolder(spark, output).write_table("edges", _edges(spark, data_dir))
 
 
@@ -37,7 +48,10 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's connected group, named by its lowest user, and that group's size."""
+    """Each user's connected group, named by its lowest user, and that group's size.
+
+    Users without an edge are not in the graph and get no row.
+    """
     graph = _graph(spark, data_dir)
     return graph.vertices.join(graph.sizes(), "component").selectExpr(
         "vertex AS user_id", "component AS community_id", "n_members"
@@ -53,20 +67,30 @@ def community_report(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def community_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each connected group's size, mean rating and most rated genre."""
+    """Each connected group's size, mean rating and most rated genre.
+
+    All valid ratings by the group's members count, repeats included.
+    """
     ratings = valid_ratings(read_table(spark, data_dir, "ratings"))
     return group_profiles(_members(spark, data_dir), ratings, read_table(spark, data_dir, "movies"), "community_id")
 
 
 def shortest_path_dag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All shortest paths from each connected group's best-connected user, edge by edge."""
+    """All shortest paths from each connected group's best-connected user, edge by edge.
+
+    An edge is listed if it leads one step farther from that user. ``n_parents`` counts the edges that reach its far end
+    that way.
+    """
     graph = _graph(spark, data_dir)
     on_paths = paths.shortest_path_arcs(graph, paths.hubs(graph))
     return on_paths.toDF("root_id", "parent_id", "child_id", "depth", "n_parents")
 
 
 def vertex_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user, how many others lie at each distance."""
+    """For each user, how many others lie at each distance.
+
+    It shows how central each user is and how stretched out their group is.
+    """
     return paths.distance_profile(_graph(spark, data_dir)).toDF("user_id", "depth", "n_users")
 
 
@@ -83,18 +107,29 @@ def user_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Textbook betweenness estimated from at most 64 roots per connected group."""
+    """Textbook betweenness estimated from at most 64 roots per connected group.
+
+    The estimate is unbiased, and exact for groups of up to 64 users. Its cost grows with the edges alone, so it suits a
+    giant group.
+    """
     return betweenness.estimate_betweenness(_graph(spark, data_dir), max_roots=64)
 
 
 def top_bridge_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges that would be cut first in each connected group."""
+    """The edges that would be cut first in each connected group.
+
+    These are all edges tied at the group's highest equal-share betweenness. ``overall_top`` marks the highest of the
+    whole graph.
+    """
     scored = betweenness.score_edges(_graph(spark, data_dir))
     return communities.top_edges(scored).withColumnRenamed("component", "community_id")
 
 
 def components_after_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups and degrees that are left when all high-betweenness edges are cut at once."""
+    """The groups and degrees that are left when all high-betweenness edges are cut at once.
+
+    An edge is cut if its equal-share betweenness is above 6.185. Users who lose all edges stand alone.
+    """
     left = communities.cut_above(betweenness.score_edges(_graph(spark, data_dir)))
     return left.toDF("user_id", "community_id", "degree_before", "degree_after")
 
@@ -105,18 +140,28 @@ def cut_modularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each connected group split at the betweenness threshold with the best textbook modularity."""
+    """Each connected group split at the betweenness threshold with the best textbook modularity.
+
+    Every threshold is tried, and so is cutting nothing. Ties go to the fewest cut edges.
+    """
     best = communities.cut_at_best_modularity(betweenness.score_edges(_graph(spark, data_dir), "paths"))
     return best.toDF("user_id", "component_id", "community_id")
 
 
 def recomputed_cut_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each edge in three cuts, with betweenness computed afresh before each."""
+    """What becomes of each edge in three cuts, with betweenness computed afresh before each.
+
+    Each cut removes the top edges of every group of that moment. ``cut_round`` is null for the edges that stay.
+    """
     return communities.cut_and_rescore(_edges(spark, data_dir), n_cuts=3).withColumnRenamed("cut", "cut_round")
 
 
 def partition_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well connected groups, gender, age and occupation each divide the graph."""
+    """How well connected groups, gender, age and occupation each divide the graph.
+
+    A modularity near 0 means that the groups hold no more edges than chance would give them. Users without a value form
+    one more group.
+    """
     graph = _graph(spark, data_dir)
     viewers = read_table(spark, data_dir, "viewers").withColumnRenamed("user_id", "vertex")
     membership = graph.vertices.drop("degree").join(viewers, "vertex", "left")

@@ -28,22 +28,36 @@ _LAYOUTS = {
 
 
 def load_ratings_dat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the ``::`` rating lines and account for each of them as ok, blank or malformed."""
+    """Load the ``::`` rating lines and account for each of them as ok, blank or malformed.
+
+    The ok lines are stored as a typed table and the malformed ones are quarantined. The fields of other lines are null
+    in the result.
+    """
     return loads.load_ratings(spark, table_path(data_dir, "ratings_dat"), output)
 
 
 def load_users_dat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the ``::`` user lines into one row per user."""
+    """Load the ``::`` user lines into one row per user.
+
+    A user's last well-formed line counts, and ``n_lines`` tells how many there were. An unreadable age or occupation
+    becomes null.
+    """
     return loads.load_users(spark, table_path(data_dir, "users_dat"), output)
 
 
 def load_movies_dat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the ``::`` movie lines into a catalogue with title, year and genres."""
+    """Load the ``::`` movie lines into a catalogue with title, year and genres.
+
+    A movie's last well-formed line counts. A closing ``(1999)`` is moved from the title into ``release_year``.
+    """
     return loads.load_movies(spark, table_path(data_dir, "movies_dat"), output)
 
 
 def load_headered_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the comma-separated ratings and test pairs, and account for each line of both."""
+    """Load the comma-separated ratings and test pairs, and account for each line of both.
+
+    A file's first line is its header, and is recognized wherever it recurs, as it does in concatenated exports.
+    """
     sources = ("ratings_csv", "test_pairs_csv")
     loaded = loads.load_holdout_files(spark, *(table_path(data_dir, source) for source in sources), output)
     ratings, pairs = (lines.select(F.lit(source).alias("source"), "*") for source, lines in zip(sources, loaded))
@@ -51,7 +65,10 @@ def load_headered_csv(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def load_specimens_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all files of labelled points into one table."""
+    """Load all files of labelled points into one table.
+
+    Equal points stay separate rows. Lines that lack a label or one of the four numbers are quarantined.
+    """
     return loads.load_points(spark, table_path(data_dir, "specimens_csv"), output)
 
 
@@ -66,12 +83,19 @@ def raw_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count invalid, repeated and unmatched ratings, and users with fewer than 20 movies."""
+    """Count invalid, repeated and unmatched ratings, and users with fewer than 20 movies.
+
+    The other analyses pass over such rows quietly, so this shows how much they leave out. A row may count in several
+    checks.
+    """
     return audit_ratings(*(read_table(spark, data_dir, name) for name in ("ratings", "viewers", "movies")))
 
 
 def enriched_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every valid rating with its user's and its movie's attributes, for cohort analysis."""
+    """Store every valid rating with its user's and its movie's attributes, for cohort analysis.
+
+    Repeated ratings stay repeated. Those whose user or movie is unknown are left out.
+    """
     joined = (
         valid_ratings(read_table(spark, data_dir, "ratings"))
         .join(read_table(spark, data_dir, "viewers"), "user_id")
@@ -84,7 +108,10 @@ def enriched_ratings(spark: SparkSession, data_dir: str, output: str | None = No
 def sorted_ratings_export(
     spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Export the current ratings as text by movie, falling rating and user, and return each row's position."""
+    """Export the current ratings as text by movie, falling rating and user, and return each row's position.
+
+    Read in name order, the written parts give the rows by ``row_no``. ``single_file`` writes one part instead.
+    """
     ratings = current_ratings(read_table(spark, data_dir, "ratings")).select("movie_id", "rating", "user_id")
     numbered = with_position(ratings, ["movie_id", F.desc("rating"), "user_id"], name="row_no")
     line = comma_line(*ratings.columns)

@@ -24,13 +24,21 @@ _MOVIE_PAIR = {"item_a": "movie_a", "item_b": "movie_b"}
 
 
 def frequent_movie_sets_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All sets of movies that at least 8 male users rated, from the raw lines to a report."""
+    """All sets of movies that at least 8 male users rated, from the raw lines to a report.
+
+    Each male user is a basket of the movies they rated. Sets of every size are listed, each with its exact number of
+    baskets.
+    """
     found = frequent_sets(spark, 1, table_path(data_dir, "ratings_dat"), table_path(data_dir, "users_dat"), 8, output)
     return found.withColumnRenamed("items", "movie_ids")
 
 
 def frequent_viewer_sets_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All sets of female users with at least 5 movies in common, from the raw lines to a report."""
+    """All sets of female users with at least 5 movies in common, from the raw lines to a report.
+
+    Each movie is a basket of its female raters, so a set's ``support`` is the number of movies that all its users
+    rated.
+    """
     found = frequent_sets(spark, 2, table_path(data_dir, "ratings_dat"), table_path(data_dir, "users_dat"), 5, output)
     return found.withColumnRenamed("items", "user_ids")
 
@@ -45,36 +53,55 @@ def itemset_report(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that each male user rated."""
+    """The movies that each male user rated.
+
+    These are the baskets in which frequent movie sets are found, each as one ascending list without repeats.
+    """
     entries = _ratings_by(spark, data_dir, "M").selectExpr("user_id AS basket_id", "movie_id AS item")
     return baskets.as_arrays(entries).toDF("user_id", "movie_ids", "n_movies")
 
 
 def movie_rater_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The female users who rated each movie."""
+    """The female users who rated each movie.
+
+    These are the baskets in which frequent sets of users are found, each as one ascending list without repeats.
+    """
     entries = _ratings_by(spark, data_dir, "F").selectExpr("movie_id AS basket_id", "user_id AS item")
     return baskets.as_arrays(entries).toDF("movie_id", "user_ids", "n_users")
 
 
 def trimmed_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basket entries of frequent movies, with each movie's support and each trimmed basket's size."""
+    """The basket entries of frequent movies, with each movie's support and each trimmed basket's size.
+
+    A movie is frequent from 12 users on. No other movie can be in a frequent set, so this is all that mining needs.
+    """
     trimmed = baskets.with_basket_size(baskets.trim(_entries(spark, data_dir), MIN_SUPPORT), "n_kept")
     return trimmed.selectExpr("basket_id AS user_id", "item AS movie_id", "support", "n_kept")
 
 
 def movie_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every two movies that share a user, how many users rated both."""
+    """For every two movies that share a user, how many users rated both.
+
+    There is no threshold, so the result grows with the square of the longest basket.
+    """
     return candidates.pair_supports(_entries(spark, data_dir)).withColumnsRenamed(_MOVIE_PAIR)
 
 
 def favorite_movie_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every three movies among those that a user currently gives five stars."""
+    """Every three movies among those that a user currently gives five stars.
+
+    The result grows with the cube of a user's number of favourites.
+    """
     favorites = current_ratings(read_table(spark, data_dir, "ratings")).where(F.col("rating") == HIGHEST_RATING)
     return k_subsets(materialize(favorites), "user_id", "movie_id", ["movie_a", "movie_b", "movie_c"])
 
 
 def chunk_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie pairs that are frequent in one of 10 chunks of users, and whether they reach 25 users overall."""
+    """The movie pairs that are frequent in one of 10 chunks of users, and whether they reach 25 users overall.
+
+    Users are chunked by their id modulo 10, and 2 baskets of one chunk make a pair a candidate. No pair with 25 users
+    can be missed.
+    """
     return candidates.chunk_candidates(_entries(spark, data_dir), min_support=25).withColumnsRenamed(_MOVIE_PAIR)
 
 
@@ -85,7 +112,11 @@ def chunk_candidate_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_triple_supports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie triples whose three pairs are all frequent, each with its exact support."""
+    """The movie triples whose three pairs are all frequent, each with its exact support.
+
+    A set is frequent from 12 users on. No other triple can be, and a candidate that nobody rated whole stays in with a
+    support of 0.
+    """
     entries = _entries(spark, data_dir)
     pairs = candidates.pair_supports(entries, MIN_SUPPORT).selectExpr("array(item_a, item_b) AS items")
     counted = candidates.count_candidates(entries, materialize(candidates.extend_candidates(materialize(pairs))))
@@ -94,27 +125,41 @@ def candidate_triple_supports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed frequent movie sets, from which all others follow, with the maximal ones marked."""
+    """The closed frequent movie sets, from which all others follow, with the maximal ones marked.
+
+    A set is frequent from 12 users on, closed if every further movie would cost it users, and maximal if it would then
+    no longer be frequent.
+    """
     itemsets = mining.frequent_itemsets(baskets.movies_by_user(read_table(spark, data_dir, "ratings")), MIN_SUPPORT)
     return rules.closed_itemsets(materialize(itemsets)).withColumnRenamed("items", "movie_ids")
 
 
 def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of genres that at least a quarter of the users have all watched."""
+    """The sets of genres that at least a quarter of the users have all watched.
+
+    A user's basket holds the genres of all movies they rated. Users without any genre do not count towards the share.
+    """
     watched = with_each_genre(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
     entries = watched.selectExpr("user_id AS basket_id", "genre AS item").distinct()
     return mining.common_itemsets(entries, Fraction(1, 4)).withColumnRenamed("items", "genre_set")
 
 
 def movie_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules "who rated these also rated that" over frequent sets, with a confidence of at least 60%."""
+    """Rules "who rated these also rated that" over frequent sets, with a confidence of at least 60%.
+
+    A rule needs 12 users who rated all of its movies. A ``lift`` near 1 means that the consequent is merely popular.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     itemsets = materialize(mining.frequent_itemsets(baskets.movies_by_user(ratings), MIN_SUPPORT))
     return rules.association_rules(itemsets, ratings.select("user_id").distinct().count(), Fraction(3, 5))
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five unseen movies for each user from frequent pairs, each with the movie that led to it."""
+    """Up to five unseen movies for each user from frequent pairs, each with the movie that led to it.
+
+    A pair with at least 12 users leads from either movie to the other. A movie ranks by the most confident rule that
+    reaches it from the user's basket.
+    """
     best = rules.recommend_by_rules(_entries(spark, data_dir), MIN_SUPPORT, k=5)
     return best.withColumnsRenamed({"basket_id": "user_id", "item": "movie_id"})
 

@@ -31,17 +31,29 @@ from tastemine.sources.tables import read_table, table_path
 
 
 def factor_recommender_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Matrix-factorization predictions for the test pairs, from the raw lines to a file and an error report."""
+    """Matrix-factorization predictions for the test pairs, from the raw lines to a file and an error report.
+
+    The test pairs are held out of the training. An untrained movie falls back to the user's mean, and a user without
+    training ratings gets no row.
+    """
     return factor_recommender(spark, *_raw_paths(data_dir), output)
 
 
 def neighbor_recommender_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """User-neighbour predictions for the test pairs, from the raw lines to a file and an error report."""
+    """User-neighbour predictions for the test pairs, from the raw lines to a file and an error report.
+
+    A prediction is the user's mean, shifted by how the four most similar raters of the movie departed from theirs.
+    Without such raters it is the mean alone.
+    """
     return neighbor_recommender(spark, *_raw_paths(data_dir), output).drop("user_mean")
 
 
 def neighbor_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbour recommender's errors in five buckets, by signed and by absolute error."""
+    """The neighbour recommender's errors in five buckets, by signed and by absolute error.
+
+    The error is the actual rating minus the prediction, so by signed error every over-prediction is in the first
+    bucket.
+    """
     return evaluation.error_histogram(neighbors.predict_from_neighbors(_raw_holdout(spark, data_dir)))
 
 
@@ -52,12 +64,18 @@ def factor_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbour recommender's held-out error for 1 to 16 neighbours and both denominators."""
+    """The neighbour recommender's held-out error for 1 to 16 neighbours and both denominators.
+
+    All ten settings are judged on the same pairs. ``n_fallback`` counts those predicted by the user's mean alone.
+    """
     return neighbors.sweep_neighbor_counts(_raw_holdout(spark, data_dir), [1, 2, 4, 8, 16])
 
 
 def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both recommenders' errors on the same pairs, for users with fewer and with more than 20 ratings."""
+    """Both recommenders' errors on the same pairs, for users with few and with many ratings.
+
+    Users are ``heavy`` from 20 training ratings on. The error of always predicting the user's mean is the bar to beat.
+    """
     holdout = _raw_holdout(spark, data_dir)
     factor, neighbor = concurrently(
         spark,
@@ -68,7 +86,11 @@ def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the training ratings and the held-out ratings, and return the former."""
+    """Store the training ratings and the held-out ratings, and return the former.
+
+    Together they are the current ratings. A test pair is taken out whole, so none of its older ratings leaks into the
+    training.
+    """
     holdout, folder = _holdout(spark, data_dir), OutputFolder(spark, output)
     train, _ = concurrently(
         spark,
@@ -79,67 +101,113 @@ def holdout_training_set(spark: SparkSession, data_dir: str, output: str | None
 
 
 def cold_start_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test rows that no trained model can score, with what is missing and the fallback, if any."""
+    """The test rows that no trained model can score, with what is missing and the fallback, if any.
+
+    ``missing`` is ``user``, ``movie`` or ``both``, and ``fallback`` is the user's training mean. Repeated test rows
+    stay repeated.
+    """
     return cold_start_pairs(_holdout(spark, data_dir).train, read_table(spark, data_dir, "test_pairs"))
 
 
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out error of plain means, which a recommender has to beat."""
+    """The held-out error of plain means, which a recommender has to beat.
+
+    The methods predict the user's, the movie's and the overall training mean. ``n`` counts the ratings for which that
+    mean exists.
+    """
     return evaluation.baseline_errors(_holdout(spark, data_dir))
 
 
 def user_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of users with at least two movies in common, with those movies."""
+    """All pairs of users with at least two movies in common, with those movies.
+
+    Any rating counts, even a missing one. ``n_only_a`` and ``n_only_b`` count the movies that just one of the two
+    rated.
+    """
     return similarity.basket_overlaps(materialize(rated_pairs(read_table(spark, data_dir, "ratings"))))
 
 
 def approximate_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of users who share at least three movies and at least half of all that either rated."""
+    """The pairs of users who share at least three movies and at least half of all that either rated.
+
+    Only each user's rarer movies are joined, which spares most of the full overlap table. The search still misses no
+    pair.
+    """
     return similarity.jaccard_pairs(materialize(rated_pairs(read_table(spark, data_dir, "ratings"))))
 
 
 def user_pearson_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the similarity of users' training ratings."""
+    """Store the similarity of users' training ratings.
+
+    A weight is the correlation over the two or more movies that both rated. There is none if either gave all of those
+    the same rating.
+    """
     weights = similarity.pearson_weights(_holdout(spark, data_dir).train)
     return OutputFolder(spark, output).write_table("user_weights", _with_published_weight(weights))
 
 
 def movie_pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which movies are rated alike by the users who saw both."""
+    """Which movies are rated alike by the users who saw both.
+
+    A weight is the correlation of the current ratings of two or more shared raters. There is none if either movie got
+    the same rating from all of them.
+    """
     return _with_published_weight(similarity.pearson_weights(_current(spark, data_dir), of="movie"))
 
 
 def ranked_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All neighbours of every user, from most to least similar."""
+    """All neighbours of every user, from most to least similar.
+
+    The weights are those of ``user_pearson_weights``, in both directions. Zero and negative ones stay, at the end.
+    """
     return neighbors.rank_neighbors(neighbors.neighbor_weights(_holdout(spark, data_dir).train))
 
 
 def neighbors_of_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four users behind each prediction: the most similar ones who rated the movie."""
+    """The four users behind each prediction: the most similar ones who rated the movie.
+
+    ``deviation`` is how far the neighbour's rating of the movie lies from their own mean. This explains where a
+    prediction came from.
+    """
     holdout = _holdout(spark, data_dir)
     weights = neighbors.neighbor_weights(holdout.train)
     return _with_published_weight(neighbors.nearest_raters(holdout.train, weights, holdout.test))
 
 
 def neighbor_predictions_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbour predictions in their textbook form, which divides by the sum of absolute weights."""
+    """Neighbour predictions in their textbook form, which divides by the sum of absolute weights.
+
+    Weights of opposite sign then cannot cancel out and throw a prediction to the end of the scale.
+    """
     predictions = neighbors.predict_from_neighbors(_holdout(spark, data_dir), denominators=["absolute"])
     return predictions.select("user_id", "movie_id", "n_neighbors", "prediction")
 
 
 def movie_neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item-based predictions: the movie's mean, shifted by how the user rated the four most similar movies."""
+    """Item-based predictions: the movie's mean, shifted by how the user rated the four most similar movies.
+
+    It mirrors ``neighbor_predictions_absolute``, so it covers the test pairs whose movie has training ratings, even if
+    the user has none.
+    """
     predictions = neighbors.predict_from_neighbors(_holdout(spark, data_dir).transposed(), denominators=["absolute"])
     return swap_sides(predictions).select("user_id", "movie_id", "n_neighbors", "prediction")
 
 
 def neighbor_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five unrated movies for every user, from their four most similar users."""
+    """Up to five unrated movies for every user, from their four most similar users.
+
+    Only neighbours with a positive weight count. ``score`` is a predicted rating that is not cut off at the ends of the
+    scale.
+    """
     return neighbors.recommend_from_neighbors(_current(spark, data_dir), k=5)
 
 
 def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often five recommendations from neighbours, and five from pair rules, name a user's held-out movie."""
+    """How often five recommendations from neighbours, and five from pair rules, name a user's held-out movie.
+
+    Rating errors say little about ranked lists, so both are built from the training ratings and judged by precision and
+    recall.
+    """
     holdout = _holdout(spark, data_dir)
 
     def judged(method: str, best: DataFrame) -> DataFrame:
@@ -155,18 +223,29 @@ def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit the factor model to the training ratings, store it, and return the factors of the stored model."""
+    """Fit the factor model to the training ratings, store it, and return the factors of the stored model.
+
+    Each user and each movie gets five numbers, whose dot product predicts a rating. ``FactorModel.load`` scores from
+    the stored table.
+    """
     return _stored_model(_holdout(spark, data_dir).train, OutputFolder(spark, output)).table
 
 
 def factor_top_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a factor model of all current ratings, and each user's ten best unrated movies under it."""
+    """Store a factor model of all current ratings, and each user's ten best unrated movies under it.
+
+    ``score`` is the dot product of the two factors, not cut off at the ends of the scale.
+    """
     ratings, folder = _current(spark, data_dir), OutputFolder(spark, output)
     return folder.write_table("recommendations", recommend_from_factors(_stored_model(ratings, folder), ratings, k=10))
 
 
 def folded_in_user_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a factor model of the ratings, and refit just the users whom the deliveries brought or touched."""
+    """Store a factor model of the ratings, and refit just the users whom the deliveries brought or touched.
+
+    The movies keep their factors, so new users can be scored without training again. ``n_ratings`` counts a user's
+    current ratings of trained movies.
+    """
     folder = OutputFolder(spark, output)
     model = _stored_model(_current(spark, data_dir), folder)
     updates = valid_ratings(read_table(spark, data_dir, "rating_updates")).drop("delivery")
@@ -175,12 +254,16 @@ def folded_in_user_factors(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def factor_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out error of the factor model for two ranks and three regularizations, with the best marked."""
+    """The held-out error of the factor model for two ranks and three regularizations, with the best marked.
+
+    A training error far below the test error shows overfitting. ``baseline_rmse`` is the error of always predicting the
+    user's mean.
+    """
     return search_parameters(_holdout(spark, data_dir), ranks=[5, 10], regularizations=[0.01, 0.1, 0.3])
 
 
 def movie_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve groups of movies with similar factors, each named by its commonest genre.
+    """Twelve groups of movies with similar factors, each named by the genres that set it apart.
 
     The model is regularized more strongly than for prediction, or the factors of little-rated movies would be noise.
     """

@@ -12,42 +12,68 @@ from tastemine.sources.tables import read_table, table_path
 
 
 def movie_gender_means_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each movie's mean rating by gender, from the raw lines to a sorted file."""
+    """Each movie's mean rating by gender, from the raw lines to a sorted file.
+
+    Every well-formed rating line counts, repeats included. A user's last line gives the gender, and the ratings of
+    unlisted users are left out.
+    """
     paths = (table_path(data_dir, name) for name in ("ratings_dat", "users_dat"))
     return means.movie_gender_means(spark, *paths, output)
 
 
 def genres_gender_means_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The mean rating of each genre combination by gender, from the raw lines to a sorted file."""
+    """The mean rating of each genre combination by gender, from the raw lines to a sorted file.
+
+    A combination is a movie's genre text as written, so ``Spy|Farce`` and ``Farce|Spy`` differ. The mean is over
+    ratings, not over movies.
+    """
     paths = (table_path(data_dir, name) for name in ("ratings_dat", "users_dat", "movies_dat"))
     return means.genres_gender_means(spark, *paths, output)
 
 
 def single_genre_gender_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean rating of each single genre by gender; a movie counts under all its genres."""
+    """The mean rating of each single genre by gender; a movie counts under all its genres.
+
+    Every valid rating by an ``F`` or ``M`` user counts, repeats included. ``n_movies`` shows how broad a base each mean
+    has.
+    """
     return summaries.single_genre_means(_gendered_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def age_and_occupation_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean rating of each genre combination by age band and by occupation."""
+    """The mean rating of each genre combination by age band and by occupation.
+
+    Every valid rating counts once under ``age`` and once under ``occupation``, unless the user's code for that
+    attribute is missing.
+    """
     viewers = read_table(spark, data_dir, "viewers")
     ratings = valid_ratings(read_table(spark, data_dir, "ratings")).join(viewers, "user_id")
     return summaries.genres_attribute_means(ratings, read_table(spark, data_dir, "movies"), ["age", "occupation"])
 
 
 def movie_gender_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's female and male means side by side, to show where the two disagree."""
+    """Each movie's female and male means side by side, to show where the two disagree.
+
+    ``gap`` is the female mean minus the male one. Movies that only one gender rated are left out.
+    """
     return summaries.gender_gap(_gendered_ratings(spark, data_dir))
 
 
 def top_movies_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gender's five best-rated movies among those that it rated at least ten times."""
+    """Each gender's five best-rated movies among those that it rated at least ten times.
+
+    The minimum keeps a single enthusiast from topping the list. A movie that the catalogue lacks still ranks, without a
+    title.
+    """
     movies = read_table(spark, data_dir, "movies")
     return summaries.best_rated_movies(_gendered_ratings(spark, data_dir), movies, k=5, min_ratings=10)
 
 
 def approximate_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different users of each gender rated each genre, whatever their ratings."""
+    """About how many different users of each gender rated each genre, whatever their ratings.
+
+    ``n_ratings`` is exact. ``approx_users`` is exact for small audiences and typically within 1% for large ones.
+    """
     events = in_cohorts(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "viewers"))
     return summaries.genre_audience(events, read_table(spark, data_dir, "movies"))
 
@@ -58,7 +84,10 @@ def user_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current rating as its distance from its user's mean and from its movie's mean."""
+    """Each current rating as its distance from its user's mean and from its movie's mean.
+
+    This takes out how generous the user is, or how well liked the movie is, so that ratings can be compared.
+    """
     return center_ratings(materialize(current_ratings(read_table(spark, data_dir, "ratings")).drop("rated_at")))
 
 

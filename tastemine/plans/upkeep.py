@@ -13,38 +13,63 @@ from tastemine.streaming.ratings import keep_current_ratings, keep_daily_errors,
 
 
 def merge_rating_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The current rating of every user and movie after all deliveries, and whether they changed it."""
+    """The current rating of every user and movie after all deliveries, and whether they changed it.
+
+    The latest rating wins, so deliveries may come in any order and more than once. ``outcome`` is ``kept``, ``updated``
+    or ``inserted``.
+    """
     return deliveries.merge_deliveries(*_ratings_and_updates(spark, data_dir), output)
 
 
 def refresh_movie_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each movie's mean current rating after every delivery that mentions it."""
+    """Each movie's mean current rating after every delivery that mentions it.
+
+    A changed rating replaces the old one in the mean. Stale and resent rows change nothing.
+    """
     return deliveries.refresh_means(*_ratings_and_updates(spark, data_dir), output)
 
 
 def incremental_graph_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The edges that the deliveries add to the co-rating graph, each with the delivery that completed it."""
+    """The edges that the deliveries add to the co-rating graph, each with the delivery that completed it.
+
+    They are added to the stored graph of the base ratings. ``n_common`` counts the shared movies after the last
+    delivery.
+    """
     return deliveries.extend_graph(*_ratings_and_updates(spark, data_dir), output)
 
 
 def stream_movie_gender_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each movie's mean rating by gender, kept current while the ratings stream in."""
+    """Each movie's mean rating by gender, kept current while the ratings stream in.
+
+    Every valid rating counts, however late. Genders are taken as written, and users without one are left out.
+    """
     return keep_movie_means(stream_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "viewers"), output)
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One current rating per user and movie, kept while the ``::`` rating lines stream in."""
+    """One current rating per user and movie, kept while the ``::`` rating lines stream in.
+
+    A late line never overwrites a newer one, but it counts in ``n_lines``. Lines that are not well-formed are
+    quarantined.
+    """
     return keep_current_ratings(stream_lines(spark, table_path(data_dir, "ratings_dat")), output)
 
 
 def stream_daily_prediction_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Day by day, how well the users' stored means predict the updates that stream in."""
+    """Day by day, how well the users' stored means predict the updates that stream in.
+
+    A rising error, or more updates by users without a mean (``n_unscored``), shows that the means have gone stale.
+    """
     updates = stream_table(spark, data_dir, "rating_updates")
     return keep_daily_errors(updates, read_table(spark, data_dir, "ratings"), output)
 
 
 def stream_frequent_movie_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The movie pairs that have become frequent as the ratings stream in, and when they did."""
+    """The movie pairs that have become frequent as the ratings stream in, and when they did.
+
+    A pair is frequent from 12 users on. ``frequent_since`` is the rating time at which the twelfth had both movies, so
+    late events can move it back.
+    """
     return keep_frequent_pairs(stream_table(spark, data_dir, "ratings"), MIN_SUPPORT, output)
 
 
