@@ -2,7 +2,8 @@
 
 From every root, each other vertex passes 1, plus all that it receives, to its neighbours one step nearer the root.
 With ``credit="equal"`` it passes equal shares. With ``credit="paths"`` the shares follow the numbers of shortest
-paths, which is the textbook measure (Brandes, 2001).
+paths, which is the textbook measure (Brandes, 2001). Paths are counted in doubles, and more than 1e308 between two
+vertices raise an error.
 """
 
 from __future__ import annotations
@@ -123,7 +124,8 @@ def _credit_in_task(by_paths: bool, component: Component, root_ids: np.ndarray)
 
 
 def _credit_by_joins(by_paths: bool, graph: Graph, arc_table: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    portion = "parent_paths / n_paths" if by_paths else "1 / n_parents"
+    all_paths = "if(n_paths < double('inf'), n_paths, raise_error('too many shortest paths to count'))"
+    portion = f"parent_paths / {all_paths}" if by_paths else "1 / n_parents"
     children = levels[-1].withColumn("received", F.lit(0.0))
     flows = []
     for parents in reversed(levels[:-1]):

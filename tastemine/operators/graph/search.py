@@ -128,6 +128,7 @@ def _search_in_tasks(graph: Graph, roots: DataFrame, components: DataFrame, in_t
     def grouped(rows: DataFrame, batch: str, *columns: str) -> GroupedData:
         batched = rows.join(batches, "component").selectExpr("component", f"{batch} AS batch", *columns)
         placed = batched.withColumn("task", F.pmod(F.hash("component") + F.col("batch"), F.lit(n_tasks)).cast("int"))
+        # Both sides derive from the same tables, and toDF gives each its own columns.
         return placed.toDF(*placed.columns).repartitionById(n_tasks, "task").groupBy("task", "component")
 
     edge_copies = grouped(graph.edges, "explode(sequence(0, n_batches - 1))", *EDGE)

@@ -16,8 +16,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+# The Hadoop option that decides whether a finished write leaves a _SUCCESS file.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Without dictionaries, ids are written faster and file sizes stay close to sizes in memory, which broadcasts go by.
-_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", MARK_SUCCESS: "false"}
 
 _tables_in_scope: ContextVar[list[tuple[Any, Any]] | None] = ContextVar("tables_in_scope", default=None)
 

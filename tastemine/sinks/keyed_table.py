@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemine.operators.ranking import top_k
-from tastemine.scratch import hadoop_path
+from tastemine.scratch import MARK_SUCCESS, hadoop_path
 
 SNAPSHOT_EVERY = 16
 
@@ -26,6 +27,7 @@ class KeyedTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.keys = list(keys)
+        self._schema: StructType | None = None
 
     def last_version(self) -> int:
         """The newest complete version, or -1 if nothing has been written."""
@@ -43,11 +45,12 @@ class KeyedTable:
         if version < 0:
             raise FileNotFoundError(f"no complete version of the table at {self.path}")
         base = version - version % SNAPSHOT_EVERY
-        snapshot = self._narrow(self.spark.read.parquet(self._folder(base)), wanted)
+        self._schema = self._schema or self.spark.read.parquet(self._folder(base)).schema
+        snapshot = self._narrow(self.spark.read.schema(self._schema).parquet(self._folder(base)), wanted)
         if version == base:
             return snapshot
         folders = [self._folder(number) for number in range(base + 1, version + 1)]
-        reader = self.spark.read.schema(snapshot.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         changes = self._narrow(reader.parquet(*folders), wanted)
         if len(folders) > 1:
             changes = top_k(changes, self.keys, [F.desc("version")], 1, rank="_age")
@@ -67,9 +70,11 @@ class KeyedTable:
         last = self.last_version()
         if version not in (last, last + 1):
             raise ValueError(f"cannot write version {version} of {self.path}, which is at version {last}")
-        if version > 0 and version % SNAPSHOT_EVERY == 0:
+        if version == 0:
+            self._schema = rows.schema
+        elif version % SNAPSHOT_EVERY == 0:
             rows = self._overlay(self.read(version - 1), rows)
-        rows.write.mode("overwrite").parquet(self._folder(version))
+        rows.write.mode("overwrite").option(MARK_SUCCESS, "true").parquet(self._folder(version))
 
     def _narrow(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
         return rows if wanted is None else rows.join(wanted, self.keys, "left_semi").select(*rows.columns)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tastemine.scratch import hadoop_path, new_folder
+from tastemine.scratch import MARK_SUCCESS, hadoop_path, new_folder
 from tastemine.session import task_count
 from tastemine.sinks.keyed_table import KeyedTable
 
@@ -73,7 +73,8 @@ class OutputFolder:
     def _replace(self, name: str, writer: DataFrameWriter) -> None:
         self._claim(name.partition("/")[0])
         # A session set to dynamic overwrites would keep the subfolders of keys that are gone.
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path(name))
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.option(MARK_SUCCESS, "true").save(self.path(name))
         log.info("wrote %s", self.path(name))
 
     def _claim(self, name: str) -> None:

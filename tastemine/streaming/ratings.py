@@ -19,8 +19,8 @@ def keep_movie_means(
 ) -> DataFrame:
     """Keep ``(movie_id, gender, n_ratings, avg_rating)`` over all valid events of users with a known gender.
 
-    The stored counts and sums are the only state. Each batch meets the viewers in a query of its own, in which
-    adaptive execution can split a hot user, as it cannot in a stateful stream.
+    The stored counts and sums are the only state. A streaming aggregation would turn adaptive execution off, and a
+    hot user could then not be split in the join with the viewers.
     """
     genders = viewers.where(F.col("gender").isNotNull()).select("user_id", "gender")
 

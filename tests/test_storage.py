@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tastemine.scratch import materialize, materialize_step, shared_folder
+from tastemine.scratch import MARK_SUCCESS, materialize, materialize_step, shared_folder
 from tastemine.session import Background
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
@@ -102,6 +102,13 @@ def test_a_keyed_table_holds_the_latest_row_of_each_key_across_snapshots(spark,
         stored.upsert(stored.read(), 0)
 
 
+def test_a_keyed_table_works_where_success_markers_are_turned_off(spark, settings, tmp_path):
+    settings({MARK_SUCCESS: "false"})
+    stored = KeyedTable(spark, tmp_path, ["id"])
+    stored.commit(spark.range(2))
+    assert_rows(stored.read(), [(0,), (1,)])
+
+
 def test_a_write_that_fails_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     stored = KeyedTable(spark, tmp_path, ["id"])
     with pytest.raises(FileNotFoundError):

@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from tastemine.plans import upkeep, upkeep_sql
 from tastemine.sinks.keyed_table import KeyedTable
+from tastemine.sources.tables import read_table, stream_table
+from tastemine.streaming.ratings import keep_daily_errors
 from tests import datasets
 from tests.helpers import assert_matches_sql, assert_rows, sql_rows
 
@@ -64,6 +66,17 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, name)
         assert_matches_sql(analysis(*arguments), folder.path, getattr(upkeep_sql, name.upper()))
 
 
+def test_a_backlog_is_worked_off_in_batches_across_a_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tastemine.sinks.keyed_table.SNAPSHOT_EVERY", 3)
+    folder = GrowingFolder(tmp_path, "rating_updates")
+    for part in range(5):
+        folder.add(folder.rows[part::5] + folder.rows[:10])
+    updates = stream_table(spark, folder.path, "rating_updates", batch_bytes=1)
+    errors = keep_daily_errors(updates, read_table(spark, folder.path, "ratings"), tmp_path / "out")
+    assert_matches_sql(errors, folder.path, upkeep_sql.STREAM_DAILY_PREDICTION_ERROR)
+    assert KeyedTable(spark, tmp_path / "out" / "daily_errors", ["rated_on"]).last_version() == 4
+
+
 @pytest.mark.parametrize("name", ["merge_rating_updates", "refresh_movie_means", "incremental_graph_edges"])
 def test_deliveries_resume_without_being_applied_twice(spark, tmp_path, name):
     folder, analysis = GrowingFolder(tmp_path, "rating_updates"), getattr(upkeep, name)
