@@ -56,9 +56,15 @@ def quality_score(model: ByteConvNet) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities([value.as_buffer() for value in texts]))
 
-    return score(text().cast("binary"))
+    # The mark keeps Spark from copying the call into several expressions, or moving it ahead of a repartitioning.
+    return score.asNondeterministic()(text().cast("binary"))
 
 
 def score_documents(docs: DataFrame, model: ByteConvNet, name: str = "score") -> DataFrame:
     """Add the ``quality_score`` of every row as the column ``name``."""
     return on_all_cores(docs).withColumn(name, quality_score(model))
+
+
+def keep_likely(docs: DataFrame, model: ByteConvNet, threshold: float) -> DataFrame:
+    """The rows whose ``quality_score`` is at least ``threshold``, with their columns unchanged."""
+    return on_all_cores(docs).where(quality_score(model) >= threshold)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once; inside a lambda Spark would compute it again for each element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts together."""
+    return docs.agg(F.sum(F.octet_length(text()))).first()[0] or 0
+
+
 def ids_repeat(docs: DataFrame) -> bool:
     """Whether two rows share a ``doc_id``, or both lack one. Only that column is read."""
     return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()

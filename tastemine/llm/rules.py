@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.llm.frames import on_all_cores, text
+from tastemine.llm.frames import let, on_all_cores, text
 from tastemine.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -31,11 +31,6 @@ SAMPLE_ROWS = 1000
 _LEAST_SECONDS = 0.001
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside a lambda Spark would compute it again for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _words(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(WORD), 0)
 
@@ -46,7 +41,7 @@ def _count_characters(content: Column, character_class: str) -> Column:
 
 def _duplicate_lines(content: Column) -> Column:
     with_words = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
-    return _let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -60,11 +55,11 @@ def _repeat_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     n_distinct = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start)))))
-    repeated = _let(F.sort_array(F.transform(starts, with_start)), _starts_of_equal_neighbours)
+    repeated = let(F.sort_array(F.transform(starts, with_start)), _starts_of_equal_neighbours)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(n_distinct == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(_let(repeated, _words_covered))
+        .otherwise(let(repeated, _words_covered))
     )
 
 
@@ -90,7 +85,7 @@ MEASURES: Mapping[str, Callable[[Column], Column]] = {
     "n_lines": lambda content: F.size(F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))),
     "n_dup_lines": _duplicate_lines,
     # Words in windows of five that occur more than once in the text, first occurrences included.
-    "n_repeat_words": lambda content: _let(_words(content), _repeat_words),
+    "n_repeat_words": lambda content: let(_words(content), _repeat_words),
 }
 
 
