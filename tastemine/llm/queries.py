@@ -9,21 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemine.llm import classifier, neighbors, packing, rules
+from tastemine.llm import bpe, classifier, minhash, neighbors, packing, rules, substring_dedup, suffix_dedup, token_files
 from tastemine.llm.convnet import ByteConvNet
 from tastemine.llm.frames import read_corpus_table
 from tastemine.llm.tokenizing import vocabulary_file
+from tastemine.scratch import hadoop_path, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
+FILE_END_ID = 0
 QUALITY_THRESHOLD = 0.7
 
 _BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and texts of a data folder's documents."""
+    """A data folder's documents."""
     return read_corpus_table(spark, data_dir, "documents")
 
 
@@ -62,6 +65,42 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 50 bytes that an earlier one holds, with a digest of what it keeps."""
+    trimmed = suffix_dedup.remove_repeats(documents(spark, data_dir).select("doc_id", "text"), min_length=50)
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return trimmed.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of at least 85% similarity of five-word shingles, and whether it is kept."""
+    return minhash.near_duplicate_classes(documents(spark, data_dir), threshold=0.85)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
+    ranks = bpe.read_ranks(vocabulary_file(RANKS))
+    encoded = bpe.encode(documents(spark, data_dir), ranks)
+    figures = F.size("ids").cast("long").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256")
+    decoded = bpe.decode(encoded.select("doc_id", *figures, "ids"), ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all ids to range-coded scratch files, and read each document's place, length and CRC-32 back from them."""
+    path = new_folder(spark, "tokens")
+    token_files.write_token_files(documents(spark, data_dir), path, vocabulary_file(TOKENIZER), FILE_END_ID)
+    file_system, location = hadoop_path(spark, path)
+    file_system.deleteOnExit(location)
+    return token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to runs of 35 words that occur twice anywhere, with a digest of the words it keeps."""
+    trimmed = substring_dedup.remove_repeated_windows(documents(spark, data_dir), window_words=35)
+    return trimmed.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it fails on length or repetition, and whether it passes all rules."""
     judged = rules.judge(documents(spark, data_dir), report=_BASE_MEASURES)
