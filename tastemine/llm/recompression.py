@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tastemine.llm.arrays import GOLDEN, changes, scramble
+from tastemine.llm.arrays import GOLDEN, changes, offsets_of, scramble
 
 # A window takes part in rounds as long as its interior keeps this many symbols.
 INTERIOR_SYMBOLS = 7
@@ -21,15 +21,16 @@ _PLACE_BITS = 31
 _TIE_BITS = 16
 
 
-def window_symbols(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """One high-level symbol for each window of ``length`` tokens, which depends on the window's tokens alone.
+def window_symbols(tokens: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One high-level symbol for each window of ``length`` tokens, and the token at which that symbol begins.
 
-    It names the two neighbouring symbols that span the most tokens in the window's last interior. Equal windows get
-    equal symbols, and overlapping windows mostly do too, so a text has far fewer symbols than windows.
+    It names the two neighbouring symbols that span the most tokens in the window's last interior, and so depends on the
+    window's tokens alone. Overlapping windows mostly pick the same one, so a text has far fewer symbols than windows.
     """
     if length == 1:
-        return tokens[starts]
-    symbols, weights, found = tokens, np.ones(len(tokens), np.int64), np.empty(len(starts), np.uint64)
+        return tokens[starts], starts
+    symbols, weights = tokens, np.ones(len(tokens), np.int64)
+    names, places = np.empty(len(starts), np.uint64), np.empty_like(starts)
     windows, first, last = np.arange(len(starts)), starts, starts + length - 1
     level = 0
     while len(windows):
@@ -38,10 +39,10 @@ def window_symbols(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.nd
         climbs = next_last - next_first + 1 >= INTERIOR_SYMBOLS
         if not climbs.all():
             stay, climb = np.flatnonzero(~climbs), np.flatnonzero(climbs)
-            found[windows[stay]] = _heaviest_pairs(symbols, weights, first[stay], last[stay])
+            names[windows[stay]], places[windows[stay]] = _heaviest_pairs(symbols, weights, first[stay], last[stay])
             windows, next_first, next_last = windows[climb], next_first[climb], next_last[climb]
         symbols, weights, first, last, level = next_symbols, next_weights, next_first, next_last, level + 1
-    return found
+    return names, places
 
 
 def compress_round(
@@ -77,15 +78,18 @@ def _name(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scramble(left * GOLDEN + right)
 
 
-def _heaviest_pairs(symbols: np.ndarray, weights: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The name of the heaviest neighbouring pair between each ``first`` and ``last``, through a sparse table."""
+def _heaviest_pairs(
+    symbols: np.ndarray, weights: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The name and first token of the heaviest pair between each ``first`` and ``last``, through a sparse table."""
     names = _name(symbols[:-1], symbols[1:])
     ties = (names >> np.uint64(64 - _TIE_BITS)).view(np.int64)
     heights = np.frexp(last - first)[1].astype(np.int64) - 1
     table = np.zeros((heights.max() + 1, len(names)), np.int64)
     table[0] = ((weights[:-1] + weights[1:]) << _TIE_BITS | ties) << _PLACE_BITS | np.arange(len(names))
     for height in range(len(table) - 1):
-        np.maximum(table[height, : -(1 << height)], table[height, 1 << height :], out=table[height + 1, : -(1 << height)])
+        reach = 1 << height
+        np.maximum(table[height, :-reach], table[height, reach:], out=table[height + 1, :-reach])
     rows = heights * len(names)
-    best = np.maximum(table.take(rows + first), table.take(rows + last - (1 << heights)))
-    return names[best & (2**_PLACE_BITS - 1)]
+    best = np.maximum(table.take(rows + first), table.take(rows + last - (1 << heights))) & (2**_PLACE_BITS - 1)
+    return names[best], offsets_of(weights)[best]

@@ -1,6 +1,6 @@
 """Removing every long run of words that occurs more than once, found through the symbols of recompression.
 
-Recompression gives each window of words a high-level symbol, and consecutive windows with the same symbol form a
+Recompression gives each window of words a high-level symbol, and consecutive windows that pick the same one form a
 stretch. Only one record per stretch is shuffled, by symbol. A symbol that occurs once proves all of its windows unique.
 A shared one reveals a possible repeat, which a 128-bit digest of the words verifies: equal stretches are repeats whole,
 and stretches that share just the symbol are verified window by window in a second pass.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tastemine.llm import frames
-from tastemine.llm.arrays import accumulate, by_bytes, changes, owners, ranges
+from tastemine.llm.arrays import accumulate, by_bytes, changes, ranges
 from tastemine.llm.parcels import PARCELS, Batches, of_kind, pack, per_bucket, unpack
 from tastemine.llm.recompression import window_symbols
 from tastemine.llm.spans import SPAN, outside_spans, placed_spans, span_parcels, spans_in, with_spans
@@ -74,15 +74,16 @@ class _Search:
 
     def compare(self, rows: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
         """Parcels of the words that are repeated, and of the windows that need a closer look."""
-        return per_bucket(rows.mapInArrow(partial(self._send, extract), PARCELS), self.n_buckets, self._receive, PARCELS)
+        sent = rows.mapInArrow(partial(self._send, extract), PARCELS)
+        return per_bucket(sent, self.n_buckets, self._receive, PARCELS)
 
     def stretches(self, batch: pa.RecordBatch) -> np.ndarray:
         """All windows of a batch, as stretches under their symbols."""
         words = Words.of(batch["text"])
         n_windows = np.maximum(np.diff(words.offsets) - self.window_words + 1, 0)
         starts = ranges(words.offsets[:-1], n_windows)
-        symbols = window_symbols(words.hashes(), starts, self.window_words)
-        firsts = np.flatnonzero(changes(symbols, owners(n_windows)))
+        symbols, places = window_symbols(words.hashes(), starts, self.window_words)
+        firsts = np.flatnonzero(changes(symbols, places))
         found = self._describe(batch, words, starts[firsts], starts[firsts] + np.diff(firsts, append=len(starts)))
         found["symbol"] = symbols[firsts]
         return found

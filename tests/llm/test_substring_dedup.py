@@ -18,12 +18,12 @@ from tests.llm.corpora import documents, prose, stored_rows, tangled_rows
 @settings(deadline=None, max_examples=40)
 def test_a_window_gets_the_same_symbol_in_any_surroundings(seed, alphabet, length):
     tokens = scramble(np.random.default_rng(seed).integers(1, alphabet + 1, length + 40).astype(np.uint64))
-    alone = [window_symbols(tokens[at : at + length], np.array([0]), length)[0] for at in range(41)]
-    assert window_symbols(tokens, np.arange(41), length).tolist() == alone
+    for at, (name, place) in enumerate(zip(*window_symbols(tokens, np.arange(41), length))):
+        assert window_symbols(tokens[at : at + length], np.array([0]), length) == (name, place - at)
 
 
 def test_a_text_has_far_fewer_symbols_than_windows():
-    symbols = window_symbols(scramble(np.arange(10_034, dtype=np.uint64)), np.arange(10_000), 35)
+    symbols, _ = window_symbols(scramble(np.arange(10_034, dtype=np.uint64)), np.arange(10_000), 35)
     assert len(set(symbols.tolist())) < 1500
 
 
