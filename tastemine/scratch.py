@@ -6,9 +6,8 @@ survives the loss of any executor, and gives the optimizer true sizes for its jo
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -16,6 +15,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tastemine.session import shared_folder
+
 # The Hadoop option that decides whether a finished write leaves a _SUCCESS file.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Without dictionaries, ids are written faster and file sizes stay close to sizes in memory, which broadcasts go by.
@@ -24,18 +25,6 @@ _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", MARK_SUCCESS: "false"}
 _tables_in_scope: ContextVar[list[tuple[Any, Any]] | None] = ContextVar("tables_in_scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemine-"))
-    return context.getCheckpointDir()
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/tastemine-{label}-{uuid.uuid4().hex}"
@@ -53,12 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").options(**_WRITE_OPTIONS).parquet(path)
-    file_system, location = hadoop_path(spark, path)
-    scope = _tables_in_scope.get()
-    if scope is None:
-        file_system.deleteOnExit(location)
-    else:
-        scope.append((file_system, location))
+    _remove_later(*hadoop_path(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -88,3 +72,28 @@ def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFra
     outside = copy_context()
     with scratch_scope():
         return outside.run(materialize, step(*arguments))
+
+
+def fold(step: Callable[[DataFrame, Any], DataFrame], items: Iterable[Any], state: DataFrame) -> DataFrame:
+    """Materialize ``step(state, item)`` as the next state for each item, and keep only the latest state's table."""
+    latest: list[tuple[Any, Any]] = []
+    try:
+        for item in items:
+            inside = copy_context()
+            inside.run(_tables_in_scope.set, latest)
+            state = inside.run(materialize_step, step, state, item)
+            if len(latest) > 1:
+                file_system, location = latest.pop(0)
+                file_system.delete(location, True)
+    finally:
+        for table in latest:
+            _remove_later(*table)
+    return state
+
+
+def _remove_later(file_system: Any, location: Any) -> None:
+    scope = _tables_in_scope.get()
+    if scope is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.append((file_system, location))

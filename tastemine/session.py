@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,16 +12,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_SCALE_SETTINGS = {
+_SESSION_SETTINGS = {
     # Otherwise a hot join key stays in one task whenever splitting it costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept events however late, so their state grows and belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
-_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # The jobs run many short queries. These cut the time spent on describing and compiling each.
@@ -40,15 +34,23 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return prepare(builder.getOrCreate())
+    return builder.getOrCreate()
+
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the jobs count on at scale, unless the session has made its own choice."""
-    for name, value in _SCALE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    A session whose executors run inside the application's own process is given a temporary one if it has none. Any
+    other session must name its own.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemine-"))
+    return context.getCheckpointDir()
 
 
 @contextmanager

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tastemine.operators.ranking import running_totals
 from tastemine.scratch import materialize, measure
-from tastemine.session import prepare
 from tastemine.sources.tables import BATCH_BYTES, stream_parquet
 
 _LINE_SCHEMA = "line_id bigint, line string"
@@ -21,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A path ending in ``.parquet`` is a line table that brings its own numbers; without a ``file_id`` column it
     is one file. Any other file, folder or pattern is text, numbered from 1 in the order of the file names.
     """
-    spark, path = prepare(spark), str(path)
+    path = str(path)
     if not path.rstrip("/").endswith(".parquet"):
         return _number_text(spark, path)
     table = spark.read.schema(f"{_LINE_SCHEMA}, file_id bigint").parquet(path)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemine.session import prepare
-
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
     "rating_updates": "user_id bigint, movie_id bigint, rating double, rated_at bigint, delivery int",
@@ -26,7 +24,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS`` from a data folder."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -36,7 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a Parquet file or folder as a stream."""
-    reader = prepare(spark).readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes folders and patterns only; a pattern with one choice also matches a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -10,8 +10,13 @@ from tests import datasets
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     session = build_session("tastemine-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -35,14 +40,25 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+def sample_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir():
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
