@@ -13,7 +13,7 @@ from tastemine.operators.ratings import HIGHEST_RATING, PAIR
 from tastemine.operators.recommend.factors import RANK, REGULARIZATION, FactorModel
 from tastemine.operators.recommend.holdout import LOWEST_PREDICTION
 from tastemine.operators.recommend.neighbors import NEIGHBORS, predict_from_neighbors
-from tastemine.operators.recommend.training import ITERATIONS, RatingMatrix
+from tastemine.operators.recommend.training import ITERATIONS, factorize
 from tastemine.session import concurrently
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import PREDICTION_HEADER, comma_line, error_lines
@@ -38,7 +38,7 @@ def factor_recommender(
     with job_inputs(folder) as inputs:
         holdout = inputs.holdout(ratings, test_pairs)
     store = partial(folder.write_table, "factors")
-    model = RatingMatrix(holdout.train).factorize(rank, regularization, iterations, store=store)
+    model = factorize(holdout.train, rank, regularization, iterations, store=store)
     return _publish(folder, model.predict(holdout.targets()), single_file)
 
 

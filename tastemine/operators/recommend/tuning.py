@@ -15,7 +15,7 @@ from tastemine.operators.ratings import PAIR
 from tastemine.operators.recommend.evaluation import error_of
 from tastemine.operators.recommend.factors import FactorModel
 from tastemine.operators.recommend.holdout import Holdout, with_fallback
-from tastemine.operators.recommend.training import RatingMatrix
+from tastemine.operators.recommend.training import factorize
 from tastemine.scratch import materialize
 from tastemine.session import concurrently
 
@@ -25,13 +25,12 @@ _ENTITY = ["side", "entity_id"]
 def search_parameters(holdout: Holdout, ranks: Sequence[int], regularizations: Sequence[float]) -> DataFrame:
     """``(factor_rank, regularization, n, train_rmse, test_rmse, baseline_rmse, best)`` for every combination.
 
-    The models share one rating matrix, are fitted side by side, and are all scored in one pass over the ratings. The
-    baseline always predicts the user's mean. ``best`` marks the lowest test error; ties go to the lower rank, then to
-    the lower regularization.
+    The models are fitted side by side, and are all scored in one pass over the ratings. The baseline always predicts
+    the user's mean. ``best`` marks the lowest test error; ties go to the lower rank, then to the lower regularization.
     """
     settings = list(product(ranks, regularizations))
-    matrix = RatingMatrix(holdout.train, concurrent_fits=len(settings))
-    models = concurrently(holdout.train.sparkSession, *(partial(matrix.factorize, *setting) for setting in settings))
+    fits = (partial(factorize, holdout.train, *setting) for setting in settings)
+    models = concurrently(holdout.train.sparkSession, *fits)
     trained_on = holdout.train.selectExpr(*PAIR, "rating AS actual", "NULL AS user_mean", "false AS held_out")
     held_out = holdout.targets().where("actual IS NOT NULL").selectExpr(*PAIR, "actual", "user_mean", "true")
     errors = (

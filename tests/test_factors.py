@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -12,11 +13,12 @@ from tastemine.operators.recommend.factors import FACTOR_SCHEMA, FactorModel
 from tastemine.operators.recommend.holdout import split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
 from tastemine.operators.recommend.tastes import taste_clusters
-from tastemine.operators.recommend.training import RatingMatrix
+from tastemine.operators.recommend.training import factorize
 from tastemine.operators.recommend.tuning import search_parameters
 from tastemine.plans import recommenders, recommenders_sql
 from tastemine.plans.common_sql import CURRENT
 from tastemine.sources.tables import read_table
+from tests import datasets
 from tests.helpers import assert_matches_sql, assert_rows, sql_rows, table
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double"
@@ -45,7 +47,7 @@ def test_a_planted_low_rank_matrix_is_recovered_without_looking_at_held_out_valu
 
     def predictions(ratings):
         holdout = split_ratings(table(spark, ratings, RATING_SCHEMA), held_out)
-        return RatingMatrix(holdout.train).factorize().predict(holdout.targets())
+        return factorize(holdout.train).predict(holdout.targets())
 
     honest = predictions(rows)
     assert honest.agg(*accuracy()).first().rmse < 0.1 * stars.std()
@@ -53,18 +55,20 @@ def test_a_planted_low_rank_matrix_is_recovered_without_looking_at_held_out_valu
     assert_rows(blinded.drop("actual"), honest.drop("actual"))
 
 
-def test_a_movie_with_too_many_ratings_for_one_block_is_fitted_by_joins(spark, caplog):
-    rng = np.random.default_rng(3)
-    stars = rng.uniform(0.5, 1.5, (60, 2)) @ rng.uniform(0.5, 1.5, (2, 40))
-    rows = [(user * 2**33, -movie * 2**35, float(stars[user, movie])) for user in range(60) for movie in range(40)]
-    holdout = split_ratings(table(spark, rows, RATING_SCHEMA), table(spark, rows[::7], RATING_SCHEMA))
-    with caplog.at_level("INFO", "tastemine"):
-        model = RatingMatrix(holdout.train, block_ratings=45).factorize()
-    assert "by joins" in caplog.text
-    assert model.predict(holdout.targets()).agg(*accuracy()).first().rmse < 0.1 * stars.std()
-    in_blocks = RatingMatrix(holdout.train).factorize().table
-    assert model.table.dtypes == in_blocks.dtypes
-    assert_rows(model.table.drop("factors"), in_blocks.drop("factors"))
+def test_predictions_do_not_depend_on_partitions_or_join_strategies(spark, settings, sample_dir):
+    ratings = current_ratings(read_table(spark, sample_dir, "ratings"))
+    holdout, found = split_ratings(ratings, read_table(spark, sample_dir, "test_pairs")), []
+    for n_partitions, broadcast_up_to in ((1, "10m"), (7, "-1")):
+        settings(
+            {
+                "spark.sql.shuffle.partitions": str(n_partitions),
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": broadcast_up_to,
+            }
+        )
+        predictions = factorize(holdout.train.repartition(n_partitions)).predict(holdout.targets()).collect()
+        found.append({(row.user_id, row.movie_id): row.prediction for row in predictions})
+    assert found[0] and found[0] == pytest.approx(found[1], abs=1e-4)
 
 
 @pytest.mark.parametrize("shortlist", [3, 12, 1000])
@@ -144,7 +148,7 @@ def test_folded_in_users_get_their_least_squares_factors(spark, data_dir, tmp_pa
 
 def test_folding_in_the_training_ratings_gives_the_trained_factors(spark, odd_dir):
     ratings = table(spark, sql_rows(odd_dir, f"WITH {CURRENT} SELECT * EXCLUDE (rated_at) FROM latest"), RATING_SCHEMA)
-    model = RatingMatrix(ratings).factorize()
+    model = factorize(ratings)
     trained, _ = vectors_of(model.table)
     for user, _, factors in model.fold_in(ratings).collect():
         assert factors == pytest.approx(trained.pop(user), abs=1e-4)
@@ -156,7 +160,7 @@ def test_parameter_search_reports_each_models_own_errors(spark, odd_dir):
         current_ratings(read_table(spark, odd_dir, "ratings")), read_table(spark, odd_dir, "test_pairs")
     )
     for row in search_parameters(holdout, [1, 3], [0.1]).collect():
-        model = RatingMatrix(holdout.train).factorize(row.factor_rank, row.regularization)
+        model = factorize(holdout.train, row.factor_rank, row.regularization)
         fitted = model.score(holdout.train).toPandas()
         assert row.train_rmse == pytest.approx(math.sqrt(((fitted.rating - fitted.score.clip(0, 5)) ** 2).mean()), 1e-4)
         assert row.test_rmse == pytest.approx(model.predict(holdout.targets()).agg(*accuracy()).first().rmse, 1e-4)
@@ -189,3 +193,15 @@ def test_every_rated_movie_gets_one_taste_cluster(spark, data_dir):
     sizes = Counter(row.cluster_id for row in rows)
     assert len(sizes) == min(12, len(rows))
     assert all(row.n_movies == sizes[row.cluster_id] and row.cluster_id <= row.movie_id for row in rows)
+
+
+def test_taste_clusters_recover_groups_planted_in_the_ratings(spark, tmp_path):
+    """Twelve made-up groups of movies lie in different directions, and each made-up user leans some way."""
+    rng = np.random.default_rng(5)
+    directions = np.array([a - b for a, b in permutations(np.eye(4), 2)])
+    stars = 3 + rng.normal(0, 0.6, (400, 4)) @ directions[np.arange(240) % 12].T + rng.normal(0, 0.2, (400, 240))
+    halves, rated = np.clip(np.rint(2 * stars) / 2, 0.5, 5), np.argwhere(rng.random(stars.shape) < 0.3).tolist()
+    ratings = [(user, movie, halves[user, movie], 0) for user, movie in rated]
+    folder = datasets.write_tables(tmp_path, {"ratings": ratings})
+    found = recommenders.movie_taste_clusters(spark, folder).collect()
+    assert sum(row.cluster_id == row.movie_id % 12 for row in found) >= 0.95 * 240
