@@ -1,7 +1,10 @@
 """Exact overlaps between sets: users who share movies, movies that share users, items that share baskets.
 
 The input is always ``entries``: distinct ``(owner, feature)`` rows with an optional non-null ``value``. It is read
-several times, so pass a stored table.
+several times, so pass a stored table. Two more optional columns must be equal in all rows of an owner:
+
+* ``wanted``: only pairs with at least one wanted owner are formed, so the work follows those owners.
+* ``needs``: a higher overlap than ``min_common``, below which the owner's pairs are of no interest and may be missed.
 
 A self-join on the feature would pair all raters of a hit movie. But two owners who share ``min_common`` features
 still meet if each *holds back* up to ``min_common - 1`` of them, so every owner holds back its most crowded
@@ -83,6 +86,12 @@ def shared_entries(entries: DataFrame, min_common: int, crowd: int = CROWD) -> D
     return joined.union(held.select(*joined.columns).distinct())
 
 
+def mark_wanted(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Add ``wanted``: whether the row's ``key`` occurs in ``chosen``."""
+    marks = per_key(chosen, [key], (F.count("*") > 0).alias("wanted"))
+    return rows.join(marks, key, "left").withColumn("wanted", F.col("wanted").isNotNull())
+
+
 def common_members(
     pairs: DataFrame, left: DataFrame, left_key: str, right: DataFrame, right_key: str, member: str
 ) -> DataFrame:
@@ -118,18 +127,16 @@ def _meetings(entries: DataFrame, min_common: int, crowd: int) -> tuple[DataFram
     if not found.n_rows:
         return _join_plainly(entries.withColumn("held", F.when(F.lit(False), F.create_map("feature", "value")))), 0
 
-    n_held = min(min_common - 1, found.n_rows, MAX_HELD)
+    n_held = min(MAX_HELD if "needs" in entries.columns else min_common - 1, found.n_rows, MAX_HELD)
     holds, n_holds = entries.join(crowded, "feature", "left_semi"), found.n_entries
-    if n_held < found.n_rows:
-        most_crowded_first = [F.desc("n_owners"), "feature"]
-        holds, (n_holds,) = measure(top_k(entries.join(crowded, "feature"), ["owner"], most_crowded_first, n_held))
+    if min(n_held, min_common - 1) < found.n_rows:
+        holds = top_k(entries.join(crowded, "feature"), ["owner"], [F.desc("n_owners"), "feature"], n_held)
+        needs = F.greatest("needs", F.lit(min_common)) if "needs" in entries.columns else min_common
+        holds, (n_holds,) = measure(holds.where(F.col("rank") < needs))
     carrying = entries.join(_as_maps(holds, n_held), "owner", "left")
     met = _join_plainly(carrying.join(crowded, "feature", "left_anti"))
     if n_holds < found.n_entries:
-        holders = holds.groupBy("feature").agg(F.count("*").alias("n_holders"))
-        n_open = F.col("n_owners") - F.coalesce("n_holders", F.lit(0))
-        left_over = crowded.join(holders, "feature", "left").withColumn("n_open", n_open).where("n_open > 0")
-        met = met.unionByName(_join_in_tiles(carrying.join(materialize(left_over), "feature"), crowd))
+        met = met.unionByName(_join_in_tiles(carrying.join(crowded, "feature", "left_semi"), crowd))
     return met, n_held
 
 
@@ -152,29 +159,41 @@ def _sum_over_shared(term: Measure, held: list[tuple[Column, Column]]) -> Column
 
 
 def _side(rows: DataFrame, keys: list[str], suffix: str) -> DataFrame:
-    return rows.select(*keys, *(F.col(column).alias(f"{column}_{suffix}") for column in _SIDE_COLUMNS))
+    columns = [column for column in (*_SIDE_COLUMNS, "wanted") if column in rows.columns]
+    return rows.select(*keys, *(F.col(column).alias(f"{column}_{suffix}") for column in columns))
 
 
 def _join_plainly(rows: DataFrame) -> DataFrame:
-    """Pair the owners of uncrowded features. Both sides read the same shuffle."""
+    """Pair the owners of uncrowded features. Unless only some are wanted, both sides read the same shuffle."""
     placed = spread(rows, "feature").hint("merge")
-    return _side(placed, ["feature"], "a").join(_side(placed, ["feature"], "b"), "feature").where("owner_a < owner_b")
+    met = _side(placed, ["feature"], "a").join(_side(placed, ["feature"], "b"), "feature")
+    if "wanted" not in rows.columns:
+        return met.where("owner_a < owner_b")
+    return _lower_first(met.where("wanted_a AND (owner_a < owner_b OR NOT wanted_b)"))
 
 
 def _join_in_tiles(rows: DataFrame, crowd: int) -> DataFrame:
-    """Pair the owners who did not hold a crowded feature back with all of its owners."""
-    keys = tile_keys("feature", 2)
-    blocks = [F.ceil(F.col("n_open") / crowd), F.ceil(F.col("n_owners") / crowd)]
-    open_rows = rows.where(F.try_element_at("held", "feature").isNull())
-    met = (
-        _side(into_tiles(open_rows, "feature", "owner", 0, blocks), keys, "a")
-        .join(_side(into_tiles(rows, "feature", "owner", 1, blocks), keys, "b"), keys)
-        .withColumn("in_order", F.col("owner_a") < F.col("owner_b"))
-        .where(F.col("in_order") | F.try_element_at("held_b", "feature").isNotNull())
-    )
+    """Pair the owners who did not hold a crowded feature back with all of its owners, or with the wanted ones."""
+    rows, keys, is_open = materialize(rows), tile_keys("feature", 2), F.try_element_at("held", "feature").isNull()
+
+    def meet(*sides: Column) -> DataFrame:
+        counts = (F.ceil(F.count_if(side) / crowd).alias(f"blocks_{axis}") for axis, side in enumerate(sides))
+        sized = rows.join(materialize(rows.groupBy("feature").agg(*counts).where("blocks_0 * blocks_1 > 0")), "feature")
+        blocks = [F.col("blocks_0"), F.col("blocks_1")]
+        a, b = (into_tiles(sized.where(side), "feature", "owner", axis, blocks) for axis, side in enumerate(sides))
+        return _side(a, keys, "a").join(_side(b, keys, "b"), keys)
+
+    if "wanted" in rows.columns:
+        met = meet(is_open & F.col("wanted"), F.lit(True)).union(meet(is_open & ~F.col("wanted"), F.col("wanted")))
+    else:
+        met = meet(is_open, F.lit(True))
+    return _lower_first(met.where("owner_a < owner_b OR try_element_at(held_b, feature) IS NOT NULL"))
+
+
+def _lower_first(met: DataFrame) -> DataFrame:
     ordered = [
-        F.expr(f"if(in_order, {column}_{own}, {column}_{other}) AS {column}_{own}")
+        f"if(owner_a < owner_b, {column}_{own}, {column}_{other}) AS {column}_{own}"
         for own, other in ("ab", "ba")
         for column in _SIDE_COLUMNS
     ]
-    return met.select("feature", *ordered)
+    return met.selectExpr("feature", *ordered)

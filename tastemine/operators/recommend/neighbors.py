@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemine.functions.numbers import EPSILON, floor_units, nine_decimals, root_mean_square
-from tastemine.operators.overlap import both_directions, common_members
+from tastemine.operators.overlap import both_directions, common_members, mark_wanted
 from tastemine.operators.ranking import join_leading, top_k, with_position
 from tastemine.operators.ratings import PAIR, mean_ratings
 from tastemine.operators.recommend.evaluation import error_of
@@ -23,8 +23,13 @@ DENOMINATORS = ("signed", "absolute")
 LONG_HISTORY = 1000
 
 
-def neighbor_weights(ratings: DataFrame) -> DataFrame:
-    """``(user_id, neighbor_id, weight)``: the Pearson weights between users, in both directions."""
+def neighbor_weights(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """``(user_id, neighbor_id, weight)``: the Pearson weights between users, in both directions.
+
+    With ``users``, only the pairs in which at least one has a ``user_id`` among them are worked out.
+    """
+    if users is not None:
+        ratings = mark_wanted(ratings, users, "user_id")
     weights = materialize(pearson_weights(ratings).drop("n_common"))
     return both_directions(weights, "user_a", "user_b", "user_id", "neighbor_id")
 
@@ -63,7 +68,7 @@ def predict_from_neighbors(
         raise ValueError(f"denominators must be among {DENOMINATORS}, got {list(denominators)}")
     each_k = F.explode(F.lit(list(ks)))
     sums = (
-        nearest_raters(holdout.train, neighbor_weights(holdout.train), holdout.test, max(ks))
+        nearest_raters(holdout.train, neighbor_weights(holdout.train, holdout.test), holdout.test, max(ks))
         .withColumn("k", each_k)
         .where("rank <= k")
         .groupBy(*PAIR, "k")

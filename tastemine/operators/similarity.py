@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.operators.overlap import CROWD, overlap_lists, overlap_sums
-from tastemine.operators.ratings import PAIR
 from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize
 
 # Sums of half stars are exact. For other values, a spread below this share of its terms is summation noise.
 _NOISE = 1e-13
 
-_MOMENTS = {
+MOMENTS = {
     "sum_a": lambda a, b: a,
     "sum_b": lambda a, b: b,
     "sum_aa": lambda a, b: a * a,
@@ -28,17 +27,21 @@ def pearson_weights(ratings: DataFrame, of: str = "user", min_common: int = 2, c
     """``(<of>_a, <of>_b, n_common, weight)`` between users or between movies.
 
     The weight is the correlation over the ratings that the two have in common, centred on just those. A pair
-    has none if either side is constant. Zero and negative weights are kept.
+    has none if either side is constant. Zero and negative weights are kept. If the ratings have a ``wanted`` column,
+    only the pairs with a wanted side are worked out.
     """
     over = {"user": "movie_id", "movie": "user_id"}[of]
-    entries = ratings.selectExpr(f"{of}_id AS owner", f"{over} AS feature", "rating AS value")
-    sums = overlap_sums(entries, max(min_common, 2), _MOMENTS, crowd)
-    varies_a, varies_b = (_comoment(x, x) > F.col("n_common") * F.col(f"sum_{x}{x}") * _NOISE for x in "ab")
+    wanted = ["wanted"] if "wanted" in ratings.columns else []
+    entries = ratings.selectExpr(f"{of}_id AS owner", f"{over} AS feature", "rating AS value", *wanted)
+    sums = overlap_sums(entries, max(min_common, 2), MOMENTS, crowd).where(_both_vary())
+    return sums.select("owner_a", "owner_b", "n_common", correlation()).toDF(f"{of}_a", f"{of}_b", "n_common", "weight")
+
+
+def correlation() -> Column:
+    """The Pearson correlation from ``n_common`` and the sums of ``MOMENTS``, or null if either side is constant."""
     ratio = _comoment("a", "b") / F.sqrt(_comoment("a", "a") * _comoment("b", "b"))
     weight = F.when((F.col("n_common") == 2) | (F.abs(ratio) > 1), F.signum(_comoment("a", "b"))).otherwise(ratio)
-    return sums.where(varies_a & varies_b).select(
-        F.col("owner_a").alias(f"{of}_a"), F.col("owner_b").alias(f"{of}_b"), "n_common", weight.alias("weight")
-    )
+    return F.when(_both_vary(), weight)
 
 
 def basket_overlaps(pairs: DataFrame, min_common: int = 2, crowd: int = CROWD) -> DataFrame:
@@ -64,53 +67,34 @@ def jaccard_pairs(
 ) -> DataFrame:
     """``(user_a, user_b, n_common, jaccard)`` for all users whose baskets reach the Jaccard ``threshold``.
 
-    A user with ``n`` movies shares at least ``threshold * n`` with any match. So two matching users must meet
-    among their rarer movies, and the popular ones, which make nearly all pairs of a full overlap table, are only
-    looked up for pairs that did. No qualifying pair is missed.
+    A user with ``n`` movies shares at least ``threshold * n`` with any match, so that many less one of their popular
+    movies need not be joined on. Each user also carries a bitmap in which every movie flips one bit. Bits that differ
+    stand for movies that only one of the two has (Sandes, Teodoro and Melo, 2020), which rules out nearly all pairs
+    within the join, before they are shuffled or counted. No qualifying pair is missed.
     """
-    entries = materialize(_mark_popular(pairs, threshold, min_common))
-    rarer = entries.where("band <= cut").selectExpr("struct(user_id, size, cut, n_skipped) owner", "movie_id feature")
-    sizes = "(owner_a.size + owner_b.size)"
-    # Whatever else two users share is among the skipped movies of the one whose cut is lower.
-    candidates = materialize(
-        overlap_sums(rarer, min_common, crowd=crowd)
-        .where(_reaches("least(owner_a.size, owner_b.size)", sizes, threshold))
-        .withColumn("walker", F.expr("if(owner_a.cut <= owner_b.cut, owner_a, owner_b)"))
-        .where(_reaches("(n_common + walker.n_skipped)", sizes, threshold))
-        .selectExpr("owner_a.user_id user_a", "owner_b.user_id user_b", "walker.user_id", f"{sizes} sizes", "n_common")
-    )
-    also_shared = (
-        candidates.join(entries.where("band > cut").select(*PAIR), "user_id")
-        .withColumns({"user_id": F.expr("if(user_id = user_a, user_b, user_a)"), "n_common": F.lit(1)})
-        .join(pairs, PAIR, "left_semi")
+    bitmap = F.expr("bit_xor(shiftleft(1L, int(pmod(xxhash64(movie_id), 64)))) AS bitmap")
+    entries = pairs.join(per_key(pairs, ["user_id"], F.count("*").alias("size"), bitmap), "user_id")
+    entries = materialize(entries).selectExpr(
+        "struct(user_id, size, bitmap) AS owner",
+        "movie_id AS feature",
+        f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator} AS needs",
     )
+    sizes = "(owner_a.size + owner_b.size)"
+    least_apart = "greatest(abs(owner_a.size - owner_b.size), bit_count(owner_a.bitmap ^ owner_b.bitmap))"
+    # The first two conditions are on the grouping keys alone, so Spark moves them down into the join.
     return (
-        candidates.unionByName(also_shared.drop("movie_id"))
-        .groupBy("user_a", "user_b", "sizes")
-        .agg(F.sum("n_common").alias("n_common"))
-        .where(_reaches("n_common", "sizes", threshold))
-        .selectExpr("user_a", "user_b", "n_common", "n_common / (sizes - n_common) AS jaccard")
+        overlap_sums(entries, min_common, crowd=crowd)
+        .where(_reaches(f"(({sizes} - {least_apart}) div 2)", sizes, threshold))
+        .where(f"{sizes} - {least_apart} >= {2 * min_common}")
+        .where(_reaches("n_common", sizes, threshold))
+        .selectExpr("owner_a.user_id", "owner_b.user_id", "n_common", f"n_common / ({sizes} - n_common)")
+        .toDF("user_a", "user_b", "n_common", "jaccard")
     )
 
 
-def _mark_popular(pairs: DataFrame, threshold: Fraction, min_common: int) -> DataFrame:
-    """Each entry with its movie's ``band`` of popularity, and its basket's ``size``, ``cut`` and ``n_skipped``.
-
-    A basket skips the bands above its cut: as many as still leave ``min_common`` movies in common with any match.
-    Each band is twice as popular as the one before, so there are few of them and a basket is never sorted.
-    """
-    banded = pairs.join(materialize(pairs.groupBy("movie_id").agg(F.expr("int(log2(count(*))) AS band"))), "movie_id")
-    basket = Window.partitionBy("user_id")
-    least_shared = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
-    cuts = (
-        banded.groupBy("user_id", "band")
-        .count()
-        .withColumn("size", F.sum("count").over(basket))
-        .withColumn("n_skipped", F.col("size") - F.sum("count").over(basket.orderBy("band")))
-        .where(F.col("n_skipped") <= F.greatest(least_shared - min_common, F.lit(0)))
-    )
-    lowest = cuts.groupBy("user_id", "size").agg(F.min("band").alias("cut"), F.max("n_skipped").alias("n_skipped"))
-    return banded.join(materialize(lowest), "user_id")
+def _both_vary() -> Column:
+    varies_a, varies_b = (_comoment(x, x) > F.col("n_common") * F.col(f"sum_{x}{x}") * _NOISE for x in "ab")
+    return varies_a & varies_b
 
 
 def _comoment(x: str, y: str) -> Column:

@@ -18,7 +18,7 @@ from tastemine.operators.recommend.factors import FactorModel
 from tastemine.operators.recommend.holdout import Holdout, cold_start_pairs, split_ratings
 from tastemine.operators.recommend.retrieval import recommend_from_factors
 from tastemine.operators.recommend.tastes import taste_clusters
-from tastemine.operators.recommend.training import RatingMatrix
+from tastemine.operators.recommend.training import factorize
 from tastemine.operators.recommend.tuning import search_parameters
 from tastemine.operators.skew import matching
 from tastemine.plans.itemsets import MIN_SUPPORT
@@ -60,7 +60,7 @@ def neighbor_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor recommender's errors in the same five buckets."""
     holdout = _raw_holdout(spark, data_dir)
-    return evaluation.error_histogram(RatingMatrix(holdout.train).factorize().predict(holdout.targets()))
+    return evaluation.error_histogram(factorize(holdout.train).predict(holdout.targets()))
 
 
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = _raw_holdout(spark, data_dir)
     factor, neighbor = concurrently(
         spark,
-        lambda: RatingMatrix(holdout.train).factorize().predict(holdout.targets()),
+        lambda: factorize(holdout.train).predict(holdout.targets()),
         lambda: materialize(neighbors.predict_from_neighbors(holdout)),
     )
     return evaluation.compare_by_activity(factor, neighbor, heavy_from=20)
@@ -130,10 +130,10 @@ def user_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of users who share at least three movies and at least half of all that either rated.
 
-    Only each user's rarer movies are joined, which spares most of the full overlap table. The search still misses no
-    pair.
+    Popular movies are not joined on, and a short bitmap of each user's movies rules out most pairs as soon as they
+    meet. That spares most of the full overlap table, and the search still misses no pair.
     """
-    return similarity.jaccard_pairs(materialize(rated_pairs(read_table(spark, data_dir, "ratings"))))
+    return similarity.jaccard_pairs(rated_pairs(read_table(spark, data_dir, "ratings")))
 
 
 def user_pearson_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -170,7 +170,7 @@ def neighbors_of_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction came from.
     """
     holdout = _holdout(spark, data_dir)
-    weights = neighbors.neighbor_weights(holdout.train)
+    weights = neighbors.neighbor_weights(holdout.train, holdout.test)
     return _with_published_weight(neighbors.nearest_raters(holdout.train, weights, holdout.test))
 
 
@@ -267,7 +267,7 @@ def movie_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is regularized more strongly than for prediction, or the factors of little-rated movies would be noise.
     """
-    model = RatingMatrix(_current(spark, data_dir)).factorize(regularization=0.1)
+    model = factorize(_current(spark, data_dir), regularization=0.1)
     return taste_clusters(model, read_table(spark, data_dir, "movies"), k=12)
 
 
@@ -290,7 +290,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_model(ratings: DataFrame, folder: OutputFolder) -> FactorModel:
-    RatingMatrix(ratings).factorize(store=partial(folder.write_table, "factors"))
+    factorize(ratings, store=partial(folder.write_table, "factors"))
     return FactorModel.load(folder.spark, folder.path("factors"))
 
 

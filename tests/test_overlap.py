@@ -12,7 +12,7 @@ from tastemine.operators.overlap import common_members, overlap_lists, overlap_s
 from tastemine.operators.similarity import jaccard_pairs, pearson_weights
 from tastemine.operators.subsets import k_subsets
 from tests import brute_force
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, executed_plan, table
 
 RNG = random.Random(3)
 VALUES = {
@@ -62,6 +62,23 @@ def test_a_feature_with_a_third_of_all_rows_is_counted_but_never_paired(spark):
     assert_rows(overlap_sums(entries, 3).groupBy("n_common").count(), [(3, 100_000)])
 
 
+@pytest.mark.parametrize(("min_common", "crowd"), CASES)
+def test_only_pairs_with_a_wanted_owner_are_formed(entries, min_common, crowd):
+    expected = [
+        (a, b, len(shared), sum(10 * VALUES[a, feature] + VALUES[b, feature] for feature in shared))
+        for (a, b), shared in brute_force.shared_features(ENTRIES, min_common).items()
+        if a % 4 == 0 or b % 4 == 0
+    ]
+    marked = entries.withColumn("wanted", F.col("owner") % 4 == 0)
+    assert_rows(overlap_sums(marked, min_common, {"digits": lambda a, b: 10 * a + b}, crowd), expected)
+
+
+def test_pairing_follows_the_wanted_owners(spark):
+    """All 200,000 owners share all three features, so pairing them all would take twenty billion rows."""
+    entries = spark.range(200_000).selectExpr("id AS owner", "id < 2 AS wanted", "stack(3, 0, 1, 2) AS feature")
+    assert overlap_sums(entries, 2).count() == 2 * 199_998 + 1
+
+
 def test_min_common_below_one_is_refused(entries):
     with pytest.raises(ValueError, match="min_common"):
         overlap_sums(entries, 0)
@@ -104,3 +121,8 @@ def test_jaccard_pairs_miss_nothing(entries, threshold, min_common):
             expected.append((a, b, len(shared), float(similarity)))
     pairs = entries.selectExpr("owner AS user_id", "feature AS movie_id")
     assert_rows(jaccard_pairs(pairs, threshold, min_common, crowd=6), expected)
+
+
+def test_unlike_baskets_are_ruled_out_within_the_pair_join(entries):
+    plan = executed_plan(jaccard_pairs(entries.selectExpr("owner AS user_id", "feature AS movie_id")))
+    assert any("SortMergeJoin" in line and "bit_count" in line for line in plan.splitlines())
