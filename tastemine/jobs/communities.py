@@ -17,7 +17,7 @@ from tastemine.operators.graph.edges import EDGE, co_rating_edges
 from tastemine.scratch import materialize
 from tastemine.session import Background
 from tastemine.sinks.output import OutputFolder
-from tastemine.sinks.reports import community_lines, edge_line
+from tastemine.sinks.reports import LINE_ENTRIES, community_lines, edge_line
 from tastemine.sources.layouts import RATINGS_CSV
 
 STOP_RULES = ("after-fall", "before-fall", "best")
@@ -45,6 +45,7 @@ def community_detection(
     prune_above: float = PRUNE_ABOVE,
     rescore: int = 0,
     single_file: bool = False,
+    line_entries: int = LINE_ENTRIES,
 ) -> DataFrame:
     """Cut the highest-betweenness edges until modularity falls and write each community like ``[1,2,3]``.
 
@@ -52,8 +53,8 @@ def community_detection(
     edges above ``prune_above`` are gone. With ``best``, each connected group is instead cut where its textbook
     modularity is highest. Betweenness is computed afresh after each of the first ``rescore`` cuts.
 
-    The uncut graph's betweenness lines go to ``betweenness_output``, by default the same folder. Returns
-    ``(user_id, community_id)``.
+    The uncut graph's betweenness lines go to ``betweenness_output``, by default the same folder. ``line_entries``
+    bounds what one task sorts for the report. Returns ``(user_id, community_id)``.
     """
     if stop not in STOP_RULES:
         raise ValueError(f"stop must be one of {STOP_RULES}, got {stop!r}")
@@ -69,8 +70,8 @@ def community_detection(
             communities = cut_until_modularity_falls(scored, prune_above, undo_fall=stop == "before-fall")
         members = communities.selectExpr("vertex AS user_id", "community AS community_id")
         members = folder.write_table("communities", members)
-        lines = community_lines(members, wrap=True)
-        folder.write_text("communities.txt", lines, ["community_id", "piece"], single_file=single_file)
+        lines = community_lines(members, line_entries)
+        folder.write_text("communities.txt", lines, ["community_id"], single_file=single_file)
     return members
 
 

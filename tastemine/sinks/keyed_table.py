@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tastemine.operators.ranking import top_k
 from tastemine.scratch import MARK_SUCCESS, hadoop_path
 
 SNAPSHOT_EVERY = 16
+# Marks a row of a version that stands for the removal of its key.
+_REMOVED = "_removed"
 
 
 class KeyedTable:
@@ -50,7 +52,8 @@ class KeyedTable:
         if version == base:
             return snapshot
         folders = [self._folder(number) for number in range(base + 1, version + 1)]
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        marked = StructType([*self._schema, StructField(_REMOVED, BooleanType())])
+        reader = self.spark.read.schema(marked).option("basePath", self.path)
         changes = self._narrow(reader.parquet(*folders), wanted)
         if len(folders) > 1:
             changes = top_k(changes, self.keys, [F.desc("version")], 1, rank="_age")
@@ -65,14 +68,20 @@ class KeyedTable:
         """Upsert ``rows`` as the next version."""
         self.upsert(rows, self.last_version() + 1)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Write ``rows``, at most one per key, on top of ``version - 1``. Repeating the call changes nothing."""
+    def upsert(self, rows: DataFrame, version: int, replaced: DataFrame | None = None) -> None:
+        """Write ``rows``, at most one per key, on top of ``version - 1``. Repeating the call changes nothing.
+
+        The keys of ``replaced`` that are not among ``rows`` are removed.
+        """
         last = self.last_version()
         if version not in (last, last + 1):
             raise ValueError(f"cannot write version {version} of {self.path}, which is at version {last}")
         if version == 0:
             self._schema = rows.schema
-        elif version % SNAPSHOT_EVERY == 0:
+        elif replaced is not None:
+            gone = replaced.select(*self.keys).join(rows, self.keys, "left_anti").withColumn(_REMOVED, F.lit(True))
+            rows = rows.withColumn(_REMOVED, F.lit(None).cast("boolean")).unionByName(gone, allowMissingColumns=True)
+        if version and version % SNAPSHOT_EVERY == 0:
             rows = self._overlay(self.read(version - 1), rows)
         rows.write.mode("overwrite").option(MARK_SUCCESS, "true").parquet(self._folder(version))
 
@@ -81,7 +90,8 @@ class KeyedTable:
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = stored.join(changes, self.keys, "left_anti").select(*stored.columns)
-        return untouched.union(changes.select(*stored.columns))
+        present = changes.where(F.col(_REMOVED).isNull()) if _REMOVED in changes.columns else changes
+        return untouched.union(present.select(*stored.columns))
 
     def _folder(self, version: int | str) -> str:
         return f"{self.path}/version={version}"

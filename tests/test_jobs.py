@@ -129,3 +129,17 @@ def test_bad_arguments_are_refused_before_anything_is_written(run, tmp_path, com
     with pytest.raises(ValueError):
         run(command)
     assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(
+    ("command", "report"),
+    [
+        ("frequent-sets 1 {0}/ratings_dat.parquet {0}/users_dat.parquet 6 out", "itemsets.case1_6.txt"),
+        ("frequent-sets 2 {0}/ratings_dat.parquet {0}/users_dat.parquet 4 out", "itemsets.case2_4.txt"),
+        ("community-detection {0}/ratings_csv.parquet out out", "communities.txt"),
+    ],
+)
+def test_reports_are_the_same_when_their_lines_are_built_in_pieces(run, sample_dir, command, report):
+    whole = text_lines(run(command.format(sample_dir)) / report)
+    assert any(line.count(",") > 2 for line in whole)
+    assert text_lines(run(f"{command.format(sample_dir)} --line-entries 2") / report) == whole

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tastemine.scratch import MARK_SUCCESS, materialize, materialize_step, shared_folder
-from tastemine.session import Background
+from tastemine.scratch import MARK_SUCCESS, fold, materialize, materialize_step
+from tastemine.session import Background, shared_folder, with_settings
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import community_lines, itemset_lines
@@ -37,8 +37,27 @@ def test_a_step_keeps_its_result_and_removes_only_its_own_scratch_tables(spark):
     assert location(given).is_relative_to(urlparse(shared_folder(spark)).path)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_fold_keeps_only_its_latest_state(spark):
+    given, seen = materialize(spark.range(1)), []
+
+    def step(state, item):
+        seen.append(location(state))
+        return state.selectExpr(f"id + {item} AS id")
+
+    assert_rows(fold(step, [1, 2, 3], given), [(6,)])
+    assert [path.exists() for path in seen] == [True, False, False]
+
+
+def test_settings_for_a_block_yield_to_the_session_and_end_with_it(spark):
+    own, other = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
+    with with_settings(spark, {own: "77", other: "77"}):
+        assert spark.conf.get(own) != spark.conf.get(other) == "77"
+    assert spark.conf.get(other, None) is None
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
 
@@ -61,10 +80,10 @@ def test_long_report_lines_are_ordered_across_slices(spark, many_slices, line_en
     assert_rows(itemset_lines(itemsets, line_entries=line_entries), [(2, 300, line)])
 
 
-def test_only_overlong_lines_are_wrapped(spark):
-    members = spark.range(1, 8).selectExpr("id AS user_id", "if(id < 6, 1, 6) AS community_id")
-    pieces = [(1, 2, "[1,2,", 0), (1, 2, "3,4,", 1), (1, 1, "5]", 2), (6, 2, "[6,7]", 0)]
-    assert_rows(community_lines(members, wrap=True, line_entries=2), pieces)
+def test_a_line_too_long_to_write_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tastemine.sinks.reports.MAX_LINE_BYTES", 9)
+    with pytest.raises(ValueError, match="community_id 1 would take 10 bytes"):
+        community_lines(spark.range(5).selectExpr("id AS user_id", "1 AS community_id"), line_entries=2)
 
 
 def test_a_rerun_drops_the_files_of_keys_that_are_gone(spark, settings, tmp_path):
@@ -102,6 +121,15 @@ def test_a_keyed_table_holds_the_latest_row_of_each_key_across_snapshots(spark,
         stored.upsert(stored.read(), 0)
 
 
+def test_replaced_keys_stay_removed_across_snapshots_until_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tastemine.sinks.keyed_table.SNAPSHOT_EVERY", 3)
+    stored = KeyedTable(spark, tmp_path, ["id"])
+    stored.commit(spark.range(5))
+    for version, (written, expected) in enumerate([(0, [0, 3, 4]), (1, [1, 3, 4]), (2, [2, 3, 4]), (0, [0, 3, 4])], 1):
+        stored.upsert(spark.range(written, written + 1), version, replaced=spark.range(3))
+        assert_rows(KeyedTable(spark, tmp_path, ["id"]).read(), [(key,) for key in expected])
+
+
 def test_a_keyed_table_works_where_success_markers_are_turned_off(spark, settings, tmp_path):
     settings({MARK_SUCCESS: "false"})
     stored = KeyedTable(spark, tmp_path, ["id"])
