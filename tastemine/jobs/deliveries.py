@@ -1,7 +1,8 @@
 """Stored tables that are kept current as numbered deliveries of rating events arrive.
 
 Each job builds its table from the base ratings on its first run. After that it applies all outstanding deliveries in
-one pass over the stored data and commits them as one version, so it can be stopped and run again at any point.
+one pass over the stored data and commits them as one version, so it can be stopped and run again at any point. Where
+the order of deliveries matters, ``updates`` holds all of them so far, and a ``Ledger`` tells which are outstanding.
 """
 
 from __future__ import annotations
@@ -9,17 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemine.functions.numbers import nine_decimals
 from tastemine.operators.graph.edges import EDGE, MIN_COMMON_MOVIES, co_rating_edges
-from tastemine.operators.ratings import PAIR, current_ratings, has_valid_rating
+from tastemine.operators.ratings import PAIR, current_ratings, has_valid_rating, rated_pairs
+from tastemine.operators.similarity import pearson_weights
+from tastemine.operators.skew import matching
 from tastemine.operators.updates import (
     BASE_DELIVERY,
-    changed_edges,
     changed_ratings,
+    edges_of_users,
     means_after_deliveries,
     rating_steps,
+    weight_changes,
 )
-from tastemine.scratch import materialize, measure
+from tastemine.scratch import materialize
 from tastemine.session import concurrently
+from tastemine.sinks.ledger import Ledger
 from tastemine.sinks.output import OutputFolder
 
 
@@ -46,23 +52,20 @@ def merge_deliveries(ratings: DataFrame, updates: DataFrame, output: str | None
 def refresh_means(ratings: DataFrame, updates: DataFrame, output: str | None = None) -> DataFrame:
     """Bring ``movie_means`` up to date and return its ``(delivery, movie_id, n_ratings, avg_rating)`` rows.
 
-    The table keeps each movie's mean after every delivery that touched it. Deliveries up to the highest stored one
-    count as applied.
+    The table keeps each movie's mean after every delivery that touched it.
     """
     folder = OutputFolder(ratings.sparkSession, output)
-    stored = folder.keyed_table("ratings_behind_means", PAIR)
-    means = folder.keyed_table("movie_means", ["delivery", "movie_id"])
-    stored.start_with(lambda: current_ratings(ratings))
-    means.start_with(lambda: _base_means(stored.read(0)))
-
-    # The means are written last and decide the version, so ratings left by a stopped run are simply written again.
-    version = means.last_version()
-    (applied,) = means.read().agg(F.coalesce(F.max("delivery"), F.lit(BASE_DELIVERY))).first()
-    outstanding = updates.withColumn("delivery", F.col("delivery").cast("bigint")).where(F.col("delivery") > applied)
-    steps, pending = measure(rating_steps(stored.read(version), outstanding))
-    if pending.n_rows:
-        stored.upsert(current_ratings(steps), version + 1)
-        means.upsert(means_after_deliveries(means.read(version), steps), version + 1)
+    base, means = folder.keyed_table("base_ratings", PAIR), folder.keyed_table("movie_means", ["delivery", "movie_id"])
+    base.start_with(lambda: current_ratings(ratings))
+    means.start_with(lambda: _base_means(base.read()))
+
+    ledger = Ledger(folder, "movie_means_ledger", updates)
+    outstanding, stored = updates.where(ledger.to_redo()), means.read(ledger.version)
+    applied = updates.where(~ledger.to_redo()).drop("delivery")
+    before = current_ratings(base.read(wanted=outstanding).unionByName(applied))
+    fresh = means_after_deliveries(stored.where(~ledger.to_redo()), materialize(rating_steps(before, outstanding)))
+    means.upsert(materialize(fresh), ledger.version + 1, replaced=stored.where(ledger.to_redo()))
+    ledger.commit()
     delivered = means.read().where(F.col("delivery") > BASE_DELIVERY)
     return delivered.selectExpr("int(delivery) AS delivery", "movie_id", "n_ratings", "avg_rating")
 
@@ -70,22 +73,69 @@ def refresh_means(ratings: DataFrame, updates: DataFrame, output: str | None = N
 def extend_graph(
     ratings: DataFrame, updates: DataFrame, output: str | None = None, min_common: int = MIN_COMMON_MOVIES
 ) -> DataFrame:
-    """Bring ``co_rating_graph`` up to date with all ``updates`` so far and return the edges that they created.
+    """Bring ``co_rating_graph`` up to date and return the edges that the deliveries created.
 
-    Rows are ``(src, dst, delivery, n_common)``; edges of the base ratings are stored with a null ``delivery``.
+    Rows are ``(src, dst, delivery, n_common)``; edges of the base ratings are stored with a null ``delivery``. Who has
+    rated what since when is stored too, and only the users for whom that changes are paired again.
     """
     spark = ratings.sparkSession
-    graph = OutputFolder(spark, output).keyed_table("co_rating_graph", EDGE)
-    applied = graph.read().agg(F.max("delivery")).first()[0] if graph.last_version() > 0 else None
-    _, edges = concurrently(
+    folder = OutputFolder(spark, output)
+    entries, graph = folder.keyed_table("rated_movies", PAIR), folder.keyed_table("co_rating_graph", EDGE)
+    ledger, *_ = concurrently(
         spark,
+        lambda: Ledger(folder, "co_rating_graph_ledger", updates),
+        lambda: entries.start_with(lambda: rated_pairs(ratings).withColumn("since", F.lit(BASE_DELIVERY))),
         lambda: graph.start_with(lambda: _base_edges(ratings, min_common)),
-        lambda: materialize(changed_edges(ratings, updates, applied, min_common)),
     )
-    graph.commit(edges.join(graph.read(), [*EDGE, "n_common"], "left_anti"))
+    sent = updates.where(ledger.to_redo()).groupBy(*PAIR).agg(F.min("delivery").cast("bigint").alias("since"))
+    known = entries.read(ledger.version, wanted=sent).where(~ledger.to_redo("since"))
+    gained = materialize(sent.join(known, PAIR, "left_anti"))
+    undone = entries.read(ledger.version).where(ledger.to_redo("since"))
+    entries.upsert(gained, ledger.version + 1, replaced=undone)
+
+    edges = materialize(edges_of_users(entries.read(), gained.unionByName(undone), min_common))
+    stored = graph.read(ledger.version)
+    in_doubt = matching(stored, undone.selectExpr("user_id AS src"), "src").unionByName(
+        matching(stored, undone.selectExpr("user_id AS dst"), "dst")
+    )
+    graph.upsert(edges.subtract(stored), ledger.version + 1, replaced=in_doubt.join(edges, EDGE, "left_anti"))
+    ledger.commit()
     return graph.read().where("delivery IS NOT NULL").select(*EDGE, "delivery", "n_common")
 
 
+def refresh_weights(ratings: DataFrame, updates: DataFrame, output: str | None = None) -> DataFrame:
+    """Bring ``user_weights`` up to date and return ``(delivery, user_a, user_b, old_weight, new_weight)``.
+
+    Those changes are stored as ``user_weight_changes``. When deliveries are redone, they also tell what to take back.
+    """
+    spark, users = ratings.sparkSession, ["user_a", "user_b"]
+    folder = OutputFolder(spark, output)
+    base, weights = folder.keyed_table("base_ratings", PAIR), folder.keyed_table("user_weights", users)
+    changes = folder.keyed_table("user_weight_changes", ["delivery", *users])
+    base.start_with(lambda: current_ratings(ratings))
+
+    ledger = Ledger(folder, "user_weights_ledger", updates)
+    before = materialize(current_ratings(base.read().unionByName(updates.where(~ledger.to_redo()).drop("delivery"))))
+    fresh, _ = concurrently(
+        spark,
+        lambda: materialize(weight_changes(before, rating_steps(before, updates.where(ledger.to_redo())))),
+        lambda: weights.start_with(lambda: _base_weights(base.read())),
+    )
+    changes.start_with(lambda: fresh.limit(0))
+    undone = changes.read(ledger.version).where(ledger.to_redo())
+    restored = undone.groupBy(*users).agg(F.min_by("old_weight", "delivery").alias("weight"))
+    reached = fresh.groupBy(*users).agg(F.max_by("new_weight", "delivery").alias("weight"))
+    final = materialize(restored.join(reached, users, "left_anti").union(reached))
+    changes.upsert(fresh, ledger.version + 1, replaced=undone)
+    weights.upsert(final.where("weight IS NOT NULL"), ledger.version + 1, replaced=final.where("weight IS NULL"))
+    ledger.commit()
+    return changes.read()
+
+
+def _base_weights(ratings: DataFrame) -> DataFrame:
+    return pearson_weights(ratings).select("user_a", "user_b", nine_decimals(F.col("weight")).alias("weight"))
+
+
 def _base_means(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(F.lit(BASE_DELIVERY).alias("delivery"), "movie_id").agg(
         F.count("*").alias("n_ratings"), F.sum("rating").alias("stars"), F.avg("rating").alias("avg_rating")

@@ -99,9 +99,10 @@ def frequent_since(entries: DataFrame, min_support: int) -> DataFrame:
     """``(item_a, item_b, support, frequent_since)`` from entries that carry the time ``added_at``.
 
     A basket gains a pair with the later of its two items, and a pair becomes frequent when the
-    ``min_support``-th basket gains it.
+    ``min_support``-th basket gains it. If the entries have a ``wanted`` column, only pairs with a wanted item count.
     """
-    frequent = trim(entries, min_support).selectExpr("item AS owner", "basket_id AS feature", "added_at AS value")
+    names = {"item": "owner", "basket_id": "feature", "added_at": "value"}
+    frequent = trim(entries, min_support).drop("support").withColumnsRenamed(names)
     gains = shared_entries(materialize(frequent), min_support).selectExpr(
         "owner_a AS item_a", "owner_b AS item_b", "greatest(value_a, value_b) AS frequent_since"
     )

@@ -38,6 +38,15 @@ def incremental_graph_edges(spark: SparkSession, data_dir: str, output: str | No
     return deliveries.extend_graph(*_ratings_and_updates(spark, data_dir), output)
 
 
+def refresh_user_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every Pearson weight between two users that a delivery creates, changes or removes.
+
+    The stored weights of the neighbour recommender are kept current with them. A weight is null while the two share
+    fewer than two movies, or while either rated all of those alike.
+    """
+    return deliveries.refresh_weights(*_ratings_and_updates(spark, data_dir), output)
+
+
 def stream_movie_gender_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each movie's mean rating by gender, kept current while the ratings stream in.
 

@@ -42,6 +42,26 @@ shared AS (
 SELECT src, dst, times[3]::INT AS delivery, len(times) AS n_common FROM shared WHERE isfinite(times[3])
 """
 
+REFRESH_USER_WEIGHTS = f"""
+WITH {_EVENTS},
+moments AS (SELECT DISTINCT delivery, is_after FROM updates, (VALUES (false), (true)) AS sides(is_after)),
+states AS (
+    SELECT m.delivery, is_after, user_id, movie_id, rating::DECIMAL(9, 6) AS rating
+    FROM moments m JOIN all_events e ON e.delivery IS NULL OR e.delivery < m.delivery::BIGINT + is_after::INT
+    QUALIFY row_number() OVER (
+        PARTITION BY m.delivery, is_after, user_id, movie_id ORDER BY rated_at DESC, e.rating DESC
+    ) = 1
+),
+weights AS (
+    SELECT delivery, is_after, a.user_id AS user_a, b.user_id AS user_b, round(corr(a.rating, b.rating), 9) AS weight
+    FROM states a JOIN states b USING (delivery, is_after, movie_id) WHERE a.user_id < b.user_id
+    GROUP BY ALL HAVING min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating)
+)
+SELECT delivery, user_a, user_b,
+       max(weight) FILTER (NOT is_after) AS old_weight, max(weight) FILTER (is_after) AS new_weight
+FROM weights GROUP BY ALL HAVING old_weight IS DISTINCT FROM new_weight
+"""
+
 STREAM_MOVIE_GENDER_MEANS = f"""
 WITH {VALID}
 SELECT movie_id, gender, count(*) AS n_ratings, avg(rating) AS avg_rating

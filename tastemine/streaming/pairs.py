@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.operators.itemsets.candidates import frequent_since
+from tastemine.operators.overlap import mark_wanted
+from tastemine.operators.skew import matching
 from tastemine.scratch import materialize
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
-from tastemine.streaming.upserts import keep_table, with_stored_rows
+from tastemine.streaming.upserts import keep_table
 
 _ENTRY = ["basket_id", "item"]
 
@@ -20,19 +22,25 @@ def keep_frequent_pairs(
     """Keep ``(movie_a, movie_b, support, frequent_since)`` for the pairs that ``min_support`` users have rated.
 
     The state is the table of basket entries, which grows with the events, and not a counter for every pair, which
-    would grow with their square. A batch can only change pairs within the baskets that it touches, so only the movies
-    of those baskets are counted again. Supports never fall, so no row is ever taken back.
+    would grow with their square. A batch can only change pairs that include a changed entry, so only the movies of
+    those entries are counted again, against the other movies of their baskets. Supports never fall, so no row is ever
+    taken back.
     """
     folder = OutputFolder(events.sparkSession, output)
     baskets = folder.keyed_table("basket_entries", _ENTRY)
 
     def changes(batch: DataFrame, number: int, _: KeyedTable) -> DataFrame:
         arrived = _earliest(batch.selectExpr("user_id AS basket_id", "movie_id AS item", "rated_at AS added_at"))
-        baskets.upsert(_earliest(with_stored_rows(arrived, baskets, number)), number)
+        if number > 0:
+            arrived = materialize(arrived)
+            stored = baskets.read(number - 1, wanted=arrived).withColumnRenamed("added_at", "known_at")
+            news = arrived.join(stored, _ENTRY, "left").where("known_at IS NULL OR added_at < known_at")
+            arrived = materialize(news.drop("known_at"))
+        baskets.upsert(arrived, number)
         entries = baskets.read(number)
         if number > 0:
-            touched = entries.join(materialize(arrived.select("basket_id").distinct()), "basket_id", "left_semi")
-            entries = materialize(entries.join(materialize(touched.select("item").distinct()), "item", "left_semi"))
+            in_reach = matching(entries, matching(entries, arrived, "basket_id"), "item")
+            entries = materialize(mark_wanted(in_reach, arrived, "item"))
         return frequent_since(entries, min_support).toDF("movie_a", "movie_b", "support", "frequent_since")
 
     return keep_table(events, folder, "frequent_pairs", ["movie_a", "movie_b"], changes, every)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.operators.ratings import PAIR, current_ratings, mean_ratings, recency, valid_ratings
+from tastemine.scratch import materialize
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 from tastemine.sources.layouts import RATINGS_DAT
 from tastemine.streaming.upserts import keep_table, with_stored_rows
 
 _SECONDS_PER_DAY = 86_400
+# Stands for all days that no date can name, since a stored table's key cannot be null.
+_NO_DAY = 2**32
 
 
 def keep_movie_means(
@@ -54,36 +57,33 @@ def keep_daily_errors(
     """Keep ``(rated_on, n_scored, n_unscored, rmse)``: per UTC day, how well the users' means in ``history`` predict.
 
     The means are stored on the first run and stay fixed after that. Events that are sent again count once, however
-    much later. All distinct events are kept under ``distinct_events``, by batch, even if their time is beyond any date.
+    much later, because each batch is checked against the stored ``distinct_events``. Events whose time lies beyond any
+    date are counted in a row whose ``rated_on`` is null.
     """
     folder = OutputFolder(events.sparkSession, output)
     means = folder.keyed_table("user_means", ["user_id"])
     means.start_with(lambda: mean_ratings(current_ratings(history), "user_id"))
+    seen = folder.keyed_table("distinct_events", [*PAIR, "rating", "rated_at"])
     error = F.col("rating") - F.col("mean_rating")
 
     def changes(batch: DataFrame, number: int, table: KeyedTable) -> DataFrame:
-        fresh = folder.write_table(f"distinct_events/batch={number}", batch)
+        fresh = materialize(valid_ratings(batch).select(*seen.keys).distinct())
+        if number > 0:
+            fresh = materialize(fresh.join(seen.read(number - 1, wanted=fresh), seen.keys, "left_anti"))
+        seen.upsert(fresh, number)
+        day = F.floor(F.col("rated_at") / _SECONDS_PER_DAY).try_cast("int")
         scored = fresh.join(means.read(0), "user_id", "left").select(
-            F.date_from_unix_date(F.floor(F.col("rated_at") / _SECONDS_PER_DAY).try_cast("int")).alias("rated_on"),
+            F.coalesce(day, F.lit(_NO_DAY)).alias("day"),
             error.isNotNull().cast("int").alias("n_scored"),
             error.isNull().cast("int").alias("n_unscored"),
             (error * error).alias("squares"),
         )
-        totals = _add_to_stored(scored.where("rated_on IS NOT NULL"), table, number)
-        return totals.withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
+        rated_on = F.date_from_unix_date(F.col("day").try_cast("int"))
+        rmse = F.sqrt(F.try_divide("squares", "n_scored"))
+        return _add_to_stored(scored, table, number).withColumns({"rated_on": rated_on, "rmse": rmse})
 
-    distinct = _first_arrivals(valid_ratings(events).select(*PAIR, "rating", "rated_at"))
-    return keep_table(distinct, folder, "daily_errors", ["rated_on"], changes, every).drop("squares")
-
-
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the first batch that brings it, which is while it has been seen at one batch time only.
-
-    Unlike ``dropDuplicates``, an aggregation folds a flood of copies before the shuffle.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    daily = keep_table(events, folder, "daily_errors", ["day"], changes, every)
+    return daily.select("rated_on", "n_scored", "n_unscored", "rmse")
 
 
 def _add_to_stored(amounts: DataFrame, table: KeyedTable, number: int) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tastemine.operators.similarity import pearson_weights
 from tastemine.plans import upkeep, upkeep_sql
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sources.tables import read_table, stream_table
@@ -18,6 +19,11 @@ STREAMS = {
     "stream_daily_prediction_error": "rating_updates",
     "stream_frequent_movie_pairs": "ratings",
 }
+BY_DELIVERY = {
+    "refresh_movie_means": ("movie_means", ["delivery", "movie_id"]),
+    "incremental_graph_edges": ("co_rating_graph", ["src", "dst"]),
+    "refresh_user_weights": ("user_weights", ["user_a", "user_b"]),
+}
 
 
 class Stop(Exception):
@@ -74,10 +80,10 @@ def test_a_backlog_is_worked_off_in_batches_across_a_snapshot(spark, tmp_path, m
     updates = stream_table(spark, folder.path, "rating_updates", batch_bytes=1)
     errors = keep_daily_errors(updates, read_table(spark, folder.path, "ratings"), tmp_path / "out")
     assert_matches_sql(errors, folder.path, upkeep_sql.STREAM_DAILY_PREDICTION_ERROR)
-    assert KeyedTable(spark, tmp_path / "out" / "daily_errors", ["rated_on"]).last_version() == 4
+    assert KeyedTable(spark, tmp_path / "out" / "daily_errors", ["day"]).last_version() == 4
 
 
-@pytest.mark.parametrize("name", ["merge_rating_updates", "refresh_movie_means", "incremental_graph_edges"])
+@pytest.mark.parametrize("name", ["merge_rating_updates", *BY_DELIVERY])
 def test_deliveries_resume_without_being_applied_twice(spark, tmp_path, name):
     folder, analysis = GrowingFolder(tmp_path, "rating_updates"), getattr(upkeep, name)
     arguments = (spark, folder.path, tmp_path / "out")
@@ -90,6 +96,34 @@ def test_deliveries_resume_without_being_applied_twice(spark, tmp_path, name):
         assert_matches_sql(analysis(*arguments), folder.path, getattr(upkeep_sql, name.upper()))
 
 
+@pytest.mark.parametrize("mishap", ["a middle one is late", "half of the last is late", "one is withdrawn"])
+@pytest.mark.parametrize("name", BY_DELIVERY)
+def test_a_resumed_run_equals_a_fresh_one_however_deliveries_arrive(spark, sample_dir, tmp_path, name, mishap):
+    rows, analysis = sql_rows(sample_dir, "FROM rating_updates"), getattr(upkeep, name)
+    at_first = {
+        "a middle one is late": [row for row in rows if row[-1] != 4],
+        "half of the last is late": [row for at, row in enumerate(rows) if row[-1] < 10 or at % 2],
+        "one is withdrawn": rows + [(rows[at % 40][0], row[1], 2.5, 2**31, 0) for at, row in enumerate(rows)],
+    }[mishap]
+    earlier = {"ratings": sql_rows(sample_dir, "FROM ratings"), "rating_updates": at_first}
+    analysis(spark, datasets.write_tables(tmp_path / "data", earlier), tmp_path / "resumed")
+    assert_matches_sql(analysis(spark, sample_dir, tmp_path / "resumed"), sample_dir, getattr(upkeep_sql, name.upper()))
+    analysis(spark, sample_dir, tmp_path / "fresh")
+    stored, keys = BY_DELIVERY[name]
+    assert_rows(*(KeyedTable(spark, tmp_path / run / stored, keys).read() for run in ("resumed", "fresh")))
+
+
+def test_the_stored_weights_are_those_of_the_latest_ratings(spark, sample_dir, tmp_path):
+    upkeep.refresh_user_weights(spark, sample_dir, tmp_path)
+    expected = pearson_weights(upkeep.merge_rating_updates(spark, sample_dir)).drop("n_common")
+    assert_rows(KeyedTable(spark, tmp_path / "user_weights", ["user_a", "user_b"]).read(), expected)
+
+
+def test_events_beyond_any_date_are_counted_without_one(spark, tmp_path):
+    folder = datasets.write_tables(tmp_path, {"rating_updates": [(1, 1, 3.0, 2**62, 1), (1, 1, 3.0, -(2**62), 1)]})
+    assert_rows(upkeep.stream_daily_prediction_error(spark, folder), [(None, 0, 2, None)])
+
+
 def test_merged_deliveries_may_come_in_any_order(spark, tmp_path):
     folder = GrowingFolder(tmp_path, "rating_updates")
     for late in (True, False):
