@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tastemine.jobs.clustering import hierarchical_clustering
 from tastemine.operators.cluster import centroids, leaves, linkage, naming, proximity
+from tastemine.operators.cluster.silhouettes import silhouettes
 from tastemine.scratch import materialize
 from tastemine.sinks.output import OutputFolder
-from tastemine.sources.layouts import measure_names
+from tastemine.sources.layouts import measure_names, points_csv
+from tastemine.sources.lines import read_lines
 from tastemine.sources.tables import read_table, table_path
 
 MEASURES = measure_names(4)
@@ -33,6 +35,20 @@ def cluster_report(spark: SparkSession, data_dir: str, output: str | None = None
     return hierarchical_clustering(spark, table_path(data_dir, "specimens_csv"), 4, output).report
 
 
+def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much nearer each point of the point files lies to its own cluster, of three, than to the next best one.
+
+    A silhouette near 1 is a clear fit, and a negative one suggests another cluster. Labels play no part, so this judges
+    a clustering where they are missing or in doubt.
+    """
+    records = points_csv().records(read_lines(spark, table_path(data_dir, "specimens_csv")))
+    points = records.selectExpr("line_id AS id", "file_id AS group", *MEASURES)
+    scored = silhouettes(materialize(linkage.agglomerate(points, MEASURES, 3)), MEASURES)
+    return scored.selectExpr(
+        "id AS line_id", "group AS file_id", "cluster_id", "own_distance", "other_distance", "silhouette"
+    )
+
+
 def label_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and the radius of each label's specimens.
 
@@ -121,7 +137,7 @@ def specimen_leaf_summaries(spark: SparkSession, data_dir: str, output: str | No
 def approximate_linkage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four centroid-linkage clusters of the whole collection, approximated from a fine grid.
 
-    It takes a few scans at any size. A collection of up to about 3,000 distinct points is merged exactly.
+    At any size it takes a few scans, and merges about 1,500 cells rather than the specimens.
     """
     return leaves.approximate_clusters(_specimens(spark, data_dir), MEASURES, 4).toDF("point_id", "cluster_id")
 

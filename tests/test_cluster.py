@@ -3,6 +3,7 @@
 import math
 import random
 from itertools import combinations, product
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,8 @@ from tastemine.operators.cluster.leaves import approximate_clusters, learned_lea
 from tastemine.operators.cluster.linkage import agglomerate, agglomerate_to_each, merge_history
 from tastemine.operators.cluster.naming import name_clusters
 from tastemine.operators.cluster.proximity import closest_pairs, nearest_neighbors
+from tastemine.operators.cluster.silhouettes import silhouettes
+from tastemine.session import shared_folder
 from tests import brute_force
 from tests.helpers import assert_rows, table
 
@@ -63,6 +66,25 @@ def test_an_evenly_spaced_chain_is_merged_in_islands_that_fit(spark):
     assert_rows(history_rows(merge_history(point_table(spark, points), XY, task_points=7)), expected)
 
 
+@pytest.mark.parametrize(
+    ("xs", "task_points"),
+    [
+        ([0, 1e-11, 5, 5], 3),
+        ([0, 1e-11, 5, 5], 100),
+        ([7, 4e-10, 7, 0, 0, 8e-10, 0.1 + 0.2, 0.3, 7], 3),
+    ],
+)
+def test_points_that_tie_at_distance_zero_merge_by_id_in_groups_of_any_size(spark, xs, task_points):
+    points = {name: (x, 0) for name, x in enumerate(xs, 1)}
+    expected = [(0, step, *merge) for step, merge in enumerate(brute_force.linkage(points)[0], 1)]
+    assert_rows(history_rows(merge_history(point_table(spark, points), XY, task_points)), expected)
+
+
+def test_a_chain_of_falling_merges_may_be_longer_than_a_task(spark):
+    history = merge_history(point_table(spark, {1: (0, 0), 2: (2, 0), 3: (1, 1.8)}), XY, task_points=2)
+    assert_rows(history_rows(history), [(0, 1, 1, 2, 2.0, 2), (0, 2, 1, 3, 1.8, 3)])
+
+
 def test_cuts_at_several_k_are_the_same_for_small_and_oversized_groups(spark):
     points = lattice_points(50, 4) | {10**13 + n: (n * n, 0) for n in range(4)}
     expected = []
@@ -98,6 +120,18 @@ def test_nearest_neighbors(spark, uneven_points):
     assert_rows(nearest_neighbors(point_table(spark, uneven_points), XY), expected)
 
 
+def test_far_outliers_do_not_add_searches(spark):
+    def n_tables(reach):
+        rng = random.Random(6)
+        far = {-n - 100: (rng.choice([-9, 9]) * reach ** rng.random(), rng.random()) for n in range(300)}
+        points, folder = point_table(spark, lattice_points(1500, 60) | far), Path(shared_folder(spark))
+        before = len(list(folder.iterdir()))
+        assert nearest_neighbors(points, XY).dropna().count() == 1800
+        return len(list(folder.iterdir())) - before
+
+    assert n_tables(1e15) == n_tables(1e3) <= 7
+
+
 def test_a_sole_point_has_no_neighbor(spark):
     assert_rows(nearest_neighbors(point_table(spark, {7: (1, 1)}), XY), [(7, None, None)])
 
@@ -137,3 +171,13 @@ def test_approximate_clusters_keep_an_outlier_apart(spark):
     points = {name: (rng.gauss(10 * (name % 2), 1), rng.gauss(0, 1)) for name in range(600)} | {600: (500, 500)}
     clustered = approximate_clusters(point_table(spark, points), XY, 3, n_leaves=40)
     assert_rows(clustered, [(name, name % 2) for name in range(600)] + [(600, 600)])
+
+
+def test_the_width_search_ends_for_points_that_no_grid_can_part(spark):
+    clustered = approximate_clusters(point_table(spark, {1: (0, 0), 2: (1e-200, 0), 3: (4, 0)}), XY, 2)
+    assert_rows(clustered, [(1, 1), (2, 1), (3, 3)])
+
+
+def test_silhouettes_are_the_same_in_small_tiles(spark):
+    points = point_table(spark, lattice_points(200, 9), lambda name: name % 2).selectExpr("*", "id % 6 AS cluster_id")
+    assert_rows(silhouettes(points, XY, tile_work=49), silhouettes(points, XY))

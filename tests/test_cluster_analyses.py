@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from tastemine.operators.cluster.centroids import measured
-from tastemine.operators.cluster.leaves import approximate_clusters
 from tastemine.operators.cluster.linkage import agglomerate
 from tastemine.plans import clusters
 from tastemine.plans.common_sql import POINT_LINES
@@ -73,6 +72,21 @@ def test_cluster_report(spark, data_dir, point_files, tmp_path):
         assert text_lines(tmp_path / "clusters.txt" / f"file_id={file}") == lines
 
 
+def test_cluster_silhouettes(spark, data_dir, point_files):
+    def mean_distance(line, members):
+        distances = [math.dist(point_files.points[line], point_files.points[m]) for m in members if m != line]
+        return sum(distances) / len(distances) if distances else None
+
+    found, expected = list(point_files.clusters(3)), []
+    for file, name, members, _ in found:
+        others = [theirs for their_file, their_name, theirs, _ in found if their_file == file and their_name != name]
+        for line in members:
+            own, other = mean_distance(line, members), min((mean_distance(line, o) for o in others), default=None)
+            decided = None not in (own, other) and abs(other - own) >= 1e-9
+            expected.append((line, file, name, own, other, (other - own) / max(own, other) if decided else 0.0))
+    assert_rows(clusters.cluster_silhouettes(spark, data_dir), expected)
+
+
 def test_site_merge_history(spark, data_dir, specimens):
     expected = [
         (site, step, *merge)
@@ -148,10 +162,13 @@ def test_approximate_linkage_is_exact_for_small_collections(spark, data_dir, spe
     assert_rows(clusters.approximate_linkage_clusters(spark, data_dir), expected)
 
 
-def test_approximate_linkage_from_a_grid_agrees_with_exact_linkage(spark, larger_dir):
-    points = measured(read_table(spark, larger_dir, "specimens"), clusters.MEASURES).withColumnRenamed("point_id", "id")
+@pytest.mark.parametrize(("folder", "least_distinct"), [("larger_dir", 2000), ("largest_dir", 10_000)])
+def test_approximate_linkage_agrees_with_exact_linkage(spark, request, folder, least_distinct):
+    folder = request.getfixturevalue(folder)
+    points = measured(read_table(spark, folder, "specimens"), clusters.MEASURES).withColumnRenamed("point_id", "id")
+    assert points.select(*clusters.MEASURES).distinct().count() > least_distinct
     exact = dict(agglomerate(points, clusters.MEASURES, 4).select("id", "cluster_id").collect())
-    approximate = dict(approximate_clusters(points, clusters.MEASURES, 4, n_leaves=200).collect())
+    approximate = dict(clusters.approximate_linkage_clusters(spark, folder).collect())
     matches = Counter((exact[point], approximate[point]) for point in exact).most_common(4)
     assert len({a for (a, _), _ in matches}) == len({b for (_, b), _ in matches}) == 4
     assert sum(count for _, count in matches) >= 0.95 * len(exact)
