@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tastemine.functions.numbers import floor_units, nine_decimals
 from tastemine.operators.graph.components import Graph
 from tastemine.operators.graph.edges import EDGE, arcs
-from tastemine.operators.graph.search import TASK_EDGES, Component, parent_arcs, search
+from tastemine.operators.graph.search import TASK_EDGES, Component, parent_arcs, search, search_by_joins
+from tastemine.operators.graph.trees import peel_trees
 from tastemine.operators.ranking import top_k
+from tastemine.operators.skew import matching, per_key
 from tastemine.scratch import materialize
 
 CREDIT_RULES = ("equal", "paths")
@@ -41,11 +43,11 @@ def edge_credit(
         graph,
         graph.vertices if roots is None else roots,
         partial(_credit_in_task, by_paths),
-        partial(_credit_by_joins, by_paths, graph),
+        partial(_credit_in_large, by_paths),
         "src bigint, dst bigint, component bigint, to_src double, to_dst double",
         task_edges,
     )
-    return parts.groupBy(*EDGE, "component").agg(F.sum("to_src").alias("to_src"), F.sum("to_dst").alias("to_dst"))
+    return _add_credits(parts)
 
 
 def directed_betweenness(credits: DataFrame) -> DataFrame:
@@ -123,23 +125,48 @@ def _credit_in_task(by_paths: bool, component: Component, root_ids: np.ndarray)
     }
 
 
-def _credit_by_joins(by_paths: bool, graph: Graph, arc_table: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _credit_in_large(by_paths: bool, graph: Graph, roots: DataFrame, n_passes: int) -> DataFrame:
+    """Search only the core that is left without the hanging trees, each of its vertices standing for its whole tree.
+
+    An edge of a tree is the only way between its two sides, so its credit follows from the counts on each side.
+    """
+    counted = graph.vertices.join(roots.selectExpr("vertex", "1D AS n_roots"), "vertex", "left").fillna({"n_roots": 0})
+    core = peel_trees(graph.edges, counted.withColumn("n_vertices", F.lit(1.0)), ["n_vertices", "n_roots"])
+    wholes = per_key(core.vertices, ["component"], F.expr("sum(n_vertices) vertices"), F.expr("sum(n_roots) roots"))
+    inward, outward = "(roots - n_roots) * n_vertices", "n_roots * (vertices - n_vertices)"
+    in_trees = core.hanging.join(wholes, "component").selectExpr(
+        "component", f"stack(2, parent, vertex, {inward}, vertex, parent, {outward}) AS (parent, vertex, credit)"
+    )
+    core_roots = matching(core.vertices.where("n_roots > 0"), arcs(core.edges), "vertex")
+    by_joins = partial(_credit_by_joins, by_paths, core.vertices)
+    return search_by_joins(core.edges, core_roots, n_passes, by_joins, _by_edge(in_trees), _add_credits)
+
+
+def _credit_by_joins(by_paths: bool, vertices: DataFrame, arc_table: DataFrame, levels: list[DataFrame]) -> DataFrame:
     all_paths = "if(n_paths < double('inf'), n_paths, raise_error('too many shortest paths to count'))"
     portion = f"parent_paths / {all_paths}" if by_paths else "1 / n_parents"
     children = levels[-1].withColumn("received", F.lit(0.0))
     flows = []
     for parents in reversed(levels[:-1]):
-        passed = parent_arcs(arc_table, children, parents)
-        flow = materialize(passed.selectExpr("root", "parent", "vertex", f"(1 + received) * {portion} AS share"))
+        passed = parent_arcs(arc_table, children.join(vertices.select("vertex", "n_vertices"), "vertex"), parents)
+        flow = materialize(passed.selectExpr("root", "parent", "vertex", f"(n_vertices + received) * {portion} share"))
         received = flow.groupBy("root", F.col("parent").alias("vertex")).agg(F.sum("share").alias("received"))
         children = parents.join(received, ["root", "vertex"], "left").fillna({"received": 0.0})
         flows.append(flow)
-    totals = (
-        reduce(DataFrame.union, flows)
-        .groupBy(F.least("parent", "vertex").alias("src"), F.greatest("parent", "vertex").alias("dst"))
-        .agg(
-            F.expr("sum(if(parent < vertex, share, 0)) AS to_src"),
-            F.expr("sum(if(parent > vertex, share, 0)) AS to_dst"),
-        )
+    weighed = reduce(DataFrame.union, flows).join(vertices.selectExpr("vertex AS root", "component", "n_roots"), "root")
+    return _by_edge(weighed.withColumn("credit", F.col("share") * F.col("n_roots")))
+
+
+def _by_edge(flows: DataFrame) -> DataFrame:
+    """Rows of the ``credit`` that a ``vertex`` passes to a ``parent``, in the columns of ``edge_credit``."""
+    return flows.selectExpr(
+        "least(parent, vertex) AS src",
+        "greatest(parent, vertex) AS dst",
+        "component",
+        "if(parent < vertex, credit, 0) AS to_src",
+        "if(parent > vertex, credit, 0) AS to_dst",
     )
-    return totals.join(graph.vertices.selectExpr("vertex AS src", "component"), "src")
+
+
+def _add_credits(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*EDGE, "component").agg(F.sum("to_src").alias("to_src"), F.sum("to_dst").alias("to_dst"))

@@ -26,6 +26,8 @@ from tastemine.session import concurrently
 # The default score above which edges are cut at once, before modularity is consulted.
 PRUNE_ABOVE = 6.185
 
+# Modularities that agree this closely in doubles are compared again in whole numbers.
+_NEAR_TIE = 1e-12
 _EXACT = "decimal(38,0)"
 _TOP_LEVEL = 2**63 - 1
 
@@ -80,13 +82,19 @@ def cut_until_modularity_falls(
     fall = None
     if first_level is not None:
         is_first = F.col("level") == first_level
-        falls = F.pandas_udf(_is_larger_share, "boolean")(
+        pairs, edges, old_pairs, old_edges = (
             F.col("total_pairs") - F.col("pairs"),
             F.col("total_edges") - F.col("edges"),
             F.when(is_first, Decimal(uncut.ends**2 - int(uncut.squares))).otherwise(F.col("total_pairs")),
             F.when(is_first, uncut.ends // 2).otherwise(F.col("total_edges")),
         )
-        (fall,) = states.where(falls).agg(F.max("level")).first()
+        rise = pairs.cast("double") * old_edges**2 - old_pairs.cast("double") * edges**2
+        noise = _NEAR_TIE * old_pairs.cast("double") * edges**2
+        near_tie = (F.abs(rise) <= noise) & (noise > 0)
+        fall, tie = states.agg(*(F.max(F.when(case, F.col("level"))) for case in (rise > noise, near_tie))).first()
+        if tie is not None and (fall is None or tie > fall):
+            exactly = F.pandas_udf(_is_larger_share, "boolean")(pairs, edges, old_pairs, old_edges)
+            (fall,) = states.where(near_tie).where(exactly).agg(F.greatest(F.max("level"), F.lit(fall))).first()
     kept = pruned.limit(0) if fall is None else pruned.where(F.col("level") <= (fall if undo_fall else fall - 1))
     return _communities(kept, vertices.select("vertex"))
 

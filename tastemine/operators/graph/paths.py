@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.operators.graph.components import Graph
-from tastemine.operators.graph.search import TASK_EDGES, Component, parent_arcs, search
+from tastemine.operators.graph.search import TASK_EDGES, ByJoins, Component, parent_arcs, search, search_by_joins
 from tastemine.operators.ranking import top_k
 from tastemine.scratch import materialize
 
@@ -23,13 +23,18 @@ def hubs(graph: Graph) -> DataFrame:
 def shortest_path_arcs(graph: Graph, roots: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``(root, parent, child, depth, n_parents)`` for every edge on a shortest path from one of the ``roots``."""
     schema = "root bigint, parent bigint, child bigint, depth int, n_parents bigint"
-    return search(graph, roots, _arcs_in_task, _arcs_by_joins, schema, task_edges)
+    return search(graph, roots, _arcs_in_task, partial(_in_large, _arcs_by_joins, schema), schema, task_edges)
 
 
 def distance_profile(graph: Graph, task_edges: int = TASK_EDGES) -> DataFrame:
     """``(root, depth, n_vertices)``: for every vertex, how many others lie at each distance from it."""
     schema = "root bigint, depth int, n_vertices bigint"
-    return search(graph, graph.vertices, _profile_in_task, _profile_by_joins, schema, task_edges)
+    in_large = partial(_in_large, _profile_by_joins, schema)
+    return search(graph, graph.vertices, _profile_in_task, in_large, schema, task_edges)
+
+
+def _in_large(by_joins: ByJoins, schema: str, graph: Graph, roots: DataFrame, n_passes: int) -> DataFrame:
+    return search_by_joins(graph.edges, roots, n_passes, by_joins, roots.sparkSession.createDataFrame([], schema))
 
 
 def _arcs_in_task(component: Component, root_ids: np.ndarray) -> dict[str, np.ndarray]:

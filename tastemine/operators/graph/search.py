@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tastemine.operators.graph.components import Graph
 from tastemine.operators.graph.edges import EDGE, arcs
-from tastemine.scratch import materialize, materialize_step, measure
+from tastemine.scratch import fold, materialize, materialize_step, measure
 from tastemine.session import task_count
 
 log = logging.getLogger(__name__)
@@ -90,15 +90,16 @@ class Component:
 
 InTask = Callable[[Component, np.ndarray], dict[str, np.ndarray]]
 ByJoins = Callable[[DataFrame, list[DataFrame]], DataFrame]
+InLarge = Callable[[Graph, DataFrame, int], DataFrame]
 
 
 def search(
-    graph: Graph, roots: DataFrame, in_task: InTask, by_joins: ByJoins, schema: str, task_edges: int = TASK_EDGES
+    graph: Graph, roots: DataFrame, in_task: InTask, in_large: InLarge, schema: str, task_edges: int = TASK_EDGES
 ) -> DataFrame:
     """Search from ``roots``, given as ``(vertex, component)``, and return the rows of all batches.
 
-    ``in_task`` gets a component and the ids of a batch of its roots, and returns columns. ``by_joins`` gets the
-    ``(vertex, neighbor)`` arcs of the large components and their levels as made by ``_join_levels``.
+    ``in_task`` gets a component and the ids of a batch of its roots, and returns columns. ``in_large`` gets the large
+    components, their roots, and the number of passes that ``search_by_joins`` should take for them.
     """
     sizes = (
         graph.vertices.select("component", "degree")
@@ -114,9 +115,10 @@ def search(
     found = _search_in_tasks(graph, roots, components.where(~is_large), in_task, schema)
     if not large.visits:
         return found
-    n_passes = math.ceil(large.visits / _JOIN_VISITS)
-    passes = _search_by_joins(graph, roots, components.where(is_large), by_joins, n_passes)
-    return reduce(DataFrame.unionByName, passes, found)
+    edges, vertices, roots = (
+        rows.join(components.where(is_large), "component", "left_semi") for rows in (graph.edges, graph.vertices, roots)
+    )
+    return found.unionByName(in_large(Graph(edges, vertices), roots, math.ceil(large.visits / _JOIN_VISITS)))
 
 
 def _search_in_tasks(graph: Graph, roots: DataFrame, components: DataFrame, in_task: InTask, schema: str) -> DataFrame:
@@ -144,17 +146,35 @@ def _search_in_tasks(graph: Graph, roots: DataFrame, components: DataFrame, in_t
     return edge_copies.cogroup(root_batches).applyInArrow(search_batch, schema)
 
 
-def _search_by_joins(
-    graph: Graph, roots: DataFrame, components: DataFrame, by_joins: ByJoins, n_passes: int
-) -> Iterator[DataFrame]:
-    """The roots take turns in passes, whose levels are removed as soon as their result is stored."""
-    arc_table = materialize(arcs(graph.edges.join(components, "component", "left_semi").select(*EDGE)))
-    roots = roots.join(components, "component", "left_semi")
-    for number in range(n_passes):
-        batch = roots.where(F.pmod(F.xxhash64("vertex"), F.lit(n_passes)) == number)
-        if not batch.isEmpty():
-            log.info("searching the large components, pass %d of %d", number + 1, n_passes)
-            yield materialize_step(lambda turn: by_joins(arc_table, _join_levels(arc_table, turn)), batch)
+def search_by_joins(
+    edges: DataFrame,
+    roots: DataFrame,
+    n_passes: int,
+    by_joins: ByJoins,
+    total: DataFrame,
+    add: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Search from ``roots``, which take turns in passes, and return ``total`` with the rows of all passes.
+
+    ``by_joins`` gets the ``(vertex, neighbor)`` arcs and a pass's levels as made by ``_join_levels``, which are removed
+    as soon as its rows are stored. With ``add``, those rows are summed into one running total, so the space taken does
+    not grow with the number of passes. Every root must have an edge.
+    """
+    arc_table, roots = materialize(arcs(edges.select(*EDGE))), materialize(roots.select("vertex"))
+
+    def batches() -> Iterator[DataFrame]:
+        for number in range(n_passes):
+            batch = roots.where(F.pmod(F.xxhash64("vertex"), F.lit(n_passes)) == number)
+            if not batch.isEmpty():
+                log.info("searching the large components, pass %d of %d", number + 1, n_passes)
+                yield batch
+
+    def one_pass(batch: DataFrame) -> DataFrame:
+        return by_joins(arc_table, _join_levels(arc_table, batch))
+
+    if add is None:
+        return reduce(DataFrame.unionByName, (materialize_step(one_pass, batch) for batch in batches()), total)
+    return fold(lambda so_far, batch: add(so_far.unionByName(one_pass(batch))), batches(), total)
 
 
 def _join_levels(arc_table: DataFrame, roots: DataFrame) -> list[DataFrame]:

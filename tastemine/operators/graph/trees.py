@@ -1,0 +1,53 @@
+"""Peeling off the trees that hang from a graph, so that searches need only cover the rest (Baglioni et al., 2012)."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemine.operators.graph.edges import EDGE, arcs
+from tastemine.operators.skew import per_key
+from tastemine.scratch import materialize, measure
+
+log = logging.getLogger(__name__)
+
+# Peeling stops when a layer holds less than this share of the vertices. Stopping early costs time, never results.
+_LEAST_SHARE = 0.02
+
+
+@dataclass(frozen=True)
+class Peeled:
+    """The ``edges`` and ``vertices`` that are left, and the ``hanging`` vertices with their ``parent``.
+
+    Each vertex's amounts are summed over itself and all that hung from it.
+    """
+
+    edges: DataFrame
+    vertices: DataFrame
+    hanging: DataFrame
+
+
+def peel_trees(edges: DataFrame, vertices: DataFrame, amounts: list[str]) -> Peeled:
+    """Fold each vertex with a single edge into its neighbour, layer by layer. Every component keeps a vertex."""
+    vertices, (n_vertices,) = measure(vertices.select("vertex", "component", *amounts))
+    edges, layers = materialize(edges.select(*EDGE)), []
+    while True:
+        ends = per_key(arcs(edges), ["vertex"], F.count("*").alias("degree"), F.min("neighbor").alias("parent"))
+        ends = ends.where("degree = 1").drop("degree")
+        # Of two vertices that have only each other, the lower one stays.
+        leaves = ends.join(ends.where("parent < vertex").selectExpr("parent AS vertex"), "vertex", "left_anti")
+        layer, (n_leaves,) = measure(vertices.join(leaves, "vertex"))
+        if n_leaves <= _LEAST_SHARE * n_vertices:
+            return Peeled(edges, vertices, reduce(DataFrame.union, layers, layer.limit(0)))
+        log.info("peeling off %d hanging vertices", n_leaves)
+        layers.append(layer)
+        handed_on = layer.selectExpr("parent AS vertex", "component", *amounts)
+        shares = vertices.join(layer.select("vertex"), "vertex", "left_anti").union(handed_on)
+        sums = [F.sum(name).alias(name) for name in amounts]
+        vertices = materialize(shares.groupBy("vertex", "component").agg(*sums))
+        cut = layer.selectExpr("least(vertex, parent) AS src", "greatest(vertex, parent) AS dst")
+        edges = materialize(edges.join(cut, EDGE, "left_anti"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemine.jobs.communities import community_detection, edge_betweenness
-from tastemine.operators.graph import betweenness, communities, paths
+from tastemine.operators.graph import betweenness, communities, paths, triangles
 from tastemine.operators.graph.components import Graph
 from tastemine.operators.graph.edges import EDGE, adjacency_lists, co_rating_edges
 from tastemine.operators.graph.modularity import modularity
@@ -47,6 +47,14 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjacency_lists(_edges(spark, data_dir)).toDF("user_id", "degree", "neighbor_ids")
 
 
+def vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly knit each user's neighbourhood is: their triangles, and those as a share of all that could be.
+
+    A ``coefficient`` near 1 marks a user inside one circle of taste, and one near 0 a user who links several.
+    """
+    return triangles.vertex_triangles(_edges(spark, data_dir)).withColumnRenamed("vertex", "user_id")
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's connected group, named by its lowest user, and that group's size.
 

@@ -25,6 +25,18 @@ WITH {_EDGES}
 SELECT user_id, count(*) AS degree, list(neighbor ORDER BY neighbor) AS neighbor_ids FROM arcs GROUP BY user_id
 """
 
+VERTEX_TRIANGLES = f"""
+WITH {_EDGES},
+corners AS (
+    SELECT unnest([a.src, a.dst, b.dst]) AS user_id
+    FROM edges a JOIN edges b ON b.src = a.dst JOIN edges c ON c.src = a.src AND c.dst = b.dst
+)
+SELECT user_id, degree, coalesce(n, 0) AS n_triangles,
+       CASE WHEN degree = 1 THEN 0 ELSE n_triangles / (degree * (degree - 1) / 2) END AS coefficient
+FROM (SELECT user_id, count(*) AS degree FROM arcs GROUP BY ALL)
+LEFT JOIN (SELECT user_id, count(*) AS n FROM corners GROUP BY ALL) USING (user_id)
+"""
+
 CONNECTED_COMPONENTS = f"""
 WITH RECURSIVE {_MEMBERS}
 SELECT *, count(*) OVER (PARTITION BY community_id) AS n_members FROM members

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tastemine.operators.graph import betweenness, communities, paths
 from tastemine.operators.graph.components import Graph, connected_components
 from tastemine.operators.graph.growth import sweep
 from tastemine.operators.graph.modularity import modularity
+from tastemine.operators.graph.triangles import vertex_triangles
+from tastemine.session import shared_folder
 from tests import brute_force
 from tests.helpers import assert_rows, table
 
@@ -88,6 +91,33 @@ def test_roots_of_a_large_component_are_searched_in_several_passes(spark, monkey
     assert_rows(betweenness.directed_betweenness(credits), expected)
 
 
+@pytest.mark.parametrize("credit", betweenness.CREDIT_RULES)
+def test_hanging_trees_are_peeled_off_without_changing_any_credit(spark, credit):
+    edges = [*LADDER, (0, 10), (0, 11), (11, 12), (6, 13), (20, 21), (21, 22), (22, 23), (30, 31)]
+    graph, flow = Graph.of(edge_table(spark, edges)), brute_force.directed_credit(edges, credit == "paths")
+    found = betweenness.edge_credit(graph, credit, task_edges=0).drop("component")
+    assert_rows(found, [(a, b, flow[a, b], flow[b, a]) for a, b in edges])
+    roots = graph.vertices.where("vertex IN (4, 10, 12, 23, 30)")
+    assert_rows(betweenness.edge_credit(graph, credit, roots, 0), betweenness.edge_credit(graph, credit, roots))
+
+
+def test_scratch_use_does_not_grow_with_the_number_of_passes(spark, monkeypatch):
+    graph, folder, kept = Graph.of(edge_table(spark, TWO_TRIANGLES[:3])), Path(shared_folder(spark)), []
+    for visits in (100, 1):
+        monkeypatch.setattr("tastemine.operators.graph.search._JOIN_VISITS", visits)
+        before = len(list(folder.iterdir()))
+        betweenness.edge_credit(graph, task_edges=0)
+        kept.append(len(list(folder.iterdir())) - before)
+    assert kept[0] == kept[1]
+
+
+def test_a_hub_is_counted_without_pairing_its_neighbours(spark):
+    """Pairing the 200,000 neighbours of vertex -1 would take twenty billion rows."""
+    edges = spark.range(0, 200_000, 2).selectExpr("stack(3, -1L, id, -1L, id + 1, id, id + 1) AS (src, dst)")
+    kinds = vertex_triangles(edges).groupBy("degree", "n_triangles").count()
+    assert_rows(kinds, [(2, 1, 200_000), (200_000, 100_000, 1)])
+
+
 def test_a_deep_component_is_shared_out_among_tasks(spark, monkeypatch):
     """Each edge of a path lies between all vertices on its left and all on its right."""
     monkeypatch.setattr("tastemine.operators.graph.search._TASK_VISITS", 1)

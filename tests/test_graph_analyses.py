@@ -73,6 +73,13 @@ def test_sampled_betweenness(spark, data_dir, edges):
     assert sum(row.estimate for row in found) == pytest.approx(sum(map(exact.get, edges)), rel=0.1)
 
 
+def test_most_sampled_scores_of_the_main_bridges_are_within_half(spark, larger_dir):
+    exact = graphs.path_count_betweenness(spark, larger_dir)
+    rows = graphs.sampled_betweenness(spark, larger_dir).join(exact, ["src", "dst"]).where("n_members > 64").collect()
+    bridges = [row for row in rows if row.betweenness >= math.comb(row.n_members, 2) / 10]
+    assert sum(abs(row.estimate / row.betweenness - 1) <= 0.5 for row in bridges) >= 0.9 * len(bridges) > 0
+
+
 def test_top_bridge_edges(spark, data_dir, edges):
     level, component = brute_force.levels(edges, by_paths=False), brute_force.components(edges)
     top = max(level.values(), default=0)
