@@ -69,7 +69,9 @@ def near_duplicate_classes(
     return materialize_step(search.classes, _one_row_per_id(docs.select(frames.doc_id(), frames.text())))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """One row of ``docs`` for each class, the one with the smallest id, with its columns unchanged."""
     dropped = near_duplicate_classes(docs, threshold, shingle_words).where(~F.col("kept")).select("doc_id")
     return _one_row_per_id(docs).join(dropped, "doc_id", "left_anti").to(docs.schema)
@@ -161,7 +163,7 @@ class _Search:
         strays = lists.join(largest, "value").where("label != largest")
         others = lists.select("value", *(F.col(name).alias(f"other_{name}") for name in lists.drop("value").columns))
         profile = ["value", "other_n_shingles", "other_remaining"]
-        possible = self._reaches(F.least("remaining", "other_remaining"), F.col("n_shingles") + F.col("other_n_shingles"))
+        possible = self._reaches(F.least("remaining", "other_remaining"), F.expr("n_shingles + other_n_shingles"))
         met = strays.join(others.select(*profile).distinct(), "value").where(possible).join(others, profile)
         return _pairs(met.where("label != other_label"), "doc_id", "other_doc_id")
 

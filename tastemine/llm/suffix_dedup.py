@@ -173,7 +173,8 @@ class _Sort:
         arrived = DecodedRuns.of(coded, self.layout.width)
         order, key_shared = merge_runs(arrived.keys, arrived.shared, arrived.runs)
         counts = arrived.counts[order]
-        spans, key_rows = arrived.spans.take(ranges(offsets_of(arrived.counts)[order], counts)), np.repeat(order, counts)
+        key_rows = np.repeat(order, counts)
+        spans = arrived.spans.take(ranges(offsets_of(arrived.counts)[order], counts))
         shared = np.full(len(spans), self.layout.width, np.int16)
         shared[offsets_of(counts)[:-1]] = key_shared
         repeated = _after_first_document(spans, shared < self.layout.width)

@@ -5,9 +5,9 @@ documents, each in the format of ``range_coder``. Parquet is only the container,
 number of ids before it there, its documents' ids and lengths, and its bytes. Spark thus writes the files on any file
 system and commits each exactly once, and a reader can split them at any block or list them without decoding.
 
-Odd rows: a null text is an empty one, which is just the end id. Every row is written; rows that share an id go by a hash
-of their texts, and rows without an id come last. A very long text makes a block as long as itself. Other columns are
-ignored, and an empty table gives files that read back as an empty table.
+Odd rows: a null text is an empty one, which is just the end id. Every row is written; rows that share an id go by a
+hash of their texts, and rows without an id come last. A very long text makes a block as long as itself. Other columns
+are ignored, and an empty table gives files that read back as an empty table.
 """
 
 from __future__ import annotations

@@ -60,7 +60,7 @@ def test_a_template_that_drops_earlier_reasoning_is_detected_and_split(spark):
 
 def test_odd_rows(spark):
     long = "long " * 300_000
-    rows = [(0, None, "user", "last"), (0, 5, None, None), (0, 2, "user", "b"), (0, 2, "user", "a"), (0, 2, "user", "a")]
+    rows = [(0, None, "user", "last"), (0, 5, None, None), (0, 2, "user", "b"), *[(0, 2, "user", "a")] * 2]
     examples = format_conversations(turns_table(spark, [*rows, (None, 1, "assistant", long)])).collect()
     assert {row.conv_id: parse_chatml(row.text) for row in examples} == {
         0: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],

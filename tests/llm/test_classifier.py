@@ -52,7 +52,8 @@ def test_odd_rows_are_scored_each_on_its_own(spark, model):
 
 
 @pytest.mark.parametrize(
-    "labels, score", [([], 0.5), ([(None, 0), (1, None), (2, 7), (99, 0)], 0.5), ([(1, 1)], 0.75), ([(1, 1), (1, 0)], 0.25)]
+    "labels, score",
+    [([], 0.5), ([(None, 0), (1, None), (2, 7), (99, 0)], 0.5), ([(1, 1)], 0.75), ([(1, 1), (1, 0)], 0.25)],
 )
 def test_odd_labels(spark, labels, score):
     fitted = fit_classifier(documents(spark, [(1, None), (1, None), (2, "text")]), labels_table(spark, labels))
@@ -80,4 +81,5 @@ def test_query_is_accurate_on_held_out_labels(spark, larger_dir):
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        right = [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(right) > 0.9

@@ -48,7 +48,8 @@ def test_learned_rotations_bring_vectors_closer_to_their_codes_than_random_ones(
 
 def test_recall_on_clusters_of_unequal_length_over_several_shards(spark):
     random = np.random.default_rng(1)
-    vectors = (random.normal(size=(30, 24)).repeat(100, axis=0) + random.normal(size=(3000, 24))) * random.random((3000, 1))
+    vectors = random.normal(size=(30, 24)).repeat(100, axis=0) + random.normal(size=(3000, 24))
+    vectors *= random.random((3000, 1))
     rows = list(enumerate(vectors.tolist()))
     table, options = vectors_table(spark, rows), HashingOptions(shard_rows=1100, block_queries=80, sample_rows=500)
     assert recall(nearest_neighbors(table, table.where("vec_id % 20 = 0"), 10, options).collect(), rows, 10) >= 0.95

@@ -78,7 +78,7 @@ def test_removal_equals_brute_force_on_odd_rows(spark, length, options):
 
 def test_long_and_periodic_texts_are_matched_across_their_slices(spark):
     long = prose(1, 30_000)
-    rows = [(1, long[20_000:90_000]), (2, long), (3, "ab" * 100_000), (4, "b" + "ab" * 100_000 + "c"), (5, "x" * 70_000)]
+    rows = [(1, long[20_000:90_000]), (2, long), (3, "ab" * 100_000), (4, "ba" * 100_000 + "c"), (5, "x" * 70_000)]
     assert_rows(summary(remove_repeats(documents(spark, rows), run_suffixes=8000)), expected_rows(rows, 50))
 
 
