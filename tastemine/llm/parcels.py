@@ -46,6 +46,15 @@ def unpack(batch: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     return flat_bytes(batch["data"])[0].view(dtype)
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Sort each partition, for a task whose parcels depend on which rows it sees together.
+
+    If such a task is run again after a lost executor, some buckets have read its old parcels and others read the new
+    ones. Both must be the same, whatever order its rows arrive in.
+    """
+    return rows.sortWithinPartitions(*rows.columns)
+
+
 def per_bucket(parcels: DataFrame, n_buckets: int, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Shuffle the parcels, and call ``work`` once for each bucket with a stream of its parcels in any order."""
     return parcels.repartitionById(n_buckets, F.col("bucket")).mapInArrow(work, schema)

@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from tastemine.llm import frames
 from tastemine.llm.arrays import accumulate, by_bytes, changes, ranges
-from tastemine.llm.parcels import PARCELS, Batches, of_kind, pack, per_bucket, unpack
+from tastemine.llm.parcels import PARCELS, Batches, in_fixed_order, of_kind, pack, per_bucket, unpack
 from tastemine.llm.recompression import window_symbols
 from tastemine.llm.spans import SPAN, outside_spans, placed_spans, span_parcels, spans_in, with_spans
 from tastemine.llm.words import Words
@@ -74,7 +74,7 @@ class _Search:
 
     def compare(self, rows: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
         """Parcels of the words that are repeated, and of the windows that need a closer look."""
-        sent = rows.mapInArrow(partial(self._send, extract), PARCELS)
+        sent = in_fixed_order(rows).mapInArrow(partial(self._send, extract), PARCELS)
         return per_bucket(sent, self.n_buckets, self._receive, PARCELS)
 
     def stretches(self, batch: pa.RecordBatch) -> np.ndarray:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tastemine.llm import frames
 from tastemine.llm.arrays import accumulate, binary_column, by_bytes, changes, flat_bytes, offsets_of, portions, ranges
 from tastemine.llm.loser_tree import as_strings, merge_runs
-from tastemine.llm.parcels import PARCELS, Batches, of_kind, parcel_batch, per_bucket
+from tastemine.llm.parcels import PARCELS, Batches, in_fixed_order, of_kind, parcel_batch, per_bucket
 from tastemine.llm.spans import span_parcels, with_spans
 from tastemine.llm.suffixes import DecodedRuns, Layout, Suffixes
 
@@ -103,7 +103,7 @@ def _find_repeats(
 ) -> tuple[DataFrame, int]:
     """A stored table of the parcels of removed spans and of deferred stretches, and how many the latter are."""
     splitters = _choose_splitters(sort, source, extract, max(expected, 1))
-    runs = source.mapInArrow(partial(sort.send_runs, extract, splitters), PARCELS)
+    runs = in_fixed_order(source).mapInArrow(partial(sort.send_runs, extract, splitters), PARCELS)
     found = per_bucket(runs, len(splitters.keys) + 1, partial(sort.merge_range, sparse), PARCELS)
     # Deferred parcels are not shuffled as they are, so their bucket field is free to hold their size.
     stored, figures = frames.store(found, n_deferred=F.sum(F.when(F.col("kind") == _DEFERRED, F.col("bucket"))))
@@ -225,7 +225,7 @@ def _slices(rows: DataFrame, window: int) -> DataFrame:
     long_enough = whole.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.length("text") - window, F.lit(0)), F.lit(_SLICE_BYTES)))
     part = F.substring("text", F.col("start") + 1, F.lit(_SLICE_BYTES + window - 1))
-    return long_enough.withColumn("start", starts).withColumn("text", part)
+    return long_enough.withColumn("start", starts).select("doc_id", "variant", "start", part.alias("text"))
 
 
 def _anchored_suffixes(layout: Layout, part: int, n_parts: int, batches: Batches) -> Iterator[Suffixes]:
