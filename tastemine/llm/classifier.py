@@ -11,7 +11,7 @@ named like the score is replaced by it.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.llm.convnet import ByteConvNet, train
@@ -36,17 +36,21 @@ def fit_classifier(
     The sample holds at most ``sample_documents`` whole texts of ``sample_bytes`` in all. It is drawn by a hash of the
     ids, so the model does not depend on how the tables are partitioned.
     """
-    ticket = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-    # Only ids are shuffled to draw the sample. Its texts are then picked out of one scan.
     known = usable.groupBy(doc_id()).agg(F.min(label).cast("int").alias("label"))
-    drawn = known.join(docs.select(doc_id()).distinct(), "doc_id").orderBy(*ticket).limit(sample_documents)
-    texts = docs.select(doc_id(), text().cast("binary").alias("text")).where(F.length("text") <= sample_bytes)
-    examples = texts.join(F.broadcast(drawn), "doc_id").distinct().orderBy(*ticket, "text").limit(sample_documents)
-    so_far = F.sum(F.length("text")).over(Window.orderBy(*ticket, "text"))
-    rows = examples.withColumn("n_bytes", so_far).where(F.col("n_bytes") <= sample_bytes).collect()
-    rows.sort(key=lambda row: (row.n_bytes, row.doc_id))
-    return train([row.text for row in rows], [row.label for row in rows], steps, seed=seed)
+    present = known.join(docs.select(doc_id()).distinct(), "doc_id")
+    ticketed = present.withColumn("ticket", F.xxhash64("doc_id", F.lit(seed)))
+    drawn = F.broadcast(ticketed.orderBy("ticket", "doc_id").limit(sample_documents))
+    # Only ids and sizes move until both bounds are known to hold.
+    sized = docs.select(doc_id(), text()).join(drawn, "doc_id").groupBy("ticket", "doc_id", "label")
+    chosen, room = {}, sample_bytes
+    for _, key, value, n_bytes in sorted(sized.agg(F.max(F.octet_length("text"))).collect()):
+        if n_bytes <= room:
+            chosen[key], room = value, room - n_bytes
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen, pa.int64())})))
+    fetched = docs.select(doc_id(), text()).join(wanted, "doc_id").groupBy("doc_id").agg(F.max("text").cast("binary"))
+    texts = dict(fetched.collect())
+    return train([texts[key] for key in chosen], list(chosen.values()), steps, seed=seed)
 
 
 def quality_score(model: ByteConvNet) -> Column:
