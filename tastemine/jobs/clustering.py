@@ -37,7 +37,8 @@ def hierarchical_clustering(
     folder = OutputFolder(spark, output)
     layout = points_csv(dimensions)
     with job_inputs(folder) as inputs:
-        records = inputs.records("points", points, layout).selectExpr("*", "line_id AS id", "file_id AS group")
+        records = inputs.records("points", points, layout, with_lines=True)
+        records = records.selectExpr("*", "line_id AS id", "file_id AS group")
         clustered = materialize(agglomerate(records, measure_names(dimensions), k).drop("id", "group"))
     members = folder.write_table("clusters", with_cluster_names(clustered, naming))
     report = cluster_lines(members, F.slice(layout.pieces(), 1, dimensions))

@@ -47,11 +47,12 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     """The rows of the groups with at most ``limit`` rows, and those of the larger groups, or None if there are none.
 
     The first can be handled one group per task; the second need a way that spreads each group. ``rows`` is read
-    once here and again with each part, so it should be cheap to read. Keys must not be null.
+    here and again with each part, so it should be cheap to read. Keys must not be null.
     """
-    oversized, found = measure(rows.groupBy(*keys).count().where(F.col("count") > limit), largest=F.max("count"))
-    if not found.n_rows:
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    if oversized.isEmpty():
         return rows, None
+    oversized, found = measure(oversized, largest=F.max("count"))
     log.info("%d groups by %s have more than %d rows, up to %d", found.n_rows, ", ".join(keys), limit, found.largest)
     small, large = (rows.join(oversized, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
     return small, large

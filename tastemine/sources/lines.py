@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ _LINE_SCHEMA = "line_id bigint, line string"
 # The offsets of up to this many file splits are broadcast. With more, the lines are shuffled to meet them.
 _BROADCAST_SPLITS = 1_000_000
 
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read ``(line_id, file_id, line)`` from ``path``.
@@ -20,13 +24,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A path ending in ``.parquet`` is a line table that brings its own numbers; without a ``file_id`` column it
     is one file. Any other file, folder or pattern is text, numbered from 1 in the order of the file names.
     """
-    path = str(path)
-    if not path.rstrip("/").endswith(".parquet"):
-        return _number_text(spark, path)
-    table = spark.read.schema(f"{_LINE_SCHEMA}, file_id bigint").parquet(path)
+    if not _is_line_table(path):
+        return _number_text(spark, path, lambda lines: lines)
+    table = spark.read.schema(f"{_LINE_SCHEMA}, file_id bigint").parquet(str(path))
     return table.select("line_id", F.coalesce("file_id", F.lit(1)).alias("file_id"), "line")
 
 
+def store_parsed(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
+    """``parse(read_lines(spark, path))`` as a stored table, for which each line is read and parsed only once.
+
+    ``parse`` must keep every row, and every column but ``line``.
+    """
+    return materialize(parse(read_lines(spark, path))) if _is_line_table(path) else _number_text(spark, path, parse)
+
+
 def stream_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a line table as a stream of ``(line_id, line)``."""
     return stream_parquet(spark, path, _LINE_SCHEMA, batch_bytes)
@@ -38,19 +49,21 @@ def first_line(lines: DataFrame) -> str | None:
     return row.line if row else None
 
 
-def _number_text(spark: SparkSession, path: str) -> DataFrame:
+def _is_line_table(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
+
+
+def _number_text(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
     """Number lines without sorting them: each file split counts its own, and the counts give the offsets.
 
     The scan is stored, because another scan might cut the files into other splits.
     """
-    scanned = materialize(
-        spark.read.text(path).selectExpr(
-            "value AS line",
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS start",
-            "monotonically_increasing_id() AS serial",
-        )
-    )
+    place = {
+        "file": F.col("_metadata.file_path"),
+        "start": F.col("_metadata.file_block_start"),
+        "serial": F.monotonically_increasing_id(),
+    }
+    scanned = materialize(parse(spark.read.text(str(path)).withColumns(place).withColumnRenamed("value", "line")))
     splits, found = measure(
         scanned.groupBy("file", "start")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
@@ -60,4 +73,4 @@ def _number_text(spark: SparkSession, path: str) -> DataFrame:
         "file", "start", "total_lines - last_serial AS shift", "total_files AS file_id"
     )
     numbered = scanned.join(F.broadcast(offsets) if found.n_rows <= _BROADCAST_SPLITS else offsets, ["file", "start"])
-    return numbered.selectExpr("serial + shift AS line_id", "file_id", "line")
+    return numbered.selectExpr("serial + shift AS line_id", "file_id", *scanned.drop(*place).columns)
