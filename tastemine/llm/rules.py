@@ -1,7 +1,8 @@
 """Quality rules as a short-circuit cascade, in built-in Spark expressions only.
 
 A document is kept if no rule rejects it, so the order of the rules cannot change the verdict, only its cost. Each rule
-is timed on a sample, and the rules are then chained so that those with the most rejections per second come first.
+is timed on a sample, and the rules are then chained so that those with the most rejections per second come first. A
+measure is computed when the first rule that needs it is reached, and later rules share it.
 
 Odd rows: a null text is an empty one, which has no words and is rejected as too short. Every row is judged on its own,
 so repeated rows, null ids and other columns pass through untouched, and an empty table gives an empty table. A column
@@ -10,6 +11,7 @@ named like a result is replaced by it. Texts of any length are read whole.
 
 from __future__ import annotations
 
+import inspect
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
@@ -30,18 +32,11 @@ SAMPLE_ROWS = 1000
 # Differences between timings below this are noise.
 _LEAST_SECONDS = 0.001
 
-
-def _words(content: Column) -> Column:
-    return F.regexp_extract_all(content, F.lit(WORD), 0)
+Known = Mapping[str, Column]
 
 
 def _count_characters(content: Column, character_class: str) -> Column:
-    return F.length(F.regexp_replace(content, f"[^{character_class}]+", ""))
-
-
-def _duplicate_lines(content: Column) -> Column:
-    with_words = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
-    return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return F.length(F.regexp_replace(content, f"[^{character_class}]+", "")).cast("long")
 
 
 def _repeat_words(words: Column) -> Column:
@@ -75,38 +70,40 @@ def _words_covered(starts: Column) -> Column:
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 
-MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": lambda content: F.size(_words(content)),
+# Each is a function of the ``text`` or of other measures, which its parameters name.
+MEASURES: Mapping[str, Callable[..., Column]] = {
+    "words": lambda text: F.regexp_extract_all(text, F.lit(WORD), 0),
+    "n_words": lambda words: F.size(words).cast("long"),
     # Code points in words.
-    "word_chars": lambda content: F.length(content) - _count_characters(content, r"\x20\x09-\x0D"),
-    "n_symbols": lambda content: _count_characters(content, SYMBOLS),
-    "n_capitals": lambda content: _count_characters(content, r"\p{Lu}"),
-    # Lines that hold a word, and those of them that equal an earlier line.
-    "n_lines": lambda content: F.size(F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))),
-    "n_dup_lines": _duplicate_lines,
+    "word_chars": lambda words: F.length(F.array_join(words, "")).cast("long"),
+    "n_symbols": lambda text: _count_characters(text, SYMBOLS),
+    "n_capitals": lambda text: _count_characters(text, r"\p{Lu}"),
+    # Lines that hold a word, and how many of them equal an earlier line.
+    "lines": lambda text: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+    "n_dup_lines": lambda lines: (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
     # Words in windows of five that occur more than once in the text, first occurrences included.
-    "n_repeat_words": lambda content: let(_words(content), _repeat_words),
+    "n_repeat_words": lambda words: _repeat_words(words).cast("long"),
 }
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` builds a condition from the columns ``text`` and those of ``MEASURES``. Null does not reject."""
+    """``rejects`` is a condition on the ``text`` or the ``MEASURES`` that its parameters name. Null does not reject."""
 
     name: str
-    rejects: Callable[[Mapping[str, Column]], Column]
+    rejects: Callable[..., Column]
 
 
 BASE_RULES = (
-    Rule("too_short", lambda of: of["n_words"] < 10),
-    Rule("repeated_phrases", lambda of: 100 * of["n_repeat_words"] > 20 * of["n_words"]),
+    Rule("too_short", lambda n_words: n_words < 10),
+    Rule("repeated_phrases", lambda n_repeat_words, n_words: 100 * n_repeat_words > 20 * n_words),
 )
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("many_symbols", lambda of: 4 * of["n_symbols"] > of["n_words"]),
-    Rule("repeated_lines", lambda of: 2 * of["n_dup_lines"] > of["n_lines"]),
-    Rule("mostly_capitals", lambda of: 2 * of["n_capitals"] > of["word_chars"]),
-    Rule("overlong_words", lambda of: of["word_chars"] > 25 * of["n_words"]),
+    Rule("many_symbols", lambda n_symbols, n_words: 4 * n_symbols > n_words),
+    Rule("repeated_lines", lambda n_dup_lines, lines: 2 * n_dup_lines > F.size(lines)),
+    Rule("mostly_capitals", lambda n_capitals, word_chars: 2 * n_capitals > word_chars),
+    Rule("overlong_words", lambda word_chars, n_words: word_chars > 25 * n_words),
 )
 
 
@@ -133,14 +130,27 @@ def judge(
 
 def keep_passing(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with their columns unchanged."""
+    if (dealt := on_all_cores(docs)) is not docs:
+        # Unless they are stored, Spark would filter the rows before dealing them out.
+        docs = materialize(dealt)
     cascade = [estimate.rule for estimate in plan_cascade(docs, rules, (), sample_rows)]
     return docs.where(first_rejection(cascade).isNull())
 
 
 def first_rejection(rules: Sequence[Rule], reported: Sequence[str] = ()) -> Column:
     """The name of the first of ``rules`` that rejects the row. The rules after it are not evaluated."""
-    measures = _measures(reported)
-    return F.coalesce(*(F.when(rule.rejects(measures), rule.name) for rule in rules), F.lit(None).cast("string"))
+
+    def cascade(remaining: Sequence[Rule], known: Known) -> Column:
+        if not remaining:
+            return F.lit(None).cast("string")
+        rule, *later = remaining
+
+        def decide(known: Known) -> Column:
+            return F.when(_call(rule.rejects, known), rule.name).otherwise(cascade(later, known))
+
+        return _knowing(_inputs(rule.rejects), known, decide)
+
+    return cascade(rules, {"text": text(), **{name: F.col(name) for name in reported}})
 
 
 def plan_cascade(
@@ -179,13 +189,32 @@ def order_rules(
     return cascade
 
 
-def _measures(reported: Sequence[str]) -> dict[str, Column]:
-    computed = {name: measure(text()).cast("long") for name, measure in MEASURES.items() if name not in reported}
-    return {"text": text(), **computed, **{name: F.col(name) for name in reported}}
+def _inputs(function: Callable[..., Column]) -> list[str]:
+    return list(inspect.signature(function).parameters)
+
+
+def _call(function: Callable[..., Column], known: Known) -> Column:
+    return function(*(known[name] for name in _inputs(function)))
+
+
+def _knowing(names: Sequence[str], known: Known, body: Callable[[Known], Column]) -> Column:
+    """``body`` of the ``known`` values and the measures ``names``, each of which is computed just once."""
+    name = next((name for name in names if name not in known), None)
+    if name is None:
+        return body(known)
+
+    def measured(known: Known) -> Column:
+        return let(_call(MEASURES[name], known), lambda value: _knowing(names, {**known, name: value}, body))
+
+    return _knowing(_inputs(MEASURES[name]), known, measured)
 
 
 def _with_measures(docs: DataFrame, names: Sequence[str]) -> DataFrame:
-    return docs.withColumns({name: MEASURES[name](text()).cast("long") for name in names})
+    if not names:
+        return docs
+    measures = _knowing(names, {"text": text()}, lambda known: F.struct(*(known[name].alias(name) for name in names)))
+    # A generator hands out the fields without Spark copying the whole expression for each of them.
+    return docs.drop(*names).select("*", F.inline(F.array(measures)))
 
 
 def _seconds(sample: DataFrame, condition: Column) -> float:

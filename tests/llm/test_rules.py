@@ -34,7 +34,7 @@ def test_each_rule_rejects_its_kind_of_junk_and_prose_stays(spark):
 
 
 def test_rules_go_by_rejections_per_cost_among_the_rows_left():
-    candidates = [Rule(name, lambda of: F.lit(False)) for name in ("slow", "shadowed", "best", "rare")]
+    candidates = [Rule(name, lambda: F.lit(False)) for name in ("slow", "shadowed", "best", "rare")]
     patterns = [([True, True, True, False], 40), ([False, False, True, False], 10), ([True, False, False, False], 20)]
     cascade = rules.order_rules(candidates, [10, 1, 1, 1], [*patterns, ([False, False, False, True], 30)])
     assert [(step.rule.name, step.rejected_share) for step in cascade] == [
@@ -46,13 +46,13 @@ def test_rules_go_by_rejections_per_cost_among_the_rows_left():
 
 
 def test_a_rule_that_never_rejects_is_measured_to_go_last(spark):
-    idle = Rule("idle", lambda of: of["n_repeat_words"] < 0)
+    idle = Rule("idle", lambda n_repeat_words: n_repeat_words < 0)
     cascade = rules.plan_cascade(documents(spark, tangled_rows()), [idle, rules.BASE_RULES[0]])
     assert [step.rule.name for step in cascade] == ["too_short", "idle"]
 
 
 def test_later_rules_are_not_evaluated_for_a_rejected_row(spark):
-    failing = Rule("failing", lambda of: 1 / of["n_words"] > 1)
+    failing = Rule("failing", lambda n_words: 1 / n_words > 1)
     verdict = rules.first_rejection([rules.BASE_RULES[0], failing])
     assert_rows(documents(spark, [(1, "")]).select(verdict), [("too_short",)])
 
