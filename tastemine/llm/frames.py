@@ -12,7 +12,11 @@ from tastemine.scratch import measure
 from tastemine.session import task_count, with_settings
 from tastemine.sources.tables import table_path
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Otherwise a hot join key stays in one task whenever splitting it costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 _BYTES_PER_CORE = 4 * 2**20
 
 
@@ -71,7 +75,7 @@ def store(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
 
     Returns the stored table, and its ``n_rows`` with the given aggregates.
     """
-    with with_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with with_settings(rows.sparkSession, _WHILE_STORING):
         return measure(rows, **figures)
 
 

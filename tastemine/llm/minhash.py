@@ -160,7 +160,7 @@ class _Search:
         lists, _ = frames.store(_rarest(sets, self._share_of("n_shingles"), "label").drop("typicality"))
         sizes = lists.groupBy("value", "label").count()
         largest = per_key(sizes, ["value"], F.max_by("label", F.struct("count", "label")).alias("largest"))
-        strays = lists.join(largest, "value").where("label != largest")
+        strays, _ = frames.store(lists.join(largest, "value").where("label != largest"))
         others = lists.select("value", *(F.col(name).alias(f"other_{name}") for name in lists.drop("value").columns))
         profile = ["value", "other_n_shingles", "other_remaining"]
         possible = self._reaches(F.least("remaining", "other_remaining"), F.expr("n_shingles + other_n_shingles"))
