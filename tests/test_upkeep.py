@@ -49,8 +49,8 @@ def run_until_first_write(analysis, *arguments):
     """Run an analysis and stop it right after its first upsert, before it can record any progress."""
     upsert = KeyedTable.upsert
 
-    def upsert_and_stop(*upsert_arguments):
-        upsert(*upsert_arguments)
+    def upsert_and_stop(*upsert_arguments, **options):
+        upsert(*upsert_arguments, **options)
         raise Stop("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises((Stop, StreamingQueryException), match="for the test"):
