@@ -25,7 +25,7 @@ MAX_ALPHABET = 2**19
 
 _HEADER = "<4s4I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_MAX_LANES = 4096
+_MAX_LANES = 8192
 _LEAST_LANE_IDS = 256
 
 # Order-0 frequencies add up to at most 2**20 and mixing weights to at most 2**8.

@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tastemine.llm.arrays import by_bytes, flat_bytes, list_column, offsets_of, portions
+from tastemine.llm.arrays import binary_column, by_bytes, flat_bytes, list_column, offsets_of, portions
 from tastemine.llm.frames import text
 from tastemine.llm.parcels import Batches
-from tastemine.llm.words import distinct_chunks, expand
+from tastemine.llm.words import distinct_chunks, expand, safe_cuts
 
 # Repeated words are encoded once within this much text.
 _SHARED_BYTES = 16 * 2**20
 _YIELDED_BYTES = 2**20
-_CHUNKS_PER_CALL = 4096
-_CHUNKS_PER_SEQUENCE = 64
+# A space and Latin letters, which is always exactly one match of the split pattern.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_CHUNKS_PER_STRING = 32
+_STRINGS_PER_CALL = 16
+# A token in byte-level spelling that has a space nowhere but in its leading white space.
+_WITHIN_ONE_WORD = re.compile("(?:[ĠĉĊč]|Âł)*[^Ġ]*")
 
 # Some rows, all of their ids, and the offsets of the rows among those ids.
 Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
@@ -82,14 +88,24 @@ class TextEncoder:
             yield batch.slice(first, end - first), *expand(chunk_ids, codes, offsets[first : end + 1])
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        found = [np.zeros(0, np.int32)]
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks.slice(first, _CHUNKS_PER_CALL).to_pylist()
-            sequences = [some[at : at + _CHUNKS_PER_SEQUENCE] for at in range(0, len(some), _CHUNKS_PER_SEQUENCE)]
-            encodings = self._tokenizer.encode_batch_fast(sequences, is_pretokenized=True, add_special_tokens=False)
-            found.append(_all_ids(encodings))
+        """The ids of each chunk. Most are one plain word, on which the tokenizer need not run its split pattern."""
+        is_word = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._encode_strung(chunks.filter(is_word != split), split) for split in (False, True)]
+        places = np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _encode_strung(self, chunks: pa.Array, split: bool) -> pa.Array:
+        """Strung together wherever that is safe, chunks go through the tokenizer far faster than one by one."""
+        self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=split)
+        data, offsets = flat_bytes(chunks)
+        parted = ~safe_cuts(data)[offsets]
+        parted[::_CHUNKS_PER_STRING] = True
+        strings, found = binary_column(data, offsets[parted]).view(pa.string()), [np.zeros(0, np.int32)]
+        for first in range(0, len(strings), _STRINGS_PER_CALL):
+            some = strings.slice(first, _STRINGS_PER_CALL).to_pylist()
+            found.append(_all_ids(self._tokenizer.encode_batch_fast(some, add_special_tokens=False)))
         ids = np.concatenate(found)
-        return list_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(chunks)[1]))
+        return list_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 def _all_ids(encodings: list) -> np.ndarray:
@@ -97,7 +113,7 @@ def _all_ids(encodings: list) -> np.ndarray:
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out the text's bytes and never cross the cuts of ``distinct_chunks``."""
+    """Whether tokens spell out the text's bytes and never cross ``safe_cuts``."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
@@ -105,7 +121,8 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
+        and all(map(_WITHIN_ONE_WORD.fullmatch, tokenizer.get_vocab(with_added_tokens=False)))
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )

@@ -68,19 +68,29 @@ class Words:
         return data.data, offsets
 
 
-def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Cut texts before each blank that follows something other than white space.
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, its end included, whether a chunk ends there.
 
-    No match of a GPT-2-style split pattern crosses such a cut or looks past it, so each distinct chunk needs to be
-    split and encoded only once. Returns the distinct chunks as strings, each chunk's number among them, and the
-    offsets of the texts among the chunks.
+    That is so before a blank that follows something other than white space, and before a comma or a full stop that
+    follows a to z. No match of a GPT-2-style split pattern crosses such a place or looks past it.
     """
-    data, text_offsets = flat_bytes(texts)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1 : len(data)] = is_blank(data[1:]) & (data[:-1] > SPACE)
+    cut, before, after = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+    cut[1 : len(data)] = is_blank(after) & (before > SPACE)
     # White space beyond ASCII takes two bytes from 0xC2 on, or three from 0xE1, 0xE2 or 0xE3 on.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    stops = np.flatnonzero((after == ord(",")) | (after == ord(".")))
+    cut[stops + 1] = (before[stops] >= ord("a")) & (before[stops] <= ord("z"))
+    return cut
+
+
+def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts at their ``safe_cuts``, so that each distinct chunk needs to be split and encoded only once.
+
+    Returns the distinct chunks as strings, each chunk's number among them, and the texts' offsets among the chunks.
+    """
+    data, text_offsets = flat_bytes(texts)
+    cut = safe_cuts(data)
     cut[text_offsets] = True
     cuts = np.flatnonzero(cut)
     chunks = binary_column(data, cuts).dictionary_encode()

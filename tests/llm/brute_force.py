@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import tiktoken
@@ -72,10 +73,15 @@ def text_measures(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def library_ids(texts, end_id, name=queries.TOKENIZER):
+@cache
+def library_tokenizer(name):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
     tokenizer.encode_special_tokens = True
-    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
+    return tokenizer
+
+
+def library_ids(texts, end_id, name=queries.TOKENIZER):
+    return [[*library_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
 def tiktoken_encoder(ranks):

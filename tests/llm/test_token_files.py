@@ -2,6 +2,7 @@ from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,11 +11,13 @@ from pyspark.errors import AnalysisException
 from tastemine.llm import queries
 from tastemine.llm.range_coder import MAX_ALPHABET, CorruptBlockError, decode_block, encode_block
 from tastemine.llm.token_files import read_token_files, write_token_files
-from tastemine.llm.tokenizing import vocabulary_file
+from tastemine.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.helpers import assert_rows
 from tests.llm.brute_force import library_ids
 from tests.llm.corpora import documents, prose, stored_rows, tangled_rows
 
+ENCODER = TextEncoder(vocabulary_file(queries.TOKENIZER), end_id=0)
+
 
 def bits_per_id(ids, alphabet):
     block = encode_block(ids, alphabet)
@@ -54,6 +57,13 @@ def test_a_damaged_block_is_refused(at):
         decode_block(bytes(block))
 
 
+@given(st.lists(st.text("the's Aà1.,\n\t \xa0\u2028東", max_size=60), min_size=1, max_size=8))
+@settings(deadline=None, max_examples=300)
+def test_encoding_each_distinct_chunk_once_gives_the_tokenizers_own_ids(texts):
+    [(_, ids, offsets)] = ENCODER.encode(iter([pa.record_batch({"text": texts})]))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == library_ids(texts, 0)
+
+
 def test_ids_outside_the_alphabet_are_refused():
     with pytest.raises(ValueError):
         encode_block(np.array([5]), 5)
