@@ -3,7 +3,8 @@
 Texts are exploded into pre-tokens, here called words. A block of texts keeps, for each position, the number of its word
 among the block's distinct words, and sends just those words into a global shuffle. There each word is encoded, and its
 ids are joined back to the blocks that asked, which reassemble their texts by position. However frequent a word is, it
-thus travels once per block. Decoding explodes the ids and joins them to the table of token bytes.
+thus travels once per block. Decoding joins the ids to the table of token bytes, which is as small as the vocabulary and
+is therefore broadcast and joined batch by batch, without a shuffle.
 
 Odd rows: a null text is an empty one and has no ids; null ids decode to no bytes, and an id outside the vocabulary to
 U+FFFD. Every row is handled on its own, so repeated rows and null document ids stay as they are. Texts and words of any
@@ -20,16 +21,17 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType
 
 from tastemine.llm import frames
-from tastemine.llm.arrays import accumulate, binary_column, by_bytes, changes, flat_bytes, list_column, offsets_of
+from tastemine.llm.arrays import binary_column, by_bytes, changes, flat_bytes, list_column, offsets_of, portions
 from tastemine.llm.parcels import Batches
 from tastemine.llm.tokenizing import valid_text
 from tastemine.llm.words import Words, distinct_chunks, expand
@@ -38,9 +40,14 @@ from tastemine.llm.words import Words, distinct_chunks, expand
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 * 2**20
 
-# A route from 0 up is a block and brings its positions. A negative one is a bucket of words, which ``block`` asks for.
-_ROUTED = pa.schema([("route", pa.int64()), ("block", pa.int64()), ("sizes", pa.binary()), ("data", pa.binary())])
-_ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("id_bytes", pa.binary())])
+# A row of a ``block`` brings its positions or the ids of its words. The others bring words that ``sender`` asks for.
+_ROUTED = pa.schema(
+    [("task", pa.int32()), ("block", pa.int64()), ("sender", pa.int64()), ("sizes", pa.binary()), ("data", pa.binary())]
+)
+_NO_BLOCK = -1
+# A prime, by which the blocks of one partition are spread over the tasks.
+_BLOCK_STRIDE = 7919
+_ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 _SPLIT_AT_ONCE = 2**15
 _DECODED_AT_ONCE = 2**18
 
@@ -77,57 +84,60 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``(doc_id, ids, id_bytes)`` for each row; the last holds the ids as little-endian unsigned 32-bit integers."""
+    """``(doc_id, n_tokens, ids)`` for each row, with ``ids`` as little-endian unsigned 32-bit integers."""
     spark, routed_schema = docs.sparkSession, from_arrow_schema(_ROUTED)
-    n_buckets = frames.tasks_for(spark, frames.text_bytes(docs), 2 * block_bytes)
-    # Sorting makes a task that is run again form the same blocks, whatever order its rows arrive in.
-    texts = frames.on_all_cores(docs).select(frames.doc_id(), valid_text()).sortWithinPartitions("doc_id", "text")
-    exploded = texts.mapInArrow(partial(_explode, block_bytes, n_buckets), routed_schema)
-    # Both steps below read this one shuffle, so the positions are written once and never move again.
-    routes = exploded.repartition(n_buckets, "route").groupBy("route")
+    n_tasks = frames.tasks_for(spark, frames.text_bytes(docs), 2 * block_bytes)
     vocabulary = spark.sparkContext.broadcast(ranks)
 
+    def routed(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_tasks, "task").groupBy("task", "block")
+
     def answer(asked: pa.Table) -> pa.Table:
-        return _encode_bucket(vocabulary, asked)
+        return _encode_bucket(vocabulary, n_tasks, asked)
 
-    answers = routes.applyInArrow(answer, routed_schema).repartition(n_buckets, "block").groupBy("block")
-    return routes.cogroup(answers).applyInArrow(_reassemble, from_arrow_schema(_ENCODED))
+    # Sorting makes a task that is run again form the same blocks, whatever order its rows arrive in.
+    texts = frames.on_all_cores(docs).select(frames.doc_id(), valid_text()).sortWithinPartitions("doc_id", "text")
+    # Both steps below read this one shuffle, so the positions are written once and never move again.
+    exploded = routed(texts.mapInArrow(partial(_explode, block_bytes, n_tasks), routed_schema))
+    answers = routed(exploded.applyInArrow(answer, routed_schema))
+    return exploded.cogroup(answers).applyInArrow(_reassemble, from_arrow_schema(_ENCODED))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Replace the column ``ids`` by ``decoded``, the bytes that they stand for."""
-    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
-    others = encoded.drop("ids", "decoded")
-    carried = [others[at].alias(f"column_{at}") for at in range(len(others.columns))]
-    exploded = encoded.select(F.struct(F.lit(True), *carried).alias("row"), F.posexplode_outer("ids").alias("at", "id"))
-    # The table is as small as the vocabulary. Broadcast, it leaves each row's tokens together and in order.
-    joined = exploded.join(F.broadcast(encoded.sparkSession.createDataFrame(tokens)), "id", "left")
-    position = F.coalesce("at", F.lit(0))
-    token = F.coalesce("token", F.when(F.col("at").isNotNull(), F.lit("�".encode())))
-    spelled = joined.select(F.when(position == 0, F.col("row")).alias("row"), position.alias("at"), token.alias("token"))
-    decoded = spelled.mapInArrow(_concatenate, StructType([spelled.schema["row"], StructField("decoded", BinaryType())]))
-    return decoded.select(*(F.col(f"row.column_{at}").alias(name) for at, name in enumerate(others.columns)), "decoded")
-
-
-def _explode(block_bytes: int, n_buckets: int, batches: Batches) -> Batches:
+    """Replace the column ``ids``, as ``encode`` returns it, by ``decoded``, the bytes that they stand for."""
+    token_bytes = pa.table({"id": pa.array(ranks.values(), pa.uint32()), "token": pa.array(ranks, pa.binary())})
+    shared = encoded.sparkSession.sparkContext.broadcast(token_bytes)
+
+    @F.arrow_udf(BinaryType())
+    def spelled(ids: pa.Array) -> pa.Array:
+        return _join_tokens(ids, shared.value)
+
+    return encoded.withColumn("decoded", spelled("ids")).drop("ids")
+
+
+def _explode(block_bytes: int, n_tasks: int, batches: Batches) -> Batches:
     for number, batch in enumerate(by_bytes(batches, block_bytes)):
         block = TaskContext.get().partitionId() << 32 | number
         words, codes, offsets = _distinct_words(batch["text"])
         data, cuts = flat_bytes(words)
-        buckets = (Words(data, cuts[:-1], cuts[1:], offsets).hashes() % np.uint64(n_buckets)).view(np.int64)
-        order = np.argsort(buckets, kind="stable")
-        data, cuts = flat_bytes(words.take(order))
-        firsts = np.flatnonzero(changes(buckets[order])).tolist()
-        rows = [
-            (-1 - buckets[order[first]], block, _squeeze(np.diff(cuts[first : end + 1])), _squeeze(data[cuts[first] : cuts[end]]))
-            for first, end in pairwise([*firsts, len(order)])
-        ]
-        ids = batch["doc_id"]
-        texts = [ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), np.diff(offsets)]
-        rows.append((block, block, _squeeze(np.concatenate([[len(batch)], *texts, buckets])), _squeeze(codes)))
+        tasks = (Words(data, cuts[:-1], cuts[1:], offsets).hashes() % np.uint64(n_tasks)).view(np.int64)
+        doc_ids, missing = batch["doc_id"].fill_null(0).to_numpy(), np.asarray(batch["doc_id"].is_null())
+        header = np.concatenate([[len(batch)], doc_ids, missing, np.diff(offsets), tasks])
+        rows = [(_task_of(block, n_tasks), block, block, _squeeze(header), _squeeze(codes))]
+
+        order = np.argsort(tasks, kind="stable")
+        (data, cuts), tasks = flat_bytes(words.take(order)), tasks[order]
+        for first, end in pairwise([*np.flatnonzero(changes(tasks)), len(tasks)]):
+            sizes, spelling = np.diff(cuts[first : end + 1]), data[cuts[first] : cuts[end]]
+            rows.append((tasks[first], _NO_BLOCK, block, _squeeze(sizes), _squeeze(spelling)))
         yield pa.record_batch(list(map(list, zip(*rows))), _ROUTED)
 
 
+def _task_of(block: int | np.ndarray, n_tasks: int) -> int | np.ndarray:
+    partition, number = divmod(block, 2**32)
+    return (partition + number * _BLOCK_STRIDE) % n_tasks
+
+
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, the number of the word at each position, and the offsets of the texts among the positions."""
     split = regex.compile(SPLIT_PATTERN).findall
@@ -142,9 +152,9 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, *expand(chunk_words, chunk_codes, offsets)
 
 
-def _encode_bucket(vocabulary: Broadcast, asked: pa.Table) -> pa.Table:
+def _encode_bucket(vocabulary: Broadcast, n_tasks: int, asked: pa.Table) -> pa.Table:
     """Answer each block's words with their ids, in the same order."""
-    if asked["route"][0].as_py() >= 0:
+    if asked["block"][0].as_py() != _NO_BLOCK:
         return _ROUTED.empty_table()
     sizes, data = (_unsqueeze_all(asked[name]) for name in ("sizes", "data"))
     words = binary_column(np.concatenate(data), offsets_of(np.concatenate(sizes))).dictionary_encode()
@@ -153,19 +163,20 @@ def _encode_bucket(vocabulary: Broadcast, asked: pa.Table) -> pa.Table:
     answers = [ids[first:end] for first, end in pairwise(offsets_of(np.array([len(some) for some in sizes])))]
     n_ids = [_squeeze(answer.value_lengths().to_numpy()) for answer in answers]
     all_ids = [_squeeze(answer.flatten().to_numpy()) for answer in answers]
-    return pa.table([asked["route"], asked["block"], n_ids, all_ids], schema=_ROUTED)
+    tasks = _task_of(asked["sender"].to_numpy(), n_tasks)
+    return pa.table([tasks, asked["sender"], asked["task"], n_ids, all_ids], schema=_ROUTED)
 
 
 def _reassemble(positions: pa.Table, answers: pa.Table) -> pa.Table:
-    if positions["route"][0].as_py() < 0:
+    if positions["block"][0].as_py() == _NO_BLOCK:
         return _ENCODED.empty_table()
     (header,), (codes,) = _unsqueeze_all(positions["sizes"]), _unsqueeze_all(positions["data"])
-    doc_ids, missing, n_words, buckets = np.split(header[1:], header[0] * np.arange(1, 4))
-    answers = answers.sort_by([("route", "descending")])
+    doc_ids, missing, n_words, tasks = np.split(header[1:], header[0] * np.arange(1, 4))
+    answers = answers.sort_by("sender")
     n_ids, ids = (np.concatenate([np.zeros(0, np.int32), *_unsqueeze_all(answers[name])]) for name in ("sizes", "data"))
-    word_ids = list_column(ids, offsets_of(n_ids)).take(np.argsort(np.argsort(buckets, kind="stable")))
+    word_ids = list_column(ids, offsets_of(n_ids)).take(np.argsort(np.argsort(tasks, kind="stable")))
     ids, offsets = expand(word_ids, codes, offsets_of(n_words))
-    columns = [pa.array(doc_ids, mask=missing > 0), list_column(ids, offsets), binary_column(ids.astype("<u4"), offsets)]
+    columns = [pa.array(doc_ids, mask=missing > 0), np.diff(offsets), binary_column(ids.astype("<u4"), offsets)]
     return pa.table(columns, schema=_ENCODED)
 
 
@@ -173,8 +184,10 @@ def _squeeze(numbers: np.ndarray) -> bytes:
     """Compress numbers byte plane by byte plane, so that their high bytes take next to no room."""
     compressor = zstandard.ZstdCompressor(level=1).compressobj(numbers.nbytes)
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
-    blocks = [compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([numbers.dtype.str.encode(), *blocks, compressor.flush()])
+    blocks = [numbers.dtype.str.encode()]
+    for plane in planes:
+        blocks += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*blocks, compressor.flush()])
 
 
 def _unsqueeze_all(column: pa.ChunkedArray) -> list[np.ndarray]:
@@ -186,26 +199,14 @@ def _unsqueeze_all(column: pa.ChunkedArray) -> list[np.ndarray]:
     return found
 
 
-def _concatenate(batches: Batches) -> Batches:
-    """Join the tokens of each row again. The last row of what has arrived waits for the rest of its tokens."""
-    waiting: list[pa.RecordBatch] = []
-    for arrived in accumulate(batches, _DECODED_AT_ONCE):
-        tokens = pa.concat_batches(arrived)
-        firsts = np.flatnonzero(tokens["at"].to_numpy() == 0)
-        if len(firsts):
-            yield _whole_rows([*waiting, tokens.slice(0, firsts[-1])])
-            waiting, tokens = [], tokens.slice(firsts[-1])
-        waiting.append(tokens)
-    if waiting:
-        yield _whole_rows(waiting)
-
-
-def _whole_rows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    tokens = pa.concat_batches(batches)
-    positions = tokens["at"].to_numpy()
-    if ((np.diff(positions, prepend=-1) != 1) & (positions != 0)).any():
-        raise RuntimeError("the tokens of a row did not arrive in order")
-    firsts = np.flatnonzero(positions == 0)
-    data, offsets = flat_bytes(tokens["token"])
-    decoded = binary_column(data, offsets[np.append(firsts, len(positions))])
-    return pa.record_batch({"row": tokens["row"].take(firsts), "decoded": decoded})
+def _join_tokens(column: pa.Array, token_bytes: pa.Table) -> pa.Array:
+    """A hash join of each row's ids with the table, after which the row's tokens lie side by side."""
+    data, offsets = flat_bytes(column)
+    if (offsets % 4).any():
+        raise ValueError("ids must take four bytes each")
+    ids, offsets, rows = data.view("<u4"), offsets // 4, [pa.array([], pa.binary())]
+    for first, end in portions(offsets, _DECODED_AT_ONCE):
+        matches = pc.index_in(ids[offsets[first] : offsets[end]], token_bytes["id"])
+        spelling, cuts = flat_bytes(token_bytes["token"].take(matches).fill_null("\N{REPLACEMENT CHARACTER}".encode()))
+        rows.append(binary_column(spelling, cuts[offsets[first : end + 1] - offsets[first]]))
+    return pa.concat_arrays(rows)

@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemine.llm import bpe, classifier, minhash, neighbors, packing, rules, substring_dedup, suffix_dedup, token_files
+from tastemine.llm import (
+    bpe,
+    classifier,
+    minhash,
+    neighbors,
+    packing,
+    rules,
+    substring_dedup,
+    suffix_dedup,
+    token_files,
+)
 from tastemine.llm.convnet import ByteConvNet
 from tastemine.llm.frames import read_corpus_table
 from tastemine.llm.tokenizing import vocabulary_file
@@ -81,8 +91,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = bpe.read_ranks(vocabulary_file(RANKS))
     encoded = bpe.encode(documents(spark, data_dir), ranks)
-    figures = F.size("ids").cast("long").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256")
-    decoded = bpe.decode(encoded.select("doc_id", *figures, "ids"), ranks)
+    decoded = bpe.decode(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), ranks)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 

@@ -18,7 +18,7 @@ RANKS = bpe.read_ranks(vocabulary_file(queries.RANKS))
 expected_ids = tiktoken_encoder(RANKS)
 
 
-@given(st.text("ab's t1.\n\t \x1c\x85\xa0 　é—東", max_size=40) | st.text("aeht", max_size=200))
+@given(st.text("ab's t1.,\n\t \x1c\x85\xa0 　é—東", max_size=40) | st.text("aeht", max_size=200))
 @settings(deadline=None, max_examples=400)
 def test_words_of_chunks_encode_like_the_whole_text_in_tiktoken(text):
     chunks, codes, _ = distinct_chunks(pa.array([text]))
@@ -30,19 +30,20 @@ def test_words_of_chunks_encode_like_the_whole_text_in_tiktoken(text):
 def test_odd_rows_encode_like_tiktoken_and_decode_to_their_bytes(spark, block_bytes):
     rows = [*tangled_rows(), (9000, prose(1, 120_000))]
     encoded = bpe.encode(documents(spark, rows), RANKS, block_bytes).selectExpr("*", "ids AS row")
-    ids = [expected_ids(text or "") for _, text in rows]
-    expected = [(key, np.array(own, "<u4").tobytes(), own, (text or "").encode()) for (key, text), own in zip(rows, ids)]
+    ids = [np.array(expected_ids(text or ""), "<u4") for _, text in rows]
+    expected = [(key, len(own), own.tobytes(), (text or "").encode()) for (key, text), own in zip(rows, ids)]
     assert_rows(bpe.decode(encoded, RANKS), expected)
 
 
 def test_null_and_unknown_ids_decode_as_documented(spark):
-    encoded = frame(spark, [(None,), ([],), ([RANKS[b"a"], 10**6, None],)], ids=pa.list_(pa.int32()))
-    assert_rows(bpe.decode(encoded, RANKS), [(b"",), (b"",), ("a��".encode(),)])
+    rows = [(None, "other"), (b"", None), (np.array([RANKS[b"a"], 10**6], "<u4").tobytes(), None)]
+    encoded = frame(spark, rows, ids=pa.binary(), decoded=pa.string())
+    assert_rows(bpe.decode(encoded, RANKS), [(b"",), (b"",), ("a\N{REPLACEMENT CHARACTER}".encode(),)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, rows):
-    assert_rows(bpe.decode(bpe.encode(documents(spark, rows), RANKS), RANKS), [(key, b"", b"") for key, _ in rows])
+    assert_rows(bpe.decode(bpe.encode(documents(spark, rows), RANKS), RANKS), [(key, 0, b"") for key, _ in rows])
 
 
 def test_texts_are_split_and_shuffled_only_once(spark):
