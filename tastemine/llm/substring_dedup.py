@@ -1,6 +1,6 @@
 """Removing every long run of words that occurs more than once, found through the symbols of recompression.
 
-Recompression gives each window of words a high-level symbol, and consecutive windows that pick the same one form a
+Recompression gives each window of words a high-level symbol, and the windows that pick the same one span a
 stretch. Only one record per stretch is shuffled, by symbol. A symbol that occurs once proves all of its windows unique.
 A shared one reveals a possible repeat, which a 128-bit digest of the words verifies: equal stretches are repeats whole,
 and stretches that share just the symbol are verified window by window in a second pass.
@@ -38,7 +38,7 @@ TASK_STRETCHES = 2**18
 # The span counts windows, by their first words.
 _STRETCH = np.dtype([("symbol", "<u8"), ("digest", "<u8", 2), ("span", SPAN)])
 _OPEN, _REPEATED, _CONTESTED = range(3)
-_BYTES_PER_STRETCH = 64
+_BYTES_PER_STRETCH = 48
 _SCANNED_BYTES = 2**18
 
 
@@ -84,8 +84,13 @@ class _Search:
         starts = ranges(words.offsets[:-1], n_windows)
         symbols, places = window_symbols(words.hashes(), starts, self.window_words)
         firsts = np.flatnonzero(changes(symbols, places))
-        found = self._describe(batch, words, starts[firsts], starts[firsts] + np.diff(firsts, append=len(starts)))
-        found["symbol"] = symbols[firsts]
+        ends = starts[firsts] + np.diff(firsts, append=len(starts))
+        # Windows may leave a symbol and come back to it. Its stretch reaches from the first of them to the last.
+        order = np.lexsort((symbols[firsts], places[firsts]))
+        firsts, ends = firsts[order], ends[order]
+        begins = changes(symbols[firsts], places[firsts])
+        found = self._describe(batch, words, starts[firsts[begins]], ends[np.roll(begins, -1)])
+        found["symbol"] = symbols[firsts[begins]]
         return found
 
     def contested_windows(self, batch: pa.RecordBatch) -> np.ndarray:
