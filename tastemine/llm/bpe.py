@@ -38,7 +38,8 @@ from tastemine.llm.words import Words, distinct_chunks, expand
 
 # The split pattern of the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
+_BLOCKS_PER_TASK = 2
 
 # A row of a ``block`` brings its positions or the ids of its words. The others bring words that ``sender`` asks for.
 _ROUTED = pa.schema(
@@ -86,7 +87,9 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` for each row, with ``ids`` as little-endian unsigned 32-bit integers."""
     spark, routed_schema = docs.sparkSession, from_arrow_schema(_ROUTED)
-    n_tasks = frames.tasks_for(spark, frames.text_bytes(docs), 2 * block_bytes)
+    n_bytes = frames.text_bytes(docs)
+    n_tasks = frames.tasks_for(spark, n_bytes, _BLOCKS_PER_TASK * block_bytes)
+    block_bytes = min(block_bytes, n_bytes // n_tasks + 1)
     vocabulary = spark.sparkContext.broadcast(ranks)
 
     def routed(rows: DataFrame) -> GroupedData:
