@@ -24,20 +24,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A path ending in ``.parquet`` is a line table that brings its own numbers; without a ``file_id`` column it
     is one file. Any other file, folder or pattern is text, numbered from 1 in the order of the file names.
     """
-    if not _is_line_table(path):
-        return _number_text(spark, path, lambda lines: lines)
+    if not is_line_table(path):
+        return number_text(spark, path, lambda lines: lines)
     table = spark.read.schema(f"{_LINE_SCHEMA}, file_id bigint").parquet(str(path))
     return table.select("line_id", F.coalesce("file_id", F.lit(1)).alias("file_id"), "line")
 
 
-def store_parsed(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
-    """``parse(read_lines(spark, path))`` as a stored table, for which each line is read and parsed only once.
-
-    ``parse`` must keep every row, and every column but ``line``.
-    """
-    return materialize(parse(read_lines(spark, path))) if _is_line_table(path) else _number_text(spark, path, parse)
-
-
 def stream_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a line table as a stream of ``(line_id, line)``."""
     return stream_parquet(spark, path, _LINE_SCHEMA, batch_bytes)
@@ -49,14 +41,16 @@ def first_line(lines: DataFrame) -> str | None:
     return row.line if row else None
 
 
-def _is_line_table(path: str) -> bool:
+def is_line_table(path: str) -> bool:
+    """Whether ``path`` names a Parquet table of numbered lines rather than plain text."""
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def _number_text(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
+def number_text(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
     """Number lines without sorting them: each file split counts its own, and the counts give the offsets.
 
-    The scan is stored, because another scan might cut the files into other splits.
+    The scan is stored, because another scan might cut the files into other splits. ``parse`` is applied before
+    that, and must keep every row and every column.
     """
     place = {
         "file": F.col("_metadata.file_path"),
