@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemine.llm.arrays import accumulate, binary_column, offsets_of
-from tastemine.llm.frames import doc_id
+from tastemine.llm.frames import doc_id, tasks_for, text_bytes
 from tastemine.llm.parcels import Batches
 from tastemine.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from tastemine.llm.tokenizing import TextEncoder, valid_text
-from tastemine.session import task_count
 
 BLOCK_TOKENS = 2**21
+# About the most text that goes into one file, which bounds what a task sorts and what a lost executor costs.
+SHARD_BYTES = 2**30
 
 _BLOCKS = pa.schema(
     [
@@ -55,15 +56,18 @@ def write_token_files(
     end_id: int,
     n_shards: int | None = None,
     block_tokens: int = BLOCK_TOKENS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode each text, append ``end_id``, and write the ids to the new folder ``path``.
 
-    ``n_shards`` defaults to the session's number of shuffle partitions. A task holds one block at a time.
+    ``n_shards`` defaults to one for every ``shard_bytes`` of text, and to at least the session's number of shuffle
+    partitions. A task holds one block at a time.
     """
     spark = docs.sparkSession
     encoder = TextEncoder(tokenizer_file, end_id).broadcast(spark)
+    n_shards = n_shards or tasks_for(spark, text_bytes(docs), shard_bytes)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    shards = docs.select(doc_id(), valid_text()).repartitionByRange(n_shards or task_count(spark), *order)
+    shards = docs.select(doc_id(), valid_text()).repartitionByRange(n_shards, *order)
     write = partial(_write_blocks, encoder, block_tokens)
     blocks = shards.sortWithinPartitions(*order).mapInArrow(write, from_arrow_schema(_BLOCKS))
     blocks.write.mode("errorifexists").options(**_WRITE_OPTIONS).parquet(path)

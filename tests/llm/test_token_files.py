@@ -80,6 +80,15 @@ def test_odd_rows_read_back_in_order_of_their_ids(spark, tmp_path, name):
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
 
 
+def test_the_number_of_files_grows_with_the_text(spark, tmp_path):
+    docs, path = documents(spark, [(key, "word " * 200) for key in range(24)]), tmp_path / "tokens"
+    write_token_files(docs, str(path), vocabulary_file(queries.TOKENIZER), end_id=0, shard_bytes=4000)
+    assert len(list(path.glob("*.parquet"))) == 6
+    [ids] = library_ids(["word " * 200], 0)
+    starts = read_token_files(spark, str(path)).select("doc_id", "start")
+    assert_rows(starts, [(key, key * len(ids)) for key in range(24)])
+
+
 def test_an_empty_table_reads_back_empty_and_is_not_overwritten(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path / "tokens"), vocabulary_file(queries.TOKENIZER), 0
     write_token_files(*arguments)
