@@ -10,6 +10,8 @@ named like the score is replaced by it.
 
 from __future__ import annotations
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from tastemine.llm.convnet import ByteConvNet, train
 from tastemine.llm.frames import doc_id, on_all_cores, text
 
+log = logging.getLogger(__name__)
+
 SAMPLE_DOCUMENTS = 4096
 SAMPLE_BYTES = 32 * 2**20
 TRAINING_STEPS = 200
@@ -70,5 +74,11 @@ def score_documents(docs: DataFrame, model: ByteConvNet, name: str = "score") ->
 
 
 def keep_likely(docs: DataFrame, model: ByteConvNet, threshold: float) -> DataFrame:
-    """The rows whose ``quality_score`` is at least ``threshold``, with their columns unchanged."""
+    """The rows whose ``quality_score`` is at least ``threshold``, with their columns unchanged.
+
+    A model that has not seen both labels cannot tell texts apart. It rejects nothing, instead of the whole corpus.
+    """
+    if model.is_constant:
+        log.warning("the classifier has not seen both labels, so it keeps every document")
+        return docs
     return on_all_cores(docs).where(quality_score(model) >= threshold)

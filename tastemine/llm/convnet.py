@@ -51,6 +51,11 @@ class ByteConvNet:
             output_bias=np.array([np.log(prior / (1 - prior))]),
         )
 
+    @property
+    def is_constant(self) -> bool:
+        """Whether every text gets the same probability, as before any training."""
+        return not self.output.any()
+
     def weights(self) -> list[np.ndarray]:
         """All arrays, in the order that ``gradients`` uses."""
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]

@@ -39,3 +39,11 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_dir):
 
     n_tokens = corpus_pipeline.run(spark, sample_dir).groupBy("doc_id").sum("length").collect()
     assert dict(n_tokens) == dict(zip(trimmed, map(len, brute_force.library_ids(trimmed.values(), 2))))
+
+
+@pytest.mark.parametrize("usable", ["false", "quality = 0"], ids=["no labels", "only bad ones"])
+def test_the_classifier_keeps_every_document_unless_it_has_seen_both_labels(spark, sample_dir, tmp_path, usable):
+    docs = queries.documents(spark, sample_dir)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{sample_dir}/labels.parquet").where(usable).write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.apply_quality_classifier(spark, docs, str(tmp_path)).count() == docs.count()
