@@ -5,7 +5,8 @@ so that the stages that shuffle see less. All stages but the last return the col
 
 Odd rows: null and empty texts go with the quality rules, and every later stage accepts them too. Rows that share an id
 become one at near-deduplication, and rows without an id are never taken for duplicates. Texts of any length are read
-whole, extra columns pass through whatever their names, and an empty table gives an empty table.
+whole, extra columns pass through whatever their names, and an empty table gives an empty table. Unless the labels hold
+both good and bad documents, the classifier rejects nothing.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUT
 """
