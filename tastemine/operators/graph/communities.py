@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,7 @@ from tastemine.operators.graph.edges import EDGE, arcs, at_both_ends, degrees
 from tastemine.operators.graph.growth import TASK_ROWS, sweep
 from tastemine.operators.ranking import running_totals, with_position
 from tastemine.operators.skew import per_key
-from tastemine.scratch import materialize, measure
+from tastemine.scratch import fold, materialize, measure
 from tastemine.session import concurrently
 
 # The default score above which edges are cut at once, before modularity is consulted.
@@ -136,15 +135,17 @@ def rescored_levels(graph: Graph, n_cuts: int, credit: str = "paths") -> DataFra
 
 
 def _cut_repeatedly(graph: Graph, n_cuts: int, credit: str) -> tuple[DataFrame, Graph]:
-    """The removed edges as ``(src, dst, cut)``, and the graph that is left."""
+    """The removed edges as ``(src, dst, cut)``, and the graph that is left. Only one table outlives each cut."""
     if n_cuts < 1:
         raise ValueError(f"n_cuts must be at least 1, got {n_cuts}")
-    removed = []
-    for cut in range(1, n_cuts + 1):
-        marked = _mark_highest(score_edges(graph, credit))
-        removed.append(marked.where("is_highest").select(*EDGE, F.lit(cut).alias("cut")))
-        graph = Graph.of(marked.where("NOT is_highest"))
-    return reduce(DataFrame.union, removed), graph
+
+    def cut_once(fates: DataFrame, cut: int) -> DataFrame:
+        left = graph if cut == 1 else Graph.of(fates.where("cut IS NULL"))
+        marked = _mark_highest(score_edges(left, credit))
+        return fates.where("cut IS NOT NULL").union(marked.select(*EDGE, F.when(F.col("is_highest"), cut)))
+
+    fates = fold(cut_once, range(1, n_cuts + 1), graph.edges.select(*EDGE, F.lit(None).cast("int").alias("cut")))
+    return fates.where("cut IS NOT NULL"), Graph.of(fates.where("cut IS NULL"))
 
 
 def _remaining_graphs(scored: DataFrame, task_rows: int) -> DataFrame:

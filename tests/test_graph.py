@@ -111,6 +111,15 @@ def test_scratch_use_does_not_grow_with_the_number_of_passes(spark, monkeypatch)
     assert kept[0] == kept[1]
 
 
+def test_scratch_use_does_not_grow_with_the_number_of_cuts(spark):
+    graph, folder, kept = Graph.of(edge_table(spark, TWO_TRIANGLES)), Path(shared_folder(spark)), []
+    for n_cuts in (1, 2):
+        before = len(list(folder.iterdir()))
+        communities.rescored_levels(graph, n_cuts)
+        kept.append(len(list(folder.iterdir())) - before)
+    assert kept[0] >= kept[1]
+
+
 def test_a_hub_is_counted_without_pairing_its_neighbours(spark):
     """Pairing the 200,000 neighbours of vertex -1 would take twenty billion rows."""
     edges = spark.range(0, 200_000, 2).selectExpr("stack(3, -1L, id, -1L, id + 1, id, id + 1) AS (src, dst)")
