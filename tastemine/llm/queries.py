@@ -6,12 +6,17 @@ without keeping their texts or tokens.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemine.llm import (
     bpe,
     classifier,
+    clustering,
+    filter_audit,
+    licenses,
     minhash,
     neighbors,
     packing,
@@ -116,3 +121,41 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = rules.first_rejection(rules.BASE_RULES, _BASE_MEASURES).isNotNull()
     kept = F.col("rejected_by").isNull()
     return judged.select("doc_id", *_BASE_MEASURES, base_failed.alias("base_failed"), kept.alias("kept"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of 40 after five rounds of k-means, with inertias and a digest of its centroid."""
+    points = clustering.quantize(read_corpus_table(spark, data_dir, "embeddings"), dimensions=64, scale=256)
+    found = clustering.cluster_points(points, clustering.draw_seeds(points, k=40, seed=2), rounds=5)
+    inertias = found.inertias.tolist()
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(F.lit(inertias).cast("array<long>"), "cluster"),
+            "inertia": F.lit(sum(inertias)).cast("long"),
+            "centroid_sha256": F.get(F.lit(digests).cast("array<string>"), "cluster"),
+        }
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where the three commonest phrases stand in it."""
+    return licenses.license_report(documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove in each of their 120 orders, and how many good and toxic texts go.
+
+    They reject texts that are short (A), repetitive (B), full of capitals (C), marked by symbols (D) or copies (E).
+    """
+    profiles = filter_audit.profile_documents(documents(spark, data_dir), part="lang", symbols="#$%&*|")
+    labelled = filter_audit.with_labels(profiles, read_corpus_table(spark, data_dir, "labels"))
+    filters = {
+        "A": F.expr("n_words < 200"),
+        "B": F.expr("100 * n_distinct < 50 * n_words"),
+        "C": F.expr("100 * n_capitals > 3 * n_chars"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    weights = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return filter_audit.audit_filters(labelled, F.col("part"), filters, weights)
