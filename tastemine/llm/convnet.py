@@ -13,20 +13,21 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tastemine.llm.arrays import GOLDEN, overlapping
+from tastemine.llm.arrays import GOLDEN, changes, overlapping
 
 FILTERS = 16
 FILTER_BYTES = 4
 EMBEDDING = 8
 # A chunk is two tiles long, and one starts at every tile.
 TILE_BYTES = 32
-# Longer texts are read in sections of this size, which bounds both memory and how far back a repeat is seen.
+# Longer texts are convolved in sections of this many bytes, a multiple of a tile. That changes no score.
 SECTION_BYTES = 2**16
 
 _REPEAT_BYTES = 16
 _REPEATED = 256
 _PADDING = 512
-_PLACE_BITS = np.uint64(20)
+# About the most places that are sorted at once in the search for repeats.
+_SORTED_PLACES = 2**21
 
 
 @dataclass(frozen=True)
@@ -107,12 +108,13 @@ class ByteConvNet:
 def tiled(text: bytes) -> Iterator[np.ndarray]:
     """The text's symbols, section by section. A column holds a tile and the bytes that its last filters reach."""
     data = np.frombuffer(text, np.uint8)
+    repeats = _repeats(data)
     for start in range(0, max(len(data), 1), SECTION_BYTES):
         section = data[start : start + SECTION_BYTES + FILTER_BYTES - 1]
         n_tiles = max(1, -(-min(len(section), SECTION_BYTES) // TILE_BYTES))
         symbols = np.full(n_tiles * TILE_BYTES + FILTER_BYTES - 1, _PADDING, np.int16)
         symbols[: len(section)] = section
-        symbols[_repeats(section)] += _REPEATED
+        symbols[np.flatnonzero(repeats[start : start + len(section)])] += _REPEATED
         yield sliding_window_view(symbols, TILE_BYTES + FILTER_BYTES - 1)[::TILE_BYTES].T
 
 
@@ -151,10 +153,37 @@ def _respond(taps: np.ndarray, tiles: np.ndarray) -> np.ndarray:
 
 
 def _repeats(data: np.ndarray) -> np.ndarray:
-    """The places at which the next 16 bytes have the same hash as at an earlier place."""
-    n_places = max(len(data) - _REPEAT_BYTES + 1, 0)
-    loads = overlapping(data, "<u8")
-    hashes = (loads[:n_places] * GOLDEN + loads[8 : 8 + n_places]) * GOLDEN >> _PLACE_BITS
-    keys = np.sort(hashes << _PLACE_BITS | np.arange(n_places, dtype=np.uint64))
-    hashes = keys >> _PLACE_BITS
-    return (keys - (hashes << _PLACE_BITS))[1:][hashes[1:] == hashes[:-1]]
+    """For each place, whether the next 16 bytes also stand at any earlier place of the text.
+
+    A long text is searched stretch by stretch, and what is new in its stretch once more, one class of hashes at a time.
+    """
+    loads, repeats = overlapping(data, "<u8"), np.zeros(max(len(data) - _REPEAT_BYTES + 1, 0), bool)
+    halves, starts = (loads[: len(repeats)], loads[8 : 8 + len(repeats)]), range(0, len(repeats), _SORTED_PLACES)
+    classes = []
+    for start in starts:
+        low, high = (half[start : start + _SORTED_PLACES] for half in halves)
+        repeats[start + _later_copies(low, high)] = True
+        if len(starts) > 1:
+            classes.append(((_hashes(low, high) >> np.uint64(32)) % np.uint64(len(starts))).astype(np.uint16))
+    for number in range(len(classes)):
+        places = np.flatnonzero(np.concatenate([stretch == number for stretch in classes]) & ~repeats)
+        repeats[places[_later_copies(*(half[places] for half in halves))]] = True
+    return repeats
+
+
+def _later_copies(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The rows that equal an earlier row in both halves. Hashes are sorted, and the halves only if two collide."""
+    row_bits = np.uint64(2 ** len(low).bit_length() - 1)
+    keys = np.sort(_hashes(low, high) & ~row_bits | np.arange(len(low), dtype=np.uint64))
+    twins = np.flatnonzero(keys[1:] ^ keys[:-1] <= row_bits)
+    earlier, later = ((keys[twins + step] & row_bits).astype(np.intp) for step in (0, 1))
+    if not len(twins) or ((low[earlier] == low[later]) & (high[earlier] == high[later])).all():
+        return later
+    suspects = np.union1d(earlier, later)
+    order = suspects[np.lexsort((low[suspects], high[suspects]))]
+    return order[~changes(low[order], high[order])]
+
+
+def _hashes(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    mixed = low * GOLDEN
+    return ((mixed ^ mixed >> np.uint64(32)) + high) * GOLDEN

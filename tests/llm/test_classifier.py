@@ -37,6 +37,37 @@ def test_gradients_match_finite_differences():
         assert (losses[0] - losses[1]) / 2e-4 == pytest.approx(gradient.flat[at], rel=0.03)
 
 
+def literal_probability(net, text):
+    """The forward pass over the whole text, with a set of all 16 bytes seen so far and a true convolution."""
+    seen, symbols = set(), []
+    for place, byte in enumerate(text):
+        symbols.append(byte + 256 * (text[place : place + 16] in seen))
+        seen.add(text[place : place + 16])
+    n_places = 32 * max(1, -(-len(text) // 32))
+    embedded = net.embedding[symbols + [512] * (n_places + 3 - len(text))]
+    responses = sum(embedded[step : step + n_places] @ net.filters[step] for step in range(4)) + net.filter_bias
+    chunks = np.tanh([responses[start : start + 64].max(axis=0) for start in range(0, max(n_places - 32, 1), 32)])
+    logit = chunks.mean(axis=0) @ net.output[0] + chunks.max(axis=0) @ net.output[1] + net.output_bias[0]
+    return 1 / (1 + np.exp(-logit))
+
+
+@pytest.mark.parametrize("bound", [None, ("SECTION_BYTES", 64), ("SECTION_BYTES", 2**30), ("_SORTED_PLACES", 5000)])
+def test_scores_equal_a_literal_forward_pass_whatever_the_bounds(monkeypatch, bound):
+    net = convnet.ByteConvNet.untrained(0.5)
+    net.output[:] = np.random.default_rng(1).normal(0, 1, net.output.shape)
+    texts = [prose(3, 12_000).encode() * 8, *((text or "").encode() for _, text in tangled_rows()[::3])]
+    if bound:
+        monkeypatch.setattr(convnet, *bound)
+    assert len(texts[0]) > 500_000
+    assert net.probabilities(texts) == pytest.approx([literal_probability(net, text) for text in texts], abs=1e-6)
+
+
+def test_colliding_hashes_neither_make_nor_hide_a_repeat(monkeypatch, model):
+    text = prose(4, 600, vocabulary=3).encode()
+    monkeypatch.setattr(convnet, "_hashes", lambda low, high: low << np.uint64(62))
+    assert model.probabilities([text]) == pytest.approx([literal_probability(model, text)], rel=1e-5)
+
+
 def test_the_end_of_a_very_long_text_counts(model):
     good = prose(1, 40_000)
     clean, spoiled = model.probabilities([good.encode(), (good + shouted(2, 120_000)).encode()])
