@@ -2,7 +2,11 @@
 
 Pieces are dealt into groups of a bounded size, and each group is packed by best-fit decreasing. Bins that are nearly
 full are final. The others become the items of the next round, in which fewer groups pack them in the same way, until
-one group has seen all that is left. Only lengths take part in the rounds; tokens move once, in the last join.
+no two fit together or one group has seen all that can. Only lengths take part; tokens move once, in the last join.
+
+Two bins that are more than half full never fit together, and best-fit leaves at most one other bin in a group. So every
+merge takes one of those few, and they can use no more than as many of the emptiest other bins. The rest are final too,
+which makes each round smaller than the last by about half the size of a group.
 
 Odd rows: a null text is an empty one, which is one piece that holds only the end id. Every row is packed on its own,
 so repeated rows and null ids each get their pieces. Equal lengths are taken in a fixed order. An empty table gives an
@@ -27,6 +31,7 @@ from tastemine.llm.arrays import binary_column, offsets_of, owners, ranges
 from tastemine.llm.frames import doc_id, on_all_cores, passed_through, store
 from tastemine.llm.parcels import Batches
 from tastemine.llm.tokenizing import TextEncoder, valid_text
+from tastemine.operators.ranking import with_position
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +39,6 @@ log = logging.getLogger(__name__)
 GROUP_ITEMS = 20_000
 # The share of a bin that may stay empty for it to be final at once.
 SLACK = 0.002
-# Rounds over several groups end when one merges away less than this share of its items.
-_LEAST_PROGRESS = 0.01
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACES = "item long, bin long, offset long, fill long"
@@ -56,6 +59,8 @@ def pack(pieces: DataFrame, capacity: int, group_items: int = GROUP_ITEMS, slack
 
     The pieces of a sequence follow each other without gaps from offset 0, and hold at most ``capacity`` tokens.
     """
+    if group_items < 4:
+        raise ValueError(f"rounds need groups of at least 4 items to get smaller, got {group_items}")
     length = F.col("length").cast("long").alias("length")
     numbered = pieces.select(F.monotonically_increasing_id().alias("item"), length, F.struct("*").alias("row"))
     stored, found = store(
@@ -132,11 +137,14 @@ def _place(items: DataFrame, n_items: int, capacity: int, group_items: int, spar
     group = F.pmod(F.xxhash64("item", F.lit(level)), F.lit(n_groups)).cast("int")
     underfull = (F.col("item") == F.col("bin")) & (F.col("fill") < capacity - spare)
     packed = items.repartitionById(n_groups, group).mapInArrow(partial(_pack_group, capacity), _PLACES)
-    places, found = store(packed, n_underfull=F.count_if(underfull))
-    if n_groups == 1 or not 0 < found.n_underfull <= (1 - _LEAST_PROGRESS) * n_items:
+    n_light = F.count_if(underfull & (2 * F.col("fill") <= capacity))
+    places, found = store(packed, n_underfull=F.count_if(underfull), n_light=n_light)
+    n_left = min(found.n_underfull, 2 * found.n_light)
+    if n_groups == 1 or n_left < 2:
         return places.drop("fill")
-    residue = places.where(underfull).selectExpr("bin AS item", "fill AS length")
-    above = _place(residue, found.n_underfull, capacity, group_items, spare, level + 1)
+    residue = with_position(places.where(underfull).selectExpr("bin AS item", "fill AS length"), ["length", "item"])
+    emptiest = residue.where(F.col("position") <= n_left).drop("position")
+    above = _place(emptiest, n_left, capacity, group_items, spare, level + 1)
     nested = places.join(above.toDF("bin", "outer_bin", "shift"), "bin", "left")
     return nested.selectExpr("item", "coalesce(outer_bin, bin) AS bin", "offset + coalesce(shift, 0) AS offset")
 

@@ -59,6 +59,14 @@ def test_rounds_over_small_groups_recover_what_local_packing_leaves(spark):
     assert count_sequences(packed, 1024) <= 1.04 * sum(lengths) / 1024
 
 
+@pytest.mark.parametrize(
+    ("few", "n_sequences"), [([300] * 3, 60_001), ([500, 520], 60_001), ([500] * 3 + [510, 600], 60_003)]
+)
+def test_a_few_pieces_find_each_other_among_many_that_fit_with_none(spark, few, n_sequences):
+    packed = packing.pack(pieces_table(spark, [1020] * 60_000 + few), 1024)
+    assert count_sequences(packed.collect(), 1024) == n_sequences
+
+
 def test_rounds_end_when_nothing_fits_together(spark):
     assert count_sequences(packing.pack(pieces_table(spark, [6] * 200), 10, group_items=20).collect(), 10) == 200
 
