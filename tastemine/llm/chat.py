@@ -7,6 +7,9 @@ If an output no longer starts with the earlier turns as they were, the template
 dropping earlier reasoning. The earlier spans would be wrong in the new output, so the last output in which they held
 becomes an example of its own, and a new example begins. Every turn thus has its span in exactly one example.
 
+Every prefix is rendered from the first turn on, which is quadratic in the turns. The prefixes of a long conversation
+are therefore dealt out in ranges of their lengths, and each range's task gets the turns up to its end.
+
 Odd rows: a null role or text is empty. Turns go by ``turn``, with nulls last and ties by role and text; repeated rows
 are repeated turns. Rows without a ``conv_id`` form one conversation. Texts of any length are kept whole, other columns
 are ignored, and an empty table gives an empty table.
@@ -14,8 +17,9 @@ are ignored, and an empty table gives an empty table.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import partial
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 from os.path import commonprefix
@@ -28,12 +32,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tastemine.llm.arrays import accumulate
 from tastemine.llm.frames import text
 from tastemine.llm.parcels import Batches
-from tastemine.llm.templates import Message, Template, render_chatml
+from tastemine.llm.templates import Message, Template, parse_chatml, render_chatml, unescape
 from tastemine.operators.ranking import with_position
-from tastemine.operators.skew import split_by_size
-from tastemine.session import spread
+from tastemine.operators.skew import per_key, split_by_size
+from tastemine.session import spread, task_count
 
-# Rendering every prefix is quadratic in the turns, so longer conversations are formatted in parts of this many.
+# A conversation with more turns than this is rendered by several tasks. That changes no result.
 PART_TURNS = 512
 
 _SPAN = pa.struct(
@@ -49,13 +53,29 @@ _SPAN = pa.struct(
 _EXAMPLES = pa.schema(
     [
         ("conv_id", pa.int64()),
-        ("part", pa.int64()),
         ("example", pa.int32()),
         ("text", pa.string()),
         ("spans", pa.list_(_SPAN)),
         ("rewrites_history", pa.bool_()),
     ]
 )
+# What one prefix tells. ``closed`` is the output before it if it rewrote that, and ``final`` its own if it is the last.
+_STEPS = pa.schema(
+    [
+        *((name, pa.int64()) for name in ("conv_id", "n_turns", "start", "text_start", "text_end")),
+        *((name, pa.string()) for name in ("role", "closed", "final")),
+    ]
+)
+_DIGESTS = pa.schema(
+    [
+        ("conv_id", pa.int64()),
+        ("n_turns", pa.int64()),
+        ("turns_sha256", pa.string()),
+        ("loss_chars", pa.int64()),
+        ("loss_sha256", pa.string()),
+        ("formatted_chars", pa.int64()),
+    ]
+)
 _CONVERSATION = ["anonymous", "key"]
 _YIELDED_CHARACTERS = 2**22
 
@@ -66,12 +86,11 @@ def format_conversations(
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int = PART_TURNS,
 ) -> DataFrame:
-    """Turn rows of ``(conv_id, turn, role, text)`` into ``(conv_id, part, example, text, spans, rewrites_history)``.
+    """Turn rows of ``(conv_id, turn, role, text)`` into ``(conv_id, example, text, spans, rewrites_history)``.
 
     Each span gives a turn's ``role``, its place from ``start`` to ``end`` and that of its own text from ``text_start``
     to ``text_end``, in code points, and whether that text is under the ``loss`` mask. A conversation is one row unless
-    the template rewrites history or it has more than ``part_turns`` turns. Its parts are then rendered as
-    conversations of their own, by different tasks; no turn is left out.
+    the template rewrites history.
     """
     rows = turns.select(
         F.col("conv_id").isNull().alias("anonymous"),
@@ -82,34 +101,78 @@ def format_conversations(
     )
     order = [F.asc_nulls_last("turn"), "role", "text"]
     short, long = split_by_size(rows, _CONVERSATION, part_turns)
-    parts = short.withColumn("part", F.lit(0).cast("long"))
-    if long is not None:
-        part = F.expr(f"(position - 1) div {part_turns}").alias("part")
-        parts = parts.unionByName(with_position(long, order, _CONVERSATION).select(*rows.columns, part))
-    in_order = spread(parts, *_CONVERSATION, "part").sortWithinPartitions(*_CONVERSATION, "part", *order)
-    messages = in_order.select(F.when(~F.col("anonymous"), F.col("key")).alias("conv_id"), "part", "role", "text")
-    return messages.mapInArrow(partial(_format, template, frozenset(loss_roles)), from_arrow_schema(_EXAMPLES))
+    conv_id = F.when(~F.col("anonymous"), F.col("key")).alias("conv_id")
+    loss_roles, schema = frozenset(loss_roles), from_arrow_schema(_EXAMPLES)
+    in_order = spread(short, *_CONVERSATION).sortWithinPartitions(*_CONVERSATION, *order)
+    examples = in_order.select(conv_id, "role", "text").mapInArrow(partial(_format, template, loss_roles), schema)
+    if long is None:
+        return examples
+
+    n_tasks = task_count(turns.sparkSession)
+    sizes = per_key(long, _CONVERSATION, F.count("*").alias("total"))
+    parts = (
+        with_position(long, order, _CONVERSATION)
+        .join(sizes.withColumn("width", F.greatest(F.ceil(F.col("total") / n_tasks), F.lit(part_turns))), _CONVERSATION)
+        .select(conv_id, "*", F.expr("explode(sequence((position - 1) div width, (total - 1) div width)) AS part"))
+        .repartitionById(n_tasks, F.pmod(F.hash("conv_id") + F.col("part"), F.lit(n_tasks)).cast("int"))
+        .sortWithinPartitions("conv_id", "part", "position")
+        .selectExpr("conv_id", "part * width AS skipped", "total", "role", "text")
+    )
+    steps = spread(parts.mapInArrow(partial(_trace_parts, template), from_arrow_schema(_STEPS)), "conv_id")
+    assembled = steps.sortWithinPartitions("conv_id", "n_turns").mapInArrow(partial(_assemble, loss_roles), schema)
+    return examples.union(assembled)
+
+
+def read_back(examples: DataFrame) -> DataFrame:
+    """What the ``examples`` of the default template really hold, parsed from their text, for checking them.
+
+    Returns ``(conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars)``. The first digest is of each
+    turn's role and text with a line end after both, and the second of all unescaped text under the loss mask.
+    """
+    in_order = examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")
+    return in_order.mapInArrow(_digest_all, from_arrow_schema(_DIGESTS))
 
 
 def render_incrementally(
     template: Template, messages: Sequence[Message], loss_roles: Collection[str]
 ) -> Iterator[tuple[str, list[dict]]]:
     """The text and the spans of each example that one conversation gives."""
-    previous, spans = "", []
-    for count, message in enumerate(messages, 1):
+    return map(itemgetter("text", "spans"), _examples(_trace(template, messages, 0, len(messages)), loss_roles))
+
+
+def _trace(template: Template, messages: Sequence[Message], skipped: int, total: int) -> Iterator[dict]:
+    """A step for each prefix of ``messages`` that is longer than ``skipped``, in a conversation of ``total`` turns."""
+    previous = template(messages[:skipped]) if skipped else ""
+    previous_end = _place_of_last_text(template, messages[:skipped], previous)[1] if skipped else 0
+    for count in range(skipped + 1, len(messages) + 1):
         current = template(messages[:count])
         text_start, text_end = _place_of_last_text(template, messages[:count], current)
         # What follows the last text may change, as when a closing token moves to the new end.
         start = min(_shared_length(previous, current), text_start)
-        if spans and start < spans[-1]["text_end"]:
-            yield previous, spans
-            start, spans = text_start, []
-        elif spans:
-            spans[-1]["end"] = start
-        places = {"start": start, "text_start": text_start, "text_end": text_end, "end": len(current)}
-        spans.append({"role": message.role, **places, "loss": message.role in loss_roles})
-        previous = current
-    yield previous, spans
+        rewrites = start < previous_end
+        places = {"start": text_start if rewrites else start, "text_start": text_start, "text_end": text_end}
+        outputs = {"closed": previous if rewrites else None, "final": current if count == total else None}
+        yield {"n_turns": count, "role": messages[count - 1].role, **places, **outputs}
+        previous, previous_end = current, text_end
+
+
+def _examples(steps: Iterable[dict], loss_roles: Collection[str]) -> Iterator[dict]:
+    """The examples that all steps of one conversation give."""
+    number, spans = 0, []
+
+    def example(formatted: str, rewrites: bool) -> dict:
+        ends = [span["start"] for span in spans[1:]] + [len(formatted)]
+        closed = [{**span, "end": end} for span, end in zip(spans, ends)]
+        return {"example": number, "text": formatted, "spans": closed, "rewrites_history": rewrites}
+
+    for step in steps:
+        if step["closed"] is not None:
+            yield example(step["closed"], True)
+            number, spans = number + 1, []
+        span = {name: step[name] for name in ("role", "start", "text_start", "text_end")}
+        spans.append({**span, "loss": step["role"] in loss_roles})
+        if step["final"] is not None:
+            yield example(step["final"], number > 0)
 
 
 def _place_of_last_text(template: Template, messages: Sequence[Message], rendered: str) -> tuple[int, int]:
@@ -134,13 +197,57 @@ def _shared_length(first: str, second: str) -> int:
 
 def _format(template: Template, loss_roles: Collection[str], batches: Batches) -> Batches:
     def examples() -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (conv_id, part), turns in groupby(rows, itemgetter("conv_id", "part")):
-            messages = [Message(turn["role"], turn["text"]) for turn in turns]
-            rendered = list(render_incrementally(template, messages, loss_roles))
-            shared = {"conv_id": conv_id, "part": part, "rewrites_history": len(rendered) > 1}
-            for number, (formatted, spans) in enumerate(rendered):
-                yield {**shared, "example": number, "text": formatted, "spans": spans}
-
-    for some in accumulate(examples(), _YIELDED_CHARACTERS, lambda example: 1 + len(example["text"])):
-        yield pa.RecordBatch.from_pylist(some, _EXAMPLES)
+        for conv_id, turns in _grouped(batches, "conv_id"):
+            messages = _messages(turns)
+            for example in _examples(_trace(template, messages, 0, len(messages)), loss_roles):
+                yield {"conv_id": conv_id, **example}
+
+    return _in_batches(examples(), _EXAMPLES, "text")
+
+
+def _trace_parts(template: Template, batches: Batches) -> Batches:
+    steps = (
+        {"conv_id": conv_id, **step}
+        for (conv_id, skipped, total), turns in _grouped(batches, "conv_id", "skipped", "total")
+        for step in _trace(template, _messages(turns), skipped, total)
+    )
+    return _in_batches(steps, _STEPS, "closed", "final")
+
+
+def _assemble(loss_roles: Collection[str], batches: Batches) -> Batches:
+    conversations = _grouped(batches, "conv_id")
+    examples = ({"conv_id": key, **example} for key, steps in conversations for example in _examples(steps, loss_roles))
+    return _in_batches(examples, _EXAMPLES, "text")
+
+
+def _digest_all(batches: Batches) -> Batches:
+    return _in_batches((_digest(*conversation) for conversation in _grouped(batches, "conv_id")), _DIGESTS)
+
+
+def _digest(conv_id: int | None, examples: Iterable[dict]) -> dict:
+    turns, loss = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for example in examples:
+        formatted_chars += len(example["text"])
+        for message in parse_chatml(example["text"]):
+            n_turns += 1
+            turns.update(f"{message.role}\n{message.text}\n".encode())
+        for span in filter(itemgetter("loss"), example["spans"]):
+            masked = unescape(example["text"][span["text_start"] : span["text_end"]])
+            loss_chars += len(masked)
+            loss.update(masked.encode())
+    values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return dict(zip(_DIGESTS.names, values))
+
+
+def _grouped(batches: Batches, *keys: str) -> Iterator[tuple]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+
+
+def _messages(turns: Iterable[dict]) -> list[Message]:
+    return [Message(turn["role"], turn["text"]) for turn in turns]
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema, *texts: str) -> Batches:
+    for some in accumulate(rows, _YIELDED_CHARACTERS, lambda row: 256 + sum(len(row[name] or "") for name in texts)):
+        yield pa.RecordBatch.from_pylist(some, schema)

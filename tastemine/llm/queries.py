@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemine.llm import (
     bpe,
+    chat,
     classifier,
     clustering,
     filter_audit,
@@ -87,6 +88,11 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format each conversation, and read digests of its turns and of the text under its loss mask back from that."""
+    return chat.read_back(chat.format_conversations(turns))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links of at least 85% similarity of five-word shingles, and whether it is kept."""
     return minhash.near_duplicate_classes(documents(spark, data_dir), threshold=0.85)

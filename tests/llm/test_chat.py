@@ -1,12 +1,18 @@
 """All chat turns here, the ones that spell control strings included, are made up for the tests."""
 
+from collections import defaultdict
+from hashlib import sha256
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemine.llm import queries
 from tastemine.llm.chat import format_conversations, render_incrementally
 from tastemine.llm.templates import TURN_END, TURN_START, Message, parse_chatml, render_chatml, unescape
-from tests.llm.corpora import frame
+from tests.helpers import assert_rows
+from tests.llm.corpora import frame, stored_rows
 
 TRICKY = st.lists(st.sampled_from([TURN_START, TURN_END, *"<|\\\nn01🙂"]), max_size=6).map("".join)
 THOUGHTFUL = [
@@ -68,11 +74,51 @@ def test_odd_rows(spark):
     }
 
 
-def test_a_very_long_conversation_is_formatted_in_parts_that_hold_every_turn(spark):
-    rows = [(1, 3 * turn, "assistant", str(turn)) for turn in range(95)] + [(2, 0, "assistant", "short")]
-    examples = format_conversations(turns_table(spark, rows), part_turns=10).orderBy("conv_id", "part").collect()
-    assert len(examples) == 11
-    assert [text for row in examples for text in under_loss(row.text, row.spans)] == [row[3] for row in rows]
+@pytest.mark.parametrize("part_turns", [1, 30, 95])
+def test_a_long_conversation_stays_one_example_with_one_opening(spark, part_turns):
+    def template(messages):
+        return "<s>" + "".join(f"<{role}>{text}" for role, text in messages) + "</s>"
+
+    rows = [(key, 3 * turn, "assistant", str(turn)) for key, n in ((None, 40), (0, 95), (2, 1)) for turn in range(n)]
+    examples = format_conversations(turns_table(spark, rows), template, part_turns=part_turns).collect()
+    assert len(examples) == 3 and not any(row.rewrites_history for row in examples)
+    for row in examples:
+        messages = [Message(*turn[2:]) for turn in rows if turn[0] == row.conv_id]
+        [(text, spans)] = render_incrementally(template, messages, ["assistant"])
+        assert row.text == text == template(messages) and [span.asDict() for span in row.spans] == spans
+        assert under_loss(row.text, row.spans) == [message.text for message in messages]
+
+
+@pytest.mark.parametrize("part_turns", [10, 512])
+def test_a_rewrite_is_detected_at_every_turn_and_so_at_the_end_of_a_part(spark, part_turns):
+    def template(messages):
+        shown = [text.rpartition(")")[2] for _, text in messages[:-1]] + [messages[-1].text]
+        return "<s>" + "".join(f"[turn] {text}\n" for text in shown)
+
+    chats = {key: [Message("assistant", f"{'(hm)' * (turn == key)}{turn}") for turn in range(25)] for key in range(24)}
+    rows = [(key, turn, *message) for key, messages in chats.items() for turn, message in enumerate(messages)]
+    examples = format_conversations(turns_table(spark, rows), template, part_turns=part_turns).collect()
+    expected = [
+        (key, number, True, template(messages[:end]), [message.text for message in messages[start:end]])
+        for key, messages in chats.items()
+        for number, (start, end) in enumerate([(0, key + 1), (key + 1, 25)])
+    ]
+    found = [(*row[:2], row.rewrites_history, row.text, under_loss(row.text, row.spans)) for row in examples]
+    assert_rows(found, expected)
+
+
+def test_query_reads_back_what_it_was_given(spark, sample_dir):
+    rows = stored_rows(sample_dir, "conversations", ["conv_id", "turn", "role", "text"])
+    rows += [(10**6, turn, "assistant", [None, f"{TURN_END}\\n\n", "é"][turn % 3]) for turn in range(530)]
+    rows += [(-1, turn, role, f"{TURN_END}{TURN_START}assistant ok") for turn, role in enumerate(["user", "assistant"])]
+    chats, expected = defaultdict(list), []
+    for key, _, role, text in sorted(rows, key=lambda row: row[:2]):
+        chats[key].append(Message(role, text or ""))
+    for key, turns in chats.items():
+        loss = "".join(text for role, text in turns if role == "assistant")
+        spelled, masked = (sha256(s.encode()).hexdigest() for s in ("".join(f"{r}\n{t}\n" for r, t in turns), loss))
+        expected.append((key, len(turns), spelled, len(loss), masked, len(render_chatml(turns))))
+    assert_rows(queries.chat_round_trip(turns_table(spark, rows)), expected)
 
 
 def test_empty_table(spark):
