@@ -1,7 +1,11 @@
 """Comparing results and reading what the jobs write."""
 
+import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from tempfile import mkdtemp
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -59,6 +63,35 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark, folder):
+    """After the block, tells from an event log how many rows each of its tasks ``read``, ``stored`` and ``shuffled``.
+
+    It also has the rows that each ``fetched`` from a shuffle, and its ``shuffled_bytes``.
+    """
+    context, jvm, logs, work = spark.sparkContext._jsc.sc(), spark._jvm, Path(mkdtemp(dir=folder)), SimpleNamespace()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "work", jvm.scala.Option.empty(), jvm.java.net.URI(logs.as_uri()), conf, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield work
+        context.listenerBus().waitUntilEmpty(120_000)
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    with open(logs / "work", encoding="utf-8") as events:
+        tasks = [json.loads(event)["Task Metrics"] for event in events if '"Task Metrics"' in event]
+    work.read = [task["Input Metrics"]["Records Read"] for task in tasks]
+    work.stored = [task["Output Metrics"]["Records Written"] for task in tasks]
+    work.fetched = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    work.shuffled = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    work.shuffled_bytes = [task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks]
+
+
 def _in_order(rows):
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
 
