@@ -16,6 +16,7 @@ This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) without a verifica
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,40 @@ Measure = Callable[[Column, Column], Column]
 _SIDE_COLUMNS = ("owner", "value", "held")
 
 
+@dataclass(frozen=True)
+class Crowded:
+    """The features with more than ``crowd`` owners, as a stored ``table`` of ``(feature, n_owners)``.
+
+    A caller that has looked at them can pass them on as ``crowd``, so that they are not counted again.
+    """
+
+    table: DataFrame
+    crowd: int
+    n_features: int
+    n_entries: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, crowd: int | Crowded = CROWD) -> Crowded:
+        """Count the owners of each feature."""
+        if isinstance(crowd, Crowded):
+            return crowd
+        sizes = entries.groupBy("feature").agg(F.count("*").alias("n_owners"))
+        table, found = measure(sizes.where(F.col("n_owners") > crowd), n_entries=F.sum("n_owners"))
+        return cls(table, crowd, found.n_rows, found.n_entries or 0)
+
+    def leading(self, entries: DataFrame, n: int) -> DataFrame:
+        """Each owner's entries of its ``n`` most crowded features, with their ``rank``."""
+        return top_k(entries.join(self.table, "feature"), ["owner"], [F.desc("n_owners"), "feature"], n)
+
+    def split_off(self, n: int) -> tuple[list, Crowded]:
+        """The ``n`` most crowded features of all, and the others."""
+        top = dict(self.table.orderBy(F.desc("n_owners"), "feature").take(n)) if self.n_features else {}
+        others = self.table.where(~F.col("feature").isin(list(top)))
+        return list(top), Crowded(others, self.crowd, self.n_features - len(top), self.n_entries - sum(top.values()))
+
+
 def overlap_sums(
-    entries: DataFrame, min_common: int, measures: Mapping[str, Measure] | None = None, crowd: int = CROWD
+    entries: DataFrame, min_common: int, measures: Mapping[str, Measure] | None = None, crowd: int | Crowded = CROWD
 ) -> DataFrame:
     """``(owner_a, owner_b, n_common, *measures)`` for ``owner_a < owner_b`` sharing ``min_common`` features.
 
@@ -68,7 +101,7 @@ def overlap_lists(entries: DataFrame, min_common: int, crowd: int = CROWD) -> Da
     return lists.where(F.size("common") >= min_common).select("owner_a", "owner_b", "common")
 
 
-def shared_entries(entries: DataFrame, min_common: int, crowd: int = CROWD) -> DataFrame:
+def shared_entries(entries: DataFrame, min_common: int, crowd: int | Crowded = CROWD) -> DataFrame:
     """``(owner_a, owner_b, feature, value_a, value_b)``, one row per shared feature.
 
     Pairs that share ``min_common`` features have all their rows. Other pairs may have some, so callers count.
@@ -116,27 +149,25 @@ def both_directions(pairs: DataFrame, a: str, b: str, first: str, second: str) -
     return pairs.select(F.inline(F.array(*turns)), *(column for column in pairs.columns if column not in (a, b)))
 
 
-def _meetings(entries: DataFrame, min_common: int, crowd: int) -> tuple[DataFrame, int]:
+def _meetings(entries: DataFrame, min_common: int, crowd: int | Crowded) -> tuple[DataFrame, int]:
     """One row per pair and shared feature that not both hold back, and the most that an owner can hold."""
     if min_common < 1:
         raise ValueError(f"min_common must be at least 1, got {min_common}")
     if "value" not in entries.columns:
         entries = entries.withColumn("value", F.lit(True))
-    sizes = entries.groupBy("feature").agg(F.count("*").alias("n_owners"))
-    crowded, found = measure(sizes.where(F.col("n_owners") > crowd), n_entries=F.sum("n_owners"))
-    if not found.n_rows:
+    crowded = Crowded.of(entries, crowd)
+    if not crowded.n_features:
         return _join_plainly(entries.withColumn("held", F.when(F.lit(False), F.create_map("feature", "value")))), 0
 
-    n_held = min(MAX_HELD if "needs" in entries.columns else min_common - 1, found.n_rows, MAX_HELD)
-    holds, n_holds = entries.join(crowded, "feature", "left_semi"), found.n_entries
-    if min(n_held, min_common - 1) < found.n_rows:
-        holds = top_k(entries.join(crowded, "feature"), ["owner"], [F.desc("n_owners"), "feature"], n_held)
+    n_held = min(MAX_HELD if "needs" in entries.columns else min_common - 1, crowded.n_features, MAX_HELD)
+    holds, n_holds = entries.join(crowded.table, "feature", "left_semi"), crowded.n_entries
+    if min(n_held, min_common - 1) < crowded.n_features:
         needs = F.greatest("needs", F.lit(min_common)) if "needs" in entries.columns else min_common
-        holds, (n_holds,) = measure(holds.where(F.col("rank") < needs))
+        holds, (n_holds,) = measure(crowded.leading(entries, n_held).where(F.col("rank") < needs))
     carrying = entries.join(_as_maps(holds, n_held), "owner", "left")
-    met = _join_plainly(carrying.join(crowded, "feature", "left_anti"))
-    if n_holds < found.n_entries:
-        met = met.unionByName(_join_in_tiles(carrying.join(crowded, "feature", "left_semi"), crowd))
+    met = _join_plainly(carrying.join(crowded.table, "feature", "left_anti"))
+    if n_holds < crowded.n_entries:
+        met = met.unionByName(_join_in_tiles(carrying.join(crowded.table, "feature", "left_semi"), crowded.crowd))
     return met, n_held
 
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemine.functions.numbers import EPSILON, floor_units, nine_decimals, root_mean_square
-from tastemine.operators.overlap import both_directions, common_members, mark_wanted
+from tastemine.operators.overlap import CROWD, both_directions
 from tastemine.operators.ranking import join_leading, top_k, with_position
-from tastemine.operators.ratings import PAIR, mean_ratings
+from tastemine.operators.ratings import PAIR
 from tastemine.operators.recommend.evaluation import error_of
 from tastemine.operators.recommend.holdout import Holdout, with_fallback
+from tastemine.operators.recommend.nearest import most_similar_first, nearest_members, nearest_users
 from tastemine.operators.similarity import pearson_weights
 from tastemine.operators.skew import matching
 from tastemine.scratch import materialize, measure
@@ -23,33 +24,28 @@ DENOMINATORS = ("signed", "absolute")
 LONG_HISTORY = 1000
 
 
-def neighbor_weights(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """``(user_id, neighbor_id, weight)``: the Pearson weights between users, in both directions.
-
-    With ``users``, only the pairs in which at least one has a ``user_id`` among them are worked out.
-    """
-    if users is not None:
-        ratings = mark_wanted(ratings, users, "user_id")
+def neighbor_weights(ratings: DataFrame) -> DataFrame:
+    """``(user_id, neighbor_id, weight)``: the Pearson weights between users, in both directions."""
     weights = materialize(pearson_weights(ratings).drop("n_common"))
     return both_directions(weights, "user_a", "user_b", "user_id", "neighbor_id")
 
 
 def rank_neighbors(weights: DataFrame) -> DataFrame:
     """``(user_id, neighbor_id, weight, rank)``: all neighbours of each user, the most similar first."""
-    ranked = with_position(weights, _most_similar_first(), ["user_id"], "rank")
+    ranked = with_position(weights, most_similar_first(), ["user_id"], "rank")
     return ranked.withColumns({"weight": nine_decimals(F.col("weight")), "rank": F.col("rank").cast("int")})
 
 
-def nearest_raters(train: DataFrame, weights: DataFrame, pairs: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+def nearest_raters(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORS, crowd: int = CROWD) -> DataFrame:
     """``(user_id, movie_id, rank, neighbor_id, weight, deviation)`` for distinct ``pairs``.
 
     These are the ``k`` users most similar to the pair's user among those who rated its movie. ``deviation`` is
     the neighbour's rating of the movie minus the mean of all their ratings.
     """
-    raters = train.selectExpr("user_id AS neighbor_id", "movie_id", "rating")
-    candidates = common_members(pairs.select(*PAIR), weights, "user_id", raters, "movie_id", "neighbor_id")
-    nearest = top_k(candidates, PAIR, _most_similar_first(), k).join(mean_ratings(raters, "neighbor_id"), "neighbor_id")
-    return nearest.selectExpr(*PAIR, "rank", "neighbor_id", "weight", "rating - mean_rating AS deviation")
+    raters = train.selectExpr("movie_id AS set_id", "user_id AS neighbor_id", "rating")
+    nearest = nearest_members(train, pairs.selectExpr("user_id", "movie_id AS set_id"), raters, k, crowd)
+    deviation = "rating - neighbor_mean AS deviation"
+    return nearest.selectExpr("user_id", "set_id AS movie_id", "rank", "neighbor_id", "weight", deviation)
 
 
 def predict_from_neighbors(
@@ -68,7 +64,7 @@ def predict_from_neighbors(
         raise ValueError(f"denominators must be among {DENOMINATORS}, got {list(denominators)}")
     each_k = F.explode(F.lit(list(ks)))
     sums = (
-        nearest_raters(holdout.train, neighbor_weights(holdout.train, holdout.test), holdout.test, max(ks))
+        nearest_raters(holdout.train, holdout.test, max(ks))
         .withColumn("k", each_k)
         .where("rank <= k")
         .groupBy(*PAIR, "k")
@@ -113,7 +109,7 @@ def recommend_from_neighbors(
     The score is the user's mean plus the weighted mean deviation of the neighbours who rated the movie. Scores are
     compared at six decimals; ties go to the lower movie id.
     """
-    weights = neighbor_weights(ratings).withColumn("weight", nine_decimals(F.col("weight"))).where("weight > 0")
+    nearest = nearest_users(ratings, n_neighbors).withColumn("weight", nine_decimals(F.col("weight")))
     in_thousandths = F.bool_and(F.expr("rating = rint(rating * 1000) / 1000")).alias("coarse")
     users = materialize(
         ratings.groupBy("user_id").agg(F.count("*").alias("n_own"), F.avg("rating").alias("user_mean"), in_thousandths)
@@ -121,9 +117,9 @@ def recommend_from_neighbors(
     circle = Window.partitionBy("user_id")
     is_longest = F.row_number().over(circle.orderBy(F.desc("n_movies"), "neighbor_id")) == 1
     neighbors, found = measure(
-        top_k(weights, ["user_id"], _most_similar_first(), n_neighbors)
+        nearest.where("weight > 0")
         .drop("rank")
-        .join(users.toDF("neighbor_id", "n_movies", "neighbor_mean", "coarse"), "neighbor_id")
+        .join(users.drop("user_mean").toDF("neighbor_id", "n_movies", "coarse"), "neighbor_id")
         .join(users.drop("coarse"), "user_id")
         .withColumn("n_wanted", k + F.col("n_own") + F.sum("n_movies").over(circle) - F.col("n_movies"))
         .withColumn("is_long", is_longest & F.col("coarse") & (F.col("n_movies") > long_history)),
@@ -153,7 +149,3 @@ def _votes_of_long_histories(neighbors: DataFrame, histories: DataFrame, other_v
     voted = other_votes.select(*PAIR).distinct()
     shared = voted.join(neighbors, "user_id").join(histories, ["neighbor_id", "movie_id"])
     return leading.unionByName(shared).distinct()
-
-
-def _most_similar_first() -> list[Column | str]:
-    return [nine_decimals(F.col("weight")).desc(), "neighbor_id"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ MOMENTS = {
     "sum_bb": lambda a, b: b * b,
     "sum_ab": lambda a, b: a * b,
 }
+SUMS = {"n_common": lambda a, b: F.lit(1), **MOMENTS}
 
 
 def pearson_weights(ratings: DataFrame, of: str = "user", min_common: int = 2, crowd: int = CROWD) -> DataFrame:
@@ -37,11 +39,20 @@ def pearson_weights(ratings: DataFrame, of: str = "user", min_common: int = 2, c
     return sums.select("owner_a", "owner_b", "n_common", correlation()).toDF(f"{of}_a", f"{of}_b", "n_common", "weight")
 
 
-def correlation() -> Column:
-    """The Pearson correlation from ``n_common`` and the sums of ``MOMENTS``, or null if either side is constant."""
-    ratio = _comoment("a", "b") / F.sqrt(_comoment("a", "a") * _comoment("b", "b"))
-    weight = F.when((F.col("n_common") == 2) | (F.abs(ratio) > 1), F.signum(_comoment("a", "b"))).otherwise(ratio)
-    return F.when(_both_vary(), weight)
+def correlation(prefix: str = "") -> Column:
+    """The Pearson correlation from the ``SUMS``, whose names are led by ``prefix``, or null if a side is constant."""
+    together, n_common = _comoment("a", "b", prefix), F.col(f"{prefix}n_common")
+    ratio = together / F.sqrt(_comoment("a", "a", prefix) * _comoment("b", "b", prefix))
+    return F.when(_both_vary(prefix), F.when((n_common == 2) | (F.abs(ratio) > 1), F.signum(together)).otherwise(ratio))
+
+
+def correlations(*sums: np.ndarray) -> np.ndarray:
+    """``correlation`` on arrays of the ``SUMS``, with NaN for null."""
+    n, a, b, aa, bb, ab = sums
+    together, spread_a, spread_b = n * ab - a * b, n * aa - a * a, n * bb - b * b
+    both_vary = (spread_a > n * aa * _NOISE) & (spread_b > n * bb * _NOISE)
+    ratio = together / np.sqrt(np.where(both_vary, spread_a * spread_b, np.nan))
+    return np.where(n == 2, np.sign(ratio), np.clip(ratio, -1, 1))
 
 
 def basket_overlaps(pairs: DataFrame, min_common: int = 2, crowd: int = CROWD) -> DataFrame:
@@ -92,14 +103,14 @@ def jaccard_pairs(
     )
 
 
-def _both_vary() -> Column:
-    varies_a, varies_b = (_comoment(x, x) > F.col("n_common") * F.col(f"sum_{x}{x}") * _NOISE for x in "ab")
-    return varies_a & varies_b
+def _both_vary(prefix: str = "") -> Column:
+    a, b = (_comoment(x, x, prefix) > F.expr(f"{prefix}n_common * {prefix}sum_{x}{x}") * _NOISE for x in "ab")
+    return a & b
 
 
-def _comoment(x: str, y: str) -> Column:
+def _comoment(x: str, y: str, prefix: str) -> Column:
     """``n²`` times the covariance of the two sides, or the variance if they are the same."""
-    return F.expr(f"n_common * sum_{x}{y} - sum_{x} * sum_{y}")
+    return F.expr(f"{prefix}n_common * {prefix}sum_{x}{y} - {prefix}sum_{x} * {prefix}sum_{y}")
 
 
 def _reaches(n_shared: str, sizes: str, threshold: Fraction) -> Column:

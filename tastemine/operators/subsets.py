@@ -21,7 +21,12 @@ def tile_keys(group: str, dimensions: int) -> list[str]:
 
 
 def into_tiles(rows: DataFrame, group: str, member: str, axis: int, blocks: Sequence[Column]) -> DataFrame:
-    """Prepare one side of a many-way join within groups.
+    """Prepare one side of a many-way join within groups. Its copies are never broadcast."""
+    return copy_to_tiles(rows, group, member, axis, blocks).hint("merge")
+
+
+def copy_to_tiles(rows: DataFrame, group: str, member: str, axis: int, blocks: Sequence[Column]) -> DataFrame:
+    """One side's rows with their ``tile_keys``, partitioned by those.
 
     Side ``i`` of a group is hashed into ``blocks[i]`` blocks, and a tile is one choice of block for each side.
     The rows of side ``axis`` are copied to every tile that chose their block, so each combination of rows meets
@@ -31,7 +36,7 @@ def into_tiles(rows: DataFrame, group: str, member: str, axis: int, blocks: Sequ
     for side, (name, count) in enumerate(zip(keys[1:], blocks)):
         block = F.pmod(F.xxhash64(member), count) if side == axis else F.explode(F.sequence(F.lit(0), count - 1))
         rows = rows.withColumn(name, block)
-    return spread(rows, *keys).hint("merge")
+    return spread(rows, *keys)
 
 
 def k_subsets(rows: DataFrame, group: str, member: str, names: Sequence[str], tile_work: int = TILE_WORK) -> DataFrame:

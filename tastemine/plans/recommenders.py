@@ -170,8 +170,7 @@ def neighbors_of_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction came from.
     """
     holdout = _holdout(spark, data_dir)
-    weights = neighbors.neighbor_weights(holdout.train, holdout.test)
-    return _with_published_weight(neighbors.nearest_raters(holdout.train, weights, holdout.test))
+    return _with_published_weight(neighbors.nearest_raters(holdout.train, holdout.test))
 
 
 def neighbor_predictions_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
