@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tastemine.operators.ranking import top_k
-from tastemine.scratch import MARK_SUCCESS, hadoop_path
+from tastemine.scratch import MARK_SUCCESS, hadoop_path, measure, scratch_scope
 
 SNAPSHOT_EVERY = 16
 # Marks a row of a version that stands for the removal of its key.
 _REMOVED = "_removed"
+# Bounds the folders of a snapshot, and the bucket numbers that a lookup collects.
+MAX_BUCKETS = 4096
+# Followed by their number, this names the folders of a snapshot's buckets.
+_BUCKET = "bucket_of_"
 
 
 class KeyedTable:
@@ -23,12 +28,16 @@ class KeyedTable:
     ``SNAPSHOT_EVERY``-th version holds the whole table, which bounds the work of reading; versions before the
     last snapshot are no longer read and may be retired. A version counts once Spark has written its ``_SUCCESS``
     marker, so a run that stops half-way leaves the table as it was. One job at a time may write.
+
+    With ``bucket_rows``, snapshots are written in buckets of about that many rows, by a hash of the first key. A lookup
+    then opens only the buckets of the keys that it wants. Readers find the layout from the names of the folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_rows: int | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.keys = list(keys)
+        self.bucket_rows = bucket_rows
         self._schema: StructType | None = None
 
     def last_version(self) -> int:
@@ -40,15 +49,14 @@ class KeyedTable:
     def read(self, version: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
         """The rows as of ``version``, by default the newest.
 
-        With ``wanted``, only the rows with one of its keys. Each version is narrowed to those before the versions
-        are compared, so that the rest of the table is scanned but never merged.
+        With ``wanted``, which has the first key column and perhaps others, only the rows that match one of its rows.
+        Each version is narrowed to those before the versions are compared, so the rest of the table is never merged.
         """
         version = self.last_version() if version is None else version
         if version < 0:
             raise FileNotFoundError(f"no complete version of the table at {self.path}")
         base = version - version % SNAPSHOT_EVERY
-        self._schema = self._schema or self.spark.read.parquet(self._folder(base)).schema
-        snapshot = self._narrow(self.spark.read.schema(self._schema).parquet(self._folder(base)), wanted)
+        snapshot = self._narrow(self._snapshot(base, wanted), wanted)
         if version == base:
             return snapshot
         folders = [self._folder(number) for number in range(base + 1, version + 1)]
@@ -83,10 +91,51 @@ class KeyedTable:
             rows = rows.withColumn(_REMOVED, F.lit(None).cast("boolean")).unionByName(gone, allowMissingColumns=True)
         if version and version % SNAPSHOT_EVERY == 0:
             rows = self._overlay(self.read(version - 1), rows)
-        rows.write.mode("overwrite").option(MARK_SUCCESS, "true").parquet(self._folder(version))
+        with scratch_scope():
+            buckets = []
+            if self.bucket_rows and version % SNAPSHOT_EVERY == 0:
+                rows, buckets = self._in_buckets(rows)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*buckets)
+            writer.option(MARK_SUCCESS, "true").parquet(self._folder(version))
+
+    def _in_buckets(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows ready for writing, and the column of their bucket unless one is enough."""
+        rows, (n_rows,) = measure(rows)
+        n_buckets = min(math.ceil(n_rows / self.bucket_rows), MAX_BUCKETS)
+        if n_buckets <= 1:
+            return rows, []
+        name = f"{_BUCKET}{n_buckets}"
+        # Unlike repartitioning, rebalancing lets several tasks write the bucket of a hot key.
+        dealt = rows.withColumn(name, self._bucket(n_buckets)).hint("rebalance", name)
+        return dealt.sortWithinPartitions(name, *self.keys), [name]
+
+    def _snapshot(self, version: int, wanted: DataFrame | None) -> DataFrame:
+        """Buckets that are not wanted are not even listed."""
+        path, is_empty = self._folder(version), False
+        if wanted is not None and (some := self._first_match(f"{path}/{_BUCKET}*")):
+            name = some.partition("=")[0]
+            (numbers,) = wanted.agg(F.collect_set(self._bucket(int(name.removeprefix(_BUCKET))))).first()
+            buckets = f"{path}/{name}={{{','.join(map(str, numbers))}}}"
+            is_empty = not self._first_match(buckets)
+            path = f"{path}/{some}" if is_empty else buckets
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        rows = reader.parquet(path, recursiveFileLookup=True)
+        self._schema = rows.schema
+        return rows.limit(0) if is_empty else rows
+
+    def _first_match(self, pattern: str) -> str | None:
+        file_system, location = hadoop_path(self.spark, pattern)
+        return next((found.getPath().getName() for found in file_system.globStatus(location) or ()), None)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        """Keys are hashed as text, so that a lookup finds them whatever the width of its integers."""
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(n_buckets))
 
     def _narrow(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-        return rows if wanted is None else rows.join(wanted, self.keys, "left_semi").select(*rows.columns)
+        if wanted is None:
+            return rows
+        keys = [self.keys[0], *(key for key in self.keys[1:] if key in wanted.columns)]
+        return rows.join(wanted, keys, "left_semi").select(*rows.columns)
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = stored.join(changes, self.keys, "left_anti").select(*stored.columns)

@@ -31,10 +31,10 @@ class OutputFolder:
         """Where the result ``name`` lies."""
         return f"{self.root}/{name}"
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], bucket_rows: int | None = None) -> KeyedTable:
         """The result ``name`` as a table that is upserted into rather than replaced."""
         self._claim(name)
-        return KeyedTable(self.spark, self.path(name), keys)
+        return KeyedTable(self.spark, self.path(name), keys, bucket_rows)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
@@ -65,6 +65,10 @@ class OutputFolder:
         ordered = lines.repartition(1).sortWithinPartitions(*keys) if single_file else lines.orderBy(*keys)
         self._replace(name, ordered.select("value").write.format("text"))
 
+    def write_text_as_sorted(self, name: str, rows: DataFrame, line: Column) -> None:
+        """Write one ``line`` per row without a shuffle, for rows whose partitions are in order already."""
+        self._replace(name, rows.select(line).write.format("text"))
+
     def write_text_per_key(self, name: str, rows: DataFrame, key: str, order: Sequence[str]) -> None:
         """Write the ``line`` column into one subfolder per value of ``key``, each ascending by ``order``."""
         ordered = rows.repartitionByRange(task_count(self.spark), key, *order).sortWithinPartitions(key, *order)

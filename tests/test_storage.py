@@ -12,7 +12,7 @@ from tastemine.session import Background, shared_folder, with_settings
 from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import community_lines, itemset_lines
-from tests.helpers import assert_rows, table, text_lines, write_text
+from tests.helpers import assert_rows, table, text_lines, work_done, write_text
 
 
 def location(stored):
@@ -147,3 +147,27 @@ def test_a_write_that_fails_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     assert_rows(stored.read(), [(0,), (1,)])
     stored.commit(spark.range(1, 3))
     assert_rows(stored.read(), [(0,), (1,), (2,)])
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id div 4 AS a", "id % 4 AS b", "-id AS value")
+    KeyedTable(spark, tmp_path / "table", ["a", "b"], bucket_rows=200).start_with(lambda: rows)
+    stored = KeyedTable(spark, tmp_path / "table", ["a", "b"])
+    with work_done(spark, tmp_path) as work:
+        found = stored.read(wanted=table(spark, [(7,), (7,), (-5,)], "a int")).collect()
+    assert_rows(found, rows.where("a = 7"))
+    assert sum(work.read) < 800 and len(list((tmp_path / "table").glob("version=0/bucket_of_20=*"))) == 20
+    assert_rows(stored.read(), rows)
+    assert_rows(stored.read(wanted=rows.limit(0)), [])
+
+
+def test_buckets_follow_the_size_of_each_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tastemine.sinks.keyed_table.SNAPSHOT_EVERY", 2)
+    stored, wanted = KeyedTable(spark, tmp_path, ["id"], bucket_rows=10), spark.range(3, 50, 20)
+    stored.commit(spark.range(0).selectExpr("id", "'none' AS value"))
+    stored.commit(spark.range(10).selectExpr("id", "'old' AS value"))
+    stored.commit(spark.range(5, 40).selectExpr("id", "'new' AS value"))
+    stored.upsert(spark.range(43, 44).selectExpr("id", "'last' AS value"), 3, replaced=spark.range(23, 24))
+    assert_rows(stored.read(2, wanted), [(3, "old"), (23, "new")])
+    assert_rows(stored.read(wanted=wanted), [(3, "old"), (43, "last")])
+    assert len(list(tmp_path.glob("version=2/bucket_of_4=*"))) == 4
