@@ -11,7 +11,7 @@ from tastemine.operators.itemsets.mining import common_itemsets, frequent_itemse
 from tastemine.operators.itemsets.rules import recommend_by_rules
 from tastemine.scratch import materialize
 from tests import brute_force
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, table, work_done
 
 RNG = random.Random(5)
 BASKETS = [{item for item in (-3, 1, 2, 7, 10, 11, 2**40) if RNG.random() < 0.55} | {100 + n} for n in range(100)]
@@ -64,6 +64,32 @@ def test_a_basket_with_every_item_is_not_expanded(spark):
     assert_rows(sizes, [(1, 3, 60_000), (2, 3, 60_000), (3, 3, 20_000)])
 
 
+def test_many_long_baskets_are_each_held_back_by_their_own_items(spark, caplog):
+    entries = spark.range(30_000).selectExpr("explode(array(-1 - id div 1500, id div 2)) AS basket_id", "id AS item")
+    with caplog.at_level("INFO", "tastemine"):
+        sizes = frequent_itemsets(entries, 2).groupBy("set_size", "support").count()
+    assert_rows(sizes, [(1, 2, 30_000), (2, 2, 15_000)])
+    assert "of 15000 pairs" in caplog.text
+
+
+@pytest.mark.parametrize("bits", [1, 8], ids=["counters skipped", "counters collide"])
+def test_too_few_counters_cost_time_but_no_set(spark, monkeypatch, bits):
+    monkeypatch.setattr("tastemine.operators.itemsets.hashed_pairs.MAX_COUNTER_BITS", bits)
+    for bound in ("_SEGMENT", "_ARRAY_PAIRS", "_SPREAD_PAIRS"):
+        monkeypatch.setattr(f"tastemine.operators.itemsets.hashed_pairs.{bound}", 16)
+    assert_rows(frequent_itemsets(entries_of(spark, BASKETS), 30), expected_rows(BASKETS, 30))
+
+
+def test_rare_pairs_are_neither_shuffled_nor_stored(spark, tmp_path):
+    """The 1,000 baskets hold nearly five million pairs, of which one is frequent."""
+    rng = random.Random(9)
+    baskets = [{*rng.sample(range(5000), 100), *([-1, -2] if n < 12 else [])} for n in range(1000)]
+    entries = entries_of(spark, baskets)
+    with work_done(spark, tmp_path) as work:
+        assert_rows(frequent_itemsets(entries, 12).where("set_size > 1"), [([-2, -1], 2, 12)])
+    assert sum(work.shuffled) + sum(work.stored) < 3 * entries.count()
+
+
 def test_common_itemsets_keep_sets_exactly_at_the_share(spark):
     expected = [(*row, row[2] / 100) for row in expected_rows(BASKETS, 7)]
     assert any(row[2] == 7 for row in expected)
