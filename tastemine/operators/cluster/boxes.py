@@ -18,6 +18,17 @@ from tastemine.scratch import materialize
 
 FAN_OUT = 32
 _CURVE_BITS = 30
+# Halving more axes than this once already gives more cells than there are points.
+_CURVE_AXES = 48
+
+
+def along_curve(points: DataFrame, features: Sequence[str]) -> tuple[DataFrame, int]:
+    """The stored ``points`` with their ``position`` from 1 along the curve, and their number."""
+    features = features[:_CURVE_AXES]
+    n_points, *quartiles = points.agg(
+        F.count("*"), *(F.percentile_approx(name, [0.25, 0.5, 0.75], 200) for name in features)
+    ).first()
+    return with_position(points.withColumn("curve", _z_order(features, quartiles)), ["curve", "id"]), n_points
 
 
 def nearest_candidates(probes: DataFrame, targets: DataFrame, features: Sequence[str], eligible: Column) -> DataFrame:
@@ -25,11 +36,8 @@ def nearest_candidates(probes: DataFrame, targets: DataFrame, features: Sequence
 
     A probe enters a box only if that is no farther than some target that it has already seen.
     """
-    n_targets, *quartiles = targets.agg(
-        F.count("*"), *(F.percentile_approx(name, [0.25, 0.5, 0.75], 200) for name in features)
-    ).first()
+    along, n_targets = along_curve(targets, features)
     renamed = [F.col(name).alias(f"other_{name}") for name in ("id", *features)]
-    along = with_position(targets.withColumn("curve", _z_order(features, quartiles)), ["curve", "id"])
     ends = [F.col(name).alias(f"{end}_{name}") for end in ("low", "high") for name in features]
     levels = [materialize(along.select(F.expr("position - 1 AS box"), F.struct(*renamed).alias("sample"), *ends))]
     while FAN_OUT ** len(levels) < n_targets:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemine.jobs.clustering import hierarchical_clustering
-from tastemine.operators.cluster import centroids, leaves, linkage, naming, proximity
+from tastemine.operators.cluster import centroids, dual_tree, leaves, linkage, naming, proximity
 from tastemine.operators.cluster.silhouettes import silhouettes
 from tastemine.scratch import materialize
 from tastemine.sinks.output import OutputFolder
@@ -66,7 +66,7 @@ def closest_centroid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled = _specimens(spark, data_dir).where("label IS NOT NULL")
     centers = materialize(centroids.centroids(labelled, MEASURES, ["site_id", "label"]))
-    return proximity.closest_pairs(centers, MEASURES, 10).toDF("rank", "cluster_a", "cluster_b", "distance")
+    return dual_tree.closest_pairs(centers, MEASURES, 10).toDF("rank", "cluster_a", "cluster_b", "distance")
 
 
 def nearest_specimen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 
 from tastemine.operators.cluster.centroids import nearest_label
+from tastemine.operators.cluster.dual_tree import closest_pairs
 from tastemine.operators.cluster.leaves import approximate_clusters, learned_leaves
 from tastemine.operators.cluster.linkage import agglomerate, agglomerate_to_each, merge_history
 from tastemine.operators.cluster.naming import name_clusters
-from tastemine.operators.cluster.proximity import closest_pairs, nearest_neighbors
+from tastemine.operators.cluster.proximity import nearest_neighbors
 from tastemine.operators.cluster.silhouettes import silhouettes
 from tastemine.session import shared_folder
 from tests import brute_force
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, executed_plan, table, work_done
 
 XY = ["x", "y"]
 
@@ -136,12 +137,37 @@ def test_a_sole_point_has_no_neighbor(spark):
     assert_rows(nearest_neighbors(point_table(spark, {7: (1, 1)}), XY), [(7, None, None)])
 
 
+def closest_by_brute_force(points, n):
+    ordered = sorted((round(math.dist(points[a], points[b]), 9), a, b) for a, b in combinations(sorted(points), 2))
+    return [(rank, a, b, distance) for rank, (distance, a, b) in enumerate(ordered[:n], 1)]
+
+
 @pytest.mark.parametrize(("n_points", "side"), [(3, 50), (200, 5), (400, 10**5)])
 def test_closest_pairs(spark, n_points, side):
     points = lattice_points(n_points, side)
-    ordered = sorted((round(math.dist(points[a], points[b]), 9), a, b) for a, b in combinations(sorted(points), 2))
-    expected = [(rank, a, b, distance) for rank, (distance, a, b) in enumerate(ordered[:10], 1)]
-    assert_rows(closest_pairs(point_table(spark, points), XY, 10), expected)
+    assert_rows(closest_pairs(point_table(spark, points), XY, 10), closest_by_brute_force(points, 10))
+
+
+@pytest.mark.parametrize(("leaf_points", "n"), [(1, 5), (2, 150)])
+def test_closest_pairs_across_the_leaves_of_a_deep_tree(spark, leaf_points, n):
+    points = {**lattice_points(600, 60), -100: (1e12, -1e12)}
+    assert_rows(closest_pairs(point_table(spark, points), XY, n, leaf_points), closest_by_brute_force(points, n))
+
+
+def test_closest_pairs_in_twelve_dimensions_broadcast_nothing(spark):
+    rng, features = random.Random(12), [f"f{axis}" for axis in range(12)]
+    points = {name: [rng.gauss(0, 1) for _ in features] for name in range(1500)}
+    schema = f"id bigint, {', '.join(f'{name} double' for name in features)}"
+    found = closest_pairs(table(spark, [(name, *point) for name, point in points.items()], schema), features, 10)
+    assert_rows(found, closest_by_brute_force(points, 10))
+    assert "Broadcast" not in executed_plan(found)
+
+
+def test_distant_boxes_are_not_opened(spark, tmp_path):
+    points = point_table(spark, lattice_points(8000, 10**5))
+    with work_done(spark, tmp_path) as work:
+        closest_pairs(points, XY, 10, leaf_points=2).collect()
+    assert sum(work.shuffled) < math.comb(4000, 2) / 10
 
 
 def test_many_labels_are_searched_with_the_same_result(spark):
