@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tastemine.operators.skew import split_by_size
-from tastemine.scratch import materialize
+from tastemine.scratch import materialize, materialize_in_order
 
 Order = Sequence[Column | str]
 # The largest group that is sorted within one task.
@@ -39,6 +39,11 @@ def with_position(
     )
 
 
+def sorted_with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """``with_position`` for a whole table, whose partitions and rows then also come in that order. It sorts once."""
+    return _position_by_slices(rows, order, (), name, materialize_in_order)
+
+
 def running_totals(
     rows: DataFrame, order: Order, columns: Sequence[str], group: Sequence[str] = (), window_rows: int = WINDOW_ROWS
 ) -> DataFrame:
@@ -73,9 +78,11 @@ def _by_window_or_slices(
     return small.withColumns(windowed) if large is None else small.withColumns(windowed).unionByName(by_slices(large))
 
 
-def _position_by_slices(rows: DataFrame, order: Order, group: Sequence[str], name: str) -> DataFrame:
+def _position_by_slices(
+    rows: DataFrame, order: Order, group: Sequence[str], name: str, keep: Callable[..., DataFrame] = materialize
+) -> DataFrame:
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranged = materialize(rows.orderBy(*group, *order).withColumns(marks))
+    ranged = keep(rows.orderBy(*group, *order).withColumns(marks))
     slices = ranged.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     shift = F.sum("_rows").over(_so_far(group, ["_slice"])) - F.col("_last")
     shifted = _join_slices(ranged, slices.select(*group, "_slice", shift.alias("_shift")), group)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemine.jobs import loads
 from tastemine.operators.audit import audit_lines, audit_ratings
+from tastemine.operators.ranking import sorted_with_position
 from tastemine.operators.ratings import current_ratings, valid_ratings
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import comma_line
@@ -112,10 +113,10 @@ def sorted_ratings_export(
     Read in name order, the written parts give the rows by ``row_no``. ``single_file`` writes one part instead.
     """
     ratings = current_ratings(read_table(spark, data_dir, "ratings")).select("movie_id", "rating", "user_id")
-    folder, falling = OutputFolder(spark, output), ratings.withColumn("falling", -F.col("rating"))
-    order, line = ["movie_id", "falling", "user_id"], comma_line(*ratings.columns)
-    folder.write_text("ratings.csv", falling, order, line, single_file=single_file)
-    # The written lines are numbered as they lie, which spares a second sort.
-    written = read_lines(spark, folder.path("ratings.csv"))
-    fields = F.from_csv("line", ratings.schema.toDDL()).alias("fields")
-    return written.select(F.col("line_id").alias("row_no"), fields).select("row_no", "fields.*")
+    numbered = sorted_with_position(ratings, ["movie_id", F.desc("rating"), "user_id"], "row_no")
+    folder, line = OutputFolder(spark, output), comma_line(*ratings.columns)
+    if single_file:
+        folder.write_text("ratings.csv", numbered, ["row_no"], line, single_file=True)
+    else:
+        folder.write_text_as_sorted("ratings.csv", numbered, line)
+    return numbered.select("row_no", *ratings.columns)

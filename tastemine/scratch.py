@@ -46,6 +46,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a checkpoint, which is read back in the same partitions and the same order."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    stored = rows.checkpoint()
+    _remove_later(*hadoop_path(spark, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
+    return stored
+
+
 def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
     """Materialize ``rows`` and, in the same pass, take ``n_rows`` and the given aggregates."""
     observation = Observation()

@@ -5,7 +5,7 @@ import pytest
 from tastemine.operators.summaries import genre_audience
 from tastemine.plans import graphs, ingestion, itemsets, recommenders, summaries, summaries_sql
 from tastemine.plans.common_sql import CURRENT
-from tests.helpers import assert_rows, sql_rows, text_lines
+from tests.helpers import assert_rows, sql_rows, text_lines, work_done
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -16,6 +16,15 @@ def test_the_export_is_written_in_row_order(spark, settings, odd_dir, tmp_path,
     assert (len(list((tmp_path / "ratings.csv").glob("part-*"))) == 1) == single_file
 
 
+def test_one_sort_feeds_the_export_and_its_positions(spark, larger_dir, tmp_path):
+    with work_done(spark, tmp_path) as work:
+        exported = ingestion.sorted_ratings_export(spark, larger_dir, tmp_path / "out")
+        n_rows = len(exported.collect())
+    assert not exported.inputFiles() and sum(work.stored) == n_rows
+    # One shuffle finds the current ratings, and one sorts them.
+    assert sum(work.shuffled) < 2.2 * n_rows
+
+
 @pytest.mark.parametrize("report", [itemsets.itemset_report, graphs.community_report])
 def test_reports_are_written_in_key_order(spark, odd_dir, tmp_path, report):
     rows = sorted(report(spark, odd_dir, tmp_path).collect())
