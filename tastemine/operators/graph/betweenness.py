@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.functions.numbers import floor_units, nine_decimals
+from tastemine.operators.graph.biconnected import split_into_blocks
 from tastemine.operators.graph.components import Graph
 from tastemine.operators.graph.edges import EDGE, arcs
 from tastemine.operators.graph.search import TASK_EDGES, Component, parent_arcs, search, search_by_joins
-from tastemine.operators.graph.trees import peel_trees
-from tastemine.operators.ranking import top_k
-from tastemine.operators.skew import matching, per_key
+from tastemine.operators.ranking import top_k, with_position
 from tastemine.scratch import materialize
 
 CREDIT_RULES = ("equal", "paths")
@@ -28,6 +27,9 @@ CREDIT_RULES = ("equal", "paths")
 SCORE_DECIMALS = 5
 SCORE_SLACK = 1e-7
 
+_CREDITS = "src bigint, dst bigint, component bigint, to_src double, to_dst double"
+_AMOUNTS = ["n_vertices", "n_roots"]
+
 
 def edge_credit(
     graph: Graph, credit: str = "equal", roots: DataFrame | None = None, task_edges: int = TASK_EDGES
@@ -39,15 +41,9 @@ def edge_credit(
     if credit not in CREDIT_RULES:
         raise ValueError(f"credit must be one of {CREDIT_RULES}, got {credit!r}")
     by_paths = credit == "paths"
-    parts = search(
-        graph,
-        graph.vertices if roots is None else roots,
-        partial(_credit_in_task, by_paths),
-        partial(_credit_in_large, by_paths),
-        "src bigint, dst bigint, component bigint, to_src double, to_dst double",
-        task_edges,
-    )
-    return _add_credits(parts)
+    in_task, in_large = partial(_credit_in_task, by_paths), partial(_credit_by_blocks, by_paths, task_edges)
+    roots = graph.vertices if roots is None else roots
+    return _add_credits(search(graph, roots, in_task, in_large, _CREDITS, task_edges))
 
 
 def directed_betweenness(credits: DataFrame) -> DataFrame:
@@ -75,10 +71,14 @@ def vertex_betweenness(graph: Graph) -> DataFrame:
     return sums.join(graph.sizes(), "component").select("vertex", "component", "degree", passing.alias("betweenness"))
 
 
+def level_of(credit: str) -> Column:
+    """An edge's score as an exactly comparable integer."""
+    return floor_units(betweenness_of(credit), SCORE_DECIMALS, SCORE_SLACK)
+
+
 def cut_levels(credits: DataFrame, credit: str) -> DataFrame:
-    """``(src, dst, component, level)``, where ``level`` is the edge's score as an exactly comparable integer."""
-    level = floor_units(betweenness_of(credit), SCORE_DECIMALS, SCORE_SLACK)
-    return credits.select(*EDGE, "component", level.alias("level"))
+    """``(src, dst, component, level)`` with the ``level_of`` each edge."""
+    return credits.select(*EDGE, "component", level_of(credit).alias("level"))
 
 
 def score_edges(graph: Graph, credit: str = "equal") -> DataFrame:
@@ -99,9 +99,10 @@ def estimate_betweenness(graph: Graph, max_roots: int, seed: int = 42) -> DataFr
     return edges.select(*EDGE, "n_members", estimate.alias("estimate"))
 
 
-def _credit_in_task(by_paths: bool, component: Component, root_ids: np.ndarray) -> dict[str, np.ndarray]:
-    n_edges = component.n_edges
-    totals = np.zeros(2 * n_edges)
+def arc_credit(by_paths: bool, component: Component, root_ids: np.ndarray) -> np.ndarray:
+    """Within a task, the credit from the given roots towards each edge's ``src`` and, in a second row, its ``dst``."""
+    n_vertices, n_roots = map(component.amounts, _AMOUNTS)
+    totals = np.zeros(2 * component.n_edges)
     for roots in component.chunks(root_ids):
         # Per slot, the sum of its parents' claims: their numbers of paths, or 1 each.
         claimed = np.zeros(component.n_vertices * len(roots))
@@ -111,35 +112,50 @@ def _credit_in_task(by_paths: bool, component: Component, root_ids: np.ndarray)
             with np.errstate(over="raise"):
                 np.add.at(claimed, child, claim)
             levels.append((parent, child, arc, claim / claimed[child]))
-        held = np.ones(len(claimed))
+        held = np.outer(n_vertices, n_roots[roots]).ravel()
         for parent, child, arc, portion in reversed(levels):
             share = held[child] * portion
             np.add.at(held, parent, share)
             np.add.at(totals, arc, share)
-    return {
-        "src": component.src,
-        "dst": component.dst,
-        "component": np.full(n_edges, component.ids[0]),
-        "to_src": totals[:n_edges],
-        "to_dst": totals[n_edges:],
-    }
+    return totals.reshape(2, -1)
+
+
+def _credit_in_task(by_paths: bool, component: Component, root_ids: np.ndarray) -> dict[str, np.ndarray]:
+    to_src, to_dst = arc_credit(by_paths, component, root_ids)
+    name = np.full(component.n_edges, component.ids[0])
+    return {"src": component.src, "dst": component.dst, "component": name, "to_src": to_src, "to_dst": to_dst}
 
 
-def _credit_in_large(by_paths: bool, graph: Graph, roots: DataFrame, n_passes: int) -> DataFrame:
-    """Search only the core that is left without the hanging trees, each of its vertices standing for its whole tree.
+def _credit_by_blocks(by_paths: bool, task_edges: int, graph: Graph, roots: DataFrame, _: int) -> DataFrame:
+    """Search each biconnected block on its own, with each of its vertices standing for all that lies beyond it.
 
-    An edge of a tree is the only way between its two sides, so its credit follows from the counts on each side.
+    Blocks that fit into a task are searched there, and only the others decide the number of passes by joins. A bridge
+    is the only way between its two sides, so its credit follows from the counts on each side.
     """
     counted = graph.vertices.join(roots.selectExpr("vertex", "1D AS n_roots"), "vertex", "left").fillna({"n_roots": 0})
-    core = peel_trees(graph.edges, counted.withColumn("n_vertices", F.lit(1.0)), ["n_vertices", "n_roots"])
-    wholes = per_key(core.vertices, ["component"], F.expr("sum(n_vertices) vertices"), F.expr("sum(n_roots) roots"))
-    inward, outward = "(roots - n_roots) * n_vertices", "n_roots * (vertices - n_vertices)"
-    in_trees = core.hanging.join(wholes, "component").selectExpr(
-        "component", f"stack(2, parent, vertex, {inward}, vertex, parent, {outward}) AS (parent, vertex, credit)"
+    blocks = split_into_blocks(Graph(graph.edges, counted.withColumn("n_vertices", F.lit(1.0))), _AMOUNTS)
+    # A vertex gets a copy in each of its blocks. Numbering them in order keeps the direction of every edge.
+    copies = materialize(with_position(materialize(blocks.members), ["vertex", "block"], name="copy"))
+    edges = blocks.edges
+    for end in EDGE:
+        own = (f"{name} AS {end}_{name}" for name in ("copy", "degree", *_AMOUNTS))
+        edges = edges.join(copies.selectExpr("block", f"vertex AS {end}", *own), ["block", end])
+    carried = [f"{end}_{name}" for end in EDGE for name in _AMOUNTS]
+    renamed = "src_copy AS src", "dst_copy AS dst", "block AS component", "src_degree = 1 AS is_bridge"
+    edges = materialize(edges.selectExpr("struct(src, dst, component) AS edge", *renamed, *carried))
+    vertices = copies.where("degree > 1").selectExpr("copy AS vertex", "block AS component", "degree", *_AMOUNTS)
+
+    def by_joins(large: Graph, their_roots: DataFrame, n_passes: int) -> DataFrame:
+        nothing = edges.selectExpr(*EDGE, "component", "0D AS to_src", "0D AS to_dst").limit(0)
+        one_pass = partial(_credit_by_joins, by_paths, materialize(large.vertices))
+        return search_by_joins(large.edges, their_roots, n_passes, one_pass, nothing, _add_credits)
+
+    apart, in_task = Graph(edges.where("NOT is_bridge"), vertices), partial(_credit_in_task, by_paths)
+    searched = search(apart, vertices.where("n_roots > 0"), in_task, by_joins, _CREDITS, task_edges)
+    bridges = edges.where("is_bridge").selectExpr(
+        "edge.*", "src_n_roots * dst_n_vertices AS to_src", "dst_n_roots * src_n_vertices AS to_dst"
     )
-    core_roots = matching(core.vertices.where("n_roots > 0"), arcs(core.edges), "vertex")
-    by_joins = partial(_credit_by_joins, by_paths, core.vertices)
-    return search_by_joins(core.edges, core_roots, n_passes, by_joins, _by_edge(in_trees), _add_credits)
+    return bridges.union(searched.join(edges.select(*EDGE, "edge"), EDGE).select("edge.*", "to_src", "to_dst"))
 
 
 def _credit_by_joins(by_paths: bool, vertices: DataFrame, arc_table: DataFrame, levels: list[DataFrame]) -> DataFrame:

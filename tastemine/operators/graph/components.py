@@ -51,6 +51,21 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return _label_stored(materialize(edges.select(*EDGE)), task_edges).drop("degree")
 
 
+def lowest_connected(n_vertices: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each vertex, numbered from 0, the lowest that the edges from ``left`` to ``right`` connect it with.
+
+    Each tree is hooked under the lowest root next to it and the trees are flattened, until no edge joins two of them.
+    """
+    root = np.arange(n_vertices)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
+
+
 def _label_stored(edges: DataFrame, task_edges: int) -> DataFrame:
     """``(vertex, component, degree)``.
 
@@ -117,14 +132,6 @@ def _label_batches(task_edges: int, batches: Iterator[pd.DataFrame]) -> Iterator
 
 
 def _label_array(edges: np.ndarray) -> pd.DataFrame:
-    """Hook each tree under the lowest root next to it and flatten the trees, until no edge joins two of them."""
     codes, ids = pd.factorize(edges.ravel(), sort=True)
-    left, right = codes[0::2], codes[1::2]
-    root = np.arange(len(ids))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
+    root = lowest_connected(len(ids), codes[0::2], codes[1::2])
     return pd.DataFrame({"vertex": ids, "component": ids[root], "degree": np.bincount(codes)})

@@ -33,6 +33,12 @@ def distance_profile(graph: Graph, task_edges: int = TASK_EDGES) -> DataFrame:
     return search(graph, graph.vertices, _profile_in_task, in_large, schema, task_edges)
 
 
+def distances(graph: Graph, roots: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """``(root, vertex, depth)`` for every vertex of each root's component, the root included."""
+    schema = "root bigint, vertex bigint, depth int"
+    return search(graph, roots, _depths_in_task, partial(_in_large, _depths_by_joins, schema), schema, task_edges)
+
+
 def _in_large(by_joins: ByJoins, schema: str, graph: Graph, roots: DataFrame, n_passes: int) -> DataFrame:
     return search_by_joins(graph.edges, roots, n_passes, by_joins, roots.sparkSession.createDataFrame([], schema))
 
@@ -58,6 +64,19 @@ def _arcs_by_joins(arc_table: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
+def _depths_in_task(component: Component, root_ids: np.ndarray) -> dict[str, np.ndarray]:
+    ids, parts = component.ids, []
+    for roots in component.chunks(root_ids):
+        depths = component.depths(roots).ravel().astype(np.int32)
+        parts.append((np.tile(ids[roots], len(ids)), np.repeat(ids, len(roots)), depths))
+    return _columns(parts, "root", "vertex", "depth")
+
+
+def _depths_by_joins(_: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    parts = (level.select("root", "vertex", F.lit(depth).alias("depth")) for depth, level in enumerate(levels))
+    return reduce(DataFrame.union, parts)
+
+
 def _profile_in_task(component: Component, root_ids: np.ndarray) -> dict[str, np.ndarray]:
     parts = []
     for roots in component.chunks(root_ids):

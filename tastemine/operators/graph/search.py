@@ -43,8 +43,8 @@ class Component:
     ``i + n_edges`` runs back. A *slot* is a vertex as seen from one root: ``vertex * len(roots) + root number``.
     """
 
-    def __init__(self, src: np.ndarray, dst: np.ndarray):
-        self.src, self.dst = src, dst
+    def __init__(self, src: np.ndarray, dst: np.ndarray, **at_ends: np.ndarray):
+        self.src, self.dst, self._at_ends = src, dst, at_ends
         self.ids, self._tail = np.unique(np.concatenate([src, dst]), return_inverse=True)
         self.n_vertices, self.n_edges = len(self.ids), len(src)
         self._head = np.roll(self._tail, self.n_edges)
@@ -52,6 +52,13 @@ class Component:
         self._degree = np.bincount(self._tail)
         self._end = np.cumsum(self._degree)
 
+    def amounts(self, name: str) -> np.ndarray:
+        """Per vertex, what the edges carry as ``src_<name>`` and ``dst_<name>``, or 1 if they carry no such thing."""
+        amounts = np.ones(self.n_vertices)
+        if f"src_{name}" in self._at_ends:
+            amounts[self._tail] = np.concatenate([self._at_ends[f"{end}_{name}"] for end in EDGE])
+        return amounts
+
     def chunks(self, root_ids: np.ndarray) -> list[np.ndarray]:
         """The roots as vertex numbers, in groups small enough to be searched together."""
         roots = np.searchsorted(self.ids, np.sort(root_ids))
@@ -133,14 +140,15 @@ def _search_in_tasks(graph: Graph, roots: DataFrame, components: DataFrame, in_t
         # Both sides derive from the same tables, and toDF gives each its own columns.
         return placed.toDF(*placed.columns).repartitionById(n_tasks, "task").groupBy("task", "component")
 
-    edge_copies = grouped(graph.edges, "explode(sequence(0, n_batches - 1))", *EDGE)
+    carried = [name for name in graph.edges.columns if name.partition("_")[0] in EDGE]
+    edge_copies = grouped(graph.edges, "explode(sequence(0, n_batches - 1))", *carried)
     root_batches = grouped(roots, "pmod(xxhash64(vertex), n_batches)", "vertex")
     empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def search_batch(edges: pa.Table, batch: pa.Table) -> pa.Table:
         if not len(batch):
             return empty
-        component = Component(edges["src"].to_numpy(), edges["dst"].to_numpy())
+        component = Component(**{name: edges[name].to_numpy() for name in carried})
         return pa.table(in_task(component, batch["vertex"].to_numpy()))
 
     return edge_copies.cogroup(root_batches).applyInArrow(search_batch, schema)
