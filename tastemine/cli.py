@@ -21,6 +21,7 @@ JOBS = (
     clustering.hierarchical_clustering,
     communities.edge_betweenness,
     communities.community_detection,
+    communities.divisive_communities,
     loads.load_ratings,
     loads.load_users,
     loads.load_movies,

@@ -10,6 +10,7 @@ from tastemine.operators.graph.communities import (
     PRUNE_ABOVE,
     cut_at_best_modularity,
     cut_until_modularity_falls,
+    divide_until_modularity_falls,
     rescored_levels,
 )
 from tastemine.operators.graph.components import Graph
@@ -31,7 +32,7 @@ def edge_betweenness(
     Returns ``(src, dst, betweenness, line)``.
     """
     folder = OutputFolder(spark, output)
-    _, credits = _read_graph(folder, ratings, credit)
+    credits = materialize(edge_credit(_read_graph(folder, ratings, credit), credit))
     return _write_betweenness(folder, credits, single_file)
 
 
@@ -60,7 +61,8 @@ def community_detection(
         raise ValueError(f"stop must be one of {STOP_RULES}, got {stop!r}")
     folder = OutputFolder(spark, communities_output)
     betweenness_folder = OutputFolder(spark, betweenness_output or folder.root)
-    graph, credits = _read_graph(folder, ratings, credit)
+    graph = _read_graph(folder, ratings, credit)
+    credits = materialize(edge_credit(graph, credit))
     with Background(spark) as background:
         background.start(lambda: _write_betweenness(betweenness_folder, credits, single_file))
         scored = rescored_levels(graph, rescore, credit) if rescore else cut_levels(credits, credit)
@@ -75,13 +77,34 @@ def community_detection(
     return members
 
 
-def _read_graph(folder: OutputFolder, ratings: str, credit: str) -> tuple[Graph, DataFrame]:
-    """The co-rating graph of a rating file, and the credit along its edges."""
+def divisive_communities(
+    spark: SparkSession,
+    ratings: str,
+    output: str | None = None,
+    credit: str = "paths",
+    keep_fall: bool = False,
+    single_file: bool = False,
+    line_entries: int = LINE_ENTRIES,
+) -> DataFrame:
+    """Divide each connected group, with fresh betweenness after every cut, until its modularity falls.
+
+    The cut that lowers it is undone unless ``keep_fall`` is set. Each community is written like ``[1,2,3]``. Returns
+    ``(user_id, component_id, community_id, n_cuts)``.
+    """
+    folder = OutputFolder(spark, output)
+    divided = divide_until_modularity_falls(_read_graph(folder, ratings, credit), credit, undo_fall=not keep_fall)
+    members = folder.write_table("communities", divided.toDF("user_id", "component_id", "community_id", "n_cuts"))
+    lines = community_lines(members.select("user_id", "community_id"), line_entries)
+    folder.write_text("communities.txt", lines, ["community_id"], single_file=single_file)
+    return members
+
+
+def _read_graph(folder: OutputFolder, ratings: str, credit: str) -> Graph:
+    """The co-rating graph of a rating file. An unknown rule of credit is refused before any work is done."""
     if credit not in CREDIT_RULES:
         raise ValueError(f"credit must be one of {CREDIT_RULES}, got {credit!r}")
     with job_inputs(folder) as inputs:
-        graph = Graph.of(co_rating_edges(inputs.records("ratings", ratings, RATINGS_CSV)))
-    return graph, materialize(edge_credit(graph, credit))
+        return Graph.of(co_rating_edges(inputs.records("ratings", ratings, RATINGS_CSV)))
 
 
 def _write_betweenness(folder: OutputFolder, credits: DataFrame, single_file: bool) -> DataFrame:

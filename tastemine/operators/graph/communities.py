@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tastemine.operators.graph.betweenness import SCORE_DECIMALS, score_edges
 from tastemine.operators.graph.components import Graph, connected_components
+from tastemine.operators.graph.divisive import TASK_VISITS, Cutting, divide
 from tastemine.operators.graph.edges import EDGE, arcs, at_both_ends, degrees
 from tastemine.operators.graph.growth import TASK_ROWS, sweep
 from tastemine.operators.ranking import running_totals, with_position
 from tastemine.operators.skew import per_key
-from tastemine.scratch import fold, materialize, measure
+from tastemine.scratch import materialize, measure
 from tastemine.session import concurrently
 
 # The default score above which edges are cut at once, before modularity is consulted.
@@ -134,17 +135,23 @@ def rescored_levels(graph: Graph, n_cuts: int, credit: str = "paths") -> DataFra
     return materialize(graph.edges.join(levels.union(score_edges(left, credit).select(*levels.columns)), EDGE))
 
 
-def _cut_repeatedly(graph: Graph, n_cuts: int, credit: str) -> tuple[DataFrame, Graph]:
-    """The removed edges as ``(src, dst, cut)``, and the graph that is left. Only one table outlives each cut."""
-    if n_cuts < 1:
-        raise ValueError(f"n_cuts must be at least 1, got {n_cuts}")
+def divide_until_modularity_falls(
+    graph: Graph, credit: str = "paths", undo_fall: bool = True, task_visits: int = TASK_VISITS
+) -> DataFrame:
+    """``(vertex, component, community, n_cuts)`` by the textbook loop, which each component leaves on its own.
 
-    def cut_once(fates: DataFrame, cut: int) -> DataFrame:
-        left = graph if cut == 1 else Graph.of(fates.where("cut IS NULL"))
-        marked = _mark_highest(score_edges(left, credit))
-        return fates.where("cut IS NOT NULL").union(marked.select(*EDGE, F.when(F.col("is_highest"), cut)))
+    It cuts the component's top edges and updates betweenness, up to the first cut that lowers the textbook modularity
+    of the component's uncut edges. That cut is taken back unless ``undo_fall`` is off. ``n_cuts`` counts those kept.
+    """
+    fates = divide(graph, Cutting(credit, undo_fall=undo_fall), task_visits)
+    n_cuts = per_key(fates, ["component"], F.coalesce(F.max("cut"), F.lit(0)).alias("n_cuts"))
+    members = _communities(fates.where("cut IS NULL"), graph.vertices).join(n_cuts, "component")
+    return members.select("vertex", "component", "community", "n_cuts")
 
-    fates = fold(cut_once, range(1, n_cuts + 1), graph.edges.select(*EDGE, F.lit(None).cast("int").alias("cut")))
+
+def _cut_repeatedly(graph: Graph, n_cuts: int, credit: str) -> tuple[DataFrame, Graph]:
+    """The removed edges as ``(src, dst, cut)``, and the graph that is left."""
+    fates = divide(graph, Cutting(credit, n_cuts, in_every_part=True, until_fall=False)).drop("component")
     return fates.where("cut IS NOT NULL"), Graph.of(fates.where("cut IS NULL"))
 
 

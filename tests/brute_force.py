@@ -171,3 +171,29 @@ def highest_edges(level):
     for (src, _), value in level.items():
         top[component[src]] = max(top[component[src]], value)
     return [edge for edge in level if level[edge] == top[component[edge[0]]]]
+
+
+def divide(edges, by_paths=True, undo_fall=True):
+    """``{edge: number of its cut, or None}`` when each component is cut and rescored until its modularity falls."""
+    component, fate = components(edges), dict.fromkeys(edges)
+    for name in set(component.values()):
+        left = own = [edge for edge in edges if component[edge[0]] == name]
+        previous = quality = number = 0
+        while quality >= previous:
+            level, number = levels(left, by_paths), number + 1
+            top = max(level.values())
+            left = [edge for edge in left if level[edge] < top]
+            previous, quality = quality, textbook_modularity(own, components(left, adjacency(own)))
+            if quality >= previous or not undo_fall:
+                fate.update({edge: number for edge in level if level[edge] == top})
+    return fate
+
+
+def dense_core(pairs, min_movies, min_raters):
+    """``(user, movie, n_movies, n_raters)``."""
+    while True:
+        n_movies, n_raters = (Counter(pair[side] for pair in pairs) for side in (0, 1))
+        kept = [pair for pair in pairs if n_movies[pair[0]] >= min_movies and n_raters[pair[1]] >= min_raters]
+        if len(kept) == len(pairs):
+            return [(user, movie, n_movies[user], n_raters[movie]) for user, movie in kept]
+        pairs = kept

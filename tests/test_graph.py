@@ -92,7 +92,7 @@ def test_roots_of_a_large_component_are_searched_in_several_passes(spark, monkey
 
 
 @pytest.mark.parametrize("credit", betweenness.CREDIT_RULES)
-def test_hanging_trees_are_peeled_off_without_changing_any_credit(spark, credit):
+def test_hanging_trees_are_split_off_without_changing_any_credit(spark, credit):
     edges = [*LADDER, (0, 10), (0, 11), (11, 12), (6, 13), (20, 21), (21, 22), (22, 23), (30, 31)]
     graph, flow = Graph.of(edge_table(spark, edges)), brute_force.directed_credit(edges, credit == "paths")
     found = betweenness.edge_credit(graph, credit, task_edges=0).drop("component")

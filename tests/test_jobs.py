@@ -105,6 +105,11 @@ def test_the_best_modularity_leaves_a_triangle_whole(run, rescore):
     assert text_lines(out / "communities.txt") == ["[1,2,3]"]
 
 
+@pytest.mark.parametrize(("option", "lines"), [("", ["[1,2,3]"]), ("--keep-fall", ["[1]", "[2]", "[3]"])])
+def test_dividing_a_triangle_stops_at_its_first_cut(run, option, lines):
+    assert text_lines(run(f"divisive-communities ratings.csv out {option}") / "communities.txt") == lines
+
+
 def test_loading_twice_adds_no_row_twice(spark, run):
     run("load-holdout-files ratings.csv pairs.csv out")
     out = run("load-holdout-files ratings.csv pairs.csv out")
