@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastemine.jobs.communities import community_detection, edge_betweenness
-from tastemine.operators.graph import betweenness, communities, paths, triangles
+from tastemine.jobs.communities import community_detection, divisive_communities, edge_betweenness
+from tastemine.operators.graph import betweenness, biconnected, communities, paths, triangles
 from tastemine.operators.graph.components import Graph
+from tastemine.operators.graph.cores import dense_core
 from tastemine.operators.graph.edges import EDGE, adjacency_lists, co_rating_edges
 from tastemine.operators.graph.modularity import modularity
-from tastemine.operators.ratings import valid_ratings
+from tastemine.operators.graph.spanning import user_groups
+from tastemine.operators.ratings import current_ratings, valid_ratings
+from tastemine.operators.skew import per_key
 from tastemine.operators.summaries import group_profiles
 from tastemine.sinks.output import OutputFolder
 from tastemine.sinks.reports import community_lines
@@ -34,6 +38,15 @@ def community_detection_job(spark: SparkSession, data_dir: str, output: str | No
     return community_detection(spark, table_path(data_dir, "ratings_csv"), output)
 
 
+def divisive_communities_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The communities of the textbook divisive loop, from the raw lines to a report.
+
+    Each connected group loses its top edges, with betweenness updated after every cut, for as long as its modularity
+    does not fall. ``n_cuts`` tells how many cuts that took.
+    """
+    return divisive_communities(spark, table_path(data_dir, "ratings_csv"), output)
+
+
 def co_rating_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the edges, each with its number of shared movies.
 
@@ -60,10 +73,18 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Users without an edge are not in the graph and get no row.
     """
-    graph = _graph(spark, data_dir)
-    return graph.vertices.join(graph.sizes(), "component").selectExpr(
-        "vertex AS user_id", "component AS community_id", "n_members"
-    )
+    members = _members(spark, data_dir)
+    sizes = per_key(members, ["community_id"], F.count("*").alias("n_members"))
+    return members.join(sizes, "community_id").select("user_id", "community_id", "n_members")
+
+
+def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ratings that are left when every user must keep five movies and every movie five raters.
+
+    Those are the ratings from which a recommender can learn something. ``n_movies`` and ``n_raters`` count within them.
+    """
+    ratings = current_ratings(read_table(spark, data_dir, "ratings")).drop("rated_at")
+    return dense_core(ratings, min_movies=5, min_raters=5)
 
 
 def community_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,6 +135,15 @@ def user_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.toDF("user_id", "community_id", "degree", "betweenness")
 
 
+def articulation_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who alone hold their connected group together.
+
+    Without one of them the group would fall into ``n_parts``, and ``n_cut_off`` users would be outside the largest.
+    """
+    points = biconnected.articulation_points(_graph(spark, data_dir))
+    return points.toDF("user_id", "community_id", "n_parts", "n_cut_off")
+
+
 def sampled_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook betweenness estimated from at most 64 roots per connected group.
 
@@ -185,4 +215,4 @@ def _graph(spark: SparkSession, data_dir: str) -> Graph:
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _graph(spark, data_dir).vertices.selectExpr("vertex AS user_id", "component AS community_id")
+    return user_groups(read_table(spark, data_dir, "ratings"))

@@ -1,6 +1,6 @@
 """What the analyses of the graph's shape return, as DuckDB SQL."""
 
-from tastemine.plans.common_sql import MOVIE_GENRES, RATED, VALID
+from tastemine.plans.common_sql import CURRENT, MOVIE_GENRES, RATED, VALID
 
 _EDGES = f"""{RATED},
 edges AS (
@@ -42,6 +42,38 @@ WITH RECURSIVE {_MEMBERS}
 SELECT *, count(*) OVER (PARTITION BY community_id) AS n_members FROM members
 """
 
+ARTICULATION_USERS = f"""
+WITH RECURSIVE {_MEMBERS},
+lowest(absent, user_id, origin) USING KEY (absent, user_id) AS (
+    SELECT user_id, neighbor, neighbor FROM arcs
+    UNION ALL
+    SELECT offer.absent, neighbor, min(offer.origin)
+    FROM lowest offer JOIN arcs USING (user_id)
+    LEFT JOIN recurring.lowest known ON known.absent = offer.absent AND known.user_id = neighbor
+    WHERE neighbor <> offer.absent AND (offer.origin < known.origin) IS NOT FALSE GROUP BY offer.absent, neighbor
+),
+parts AS (SELECT absent AS user_id, count(*) AS n FROM lowest GROUP BY absent, origin)
+SELECT user_id, community_id, count(*) AS n_parts, (sum(n) - max(n))::BIGINT AS n_cut_off
+FROM parts JOIN members USING (user_id) GROUP BY ALL HAVING n_parts > 1
+"""
+
+_COUNTED = """SELECT *, bool_and(least(n_movies, n_raters) >= 5) OVER () AS settled
+    FROM (
+        SELECT user_id, movie_id, rating, count(*) OVER (PARTITION BY user_id) AS n_movies,
+               count(*) OVER (PARTITION BY movie_id) AS n_raters
+        FROM {}
+    )"""
+
+DENSE_RATING_CORE = f"""
+WITH RECURSIVE {CURRENT},
+peeled AS (
+    {_COUNTED.format("latest")}
+    UNION ALL
+    {_COUNTED.format("(FROM peeled WHERE NOT settled AND least(n_movies, n_raters) >= 5)")}
+)
+SELECT * EXCLUDE (settled) FROM peeled WHERE settled
+"""
+
 COMMUNITY_REPORT = f"""
 WITH RECURSIVE {_MEMBERS}
 SELECT community_id, count(*) AS n_members, '[' || string_agg(user_id, ',' ORDER BY user_id) || ']' AS line

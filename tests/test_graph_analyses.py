@@ -40,6 +40,16 @@ def test_community_detection_job(spark, data_dir, raw_edges, tmp_path):
     assert len(text_lines(tmp_path / "betweenness.txt")) == 2 * len(raw_edges)
 
 
+def test_divisive_communities_job(spark, data_dir, raw_edges, tmp_path):
+    fate, component = brute_force.divide(raw_edges), brute_force.components(raw_edges)
+    community, n_cuts = brute_force.components([edge for edge in fate if not fate[edge]], component), Counter()
+    for (src, _), cut in fate.items():
+        n_cuts[component[src]] = max(n_cuts[component[src]], cut or 0)
+    expected = [(user, component[user], community[user], n_cuts[component[user]]) for user in component]
+    assert_rows(graphs.divisive_communities_job(spark, data_dir, tmp_path), expected)
+    assert len(text_lines(tmp_path / "communities.txt")) == len(set(community.values()))
+
+
 def test_shortest_path_dag(spark, data_dir, edges):
     assert_rows(graphs.shortest_path_dag(spark, data_dir), brute_force.paths_from_hubs(edges))
 
