@@ -7,27 +7,34 @@ the order of deliveries matters, ``updates`` holds all of them so far, and a ``L
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.functions.numbers import nine_decimals
 from tastemine.operators.graph.edges import EDGE, MIN_COMMON_MOVIES, co_rating_edges
-from tastemine.operators.ratings import PAIR, current_ratings, has_valid_rating, rated_pairs
-from tastemine.operators.similarity import pearson_weights
-from tastemine.operators.skew import matching
+from tastemine.operators.graph.history import group_changes, node_links, regrouped_users
+from tastemine.operators.graph.spanning import dated_spanning_edges, user_groups
+from tastemine.operators.pair_sums import USERS, Stored, pair_steps, pair_sums, weight_of
+from tastemine.operators.ratings import PAIR, current_ratings, has_valid_rating, rated_pairs, valid_ratings
+from tastemine.operators.skew import matching, per_key
 from tastemine.operators.updates import (
     BASE_DELIVERY,
     changed_ratings,
     edges_of_users,
+    entries_around,
     means_after_deliveries,
     rating_steps,
-    weight_changes,
 )
 from tastemine.scratch import materialize
 from tastemine.session import concurrently
+from tastemine.sinks.keyed_table import KeyedTable
 from tastemine.sinks.ledger import Ledger
 from tastemine.sinks.output import OutputFolder
 
+# About the rows in one bucket of the tables that are looked up by user or by movie.
+BUCKET_ROWS = 1_000_000
+
 
 def merge_deliveries(ratings: DataFrame, updates: DataFrame, output: str | None = None) -> DataFrame:
     """Upsert ``updates`` into ``current_ratings`` and return it: ``(user_id, movie_id, rating, rated_at, outcome)``.
@@ -87,12 +94,7 @@ def extend_graph(
         lambda: entries.start_with(lambda: rated_pairs(ratings).withColumn("since", F.lit(BASE_DELIVERY))),
         lambda: graph.start_with(lambda: _base_edges(ratings, min_common)),
     )
-    sent = updates.where(ledger.to_redo()).groupBy(*PAIR).agg(F.min("delivery").cast("bigint").alias("since"))
-    known = entries.read(ledger.version, wanted=sent).where(~ledger.to_redo("since"))
-    gained = materialize(sent.join(known, PAIR, "left_anti"))
-    undone = entries.read(ledger.version).where(ledger.to_redo("since"))
-    entries.upsert(gained, ledger.version + 1, replaced=undone)
-
+    gained, undone = _note_entries(entries, ledger, updates)
     edges = materialize(edges_of_users(entries.read(), gained.unionByName(undone), min_common))
     stored = graph.read(ledger.version)
     in_doubt = matching(stored, undone.selectExpr("user_id AS src"), "src").unionByName(
@@ -103,37 +105,129 @@ def extend_graph(
     return graph.read().where("delivery IS NOT NULL").select(*EDGE, "delivery", "n_common")
 
 
-def refresh_weights(ratings: DataFrame, updates: DataFrame, output: str | None = None) -> DataFrame:
-    """Bring ``user_weights`` up to date and return ``(delivery, user_a, user_b, old_weight, new_weight)``.
+def trace_groups(
+    ratings: DataFrame, updates: DataFrame, output: str | None = None, min_common: int = MIN_COMMON_MOVIES
+) -> DataFrame:
+    """Bring ``user_groups`` up to date, and return ``community_history``: the groups that each delivery has made.
 
-    Those changes are stored as ``user_weight_changes``. When deliveries are redone, they also tell what to take back.
+    Rows are ``(delivery, community_id, change, previous_ids, n_members, n_joined)``. The graph itself is never stored,
+    only the groups of the base ratings and the links that deliveries have added between them.
     """
-    spark, users = ratings.sparkSession, ["user_a", "user_b"]
+    spark = ratings.sparkSession
     folder = OutputFolder(spark, output)
-    base, weights = folder.keyed_table("base_ratings", PAIR), folder.keyed_table("user_weights", users)
-    changes = folder.keyed_table("user_weight_changes", ["delivery", *users])
-    base.start_with(lambda: current_ratings(ratings))
+    entries, groups = folder.keyed_table("group_entries", PAIR), folder.keyed_table("user_groups", ["user_id"])
+    base, links = folder.keyed_table("base_groups", ["user_id"]), folder.keyed_table("group_links", EDGE)
+    history = folder.keyed_table("community_history", ["delivery", "community_id"])
+    ledger, *_ = concurrently(
+        spark,
+        lambda: Ledger(folder, "user_groups_ledger", updates),
+        lambda: entries.start_with(lambda: rated_pairs(ratings).withColumn("since", F.lit(BASE_DELIVERY))),
+        lambda: base.start_with(lambda: user_groups(ratings, min_common)),
+    )
+    gained, _ = _note_entries(entries, ledger, updates)
+    edges = dated_spanning_edges(entries_around(entries.read(), gained), min_common).where(ledger.to_redo("since"))
+    found = materialize(node_links(edges.selectExpr(*EDGE, "int(since) AS delivery"), base.read()))
+    concurrently(spark, lambda: links.start_with(lambda: found.limit(0)), lambda: groups.start_with(base.read))
+
+    stored = links.read(ledger.version)
+    fresh, withdrawn = found.join(stored.where(~ledger.to_redo()), EDGE, "left_anti"), stored.where(ledger.to_redo())
+    links.upsert(fresh, ledger.version + 1, replaced=withdrawn)
+    current, sizes = materialize(links.read()), per_key(base.read(), ["community_id"], F.count("*").alias("n_members"))
+    changes, moved = concurrently(
+        spark,
+        lambda: group_changes(current, sizes, found),
+        lambda: materialize(regrouped_users(current, withdrawn, base.read(), partial(groups.read, ledger.version))),
+    )
+    history.start_with(lambda: changes.limit(0))
+    outdated = history.read(ledger.version).where(ledger.to_redo())
+    concurrently(
+        spark,
+        lambda: history.upsert(changes, ledger.version + 1, replaced=outdated),
+        lambda: groups.upsert(moved.where("community_id IS NOT NULL"), ledger.version + 1, replaced=moved),
+    )
+    ledger.commit()
+    return history.read()
 
-    ledger = Ledger(folder, "user_weights_ledger", updates)
-    before = materialize(current_ratings(base.read().unionByName(updates.where(~ledger.to_redo()).drop("delivery"))))
+
+def refresh_weights(
+    ratings: DataFrame, updates: DataFrame, output: str | None = None, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """Bring ``user_weights`` up to date and return ``(delivery, user_a, user_b, old_weight, new_weight)``.
+
+    The first run stores the base ratings by user and by movie, and the sums behind every weight, all in buckets. Later
+    runs look up only the users, movies and pairs that their deliveries touch. Every change of sums is kept in
+    ``user_pair_steps``, which tells what to take back when deliveries are redone.
+    """
+    spark = ratings.sparkSession
+    folder = OutputFolder(spark, output)
+    by_user, by_movie, sizes, sums = (
+        folder.keyed_table(name, keys, bucket_rows)
+        for name, keys in [
+            ("base_ratings", PAIR),
+            ("base_raters", PAIR[::-1]),
+            ("base_movie_sizes", ["movie_id"]),
+            ("user_pair_sums", USERS),
+        ]
+    )
+    weights = folder.keyed_table("user_weights", USERS)
+    steps = folder.keyed_table("user_pair_steps", ["delivery", *USERS])
+    by_user.start_with(lambda: current_ratings(ratings))
+    ledger, *_ = concurrently(
+        spark,
+        lambda: Ledger(folder, "user_weights_ledger", updates),
+        lambda: by_movie.start_with(lambda: by_user.read().select(*PAIR)),
+        lambda: sizes.start_with(lambda: by_user.read().groupBy("movie_id").agg(F.count("*").alias("n_raters"))),
+        lambda: sums.start_with(lambda: pair_sums(by_user.read())),
+    )
+    steps.start_with(lambda: sums.read(0).selectExpr("0 delivery", *USERS, "sums old_sums", "sums new_sums").limit(0))
+    undone = steps.read(ledger.version).where(ledger.to_redo())
+    restored = undone.groupBy(*USERS).agg(F.min_by("old_sums", "delivery").alias("sums"))
+    applied = valid_ratings(updates).where(~ledger.to_redo())
+
+    def lookup(table: KeyedTable, delivered: DataFrame, wanted: DataFrame) -> DataFrame:
+        found = table.read(wanted=wanted)
+        return found.union(delivered.join(wanted, table.keys[0], "left_semi").select(*found.columns))
+
+    def sums_before(wanted: DataFrame) -> DataFrame:
+        untouched = sums.read(ledger.version, wanted).join(restored, USERS, "left_anti")
+        return untouched.union(restored.where("sums IS NOT NULL").join(wanted, USERS, "left_semi"))
+
+    stored = Stored(
+        events=partial(lookup, by_user, applied),
+        raters=partial(lookup, by_movie, applied),
+        sizes=partial(lookup, sizes, applied.withColumn("n_raters", F.lit(1))),
+        sums=sums_before,
+    )
     fresh, _ = concurrently(
         spark,
-        lambda: materialize(weight_changes(before, rating_steps(before, updates.where(ledger.to_redo())))),
-        lambda: weights.start_with(lambda: _base_weights(base.read())),
+        lambda: materialize(pair_steps(stored, updates.where(ledger.to_redo()))),
+        lambda: weights.start_with(lambda: _weights(sums.read(0))),
+    )
+    reached = fresh.groupBy(*USERS).agg(F.max_by("new_sums", "delivery").alias("sums"))
+    final = materialize(restored.join(reached, USERS, "left_anti").union(reached))
+    concurrently(
+        spark,
+        lambda: steps.upsert(fresh, ledger.version + 1, replaced=undone),
+        lambda: sums.upsert(final.where("sums IS NOT NULL"), ledger.version + 1, replaced=final.where("sums IS NULL")),
+        lambda: weights.upsert(_weights(final), ledger.version + 1, replaced=final.where(weight_of("sums").isNull())),
     )
-    changes.start_with(lambda: fresh.limit(0))
-    undone = changes.read(ledger.version).where(ledger.to_redo())
-    restored = undone.groupBy(*users).agg(F.min_by("old_weight", "delivery").alias("weight"))
-    reached = fresh.groupBy(*users).agg(F.max_by("new_weight", "delivery").alias("weight"))
-    final = materialize(restored.join(reached, users, "left_anti").union(reached))
-    changes.upsert(fresh, ledger.version + 1, replaced=undone)
-    weights.upsert(final.where("weight IS NOT NULL"), ledger.version + 1, replaced=final.where("weight IS NULL"))
     ledger.commit()
-    return changes.read()
+    old, new = weight_of("old_sums").alias("old_weight"), weight_of("new_sums").alias("new_weight")
+    return steps.read().select("delivery", *USERS, old, new).where("old_weight IS DISTINCT FROM new_weight")
+
+
+def _note_entries(entries: KeyedTable, ledger: Ledger, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store who has rated what since when. Returns the entries that this adds, and those that it takes back."""
+    sent = updates.where(ledger.to_redo()).groupBy(*PAIR).agg(F.min("delivery").cast("bigint").alias("since"))
+    known = entries.read(ledger.version, wanted=sent).where(~ledger.to_redo("since"))
+    gained = materialize(sent.join(known, PAIR, "left_anti"))
+    undone = entries.read(ledger.version).where(ledger.to_redo("since"))
+    entries.upsert(gained, ledger.version + 1, replaced=undone)
+    return gained, undone
 
 
-def _base_weights(ratings: DataFrame) -> DataFrame:
-    return pearson_weights(ratings).select("user_a", "user_b", nine_decimals(F.col("weight")).alias("weight"))
+def _weights(sums: DataFrame) -> DataFrame:
+    return sums.select(*USERS, weight_of("sums").alias("weight")).where("weight IS NOT NULL")
 
 
 def _base_means(ratings: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
-"""What deliveries of rating events change in stored ratings, movie means, user weights and the co-rating graph."""
+"""What deliveries of rating events change in stored ratings, movie means and the co-rating graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemine.functions.numbers import nine_decimals
-from tastemine.operators.overlap import Measure, mark_wanted, shared_entries
+from tastemine.operators.overlap import mark_wanted, shared_entries
 from tastemine.operators.ranking import top_k
 from tastemine.operators.ratings import PAIR, current_ratings, recency
-from tastemine.operators.similarity import MOMENTS, correlation
 from tastemine.operators.skew import matching
 from tastemine.scratch import materialize
 
@@ -70,7 +68,7 @@ def edges_of_users(entries: DataFrame, users: DataFrame, min_common: int) -> Dat
     ``delivery`` is the first at which the two share ``min_common`` movies, or null if they do in the base ratings.
     """
     shared_since = (
-        shared_entries(_around(entries, users, F.col("since")), min_common)
+        shared_entries(entries_around(entries, users), min_common)
         .selectExpr("owner_a AS src", "owner_b AS dst", "greatest(value_a, value_b) AS since")
         .groupBy("src", "dst", "since")
         .count()
@@ -85,48 +83,7 @@ def edges_of_users(entries: DataFrame, users: DataFrame, min_common: int) -> Dat
     )
 
 
-def weight_changes(stored: DataFrame, steps: DataFrame) -> DataFrame:
-    """``(delivery, user_a, user_b, old_weight, new_weight)`` wherever ``steps`` change two users' Pearson weight.
-
-    Only users with a changed rating are paired, and once for all deliveries: each shared movie brings both users'
-    ratings over time, and says what each delivery adds to the pair's sums. Running totals then give every weight.
-    """
-    changed = materialize(steps.where("rating IS DISTINCT FROM previous").select(*PAIR, "delivery", "rating"))
-    events = stored.select(*PAIR, F.lit(BASE_DELIVERY).alias("delivery"), "rating").union(changed)
-    histories = events.groupBy(*PAIR).agg(F.sort_array(F.collect_list(F.struct("delivery", "rating"))).alias("history"))
-    moments = shared_entries(_around(histories, changed, F.col("history"), events), 2).withColumn(
-        "delivery", F.explode(F.array_union("value_a.delivery", "value_b.delivery"))
-    )
-
-    def ratings(comparison: str) -> list[Column]:
-        latest = "try_element_at(filter(value_{}, step -> step.delivery {} delivery), -1).rating"
-        return [F.expr(latest.format(side, comparison)) for side in "ab"]
-
-    terms = {"n_common": lambda a, b: F.lit(1), **MOMENTS}
-    new_a, new_b, old_a, old_b = map(F.col, names := ["new_a", "new_b", "old_a", "old_b"])
-    gains = [
-        F.sum(_if_both_rated(term, new_a, new_b) - _if_both_rated(term, old_a, old_b)).alias(name)
-        for name, term in terms.items()
-    ]
-    so_far = Window.partitionBy("owner_a", "owner_b").orderBy("delivery")
-    return (
-        moments.withColumns(dict(zip(names, ratings("<=") + ratings("<"))))
-        .groupBy("owner_a", "owner_b", "delivery")
-        .agg(*gains)
-        .select("owner_a", "owner_b", "delivery", *(F.sum(name).over(so_far).alias(name) for name in terms))
-        .withColumn("new_weight", nine_decimals(correlation()))
-        .withColumn("old_weight", F.lag("new_weight").over(so_far))
-        .where((F.col("delivery") > BASE_DELIVERY) & ~F.col("old_weight").eqNullSafe(F.col("new_weight")))
-        .selectExpr("int(delivery) AS delivery", "owner_a AS user_a", "owner_b AS user_b", "old_weight", "new_weight")
-    )
-
-
-def _around(entries: DataFrame, users: DataFrame, value: Column, pairs: DataFrame | None = None) -> DataFrame:
-    """The entries of the movies that ``users`` rated according to ``pairs``, stored for pairing just those users."""
-    their_movies = matching(entries if pairs is None else pairs, users, "user_id")
-    marked = mark_wanted(matching(entries, their_movies, "movie_id"), users, "user_id").withColumn("value", value)
-    return materialize(marked.selectExpr("user_id AS owner", "movie_id AS feature", "value", "wanted"))
-
-
-def _if_both_rated(term: Measure, a: Column, b: Column) -> Column:
-    return F.when(a.isNotNull() & b.isNotNull(), term(a, b)).otherwise(0)
+def entries_around(entries: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``(user_id, movie_id, since)`` entries of the movies of ``users``, stored for pairing just those users."""
+    marked = mark_wanted(matching(entries, matching(entries, users, "user_id"), "movie_id"), users, "user_id")
+    return materialize(marked.selectExpr("user_id AS owner", "movie_id AS feature", "since AS value", "wanted"))

@@ -38,6 +38,15 @@ def incremental_graph_edges(spark: SparkSession, data_dir: str, output: str | No
     return deliveries.extend_graph(*_ratings_and_updates(spark, data_dir), output)
 
 
+def community_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The connected groups of users that each delivery brings about: ``born``, ``grown`` or ``merged``.
+
+    Each user's stored group is kept current with them. ``previous_ids`` lists the earlier groups that a group contains,
+    and ``n_joined`` counts its members who were in none. A group whose members stay the same gets no row.
+    """
+    return deliveries.trace_groups(*_ratings_and_updates(spark, data_dir), output)
+
+
 def refresh_user_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every Pearson weight between two users that a delivery creates, changes or removes.
 

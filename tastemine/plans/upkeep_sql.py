@@ -30,18 +30,42 @@ states AS (
 SELECT delivery, movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM states GROUP BY ALL
 """
 
-INCREMENTAL_GRAPH_EDGES = """
-WITH gains AS (
+_SHARED_SINCE = """gains AS (
     SELECT user_id, movie_id, min(coalesce(delivery::DOUBLE, '-inf'::DOUBLE)) AS since
     FROM (SELECT * FROM ratings UNION ALL BY NAME SELECT * FROM rating_updates) GROUP BY ALL
 ),
 shared AS (
     SELECT a.user_id AS src, b.user_id AS dst, list_sort(list(greatest(a.since, b.since))) AS times
     FROM gains a JOIN gains b ON a.movie_id = b.movie_id AND a.user_id < b.user_id GROUP BY a.user_id, b.user_id
-)
+)"""
+
+INCREMENTAL_GRAPH_EDGES = f"""
+WITH {_SHARED_SINCE}
 SELECT src, dst, times[3]::INT AS delivery, len(times) AS n_common FROM shared WHERE isfinite(times[3])
 """
 
+COMMUNITY_HISTORY_JOB = f"""
+WITH RECURSIVE {_SHARED_SINCE},
+moments AS (SELECT DISTINCT unnest([delivery::BIGINT - 1, delivery]) AS moment FROM rating_updates),
+arcs AS (
+    SELECT moment, unnest([src, dst]) AS user_id, unnest([dst, src]) AS neighbor
+    FROM (FROM shared WHERE len(times) >= 3) JOIN moments ON times[3] <= moment
+),
+reached(moment, user_id, origin) AS (
+    SELECT moment, user_id, user_id FROM arcs GROUP BY moment, user_id HAVING user_id < min(neighbor)
+    UNION
+    SELECT moment, neighbor, origin FROM reached JOIN arcs USING (moment, user_id)
+),
+members AS (SELECT moment, user_id, min(origin) AS id FROM reached GROUP BY ALL)
+SELECT later.moment::INT AS delivery, later.id AS community_id,
+       ['born', 'grown', 'merged'][least(count(DISTINCT earlier.id), 2) + 1] AS change,
+       list_sort(list_distinct(list(earlier.id))) AS previous_ids,
+       count(*) AS n_members, count(*) - count(earlier.id) AS n_joined
+FROM members later LEFT JOIN members earlier ON earlier.moment = later.moment - 1 AND earlier.user_id = later.user_id
+WHERE later.moment IN (SELECT delivery FROM rating_updates)
+GROUP BY later.moment, later.id HAVING n_joined > 0 OR count(DISTINCT earlier.id) > 1
+"""
+
 REFRESH_USER_WEIGHTS = f"""
 WITH {_EVENTS},
 moments AS (SELECT DISTINCT delivery, is_after FROM updates, (VALUES (false), (true)) AS sides(is_after)),

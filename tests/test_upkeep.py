@@ -23,6 +23,7 @@ BY_DELIVERY = {
     "refresh_movie_means": ("movie_means", ["delivery", "movie_id"]),
     "incremental_graph_edges": ("co_rating_graph", ["src", "dst"]),
     "refresh_user_weights": ("user_weights", ["user_a", "user_b"]),
+    "community_history_job": ("user_groups", ["user_id"]),
 }
 
 
