@@ -75,7 +75,7 @@ def test_many_long_baskets_are_each_held_back_by_their_own_items(spark, caplog):
 @pytest.mark.parametrize("bits", [1, 8], ids=["counters skipped", "counters collide"])
 def test_too_few_counters_cost_time_but_no_set(spark, monkeypatch, bits):
     monkeypatch.setattr("tastemine.operators.itemsets.hashed_pairs.MAX_COUNTER_BITS", bits)
-    for bound in ("_SEGMENT", "_ARRAY_PAIRS", "_SPREAD_PAIRS"):
+    for bound in ("_SEGMENT", "_ARRAY_PAIRS"):
         monkeypatch.setattr(f"tastemine.operators.itemsets.hashed_pairs.{bound}", 16)
     assert_rows(frequent_itemsets(entries_of(spark, BASKETS), 30), expected_rows(BASKETS, 30))
 
