@@ -4,7 +4,8 @@ Those are the roots that lie at different distances from the two ends of a cut e
 Their old credit is taken back and their new credit added. That is two searches a root, so where half the roots or more
 are affected, the component is searched afresh instead. Components without a cut edge keep their credit.
 
-Like the searches themselves, this comes in two forms: on arrays within a task, and on tables.
+Like the searches themselves, this comes in two forms: on tables, and on arrays within a task. The second also uses that
+path credit is symmetric: every path over an edge has one end on each side of it, so the smaller side is enough.
 """
 
 from __future__ import annotations
@@ -34,14 +35,22 @@ def arc_credit_after_cut(by_paths: bool, before: Component, credits: np.ndarray,
     """The ``arc_credit`` of the edges that stay, from the ``credits`` of all edges ``before`` the cut."""
     if is_cut.all():
         return credits[:, :0]
-    after, is_affected = Component(before.src[~is_cut], before.dst[~is_cut]), np.zeros(before.n_vertices, bool)
+    after, is_root = Component(before.src[~is_cut], before.dst[~is_cut]), np.zeros(before.n_vertices, bool)
     for ends in np.searchsorted(before.ids, np.column_stack([before.src[is_cut], before.dst[is_cut]])):
-        is_affected |= np.not_equal(*before.depths(ends).T)
-        if 2 * is_affected.sum() >= before.n_vertices:
+        to_src, to_dst = before.depths(ends).T
+        is_root |= min(to_src < to_dst, to_src > to_dst, key=np.count_nonzero) if by_paths else to_src != to_dst
+        if 2 * is_root.sum() >= before.n_vertices:
             return arc_credit(by_paths, after, after.ids)
-    roots = before.ids[is_affected]
-    unaffected = (credits - arc_credit(by_paths, before, roots))[:, ~is_cut]
-    return unaffected + arc_credit(by_paths, after, np.intersect1d(roots, after.ids))
+
+    def from_roots(graph: Component) -> np.ndarray:
+        roots = np.intersect1d(before.ids[is_root], graph.ids)
+        if not by_paths:
+            return arc_credit(by_paths, graph, roots)
+        # A pair of two roots is met from both of its ends.
+        shares = {f"{end}_n_vertices": 1 - np.isin(getattr(graph, end), roots) / 2 for end in EDGE}
+        return arc_credit(by_paths, Component(graph.src, graph.dst, **shares), roots).sum(axis=0)
+
+    return (credits - from_roots(before))[:, ~is_cut] + from_roots(after)
 
 
 def credit_after_cut(marked: DataFrame, after: Graph, credit: str) -> DataFrame:
