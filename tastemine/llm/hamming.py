@@ -68,21 +68,28 @@ class MultiIndex:
         keys = self._keys(bits).ravel()
         self._rows = np.argsort(keys, kind="stable") // self.n_tables
         self._sizes = np.bincount(keys, minlength=self.n_tables << substring_bits)
-        self._firsts = offsets_of(self._sizes)
+        self._firsts, self._places = offsets_of(self._sizes), np.empty(len(bits), np.intp)
         flips = np.arange(2**substring_bits)
         self._flips = [flips[np.bitwise_count(flips) == distance] for distance in range(substring_bits + 1)]
 
     def probes(self, bits: np.ndarray) -> Iterator[Probe]:
         """A search around each of the given codes."""
-        return (Probe(self, keys, words) for keys, words in zip(self._keys(bits), _words(bits)))
+        return (Probe(self, keys, words) for keys, words in self.codes(bits))
+
+    def codes(self, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each code as the keys and the words that a ``Probe`` of any index with these substrings takes."""
+        return zip(self._keys(bits), _words(bits))
 
     def __len__(self) -> int:
         return self._words.shape[1]
 
-    def look_up(self, keys: np.ndarray, radii: range) -> np.ndarray:
-        """The rows in the buckets that the steps to ``radii`` add, some of them more than once."""
+    def look_up(self, keys: np.ndarray, radii: range, met: np.ndarray) -> np.ndarray:
+        """The rows not yet ``met`` in the buckets that the steps to ``radii`` add, once each."""
         buckets = np.concatenate([keys[r % self.n_tables] ^ self._flips[r // self.n_tables] for r in radii])
-        return self._rows.take(ranges(self._firsts.take(buckets), self._sizes.take(buckets)))
+        rows = self._rows.take(ranges(self._firsts.take(buckets), self._sizes.take(buckets)))
+        rows = rows.compress(~met.take(rows))
+        self._places[rows] = places = np.arange(len(rows))
+        return rows.compress(self._places.take(rows) == places)
 
     def distances(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The Hamming distances between one code and the codes of ``rows``."""
@@ -95,20 +102,21 @@ class MultiIndex:
 
 
 class Probe:
-    """A search around one code whose radius can be widened without repeating work."""
+    """A search around one code whose radius can be widened without repeating work. It has ``touched`` some rows."""
 
     def __init__(self, index: MultiIndex, keys: np.ndarray, words: np.ndarray):
-        self.radius = -1
+        self.radius, self.touched = -1, np.zeros(0, np.intp)
         self._index, self._keys, self._words = index, keys, words
-        self._distances = np.full(len(index), index.n_bits + 1, np.int16)
+        self._met, self._distances = np.zeros(len(index), bool), np.zeros(0, np.int16)
 
     def widen(self, radius: int) -> np.ndarray:
         """All rows whose codes lie within ``radius``, but not within the radius so far."""
-        met = np.zeros(len(self._index), bool)
-        met[self._index.look_up(self._keys, range(self.radius + 1, radius + 1))] = True
-        new = np.flatnonzero(met & (self._distances > self._index.n_bits))
-        self._distances[new] = self._index.distances(self._words, new)
-        ring = np.flatnonzero((self._distances > self.radius) & (self._distances <= radius))
+        if len(self.touched) < len(self._index):
+            new = self._index.look_up(self._keys, range(self.radius + 1, radius + 1), self._met)
+            self._met[new] = True
+            self.touched = np.append(self.touched, new)
+            self._distances = np.append(self._distances, self._index.distances(self._words, new))
+        ring = self.touched.compress((self._distances > self.radius) & (self._distances <= radius))
         self.radius = radius
         return ring
 

@@ -5,6 +5,11 @@ and searches it for one block. Each query widens its Hamming radius until a vect
 very likely lie inside, so the radius is small where the data is clustered and wide where it is not. Every code within
 the radius is retrieved and scored on the original floats, and the shards' best are then merged.
 
+Two things keep that radius small. A shard is indexed in bands of vectors of about one norm, each with a radius of its
+own, so a few long vectors widen the search only among themselves. And where there are several shards, a first pass
+scores just the codes that equal the query in a whole substring. The k-th best of those over all shards is a bar that
+every shard then starts from, instead of looking far afield for k of its own.
+
 Odd rows: a row takes no part if its id or vector is null, or if the vector is empty or zero, or holds a null or
 non-finite component. Vectors of different lengths are searched apart. Ties go to the smaller id. Rows that share an id
 are one item, which is never its own neighbour and scores by its best vector. Other columns are ignored, and empty
@@ -14,19 +19,27 @@ tables give an empty result.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemine.llm.frames import store
 from tastemine.llm.hamming import BinaryCoder, MultiIndex, Probe, norms
 from tastemine.llm.parcels import Batches
 from tastemine.operators.ranking import top_k
+from tastemine.session import concurrently
 
 _FOUND = "query_id long, vec_id long, score double"
+# A band takes the vectors of at least this share of its largest norm, and at least this many.
+_BAND_SHARE = 0.9
+_BAND_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -45,22 +58,48 @@ class HashingOptions:
 
 
 def nearest_neighbors(
-    vectors: DataFrame, queries: DataFrame, k: int, options: HashingOptions = HashingOptions()
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    options: HashingOptions = HashingOptions(),
+    touched: Accumulator | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each query the ``k`` best vectors found under other ids.
 
-    Both tables have ``vec_id`` and ``embedding``. ``score`` is the inner product in double precision.
+    Both tables have ``vec_id`` and ``embedding``. ``score`` is the inner product in double precision. The number of
+    codes that the queries are compared with is added to ``touched``, which shows how well the index prunes.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    asked = dict(queries.groupBy(F.size("embedding")).count().collect())
-    found = [
-        _search(vectors, queries, n_dimensions, n_vectors, asked[n_dimensions], k, options)
-        for n_dimensions, n_vectors in vectors.groupBy(F.size("embedding")).count().collect()
-        if n_dimensions in asked
-    ]
-    scored = reduce(DataFrame.union, found or [vectors.sparkSession.createDataFrame([], _FOUND)])
-    best = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return top_k(best, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
+    ticket = F.xxhash64("vec_id", "embedding")
+    drawn = vectors.orderBy(ticket).limit(options.sample_rows)
+    n_vectors, n_queries, sample = concurrently(spark, vectors.count, queries.count, drawn.toArrow)
+    if not (n_vectors and n_queries):
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    coder = _fit(_matrix(max(_by_length(sample), key=len)), options)
+    n_shards = math.ceil(n_vectors / options.shard_rows)
+    n_blocks = max(math.ceil(n_queries / options.block_queries), spark.sparkContext.defaultParallelism // n_shards)
+
+    def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
+        return rows.select("*", shard.alias("shard"), block.alias("block"))
+
+    def search(asking: DataFrame, is_glance: bool) -> DataFrame:
+        shards = dealt(vectors.distinct(), F.pmod(ticket, F.lit(n_shards)), _each_of(n_blocks))
+        blocks = dealt(asking, _each_of(n_shards), F.pmod(ticket, F.lit(n_blocks)))
+        tile_number = (F.col("shard") * n_blocks + F.col("block")).cast("int")
+        tiles = shards.unionByName(blocks, allowMissingColumns=True).repartitionById(n_shards * n_blocks, tile_number)
+        return tiles.mapInArrow(partial(_search_tile, coder, options, k, is_glance, touched), _FOUND)
+
+    def ranked(scored: DataFrame) -> DataFrame:
+        best = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return top_k(best, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+
+    asking = queries.distinct().withColumn("bar", F.lit(-math.inf))
+    if n_shards == 1:
+        return ranked(search(asking, is_glance=False))
+    glanced, _ = store(ranked(search(asking, is_glance=True)))
+    bars = glanced.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+    asking = asking.join(bars, "vec_id", "left").withColumn("bar", F.coalesce("score", "bar")).drop("score")
+    return ranked(search(asking, is_glance=False).union(glanced.drop("rank")))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -69,39 +108,27 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _search(
-    vectors: DataFrame,
-    queries: DataFrame,
-    n_dimensions: int,
-    n_vectors: int,
-    n_queries: int,
-    k: int,
-    options: HashingOptions,
-) -> DataFrame:
-    """Each query's best ``k`` in each shard, among the vectors of one length."""
-    vectors, queries = (rows.where(F.size("embedding") == n_dimensions).distinct() for rows in (vectors, queries))
-    ticket = F.xxhash64("vec_id", "embedding")
-    sample = vectors.orderBy(ticket).limit(options.sample_rows).toArrow()
-    coder = BinaryCoder.fit(_matrix(sample), options.substrings * options.substring_bits)
+def _search_tile(
+    coder: BinaryCoder, options: HashingOptions, k: int, is_glance: bool, touched: Accumulator | None, batches: Batches
+) -> Batches:
+    """Queries are the rows with a ``bar``. Vectors whose length ``coder`` does not take get one of their own."""
+    arrived = list(batches)
+    for rows in _by_length(pa.Table.from_batches(arrived)) if arrived else ():
+        vectors, queries = rows.filter(rows["bar"].is_null()), rows.filter(rows["bar"].is_valid())
+        if len(vectors) and len(queries):
+            shard = _Shard(vectors, coder, options)
+            yield shard.search(queries, k, is_glance)
+            if touched is not None:
+                touched.add(shard.n_touched)
 
-    n_shards = math.ceil(n_vectors / options.shard_rows)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_queries / options.block_queries), cores // n_shards)
 
-    def dealt(rows: DataFrame, is_query: bool, shard: Column, block: Column) -> DataFrame:
-        return rows.select("*", F.lit(is_query).alias("is_query"), shard.alias("shard"), block.alias("block"))
+def _by_length(rows: pa.Table) -> Iterator[pa.Table]:
+    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+    return (rows.filter(lengths == length) for length in np.unique(lengths))
 
-    def search_tile(batches: Batches) -> Batches:
-        if arrived := list(batches):
-            tile = pa.Table.from_batches(arrived)
-            is_query = tile["is_query"].to_numpy()
-            if is_query.any() and not is_query.all():
-                yield _Shard(tile.filter(~is_query), coder, options).search(tile.filter(is_query), k)
 
-    shards = dealt(vectors, False, F.pmod(ticket, F.lit(n_shards)), _each_of(n_blocks))
-    blocks = dealt(queries, True, _each_of(n_shards), F.pmod(ticket, F.lit(n_blocks)))
-    tile_number = (F.col("shard") * n_blocks + F.col("block")).cast("int")
-    return shards.union(blocks).repartitionById(n_shards * n_blocks, tile_number).mapInArrow(search_tile, _FOUND)
+def _fit(sample: np.ndarray, options: HashingOptions) -> BinaryCoder:
+    return BinaryCoder.fit(sample[: options.sample_rows], options.substrings * options.substring_bits)
 
 
 def _each_of(count: int) -> Column:
@@ -113,40 +140,60 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 class _Shard:
-    """Some of the vectors, with the multi-index of their codes."""
+    """Some of the vectors, in bands by falling norm. A band's codes are indexed when a query first gets that far."""
 
     def __init__(self, rows: pa.Table, coder: BinaryCoder, options: HashingOptions):
-        self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows)
-        self._coder, self._margin = coder, options.margin
-        self._index = MultiIndex(coder.bits(self._vectors), options.substring_bits)
-        self._longest = norms(self._vectors).max()
-
-    def search(self, queries: pa.Table, k: int) -> pa.RecordBatch:
-        query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries)
-        probes, ceilings = self._index.probes(self._coder.bits(vectors)), norms(vectors) * self._longest
-        ids, scores = zip(*(self._nearest(*query, k) for query in zip(query_ids, vectors, probes, ceilings)))
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
+        order = np.lexsort((ids, -norms(vectors)))
+        self._ids, self._vectors, self._options = ids[order], vectors[order], options
+        self._coder = coder if len(coder.projection) == vectors.shape[1] else _fit(self._vectors, options)
+        self._norms, self._starts = norms(self._vectors), [0]
+        while (start := self._starts[-1]) < len(ids):
+            n_alike = np.count_nonzero(self._norms[start:] >= _BAND_SHARE * self._norms[start])
+            self._starts.append(start + max(n_alike, _BAND_ROWS))
+        self._indexes: list[MultiIndex] = []
+        self.n_touched = 0
+
+    def search(self, queries: pa.Table, k: int, is_glance: bool) -> pa.RecordBatch:
+        query_ids, vectors, bars = queries["vec_id"].to_numpy(), _matrix(queries), queries["bar"].to_numpy()
+        asked = zip(query_ids, vectors, norms(vectors), self._index(0).codes(self._coder.bits(vectors)), bars)
+        ids, scores = zip(*(self._nearest(*query, k, is_glance) for query in asked))
         query_ids = np.repeat(query_ids, [len(found) for found in ids])
         return pa.record_batch({"query_id": query_ids, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     def _nearest(
-        self, query_id: int, query: np.ndarray, probe: Probe, ceiling: float, k: int
+        self, query_id: int, query: np.ndarray, norm: float, code: tuple, bar: float, k: int, is_glance: bool
     ) -> tuple[np.ndarray, np.ndarray]:
-        ids, scores, enough = np.zeros(0, np.int64), np.zeros(0), self._index.n_bits
-        while probe.radius < enough:
-            rows = probe.widen(min(probe.radius + self._index.n_tables, enough))
-            rows = rows[self._ids[rows] != query_id]
-            if len(rows):
-                # Unlike a matrix product, this sums every row in one order, so equal vectors tie exactly.
-                reranked = (self._vectors[rows] * query).sum(axis=1)
-                ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, reranked), k)
-            if len(ids) == k and scores[-1] > 0:
-                enough = self._radius_for(min(1.0, scores[-1] / ceiling))
+        ids, scores, step = np.zeros(0, np.int64), np.zeros(0), self._options.substrings
+        for band, start in enumerate(self._starts[:-1]):
+            # Rounding must not rule out a vector that ties with the bar.
+            ceiling = norm * self._norms[start] * (1 + 1e-9)
+            if ceiling < bar:
+                break
+            probe = Probe(self._index(band), *code)
+            while probe.radius < (enough := step - 1 if is_glance else self._radius_for(bar, ceiling)):
+                ring = probe.widen(min(probe.radius + step, enough))
+                rows = start + (probe.touched if is_glance else ring)
+                if len(rows):
+                    # Unlike a matrix product, this sums every row in one order, so equal vectors tie exactly.
+                    reranked = (self._vectors[rows] * query).sum(axis=1)
+                    good = (reranked >= bar) & (self._ids[rows] != query_id)
+                    ids, scores = _best(np.append(ids, self._ids[rows[good]]), np.append(scores, reranked[good]), k)
+                    bar = scores[-1] if len(ids) == k else bar
+            self.n_touched += len(probe.touched)
         return ids, scores
 
-    def _radius_for(self, cosine: float) -> int:
+    def _index(self, band: int) -> MultiIndex:
+        if band == len(self._indexes):
+            bits = self._coder.bits(self._vectors[self._starts[band] : self._starts[band + 1]])
+            self._indexes.append(MultiIndex(bits, self._options.substring_bits))
+        return self._indexes[band]
+
+    def _radius_for(self, bar: float, ceiling: float) -> int:
         """Two vectors differ in each bit with a probability of their angle over pi."""
-        n_bits, flip = self._index.n_bits, math.acos(cosine) / math.pi
-        return min(n_bits, math.ceil(n_bits * flip + self._margin * math.sqrt(n_bits * flip * (1 - flip))))
+        n_bits = self._options.substrings * self._options.substring_bits
+        flip = math.acos(min(1.0, bar / ceiling)) / math.pi if bar > 0 else 1.0
+        return min(n_bits, math.ceil(n_bits * flip + self._options.margin * math.sqrt(n_bits * flip * (1 - flip))))
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -55,12 +55,24 @@ def test_recall_on_clusters_of_unequal_length_over_several_shards(spark):
     assert recall(nearest_neighbors(table, table.where("vec_id % 20 = 0"), 10, options).collect(), rows, 10) >= 0.95
 
 
-def test_odd_rows(spark):
+def test_a_query_touches_few_codes_of_clusters_over_32_shards_with_long_outliers(spark):
+    random = np.random.default_rng(2)
+    vectors = directions(random.normal(size=(100, 64)).repeat(64, axis=0) + random.normal(0, 0.3, (6400, 64)))
+    vectors[random.choice(6400, 8)] *= 10
+    rows, touched = list(enumerate(vectors.tolist())), spark.sparkContext.accumulator(0)
+    table = vectors_table(spark, rows)
+    found = nearest_neighbors(table, table.where("vec_id % 20 = 0"), 20, HashingOptions(shard_rows=200), touched)
+    assert recall(found.collect(), rows, 20) >= 0.9
+    assert touched.value / 320 < 0.2 * 6400
+
+
+@pytest.mark.parametrize("shard_rows", [100, 3])
+def test_odd_rows(spark, shard_rows):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 0.0]), (9, [2.0, 1.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (4, [1.0, 1.0]), (5, [-1.0, 0.0])]
     rows += [(None, [9.0, 9.0]), (20, [1.0]), (21, [3.0]), (40, [1.0] * 3), *zip(range(60, 999, 20), unusable)]
     table = vectors_table(spark, rows)
-    found = nearest_neighbors(table, table.where("vec_id % 20 = 0"), 20)
+    found = nearest_neighbors(table, table.where("vec_id % 20 = 0"), 20, HashingOptions(shard_rows=shard_rows))
     assert_rows(found, [(0, 1, 4, 2.0), (0, 2, 9, 2.0), (0, 3, 5, -1.0), (20, 1, 21, 3.0)])
 
 
