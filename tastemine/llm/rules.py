@@ -1,8 +1,8 @@
 """Quality rules as a short-circuit cascade, in built-in Spark expressions only.
 
 A document is kept if no rule rejects it, so the order of the rules cannot change the verdict, only its cost. Each rule
-is timed on a sample, and the rules are then chained so that those with the most rejections per second come first. A
-measure is computed when the first rule that needs it is reached, and later rules share it.
+is timed row by row on a sample, and the rules are then chained so that those with the most rejections per second come
+first. A measure is computed when the first rule that needs it is reached, and later rules share it.
 
 Odd rows: a null text is an empty one, which has no words and is rejected as too short. Every row is judged on its own,
 so repeated rows, null ids and other columns pass through untouched, and an empty table gives an empty table. A column
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import inspect
 import logging
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.llm.frames import let, on_all_cores, text
-from tastemine.scratch import materialize, scratch_scope
+from tastemine.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +28,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"#*$%&|<>"
 REPEAT_WINDOW = 5
 SAMPLE_ROWS = 1000
-# Differences between timings below this are noise.
-_LEAST_SECONDS = 0.001
+# A text's time is the least of this many, which leaves out pauses and warming up. A long text outweighs them at once.
+_TIMINGS = 3
+_LONG_TEXT_BYTES = 2**15
 
 Known = Mapping[str, Column]
 
@@ -158,15 +158,14 @@ def plan_cascade(
 ) -> list[Estimate]:
     """Estimate each rule on about ``sample_rows`` random rows, and return the estimates in the order to apply."""
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    verdicts = [first_rejection([rule], report).isNotNull() for rule in rules]
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    with scratch_scope():
-        sample = materialize(_with_measures(docs.sample(share, seed=0).select(text()).repartition(cores), report))
-        # This pass also warms the rules up before they are timed. It has at most one row per sampled row.
-        patterns = sample.groupBy(F.array(*verdicts).cast("array<boolean>")).count().collect()
-        reading = min(_seconds(sample, F.octet_length("text") > 0) for _ in range(2))
-        seconds = [max(_seconds(sample, verdict) - reading, _LEAST_SECONDS) for verdict in verdicts]
-    cascade = order_rules(rules, seconds, patterns)
+    sample = docs.sample(share, seed=0).select(text()).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    trials = F.array(*(_trial(rule, report) for rule in rules)).cast("array<struct<nanos: long, rejects: boolean>>")
+    timed = _with_measures(sample, report).select(trials.alias("trials"))
+    totals = (F.sum(F.col("trials.nanos")[at]) for at in range(len(rules)))
+    # This has at most one row per sampled row.
+    patterns = timed.groupBy("trials.rejects").agg(F.count("*"), *totals).collect()
+    seconds = [max(sum(row[2 + at] for row in patterns), 1) / 1e9 for at in range(len(rules))]
+    cascade = order_rules(rules, seconds, [row[:2] for row in patterns])
     log.info("rule order: %s", ", ".join(f"{e.rule.name} ({e.rejected_share:.1%}, {e.seconds:.3f} s)" for e in cascade))
     return cascade
 
@@ -217,10 +216,17 @@ def _with_measures(docs: DataFrame, names: Sequence[str]) -> DataFrame:
     return docs.drop(*names).select("*", F.inline(F.array(measures)))
 
 
-def _seconds(sample: DataFrame, condition: Column) -> float:
-    """The time to evaluate ``condition`` on the sample, without the time to plan it."""
-    counted = sample.agg(F.count_if(condition))
-    counted._jdf.queryExecution().executedPlan()
-    start = time.perf_counter()
-    counted.collect()
-    return time.perf_counter() - start
+def _trial(rule: Rule, reported: Sequence[str]) -> Column:
+    """The nanoseconds that ``rule`` takes on the row, and its verdict.
+
+    The executor's clock is read just before and after it, so no planning, scheduling or reading is in that time.
+    """
+    clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
+    verdict = first_rejection([rule], reported).isNotNull()
+
+    def timing(_: Column) -> Column:
+        run = F.struct(clock.alias("start"), verdict.alias("rejects"), clock.alias("end"))
+        return let(run, lambda run: F.struct((run["end"] - run["start"]).alias("nanos"), run["rejects"]))
+
+    n_timings = F.when(F.octet_length("text") > _LONG_TEXT_BYTES, 1).otherwise(_TIMINGS)
+    return F.array_min(F.transform(F.sequence(F.lit(1), n_timings), timing))

@@ -5,6 +5,7 @@ import string
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from unicodedata import category
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -73,6 +74,18 @@ def text_measures(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def passes_rules(text):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = text_measures(text)
+    return not (
+        n_words < 10
+        or 5 * n_repeat_words > n_words
+        or 4 * n_symbols > n_words
+        or 2 * n_dup_lines > sum(bool(WORD.search(line)) for line in text.split("\n"))
+        or 2 * sum(category(character) == "Lu" for character in text) > word_chars
+        or word_chars > 25 * n_words
+    )
+
+
 @cache
 def library_tokenizer(name):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))

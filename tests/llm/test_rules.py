@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tastemine.llm import queries, rules
 from tastemine.llm.rules import Rule
 from tests.helpers import assert_rows, executed_plan
-from tests.llm.brute_force import text_measures
+from tests.llm.brute_force import passes_rules, text_measures
 from tests.llm.corpora import documents, prose, stored_rows, tangled_rows
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -51,6 +51,18 @@ def test_a_rule_that_never_rejects_is_measured_to_go_last(spark):
     assert [step.rule.name for step in cascade] == ["too_short", "idle"]
 
 
+def test_a_cheap_rule_always_goes_before_a_costly_one_that_rejects_the_same_rows(spark):
+    by_cost = [
+        Rule("counted", lambda n_words: n_words < 10),
+        Rule("split", lambda text: F.size(F.split(text, r"\s+")) < 10),
+        Rule("sorted", lambda n_repeat_words, n_words: n_words + n_repeat_words < 10),
+    ]
+    docs = documents(spark, [(n, prose(n, 600 if n % 4 else 3, vocabulary=9)) for n in range(60)])
+    for turn in range(6):
+        cascade = rules.plan_cascade(docs, by_cost[turn % 3 :] + by_cost[: turn % 3], report=["n_words"])
+        assert [step.rule for step in cascade] == by_cost and cascade[0].rejected_share == 0.25
+
+
 def test_later_rules_are_not_evaluated_for_a_rejected_row(spark):
     failing = Rule("failing", lambda n_words: 1 / n_words > 1)
     verdict = rules.first_rejection([rules.BASE_RULES[0], failing])
@@ -64,7 +76,7 @@ def test_empty_table(spark, chosen):
 
 def test_query_equals_brute_force_without_python(spark, sample_dir):
     verdicts = queries.rule_verdicts(spark, sample_dir)
-    measured = [(key, *text_measures(text)) for key, text in stored_rows(sample_dir)]
-    assert_rows(verdicts.drop("kept"), [(*row, row[1] < 10 or 100 * row[5] > 20 * row[1]) for row in measured])
+    measured = [(key, *text_measures(text), passes_rules(text)) for key, text in stored_rows(sample_dir)]
+    assert_rows(verdicts, [(*row[:6], row[1] < 10 or 100 * row[5] > 20 * row[1], row[6]) for row in measured])
     assert verdicts.where("base_failed AND kept").isEmpty()
     assert not any(word in executed_plan(verdicts) for word in ("Python", "Arrow", "Pandas"))
