@@ -9,7 +9,8 @@ it, and the full sets confirm each link. No list is ever expanded into all of it
    many documents share thus makes no long lists.
 3. Each list's members are tried against its most typical member, which settles a group of near copies in linear work.
 4. Where a list's other members still lie in different classes, they are searched exactly, on their full sets. Only
-   pairs across classes are formed, and only if their numbers of rare shingles leave room for a link.
+   pairs across classes are formed, and only if their numbers of rare shingles and their bitmaps leave room for a
+   link.
 
 No link is ever false. A true one is lost only if its sketches are so unlucky as to have a chance of ``MISS_CHANCE``.
 
@@ -46,8 +47,10 @@ THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 MISS_CHANCE = 1e-9
+# Every shingle flips one bit of a bitmap of this many longs, which tells sets of up to about a thousand apart.
+_BITMAP_LONGS = 8
 
-_SETS = "doc_id long, n_shingles long, values array<long>"
+_SETS = "doc_id long, n_shingles long, values array<long>, bitmap array<long>"
 _SKETCHES = "doc_id long, n_shingles long, digest binary, values array<long>"
 _SCANNED_BYTES = 2**19
 
@@ -139,7 +142,7 @@ class _Search:
             return connected_components(copies)
 
         involved = matching(docs, members.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")), "doc_id")
-        sets, _ = frames.store(involved.mapInArrow(partial(_full_sets, self.shingle_words), _SETS))
+        sets, _ = frames.store(involved.mapInArrow(partial(_sets_with_bitmaps, self.shingle_words), _SETS))
         links, _ = frames.store(copies.union(self._confirm(_pairs(members, "doc_id", "centre"), sets)))
         labels = connected_components(links)
 
@@ -156,16 +159,23 @@ class _Search:
 
         From the rarest shingle that two sets share, they can share no more than either has remaining. Members of a list
         with equal counts form one profile, and only members outside the list's largest class look for profiles to meet.
+
+        Texts filled in from one template have no rare shingles, and nearly all of them meet. Bits that differ stand for
+        shingles that only one of the two has (Sandes, Teodoro and Melo, 2020), which rules such pairs out in the join.
         """
-        lists, _ = frames.store(_rarest(sets, self._share_of("n_shingles"), "label").drop("typicality"))
+        lists = _rarest(sets, self._share_of("n_shingles")).drop("typicality")
+        lists, _ = frames.store(lists.join(sets.select("doc_id", "label", "bitmap"), "doc_id"))
         sizes = lists.groupBy("value", "label").count()
         largest = per_key(sizes, ["value"], F.max_by("label", F.struct("count", "label")).alias("largest"))
         strays, _ = frames.store(lists.join(largest, "value").where("label != largest"))
         others = lists.select("value", *(F.col(name).alias(f"other_{name}") for name in lists.drop("value").columns))
         profile = ["value", "other_n_shingles", "other_remaining"]
-        possible = self._reaches(F.least("remaining", "other_remaining"), F.expr("n_shingles + other_n_shingles"))
+        both_sizes = F.expr("n_shingles + other_n_shingles")
+        possible = self._reaches(F.least("remaining", "other_remaining"), both_sizes)
         met = strays.join(others.select(*profile).distinct(), "value").where(possible).join(others, profile)
-        return _pairs(met.where("label != other_label"), "doc_id", "other_doc_id")
+        n_apart = " + ".join(f"bit_count(bitmap[{at}] ^ other_bitmap[{at}])" for at in range(_BITMAP_LONGS))
+        close = self._reaches(F.expr(f"(n_shingles + other_n_shingles - ({n_apart})) div 2"), both_sizes)
+        return _pairs(met.where("label != other_label").where(close), "doc_id", "other_doc_id")
 
     def _confirm(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs that are links. Full sets are moved only for those that pass the estimate."""
@@ -199,6 +209,14 @@ def _full_sets(shingle_words: int, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": np.diff(offsets), "values": sets})
 
 
+def _sets_with_bitmaps(shingle_words: int, batches: Batches) -> Batches:
+    for batch in _full_sets(shingle_words, batches):
+        hashes, rows = batch["values"].values.to_numpy(), batch["values"].value_parent_indices().to_numpy()
+        bitmaps = np.zeros(len(batch) * _BITMAP_LONGS, np.int64)
+        np.bitwise_xor.at(bitmaps, rows * _BITMAP_LONGS + (hashes >> 6) % _BITMAP_LONGS, 1 << (hashes & 63))
+        yield batch.append_column("bitmap", list_column(bitmaps, np.arange(len(batch) + 1) * _BITMAP_LONGS))
+
+
 def _sketches(shingle_words: int, sketch_size: int, batches: Batches) -> Batches:
     for batch in _full_sets(shingle_words, batches):
         hashes, offsets = batch["values"].values.to_numpy(), batch["values"].offsets.to_pylist()
@@ -207,13 +225,13 @@ def _sketches(shingle_words: int, sketch_size: int, batches: Batches) -> Batches
         yield batch.set_column(2, "digest", digests).append_column("values", sketches)
 
 
-def _rarest(rows: DataFrame, needed: Column, *carried: str) -> DataFrame:
+def _rarest(rows: DataFrame, needed: Column) -> DataFrame:
     """Inverted lists in which any two rows meet that share ``needed`` of their ``values``.
 
     With values ordered from rare to common, a row leaves out its last ``needed - 1``, and those that no other row has.
     ``remaining`` counts its values from the listed one on, and ``typicality`` grows with how common its values are.
     """
-    postings = rows.select("doc_id", "n_shingles", *carried, F.explode("values").alias("value"))
+    postings = rows.select("doc_id", "n_shingles", F.explode("values").alias("value"))
     shared = per_key(postings, ["value"], F.count("*").alias("n_holders")).where("n_holders > 1")
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("n_holders"), "value")
     whole = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

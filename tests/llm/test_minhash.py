@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from tastemine.llm import queries
+from tastemine.llm import minhash, queries
 from tastemine.llm.minhash import drop_near_duplicates, near_duplicate_classes
 from tests.helpers import assert_rows
 from tests.llm import brute_force
@@ -8,7 +10,8 @@ from tests.llm.corpora import documents, edited, prose, stored_rows, tangled_row
 
 
 def test_classes_equal_brute_force_on_odd_rows(spark):
-    rows = tangled_rows()
+    long = prose(1, 150_000)
+    rows = [*tangled_rows(), (1000, long), (1001, edited(long, 1, 500)), (1002, f"{long[:500_000]} {prose(2, 50_000)}")]
     assert_rows(near_duplicate_classes(documents(spark, rows)), brute_force.near_duplicate_classes(rows, 80))
 
 
@@ -22,6 +25,22 @@ def test_links_that_bypass_the_centre_of_a_group_are_found(spark):
     assert_rows(result, brute_force.near_duplicate_classes(rows, 85))
 
 
+def test_texts_filled_in_from_one_template_give_few_candidates(spark, monkeypatch):
+    """Any two of these 1,000 texts are about 63% similar, and their half a million pairs hold under ten links."""
+    draw, words, confirm, n_pairs = random.Random(1), prose(4, 300).split(), minhash._Search._confirm, []
+    template = " ".join(word + "x{}" * (at % 15 == 7) for at, word in enumerate(words))
+    rows = [(n, template.format(*draw.choices("abc", k=20))) for n in range(1000)]
+
+    def count_and_confirm(search, pairs, sets):
+        n_pairs.append(pairs.count())
+        return confirm(search, pairs, sets)
+
+    monkeypatch.setattr(minhash._Search, "_confirm", count_and_confirm)
+    expected = brute_force.near_duplicate_classes(rows, 85)
+    assert_rows(near_duplicate_classes(documents(spark, rows), threshold=0.85), expected)
+    assert not all(kept for *_, kept in expected) and sum(n_pairs) < 10 * len(rows)
+
+
 def test_one_row_of_each_class_stays_with_all_of_its_columns(spark):
     text = prose(3, 200)
     docs = documents(spark, [(5, text), (2, text), (2, text), (3, f"{text} more"), (7, None), (8, None), (None, text)])
