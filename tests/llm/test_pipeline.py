@@ -3,8 +3,9 @@ import pytest
 import corpus_pipeline
 from tastemine.llm import queries
 from tastemine.scratch import materialize
+from tests.helpers import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING, documents, tangled_rows
+from tests.llm.corpora import CLASHING, documents, edited, prose, tangled_rows
 
 EXTRA = [*CLASHING, "kept", "n_words", "n_removed", "rejected_by", "component_id", "sequence_id", "odd.name"]
 
@@ -22,6 +23,29 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, sample_dir, na
         assert {value for row in result.collect() for value in row[2:]} <= {"other", None}
 
 
+def without_bytes(text, removed):
+    lost = {at for place, at in enumerate(i for i, c in enumerate(text) for _ in c.encode()) if place in removed}
+    return "".join(character for at, character in enumerate(text) if at not in lost)
+
+
+def test_each_stage_keeps_exactly_the_right_odd_and_very_long_rows(spark, sample_dir):
+    long = prose(1, 60_000)
+    rows = [*tangled_rows(), (1000, long), (1001, edited(long, 1, 50)), (1002, f"{prose(2, 30_000)} " * 2)]
+    docs, model = documents(spark, rows, EXTRA), queries.quality_model(spark, sample_dir)
+    results = (stage(spark, docs, sample_dir) for _, stage in corpus_pipeline.STAGES)
+    ruled, classified, distinct, trimmed, packed = results
+
+    assert_rows(ruled.select("doc_id", "text"), [row for row in rows if brute_force.passes_rules(row[1])])
+    scores = model.probabilities([(text or "").encode() for _, text in rows])
+    assert_rows(classified.select("doc_id", "text"), [row for row, score in zip(rows, scores) if score >= 0.7])
+    assert_rows(distinct.select("doc_id"), [row[:1] for row in brute_force.near_duplicate_classes(rows, 80) if row[3]])
+    cuts = zip(rows, brute_force.bytes_in_earlier_documents(rows, 50))
+    left = [(key, without_bytes(text, removed) if removed else text, removed) for (key, text), removed in cuts]
+    assert_rows(trimmed.select("doc_id", "text"), [(key, text) for key, text, removed in left if text or not removed])
+    n_tokens = sum(map(len, brute_force.library_ids([text for _, text in rows], 2)))
+    assert packed.groupBy().sum("length").first()[0] == n_tokens
+
+
 def test_the_decisions_of_every_stage_take_effect(spark, sample_dir):
     tables = [queries.documents(spark, sample_dir)]
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -33,8 +57,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_dir):
     classes = brute_force.near_duplicate_classes(classified.items(), 80)
     assert set(distinct) == {key for key, _, _, kept in classes if kept} != set(classified)
     for (key, text), removed in zip(distinct.items(), brute_force.bytes_in_earlier_documents(distinct.items(), 50)):
-        lost = {at for place, at in enumerate(i for i, c in enumerate(text) for _ in c.encode()) if place in removed}
-        assert trimmed.get(key, "") == "".join(character for at, character in enumerate(text) if at not in lost)
+        assert trimmed.get(key, "") == without_bytes(text, removed)
     assert tables[-1].where("n_chars != length(text)").isEmpty()
 
     n_tokens = corpus_pipeline.run(spark, sample_dir).groupBy("doc_id").sum("length").collect()
