@@ -157,7 +157,7 @@ def draw_seeds(points: DataFrame, k: int, seed: int = 0) -> np.ndarray:
     """The ``k`` points with the smallest SHA-256 of ``<seed>:<vec_id>``, in that order. Those without an id go last."""
     ticket = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = points.withColumn("ticket", ticket).orderBy(F.asc_nulls_last("ticket"), "point").limit(k)
-    return np.array([row.point for row in drawn.collect()], np.int64)
+    return np.array(drawn.toArrow()["point"].to_pylist(), np.int64)
 
 
 def cluster_points(points: DataFrame, seeds: np.ndarray, rounds: int, max_groups: int = MAX_GROUPS) -> Clustering:
