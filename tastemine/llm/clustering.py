@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemine.llm.arrays import binary_column, flat_bytes, flat_values, list_column
-from tastemine.llm.frames import on_all_cores
+from tastemine.llm.frames import broadcast, on_all_cores
 from tastemine.llm.parcels import Batches
 from tastemine.scratch import fold
 
@@ -179,7 +179,7 @@ def cluster_points(points: DataFrame, seeds: np.ndarray, rounds: int, max_groups
         if number:
             sums, sizes, _ = totals_of(state)
             places.append(np.where(sizes[:, None] > 0, sums // np.maximum(sizes, 1)[:, None], places[-1]))
-        history = points.sparkSession.sparkContext.broadcast(History.of(places, min(max_groups, len(seeds))))
+        history = broadcast(points.sparkSession, History.of(places, min(max_groups, len(seeds))))
         return state.mapInArrow(partial(_assign, history, number == rounds), from_arrow_schema(_STATE))
 
     final = fold(next_state, range(rounds + 1), on_all_cores(points.select("vec_id", "point")))

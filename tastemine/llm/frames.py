@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,16 @@ def store(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
         return measure(rows, **figures)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its code, which a plain broadcast would leave to an import."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def passed_through(docs: DataFrame, packed: str, replaced: list[str]) -> list[Column]:
     """The columns of ``docs`` out of the struct ``packed``, less those that an operator's results replace."""
     return [F.col(packed)[name].alias(name) for name in docs.columns if name.lower() not in replaced]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tastemine.llm.arrays import binary_column, by_bytes, flat_bytes, list_column, offsets_of, portions
-from tastemine.llm.frames import text
+from tastemine.llm.frames import broadcast, text
 from tastemine.llm.parcels import Batches
 from tastemine.llm.words import distinct_chunks, expand, safe_cuts
 
@@ -64,7 +64,7 @@ class TextEncoder:
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """Send the encoder, whose size the vocabulary bounds, to the executors. They need no copy of the file."""
-        return spark.sparkContext.broadcast(self)
+        return broadcast(spark, self)
 
     def encode(self, batches: Batches) -> Iterator[Encoded]:
         """Encode the ``text`` of all rows, about a megabyte of them at a time."""
