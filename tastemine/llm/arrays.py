@@ -122,3 +122,9 @@ def accumulate(items: Iterable[Item], limit: int, size: Callable[[Item], int] =
             held, total = [], 0
     if held:
         yield held
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise keep what its largest task has taken."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -35,13 +35,24 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tastemine.llm import frames
-from tastemine.llm.arrays import GOLDEN, by_bytes, changes, list_column, offsets_of, owners, ranges, scramble
+from tastemine.llm.arrays import (
+    GOLDEN,
+    by_bytes,
+    changes,
+    list_column,
+    offsets_of,
+    owners,
+    ranges,
+    release_memory,
+    scramble,
+)
 from tastemine.llm.parcels import Batches
 from tastemine.llm.words import Words
 from tastemine.operators.graph.components import connected_components
 from tastemine.operators.ranking import top_k
 from tastemine.operators.skew import matching, per_key
 from tastemine.scratch import materialize_step
+from tastemine.session import with_settings
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -53,6 +64,8 @@ _BITMAP_LONGS = 8
 _SETS = "doc_id long, n_shingles long, values array<long>, bitmap array<long>"
 _SKETCHES = "doc_id long, n_shingles long, digest binary, values array<long>"
 _SCANNED_BYTES = 2**19
+# Texts are scanned in small portions anyway, so larger batches would only take memory outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def near_duplicate_classes(
@@ -69,7 +82,8 @@ def near_duplicate_classes(
     search = _Search(Fraction(threshold).limit_denominator(10**6), shingle_words, sketch_size)
     if not search.least_overlap:
         raise ValueError(f"sketches of {sketch_size} values would miss links at a threshold of {threshold}")
-    return materialize_step(search.classes, _one_row_per_id(docs.select(frames.doc_id(), frames.text())))
+    with with_settings(docs.sparkSession, _SMALL_BATCHES):
+        return materialize_step(search.classes, _one_row_per_id(docs.select(frames.doc_id(), frames.text())))
 
 
 def drop_near_duplicates(
@@ -203,6 +217,8 @@ class _Search:
 
 
 def _full_sets(shingle_words: int, batches: Batches) -> Batches:
+    # The joins around this step fill the executor's heap, and need the room that earlier stages' tasks have left.
+    release_memory()
     for batch in by_bytes(batches, _SCANNED_BYTES):
         hashes, offsets = shingle_sets(batch["text"], shingle_words)
         sets = list_column(hashes, offsets)

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.llm.arrays import binary_column, offsets_of, owners, ranges
+from tastemine.llm.arrays import binary_column, offsets_of, owners, ranges, release_memory
 from tastemine.llm.frames import doc_id, on_all_cores, passed_through, store
 from tastemine.llm.parcels import Batches
 from tastemine.llm.tokenizing import TextEncoder, valid_text
@@ -128,6 +128,7 @@ def _cut(encoder: Broadcast, capacity: int, batches: Batches) -> Batches:
                 "ids": binary_column(ids.astype("<u4"), offsets_of(end - start)),
             }
         )
+    release_memory()
 
 
 def _place(items: DataFrame, n_items: int, capacity: int, group_items: int, spare: int, level: int = 0) -> DataFrame:
