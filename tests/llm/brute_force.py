@@ -51,9 +51,11 @@ def without_repeated_windows(rows, length):
 
 
 def near_duplicate_classes(rows, percent):
+    numbers = {}
+
     def shingles(text):
         words = words_of((text or "").translate(LOWER))
-        return set(windows(words, 5) or [words]) if words else set()
+        return {numbers.setdefault(shingle, len(numbers)) for shingle in windows(words, 5) or [words] if shingle}
 
     sets = {key: shingles(text) for key, text in sorted((key, text or "") for key, text in rows if key is not None)}
     label = {key: key for key in sets}

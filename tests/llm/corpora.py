@@ -1,14 +1,11 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tastemine.scratch import materialize
-from tests.helpers import assert_rows
 
 ODD_TEXTS = [
     None,
@@ -75,12 +72,3 @@ def write_table(data_dir, table, rows, **columns):
     arrays = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(columns.values())]
     pq.write_table(pa.table(arrays, names=list(columns)), f"{data_dir}/{table}.parquet")
     return str(data_dir)
-
-
-def assert_matches_sql(result, data_dir, sql):
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
-        expected = connection.execute(sql)
-        assert result.columns == [column[0] for column in expected.description]
-        assert_rows(result, expected.fetchall())

@@ -7,8 +7,8 @@ from pyspark.errors import PythonException
 
 from tastemine.llm import clustering, queries, queries_sql
 from tastemine.llm.clustering import Bounds, History
-from tests.helpers import assert_rows
-from tests.llm.corpora import assert_matches_sql, frame, write_table
+from tests.helpers import assert_matches_sql, assert_rows
+from tests.llm.corpora import frame, write_table
 
 COLUMNS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "cluster": pa.string(), "point": pa.string()}
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemine.llm import filter_audit, queries, queries_sql
-from tests.helpers import assert_rows
-from tests.llm.corpora import assert_matches_sql, frame, prose, tangled_rows, write_table
+from tests.helpers import assert_matches_sql, assert_rows
+from tests.llm.corpora import frame, prose, tangled_rows, write_table
 
 DOCUMENTS = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "part", "mask", "quality", "digest"], pa.string())}
 LABELS = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32(), "is_copy": pa.string()}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tastemine.llm import licenses, queries, queries_sql
 from tastemine.llm.license_texts import NOTICES, Template
-from tests.helpers import assert_rows, executed_plan
-from tests.llm.corpora import assert_matches_sql, documents, edited, prose, tangled_rows, write_table
+from tests.helpers import assert_matches_sql, assert_rows, executed_plan
+from tests.llm.corpora import documents, edited, prose, tangled_rows, write_table
 
 MIT = " ".join(next(notice.text for notice in NOTICES if notice.label == "mit").split())
 
