@@ -9,6 +9,7 @@ misplaces only the asker's close users, so each asker reads as many more of it a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from tastemine.operators.similarity import MOMENTS, SUMS, correlation, correlati
 from tastemine.operators.skew import per_key
 from tastemine.operators.subsets import copy_to_tiles, tile_keys
 from tastemine.scratch import materialize
+from tastemine.session import concurrently
 
 # Bounds a profile. Crowded movies beyond the most rated this many are joined on, which costs time, never results.
 MAX_HITS = 32
@@ -49,10 +51,9 @@ def nearest_members(
     hits, crowded = Crowded.of(entries, crowd).split_off(max_hits)
     profile = F.array(*(F.max(F.when(F.col("movie_id") == hit, F.col("rating"))) for hit in hits)).cast("array<double>")
     users = per_key(ratings, ["user_id"], profile.alias("profile"), F.avg("rating").alias("mean"))
-    if len(hits) > 1:
-        users = materialize(users)
+    find_close = partial(_close_users, entries, hits, crowded, users, requests)
+    users, close = concurrently(ratings.sparkSession, partial(materialize, users), find_close)
 
-    close = _close_users(entries, hits, crowded, users, requests)
     candidates = common_members(requests.select(*_REQUEST), close, "user_id", members, "set_id", "neighbor_id")
     if len(hits) > 1:
         candidates, key = materialize(candidates), [*_REQUEST, "neighbor_id"]
