@@ -102,8 +102,9 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC
 STREAM_DAILY_PREDICTION_ERROR = f"""
 WITH {_EVENTS},
 means AS (SELECT user_id, avg(rating) AS mean FROM latest GROUP BY user_id)
-SELECT DATE '1970-01-01' + floor(rated_at / 86400)::INT AS rated_on, count(mean) AS n_scored,
-       count(*) - count(mean) AS n_unscored, sqrt(avg(pow(rating - mean, 2))) AS rmse
+SELECT CASE WHEN rated_at BETWEEN epoch(DATE '0001-01-01') AND epoch(TIMESTAMP '9999-12-31 23:59:59')
+            THEN DATE '1970-01-01' + floor(rated_at / 86400)::INT END AS rated_on,
+       count(mean) AS n_scored, count(*) - count(mean) AS n_unscored, sqrt(avg(pow(rating - mean, 2))) AS rmse
 FROM (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM updates) LEFT JOIN means USING (user_id)
 GROUP BY rated_on
 """

@@ -13,7 +13,9 @@ from tastemine.sources.layouts import RATINGS_DAT
 from tastemine.streaming.upserts import keep_table, with_stored_rows
 
 _SECONDS_PER_DAY = 86_400
-# Stands for all days that no date can name, since a stored table's key cannot be null.
+# The first day of the year 1 and the last of the year 9999, counted from 1970.
+_DATED_DAYS = -719_162, 2_932_896
+# Stands for all other days, since a stored table's key cannot be null.
 _NO_DAY = 2**32
 
 
@@ -57,8 +59,8 @@ def keep_daily_errors(
     """Keep ``(rated_on, n_scored, n_unscored, rmse)``: per UTC day, how well the users' means in ``history`` predict.
 
     The means are stored on the first run and stay fixed after that. Events that are sent again count once, however
-    much later, because each batch is checked against the stored ``distinct_events``. Events whose time lies beyond any
-    date are counted in a row whose ``rated_on`` is null.
+    much later, because each batch is checked against the stored ``distinct_events``. Events outside the years 1 to
+    9999, such as those timed in milliseconds by mistake, are counted together in a row whose ``rated_on`` is null.
     """
     folder = OutputFolder(events.sparkSession, output)
     means = folder.keyed_table("user_means", ["user_id"])
@@ -71,9 +73,9 @@ def keep_daily_errors(
         if number > 0:
             fresh = materialize(fresh.join(seen.read(number - 1, wanted=fresh), seen.keys, "left_anti"))
         seen.upsert(fresh, number)
-        day = F.floor(F.col("rated_at") / _SECONDS_PER_DAY).try_cast("int")
+        day = F.floor(F.col("rated_at") / _SECONDS_PER_DAY)
         scored = fresh.join(means.read(0), "user_id", "left").select(
-            F.coalesce(day, F.lit(_NO_DAY)).alias("day"),
+            F.when(day.between(*_DATED_DAYS), day).otherwise(_NO_DAY).alias("day"),
             error.isNotNull().cast("int").alias("n_scored"),
             error.isNull().cast("int").alias("n_unscored"),
             (error * error).alias("squares"),

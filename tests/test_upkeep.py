@@ -1,6 +1,7 @@
 """Deliveries and streams end in the same tables however they are batched, stopped and resumed."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,6 +126,15 @@ def test_events_beyond_any_date_are_counted_without_one(spark, tmp_path):
     assert_rows(upkeep.stream_daily_prediction_error(spark, folder), [(None, 0, 2, None)])
 
 
+def test_only_the_years_1_to_9999_have_dates(spark, tmp_path):
+    first, last, in_milliseconds = -62_135_596_800, 253_402_300_799, 1_700_000_000_000
+    updates = [(1, 1, 3.0, second, 1) for second in (first - 1, first, -1, last, last + 1, in_milliseconds, 2**63 - 1)]
+    folder = datasets.write_tables(tmp_path, {"ratings": [(1, 2, 4.0, 0)], "rating_updates": updates})
+    errors = upkeep.stream_daily_prediction_error(spark, folder)
+    assert_rows(errors, [(None, 4, 0, 1.0), *((day, 1, 0, 1.0) for day in (date.min, date(1969, 12, 31), date.max))])
+    assert_matches_sql(errors, folder, upkeep_sql.STREAM_DAILY_PREDICTION_ERROR)
+
+
 def test_merged_deliveries_may_come_in_any_order(spark, tmp_path):
     folder = GrowingFolder(tmp_path, "rating_updates")
     for late in (True, False):
