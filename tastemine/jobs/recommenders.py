@@ -35,7 +35,7 @@ def factor_recommender(
     The model is stored as ``factors``. Returns ``(user_id, movie_id, prediction, fallback, user_mean, actual)``.
     """
     folder = OutputFolder(spark, output)
-    with job_inputs(folder) as inputs:
+    with job_inputs(folder, uses_python=True) as inputs:
         holdout = inputs.holdout(ratings, test_pairs)
     store = partial(folder.write_table, "factors")
     model = factorize(holdout.train, rank, regularization, iterations, store=store)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_SETTINGS = {
@@ -26,6 +28,8 @@ _SESSION_SETTINGS = {
 
 _MAX_CONCURRENT_ACTIONS = 8
 
+_with_python_workers: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     app_name: str = "tastemine", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,6 +70,31 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+def with_fixed_plan(rows: DataFrame) -> DataFrame:
+    """``rows`` in a copy of their session that does not plan again after every shuffle.
+
+    That suits a long chain of shuffles whose partitions are all chosen by number. Other queries keep adapting, also
+    those that run at the same time.
+    """
+    spark = rows.sparkSession
+    fixed = spark.newSession()
+    inherited = fixed.conf.getAll
+    for name, value in {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
+        if inherited.get(name) != value:
+            fixed.conf.set(name, value)
+    return in_session(fixed, rows)
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of another session of the same application, as a table of ``spark``."""
+    view = f"tastemine_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step should have if it does much more work than its input size suggests.
 
@@ -93,6 +122,18 @@ class Background:
         self._started.append(self._pool.submit(copy_context().run, inheritable_thread_target(self._spark)(action)))
         return self._started[-1]
 
+    def start_python_workers(self) -> None:
+        """Have workers load their libraries now, which takes seconds, while the block is still busy in the JVM.
+
+        A quarter of the cores stay free for the block. Workers are reused, so this happens once per application.
+        """
+        context = self._spark.sparkContext
+        if context not in _with_python_workers:
+            _with_python_workers.add(context)
+            n_workers = max(1, context.defaultParallelism * 3 // 4)
+            idle = self._spark.range(n_workers, numPartitions=n_workers).mapInPandas(lambda rows: rows, "id long")
+            self.start(idle.write.format("noop").mode("append").save)
+
     def __enter__(self) -> Background:
         return self
 

@@ -67,3 +67,22 @@ def test_an_iteration_shuffles_factors_and_no_ratings(spark, tmp_path):
         moved.append(sum(work.shuffled_bytes))
     # Each of 600 factors has 16 bytes and goes to both blocks of the other side.
     assert (moved[1] - moved[0]) / 4 < 1.5 * 600 * 16 * 2
+
+
+def test_all_iterations_run_as_one_job_and_leave_the_session_as_it_was(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "3"})
+    ratings, before, seen = table(spark, skewed_ratings(), RATING_SCHEMA), spark.conf.getAll, {}
+
+    def store(factors):
+        seen.update(factors.sparkSession.conf.getAll)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "iterations")
+        try:
+            return materialize(factors)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    model = factorize(ratings, iterations=4, store=store)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("iterations")) == 1
+    assert seen == {**before, "spark.sql.adaptive.enabled": "false"}
+    assert model.table.sparkSession is spark and spark.conf.getAll == before
+    assert model.table.count() == 2 * 901
