@@ -6,6 +6,10 @@ ids are joined back to the blocks that asked, which reassemble their texts by po
 thus travels once per block. Decoding joins the ids to the table of token bytes, which is as small as the vocabulary and
 is therefore broadcast and joined batch by batch, without a shuffle.
 
+The shuffle is a ``Butterfly``, so that parcels stay full however many tasks there are. A task on the way passes on each
+word that it is asked for once, and hands the ids back to all who asked. No task thus hears of a frequent word from more
+than a few hundred others.
+
 Odd rows: a null text is an empty one and has no ids; null ids decode to no bytes, and an id outside the vocabulary to
 U+FFFD. Every row is handled on its own, so repeated rows and null document ids stay as they are. Texts and words of any
 length are encoded whole, and an empty table gives an empty table. Encoding ignores other columns; decoding keeps them,
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
 
@@ -32,22 +37,25 @@ from pyspark.sql.types import BinaryType
 
 from tastemine.llm import frames
 from tastemine.llm.arrays import binary_column, by_bytes, changes, flat_bytes, list_column, offsets_of, portions
-from tastemine.llm.parcels import Batches
+from tastemine.llm.parcels import Batches, Butterfly
 from tastemine.llm.tokenizing import valid_text
 from tastemine.llm.words import Words, distinct_chunks, expand
 
 # The split pattern of the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 4 * 2**20
+# The most tasks that one block or task sends words to. Two hops are enough for 500 GB, and three for 140 TB.
+FAN_OUT = 256
 _BLOCKS_PER_TASK = 2
 
-# A row of a ``block`` brings its positions or the ids of its words. The others bring words that ``sender`` asks for.
+# On the way out, a row of a ``block`` brings its positions, and any other row words that ``sender`` asks for.
+# On the way back, a row brings their ids to the block or task that asked.
 _ROUTED = pa.schema(
     [("task", pa.int32()), ("block", pa.int64()), ("sender", pa.int64()), ("sizes", pa.binary()), ("data", pa.binary())]
 )
 _NO_BLOCK = -1
-# A prime, by which the blocks of one partition are spread over the tasks.
-_BLOCK_STRIDE = 7919
+# The golden section of 2**16. Steps of that share spread a partition's blocks evenly over any number of tasks.
+_BLOCK_STEP = 40_503
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 _SPLIT_AT_ONCE = 2**15
 _DECODED_AT_ONCE = 2**18
@@ -84,26 +92,34 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` for each row, with ``ids`` as little-endian unsigned 32-bit integers."""
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """``(doc_id, n_tokens, ids)`` for each row, with ``ids`` as little-endian unsigned 32-bit integers.
+
+    ``block_bytes`` and ``fan_out`` change only how the work is laid out.
+    """
     spark, routed_schema = docs.sparkSession, from_arrow_schema(_ROUTED)
     n_bytes = frames.text_bytes(docs)
-    n_tasks = frames.tasks_for(spark, n_bytes, _BLOCKS_PER_TASK * block_bytes)
-    block_bytes = min(block_bytes, n_bytes // n_tasks + 1)
+    route = Butterfly.over(frames.tasks_for(spark, n_bytes, _BLOCKS_PER_TASK * block_bytes), fan_out)
+    block_bytes = min(block_bytes, n_bytes // route.n_tasks + 1)
     vocabulary = spark.sparkContext.broadcast(ranks)
 
     def routed(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_tasks, "task").groupBy("task", "block")
+        return rows.repartitionById(route.n_tasks, "task").groupBy("task", "block")
 
-    def answer(asked: pa.Table) -> pa.Table:
-        return _encode_bucket(vocabulary, n_tasks, asked)
+    def answers_to(asked: GroupedData, hop: int) -> GroupedData:
+        if hop == len(route.bases):
+            return routed(asked.applyInArrow(lambda rows: _encode_bucket(vocabulary, route, rows), routed_schema))
+        passed_on = routed(asked.applyInArrow(lambda rows: _pass_on(route, hop, rows), routed_schema))
+        both = asked.cogroup(answers_to(passed_on, hop + 1))
+        return routed(both.applyInArrow(lambda rows, answers: _hand_back(route, hop, rows, answers), routed_schema))
 
     # Sorting makes a task that is run again form the same blocks, whatever order its rows arrive in.
     texts = frames.on_all_cores(docs).select(frames.doc_id(), valid_text()).sortWithinPartitions("doc_id", "text")
     # Both steps below read this one shuffle, so the positions are written once and never move again.
-    exploded = routed(texts.mapInArrow(partial(_explode, block_bytes, n_tasks), routed_schema))
-    answers = routed(exploded.applyInArrow(answer, routed_schema))
-    return exploded.cogroup(answers).applyInArrow(_reassemble, from_arrow_schema(_ENCODED))
+    exploded = routed(texts.mapInArrow(partial(_explode, block_bytes, route), routed_schema))
+    return exploded.cogroup(answers_to(exploded, 1)).applyInArrow(_reassemble, from_arrow_schema(_ENCODED))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -118,27 +134,41 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", spelled("ids")).drop("ids")
 
 
-def _explode(block_bytes: int, n_tasks: int, batches: Batches) -> Batches:
+def _explode(block_bytes: int, route: Butterfly, batches: Batches) -> Batches:
     for number, batch in enumerate(by_bytes(batches, block_bytes)):
-        block = TaskContext.get().partitionId() << 32 | number
-        words, codes, offsets = _distinct_words(batch["text"])
-        data, cuts = flat_bytes(words)
-        tasks = (Words(data, cuts[:-1], cuts[1:], offsets).hashes() % np.uint64(n_tasks)).view(np.int64)
-        doc_ids, missing = batch["doc_id"].fill_null(0).to_numpy(), np.asarray(batch["doc_id"].is_null())
-        header = np.concatenate([[len(batch)], doc_ids, missing, np.diff(offsets), tasks])
-        rows = [(_task_of(block, n_tasks), block, block, _squeeze(header), _squeeze(codes))]
-
-        order = np.argsort(tasks, kind="stable")
-        (data, cuts), tasks = flat_bytes(words.take(order)), tasks[order]
-        for first, end in pairwise([*np.flatnonzero(changes(tasks)), len(tasks)]):
-            sizes, spelling = np.diff(cuts[first : end + 1]), data[cuts[first] : cuts[end]]
-            rows.append((tasks[first], _NO_BLOCK, block, _squeeze(sizes), _squeeze(spelling)))
-        yield pa.record_batch(list(map(list, zip(*rows))), _ROUTED)
+        yield from _block_rows(route, TaskContext.get().partitionId() << 32 | number, batch).to_batches()
+
+
+def _block_rows(route: Butterfly, block: int, texts: pa.RecordBatch) -> pa.Table:
+    """The row with the block's positions, and those that ask for its words."""
+    home, (words, codes, offsets) = _task_of(block, route.n_tasks), _distinct_words(texts["text"])
+    tasks = _next_tasks(route, 0, home, words)
+    doc_ids, missing = texts["doc_id"].fill_null(0).to_numpy(), np.asarray(texts["doc_id"].is_null())
+    header = np.concatenate([[len(texts)], doc_ids, missing, np.diff(offsets), tasks % route.bases[0]])
+    positions = pa.table([[home], [block], [block], [_squeeze(header)], [_squeeze(codes)]], schema=_ROUTED)
+    return pa.concat_tables([positions, _ask(block, words, tasks)])
+
+
+def _next_tasks(route: Butterfly, hop: int, task: int, words: pa.Array) -> np.ndarray:
+    data, cuts = flat_bytes(words)
+    hashes = Words(data, cuts[:-1], cuts[1:], np.array([0, len(words)])).hashes()
+    return route.step(hop, task, (hashes % np.uint64(route.n_tasks)).view(np.int64))
+
+
+def _ask(sender: int, words: pa.Array, tasks: np.ndarray) -> pa.Table:
+    """One row for each of the ``tasks``, with its words in their given order."""
+    order = np.argsort(tasks, kind="stable")
+    (data, cuts), tasks = flat_bytes(words.take(order)), tasks[order]
+    firsts = np.flatnonzero(changes(tasks))
+    parts = list(pairwise([*firsts, len(tasks)]))
+    sizes = [_squeeze(np.diff(cuts[first : end + 1]).astype(np.int32)) for first, end in parts]
+    spellings = [_squeeze(data[cuts[first] : cuts[end]]) for first, end in parts]
+    return pa.table([tasks[firsts], [_NO_BLOCK] * len(parts), [sender] * len(parts), sizes, spellings], schema=_ROUTED)
 
 
 def _task_of(block: int | np.ndarray, n_tasks: int) -> int | np.ndarray:
     partition, number = divmod(block, 2**32)
-    return (partition + number * _BLOCK_STRIDE) % n_tasks
+    return (partition + number * _BLOCK_STEP % 2**16 * n_tasks // 2**16) % n_tasks
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -155,30 +185,77 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, *expand(chunk_words, chunk_codes, offsets)
 
 
-def _encode_bucket(vocabulary: Broadcast, n_tasks: int, asked: pa.Table) -> pa.Table:
-    """Answer each block's words with their ids, in the same order."""
-    if asked["block"][0].as_py() != _NO_BLOCK:
+@dataclass(frozen=True)
+class _Requests:
+    """What a ``task`` is asked for: ``senders[i]`` wants the ``words`` at ``codes[offsets[i] : offsets[i + 1]]``."""
+
+    task: int
+    senders: np.ndarray
+    words: pa.Array
+    codes: pa.Array
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, asked: pa.Table) -> _Requests:
+        """The words are in the same order in whatever order the rows arrive, so answers need not name them."""
+        asked = asked.sort_by("sender")
+        sizes, data = (_unsqueeze_all(asked[name]) for name in ("sizes", "data"))
+        words = binary_column(np.concatenate(data), offsets_of(np.concatenate(sizes))).dictionary_encode()
+        offsets = offsets_of(np.array([len(some) for some in sizes]))
+        return cls(asked["task"][0].as_py(), asked["sender"].to_numpy(), words.dictionary, words.indices, offsets)
+
+    def answer(self, route: Butterfly, hop: int, word_ids: pa.Array) -> pa.Table:
+        """Give each sender the ids of its words. After the first hop the senders are blocks, and later tasks."""
+        ids = word_ids.take(self.codes)
+        answers = [ids[first:end] for first, end in pairwise(self.offsets)]
+        n_ids = [_squeeze(answer.value_lengths().to_numpy()) for answer in answers]
+        all_ids = [_squeeze(answer.flatten().to_numpy()) for answer in answers]
+        if hop == 1:
+            tasks, blocks = _task_of(self.senders, route.n_tasks), self.senders
+        else:
+            tasks, blocks = self.senders, np.full(len(answers), _NO_BLOCK)
+        return pa.table([tasks, blocks, np.full(len(answers), self.task), n_ids, all_ids], schema=_ROUTED)
+
+
+def _holds_positions(rows: pa.Table) -> bool:
+    return rows["block"][0].as_py() != _NO_BLOCK
+
+
+def _pass_on(route: Butterfly, hop: int, asked: pa.Table) -> pa.Table:
+    if _holds_positions(asked):
+        return _ROUTED.empty_table()
+    wanted = _Requests.of(asked)
+    return _ask(wanted.task, wanted.words, _next_tasks(route, hop, wanted.task, wanted.words))
+
+
+def _encode_bucket(vocabulary: Broadcast, route: Butterfly, asked: pa.Table) -> pa.Table:
+    if _holds_positions(asked):
         return _ROUTED.empty_table()
-    sizes, data = (_unsqueeze_all(asked[name]) for name in ("sizes", "data"))
-    words = binary_column(np.concatenate(data), offsets_of(np.concatenate(sizes))).dictionary_encode()
-    encoded = [encode_word(word, vocabulary.value) for word in words.dictionary.to_pylist()]
-    ids = pa.array(encoded, pa.list_(pa.int32())).take(words.indices)
-    answers = [ids[first:end] for first, end in pairwise(offsets_of(np.array([len(some) for some in sizes])))]
-    n_ids = [_squeeze(answer.value_lengths().to_numpy()) for answer in answers]
-    all_ids = [_squeeze(answer.flatten().to_numpy()) for answer in answers]
-    tasks = _task_of(asked["sender"].to_numpy(), n_tasks)
-    return pa.table([tasks, asked["sender"], asked["task"], n_ids, all_ids], schema=_ROUTED)
+    wanted = _Requests.of(asked)
+    encoded = [encode_word(word, vocabulary.value) for word in wanted.words.to_pylist()]
+    return wanted.answer(route, len(route.bases), pa.array(encoded, pa.list_(pa.int32())))
+
+
+def _hand_back(route: Butterfly, hop: int, asked: pa.Table, answers: pa.Table) -> pa.Table:
+    if _holds_positions(asked):
+        return _ROUTED.empty_table()
+    wanted = _Requests.of(asked)
+    return wanted.answer(route, hop, _ids_by_word(answers, _next_tasks(route, hop, wanted.task, wanted.words)))
+
+
+def _ids_by_word(answers: pa.Table, tasks: np.ndarray) -> pa.Array:
+    """The ids of words that ``_ask`` dealt out to ``tasks``, back in the order that they had before."""
+    answers = answers.sort_by("sender")
+    n_ids, ids = (np.concatenate([np.zeros(0, np.int32), *_unsqueeze_all(answers[name])]) for name in ("sizes", "data"))
+    return list_column(ids, offsets_of(n_ids)).take(np.argsort(np.argsort(tasks, kind="stable")))
 
 
 def _reassemble(positions: pa.Table, answers: pa.Table) -> pa.Table:
-    if positions["block"][0].as_py() == _NO_BLOCK:
+    if not _holds_positions(positions):
         return _ENCODED.empty_table()
     (header,), (codes,) = _unsqueeze_all(positions["sizes"]), _unsqueeze_all(positions["data"])
     doc_ids, missing, n_words, tasks = np.split(header[1:], header[0] * np.arange(1, 4))
-    answers = answers.sort_by("sender")
-    n_ids, ids = (np.concatenate([np.zeros(0, np.int32), *_unsqueeze_all(answers[name])]) for name in ("sizes", "data"))
-    word_ids = list_column(ids, offsets_of(n_ids)).take(np.argsort(np.argsort(tasks, kind="stable")))
-    ids, offsets = expand(word_ids, codes, offsets_of(n_words))
+    ids, offsets = expand(_ids_by_word(answers, tasks), codes, offsets_of(n_words))
     columns = [pa.array(doc_ids, mask=missing > 0), np.diff(offsets), binary_column(ids.astype("<u4"), offsets)]
     return pa.table(columns, schema=_ENCODED)
 

@@ -6,7 +6,10 @@ to compute, so a task packs all records bound for one bucket into one row, a par
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,37 @@ PARCELS = "kind int, bucket int, data binary"
 Batches = Iterator[pa.RecordBatch]
 
 
+@dataclass(frozen=True)
+class Butterfly:
+    """A way from every task to every other in a few shuffles, in each of which a task sends to few others.
+
+    Sent straight to a million tasks, parcels would hold one record each. Here tasks are numbered with one digit in each
+    of the ``bases``, and a hop changes one digit to the target's.
+    """
+
+    bases: tuple[int, ...]
+
+    @classmethod
+    def over(cls, n_tasks: int, fan_out: int) -> Butterfly:
+        """At least ``n_tasks`` tasks, joined in the fewest hops that send to at most ``fan_out`` each."""
+        if fan_out < 2:
+            raise ValueError(f"fan_out must be at least 2, got {fan_out}")
+        bases: list[int] = []
+        for hops_left in range(next(n_hops for n_hops in count(1) if fan_out**n_hops >= n_tasks), 0, -1):
+            bases.append(next(base for base in count(1) if math.prod(bases) * base**hops_left >= n_tasks))
+        return cls(tuple(bases))
+
+    @property
+    def n_tasks(self) -> int:
+        """The number of tasks in every hop."""
+        return math.prod(self.bases)
+
+    def step(self, hop: int, task: int | np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Where ``task`` sends, in that ``hop``, the records bound for ``targets``."""
+        base, unit = self.bases[hop], math.prod(self.bases[:hop])
+        return task + (targets // unit % base - task // unit % base) * unit
+
+
 def parcel_batch(kind: int, buckets: np.ndarray, data: pa.Array) -> pa.RecordBatch:
     """One parcel for each value of ``data``."""
     kinds = np.full(len(buckets), kind, np.int32)

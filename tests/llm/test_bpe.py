@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemine.llm import bpe, queries
+from tastemine.llm.parcels import Butterfly
 from tastemine.llm.tokenizing import vocabulary_file
 from tastemine.llm.words import distinct_chunks
-from tests.helpers import assert_rows, executed_plan
+from tests.helpers import assert_rows, executed_plan, work_done
 from tests.llm.brute_force import tiktoken_encoder
 from tests.llm.corpora import documents, frame, prose, stored_rows, tangled_rows
 
@@ -26,10 +27,10 @@ def test_words_of_chunks_encode_like_the_whole_text_in_tiktoken(text):
     assert [token for word in words for token in bpe.encode_word(word.encode(), RANKS)] == expected_ids(text)
 
 
-@pytest.mark.parametrize("block_bytes", [bpe.BLOCK_BYTES, 60_000])
-def test_odd_rows_encode_like_tiktoken_and_decode_to_their_bytes(spark, block_bytes):
+@pytest.mark.parametrize("layout", [(bpe.BLOCK_BYTES,), (60_000,), (60_000, 4), (80_000, 2)])
+def test_odd_rows_encode_like_tiktoken_and_decode_to_their_bytes(spark, layout):
     rows = [*tangled_rows(), (9000, prose(1, 120_000))]
-    encoded = bpe.encode(documents(spark, rows), RANKS, block_bytes).selectExpr("*", "ids AS row")
+    encoded = bpe.encode(documents(spark, rows), RANKS, *layout).selectExpr("*", "ids AS row")
     ids = [np.array(expected_ids(text or ""), "<u4") for _, text in rows]
     expected = [(key, len(own), own.tobytes(), (text or "").encode()) for (key, text), own in zip(rows, ids)]
     assert_rows(bpe.decode(encoded, RANKS), expected)
@@ -50,6 +51,32 @@ def test_texts_are_split_and_shuffled_only_once(spark):
     assert "ReusedExchange" in executed_plan(bpe.encode(documents(spark, [(1, "some text")]), RANKS))
 
 
+@given(st.integers(1, 10**7), st.integers(2, 300))
+@settings(deadline=None)
+def test_a_butterfly_leads_from_every_task_to_every_other_and_fans_out_no_further_than_asked(n_tasks, fan_out):
+    route = Butterfly.over(n_tasks, fan_out)
+    places, targets = np.random.default_rng(n_tasks).integers(0, route.n_tasks, (2, 2000))
+    for hop in range(len(route.bases)):
+        assert len(set(route.step(hop, places[0], targets))) <= fan_out
+        places = route.step(hop, places, targets)
+    assert np.array_equal(places, targets) and n_tasks <= route.n_tasks < 2 * n_tasks
+
+
+def test_a_block_sends_no_more_bytes_in_a_corpus_of_terabytes():
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z"), (60_000, 7), np.uint8)
+    texts = pa.record_batch({"doc_id": [1], "text": [b" ".join(map(bytes, letters)).decode()]})
+    routes = (Butterfly.over(size // (2 * bpe.BLOCK_BYTES), bpe.FAN_OUT) for size in (10**9, 10**12, 10**14))
+    gigabyte, *larger = (bpe._block_rows(route, 5, texts).nbytes for route in routes)
+    assert max(larger) < 1.1 * gigabyte
+
+
+def test_no_task_hears_of_a_frequent_word_from_all_blocks(spark, tmp_path):
+    docs = documents(spark, [(key, " the" * 250) for key in range(72)])
+    with work_done(spark, tmp_path) as work:
+        assert_rows(bpe.encode(docs, RANKS, 1000, fan_out=6).drop("ids"), [(key, 250) for key in range(72)])
+    assert max(work.fetched) < 72 / 3
+
+
 def test_query_equals_tiktoken(spark, sample_dir):
     rows = [(key, np.array(expected_ids(text), "<u4"), text.encode()) for key, text in stored_rows(sample_dir)]
     expected = [(key, len(ids), sha256(ids).hexdigest(), sha256(data).hexdigest()) for key, ids, data in rows]
