@@ -9,6 +9,9 @@ document holds whole is removed. Stretches that share just their anchor may stil
 sorted at every window: at once if the range holds all of them, or else by a second distributed sort. The result is
 exact, since hashes only choose where suffixes start and every match is made on the bytes themselves.
 
+The more ranges there are, the less of one run each gets. A task therefore holds back as many coded runs as it takes to
+fill its parcels, and sorts them again section by section, into runs that each cover few ranges.
+
 Hot strings do not gather anywhere. A run sends a string only for its first document, and a string that is frequent
 enough to become a splitter is sent only for documents up to the first one in the sample.
 
@@ -23,6 +26,8 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +49,10 @@ RUN_SUFFIXES = 2**18
 # Bounds the splitters and their sample. A corpus that needs more ranges is sorted in passes, each for some anchors.
 MAX_RANGES = 2**15
 
+# About the fewest suffixes in a parcel, and the most runs that are held back for that, at some 30 bytes a suffix.
+_PARCEL_SUFFIXES = 128
+_MAX_HELD_RUNS = 16
+_SECTIONS_PER_RUN = 8
 _SAMPLES_PER_RANGE = 32
 _SAMPLED_SHARE = 1 / 64
 _SLICE_BYTES = 2**15
@@ -152,8 +161,25 @@ class _Sort:
             keys = binary_column(as_strings(drawn.keys), np.arange(len(drawn) + 1))
             yield pa.record_batch({"key": keys, "id": drawn.spans["doc_id"]})
 
+    def _by_section(self, suffixes: Iterator[Suffixes], splitters: _Splitters) -> Iterator[Suffixes]:
+        """The same suffixes, in an order in which a run's worth of them fills the parcels of the ranges it covers."""
+        n_held = min(math.ceil(_PARCEL_SUFFIXES * len(splitters.keys) / self.run_suffixes), _MAX_HELD_RUNS)
+        if n_held <= 1:
+            yield from suffixes
+            return
+        bounds = splitters.keys[:: math.ceil(len(splitters.keys) / (_SECTIONS_PER_RUN * n_held))]
+
+        def sections(run: Suffixes) -> list[tuple[int, bytes]]:
+            cuts = np.concatenate([[0], np.searchsorted(as_strings(run.keys), bounds), [len(run)]])
+            return list(zip(np.flatnonzero(np.diff(cuts)), run.front_coded(np.unique(cuts)).to_pylist()))
+
+        coded = (sections(run) for run, _ in self._sorted_runs(suffixes))
+        while held := sorted(chain.from_iterable(islice(coded, n_held)), key=itemgetter(0)):
+            while held:
+                yield Suffixes.decoded(held.pop()[1], self.layout.width)
+
     def send_runs(self, extract: Extractor, splitters: _Splitters, batches: Batches) -> Batches:
-        for run, repeated in self._sorted_runs(extract(batches)):
+        for run, repeated in self._sorted_runs(self._by_section(extract(batches), splitters)):
             firsts, ends = (np.searchsorted(as_strings(run.keys), splitters.keys, side) for side in ("left", "right"))
             on_splitter = ranges(firsts, ends - firsts)
             repeated[on_splitter] |= run.spans["doc_id"][on_splitter] > np.repeat(splitters.doc_ids, ends - firsts)
@@ -235,8 +261,7 @@ def _anchored_suffixes(layout: Layout, part: int, n_parts: int, batches: Batches
 def _window_suffixes(layout: Layout, batches: Batches) -> Iterator[Suffixes]:
     for batch in batches:
         for coded in batch["data"].to_pylist():
-            run = DecodedRuns.of([coded], layout.width)
-            yield layout.windows(Suffixes(np.repeat(run.keys, run.counts, axis=0), run.spans))
+            yield layout.windows(Suffixes.decoded(coded, layout.width))
 
 
 def _results() -> dict[str, Column]:

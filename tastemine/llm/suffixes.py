@@ -37,6 +37,12 @@ class Suffixes:
         """The suffixes of all ``parts``."""
         return cls(np.concatenate([part.keys for part in parts]), np.concatenate([part.spans for part in parts]))
 
+    @classmethod
+    def decoded(cls, coded: bytes, width: int) -> Suffixes:
+        """The suffixes in one value of ``front_coded``."""
+        run = DecodedRuns.of([coded], width)
+        return cls(np.repeat(run.keys, run.counts, axis=0), run.spans)
+
     def __len__(self) -> int:
         return len(self.spans)
 

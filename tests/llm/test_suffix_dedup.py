@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemine.llm import queries
+from tastemine.llm import queries, suffix_dedup
 from tastemine.llm.arrays import owners
-from tastemine.llm.loser_tree import merge_runs
+from tastemine.llm.loser_tree import as_strings, merge_runs
+from tastemine.llm.parcels import of_kind
 from tastemine.llm.spans import SPAN
 from tastemine.llm.suffix_dedup import remove_repeats, without_repeats
-from tastemine.llm.suffixes import DecodedRuns, Suffixes
+from tastemine.llm.suffixes import DecodedRuns, Layout, Suffixes
 from tests.helpers import assert_rows
 from tests.llm.brute_force import bytes_in_earlier_documents
 from tests.llm.corpora import documents, prose, stored_rows, tangled_rows
@@ -69,13 +70,33 @@ def test_front_coding_round_trip(strings):
 
 @pytest.mark.parametrize(
     "length, options",
-    [(50, {}), (50, {"run_suffixes": 300, "max_ranges": 12}), (12, {"anchor_bytes": 3, "run_suffixes": 4000}), (7, {})],
+    [
+        (50, {}),
+        (50, {"run_suffixes": 300, "max_ranges": 12}),
+        (12, {"anchor_bytes": 3, "run_suffixes": 4000}),
+        (20, {"anchor_bytes": 5, "run_suffixes": 1000}),
+        (7, {}),
+    ],
 )
 def test_removal_equals_brute_force_on_odd_rows(spark, length, options):
     rows = tangled_rows(length)
     assert_rows(summary(remove_repeats(documents(spark, rows), length, **options)), expected_rows(rows, length))
 
 
+@pytest.mark.parametrize("n_ranges", [16, 64, 256])
+def test_parcels_stay_full_as_the_ranges_grow_and_every_suffix_reaches_its_own(n_ranges):
+    strings = [bytes(row) for row in np.random.default_rng(0).integers(1, 256, (2**15, 12), np.uint8)]
+    suffixes, bounds = suffixes_of(strings), sorted(strings)[:: len(strings) // n_ranges][1:]
+    splitters = suffix_dedup._Splitters(as_strings(suffixes_of(bounds).keys), np.full(len(bounds), len(strings)))
+    scanned = map(suffixes.take, np.split(np.arange(len(strings)), 64))
+    sent = suffix_dedup._Sort(Layout(12, 3), 2048, 1).send_runs(iter, splitters, scanned)
+    parcels = [parcel for batch in sent for parcel in of_kind(batch, suffix_dedup._RUN).to_pylist()]
+    arrived = [(parcel["bucket"], Suffixes.decoded(parcel["data"], WIDTH)) for parcel in parcels]
+    assert len(strings) / len(parcels) > 80
+    assert all(set(np.searchsorted(splitters.keys, as_strings(run.keys), "right")) == {to} for to, run in arrived)
+    assert sorted(key for _, run in arrived for key in run.spans["doc_id"]) == list(range(len(strings)))
+
+
 def test_long_and_periodic_texts_are_matched_across_their_slices(spark):
     long = prose(1, 30_000)
     rows = [(1, long[20_000:90_000]), (2, long), (3, "ab" * 100_000), (4, "ba" * 100_000 + "c"), (5, "x" * 70_000)]
