@@ -77,21 +77,26 @@ def near_duplicate_classes(
     is one shingle. Documents are linked if the Jaccard similarity of their shingle sets is at least ``threshold``. The
     smallest id that a document reaches over links names its class, and is the one that is ``kept``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must lie above 0 and be at most 1")
-    search = _Search(Fraction(threshold).limit_denominator(10**6), shingle_words, sketch_size)
-    if not search.least_overlap:
-        raise ValueError(f"sketches of {sketch_size} values would miss links at a threshold of {threshold}")
-    with with_settings(docs.sparkSession, _SMALL_BATCHES):
-        return materialize_step(search.classes, _one_row_per_id(docs.select(frames.doc_id(), frames.text())))
+    return _classes(_one_row_per_id(docs.select(frames.doc_id(), frames.text())), threshold, shingle_words, sketch_size)
 
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """One row of ``docs`` for each class, the one with the smallest id, with its columns unchanged."""
-    dropped = near_duplicate_classes(docs, threshold, shingle_words).where(~F.col("kept")).select("doc_id")
-    return _one_row_per_id(docs).join(dropped, "doc_id", "left_anti").to(docs.schema)
+    unique = _one_row_per_id(docs)
+    dropped = _classes(unique, threshold, shingle_words, SKETCH_SIZE).where(~F.col("kept")).select("doc_id")
+    return unique.join(dropped, "doc_id", "left_anti").to(docs.schema)
+
+
+def _classes(unique: DataFrame, threshold: float, shingle_words: int, sketch_size: int) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie above 0 and be at most 1")
+    search = _Search(Fraction(threshold).limit_denominator(10**6), shingle_words, sketch_size)
+    if not search.least_overlap:
+        raise ValueError(f"sketches of {sketch_size} values would miss links at a threshold of {threshold}")
+    with with_settings(unique.sparkSession, _SMALL_BATCHES):
+        return materialize_step(search.classes, unique.select(frames.doc_id(), frames.text()))
 
 
 def least_overlap(threshold: Fraction, sketch_size: int) -> int:
