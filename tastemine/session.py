@@ -26,6 +26,9 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# An isolated session would start Python workers of its own.
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.artifact.isolation.enabled": "false"}
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 _with_python_workers: WeakSet[SparkContext] = WeakSet()
@@ -77,11 +80,7 @@ def with_fixed_plan(rows: DataFrame) -> DataFrame:
     those that run at the same time.
     """
     spark = rows.sparkSession
-    fixed = spark.newSession()
-    inherited = fixed.conf.getAll
-    for name, value in {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
-        if inherited.get(name) != value:
-            fixed.conf.set(name, value)
+    fixed = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), {**spark.conf.getAll, **_FIXED_PLAN})
     return in_session(fixed, rows)
 
 
