@@ -14,6 +14,9 @@ from weakref import WeakSet
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Without its number in the class name, a stage that a loop repeats is compiled once.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 _SESSION_SETTINGS = {
     # Otherwise a hot join key stays in one task whenever splitting it costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,10 +27,11 @@ _SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **_SHARED_CODE,
 }
 
 # An isolated session would start Python workers of its own.
-_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.artifact.isolation.enabled": "false"}
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.artifact.isolation.enabled": "false", **_SHARED_CODE}
 
 _MAX_CONCURRENT_ACTIONS = 8
 
@@ -124,14 +128,19 @@ class Background:
     def start_python_workers(self) -> None:
         """Have workers load their libraries now, which takes seconds, while the block is still busy in the JVM.
 
-        A quarter of the cores stay free for the block. Workers are reused, so this happens once per application.
+        They start in two halves, so that the other half of the cores stays free for the block. Workers are reused, so
+        this happens once per application.
         """
         context = self._spark.sparkContext
+
+        def start_halves() -> None:
+            for n_workers in (max(1, context.defaultParallelism // 2), context.defaultParallelism):
+                idle = self._spark.range(n_workers, numPartitions=n_workers).mapInPandas(lambda rows: rows, "id long")
+                idle.write.format("noop").mode("append").save()
+
         if context not in _with_python_workers:
             _with_python_workers.add(context)
-            n_workers = max(1, context.defaultParallelism * 3 // 4)
-            idle = self._spark.range(n_workers, numPartitions=n_workers).mapInPandas(lambda rows: rows, "id long")
-            self.start(idle.write.format("noop").mode("append").save)
+            self.start(start_halves)
 
     def __enter__(self) -> Background:
         return self
