@@ -7,6 +7,7 @@ that do: joining an aggregate back, collecting lists, and work that needs a whol
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,14 +44,17 @@ def sorted_lists(rows: DataFrame, key: str, member: str, name: str) -> DataFrame
     return parts.groupBy(key).agg(F.sort_array(F.flatten(F.collect_list("part"))).alias(name))
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, n_rows: float = math.inf
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups with at most ``limit`` rows, and those of the larger groups, or None if there are none.
 
     The first can be handled one group per task; the second need a way that spreads each group. ``rows`` is read
-    here and again with each part, so it should be cheap to read. Keys must not be null.
+    here and again with each part, so it should be cheap to read. Keys must not be null. A caller that knows
+    ``n_rows`` can pass it; within the limit, no group needs counting.
     """
     oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    if oversized.isEmpty():
+    if n_rows <= limit or oversized.isEmpty():
         return rows, None
     oversized, found = measure(oversized, largest=F.max("count"))
     log.info("%d groups by %s have more than %d rows, up to %d", found.n_rows, ", ".join(keys), limit, found.largest)

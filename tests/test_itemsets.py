@@ -7,6 +7,7 @@ import pytest
 
 from tastemine.operators.itemsets.baskets import item_supports
 from tastemine.operators.itemsets.candidates import count_candidates, extend_candidates, levelwise_candidates
+from tastemine.operators.itemsets.hashed_pairs import long_baskets, pack_baskets, paired_entries
 from tastemine.operators.itemsets.mining import common_itemsets, frequent_itemsets
 from tastemine.operators.itemsets.rules import recommend_by_rules
 from tastemine.scratch import materialize
@@ -90,6 +91,15 @@ def test_rare_pairs_are_neither_shuffled_nor_stored(spark, tmp_path):
     assert sum(work.shuffled) + sum(work.stored) < 3 * entries.count()
 
 
+def test_entries_are_shuffled_once_and_few_pairs_send_one_set_of_counters(spark, tmp_path):
+    entries = entries_of(spark, BASKETS).selectExpr("*", "CAST(array() AS array<bigint>) AS prefix")
+    supports = materialize(entries.groupBy("prefix", "item").count().toDF("prefix", "item", "support"))
+    packed = pack_baskets(entries, supports, *long_baskets(entries, 512), min_support=1, crowd=512)
+    with work_done(spark, tmp_path) as work:
+        paired_entries(packed, min_support=1, unchecked_entries=10**6)
+    assert sum(work.shuffled) == entries.count() + 1
+
+
 def test_common_itemsets_keep_sets_exactly_at_the_share(spark):
     expected = [(*row, row[2] / 100) for row in expected_rows(BASKETS, 7)]
     assert any(row[2] == 7 for row in expected)
