@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tastemine.functions.numbers import SCALE, nine_decimals
 from tastemine.operators.overlap import CROWD, Crowded, both_directions, common_members, mark_wanted, overlap_sums
 from tastemine.operators.ranking import join_leading, top_k, with_position
-from tastemine.operators.similarity import MOMENTS, SUMS, correlation, correlations
+from tastemine.operators.similarity import MOMENTS, SUMS, correlation, correlations, pearson_weights
 from tastemine.operators.skew import per_key
 from tastemine.operators.subsets import copy_to_tiles, tile_keys
 from tastemine.scratch import materialize
@@ -42,29 +42,59 @@ def most_similar_first() -> list[Column | str]:
 def nearest_members(
     ratings: DataFrame, requests: DataFrame, members: DataFrame, k: int, crowd: int = CROWD, max_hits: int = MAX_HITS
 ) -> DataFrame:
-    """For each distinct ``(user_id, set_id)`` request, the ``k`` most similar ``(set_id, neighbor_id)`` members.
+    """For each ``(user_id, set_id)`` request, the ``k`` most similar ``(set_id, neighbor_id)`` members.
 
     Returns those columns with ``rank``, the Pearson ``weight``, the ``neighbor_mean`` of all of the neighbour's ratings
-    and the further columns of ``members``. All three tables are read several times.
+    and the further columns of ``members``. All three tables are read several times, and none may repeat a row.
     """
     entries = ratings.selectExpr("user_id AS owner", "movie_id AS feature", "rating AS value")
-    hits, crowded = Crowded.of(entries, crowd).split_off(max_hits)
-    profile = F.array(*(F.max(F.when(F.col("movie_id") == hit, F.col("rating"))) for hit in hits)).cast("array<double>")
-    users = per_key(ratings, ["user_id"], profile.alias("profile"), F.avg("rating").alias("mean"))
-    find_close = partial(_close_users, entries, hits, crowded, users, requests)
-    users, close = concurrently(ratings.sparkSession, partial(materialize, users), find_close)
+    crowded, requests = Crowded.of(entries, crowd), requests.select(*_REQUEST)
+    if min(crowded.n_features, max_hits) > 1:
+        nearest = _nearest_by_profiles(entries, requests, members, k, *crowded.split_off(max_hits))
+    else:
+        nearest = _nearest_of_close(ratings, requests, members, k, crowded)
+    return nearest.select("user_id", *members.columns, "neighbor_mean", "weight", "rank")
+
+
+def nearest_users(ratings: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
+    """``(user_id, neighbor_id, neighbor_mean, weight, rank)``: every user's ``k`` most similar among all users."""
+    everyone = materialize(ratings.select("user_id", F.lit(0).alias("set_id")).distinct())
+    return nearest_members(ratings, everyone, everyone.toDF("neighbor_id", "set_id"), k, crowd).drop("set_id")
+
+
+def _nearest_of_close(
+    ratings: DataFrame, requests: DataFrame, members: DataFrame, k: int, crowded: Crowded
+) -> DataFrame:
+    """Without a second hit only close users have a weight, and their join can carry the one hit along."""
+    weights = pearson_weights(mark_wanted(ratings, requests, "user_id"), crowd=crowded)
+    close = both_directions(materialize(weights.drop("n_common")), "user_a", "user_b", "user_id", "neighbor_id")
+    candidates = common_members(requests, close, "user_id", members, "set_id", "neighbor_id")
+    means = per_key(ratings, ["user_id"], F.avg("rating")).toDF("neighbor_id", "neighbor_mean")
+    return top_k(candidates, _REQUEST, most_similar_first(), k).join(means, "neighbor_id")
 
-    candidates = common_members(requests.select(*_REQUEST), close, "user_id", members, "set_id", "neighbor_id")
-    if len(hits) > 1:
-        candidates, key = materialize(candidates), [*_REQUEST, "neighbor_id"]
-        distant = _by_hits_alone(users, requests, members, candidates, k, crowd).join(candidates, key, "left_anti")
-        distant = distant.join(members, ["set_id", "neighbor_id"]).withColumns(dict.fromkeys(SUMS, F.lit(0)))
-        candidates = candidates.unionByName(distant)
+
+def _nearest_by_profiles(
+    entries: DataFrame, requests: DataFrame, members: DataFrame, k: int, hits: Sequence[int], crowded: Crowded
+) -> DataFrame:
+    """The best of the close users and of those who share hits alone. ``crowded`` holds the other crowded movies."""
+    profile = F.array(*(F.max(F.when(F.col("feature") == hit, F.col("value"))) for hit in hits)).cast("array<double>")
+    users = per_key(entries, ["owner"], profile, F.avg("value")).toDF("user_id", "profile", "mean")
+    find_close = partial(_close_users, entries, hits, crowded, users, requests)
+    users, close = concurrently(entries.sparkSession, partial(materialize, users), find_close)
+
+    close = materialize(common_members(requests, close, "user_id", members, "set_id", "neighbor_id"))
+    distant = (
+        _by_hits_alone(users, requests, members, close, k, crowded.crowd)
+        .join(close, [*_REQUEST, "neighbor_id"], "left_anti")
+        .join(members, ["set_id", "neighbor_id"])
+        .withColumns(dict.fromkeys(SUMS, F.lit(0)))
+    )
 
     # In the sums of a pair, the lower user is the first.
     sides = {"a": F.expr("if(user_id < neighbor_id, own, other)"), "b": F.expr("if(user_id < neighbor_id, other, own)")}
     weighed = (
-        candidates.join(users.toDF("user_id", "own", "user_mean"), "user_id")
+        close.unionByName(distant)
+        .join(users.toDF("user_id", "own", "user_mean"), "user_id")
         .join(users.toDF("neighbor_id", "other", "neighbor_mean"), "neighbor_id")
         .withColumns(sides)
         .withColumns({name: _with_hits(name, len(hits)) for name in SUMS})
@@ -74,12 +104,6 @@ def nearest_members(
     return top_k(weighed.where("weight IS NOT NULL"), _REQUEST, most_similar_first(), k)
 
 
-def nearest_users(ratings: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
-    """``(user_id, neighbor_id, neighbor_mean, weight, rank)``: every user's ``k`` most similar among all users."""
-    everyone = materialize(ratings.select("user_id", F.lit(0).alias("set_id")).distinct())
-    return nearest_members(ratings, everyone, everyone.toDF("neighbor_id", "set_id"), k, crowd).drop("set_id")
-
-
 def _with_hits(name: str, n_hits: int) -> Column:
     """One of the ``SUMS``, whose name lists its factors, with the hits added that profiles ``a`` and ``b`` share."""
     factors = name.partition("sum_")[2]
@@ -96,7 +120,7 @@ def _close_users(
         # Without a hit, a user has no weight from one shared movie, and so need not be joined on its most crowded.
         needs = users.selectExpr("user_id AS owner", "if(array_max(profile) IS NULL, 2, 1) AS needs")
         others = materialize(others.join(needs, "owner"))
-    sums = materialize(overlap_sums(others, 1, MOMENTS, crowded).where(F.col("n_common") + len(hits) >= 2))
+    sums = materialize(overlap_sums(others, 1, MOMENTS, crowded))
     return both_directions(sums, "owner_a", "owner_b", "user_id", "neighbor_id")
 
 

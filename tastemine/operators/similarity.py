@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemine.operators.overlap import CROWD, overlap_lists, overlap_sums
+from tastemine.operators.overlap import CROWD, Crowded, overlap_lists, overlap_sums
 from tastemine.operators.skew import per_key
 from tastemine.scratch import materialize
 
@@ -25,7 +25,9 @@ MOMENTS = {
 SUMS = {"n_common": lambda a, b: F.lit(1), **MOMENTS}
 
 
-def pearson_weights(ratings: DataFrame, of: str = "user", min_common: int = 2, crowd: int = CROWD) -> DataFrame:
+def pearson_weights(
+    ratings: DataFrame, of: str = "user", min_common: int = 2, crowd: int | Crowded = CROWD
+) -> DataFrame:
     """``(<of>_a, <of>_b, n_common, weight)`` between users or between movies.
 
     The weight is the correlation over the ratings that the two have in common, centred on just those. A pair

@@ -41,8 +41,8 @@ def nearest_by_brute_force(rated, user, others, k):
 
 @pytest.mark.parametrize(
     ("n_hits", "stars", "max_hits"),
-    [(3, [1.0, 4.5], 32), (5, [0.5, 2.0, 3.5, 4.0, 5.0], 32), (4, [1.0, 2.0, 5.0], 2)],
-    ids=["large classes", "small classes", "more hits than a profile holds"],
+    [(3, [1.0, 4.5], 32), (5, [0.5, 2.0, 3.5, 4.0, 5.0], 32), (4, [1.0, 2.0, 5.0], 2), (1, [1.0, 2.0, 5.0], 32)],
+    ids=["large classes", "small classes", "more hits than a profile holds", "one hit"],
 )
 def test_members_equal_brute_force_with_all_ties(spark, monkeypatch, n_hits, stars, max_hits):
     monkeypatch.setattr("tastemine.operators.recommend.nearest.TILE_CLASSES", 30)
@@ -50,7 +50,7 @@ def test_members_equal_brute_force_with_all_ties(spark, monkeypatch, n_hits, sta
     rated = ratings_with_hits(120, n_hits, stars)
     rated[-5] = {movie: stars[movie % 2] for movie in range(-2, 75)}
     rated[-6] = {-n_hits: stars[0]}
-    asked = [(user, movie) for user in rated for movie in (-1, -n_hits, user % 75, 999)]
+    asked = [(user, movie) for user in rated for movie in {-1, -n_hits, user % 75, 999}]
     ratings = as_table(spark, rated)
     members = ratings.selectExpr("movie_id AS set_id", "user_id AS neighbor_id")
     requests = table(spark, [*asked, (-99, -1)], "user_id bigint, set_id bigint")
