@@ -91,6 +91,27 @@ def work_done(spark, folder):
     work.shuffled_bytes = [task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks]
 
 
+def assert_survives_a_lost_executor(result, folder):
+    """``result`` has the same rows when it is rebuilt from the shuffle outputs that a loss has left."""
+    expected = result.collect()
+    _lose_an_executor(result.sparkSession)
+    with work_done(result.sparkSession, folder) as work:
+        assert_rows(result, expected)
+    assert expected and sum(work.shuffled) > 0
+
+
+def _lose_an_executor(spark):
+    """Forget every third task's output of every shuffle, as the loss of one of three executors would."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, location = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles = tracker.shuffleStatuses().values().iterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        for task in range(0, len(shuffle.mapStatuses()), 3):
+            shuffle.removeMapOutput(task, location)
+    tracker.incrementEpoch()
+
+
 def _in_order(rows):
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
 
