@@ -4,19 +4,7 @@ import pytest
 
 from tastemine.llm import bpe, queries
 from tastemine.llm.tokenizing import vocabulary_file
-from tests.helpers import assert_rows, work_done
-
-
-def lose_an_executor(spark):
-    """Forget every third task's output of every shuffle, as the loss of one of three executors would."""
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker, location = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-    shuffles = tracker.shuffleStatuses().values().iterator()
-    while shuffles.hasNext():
-        shuffle = shuffles.next()
-        for task in range(0, len(shuffle.mapStatuses()), 3):
-            shuffle.removeMapOutput(task, location)
-    tracker.incrementEpoch()
+from tests.helpers import assert_survives_a_lost_executor
 
 
 def encoded_in_three_hops(spark, data_dir):
@@ -27,9 +15,4 @@ def encoded_in_three_hops(spark, data_dir):
 
 @pytest.mark.parametrize("query", [encoded_in_three_hops, queries.license_labels, queries.filter_interactions])
 def test_a_result_is_rebuilt_from_the_outputs_that_are_left(spark, sample_dir, tmp_path, query):
-    result = query(spark, sample_dir)
-    expected = result.collect()
-    lose_an_executor(spark)
-    with work_done(spark, tmp_path) as work:
-        assert_rows(result, expected)
-    assert sum(work.shuffled) > 0
+    assert_survives_a_lost_executor(query(spark, sample_dir), tmp_path)
