@@ -1,10 +1,15 @@
 """The blocked solver against a literal one, and what it moves. All ratings are made up."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tastemine.operators.recommend.blocks import Block, pack_blocks
+from tastemine.operators.recommend.holdout import split_ratings
 from tastemine.operators.recommend.training import factorize
+from tastemine.operators.recommend.tuning import search_parameters
 from tastemine.scratch import materialize
 from tests.helpers import table, work_done
 from tests.test_factors import RATING_SCHEMA, vectors_of
@@ -86,3 +91,24 @@ def test_all_iterations_run_as_one_job_and_leave_the_session_as_it_was(spark, se
     assert seen == {**before, "spark.sql.adaptive.enabled": "false"}
     assert model.table.sparkSession is spark and spark.conf.getAll == before
     assert model.table.count() == 2 * 901
+
+
+def test_a_search_packs_once_and_frees_the_shuffle_files_of_its_models(spark, tmp_path):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    stars = "pmod(xxhash64(id), 10) / 2 + 0.5 AS rating"
+    ratings = spark.range(10_000).selectExpr("id % 100 AS user_id", "id div 100 AS movie_id", stars)
+    holdout = split_ratings(ratings, ratings.where("user_id = movie_id"))
+    before = shuffle_files()
+    with work_done(spark, tmp_path) as work:
+        results = search_parameters(holdout, [2], [0.1, 0.3])
+    # Packing shuffles each rating twice.
+    assert sum(work.shuffled) < 3 * 10_000
+    deadline = time.monotonic() + 5
+    while len(shuffle_files() - before) >= 10 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(shuffle_files() - before) < 10
+    assert results.count() == 2
