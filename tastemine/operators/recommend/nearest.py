@@ -1,32 +1,37 @@
 """The most similar users among given sets of them, without pairing all raters of the hit movies.
 
-Two users who share a movie other than a hit are *close*, and are found by a join on those movies. For any other two,
-the weight depends only on their *profiles*, which are their ratings of the hits. Users with one profile form a class,
-and a large set is ranked once for each class that asks for it, with one weight per pair of classes. That ranking
-misplaces only the asker's close users, so each asker reads as many more of it as it has of those.
+Two users who share a movie other than a hit are *close*. Each user is sent the rater lists of those movies, and adds up
+their weights on the spot, so pairs are not shuffled to be summed. For any other two, the weight depends only on their
+*profiles*, which are their ratings of the hits. Users with one profile form a class, and a set is ranked once for each
+class that asks for it, with one weight per pair of classes. That ranking misplaces only those of the asker's close
+users who share two hits with it, so each asker reads as many more of it as it may have of those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tastemine.functions.numbers import SCALE, nine_decimals
-from tastemine.operators.overlap import CROWD, Crowded, both_directions, common_members, mark_wanted, overlap_sums
+from tastemine.operators.overlap import CROWD, common_members, mark_wanted
 from tastemine.operators.ranking import join_leading, top_k, with_position
-from tastemine.operators.similarity import MOMENTS, SUMS, correlation, correlations, pearson_weights
+from tastemine.operators.similarity import SUMS, correlations
 from tastemine.operators.skew import per_key
 from tastemine.operators.subsets import copy_to_tiles, tile_keys
-from tastemine.scratch import materialize
-from tastemine.session import concurrently
+from tastemine.scratch import materialize, measure
+from tastemine.session import spread
 
 # Bounds a profile. Crowded movies beyond the most rated this many are joined on, which costs time, never results.
-MAX_HITS = 32
+MAX_HITS = 4096
+# The close users of someone with more movies than this are dealt out over all tasks.
+TASK_MOVIES = 2000
 # About the most asking classes, and the most members of a set, that meet in one tile.
 TILE_CLASSES = 1024
 TILE_MEMBERS = 32_768
@@ -47,119 +52,203 @@ def nearest_members(
     Returns those columns with ``rank``, the Pearson ``weight``, the ``neighbor_mean`` of all of the neighbour's ratings
     and the further columns of ``members``. All three tables are read several times, and none may repeat a row.
     """
-    entries = ratings.selectExpr("user_id AS owner", "movie_id AS feature", "rating AS value")
-    crowded, requests = Crowded.of(entries, crowd), requests.select(*_REQUEST)
-    if min(crowded.n_features, max_hits) > 1:
-        nearest = _nearest_by_profiles(entries, requests, members, k, *crowded.split_off(max_hits))
-    else:
-        nearest = _nearest_of_close(ratings, requests, members, k, crowded)
-    return nearest.select("user_id", *members.columns, "neighbor_mean", "weight", "rank")
+    return _nearest(ratings, requests.select(*_REQUEST), members, k, crowd, max_hits, among_all=False)
 
 
 def nearest_users(ratings: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     """``(user_id, neighbor_id, neighbor_mean, weight, rank)``: every user's ``k`` most similar among all users."""
     everyone = materialize(ratings.select("user_id", F.lit(0).alias("set_id")).distinct())
-    return nearest_members(ratings, everyone, everyone.toDF("neighbor_id", "set_id"), k, crowd).drop("set_id")
+    members = everyone.toDF("neighbor_id", "set_id")
+    return _nearest(ratings, everyone, members, k, crowd, MAX_HITS, among_all=True).drop("set_id")
 
 
-def _nearest_of_close(
-    ratings: DataFrame, requests: DataFrame, members: DataFrame, k: int, crowded: Crowded
+def _nearest(
+    ratings: DataFrame, requests: DataFrame, members: DataFrame, k: int, crowd: int, max_hits: int, among_all: bool
 ) -> DataFrame:
-    """Without a second hit only close users have a weight, and their join can carry the one hit along."""
-    weights = pearson_weights(mark_wanted(ratings, requests, "user_id"), crowd=crowded)
-    close = both_directions(materialize(weights.drop("n_common")), "user_a", "user_b", "user_id", "neighbor_id")
-    candidates = common_members(requests, close, "user_id", members, "set_id", "neighbor_id")
-    means = per_key(ratings, ["user_id"], F.avg("rating")).toDF("neighbor_id", "neighbor_mean")
-    return top_k(candidates, _REQUEST, most_similar_first(), k).join(means, "neighbor_id")
+    """The best of the close users and of those who share hits alone. ``among_all`` says that set 0 holds everyone."""
+    is_crowded = F.col("count") > crowd
+    sizes, movies = measure(
+        ratings.groupBy("movie_id").count(),
+        n_crowded=F.count_if(is_crowded),
+        n_meetings=F.sum(F.when(~is_crowded, F.col("count") * F.col("count"))),
+    )
+    crowded, most_rated = sizes.where(is_crowded), [F.desc("count"), "movie_id"]
+    hits = top_k(crowded.orderBy(*most_rated).limit(max_hits), [is_crowded], most_rated, max_hits, "hit")
+    crowded = materialize(crowded.join(hits.drop("count"), "movie_id", "left"))
+    rated = ratings.select("user_id", "movie_id", F.col("rating").cast("double")).join(crowded, "movie_id", "left")
+    users = rated.groupBy("user_id").agg(
+        F.expr("avg(rating) AS mean"),
+        F.expr("max(if(hit = 1, rating, NULL)) AS top"),
+        F.expr("bit_or(if(hit > 1, shiftleft(1L, hit % 64), 0L)) AS marks"),
+        F.expr("coalesce(min(if(count IS NULL, hash(movie_id), NULL)), hash(user_id)) AS home"),
+        (F.count("*") > TASK_MOVIES).alias("is_heavy"),
+    )
+    users = materialize(mark_wanted(users, requests, "user_id"))
 
+    others = rated.where("hit IS NULL").join(users, "user_id")
+    close = _close_users(others, crowd, movies.n_meetings or 0, k if among_all else None)
+    if among_all:
+        candidates = close.withColumn("set_id", F.lit(0))
+    else:
+        candidates = common_members(requests, materialize(close), "user_id", members, "set_id", "neighbor_id")
+    if min(movies.n_crowded, max_hits) > 1:
+        candidates = _with_hits(materialize(candidates), rated.where("hit IS NOT NULL"), requests, members, k)
+    nearest = top_k(candidates.where("weight IS NOT NULL"), _REQUEST, most_similar_first(), k)
+    means = users.selectExpr("user_id AS neighbor_id", "mean AS neighbor_mean")
+    return nearest.join(means, "neighbor_id").select("user_id", *members.columns, "neighbor_mean", "weight", "rank")
 
-def _nearest_by_profiles(
-    entries: DataFrame, requests: DataFrame, members: DataFrame, k: int, hits: Sequence[int], crowded: Crowded
-) -> DataFrame:
-    """The best of the close users and of those who share hits alone. ``crowded`` holds the other crowded movies."""
-    profile = F.array(*(F.max(F.when(F.col("feature") == hit, F.col("value"))) for hit in hits)).cast("array<double>")
-    users = per_key(entries, ["owner"], profile, F.avg("value")).toDF("user_id", "profile", "mean")
-    find_close = partial(_close_users, entries, hits, crowded, users, requests)
-    users, close = concurrently(entries.sparkSession, partial(materialize, users), find_close)
 
-    close = materialize(common_members(requests, close, "user_id", members, "set_id", "neighbor_id"))
-    distant = (
-        _by_hits_alone(users, requests, members, close, k, crowded.crowd)
-        .join(close, [*_REQUEST, "neighbor_id"], "left_anti")
-        .join(members, ["set_id", "neighbor_id"])
-        .withColumns(dict.fromkeys(SUMS, F.lit(0)))
-    )
+def _close_users(rated: DataFrame, crowd: int, n_meetings: int, k: int | None) -> DataFrame:
+    """``(user_id, neighbor_id, weight, sums)`` for the ``wanted`` users. Each row has one of the last two.
 
-    # In the sums of a pair, the lower user is the first.
-    sides = {"a": F.expr("if(user_id < neighbor_id, own, other)"), "b": F.expr("if(user_id < neighbor_id, other, own)")}
-    weighed = (
-        close.unionByName(distant)
-        .join(users.toDF("user_id", "own", "user_mean"), "user_id")
-        .join(users.toDF("neighbor_id", "other", "neighbor_mean"), "neighbor_id")
-        .withColumns(sides)
-        .withColumns({name: _with_hits(name, len(hits)) for name in SUMS})
-        # A generator keeps Spark from copying all of those sums into the filter below.
-        .select("user_id", *members.columns, "neighbor_mean", F.explode_outer(F.array(correlation())).alias("weight"))
+    Raters carry their rating of the ``top`` hit, and their other hits as bits in ``marks``. Two without a common bit
+    get their weight, and with ``k`` may be left out unless among the user's ``k`` best. The others are unsettled, and
+    get their ``SUMS`` without any hit.
+    """
+    carried = ["user_id", "rating", "top", "marks"]
+    n_pieces, keys = F.ceil(F.coalesce("count", F.lit(1)) / crowd), ["movie_id", "asking", "listed"]
+    # A crowded movie's raters are cut into pieces, and each two pieces make a tile.
+    tiles = (
+        rated.withColumn("piece", F.pmod(F.xxhash64("user_id"), n_pieces))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+        .selectExpr("*", "stack(2, piece, other, nullif(other, piece), piece) AS (asking, listed)")
+        .where("asking IS NOT NULL")
+        .selectExpr(*keys, *carried, "home", "is_heavy", "wanted AND piece = asking asks", "piece = listed is_listed")
+    )
+    lists = (
+        spread(tiles, *keys)
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.when(F.col("asks"), F.struct(*carried, "home", "is_heavy"))).alias("askers"),
+            F.collect_list(F.when(F.col("is_listed"), F.struct(*carried))).alias("raters"),
+        )
+        .selectExpr("askers", *(f"raters.{name} AS all_{name}" for name in carried))
     )
-    return top_k(weighed.where("weight IS NOT NULL"), _REQUEST, most_similar_first(), k)
+    # Users with the same home get the same lists, whose copies then compress to almost nothing.
+    sent = (
+        lists.selectExpr("*", "inline(askers)")
+        .selectExpr("*", "explode(sequence(1, if(is_heavy, size(all_user_id), 1))) AS at")
+        .where("size(all_user_id) > 0")
+        .selectExpr(
+            *carried,
+            "if(is_heavy, hash(user_id, all_user_id[at - 1]), home) AS home",
+            *(f"if(is_heavy, slice(all_{name}, at, 1), all_{name}) AS all_{name}" for name in carried),
+        )
+    )
+    arrived = spread(sent, "home", n_rows=n_meetings).sortWithinPartitions("home", "user_id")
+    id_type = rated.schema["user_id"].dataType.simpleString()
+    sums = ", ".join(f"{name} double" for name in SUMS)
+    schema = f"user_id {id_type}, neighbor_id {id_type}, weight double, sums struct<{sums}>"
+    return arrived.mapInArrow(partial(_weigh_batches, k), schema)
 
 
-def _with_hits(name: str, n_hits: int) -> Column:
-    """One of the ``SUMS``, whose name lists its factors, with the hits added that profiles ``a`` and ``b`` share."""
-    factors = name.partition("sum_")[2]
-    terms = (" * ".join(f"{side}[{hit}]" for side in factors) or "1" for hit in range(n_hits))
-    return F.expr(" + ".join([name, *(f"nvl2(a[{hit}] + b[{hit}], {term}, 0)" for hit, term in enumerate(terms))]))
+def _weigh_batches(k: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch's last asker waits for the next batch, which may hold more of its lists."""
+    waiting = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()
+        homes, users = (rows[name].to_numpy(zero_copy_only=False) for name in ("home", "user_id"))
+        askers = np.concatenate([[0], np.cumsum((homes[1:] != homes[:-1]) | (users[1:] != users[:-1]))])
+        n_whole = np.searchsorted(askers, askers[-1])
+        if n_whole:
+            yield _weigh(rows[:n_whole], askers[:n_whole], k)
+        waiting = [rows[n_whole:]]
+    for rows in waiting:
+        yield _weigh(rows, np.zeros(len(rows), np.int64), k)
 
 
-def _close_users(
-    entries: DataFrame, hits: Sequence[int], crowded: Crowded, users: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """``(user_id, neighbor_id)`` in both directions, with the ``SUMS`` over their shared movies other than the hits."""
-    others = mark_wanted(entries.where(~F.col("feature").isin(hits)), requests.selectExpr("user_id AS owner"), "owner")
-    if crowded.n_features:
-        # Without a hit, a user has no weight from one shared movie, and so need not be joined on its most crowded.
-        needs = users.selectExpr("user_id AS owner", "if(array_max(profile) IS NULL, 2, 1) AS needs")
-        others = materialize(others.join(needs, "owner"))
-    sums = materialize(overlap_sums(others, 1, MOMENTS, crowded))
-    return both_directions(sums, "owner_a", "owner_b", "user_id", "neighbor_id")
+def _weigh(rows: pa.RecordBatch, askers: np.ndarray, k: int | None) -> pa.RecordBatch:
+    """The result of ``_close_users`` for all lists of some ``askers``, which are numbered in ascending order."""
+    row = np.repeat(np.arange(len(rows)), rows["all_user_id"].value_lengths().to_numpy())
+
+    def both(name: str, at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        own, other = (values.to_numpy(zero_copy_only=False) for values in (rows[name], rows[f"all_{name}"].flatten()))
+        return own[row[at]], other[at]
+
+    raters = rows["all_user_id"].flatten()
+    neighbors, ids = pd.factorize(raters.to_numpy(zero_copy_only=False), sort=True)
+    _, first, pair = np.unique(askers[row] * len(ids) + neighbors, return_index=True, return_inverse=True)
+    sums = np.array(_sums(pair, *both("rating", slice(None)), len(first)), np.float64)
+    a, b = both("top", first)
+    with_top = np.flatnonzero(~np.isnan(a + b))
+    weights = correlations(*(sums + _sums(with_top, a[with_top], b[with_top], len(first))))
+    is_other, is_settled = np.not_equal(*both("user_id", first)), np.bitwise_and(*both("marks", first)) == 0
+    best = np.flatnonzero(is_other & is_settled & ~np.isnan(weights))
+    if k is not None:
+        asker = askers[row[first[best]]]
+        order = np.argsort((asker << 32) - np.rint(weights[best] * SCALE).astype(np.int64), kind="stable")
+        best = best[order][np.arange(len(best)) - np.searchsorted(asker, asker) < k]
+    kept = np.concatenate([best, np.flatnonzero(is_other & ~is_settled)])
+    return pa.record_batch(
+        {
+            "user_id": rows["user_id"].take(row[first[kept]]),
+            "neighbor_id": raters.take(first[kept]),
+            "weight": pa.array(weights[kept], mask=~is_settled[kept]),
+            "sums": pa.StructArray.from_arrays(list(sums[:, kept]), list(SUMS), mask=pa.array(is_settled[kept])),
+        }
+    )
+
+
+def _with_hits(close: DataFrame, of_hits: DataFrame, requests: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The ``close`` candidates with all weights settled, and the candidates who share nothing but hits."""
+    profile = F.sort_array(F.collect_list(F.struct("hit", "rating"))).alias("profile")
+    profiles = materialize(of_hits.groupBy("user_id").agg(profile).where("element_at(profile, -1).hit > 1"))
+    unsettled = close.where("sums IS NOT NULL")
+    settled = (
+        unsettled.join(profiles.toDF("user_id", "own"), "user_id")
+        .join(profiles.toDF("neighbor_id", "other"), "neighbor_id")
+        .withColumn("weight", F.arrow_udf(_settle, DoubleType())("sums", "own", "other"))
+    )
+    distant = (
+        _by_hits_alone(profiles.where("size(profile) > 1"), requests, members, unsettled, k)
+        .join(unsettled, [*_REQUEST, "neighbor_id"], "left_anti")
+        .join(members, ["set_id", "neighbor_id"])
+    )
+    columns = ["user_id", *members.columns, "weight"]
+    return close.where("sums IS NULL").select(columns).union(settled.select(columns)).union(distant.select(columns))
 
 
 def _by_hits_alone(
-    users: DataFrame, requests: DataFrame, members: DataFrame, close: DataFrame, k: int, crowd: int
+    profiles: DataFrame, requests: DataFrame, members: DataFrame, misplaced: DataFrame, k: int
 ) -> DataFrame:
-    """``(user_id, set_id, neighbor_id)``, among which are each request's ``k`` best that are not ``close``."""
-    profiles = users.where("size(array_compact(profile)) >= 2").drop("mean")
+    """``(user_id, set_id, neighbor_id, weight)``, among which are each request's ``k`` best but the ``misplaced``."""
     classed = materialize(profiles.join(per_key(profiles, ["profile"], F.min("user_id").alias("class_id")), "profile"))
-    askers = requests.select(*_REQUEST).join(classed, "user_id")
     neighbors = classed.withColumnRenamed("user_id", "neighbor_id")
-    members = members.select("set_id", "neighbor_id").join(neighbors, "neighbor_id")
-    n_close = per_key(close, _REQUEST, F.count("*").alias("n_close"))
+    members = materialize(members.select("set_id", "neighbor_id").join(neighbors, "neighbor_id"))
     askers = materialize(
-        askers.join(per_key(members, ["set_id"], F.count("*").alias("n_members")), "set_id")
-        .join(n_close, _REQUEST, "left")
+        requests.join(classed, "user_id")
+        .join(per_key(misplaced, _REQUEST, F.count("*").alias("n_misplaced")), _REQUEST, "left")
         # The asker may be a member too.
-        .withColumn("depth", k + 1 + F.coalesce("n_close", F.lit(0)))
+        .withColumn("depth", k + 1 + F.coalesce("n_misplaced", F.lit(0)))
     )
-    in_small = askers.where(F.col("n_members") <= crowd).select(*_REQUEST).join(members, "set_id")
-    of_large = askers.where(F.col("n_members") > crowd)
     ranking = F.struct("set_id", "class_id").alias("ranking")
-    rankings = materialize(_rank_by_class(of_large, members).select(ranking, "neighbor_id", "weight"))
-    ranked = with_position(rankings, most_similar_first(), ["ranking"])
-    in_large = join_leading(of_large.select(*_REQUEST, "depth", ranking), ranked, "ranking", "depth")
-    found = in_small.select(*_REQUEST, "neighbor_id").union(in_large.select(*_REQUEST, "neighbor_id"))
-    return found.where("user_id != neighbor_id")
+    rankings = _rank_by_class(askers, members).groupBy(ranking, "neighbor_id").agg(F.max("weight").alias("weight"))
+    ranked = with_position(materialize(rankings), most_similar_first(), ["ranking"])
+    found = join_leading(askers.select(*_REQUEST, "depth", ranking), ranked, "ranking", "depth")
+    return found.select(*_REQUEST, "neighbor_id", "weight").where("user_id != neighbor_id")
 
 
 def _rank_by_class(askers: DataFrame, members: DataFrame) -> DataFrame:
-    """``(set_id, class_id, neighbor_id, weight)``: from each tile, as many of the best as the class's askers read."""
-    classes = materialize(
-        askers.groupBy("set_id", "n_members", "class_id", "profile").agg(F.max("depth").alias("depth"))
+    """``(set_id, class_id, neighbor_id, weight)``: from each tile, as many of the best as the class's askers read.
+
+    Of two shared hits, the less rated leads neither profile. Classes and members therefore meet on each of their hits
+    but the first, and some meet more than once.
+    """
+    classes = materialize(askers.groupBy("set_id", "class_id", "profile").agg(F.max("depth").alias("depth")))
+    classes, members = (
+        rows.selectExpr("*", "explode(slice(profile.hit, 2, size(profile))) AS hit")
+        .withColumn("place", F.struct("set_id", "hit"))
+        .drop("hit")
+        for rows in (classes, members)
     )
-    counts = F.ceil(F.count("*") / TILE_CLASSES), F.ceil(F.max("n_members") / TILE_MEMBERS)
-    grids = materialize(classes.groupBy("set_id").agg(*counts).toDF("set_id", "blocks_0", "blocks_1"))
-    blocks, keys = [F.col("blocks_0"), F.col("blocks_1")], tile_keys("set_id", 2)
+    across, down = (
+        rows.groupBy("place").agg(F.ceil(F.count("*") / most).alias(f"blocks_{axis}"))
+        for axis, (rows, most) in enumerate([(classes, TILE_CLASSES), (members, TILE_MEMBERS)])
+    )
+    grids = materialize(across.join(down, "place"))
+    blocks, keys = [F.col("blocks_0"), F.col("blocks_1")], tile_keys("place", 2)
     sides = (
-        copy_to_tiles(rows.join(grids, "set_id"), "set_id", member, axis, blocks)
+        copy_to_tiles(rows.join(grids, "place"), "place", member, axis, blocks)
         for axis, (rows, member) in enumerate([(classes, "class_id"), (members, "neighbor_id")])
     )
     asking, ranked = (side.toDF(*side.columns).groupBy(*keys) for side in sides)
@@ -172,13 +261,16 @@ def _rank_tile(classes: pa.Table, members: pa.Table) -> pa.Table:
     _, firsts, member_class = np.unique(members["class_id"].to_numpy(), return_index=True, return_inverse=True)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(classes) and len(members):
-        theirs = np.stack(members["profile"].take(firsts).to_numpy(), axis=1)
-        rated, stars = (~np.isnan(theirs)).astype(np.float64), np.nan_to_num(theirs)
-        for row, (profile, depth) in enumerate(zip(classes["profile"].to_numpy(), classes["depth"].to_pylist())):
-            own = ~np.isnan(profile)
-            a, b, both = profile[own], stars[own], rated[own]
-            by_class = correlations(both.sum(0), a @ both, b.sum(0), a * a @ both, (b * b).sum(0), a @ b)
-            weights = by_class[member_class]
+        entries = _entries(members["profile"].take(firsts).combine_chunks())
+        by_hit = np.argsort(entries[1], kind="stable")
+        theirs, hits, stars = (values[by_hit] for values in entries)
+        askers, own_hits, own_stars = _entries(classes["profile"].combine_chunks())
+        starts, ends = (np.searchsorted(hits, own_hits, side) for side in ("left", "right"))
+        for row, depth in enumerate(classes["depth"].to_pylist()):
+            own = slice(*np.searchsorted(askers, [row, row + 1]))
+            shared = np.concatenate(list(map(np.arange, starts[own], ends[own])))
+            a = np.repeat(own_stars[own], ends[own] - starts[own])
+            weights = correlations(*_sums(theirs[shared], a, stars[shared], len(firsts)))[member_class]
             best = np.flatnonzero(~np.isnan(weights))
             if len(best) > depth:
                 order = best - np.rint(weights[best] * SCALE).astype(np.int64) * len(members)
@@ -187,3 +279,24 @@ def _rank_tile(classes: pa.Table, members: pa.Table) -> pa.Table:
     rows, best, weights = map(np.concatenate, zip(*found))
     pairs = classes.select(["set_id", "class_id"]).take(rows)
     return pairs.append_column("neighbor_id", members["neighbor_id"].take(best)).append_column("weight", [weights])
+
+
+def _settle(sums: pa.Array, own: pa.Array, other: pa.Array) -> pa.Array:
+    """The weights from ``SUMS`` that lack the hits which the two profiles share."""
+    (pairs, own_hits, a), (other_pairs, other_hits, b) = _entries(own), _entries(other)
+    keys = (pairs << 32) + own_hits, (other_pairs << 32) + other_hits
+    _, in_own, in_other = np.intersect1d(*keys, assume_unique=True, return_indices=True)
+    added = _sums(pairs[in_own], a[in_own], b[in_other], len(sums))
+    weights = correlations(*(part.to_numpy() + more for part, more in zip(sums.flatten(), added)))
+    return pa.array(weights, mask=np.isnan(weights))
+
+
+def _entries(profiles: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of its profile, the hit and the rating of every entry."""
+    hits, stars = (values.to_numpy() for values in profiles.flatten().flatten())
+    return np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy()), hits, stars
+
+
+def _sums(pairs: np.ndarray, a: np.ndarray, b: np.ndarray, n_pairs: int) -> list[np.ndarray]:
+    """The ``SUMS`` of each pair, from both of its ratings of every shared movie."""
+    return [np.bincount(pairs, terms, n_pairs) for terms in (None, a, b, a * a, b * b, a * b)]

@@ -13,10 +13,11 @@ from tastemine.operators.ranking import join_leading, top_k, with_position
 from tastemine.operators.ratings import PAIR
 from tastemine.operators.recommend.evaluation import error_of
 from tastemine.operators.recommend.holdout import Holdout, with_fallback
-from tastemine.operators.recommend.nearest import most_similar_first, nearest_members, nearest_users
+from tastemine.operators.recommend.nearest import TASK_MOVIES, most_similar_first, nearest_members, nearest_users
 from tastemine.operators.similarity import pearson_weights
 from tastemine.operators.skew import matching
 from tastemine.scratch import materialize, measure
+from tastemine.session import spread
 
 NEIGHBORS = 4
 DENOMINATORS = ("signed", "absolute")
@@ -111,8 +112,9 @@ def recommend_from_neighbors(
     """
     nearest = nearest_users(ratings, n_neighbors).withColumn("weight", nine_decimals(F.col("weight")))
     in_thousandths = F.bool_and(F.expr("rating = rint(rating * 1000) / 1000")).alias("coarse")
-    users = materialize(
-        ratings.groupBy("user_id").agg(F.count("*").alias("n_own"), F.avg("rating").alias("user_mean"), in_thousandths)
+    users, all_users = measure(
+        ratings.groupBy("user_id").agg(F.count("*").alias("n_own"), F.avg("rating").alias("user_mean"), in_thousandths),
+        n_heavy=F.count_if(F.col("n_own") > TASK_MOVIES),
     )
     circle = Window.partitionBy("user_id")
     is_longest = F.row_number().over(circle.orderBy(F.desc("n_movies"), "neighbor_id")) == 1
@@ -124,15 +126,19 @@ def recommend_from_neighbors(
         .withColumn("n_wanted", k + F.col("n_own") + F.sum("n_movies").over(circle) - F.col("n_movies"))
         .withColumn("is_long", is_longest & F.col("coarse") & (F.col("n_movies") > long_history)),
         n_long=F.count_if("is_long"),
+        n_votes=F.sum(F.expr("if(is_long, least(n_wanted, n_movies), n_movies)")),
     )
     histories = ratings.selectExpr("user_id AS neighbor_id", "movie_id", "rating")
     votes = neighbors.where("NOT is_long").join(histories, "neighbor_id")
     if found.n_long:
         votes = votes.unionByName(_votes_of_long_histories(neighbors.where("is_long"), histories, votes))
+    # A user's own ratings join the votes without a weight. Unless a history is too long, one shuffle by user will do.
+    votes = votes.unionByName(ratings.select(*PAIR), allowMissingColumns=True)
+    votes = spread(votes, *(PAIR if all_users.n_heavy else ["user_id"]), n_rows=found.n_votes or 0)
     score = F.expr("max(user_mean) + sum(weight * (rating - neighbor_mean)) / sum(weight)")
-    scores = votes.groupBy(*PAIR).agg(score.alias("score"))
+    scores = votes.groupBy(*PAIR).agg(score.alias("score"), F.expr("every(weight IS NOT NULL) AS is_new"))
     best_first = [floor_units(F.col("score"), 6, EPSILON).desc(), "movie_id"]
-    best = top_k(scores.join(ratings, PAIR, "left_anti"), ["user_id"], best_first, k)
+    best = top_k(scores.where("is_new"), ["user_id"], best_first, k)
     return best.select("user_id", "rank", "movie_id", "score")
 
 

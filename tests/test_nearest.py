@@ -63,6 +63,31 @@ def test_members_equal_brute_force_with_all_ties(spark, monkeypatch, n_hits, sta
     assert_rows(found.select("user_id", "set_id", "rank", "neighbor_id", "weight"), expected)
 
 
+def ratings_with_lesser_hits(n_users, n_lesser):
+    """Besides the one hit, every user rates one of the lesser hits, and every fifth a second one."""
+    rated, rng = ratings_with_hits(n_users, 1, [1.0, 2.5, 4.0]), random.Random(5)
+    for number, user in enumerate(rated):
+        for lesser in rng.sample(range(n_lesser), 1 + (number % 5 == 0)):
+            rated[user][-2 - lesser] = rng.choice([1.0, 3.0, 4.5])
+    return rated
+
+
+def test_many_lesser_hits_and_a_heavy_user_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("tastemine.operators.recommend.nearest.TASK_MOVIES", 50)
+    rated = ratings_with_lesser_hits(700, 70)
+    rated[-5] = {movie: 1.0 + movie % 4 for movie in range(-71, 200)}
+    found = nearest_users(as_table(spark, rated), 3, crowd=7)
+    expected = [(user, *row) for user in rated for row in nearest_by_brute_force(rated, user, rated, 3)]
+    assert_rows(found.select("user_id", "rank", "neighbor_id", "weight"), expected)
+
+
+def test_the_raters_of_many_lesser_hits_are_not_paired(spark, tmp_path):
+    ratings = as_table(spark, ratings_with_lesser_hits(8000, 70))
+    with work_done(spark, tmp_path) as work:
+        assert nearest_users(ratings, 3, crowd=20).count() > 2 * 8000
+    assert sum(work.shuffled) + sum(work.stored) < 80 * 8000
+
+
 def test_the_nearest_of_all_users_equal_brute_force(spark):
     rated = ratings_with_hits(100, 3, [1.0, 3.0, 4.0])
     found = nearest_users(as_table(spark, rated), 3, crowd=20)
