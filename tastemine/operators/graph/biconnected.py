@@ -36,7 +36,21 @@ class Blocks:
 
 def split_into_blocks(graph: Graph, amounts: Sequence[str] = (), task_edges: int = TASK_EDGES) -> Blocks:
     """The blocks of ``graph``, whose vertices have the columns ``amounts``."""
-    vertices, (n_vertices,) = measure(graph.vertices.select("vertex", "component", *amounts))
+    vertices, tree, edges = _tie_forest(graph, amounts, task_edges)
+    edges = edges.select(*EDGE, "component", "late.vertex").join(tree.select("vertex", "block"), "vertex")
+    edges = materialize(edges.drop("vertex"))
+
+    members = arcs(edges).groupBy("block", "vertex", "component").agg(F.count("*").alias("degree"))
+    if amounts:
+        members = members.join(_amounts_beyond(tree, vertices, amounts), ["block", "vertex", "component"])
+    return Blocks(edges, members)
+
+
+def _tie_forest(graph: Graph, amounts: Sequence[str], task_edges: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The vertices, their ``subtrees`` with each one's ``block``, and the edges with an ``early`` and ``late`` end."""
+    sized = graph.vertices.select("vertex", "component", *amounts).join(graph.sizes(), "component")
+    vertices, found = measure(sized, largest=F.max("n_members"))
+    n_levels = (2 * (found.largest or 0)).bit_length()
     tree = subtrees(spanning_forest(graph.edges, task_edges), vertices, amounts)
     roots = vertices.where("vertex = component").selectExpr("vertex", "0L AS enter", f"{_NEVER} AS leave")
     spans = tree.select(*roots.columns).union(roots).selectExpr("vertex", "struct(enter, leave, vertex) AS span")
@@ -44,17 +58,11 @@ def split_into_blocks(graph: Graph, amounts: Sequence[str] = (), task_edges: int
     edges = materialize(at_both_ends(graph.edges, spans, "span").selectExpr(*EDGE, "component", *ends))
 
     across = edges.where("early.leave < late.enter").selectExpr("early.vertex AS src", "late.vertex AS dst")
-    reaching = _with_reach(tree, edges, (2 * n_vertices).bit_length()).join(spans.toDF("parent", "above"), "parent")
+    reaching = _with_reach(tree, edges, n_levels).join(spans.toDF("parent", "above"), "parent")
     upward = reaching.where("low < above.enter OR high > above.leave").select("vertex", "parent")
     tied = connected_components(across.union(upward)).toDF("vertex", "block")
     tree = materialize(tree.join(tied, "vertex", "left").withColumn("block", F.coalesce("block", "vertex")))
-    edges = edges.select(*EDGE, "component", "late.vertex").join(tree.select("vertex", "block"), "vertex")
-    edges = materialize(edges.drop("vertex"))
-
-    members = arcs(edges).groupBy("block", "vertex", "component").agg(F.count("*").alias("degree"))
-    if amounts:
-        members = members.join(_amounts_beyond(tree, vertices, amounts), ["block", "vertex"])
-    return Blocks(edges, members)
+    return vertices, tree, edges
 
 
 def articulation_points(graph: Graph) -> DataFrame:
@@ -62,7 +70,8 @@ def articulation_points(graph: Graph) -> DataFrame:
 
     It would fall into ``n_parts``, and ``n_cut_off`` vertices would be outside the largest of them.
     """
-    members = split_into_blocks(Graph(graph.edges, graph.vertices.selectExpr("*", "1L AS n")), ["n"]).members
+    vertices, tree, _ = _tie_forest(Graph(graph.edges, graph.vertices.selectExpr("*", "1L AS n")), ["n"], TASK_EDGES)
+    members = _amounts_beyond(tree, vertices, ["n"])
     sides = members.groupBy("vertex", "component").agg(F.count("*").alias("n_parts"), F.expr("min(n) - 1 AS n_cut_off"))
     return sides.where("n_parts > 1")
 
@@ -96,4 +105,4 @@ def _amounts_beyond(tree: DataFrame, vertices: DataFrame, amounts: Sequence[str]
     wholes = per_key(vertices, ["component"], *(F.sum(name).alias(f"all_{name}") for name in amounts))
     ends = tree.join(wholes, "component").selectExpr("*", "explode(array(vertex, parent)) AS member")
     beyond = (F.expr(f"max(all_{n}) - sum(if(member = parent, {n}, all_{n} - {n})) AS {n}") for n in amounts)
-    return ends.groupBy("block", "member").agg(*beyond).withColumnRenamed("member", "vertex")
+    return ends.groupBy("block", "member", "component").agg(*beyond).withColumnRenamed("member", "vertex")

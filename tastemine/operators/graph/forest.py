@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tastemine.operators.graph.components import TASK_EDGES, connected_components
 from tastemine.operators.graph.edges import EDGE, arcs, at_both_ends
 from tastemine.operators.ranking import with_position
-from tastemine.operators.skew import per_key
+from tastemine.operators.skew import per_key, split_by_size
 from tastemine.scratch import fold, materialize, measure
+from tastemine.session import spread
 
 # Each stored step of ranking a tour lets every arc look this many times farther back.
 _HOPS = 4
@@ -23,11 +24,19 @@ _HOPS = 4
 def spanning_forest(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """A stored table of those ``(src, dst)`` that form one tree for each component.
 
-    Every vertex picks its lowest-hashed edge and the picked edges are contracted (Borůvka, 1926), which at least halves
-    the vertices, until the rest is within the bound for one task.
+    If the edges name their ``component``, those of up to ``task_edges`` are spanned within tasks. Elsewhere each
+    vertex picks its lowest-hashed edge and the picked edges are contracted (Borůvka, 1926), which at least halves the
+    vertices, until the rest is within that bound.
     """
-    left, (n_left,) = measure(edges.select(*EDGE, F.struct(*EDGE).alias("edge")))
-    chosen = []
+    chosen, large = [], edges
+    if "component" in edges.columns:
+        edges, (n_edges,) = measure(edges.select(*EDGE, "component"))
+        small, large = split_by_size(edges, ["component"], task_edges, n_edges)
+        small = spread(small, "component", n_rows=n_edges).select(*EDGE)
+        chosen.append(small.mapInArrow(_without_cycles, small.schema))
+        if large is None:
+            return materialize(*chosen)
+    left, (n_left,) = measure(large.select(*EDGE, F.struct(*EDGE).alias("edge")))
     while n_left > task_edges:
         offers = arcs(left.select(*EDGE, F.struct(F.xxhash64("edge").alias("hash"), "edge", *EDGE).alias("pick")))
         picks = materialize(offers.groupBy("vertex").agg(F.min("pick").alias("pick")).select("pick.*").distinct())
@@ -44,22 +53,25 @@ def subtrees(forest: DataFrame, vertices: DataFrame, amounts: Sequence[str]) ->
 
     A tree is rooted at the vertex that names its ``component``. A walk around it passes each edge twice; the steps are
     numbered from 1, and a vertex's subtree is all that is entered from its own ``enter`` to its ``leave``. ``amounts``
-    are summed over that subtree. The walk is numbered by pointer jumping (Wyllie, 1979).
+    are summed over that subtree. The walk is numbered by pointer jumping (Wyllie, 1979), in which a tree takes part
+    only for as long as its size requires. ``vertices`` gives that size as ``n_members``.
     """
     sums = ["step", *amounts]
     # An arc that has looked back to the start points at a loop, which no arc is. One of its own is not a hot key.
     own_loop = "struct(xxhash64(arc) AS vertex, xxhash64(arc) AS neighbor)"
     farther = f"if(earlier.back.vertex != earlier.back.neighbor, earlier.back, {own_loop}) AS back"
 
-    def jump(tour: DataFrame, _: int) -> DataFrame:
-        earlier, reached = tour.selectExpr("arc AS back", f"struct(back, {', '.join(sums)}) AS earlier"), tour
+    def jump(tour: DataFrame, n_jumps: int) -> DataFrame:
+        is_open = 2 * (F.col("n_members") - 1) > _HOPS**n_jumps
+        reached = tour.where(is_open)
+        earlier = reached.selectExpr("arc AS back", f"struct(back, {', '.join(sums)}) AS earlier")
         added = [f"{name} + coalesce(earlier.{name}, 0) AS {name}" for name in sums]
         for _ in range(_HOPS - 1):
-            reached = reached.join(earlier, "back", "left").selectExpr("arc", "component", farther, *added)
-        return reached
+            reached = reached.join(earlier, "back", "left").selectExpr("arc", "component", "n_members", farther, *added)
+        return reached.union(tour.where(~is_open))
 
-    tour, (n_arcs,) = measure(_linked_arcs(forest, vertices, amounts))
-    tour = fold(jump, range(math.ceil(math.log(n_arcs + 1, _HOPS))), tour)
+    tour, found = measure(_linked_arcs(forest, vertices, amounts), largest=F.max("n_members"))
+    tour = fold(jump, range(math.ceil(math.log(2 * (found.largest or 1) - 1, _HOPS))), tour)
     passing = F.struct(*sums, "arc")
     edges = tour.groupBy(F.sort_array(F.array("arc.vertex", "arc.neighbor")), "component")
     return materialize(
@@ -85,6 +97,7 @@ def _linked_arcs(forest: DataFrame, vertices: DataFrame, amounts: Sequence[str])
         .selectExpr(
             "struct(vertex, neighbor) AS arc",
             "component",
+            "n_members",
             "struct(if(vertex = component AND position = 1, vertex, came_from) AS vertex, vertex AS neighbor) AS back",
             "1L AS step",
             *(f"if(position = 1, {name}, 0) AS {name}" for name in amounts),

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemine.operators.graph import betweenness, paths
-from tastemine.operators.graph.biconnected import split_into_blocks
+from tastemine.operators.graph.biconnected import articulation_points, split_into_blocks
 from tastemine.operators.graph.components import Graph
 from tastemine.operators.graph.decremental import arc_credit_after_cut, credit_after_cut
 from tastemine.operators.graph.divisive import Cutting, divide
@@ -18,7 +18,7 @@ from tastemine.operators.graph.forest import spanning_forest
 from tastemine.operators.graph.search import Component
 from tastemine.scratch import materialize
 from tests import brute_force
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, work_done
 from tests.test_graph import EDGES, LADDER, TWO_TRIANGLES, clustered_edges, edge_table
 
 
@@ -41,6 +41,17 @@ def test_a_spanning_forest_by_contraction(spark):
     assert set(forest) <= set(edges) and brute_force.components(forest) == label and len(forest) == len(label) - 2
 
 
+def test_the_rounds_of_a_walk_follow_the_largest_component_and_not_the_whole_graph(spark, tmp_path):
+    short = [(3 * n + step, 3 * n + step + 1) for n in range(3000) for step in (0, 1)]
+    long = [(n, n + 1) for n in range(10_000, 10_099)]
+    graph = Graph.of(edge_table(spark, short + long))
+    with work_done(spark, tmp_path) as work:
+        points = articulation_points(graph).collect()
+    expected = [(3 * n + 1, 3 * n, 2, 1) for n in range(3000)]
+    assert_rows(points, expected + [(10_000 + n, 10_000, 2, min(n, 99 - n)) for n in range(1, 99)])
+    assert sum(work.stored) < 21 * len(short + long)
+
+
 def test_edges_share_a_block_unless_some_vertex_separates_them(spark):
     rng = random.Random(5)
     sparse = {tuple(sorted(rng.sample(range(1000, 1090), 2))) for _ in range(105)}
