@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from tastemine.operators.itemsets.baskets import item_supports
+from tastemine.operators.itemsets.baskets import genres_by_user, item_supports
 from tastemine.operators.itemsets.candidates import count_candidates, extend_candidates, levelwise_candidates
 from tastemine.operators.itemsets.hashed_pairs import long_baskets, pack_baskets, paired_entries
 from tastemine.operators.itemsets.mining import common_itemsets, frequent_itemsets
@@ -139,3 +139,16 @@ def test_rules_reach_past_a_basket_that_has_the_best_items_already(spark):
 def test_support_below_one_is_refused(spark):
     with pytest.raises(ValueError, match="min_support"):
         frequent_itemsets(entries_of(spark, [{1}]), 0)
+
+
+def test_no_task_gathers_a_hit_or_a_share_of_all_genre_entries(spark, settings, monkeypatch, tmp_path):
+    """The made-up users all rate movie 0, and one other movie each."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tastemine.session.TASK_ROWS", 500)
+    ratings = materialize(spark.range(6000).selectExpr("id AS user_id", "stack(2, 0L, 1 + id % 1000) AS movie_id"))
+    genres = ["Spy|Spy|", None, "Chase|Spy", ""]
+    movies = table(spark, [(n, genres[n % 4]) for n in range(1001)], "movie_id bigint, genres string")
+    with work_done(spark, tmp_path) as work:
+        entries = genres_by_user(ratings, movies, popular=100).collect()
+    assert_rows(entries, [(n, "Spy") for n in range(6000)] + [(n, "Chase") for n in range(1, 6000, 4)])
+    assert max(work.fetched) < 4500 and sorted(work.fetched)[-2] < 500
