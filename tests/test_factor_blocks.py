@@ -93,6 +93,17 @@ def test_all_iterations_run_as_one_job_and_leave_the_session_as_it_was(spark, se
     assert model.table.count() == 2 * 901
 
 
+def test_users_with_the_same_movies_send_their_factors_to_few_blocks(spark):
+    """Circles of ten users rate the hit and their own ten movies. The ids say nothing about the circles."""
+    movies = f"explode(array({HIT}L) || transform(sequence(0, 9), n -> xxhash64(id div 10, n))) AS movie_id"
+    ratings = materialize(spark.range(6000).selectExpr("xxhash64(id) AS user_id", movies, "3D AS rating"))
+    packed, n_blocks = pack_blocks(ratings, block_ratings=4000)
+    packed = packed.toArrow()
+    blocks = [Block.of(packed, at) for at in range(len(packed))]
+    assert n_blocks > 10 and max(len(block.held) for block in blocks) < 2 * 4000
+    assert sum(len(block.routes) for block in blocks) == 6000 + 6000
+
+
 def test_a_search_packs_once_and_frees_the_shuffle_files_of_its_models(spark, tmp_path):
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
 
