@@ -59,19 +59,16 @@ def correlations(*sums: np.ndarray) -> np.ndarray:
 
 def basket_overlaps(pairs: DataFrame, min_common: int = 2, crowd: int = CROWD) -> DataFrame:
     """``(user_a, user_b, n_common, common_movies, n_only_a, n_only_b)`` from distinct ``(user_id, movie_id)``."""
-    overlaps = overlap_lists(pairs.selectExpr("user_id AS owner", "movie_id AS feature"), min_common, crowd)
-    sizes = per_key(pairs, ["user_id"], F.count("*"))
-    return (
-        overlaps.join(sizes.toDF("owner_a", "size_a"), "owner_a")
-        .join(sizes.toDF("owner_b", "size_b"), "owner_b")
-        .selectExpr(
-            "owner_a AS user_a",
-            "owner_b AS user_b",
-            "bigint(size(common)) AS n_common",
-            "common AS common_movies",
-            "size_a - size(common) AS n_only_a",
-            "size_b - size(common) AS n_only_b",
-        )
+    # Basket sizes travel with the entries, which are far fewer than the pairs.
+    sized = pairs.join(per_key(pairs, ["user_id"], F.count("*").alias("value")), "user_id")
+    entries = materialize(sized.selectExpr("user_id AS owner", "movie_id AS feature", "value"))
+    return overlap_lists(entries, min_common, crowd, with_values=True).selectExpr(
+        "owner_a AS user_a",
+        "owner_b AS user_b",
+        "bigint(size(common)) AS n_common",
+        "common AS common_movies",
+        "value_a - size(common) AS n_only_a",
+        "value_b - size(common) AS n_only_b",
     )
 
 

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemine.operators.overlap import common_members, overlap_lists, overlap_sums, shared_entries
-from tastemine.operators.similarity import jaccard_pairs, pearson_weights
+from tastemine.operators.similarity import basket_overlaps, jaccard_pairs, pearson_weights
 from tastemine.operators.subsets import k_subsets
 from tests import brute_force
-from tests.helpers import assert_rows, executed_plan, table
+from tests.helpers import assert_rows, executed_plan, table, work_done
 
 RNG = random.Random(3)
 VALUES = {
@@ -126,3 +126,14 @@ def test_jaccard_pairs_miss_nothing(entries, threshold, min_common):
 def test_unlike_baskets_are_ruled_out_within_the_pair_join(entries):
     plan = executed_plan(jaccard_pairs(entries.selectExpr("owner AS user_id", "feature AS movie_id")))
     assert any("SortMergeJoin" in line and "bit_count" in line for line in plan.splitlines())
+
+
+def test_finished_overlaps_are_not_shuffled_again(spark, settings, tmp_path):
+    """Each of 300 users has the same two movies and a few of their own."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rated = [(user, movie) for user in range(300) for movie in (-1, -2, *range(3 * user, 3 * user + user % 3))]
+    pairs = table(spark, rated, "user_id bigint, movie_id bigint")
+    with work_done(spark, tmp_path) as work:
+        found = basket_overlaps(pairs).collect()
+    assert_rows(found, [(a, b, 2, [-2, -1], a % 3, b % 3) for a, b in combinations(range(300), 2)])
+    assert sum(work.shuffled) < 2.5 * len(found)
