@@ -101,7 +101,8 @@ def test_users_with_the_same_movies_send_their_factors_to_few_blocks(spark):
     packed = packed.toArrow()
     blocks = [Block.of(packed, at) for at in range(len(packed))]
     assert n_blocks > 10 and max(len(block.held) for block in blocks) < 2 * 4000
-    assert sum(len(block.routes) for block in blocks) == 6000 + 6000
+    # Every factor goes to one block, but the hit's to all.
+    assert sum(len(block.routes) for block in blocks) == 6000 + 6000 + n_blocks
 
 
 def test_a_search_packs_once_and_frees_the_shuffle_files_of_its_models(spark, tmp_path):
