@@ -13,6 +13,10 @@ from tastemine.operators.overlap import both_directions, overlap_sums
 from tastemine.operators.ranking import join_leading, top_k, with_position
 from tastemine.scratch import materialize
 
+# An item's leading rules are copied once for about this many of its baskets, so that no task serves all of a hit's.
+BASKETS_PER_COPY = 5000
+_COPIED_RULES = 200
+
 
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     """``(items, set_size, support, maximal)`` for the frequent sets that no superset equals in support.
@@ -64,15 +68,18 @@ def recommend_by_rules(entries: DataFrame, min_support: int, k: int) -> DataFram
     frequent = materialize(trim(entries, min_support))
     pairs = overlap_sums(frequent.selectExpr("struct(item, support) AS owner", "basket_id AS feature"), min_support)
     rules = both_directions(pairs, "owner_a", "owner_b", "source", "target").selectExpr(
-        "source.item AS because_of", "target.item AS item", "n_common / source.support AS confidence"
+        "source.item AS because_of", "source.support", "target.item AS item", "n_common / source.support AS confidence"
     )
     best_first = [F.desc("confidence"), "item"]
     ranked_rules = with_position(materialize(rules), best_first, ["because_of"])
-    requests = with_basket_size(frequent, "n_items").selectExpr(
-        "basket_id", "item AS because_of", f"n_items + {k} AS n_wanted"
-    )
+    n_copies, n_wanted = F.ceil(F.col("support") / BASKETS_PER_COPY), F.col("n_items") + k
+    copies = F.sequence(F.lit(0), F.when(F.col("position") <= _COPIED_RULES, n_copies - 1).otherwise(0))
+    copied = ranked_rules.withColumn("copy", F.explode(copies)).withColumn("list", F.struct("because_of", "copy"))
+    copy = F.when(n_wanted <= _COPIED_RULES, F.pmod(F.xxhash64("basket_id"), n_copies)).otherwise(0)
+    asked = F.struct(F.col("item").alias("because_of"), copy.alias("copy")).alias("list")
+    requests = with_basket_size(frequent, "n_items").select("basket_id", asked, n_wanted.alias("n_wanted"))
     reached = (
-        join_leading(requests, ranked_rules, "because_of", "n_wanted")
+        join_leading(requests, copied, "list", "n_wanted")
         .groupBy("basket_id", "item")
         .agg(
             F.min_by("because_of", F.struct(-F.col("confidence"), "because_of")).alias("because_of"),

@@ -20,18 +20,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tastemine.functions.numbers import SCALE, nine_decimals
+from tastemine.operators.co_raters import (
+    TASK_MOVIES,
+    Meetings,
+    all_in_halves,
+    compact_rating,
+    home_of,
+    in_tiles,
+    meet_at_homes,
+    stars,
+)
 from tastemine.operators.overlap import CROWD, common_members, mark_wanted
 from tastemine.operators.ranking import join_leading, top_k, with_position
-from tastemine.operators.similarity import SUMS, correlations
+from tastemine.operators.similarity import SUMS, correlations, sum_terms, sums_by_pair
 from tastemine.operators.skew import per_key
 from tastemine.operators.subsets import copy_to_tiles, tile_keys
 from tastemine.scratch import materialize, measure
-from tastemine.session import spread
 
 # Bounds a profile. Crowded movies beyond the most rated this many are joined on, which costs time, never results.
 MAX_HITS = 4096
-# The close users of someone with more movies than this are dealt out over all tasks.
-TASK_MOVIES = 2000
 # About the most asking classes, and the most members of a set, that meet in one tile.
 TILE_CLASSES = 1024
 TILE_MEMBERS = 32_768
@@ -68,24 +75,27 @@ def _nearest(
     """The best of the close users and of those who share hits alone. ``among_all`` says that set 0 holds everyone."""
     is_crowded = F.col("count") > crowd
     sizes, movies = measure(
-        ratings.groupBy("movie_id").count(),
+        ratings.groupBy("movie_id").agg(F.count("*").alias("count"), all_in_halves()),
+        in_halves=F.bool_and("in_halves"),
         n_crowded=F.count_if(is_crowded),
         n_meetings=F.sum(F.when(~is_crowded, F.col("count") * F.col("count"))),
     )
-    crowded, most_rated = sizes.where(is_crowded), [F.desc("count"), "movie_id"]
+    crowded, most_rated = sizes.where(is_crowded).drop("in_halves"), [F.desc("count"), "movie_id"]
     hits = top_k(crowded.orderBy(*most_rated).limit(max_hits), [is_crowded], most_rated, max_hits, "hit")
     crowded = materialize(crowded.join(hits.drop("count"), "movie_id", "left"))
     rated = ratings.select("user_id", "movie_id", F.col("rating").cast("double")).join(crowded, "movie_id", "left")
+    compact = compact_rating(movies.in_halves)
     users = rated.groupBy("user_id").agg(
         F.expr("avg(rating) AS mean"),
-        F.expr("max(if(hit = 1, rating, NULL)) AS top"),
+        F.max(F.when(F.col("hit") == 1, compact)).alias("top"),
         F.expr("bit_or(if(hit > 1, shiftleft(1L, hit % 64), 0L)) AS marks"),
-        F.expr("coalesce(min(if(count IS NULL, hash(movie_id), NULL)), hash(user_id)) AS home"),
+        home_of(F.col("count").isNotNull()),
         (F.count("*") > TASK_MOVIES).alias("is_heavy"),
     )
-    users = materialize(mark_wanted(users, requests, "user_id"))
+    users = users.withColumn("wanted", F.lit(True)) if among_all else mark_wanted(users, requests, "user_id")
+    users = materialize(users)
 
-    others = rated.where("hit IS NULL").join(users, "user_id")
+    others = rated.where("hit IS NULL").withColumn("rating", compact).join(users, "user_id")
     close = _close_users(others, crowd, movies.n_meetings or 0, k if among_all else None)
     if among_all:
         candidates = close.withColumn("set_id", F.lit(0))
@@ -105,88 +115,41 @@ def _close_users(rated: DataFrame, crowd: int, n_meetings: int, k: int | None) -
     get their weight, and with ``k`` may be left out unless among the user's ``k`` best. The others are unsettled, and
     get their ``SUMS`` without any hit.
     """
-    carried = ["user_id", "rating", "top", "marks"]
-    n_pieces, keys = F.ceil(F.coalesce("count", F.lit(1)) / crowd), ["movie_id", "asking", "listed"]
-    # A crowded movie's raters are cut into pieces, and each two pieces make a tile.
-    tiles = (
-        rated.withColumn("piece", F.pmod(F.xxhash64("user_id"), n_pieces))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-        .selectExpr("*", "stack(2, piece, other, nullif(other, piece), piece) AS (asking, listed)")
-        .where("asking IS NOT NULL")
-        .selectExpr(*keys, *carried, "home", "is_heavy", "wanted AND piece = asking asks", "piece = listed is_listed")
-    )
-    lists = (
-        spread(tiles, *keys)
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(F.col("asks"), F.struct(*carried, "home", "is_heavy"))).alias("askers"),
-            F.collect_list(F.when(F.col("is_listed"), F.struct(*carried))).alias("raters"),
-        )
-        .selectExpr("askers", *(f"raters.{name} AS all_{name}" for name in carried))
-    )
-    # Users with the same home get the same lists, whose copies then compress to almost nothing.
-    sent = (
-        lists.selectExpr("*", "inline(askers)")
-        .selectExpr("*", "explode(sequence(1, if(is_heavy, size(all_user_id), 1))) AS at")
-        .where("size(all_user_id) > 0")
-        .selectExpr(
-            *carried,
-            "if(is_heavy, hash(user_id, all_user_id[at - 1]), home) AS home",
-            *(f"if(is_heavy, slice(all_{name}, at, 1), all_{name}) AS all_{name}" for name in carried),
-        )
-    )
-    arrived = spread(sent, "home", n_rows=n_meetings).sortWithinPartitions("home", "user_id")
+    n_pieces = F.ceil(F.coalesce("count", F.lit(1)) / crowd)
+    entries = in_tiles(rated, F.pmod(F.xxhash64("user_id"), n_pieces), n_pieces)
     id_type = rated.schema["user_id"].dataType.simpleString()
     sums = ", ".join(f"{name} double" for name in SUMS)
     schema = f"user_id {id_type}, neighbor_id {id_type}, weight double, sums struct<{sums}>"
-    return arrived.mapInArrow(partial(_weigh_batches, k), schema)
-
-
-def _weigh_batches(k: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A batch's last asker waits for the next batch, which may hold more of its lists."""
-    waiting = []
-    for batch in filter(len, batches):
-        (rows,) = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()
-        homes, users = (rows[name].to_numpy(zero_copy_only=False) for name in ("home", "user_id"))
-        askers = np.concatenate([[0], np.cumsum((homes[1:] != homes[:-1]) | (users[1:] != users[:-1]))])
-        n_whole = np.searchsorted(askers, askers[-1])
-        if n_whole:
-            yield _weigh(rows[:n_whole], askers[:n_whole], k)
-        waiting = [rows[n_whole:]]
-    for rows in waiting:
-        yield _weigh(rows, np.zeros(len(rows), np.int64), k)
-
-
-def _weigh(rows: pa.RecordBatch, askers: np.ndarray, k: int | None) -> pa.RecordBatch:
-    """The result of ``_close_users`` for all lists of some ``askers``, which are numbered in ascending order."""
-    row = np.repeat(np.arange(len(rows)), rows["all_user_id"].value_lengths().to_numpy())
-
-    def both(name: str, at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        own, other = (values.to_numpy(zero_copy_only=False) for values in (rows[name], rows[f"all_{name}"].flatten()))
-        return own[row[at]], other[at]
-
-    raters = rows["all_user_id"].flatten()
-    neighbors, ids = pd.factorize(raters.to_numpy(zero_copy_only=False), sort=True)
-    _, first, pair = np.unique(askers[row] * len(ids) + neighbors, return_index=True, return_inverse=True)
-    sums = np.array(_sums(pair, *both("rating", slice(None)), len(first)), np.float64)
-    a, b = both("top", first)
-    with_top = np.flatnonzero(~np.isnan(a + b))
-    weights = correlations(*(sums + _sums(with_top, a[with_top], b[with_top], len(first))))
-    is_other, is_settled = np.not_equal(*both("user_id", first)), np.bitwise_and(*both("marks", first)) == 0
-    best = np.flatnonzero(is_other & is_settled & ~np.isnan(weights))
-    if k is not None:
-        asker = askers[row[first[best]]]
-        order = np.argsort((asker << 32) - np.rint(weights[best] * SCALE).astype(np.int64), kind="stable")
-        best = best[order][np.arange(len(best)) - np.searchsorted(asker, asker) < k]
-    kept = np.concatenate([best, np.flatnonzero(is_other & ~is_settled)])
-    return pa.record_batch(
-        {
-            "user_id": rows["user_id"].take(row[first[kept]]),
-            "neighbor_id": raters.take(first[kept]),
-            "weight": pa.array(weights[kept], mask=~is_settled[kept]),
-            "sums": pa.StructArray.from_arrays(list(sums[:, kept]), list(SUMS), mask=pa.array(is_settled[kept])),
-        }
-    )
+    return meet_at_homes(entries, ["rating", "top", "marks"], n_meetings, partial(_weigh, k), schema)
+
+
+def _weigh(k: int | None, entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> Iterator[pa.RecordBatch]:
+    ratings, tops, marks = stars(entries["rating"]), stars(entries["top"]), entries["marks"].to_numpy()
+    for met in chunks:
+        own, other = np.zeros((2, len(met.asker)), np.int64)
+        own[met.pair], other[met.pair] = met.a, met.b
+        sums = sums_by_pair(met.pair, ratings[met.a], ratings[met.b], len(own))
+        weights = correlations(*(sums + sum_terms(tops[own], tops[other])))
+        is_settled = (marks[own] & marks[other]) == 0
+        best = np.flatnonzero(is_settled & ~np.isnan(weights))
+        if k is not None:
+            best = best[_heaviest(met.asker[best], weights[best], k)]
+        kept = np.concatenate([best, np.flatnonzero(~is_settled)])
+        yield pa.record_batch(
+            {
+                "user_id": entries["user_id"].take(own[kept]),
+                "neighbor_id": entries["user_id"].take(other[kept]),
+                "weight": pa.array(weights[kept], mask=~is_settled[kept]),
+                "sums": pa.StructArray.from_arrays(list(sums[:, kept]), list(SUMS), mask=pa.array(is_settled[kept])),
+            }
+        )
+
+
+def _heaviest(groups: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The places of each group's ``k`` highest weights at nine decimals. Ties go to the earlier place."""
+    order = np.argsort((groups << 32) - np.rint(weights * SCALE).astype(np.int64), kind="stable")
+    groups = groups[order]
+    return order[groups != np.concatenate([np.full(min(k, len(groups)), -1), groups])[: len(groups)]]
 
 
 def _with_hits(close: DataFrame, of_hits: DataFrame, requests: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -263,14 +226,14 @@ def _rank_tile(classes: pa.Table, members: pa.Table) -> pa.Table:
     if len(classes) and len(members):
         entries = _entries(members["profile"].take(firsts).combine_chunks())
         by_hit = np.argsort(entries[1], kind="stable")
-        theirs, hits, stars = (values[by_hit] for values in entries)
+        theirs, hits, their_stars = (values[by_hit] for values in entries)
         askers, own_hits, own_stars = _entries(classes["profile"].combine_chunks())
         starts, ends = (np.searchsorted(hits, own_hits, side) for side in ("left", "right"))
         for row, depth in enumerate(classes["depth"].to_pylist()):
             own = slice(*np.searchsorted(askers, [row, row + 1]))
             shared = np.concatenate(list(map(np.arange, starts[own], ends[own])))
             a = np.repeat(own_stars[own], ends[own] - starts[own])
-            weights = correlations(*_sums(theirs[shared], a, stars[shared], len(firsts)))[member_class]
+            weights = correlations(*sums_by_pair(theirs[shared], a, their_stars[shared], len(firsts)))[member_class]
             best = np.flatnonzero(~np.isnan(weights))
             if len(best) > depth:
                 order = best - np.rint(weights[best] * SCALE).astype(np.int64) * len(members)
@@ -286,17 +249,12 @@ def _settle(sums: pa.Array, own: pa.Array, other: pa.Array) -> pa.Array:
     (pairs, own_hits, a), (other_pairs, other_hits, b) = _entries(own), _entries(other)
     keys = (pairs << 32) + own_hits, (other_pairs << 32) + other_hits
     _, in_own, in_other = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-    added = _sums(pairs[in_own], a[in_own], b[in_other], len(sums))
+    added = sums_by_pair(pairs[in_own], a[in_own], b[in_other], len(sums))
     weights = correlations(*(part.to_numpy() + more for part, more in zip(sums.flatten(), added)))
     return pa.array(weights, mask=np.isnan(weights))
 
 
 def _entries(profiles: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of its profile, the hit and the rating of every entry."""
-    hits, stars = (values.to_numpy() for values in profiles.flatten().flatten())
-    return np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy()), hits, stars
-
-
-def _sums(pairs: np.ndarray, a: np.ndarray, b: np.ndarray, n_pairs: int) -> list[np.ndarray]:
-    """The ``SUMS`` of each pair, from both of its ratings of every shared movie."""
-    return [np.bincount(pairs, terms, n_pairs) for terms in (None, a, b, a * a, b * b, a * b)]
+    hits, ratings = (values.to_numpy() for values in profiles.flatten().flatten())
+    return np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy()), hits, ratings

@@ -57,6 +57,18 @@ def correlations(*sums: np.ndarray) -> np.ndarray:
     return np.where(n == 2, np.sign(ratio), np.clip(ratio, -1, 1))
 
 
+def sums_by_pair(pairs: np.ndarray, a: np.ndarray, b: np.ndarray, n_pairs: int) -> np.ndarray:
+    """The ``SUMS`` of each pair, from both of its ratings of every shared movie."""
+    return np.array([np.bincount(pairs, terms, n_pairs) for terms in (None, a, b, a * a, b * b, a * b)], np.float64)
+
+
+def sum_terms(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What each two ratings of a movie add to the ``SUMS``, which is nothing where one of them is NaN."""
+    is_shared = ~np.isnan(a + b)
+    a, b = np.where(is_shared, a, 0), np.where(is_shared, b, 0)
+    return np.array([is_shared, a, b, a * a, b * b, a * b], np.float64)
+
+
 def basket_overlaps(pairs: DataFrame, min_common: int = 2, crowd: int = CROWD) -> DataFrame:
     """``(user_a, user_b, n_common, common_movies, n_only_a, n_only_b)`` from distinct ``(user_id, movie_id)``."""
     # Basket sizes travel with the entries, which are far fewer than the pairs.

@@ -3,11 +3,13 @@
 import pytest
 
 from tastemine.jobs.inputs import job_inputs
+from tastemine.operators.itemsets.rules import recommend_by_rules
 from tastemine.operators.ratings import center_ratings
 from tastemine.operators.skew import matching
+from tastemine.session import with_fixed_plan
 from tastemine.sinks.output import OutputFolder
 from tests import datasets
-from tests.helpers import executed_plan
+from tests.helpers import executed_plan, work_done
 
 N_ROWS = 30_000
 
@@ -47,3 +49,12 @@ def test_a_busy_user_is_split_when_rating_lines_get_their_gender(spark, tmp_path
     with job_inputs(OutputFolder(spark, tmp_path / "out")) as inputs:
         gendered = inputs.gendered_ratings(tmp_path / "ratings.parquet", tmp_path / "users.parquet")
         assert "skew=true" in executed_plan(gendered)
+
+
+def test_the_rules_of_a_hit_item_reach_its_baskets_in_many_tasks(spark, tmp_path):
+    """Every basket holds the hit, item -1, and one of 40 others."""
+    entries = spark.range(N_ROWS).selectExpr("id AS basket_id", "explode(array(-1, id % 40)) AS item")
+    best = recommend_by_rules(entries, min_support=2, k=20)
+    with work_done(spark, tmp_path) as work:
+        assert with_fixed_plan(best).count() == 20 * N_ROWS
+    assert max(work.shuffled) < 20 * N_ROWS / 2

@@ -8,6 +8,7 @@ import pytest
 
 from tastemine.operators.recommend.nearest import nearest_members, nearest_users
 from tastemine.operators.recommend.neighbors import nearest_raters
+from tastemine.scratch import materialize
 from tests.helpers import assert_rows, table, work_done
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double"
@@ -111,3 +112,25 @@ def test_work_grows_in_proportion_to_the_raters_of_three_hits(spark, tmp_path):
             assert len(nearest_raters(train, pairs).collect()) > 2 * len(held_out)
         moved.append(sum(work.shuffled) + sum(work.stored))
     assert moved[1] < 4.5 * moved[0] and moved[1] < 100 * 6000
+
+
+def circles_of_twenty(spark, n_users):
+    """Circles of twenty users rate their own twenty movies. The ids say nothing about the circles."""
+    movies = "explode(transform(sequence(0, 19), n -> xxhash64(id div 20, n))) AS movie_id"
+    rated = spark.range(n_users).selectExpr("xxhash64(id) AS user_id", movies)
+    return materialize(rated.selectExpr("*", "pmod(xxhash64(*), 10) / 2 + 0.5D AS rating"))
+
+
+def test_a_list_of_raters_is_sent_once_to_users_with_the_same_movies(spark, tmp_path):
+    ratings = circles_of_twenty(spark, 2000)
+    with work_done(spark, tmp_path) as work:
+        assert nearest_users(ratings, 1).count() == 2000
+    assert sum(work.shuffled) < 1.75 * 40_000
+
+
+def test_ratings_off_the_half_stars_keep_their_precision_in_small_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rated = ratings_with_hits(100, 2, [1.125, 3.25, 4.75, 900.0])
+    found = nearest_users(as_table(spark, rated), 3, crowd=20)
+    expected = [(user, *row) for user in rated for row in nearest_by_brute_force(rated, user, rated, 3)]
+    assert_rows(found.select("user_id", "rank", "neighbor_id", "weight"), expected)
