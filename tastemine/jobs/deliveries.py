@@ -154,61 +154,58 @@ def refresh_weights(
 ) -> DataFrame:
     """Bring ``user_weights`` up to date and return ``(delivery, user_a, user_b, old_weight, new_weight)``.
 
-    The first run stores the base ratings by user and by movie, and the sums behind every weight, all in buckets. Later
-    runs look up only the users, movies and pairs that their deliveries touch. Every change of sums is kept in
-    ``user_pair_steps``, which tells what to take back when deliveries are redone.
+    The first run stores the base ratings in buckets by user and by movie, and the sums behind every weight. Small
+    deliveries look up only the users and movies that they touch. Every change of sums is kept in ``user_pair_steps``,
+    which tells what to take back when deliveries are redone.
     """
     spark = ratings.sparkSession
     folder = OutputFolder(spark, output)
-    by_user, by_movie, sizes, sums = (
+    by_user, by_movie, sizes = (
         folder.keyed_table(name, keys, bucket_rows)
-        for name, keys in [
-            ("base_ratings", PAIR),
-            ("base_raters", PAIR[::-1]),
-            ("base_movie_sizes", ["movie_id"]),
-            ("user_pair_sums", USERS),
-        ]
+        for name, keys in [("base_ratings", PAIR), ("base_raters", PAIR[::-1]), ("base_movie_sizes", ["movie_id"])]
     )
-    weights = folder.keyed_table("user_weights", USERS)
+    sums, weights = folder.keyed_table("user_pair_sums", USERS), folder.keyed_table("user_weights", USERS)
     steps = folder.keyed_table("user_pair_steps", ["delivery", *USERS])
-    by_user.start_with(lambda: current_ratings(ratings))
+    by_user.start_with(lambda: current_ratings(ratings), ratings.count)
     ledger, *_ = concurrently(
         spark,
         lambda: Ledger(folder, "user_weights_ledger", updates),
-        lambda: by_movie.start_with(lambda: by_user.read().select(*PAIR)),
+        lambda: by_movie.start_with(lambda: by_user.read().select(*PAIR), lambda: by_user.read().count()),
         lambda: sizes.start_with(lambda: by_user.read().groupBy("movie_id").agg(F.count("*").alias("n_raters"))),
         lambda: sums.start_with(lambda: pair_sums(by_user.read())),
     )
     steps.start_with(lambda: sums.read(0).selectExpr("0 delivery", *USERS, "sums old_sums", "sums new_sums").limit(0))
-    undone = steps.read(ledger.version).where(ledger.to_redo())
-    restored = undone.groupBy(*USERS).agg(F.min_by("old_sums", "delivery").alias("sums"))
     applied = valid_ratings(updates).where(~ledger.to_redo())
 
-    def lookup(table: KeyedTable, delivered: DataFrame, wanted: DataFrame) -> DataFrame:
+    def lookup(table: KeyedTable, delivered: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
         found = table.read(wanted=wanted)
-        return found.union(delivered.join(wanted, table.keys[0], "left_semi").select(*found.columns))
-
-    def sums_before(wanted: DataFrame) -> DataFrame:
-        untouched = sums.read(ledger.version, wanted).join(restored, USERS, "left_anti")
-        return untouched.union(restored.where("sums IS NOT NULL").join(wanted, USERS, "left_semi"))
+        delivered = delivered if wanted is None else delivered.join(wanted, table.keys[0], "left_semi")
+        return found.union(delivered.select(*found.columns))
 
     stored = Stored(
+        all_events=partial(lookup, by_user, applied),
+        n_events=by_user.n_buckets() * bucket_rows,
         events=partial(lookup, by_user, applied),
         raters=partial(lookup, by_movie, applied),
         sizes=partial(lookup, sizes, applied.withColumn("n_raters", F.lit(1))),
-        sums=sums_before,
     )
     fresh, _ = concurrently(
         spark,
         lambda: materialize(pair_steps(stored, updates.where(ledger.to_redo()))),
         lambda: weights.start_with(lambda: _weights(sums.read(0))),
     )
-    reached = fresh.groupBy(*USERS).agg(F.max_by("new_sums", "delivery").alias("sums"))
-    final = materialize(restored.join(reached, USERS, "left_anti").union(reached))
+    final = fresh.where("is_last").selectExpr(*USERS, "new_sums AS sums")
+    undone, unpaired = steps.read(ledger.version).where(ledger.to_redo()), None
+    if undone.isEmpty():
+        undone = None
+    else:
+        restored = undone.groupBy(*USERS).agg(F.min_by("old_sums", "delivery").alias("sums"))
+        final = materialize(restored.join(final, USERS, "left_anti").union(final))
+        unpaired = final.where("sums IS NULL")
     concurrently(
         spark,
-        lambda: steps.upsert(fresh, ledger.version + 1, replaced=undone),
-        lambda: sums.upsert(final.where("sums IS NOT NULL"), ledger.version + 1, replaced=final.where("sums IS NULL")),
+        lambda: steps.upsert(fresh.drop("is_last"), ledger.version + 1, replaced=undone),
+        lambda: sums.upsert(final.where("sums IS NOT NULL"), ledger.version + 1, replaced=unpaired),
         lambda: weights.upsert(_weights(final), ledger.version + 1, replaced=final.where(weight_of("sums").isNull())),
     )
     ledger.commit()

@@ -1,51 +1,59 @@
-"""Carrying the sums behind users' Pearson weights forward through deliveries, by looking up only what they touch.
+"""The sums behind users' Pearson weights, and how deliveries change them.
 
-A changed rating concerns the pairs of its user with the movie's other raters. A pair that shares two movies or more has
-its ``SUMS`` stored, and needs only the changed movies' ratings to update them. Any other pair shared one movie at most,
-which is found by walking the shorter of the two histories. Storing those pairs too would store all pairs of a hit.
+A changed rating concerns the pairs of its user with the movie's other raters, so a small delivery looks up only those
+users. Pairs are never shuffled: each is summed where its two users meet as ``co_raters``, for all deliveries at once.
+Two users who share two movies still meet if each holds back their most crowded one, so a hit's raters are not paired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemine.functions.numbers import nine_decimals
-from tastemine.operators.overlap import CROWD, Measure, common_members, overlap_sums
+from tastemine.operators import co_raters
+from tastemine.operators.co_raters import Meetings, Work, ranges, stars
+from tastemine.operators.overlap import CROWD
+from tastemine.operators.ranking import top_k
 from tastemine.operators.ratings import PAIR, current_ratings
-from tastemine.operators.similarity import MOMENTS, SUMS, correlation
+from tastemine.operators.similarity import MOMENTS, SUMS, correlation, sum_terms, sums_by_pair
 from tastemine.operators.skew import matching, per_key
-from tastemine.operators.subsets import into_tiles, tile_keys
-from tastemine.operators.updates import BASE_DELIVERY, rating_steps
-from tastemine.scratch import materialize
-from tastemine.session import concurrently
+from tastemine.operators.updates import rating_steps
+from tastemine.scratch import materialize, measure
 
 USERS = ["user_a", "user_b"]
+# About how many stored ratings one update leads to. Updates that lead to all of them are not worth a lookup.
+_REACH = 100
+_SUMS_TYPE = f"struct<n_common bigint, {', '.join(f'{name} double' for name in MOMENTS)}>"
 
 Lookup = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Stored:
-    """Lookups into the state before the deliveries. Each is given a table of keys that is cheap to read.
+    """The state before the deliveries: ``all_events``, of which there are roughly ``n_events``, and lookups into it.
 
-    ``events`` gives the rating events of some users, ``raters`` who rated some movies, and ``sums`` the ``pair_sums``
-    of some pairs. ``sizes`` gives ``(movie_id, n_raters)`` rows that add up to at least a movie's number of raters.
+    Each lookup is given a table of keys that is cheap to read. ``events`` gives the rating events of some users, and
+    ``raters`` who rated some movies. ``sizes`` gives ``(movie_id, n_raters)`` rows that add up to at least a movie's
+    number of raters.
     """
 
+    all_events: Callable[[], DataFrame]
+    n_events: int
     events: Lookup
     raters: Lookup
     sizes: Lookup
-    sums: Lookup
 
 
-def pair_sums(ratings: DataFrame) -> DataFrame:
-    """``(user_a, user_b, sums)`` for all users who share at least two movies."""
-    entries = ratings.selectExpr("user_id AS owner", "movie_id AS feature", "rating AS value")
-    return overlap_sums(entries, 2, MOMENTS).select("owner_a", "owner_b", F.struct(*SUMS)).toDF(*USERS, "sums")
+def pair_sums(ratings: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """``(user_a, user_b, sums)`` for all users who share at least two movies in a stored table of ``ratings``."""
+    return _paired(ratings.select(*PAIR, "rating"), F.lit(True), crowd, _sum_pairs, f"sums {_SUMS_TYPE}")
 
 
 def weight_of(sums: str) -> Column:
@@ -54,96 +62,154 @@ def weight_of(sums: str) -> Column:
 
 
 def pair_steps(stored: Stored, updates: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """``(delivery, user_a, user_b, old_sums, new_sums)`` wherever ``updates`` change two users' ``pair_sums``.
+    """``(delivery, user_a, user_b, old_sums, new_sums, is_last)`` wherever ``updates`` change users' ``pair_sums``.
 
     Users are paired once for all deliveries: each shared movie brings both users' ratings over time, and says what
-    each delivery adds to the sums. ``old_sums`` is null for a pair that had none.
+    each delivery adds to the sums. ``old_sums`` is null for a pair that had none. ``is_last`` marks its final step.
     """
-    before = materialize(current_ratings(stored.events(materialize(updates.select("user_id").distinct()))))
+    reach_all = _REACH * updates.count() >= stored.n_events
+    events = stored.all_events() if reach_all else stored.events(materialize(updates.select("user_id").distinct()))
+    before = current_ratings(events) if reach_all else materialize(current_ratings(events))
     steps = rating_steps(before, updates).where("rating IS DISTINCT FROM previous")
-    changed = materialize(steps.select(*PAIR, "delivery", "rating"))
-    own = materialize(_histories(matching(before, changed, "user_id"), changed))
-    partners = materialize(_partners(stored, own, crowd))
-
-    def their_histories() -> DataFrame:
-        events = stored.events(materialize(partners.selectExpr("partner_id AS user_id").distinct()))
-        return materialize(_histories(current_ratings(matching(events, own, "movie_id")), changed))
-
-    known, theirs = concurrently(updates.sparkSession, lambda: materialize(stored.sums(partners)), their_histories)
-    walks = partners.join(known, USERS, "left").selectExpr("struct(user_id, sums IS NULL whole) walk", "partner_id")
-    lists = own.selectExpr("*", "explode(if(is_changed, array(true, false), array(true))) AS whole")
-    lists = lists.selectExpr("struct(user_id, whole) AS walk", "movie_id", "struct(user_id, history) AS own")
-    theirs = theirs.selectExpr("user_id AS partner_id", "movie_id", "struct(user_id, history) AS other")
-    shared = common_members(walks, lists, "walk", theirs, "partner_id", "movie_id")
-    # Two users who have both changed find each other twice.
-    gains = _gains(shared.select("movie_id", F.least("own", "other"), F.greatest("own", "other")).distinct())
-
-    is_start = F.col("delivery") == BASE_DELIVERY
-    starts = known.select(*USERS, F.lit(BASE_DELIVERY).alias("delivery"), "sums.*")
-    gains = gains.join(known, USERS, "left").where(~is_start | F.col("sums").isNull()).drop("sums").unionByName(starts)
-    so_far = Window.partitionBy(*USERS).orderBy("delivery")
-    return (
-        gains.withColumn("new_sums", F.struct(*(F.sum(name).over(so_far).alias(name) for name in SUMS)))
-        .where("new_sums.n_common >= 2")
-        .withColumn("old_sums", F.lag("new_sums").over(so_far))
-        .where(~is_start)
-        .select(F.col("delivery").cast("int"), *USERS, "old_sums", "new_sums")
-    )
+    changes = F.sort_array(F.collect_list(F.struct("delivery", "rating"))).alias("changes")
+    changed = materialize(steps.groupBy(*PAIR).agg(changes))
+    if not reach_all:
+        before = _ratings_around(stored, materialize(_histories(matching(before, changed, "user_id"), changed)))
+    columns = f"delivery int, old_sums {_SUMS_TYPE}, new_sums {_SUMS_TYPE}, is_last boolean"
+    found = _paired(materialize(_histories(before, changed)), F.count("changes") > 0, crowd, _step_pairs, columns)
+    return found.select("delivery", *USERS, "old_sums", "new_sums", "is_last")
 
 
 def _histories(before: DataFrame, changed: DataFrame) -> DataFrame:
-    """``(user_id, movie_id, history, is_changed)``. A history has at most one rating for each delivery."""
-    events = before.select(*PAIR, F.lit(BASE_DELIVERY).alias("delivery"), "rating").union(changed)
-    history = F.sort_array(F.collect_list(F.struct("delivery", "rating"))).alias("history")
-    return events.groupBy(*PAIR).agg(history, (F.max("delivery") > BASE_DELIVERY).alias("is_changed"))
+    """``(user_id, movie_id, rating, changes)``: the rating before the deliveries, and theirs. Either may be null."""
+    return before.select(*PAIR, "rating").join(changed, PAIR, "full")
 
 
-def _partners(stored: Stored, own: DataFrame, crowd: int) -> DataFrame:
-    """``(user_id, partner_id, user_a, user_b)``, among which are all who share a changed movie and some other one.
+def _ratings_around(stored: Stored, own: DataFrame) -> DataFrame:
+    """The stored ratings of the movies in ``own`` by its users, and by all who share a changed movie and another one.
 
     Where a changed movie has more raters than all of the user's others together, as a hit has, those are read instead.
     """
+    own = own.selectExpr(*PAIR, "changes IS NOT NULL AS is_changed")
     estimates = stored.sizes(own.select("movie_id").distinct()).union(own.selectExpr("movie_id", "bigint(is_changed)"))
-    sizes = per_key(estimates, ["movie_id"], F.sum("n_raters").alias("n_raters"))
-    sized = own.drop("history").join(sizes, "movie_id")
+    sized = own.join(per_key(estimates, ["movie_id"], F.sum("n_raters").alias("n_raters")), "movie_id")
     top = F.max(F.struct("n_raters", "movie_id", "is_changed")).alias("top")
-    walks = materialize(
+    walked = materialize(
         sized.join(per_key(sized, ["user_id"], top, F.sum("n_raters").alias("n_all")), "user_id")
         .where("if(top.is_changed AND 2 * top.n_raters > n_all, movie_id != top.movie_id, is_changed)")
-        .select(*PAIR, "n_raters")
-    )
-    counts = (F.ceil(count / crowd) for count in (F.count("*"), F.max("n_raters")))
-    grids = materialize(walks.groupBy("movie_id").agg(*counts).toDF("movie_id", "blocks_0", "blocks_1"))
-    raters = stored.raters(grids.select("movie_id")).select(*PAIR).union(own.where("is_changed").select(*PAIR))
-    blocks, keys = [F.col("blocks_0"), F.col("blocks_1")], tile_keys("movie_id", 2)
-    walking, met = (
-        into_tiles(rows.join(grids, "movie_id"), "movie_id", "user_id", axis, blocks).select(*keys, "user_id")
-        for axis, rows in enumerate([walks, raters])
-    )
-    pairs = walking.join(met.toDF(*keys, "partner_id"), keys).drop(*keys).where("user_id != partner_id").distinct()
-    return pairs.selectExpr("*", "least(user_id, partner_id) AS user_a", "greatest(user_id, partner_id) AS user_b")
-
-
-def _gains(shared: DataFrame) -> DataFrame:
-    """What each delivery, and the time before them, adds to the ``SUMS`` over the ``shared`` movies."""
-
-    def ratings(comparison: str) -> list[Column]:
-        latest = "try_element_at(filter({}.history, step -> step.delivery {} delivery), -1).rating"
-        return [F.expr(latest.format(side, comparison)) for side in "ab"]
-
-    new_a, new_b, old_a, old_b = map(F.col, names := ["new_a", "new_b", "old_a", "old_b"])
-    gains = [
-        F.sum(_if_both_rated(term, new_a, new_b) - _if_both_rated(term, old_a, old_b)).alias(name)
-        for name, term in SUMS.items()
-    ]
-    return (
-        shared.toDF("movie_id", "a", "b")
-        .withColumn("delivery", F.explode(F.array_union("a.history.delivery", "b.history.delivery")))
-        .withColumns(dict(zip(names, ratings("<=") + ratings("<"))))
-        .groupBy(F.col("a.user_id").alias("user_a"), F.col("b.user_id").alias("user_b"), "delivery")
-        .agg(*gains)
+        .select("movie_id")
+        .distinct()
     )
+    users = materialize(stored.raters(walked).select("user_id").union(own.select("user_id")).distinct())
+    return current_ratings(matching(stored.events(users), own, "movie_id"))
 
 
-def _if_both_rated(term: Measure, a: Column, b: Column) -> Column:
-    return F.when(a.isNotNull() & b.isNotNull(), term(a, b)).otherwise(0)
+def _paired(rated: DataFrame, is_wanted: Column, crowd: int, work: Work, columns: str) -> DataFrame:
+    """The ``USERS`` and ``columns`` that ``work`` makes of the pairs with a user for whom the aggregate ``is_wanted``.
+
+    Every rating carries its user's ``held`` movie, and that one's values under names that start with ``held_``.
+    """
+    rated, values, is_crowded = rated.dropna(subset=PAIR), rated.columns[len(PAIR) :], F.col("n_raters") > crowd
+    sizes, movies = measure(
+        rated.groupBy("movie_id").agg(F.count("*").alias("n_raters"), co_raters.all_in_halves()),
+        in_halves=F.bool_and("in_halves"),
+        n_meetings=F.sum(F.when(~is_crowded, F.col("n_raters") * F.col("n_raters"))),
+    )
+    crowded = materialize(sizes.where(is_crowded).drop("in_halves"))
+    rated = rated.withColumn("rating", co_raters.compact_rating(movies.in_halves))
+    held = top_k(rated.join(crowded, "movie_id"), ["user_id"], [F.desc("n_raters"), "movie_id"], 1)
+    held = held.selectExpr("user_id", "movie_id AS held", *(f"{name} AS held_{name}" for name in values))
+    is_heavy = (F.count("*") > co_raters.TASK_MOVIES).alias("is_heavy")
+    users = materialize(
+        rated.join(crowded, "movie_id", "left")
+        .groupBy("user_id")
+        .agg(co_raters.home_of(F.col("n_raters").isNotNull()), is_heavy, is_wanted.alias("wanted"))
+        .join(held, "user_id", "left")
+    )
+    holders = users.groupBy(F.col("held").alias("movie_id")).agg(F.count("*").alias("n_holders"))
+    crowded, tiled = measure(
+        crowded.join(holders, "movie_id", "left").fillna({"n_holders": 0}),
+        n_meetings=F.expr("sum(n_raters * n_raters - n_holders * n_holders)"),
+    )
+    # Those who hold a movie back make up its last pieces, which do not meet each other.
+    rows = rated.join(crowded, "movie_id", "left").fillna({"n_raters": 1, "n_holders": 0}).where("n_raters > n_holders")
+    n_open, n_closed = (F.ceil(F.expr(count) / crowd) for count in ("n_raters - n_holders", "n_holders"))
+    holds, lot = F.expr("held <=> movie_id"), F.xxhash64("user_id")
+    piece = F.when(holds, n_open + F.pmod(lot, n_closed)).otherwise(F.pmod(lot, n_open))
+    entries = co_raters.in_tiles(rows.join(users, "user_id"), piece, F.when(holds, n_open).otherwise(n_open + n_closed))
+    id_type = rated.schema["user_id"].dataType.simpleString()
+    n_meetings = ((movies.n_meetings or 0) + (tiled.n_meetings or 0)) // 2
+    schema = f"user_a {id_type}, user_b {id_type}, {columns}"
+    return co_raters.meet_at_homes(entries, [*values, *held.columns[1:]], n_meetings, work, schema, once=True)
+
+
+def _with_held(entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per chunk, an entry of each pair's two users, and for all meetings their pairs and entries, the lower user first.
+
+    A movie that both hold back counts as one more meeting, whose entries are numbered on from the end of the real ones.
+    """
+    held = entries["held"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    for met in chunks:
+        in_order = (met.asker < met.other)[met.pair]
+        a, b = np.where(in_order, met.a, met.b), np.where(in_order, met.b, met.a)
+        users = np.zeros((2, len(met.asker)), np.int64)
+        users[0, met.pair], users[1, met.pair] = a, b
+        both_hold = np.flatnonzero((held[users[0]] == held[users[1]]) & (held[users[0]] >= 0))
+        yield users, np.concatenate([met.pair, both_hold]), *np.hstack([[a, b], users[:, both_hold] + len(entries)])
+
+
+def _sum_pairs(entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> Iterator[pa.RecordBatch]:
+    ratings = np.concatenate([stars(entries["rating"]), stars(entries["held_rating"])])
+    for users, pair, a, b in _with_held(entries, chunks):
+        sums = sums_by_pair(pair, ratings[a], ratings[b], users.shape[1])
+        kept = sums[0] >= 2
+        yield pa.record_batch({**_ids(entries, users[:, kept]), "sums": _as_struct(sums[:, kept])})
+
+
+def _step_pairs(entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> Iterator[pa.RecordBatch]:
+    ratings = np.concatenate([stars(entries["rating"]), stars(entries["held_rating"])])
+    changes = pa.concat_arrays([entries["changes"], entries["held_changes"]])
+    n_changes = changes.value_lengths().fill_null(0).to_numpy()
+    first_change = np.cumsum(n_changes) - n_changes
+    delivered, new_ratings = (values.to_numpy() for values in changes.flatten().flatten())
+    deliveries, times = np.unique(delivered, return_inverse=True)
+    n_times = len(deliveries)
+    change_keys = np.repeat(np.arange(len(changes)), n_changes) * n_times + times
+
+    def rating_at(entry: np.ndarray, time: np.ndarray, side: str) -> np.ndarray:
+        """The rating just before a time, on its ``left``, or just after it."""
+        place = np.searchsorted(change_keys, entry * n_times + time, side)
+        return np.where(place > first_change[entry], new_ratings[place - 1], ratings[entry])
+
+    for users, pair, a, b in _with_held(entries, chunks):
+        moves = (ranges(first_change[entry], n_changes[entry]) for entry in (a, b))
+        meeting, time = np.divmod(np.union1d(*(which * n_times + times[change] for which, change in moves)), n_times)
+        old, new = (sum_terms(*(rating_at(x[meeting], time, side) for x in (a, b))) for side in ("left", "right"))
+        is_shared = new[0] > 0
+        steps, step = np.unique((pair[meeting] * n_times + time)[is_shared], return_inverse=True)
+        if not len(steps):
+            continue
+        gains = np.column_stack([np.bincount(step, gain[is_shared]) for gain in new - old])
+        stepping, time = np.divmod(steps, n_times)
+        start = np.array([np.bincount(pair, terms)[stepping] for terms in sum_terms(ratings[a], ratings[b])])
+        new_sums = start + pd.DataFrame(gains).groupby(stepping).cumsum().to_numpy().T
+        old_sums = np.where(np.diff(stepping, prepend=-1) > 0, start, np.roll(new_sums, 1, axis=1))
+        kept = new_sums[0] >= 2
+        yield pa.record_batch(
+            {
+                **_ids(entries, users[:, stepping[kept]]),
+                "delivery": deliveries[time[kept]].astype(np.int32),
+                "old_sums": _as_struct(old_sums[:, kept]),
+                "new_sums": _as_struct(new_sums[:, kept]),
+                "is_last": (np.diff(stepping, append=-1) != 0)[kept],
+            }
+        )
+
+
+def _ids(entries: pa.RecordBatch, users: np.ndarray) -> dict[str, pa.Array]:
+    return {name: entries["user_id"].take(places) for name, places in zip(USERS, users)}
+
+
+def _as_struct(sums: np.ndarray) -> pa.StructArray:
+    """Null where fewer than two movies are shared."""
+    return pa.StructArray.from_arrays([sums[0].astype(np.int64), *sums[1:]], list(SUMS), mask=pa.array(sums[0] < 2))

@@ -2,9 +2,13 @@
 
 import random
 
+import pytest
+
 from tastemine.jobs.deliveries import refresh_weights
+from tastemine.operators.overlap import overlap_sums
 from tastemine.operators.pair_sums import USERS, pair_sums
 from tastemine.operators.ratings import current_ratings
+from tastemine.operators.similarity import MOMENTS
 from tastemine.plans import upkeep_sql
 from tastemine.scratch import materialize
 from tastemine.sinks.keyed_table import KeyedTable
@@ -42,3 +46,42 @@ def test_stored_sums_follow_deliveries_that_come_one_by_one_and_late(spark, tmp_
     stored = KeyedTable(spark, tmp_path / "out" / "user_pair_sums", USERS).read()
     expected = pair_sums(materialize(current_ratings(ratings.union(updates.drop("delivery")))))
     assert_rows(stored.select(*USERS, "sums.*"), expected.select(*USERS, "sums.*"))
+
+
+def test_a_first_run_shuffles_no_pairs(spark, tmp_path):
+    """Circles of 200 users rate their own three movies, which makes far more pairs than ratings."""
+    rated = spark.range(2000).selectExpr("id user_id", "explode(sequence(id div 200 * 3, id div 200 * 3 + 2)) movie_id")
+    ratings = materialize(rated.selectExpr("*", "pmod(xxhash64(*), 9) / 2 + 1 AS rating", "0L AS rated_at"))
+    updates = table(spark, [(7, 0, 0.5, 1, 1)], SCHEMAS["rating_updates"])
+    with work_done(spark, tmp_path) as work:
+        refresh_weights(ratings, updates, tmp_path / "out")
+    n_pairs = 10 * 200 * 199 // 2
+    assert KeyedTable(spark, tmp_path / "out" / "user_pair_sums", USERS).read().count() == n_pairs
+    assert sum(work.shuffled) < n_pairs / 5
+
+
+def test_sums_equal_those_of_a_join_with_several_hits_and_heavy_users(spark, monkeypatch, settings):
+    monkeypatch.setattr("tastemine.operators.co_raters.TASK_MOVIES", 20)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "11"})
+    rng = random.Random(6)
+    pairs = {(user, rng.choice([-1, -2, -3, rng.randrange(80)])) for user in range(150) for _ in range(4)}
+    pairs |= {(user, movie) for user in (-4, 70, 2**60 + 1) for movie in rng.sample(range(-3, 80), 60)}
+    rows = [(*pair, rng.choice([1.0, 2.5, 3.3])) for pair in sorted(pairs)]
+    ratings = table(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    expected = overlap_sums(ratings.toDF("owner", "feature", "value"), 2, MOMENTS)
+    assert_rows(pair_sums(ratings, crowd=12).select(*USERS, "sums.*"), expected)
+
+
+@pytest.mark.parametrize("reach", [0, 10**9], ids=["looked up", "read whole"])
+def test_changes_are_the_same_however_the_stored_ratings_are_found(spark, monkeypatch, tmp_path, reach):
+    monkeypatch.setattr("tastemine.operators.pair_sums._REACH", reach)
+    monkeypatch.setattr("tastemine.operators.co_raters.TASK_MOVIES", 8)
+    rng = random.Random(7)
+
+    def event(time):
+        return rng.randrange(700), rng.choice([-1, rng.randrange(300)]), rng.randrange(1, 11) / 2, time
+
+    tables = {"ratings": [event(20) for _ in range(5000)], "rating_updates": [(*event(n), n % 3) for n in range(150)]}
+    folder = datasets.write_tables(tmp_path / "data", tables)
+    changes = refresh_weights(*(read_table(spark, folder, name) for name in tables), tmp_path / "out")
+    assert_matches_sql(changes, folder, upkeep_sql.REFRESH_USER_WEIGHTS)
