@@ -1,9 +1,13 @@
 """The dense core of the ratings: what is left when users with few movies and movies with few raters go, repeatedly.
 
-One loss can cause the next in chains of any length, and a Spark job per link would never end. Chains run through
-*fragile* users and movies, which have few ratings to spare. Each round therefore sends every connected patch of those
-to one task, which follows its chains to their ends. A task starts from the true counts and can only miss losses, never
-invent them, so rounds are repeated until all counts hold. The margin of fragility follows what fits into a task.
+Losses come in *waves*, each caused by the one before, and these usually die down fast. A wave moves only the ratings
+that it removes, and charges them to what their other ends have to spare. The ratings that stay are joined once.
+
+But one loss can cause the next in chains of any length, and a Spark job per link would never end. Chains run through
+*fragile* users and movies, which have few ratings to spare. If the waves do not die down, every connected patch of
+those is sent to one task, which follows its chains to their ends. A task starts from the true counts and can only miss
+losses, never invent them, so rounds are repeated until all counts hold. The margin of fragility follows what fits into
+a task.
 """
 
 from __future__ import annotations
@@ -20,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tastemine.operators.graph.components import connected_components
 from tastemine.operators.ratings import PAIR
-from tastemine.operators.skew import per_key
 from tastemine.scratch import fold, materialize, measure
 from tastemine.session import task_count
 
@@ -30,6 +33,12 @@ log = logging.getLogger(__name__)
 TASK_RATINGS = 1_000_000
 # The most ratings that a fragile user or movie may have to spare.
 _WIDEST_MARGIN = 256
+# The most users and movies of a wave that are broadcast.
+BROADCAST_ENDS = 250_000
+# Waves that are broadcast must halve within this many. Larger ones shuffle the ratings, and each must halve.
+_PATIENCE = 6
+
+_END = ["is_movie", "id"]
 
 
 def dense_core(ratings: DataFrame, min_movies: int, min_raters: int, task_ratings: int = TASK_RATINGS) -> DataFrame:
@@ -38,28 +47,64 @@ def dense_core(ratings: DataFrame, min_movies: int, min_raters: int, task_rating
     ``ratings`` has one row per user and movie. The result adds those counts within it, ``n_movies`` and ``n_raters``.
     """
     spare = {"user_id": F.col("n_movies") - min_movies, "movie_id": F.col("n_raters") - min_raters}
-    # Each round that removes something asks for one more.
-    margins = [_WIDEST_MARGIN]
+    least = F.when(F.col("is_movie"), min_raters).otherwise(min_movies)
+    # Each round whose waves do not die down asks for one more.
+    margins = [1]
 
     def peel(left: DataFrame, margin: int) -> DataFrame:
-        is_weak = F.least(*spare.values()) < 0
-        counted, found = measure(_with_counts(left.select(*ratings.columns)), n_weak=F.count_if(is_weak))
-        log.info("%d ratings are left, of which %d must go", *found)
-        if not found.n_weak:
+        left = left.select(*ratings.columns)
+        counts, is_settled = _follow_waves(left, least)
+        counted = (
+            left.join(counts.where("NOT is_movie").selectExpr("id AS user_id", "count AS n_movies"), "user_id")
+            .join(counts.where("is_movie").selectExpr("id AS movie_id", "count AS n_raters"), "movie_id")
+            .select(*ratings.columns, "n_movies", "n_raters")
+        )
+        if is_settled:
             return counted
-        kept, all_fit = _peel_patches(counted, spare, margin, task_ratings)
-        margins.append(min(2 * margin + 1, _WIDEST_MARGIN) if all_fit else margin // 4)
+        kept, all_fit = _peel_patches(materialize(counted), spare, margin, task_ratings)
+        margins.append(min(8 * margin + 1, _WIDEST_MARGIN) if all_fit else margin // 4)
         return kept
 
     return fold(peel, margins, materialize(ratings))
 
 
-def _with_counts(ratings: DataFrame) -> DataFrame:
-    return (
-        ratings.join(per_key(ratings, ["user_id"], F.count("*").alias("n_movies")), "user_id")
-        .join(per_key(ratings, ["movie_id"], F.count("*").alias("n_raters")), "movie_id")
-        .select(*ratings.columns, "n_movies", "n_raters")
+def _follow_waves(ratings: DataFrame, least: Column) -> tuple[DataFrame, bool]:
+    """Stored ``(is_movie, id, count)`` rows for the ends that the waves have left, and whether all counts now hold."""
+    both_ways = "stack(2, false, user_id, true, movie_id) AS (is_movie, id)"
+    id_type = ratings.selectExpr("coalesce(user_id, movie_id)").schema[0].dataType
+    ratings = ratings.select(*(F.col(side).cast(id_type) for side in PAIR)).dropna()
+    # An end's count is the sum of its rows here. Every wave adds negative ones.
+    counts, found = measure(
+        ratings.selectExpr(both_ways).groupBy(*_END).count(),
+        n_ratings=F.expr("coalesce(sum(count) div 2, 0)"),
+        n_lost=F.count_if(F.col("count") < least),
     )
+    log.info("%d ratings are left, and %d of their users and movies must go", found.n_ratings, found.n_lost)
+    lost, sizes = counts.where(F.col("count") < least), [found.n_lost]
+    while sizes[-1] and _is_dying_down(sizes):
+        users, movies = (
+            ratings.join(_if_few(lost.where(which).selectExpr(f"id AS {side}"), sizes[-1]), side, "left_semi")
+            for side, which in zip(PAIR, ["NOT is_movie", "is_movie"])
+        )
+        struck = users.selectExpr("true AS is_movie", "movie_id AS id").union(movies.selectExpr("false", "user_id"))
+        losses, (n_struck,) = measure(struck.groupBy(*_END).agg((-F.count("*")).alias("loss")))
+        before = counts.join(_if_few(losses, n_struck), _END).groupBy(*_END, "loss").agg(F.sum("count").alias("count"))
+        falls = (F.col("count") >= least) & (F.col("count") + F.col("loss") < least)
+        lost, (n_lost,) = measure(before.where(falls).selectExpr(*_END, "count + loss AS count"))
+        counts = counts.union(losses)
+        sizes.append(n_lost)
+    holding = counts.groupBy(*_END).agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    # The last wave's ratings have not been charged yet, so its ends are still in.
+    return materialize(holding.union(lost)), not sizes[-1]
+
+
+def _is_dying_down(sizes: list[int]) -> bool:
+    patience = _PATIENCE if sizes[-1] <= BROADCAST_ENDS else 1
+    return len(sizes) <= patience or 2 * sizes[-1] <= sizes[-1 - patience]
+
+
+def _if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(rows) if n_rows <= BROADCAST_ENDS else rows
 
 
 def _peel_patches(
@@ -81,11 +126,11 @@ def _peel_patches(
     )
     together = F.when(F.col("_size").isNull(), F.col("_patch")).otherwise(F.col("_vertex"))
     dealt = exposed.join(sizes.where(F.col("_size") > task_ratings), "_patch", "left").repartition(
-        max(task_count(counted.sparkSession), math.ceil(found.total / task_ratings)), together
+        max(task_count(counted.sparkSession), math.ceil((found.total or 0) / task_ratings)), together
     )
     spares = [value.alias(f"_spare_{side}") for side, value in spare.items()]
     survivors = dealt.select(*counted.columns, *spares).mapInArrow(partial(_peel, counted.columns), counted.schema)
-    return counted.where(~is_exposed).union(survivors), found.largest <= task_ratings
+    return counted.where(~is_exposed).union(survivors), (found.largest or 0) <= task_ratings
 
 
 def _peel(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

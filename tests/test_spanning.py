@@ -9,6 +9,7 @@ from tastemine.operators.graph.cores import dense_core
 from tastemine.operators.graph.history import group_changes
 from tastemine.operators.graph.spanning import dated_spanning_edges, spanning_edges
 from tastemine.plans import graphs, graphs_sql, upkeep, upkeep_sql
+from tastemine.scratch import materialize
 from tastemine.sinks.keyed_table import KeyedTable
 from tests import brute_force, datasets
 from tests.helpers import assert_matches_sql, assert_rows, table, work_done
@@ -101,3 +102,22 @@ def test_a_long_chain_unravels_in_one_round(spark, caplog):
     with caplog.at_level("INFO", "tastemine"):
         assert_rows(dense_core(table(spark, square + chain, PAIRS), 2, 2), [(*pair, 2, 2) for pair in square])
     assert caplog.text.count("ratings are left") == 2
+
+
+def test_a_few_losses_do_not_move_the_whole_core_again_and_again(spark, tmp_path):
+    """Circles of ten users rate their own ten movies. A short chain hangs on the first of them."""
+    circles = spark.range(3000).selectExpr("id", "explode(sequence(id div 10 * 10, id div 10 * 10 + 9))")
+    chain = table(spark, [(-link, step - link) for link in (1, 2) for step in (0, 1)], PAIRS)
+    ratings = materialize(chain.union(circles))
+    with work_done(spark, tmp_path) as work:
+        core = dense_core(ratings, 2, 2)
+    assert_rows(core.groupBy("n_movies", "n_raters").count(), [(10, 10, 30_000)])
+    assert sum(work.shuffled) + sum(work.stored) < 5 * 30_000
+
+
+@pytest.mark.parametrize("task_ratings", [10**6, 40])
+def test_waves_too_large_to_broadcast_give_the_same_core(spark, monkeypatch, task_ratings):
+    monkeypatch.setattr("tastemine.operators.graph.cores.BROADCAST_ENDS", 0)
+    rng = random.Random(4)
+    pairs = list({(rng.randrange(200), rng.randrange(200)) for _ in range(720)})
+    assert_rows(dense_core(table(spark, pairs, PAIRS), 3, 3, task_ratings), brute_force.dense_core(pairs, 3, 3))
