@@ -6,6 +6,8 @@ are affected, the component is searched afresh instead. Components without a cut
 
 Like the searches themselves, this comes in two forms: on tables, and on arrays within a task. The second also uses that
 path credit is symmetric: every path over an edge has one end on each side of it, so the smaller side is enough.
+Where just one edge is cut, the paths that are lost all ran through its two ends. They are taken back from those two,
+and each root is searched only once.
 """
 
 from __future__ import annotations
@@ -53,6 +55,49 @@ def arc_credit_after_cut(by_paths: bool, before: Component, credits: np.ndarray,
     return (credits - from_roots(before))[:, ~is_cut] + from_roots(after)
 
 
+def change_by_one_cut(after: Component, ends: np.ndarray) -> tuple[np.ndarray, bool]:
+    """How each edge's path betweenness changes as the one between ``ends`` is cut, and whether those stay connected."""
+    from_ends = _Paths(after, ends)
+    is_nearer = from_ends.distances < from_ends.distances[:, ::-1]
+    near, far = np.argsort(is_nearer.sum(axis=0))
+    n_onward = from_ends.counts[:, far] * is_nearer[:, far]
+    change, lost = np.zeros(after.n_edges), np.zeros((after.n_vertices, 2))
+    for roots in after.chunks(after.ids[is_nearer[:, near]]):
+        paths, n_to_edge = _Paths(after, roots), from_ends.counts[roots, near]
+        over_edge = from_ends.distances[:, [far]] + 1 + from_ends.distances[roots, near]
+        used_edge, is_as_short = is_nearer[:, [far]] & (paths.distances >= over_edge), paths.distances == over_edge
+        # What each single path of a pair counted before the cut, and what it counts now.
+        old = 1 / np.where(used_edge, np.outer(n_onward, n_to_edge) + paths.counts * is_as_short, np.inf)
+        new = 1 / np.where(used_edge & (paths.counts > 0), paths.counts, np.inf)
+        change += paths.flow(new - old * is_as_short)
+        lost[roots, near] = np.einsum("t,ts->s", n_onward, old)
+        lost[:, far] += np.einsum("ts,s->t", old, n_to_edge)
+    return change - from_ends.flow(lost), bool(from_ends.counts[ends[0], 1])
+
+
+class _Paths:
+    """The shortest paths from some roots, with their ``distances`` and ``counts`` by vertex and root."""
+
+    def __init__(self, graph: Component, roots: np.ndarray):
+        self._levels, self._n_edges, shape = graph.levels(roots), graph.n_edges, (graph.n_vertices, len(roots))
+        self.distances, self.counts, starts = np.full(shape, np.inf), np.zeros(shape), (roots, np.arange(len(roots)))
+        self.distances[starts], self.counts[starts] = 0, 1
+        distances, counts = self.distances.ravel(), self.counts.ravel()
+        with np.errstate(over="raise"):
+            for depth, (parent, child, _) in enumerate(self._levels, 1):
+                np.add.at(counts, child, counts[parent])
+                distances[child] = depth
+
+    def flow(self, per_path: np.ndarray) -> np.ndarray:
+        """What passes over each edge if every path from a root to a vertex carries the amount given for those two."""
+        held, totals = per_path.flatten(), np.zeros(2 * self._n_edges)
+        for parent, child, arc in reversed(self._levels):
+            passed = held[child]
+            np.add.at(held, parent, passed)
+            np.add.at(totals, arc, passed * self.counts.take(parent))
+        return totals.reshape(2, -1).sum(axis=0)
+
+
 def credit_after_cut(marked: DataFrame, after: Graph, credit: str) -> DataFrame:
     """The ``edge_credit`` of the graph ``after`` a cut, from the stored one before it with a column ``is_cut``."""
     ends = arcs(marked).groupBy("vertex", "component")

@@ -24,7 +24,7 @@ from tastemine.operators.graph.betweenness import (
     level_of,
 )
 from tastemine.operators.graph.components import Graph, lowest_connected
-from tastemine.operators.graph.decremental import arc_credit_after_cut, credit_after_cut
+from tastemine.operators.graph.decremental import arc_credit_after_cut, change_by_one_cut, credit_after_cut
 from tastemine.operators.graph.edges import EDGE, at_both_ends
 from tastemine.operators.graph.search import Component
 from tastemine.operators.skew import per_key
@@ -76,27 +76,40 @@ def _divide_in_task(cutting: Cutting, edges: pa.Table) -> pa.Table:
     edges = edges.select([*EDGE, "component"]).sort_by([(end, "ascending") for end in EDGE])
     ids, ends = np.unique(np.concatenate([edges[end].to_numpy() for end in EDGE]), return_inverse=True)
     (src, dst), by_paths = ends.reshape(2, -1), cutting.credit == "paths"
-    credits = arc_credit(by_paths, Component(src, dst), np.arange(len(ids)))
+    left: Component | None = Component(src, dst)
+    # The credits are those of the live edges.
+    live, credits = np.arange(len(src)), arc_credit(by_paths, left, left.ids)
     cut, part, quality = np.zeros(len(src), np.int32), np.zeros(len(ids), np.int64), 0
     for number in count(1):
-        live = np.flatnonzero(cut == 0)
-        scores = credits[:, live].mean(axis=0) if by_paths else credits[0, live]
-        levels, scope = np.floor((scores + SCORE_SLACK) * 10**SCORE_DECIMALS), part[src[live]] * cutting.in_every_part
-        highest = np.zeros(len(ids))
+        scores = credits.mean(axis=0) if by_paths else credits[0]
+        levels, parts = np.floor((scores + SCORE_SLACK) * 10**SCORE_DECIMALS), part[src[live]]
+        highest, scope = np.zeros(len(ids)), parts * cutting.in_every_part
         np.maximum.at(highest, scope, levels)
-        cut[live[levels == highest[scope]]] = number
-        touched = live[np.isin(part[src[live]], part[src[cut == number]])]
-
-        part = lowest_connected(len(ids), src[cut == 0], dst[cut == 0])
-        n_inner, squares = int((part[src] == part[dst]).sum()), int((np.bincount(part[ends]) ** 2).sum())
-        previous, quality = quality, 4 * len(src) * n_inner - squares
+        is_cut = levels == highest[scope]
+        removed, previous = live[is_cut], quality
+        cut[removed] = number
+
+        is_single, holds_together = by_paths and len(removed) == 1 < len(live), False
+        if is_single:
+            left = (left or Component(src[live], dst[live])).without(is_cut.argmax())
+            change, holds_together = change_by_one_cut(left, np.searchsorted(left.ids, [*src[removed], *dst[removed]]))
+        if not holds_together:
+            part = lowest_connected(len(ids), src[cut == 0], dst[cut == 0])
+            n_inner, squares = int((part[src] == part[dst]).sum()), int((np.bincount(part[ends]) ** 2).sum())
+            quality = 4 * len(src) * n_inner - squares
         falls = cutting.until_fall and quality < previous
         if falls and cutting.undo_fall:
-            cut[cut == number] = 0
+            cut[removed] = 0
         if falls or cut.all() or number == cutting.max_cuts:
             return edges.append_column("cut", pa.array(cut, mask=cut == 0))
-        before, is_cut = Component(src[touched], dst[touched]), cut[touched] > 0
-        credits[:, touched[~is_cut]] = arc_credit_after_cut(by_paths, before, credits[:, touched], is_cut)
+        if is_single:
+            credits = np.delete(credits, is_cut.argmax(), axis=1) + change
+        else:
+            touched = np.isin(parts, parts[is_cut])
+            before, left = Component(src[live[touched]], dst[live[touched]]), None
+            credits[:, touched & ~is_cut] = arc_credit_after_cut(by_paths, before, credits[:, touched], is_cut[touched])
+            credits = credits[:, ~is_cut]
+        live = live[~is_cut]
 
 
 def _divide_in_rounds(graph: Graph, cutting: Cutting) -> DataFrame:

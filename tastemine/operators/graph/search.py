@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator
+from copy import copy
 from functools import reduce
 
 import numpy as np
@@ -34,6 +35,8 @@ _ARRAY_VISITS = 2_000_000
 _JOIN_VISITS = 20_000_000_000
 # Each root of a chunk has one bit in a machine word.
 _WORD_BITS = 64
+# A frontier is wide if it has an arc for every so many edges of its component.
+_WIDE_FRONTIER = 8
 
 
 class Component:
@@ -48,10 +51,24 @@ class Component:
         self.ids, self._tail = np.unique(np.concatenate([src, dst]), return_inverse=True)
         self.n_vertices, self.n_edges = len(self.ids), len(src)
         self._head = np.roll(self._tail, self.n_edges)
-        self._neighbors = self._head[np.argsort(self._tail)]
+        self._by_tail = np.argsort(self._tail)
+        self._neighbors = self._head[self._by_tail]
         self._degree = np.bincount(self._tail)
         self._end = np.cumsum(self._degree)
 
+    def without(self, edge: int) -> Component:
+        """The same vertices under the same numbers, with all edges but one. Nothing is sorted again."""
+        rest, both_arcs = copy(self), [edge, edge + self.n_edges]
+        rest.src, rest.dst, rest.n_edges = np.delete(self.src, edge), np.delete(self.dst, edge), self.n_edges - 1
+        rest._at_ends = {name: np.delete(values, edge) for name, values in self._at_ends.items()}
+        rest._tail, rest._head = np.delete(self._tail, both_arcs), np.delete(self._head, both_arcs)
+        stays = (self._by_tail != both_arcs[0]) & (self._by_tail != both_arcs[1])
+        by_tail, rest._neighbors = self._by_tail[stays], self._neighbors[stays]
+        rest._by_tail = by_tail - (by_tail > both_arcs[0]) - (by_tail > both_arcs[1])
+        rest._degree = self._degree - np.bincount(self._tail[both_arcs], minlength=self.n_vertices)
+        rest._end = np.cumsum(rest._degree)
+        return rest
+
     def amounts(self, name: str) -> np.ndarray:
         """Per vertex, what the edges carry as ``src_<name>`` and ``dst_<name>``, or 1 if they carry no such thing."""
         amounts = np.ones(self.n_vertices)
@@ -71,10 +88,16 @@ class Component:
         seen = np.zeros(self.n_vertices, dtype="<u8")
         seen[roots] = np.uint64(1) << np.arange(len(roots), dtype=np.uint64)
         frontier, arrived, depth = roots, seen[roots], 0
+        linked = np.flatnonzero(self._degree)
+        starts = (self._end - self._degree)[linked]
         while len(frontier):
             degree, before = self._degree[frontier], seen.copy()
-            places = np.repeat(self._end[frontier] - np.cumsum(degree), degree) + np.arange(degree.sum())
-            np.bitwise_or.at(seen, self._neighbors[places], np.repeat(arrived, degree))
+            # Once the frontier is wide, it is cheaper for every vertex to ask all of its neighbours.
+            if _WIDE_FRONTIER * degree.sum() > self.n_edges:
+                seen[linked] |= np.bitwise_or.reduceat(seen[self._neighbors], starts)
+            else:
+                places = np.repeat(self._end[frontier] - np.cumsum(degree), degree) + np.arange(degree.sum())
+                np.bitwise_or.at(seen, self._neighbors[places], np.repeat(arrived, degree))
             frontier = np.flatnonzero(seen != before)
             arrived, depth = seen[frontier] ^ before[frontier], depth + 1
             flags = np.unpackbits(arrived.view(np.uint8).reshape(-1, 8), axis=1, count=len(roots), bitorder="little")

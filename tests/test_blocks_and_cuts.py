@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,8 +13,8 @@ from hypothesis import strategies as st
 from tastemine.operators.graph import betweenness, paths
 from tastemine.operators.graph.biconnected import articulation_points, split_into_blocks
 from tastemine.operators.graph.components import Graph
-from tastemine.operators.graph.decremental import arc_credit_after_cut, credit_after_cut
-from tastemine.operators.graph.divisive import Cutting, divide
+from tastemine.operators.graph.decremental import arc_credit_after_cut, change_by_one_cut, credit_after_cut
+from tastemine.operators.graph.divisive import Cutting, _divide_in_task, divide
 from tastemine.operators.graph.forest import spanning_forest
 from tastemine.operators.graph.search import Component
 from tastemine.scratch import materialize
@@ -133,3 +134,30 @@ def test_cuts_in_every_part_are_the_same_in_rounds_and_in_tasks(spark):
     graph = Graph.of(edge_table(spark, [*TWO_TRIANGLES, (6, 7), (7, 8), (20, 21)]))
     cutting = Cutting("equal", max_cuts=2, in_every_part=True, until_fall=False)
     assert_rows(divide(graph, cutting, task_visits=0), divide(graph, cutting))
+
+
+@given(st.integers(0, 10**6), st.sampled_from([0.1, 0.2, 0.5, 0.9]))
+@settings(deadline=None, max_examples=60)
+def test_betweenness_follows_single_cuts_down_to_the_last_edge(seed, density):
+    rng = random.Random(seed)
+    edges = [(a, b) for a in range(11) for b in range(a + 1, 11) if rng.random() < density or b == 1]
+    graph = Component(*np.array(edges).T)
+    scores = betweenness.arc_credit(True, graph, graph.ids).mean(axis=0)
+    while len(edges) > 1:
+        a, b = edges.pop(edge := rng.randrange(len(edges)))
+        graph = graph.without(edge)
+        change, holds_together = change_by_one_cut(graph, np.searchsorted(graph.ids, [a, b]))
+        scores, flow = np.delete(scores, edge) + change, brute_force.directed_credit(edges, True)
+        assert scores.tolist() == pytest.approx([(flow[arc] + flow[arc[::-1]]) / 2 for arc in edges])
+        label = brute_force.components(edges)
+        assert holds_together == (label.get(a, a) == label.get(b, b))
+
+
+def test_a_single_cut_searches_once_from_each_root_on_its_smaller_side(monkeypatch):
+    """A bridge joins cliques of 20 and 40 vertices. It goes first, and the next cut lowers modularity."""
+    edges = sorted([(a, b) for a in range(60) for b in range(a + 1, 60) if (a < 20) == (b < 20)] + [(19, 20)])
+    searched, levels = [], Component.levels
+    monkeypatch.setattr(Component, "levels", lambda graph, roots: searched.extend(roots) or levels(graph, roots))
+    found = _divide_in_task(Cutting(), pa.table([*zip(*edges), [0] * len(edges)], ["src", "dst", "component"]))
+    assert found.drop_null().to_pylist() == [{"src": 19, "dst": 20, "component": 0, "cut": 1}]
+    assert len(searched) == 60 + 20 + 2
