@@ -1,7 +1,7 @@
 """The most similar users among given sets of them, without pairing all raters of the hit movies.
 
-Two users who share a movie other than a hit are *close*. Each user is sent the rater lists of those movies, and adds up
-their weights on the spot, so pairs are not shuffled to be summed. For any other two, the weight depends only on their
+Two users who share a movie other than a hit are *close*. They meet as ``co_raters``, where the sets that a user asks for
+arrive too, so close pairs are summed and ranked without a shuffle. For any other two, the weight depends only on their
 *profiles*, which are their ratings of the hits. Users with one profile form a class, and a set is ranked once for each
 class that asks for it, with one weight per pair of classes. That ranking misplaces only those of the asker's close
 users who share two hits with it, so each asker reads as many more of it as it may have of those.
@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType
 from tastemine.functions.numbers import SCALE, nine_decimals
 from tastemine.operators.co_raters import (
     TASK_MOVIES,
+    TILE,
     Meetings,
     all_in_halves,
     compact_rating,
@@ -44,6 +45,8 @@ TILE_CLASSES = 1024
 TILE_MEMBERS = 32_768
 
 _REQUEST = ["user_id", "set_id"]
+# Raters carry their rating of the top hit, and their other hits as bits in their marks.
+_CARRIED = ["rating", "top", "marks"]
 
 
 def most_similar_first() -> list[Column | str]:
@@ -92,15 +95,14 @@ def _nearest(
         home_of(F.col("count").isNotNull()),
         (F.count("*") > TASK_MOVIES).alias("is_heavy"),
     )
-    users = users.withColumn("wanted", F.lit(True)) if among_all else mark_wanted(users, requests, "user_id")
-    users = materialize(users)
-
-    others = rated.where("hit IS NULL").withColumn("rating", compact).join(users, "user_id")
-    close = _close_users(others, crowd, movies.n_meetings or 0, k if among_all else None)
+    others, n_meetings = rated.where("hit IS NULL").withColumn("rating", compact), movies.n_meetings or 0
     if among_all:
+        users = materialize(users.withColumn("wanted", F.lit(True)))
+        entries = _rater_entries(others, users, crowd)
+        close = meet_at_homes(entries, _CARRIED, n_meetings, partial(_weigh_all, k), _close_schema(entries))
         candidates = close.withColumn("set_id", F.lit(0))
     else:
-        candidates = common_members(requests, materialize(close), "user_id", members, "set_id", "neighbor_id")
+        users, candidates = _close_members(others, users, requests, members, k, crowd, n_meetings)
     if min(movies.n_crowded, max_hits) > 1:
         candidates = _with_hits(materialize(candidates), rated.where("hit IS NOT NULL"), requests, members, k)
     nearest = top_k(candidates.where("weight IS NOT NULL"), _REQUEST, most_similar_first(), k)
@@ -108,41 +110,102 @@ def _nearest(
     return nearest.join(means, "neighbor_id").select("user_id", *members.columns, "neighbor_mean", "weight", "rank")
 
 
-def _close_users(rated: DataFrame, crowd: int, n_meetings: int, k: int | None) -> DataFrame:
-    """``(user_id, neighbor_id, weight, sums)`` for the ``wanted`` users. Each row has one of the last two.
-
-    Raters carry their rating of the ``top`` hit, and their other hits as bits in ``marks``. Two without a common bit
-    get their weight, and with ``k`` may be left out unless among the user's ``k`` best. The others are unsettled, and
-    get their ``SUMS`` without any hit.
-    """
+def _rater_entries(rated: DataFrame, users: DataFrame, crowd: int) -> DataFrame:
     n_pieces = F.ceil(F.coalesce("count", F.lit(1)) / crowd)
-    entries = in_tiles(rated, F.pmod(F.xxhash64("user_id"), n_pieces), n_pieces)
-    id_type = rated.schema["user_id"].dataType.simpleString()
+    return in_tiles(rated.join(users, "user_id"), F.pmod(F.xxhash64("user_id"), n_pieces), n_pieces)
+
+
+def _close_schema(entries: DataFrame) -> str:
+    """Two close users without a common mark get their ``weight``. The others get their ``sums`` without any hit."""
+    id_type = entries.schema["user_id"].dataType.simpleString()
     sums = ", ".join(f"{name} double" for name in SUMS)
-    schema = f"user_id {id_type}, neighbor_id {id_type}, weight double, sums struct<{sums}>"
-    return meet_at_homes(entries, ["rating", "top", "marks"], n_meetings, partial(_weigh, k), schema)
+    return f"user_id {id_type}, neighbor_id {id_type}, weight double, sums struct<{sums}>"
+
+
+def _close_members(
+    rated: DataFrame, users: DataFrame, requests: DataFrame, members: DataFrame, k: int, crowd: int, n_meetings: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored ``users``, and each request's close members: the unsettled ones and at least the ``k`` best others.
+
+    A set's members are sent to its askers like the raters of one more movie. Those of a set larger than ``crowd`` are
+    not; its askers instead put out all of their close users, to be looked up in it.
+    """
+    members = members.dropna(subset=["set_id", "neighbor_id"])
+    large = materialize(members.groupBy("set_id").count().where(F.col("count") > crowd).select("set_id"))
+    (small_requests, large_requests), (small_members, large_members) = (
+        [rows.join(large, "set_id", how) for how in ("left_anti", "left_semi")] for rows in (requests, members)
+    )
+    users = mark_wanted(users, large_requests, "user_id").withColumnRenamed("wanted", "wants_all")
+    users = materialize(mark_wanted(users, requests, "user_id"))
+    further = [name for name in members.columns if name != "neighbor_id"]
+    askers = small_requests.join(users, "user_id").selectExpr(*_REQUEST, "home", "is_heavy", "wanted", "true AS asks")
+    listed = small_members.select("set_id", F.col("neighbor_id").alias("user_id"), F.struct(*further).alias("member"))
+    entries = (
+        _rater_entries(rated, users, crowd)
+        .unionByName(askers, allowMissingColumns=True)
+        .unionByName(listed.withColumn("is_listed", F.lit(True)), allowMissingColumns=True)
+        .fillna(False)
+        .fillna({"asking": -1, "listed": -1, "home": 0, "marks": 0})
+    )
+    schema = f"{_close_schema(entries)}, member {entries.schema['member'].dataType.simpleString()}"
+    carried, work = [*_CARRIED, "wants_all", "member"], partial(_weigh_members, k)
+    close = materialize(meet_at_homes(entries, carried, n_meetings, work, schema, [*TILE, "set_id"]))
+    in_small = close.where("member IS NOT NULL").select("*", "member.*").drop("member")
+    all_close = close.where("member IS NULL").drop("member")
+    in_large = common_members(large_requests, all_close, "user_id", large_members, "set_id", "neighbor_id")
+    return users, in_small.unionByName(in_large)
+
+
+class _Close:
+    """The weights of the pairs of some ``Meetings``, from those of the meetings that are on ``shared`` movies."""
+
+    def __init__(self, carried: list[np.ndarray], met: Meetings, shared: np.ndarray | slice):
+        (ratings, tops, marks), a, b, pair = carried, met.a[shared], met.b[shared], met.pair[shared]
+        self.own, self.other = np.zeros((2, len(met.asker)), np.int64)
+        self.own[pair], self.other[pair] = a, b
+        self.sums = sums_by_pair(pair, ratings[a], ratings[b], len(met.asker))
+        self.weights = correlations(*(self.sums + sum_terms(tops[self.own], tops[self.other])))
+        self.is_unsettled = (self.sums[0] > 0) & ((marks[self.own] & marks[self.other]) != 0)
+        self.is_weighed = ~self.is_unsettled & ~np.isnan(self.weights)
+
+    def best(self, pairs: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+        """The places among ``pairs`` of the unsettled ones, and of the ``k`` best others of each group."""
+        weighed = np.flatnonzero(self.is_weighed[pairs])
+        best = weighed[_heaviest(groups[weighed], self.weights[pairs[weighed]], k)]
+        return np.concatenate([best, np.flatnonzero(self.is_unsettled[pairs])])
+
+    def columns(self, ids: pa.Array, pairs: np.ndarray) -> dict[str, pa.Array]:
+        """Some ``pairs`` in the columns of ``_close_schema``."""
+        is_unsettled = self.is_unsettled[pairs]
+        return {
+            "user_id": ids.take(self.own[pairs]),
+            "neighbor_id": ids.take(self.other[pairs]),
+            "weight": pa.array(self.weights[pairs], mask=is_unsettled),
+            "sums": pa.StructArray.from_arrays(list(self.sums[:, pairs]), list(SUMS), mask=pa.array(~is_unsettled)),
+        }
+
+
+def _carried(entries: pa.RecordBatch) -> list[np.ndarray]:
+    return [stars(entries["rating"]), stars(entries["top"]), entries["marks"].to_numpy()]
+
+
+def _weigh_all(k: int, entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> Iterator[pa.RecordBatch]:
+    carried = _carried(entries)
+    for met in chunks:
+        close = _Close(carried, met, slice(None))
+        yield pa.record_batch(close.columns(entries["user_id"], close.best(np.arange(len(met.asker)), met.asker, k)))
 
 
-def _weigh(k: int | None, entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> Iterator[pa.RecordBatch]:
-    ratings, tops, marks = stars(entries["rating"]), stars(entries["top"]), entries["marks"].to_numpy()
+def _weigh_members(k: int, entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> Iterator[pa.RecordBatch]:
+    carried, is_member = _carried(entries), entries["member"].is_valid().to_numpy(zero_copy_only=False)
+    wants_all = entries["wants_all"].to_numpy(zero_copy_only=False)
     for met in chunks:
-        own, other = np.zeros((2, len(met.asker)), np.int64)
-        own[met.pair], other[met.pair] = met.a, met.b
-        sums = sums_by_pair(met.pair, ratings[met.a], ratings[met.b], len(own))
-        weights = correlations(*(sums + sum_terms(tops[own], tops[other])))
-        is_settled = (marks[own] & marks[other]) == 0
-        best = np.flatnonzero(is_settled & ~np.isnan(weights))
-        if k is not None:
-            best = best[_heaviest(met.asker[best], weights[best], k)]
-        kept = np.concatenate([best, np.flatnonzero(~is_settled)])
-        yield pa.record_batch(
-            {
-                "user_id": entries["user_id"].take(own[kept]),
-                "neighbor_id": entries["user_id"].take(other[kept]),
-                "weight": pa.array(weights[kept], mask=~is_settled[kept]),
-                "sums": pa.StructArray.from_arrays(list(sums[:, kept]), list(SUMS), mask=pa.array(is_settled[kept])),
-            }
-        )
+        close, in_sets = _Close(carried, met, np.flatnonzero(~is_member[met.b])), np.flatnonzero(is_member[met.b])
+        best = in_sets[close.best(met.pair[in_sets], met.a[in_sets], k)]
+        all_close = np.flatnonzero(wants_all[close.own] & (close.is_weighed | close.is_unsettled))
+        members = entries["member"].take(met.b[best]), pa.nulls(len(all_close), entries["member"].type)
+        for pairs, member in zip((met.pair[best], all_close), members):
+            yield pa.record_batch({**close.columns(entries["user_id"], pairs), "member": member})
 
 
 def _heaviest(groups: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

@@ -5,9 +5,11 @@ from collections import defaultdict
 from statistics import StatisticsError, correlation, fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from tastemine.operators.recommend.holdout import split_ratings
 from tastemine.operators.recommend.nearest import nearest_members, nearest_users
-from tastemine.operators.recommend.neighbors import nearest_raters
+from tastemine.operators.recommend.neighbors import nearest_raters, predict_from_neighbors
 from tastemine.scratch import materialize
 from tests.helpers import assert_rows, table, work_done
 
@@ -134,3 +136,13 @@ def test_ratings_off_the_half_stars_keep_their_precision_in_small_batches(spark,
     found = nearest_users(as_table(spark, rated), 3, crowd=20)
     expected = [(user, *row) for user in rated for row in nearest_by_brute_force(rated, user, rated, 3)]
     assert_rows(found.select("user_id", "rank", "neighbor_id", "weight"), expected)
+
+
+def test_predictions_do_not_move_the_close_users_who_are_not_needed(spark, tmp_path):
+    ratings = circles_of_twenty(spark, 2000)
+    held_out = ratings.groupBy("user_id").agg(F.expr("min_by(movie_id, xxhash64(user_id, movie_id)) AS movie_id"))
+    holdout = split_ratings(ratings, held_out)
+    with work_done(spark, tmp_path) as work:
+        assert predict_from_neighbors(holdout, denominators=["absolute"]).where("n_neighbors = 4").count() == 2000
+    # Each user has 19 close users.
+    assert sum(work.stored) < 10 * 2000
