@@ -146,3 +146,17 @@ def test_predictions_do_not_move_the_close_users_who_are_not_needed(spark, tmp_p
         assert predict_from_neighbors(holdout, denominators=["absolute"]).where("n_neighbors = 4").count() == 2000
     # Each user has 19 close users.
     assert sum(work.stored) < 10 * 2000
+
+
+def test_the_neighbours_of_heavy_users_are_found_in_small_and_in_crowded_sets(spark, monkeypatch):
+    monkeypatch.setattr("tastemine.operators.recommend.nearest.TASK_MOVIES", 20)
+    rated = ratings_with_hits(80, 2, [1.0, 2.5, 4.0])
+    rated |= {heavy: {movie: 1.0 + movie * heavy % 4 for movie in range(-2, 50)} for heavy in (-5, -7)}
+    asked = [(user, movie) for user in (-5, -7, 0) for movie in range(-2, 50)]
+    found = nearest_raters(as_table(spark, rated), table(spark, asked, "user_id bigint, movie_id bigint"), 3, crowd=20)
+    expected = [
+        (user, movie, *row, rated[row[1]][movie] - fmean(rated[row[1]].values()))
+        for user, movie in asked
+        for row in nearest_by_brute_force(rated, user, [other for other in rated if movie in rated[other]], 3)
+    ]
+    assert_rows(found, expected)
