@@ -124,3 +124,12 @@ def test_a_search_packs_once_and_frees_the_shuffle_files_of_its_models(spark, tm
         time.sleep(0.1)
     assert len(shuffle_files() - before) < 10
     assert results.count() == 2
+
+
+def test_users_who_rate_half_of_their_circles_movies_stay_with_those_movies(spark):
+    """Circles of twenty users share twenty movies. The ids say nothing about the circles."""
+    movies = "explode(transform(sequence(0, 19), n -> xxhash64(id div 20, n))) AS movie_id"
+    rated = spark.range(6000).selectExpr("xxhash64(id) AS user_id", movies, "3D AS rating")
+    ratings = materialize(rated.where("pmod(xxhash64(user_id, movie_id), 2) = 0"))
+    packed = pack_blocks(ratings, block_ratings=8000)[0].toArrow()
+    assert sum(len(Block.of(packed, at).routes) for at in range(len(packed))) < 1.1 * (6000 + 6000)
