@@ -92,16 +92,18 @@ def meet_at_homes(
     schema: str,
     tile: Sequence[str] = TILE,
     once: bool = False,
+    n_entries: int = 0,
 ) -> DataFrame:
     """The rows that ``work`` makes of the meetings of those who ask in a ``tile`` with the others listed in it.
 
     ``home``, ``is_heavy`` and ``wanted`` must be equal in all ``entries`` of an asker. ``work`` is given the
     ``user_id`` and the ``carried`` columns of some entries, and their meetings in chunks. With ``once``, two wanted
-    users meet at the home of only one of them, so a parcel is half as long.
+    users meet at the home of only one of them, so a parcel is half as long. A caller that knows about how many
+    entries there are passes ``n_entries``, so that no task has more of them than it can sort in memory.
     """
     columns = ["user_id", *carried]
     lists = ", ".join(f"{name} array<{entries.schema[name].dataType.simpleString()}>" for name in columns)
-    tiles = spread(entries.select(*tile, *_ROLES, *columns), *tile).sortWithinPartitions(*tile)
+    tiles = spread(entries.select(*tile, *_ROLES, *columns), *tile, n_rows=n_entries).sortWithinPartitions(*tile)
     parcels = tiles.mapInArrow(partial(_pack, tile, columns, once), f"home int, n_askers int, n_peers int, {lists}")
     arrived = spread(parcels, "home", n_rows=n_meetings // _MEETINGS_PER_ROW).sortWithinPartitions("home")
     return arrived.mapInArrow(partial(_unpack, columns, work), schema)

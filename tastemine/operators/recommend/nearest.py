@@ -1,15 +1,15 @@
 """The most similar users among given sets of them, without pairing all raters of the hit movies.
 
-Two users who share a movie other than a hit are *close*. They meet as ``co_raters``, where the sets that a user asks for
-arrive too, so close pairs are summed and ranked without a shuffle. For any other two, the weight depends only on their
-*profiles*, which are their ratings of the hits. Users with one profile form a class, and a set is ranked once for each
-class that asks for it, with one weight per pair of classes. That ranking misplaces only those of the asker's close
-users who share two hits with it, so each asker reads as many more of it as it may have of those.
+Two users who share a movie other than a hit are *close*. They meet as ``co_raters``, where the small sets that a user
+asks for arrive too, so those are summed and ranked without a shuffle. For any other two, the weight depends only on
+their *profiles*, which are their ratings of the hits. Users with one profile form a class, and a large set is ranked
+once for each class that asks for it, with one weight per pair of classes. That ranking misplaces only those of the
+asker's close users who share two hits with it, so each asker reads as many more of it as it may have of those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -47,6 +47,8 @@ TILE_MEMBERS = 32_768
 _REQUEST = ["user_id", "set_id"]
 # Raters carry their rating of the top hit, and their other hits as bits in their marks.
 _CARRIED = ["rating", "top", "marks"]
+# The flags of a user who asks for a large set, and of one whose pairs are dealt out to several tasks.
+_WANTS_ALL, _IS_DEALT = 1, 2
 
 
 def most_similar_first() -> list[Column | str]:
@@ -62,24 +64,37 @@ def nearest_members(
     Returns those columns with ``rank``, the Pearson ``weight``, the ``neighbor_mean`` of all of the neighbour's ratings
     and the further columns of ``members``. All three tables are read several times, and none may repeat a row.
     """
-    return _nearest(ratings, requests.select(*_REQUEST), members, k, crowd, max_hits, among_all=False)
+    return _nearest(ratings, requests.select(*_REQUEST), members, k, crowd, max_hits, among="members")
+
+
+def nearest_among_raters(ratings: DataFrame, requests: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
+    """``nearest_members`` where a set is a movie, and its members are its raters with their ``rating``.
+
+    The raters are listed by movie anyway, so these sets need not be shuffled beside them.
+    """
+    raters = ratings.selectExpr("movie_id AS set_id", "user_id AS neighbor_id", "double(rating) AS rating")
+    return _nearest(ratings, requests.select(*_REQUEST), raters, k, crowd, MAX_HITS, among="raters")
 
 
 def nearest_users(ratings: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     """``(user_id, neighbor_id, neighbor_mean, weight, rank)``: every user's ``k`` most similar among all users."""
     everyone = materialize(ratings.select("user_id", F.lit(0).alias("set_id")).distinct())
     members = everyone.toDF("neighbor_id", "set_id")
-    return _nearest(ratings, everyone, members, k, crowd, MAX_HITS, among_all=True).drop("set_id")
+    return _nearest(ratings, everyone, members, k, crowd, MAX_HITS, among="all").drop("set_id")
 
 
 def _nearest(
-    ratings: DataFrame, requests: DataFrame, members: DataFrame, k: int, crowd: int, max_hits: int, among_all: bool
+    ratings: DataFrame, requests: DataFrame, members: DataFrame, k: int, crowd: int, max_hits: int, among: str
 ) -> DataFrame:
-    """The best of the close users and of those who share hits alone. ``among_all`` says that set 0 holds everyone."""
+    """The best of the close users and of those who share hits alone.
+
+    ``among`` says what the sets hold: any ``members``, each movie's ``raters``, or ``all`` users as set 0.
+    """
     is_crowded = F.col("count") > crowd
     sizes, movies = measure(
         ratings.groupBy("movie_id").agg(F.count("*").alias("count"), all_in_halves()),
         in_halves=F.bool_and("in_halves"),
+        n_ratings=F.sum("count"),
         n_crowded=F.count_if(is_crowded),
         n_meetings=F.sum(F.when(~is_crowded, F.col("count") * F.col("count"))),
     )
@@ -95,19 +110,33 @@ def _nearest(
         home_of(F.col("count").isNotNull()),
         (F.count("*") > TASK_MOVIES).alias("is_heavy"),
     )
-    others, n_meetings = rated.where("hit IS NULL").withColumn("rating", compact), movies.n_meetings or 0
-    if among_all:
+    others, columns = rated.where("hit IS NULL").withColumn("rating", compact), ["user_id", *members.columns]
+    meet = partial(meet_at_homes, n_meetings=movies.n_meetings or 0, n_entries=movies.n_ratings or 0)
+    if among == "all":
         users = materialize(users.withColumn("wanted", F.lit(True)))
         entries = _rater_entries(others, users, crowd)
-        close = meet_at_homes(entries, _CARRIED, n_meetings, partial(_weigh_all, k), _close_schema(entries))
-        candidates = close.withColumn("set_id", F.lit(0))
+        close = meet(entries, _CARRIED, work=partial(_weigh_all, k), schema=_close_schema(entries))
+        ranked, candidates = None, close.withColumn("set_id", F.lit(0))
     else:
-        users, candidates = _close_members(others, users, requests, members, k, crowd, n_meetings)
+        requests, members = requests.dropna(), members.dropna(subset=["set_id", "neighbor_id"])
+        large = crowded.selectExpr("movie_id AS set_id") if among == "raters" else _large_sets(members, crowd)
+        (small_requests, requests), (small_members, members) = (
+            [rows.join(large, "set_id", how) for how in ("left_anti", "left_semi")] for rows in (requests, members)
+        )
+        users = materialize(_with_wishes(users, small_requests, requests))
+        entries, askers = _rater_entries(others, users, crowd), _request_entries(small_requests, users)
+        if among == "raters":
+            close = _close_raters(meet, entries, askers, k, movies.in_halves)
+        else:
+            close = _close_members(meet, entries, askers, _member_entries(small_members, users), k)
+        ranked, candidates = close.where("rank IS NOT NULL"), _unranked(close, requests, members)
     if min(movies.n_crowded, max_hits) > 1:
         candidates = _with_hits(materialize(candidates), rated.where("hit IS NOT NULL"), requests, members, k)
-    nearest = top_k(candidates.where("weight IS NOT NULL"), _REQUEST, most_similar_first(), k)
+    nearest = top_k(candidates.where("weight IS NOT NULL").drop("sums"), _REQUEST, most_similar_first(), k)
+    if ranked is not None:
+        nearest = nearest.unionByName(ranked.drop("sums"))
     means = users.selectExpr("user_id AS neighbor_id", "mean AS neighbor_mean")
-    return nearest.join(means, "neighbor_id").select("user_id", *members.columns, "neighbor_mean", "weight", "rank")
+    return nearest.join(means, "neighbor_id").select(*columns, "neighbor_mean", "weight", "rank")
 
 
 def _rater_entries(rated: DataFrame, users: DataFrame, crowd: int) -> DataFrame:
@@ -116,44 +145,62 @@ def _rater_entries(rated: DataFrame, users: DataFrame, crowd: int) -> DataFrame:
 
 
 def _close_schema(entries: DataFrame) -> str:
-    """Two close users without a common mark get their ``weight``. The others get their ``sums`` without any hit."""
+    """Two users without a common mark get their ``weight``. The others get their ``sums`` without any hit."""
     id_type = entries.schema["user_id"].dataType.simpleString()
     sums = ", ".join(f"{name} double" for name in SUMS)
     return f"user_id {id_type}, neighbor_id {id_type}, weight double, sums struct<{sums}>"
 
 
-def _close_members(
-    rated: DataFrame, users: DataFrame, requests: DataFrame, members: DataFrame, k: int, crowd: int, n_meetings: int
-) -> tuple[DataFrame, DataFrame]:
-    """The stored ``users``, and each request's close members: the unsettled ones and at least the ``k`` best others.
+def _large_sets(members: DataFrame, crowd: int) -> DataFrame:
+    return materialize(members.groupBy("set_id").count().where(F.col("count") > crowd).select("set_id"))
 
-    A set's members are sent to its askers like the raters of one more movie. Those of a set larger than ``crowd`` are
-    not; its askers instead put out all of their close users, to be looked up in it.
-    """
-    members = members.dropna(subset=["set_id", "neighbor_id"])
-    large = materialize(members.groupBy("set_id").count().where(F.col("count") > crowd).select("set_id"))
-    (small_requests, large_requests), (small_members, large_members) = (
-        [rows.join(large, "set_id", how) for how in ("left_anti", "left_semi")] for rows in (requests, members)
-    )
-    users = mark_wanted(users, large_requests, "user_id").withColumnRenamed("wanted", "wants_all")
-    users = materialize(mark_wanted(users, requests, "user_id"))
-    further = [name for name in members.columns if name != "neighbor_id"]
-    askers = small_requests.join(users, "user_id").selectExpr(*_REQUEST, "home", "is_heavy", "wanted", "true AS asks")
-    listed = small_members.select("set_id", F.col("neighbor_id").alias("user_id"), F.struct(*further).alias("member"))
-    entries = (
-        _rater_entries(rated, users, crowd)
-        .unionByName(askers, allowMissingColumns=True)
-        .unionByName(listed.withColumn("is_listed", F.lit(True)), allowMissingColumns=True)
-        .fillna(False)
-        .fillna({"asking": -1, "listed": -1, "home": 0, "marks": 0})
-    )
-    schema = f"{_close_schema(entries)}, member {entries.schema['member'].dataType.simpleString()}"
-    carried, work = [*_CARRIED, "wants_all", "member"], partial(_weigh_members, k)
-    close = materialize(meet_at_homes(entries, carried, n_meetings, work, schema, [*TILE, "set_id"]))
-    in_small = close.where("member IS NOT NULL").select("*", "member.*").drop("member")
-    all_close = close.where("member IS NULL").drop("member")
+
+def _with_wishes(users: DataFrame, small_requests: DataFrame, large_requests: DataFrame) -> DataFrame:
+    """The users with their ``flags``, and ``wanted`` if they ask for any set."""
+    wishes = small_requests.withColumn("wish", F.lit(0)).union(large_requests.withColumn("wish", F.lit(_WANTS_ALL)))
+    marked = users.join(wishes.groupBy("user_id").agg(F.max("wish").alias("wish")), "user_id", "left")
+    flags = f"tinyint(coalesce(wish, 0) + if(is_heavy, {_IS_DEALT}, 0)) AS flags"
+    return marked.selectExpr(*users.columns, "wish IS NOT NULL AS wanted", flags)
+
+
+def _request_entries(requests: DataFrame, users: DataFrame) -> DataFrame:
+    roles = "0L AS asking", "0L AS listed", "true AS asks", "false AS is_listed"
+    return requests.join(users, "user_id").selectExpr("*", "set_id AS asked", *roles)
+
+
+def _member_entries(members: DataFrame, users: DataFrame) -> DataFrame:
+    further = F.struct(*(name for name in members.columns if name != "neighbor_id")).alias("member")
+    listed = members.select("set_id", F.col("neighbor_id").alias("user_id"), further).join(users, "user_id")
+    return listed.selectExpr("*", "0L AS asking", "0L AS listed", "false AS asks", "true AS is_listed")
+
+
+def _close_raters(meet: Callable, raters: DataFrame, askers: DataFrame, k: int, in_halves: bool) -> DataFrame:
+    """A request asks for its movie's raters just as each of them does, and shares their parcels."""
+    entries = raters.unionByName(askers.withColumnRenamed("set_id", "movie_id"), allowMissingColumns=True)
+    rating = F.col("member") / (2.0 if in_halves else 1.0)
+    return _weighed_members(meet, entries, TILE, "rating", k).withColumn("rating", rating).drop("member")
+
+
+def _close_members(meet: Callable, raters: DataFrame, askers: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+    """A set's members are sent to its askers like the raters of one more movie."""
+    entries = raters.unionByName(askers, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
+    close = _weighed_members(meet, entries, [*TILE, "set_id"], "member", k)
+    return close.drop("set_id").select("*", "member.*").drop("member")
+
+
+def _weighed_members(meet: Callable, entries: DataFrame, tile: list[str], member: str, k: int) -> DataFrame:
+    """The stored rows of ``_weigh_members``, with the neighbour's value of the column ``member``."""
+    set_type, member_type = (entries.schema[name].dataType.simpleString() for name in ("asked", member))
+    schema = f"{_close_schema(entries)}, set_id {set_type}, member {member_type}, rank int"
+    carried = list(dict.fromkeys([*_CARRIED, "flags", "asked", member]))
+    return materialize(meet(entries, carried, work=partial(_weigh_members, k, member), schema=schema, tile=tile))
+
+
+def _unranked(close: DataFrame, large_requests: DataFrame, large_members: DataFrame) -> DataFrame:
+    """The candidates that no task could rank. A large set is not sent around; close users are looked up in it."""
+    all_close = close.where("set_id IS NULL").select("user_id", "neighbor_id", "weight", "sums")
     in_large = common_members(large_requests, all_close, "user_id", large_members, "set_id", "neighbor_id")
-    return users, in_small.unionByName(in_large)
+    return close.where("set_id IS NOT NULL AND rank IS NULL").drop("rank").unionByName(in_large)
 
 
 class _Close:
@@ -162,10 +209,10 @@ class _Close:
     def __init__(self, carried: list[np.ndarray], met: Meetings, shared: np.ndarray | slice):
         (ratings, tops, marks), a, b, pair = carried, met.a[shared], met.b[shared], met.pair[shared]
         self.own, self.other = np.zeros((2, len(met.asker)), np.int64)
-        self.own[pair], self.other[pair] = a, b
+        self.own[met.pair], self.other[met.pair] = met.a, met.b
         self.sums = sums_by_pair(pair, ratings[a], ratings[b], len(met.asker))
         self.weights = correlations(*(self.sums + sum_terms(tops[self.own], tops[self.other])))
-        self.is_unsettled = (self.sums[0] > 0) & ((marks[self.own] & marks[self.other]) != 0)
+        self.is_unsettled = (marks[self.own] & marks[self.other]) != 0
         self.is_weighed = ~self.is_unsettled & ~np.isnan(self.weights)
 
     def best(self, pairs: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
@@ -196,16 +243,30 @@ def _weigh_all(k: int, entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> I
         yield pa.record_batch(close.columns(entries["user_id"], close.best(np.arange(len(met.asker)), met.asker, k)))
 
 
-def _weigh_members(k: int, entries: pa.RecordBatch, chunks: Iterator[Meetings]) -> Iterator[pa.RecordBatch]:
-    carried, is_member = _carried(entries), entries["member"].is_valid().to_numpy(zero_copy_only=False)
-    wants_all = entries["wants_all"].to_numpy(zero_copy_only=False)
+def _weigh_members(
+    k: int, member: str, entries: pa.RecordBatch, chunks: Iterator[Meetings]
+) -> Iterator[pa.RecordBatch]:
+    """Each small set's unsettled members and ``k`` best others, and without a set all close users of who wants them.
+
+    An asker who has no marks and is not dealt out has no further candidates elsewhere, so its rows get their ``rank``.
+    """
+    carried, is_request = _carried(entries), entries["asked"].is_valid().to_numpy(zero_copy_only=False)
+    flags = entries["flags"].to_numpy()
+    wants_all, is_open = (flags & _WANTS_ALL) > 0, ((flags & _IS_DEALT) > 0) | (entries["marks"].to_numpy() != 0)
     for met in chunks:
-        close, in_sets = _Close(carried, met, np.flatnonzero(~is_member[met.b])), np.flatnonzero(is_member[met.b])
+        close, in_sets = _Close(carried, met, np.flatnonzero(~is_request[met.a])), np.flatnonzero(is_request[met.a])
         best = in_sets[close.best(met.pair[in_sets], met.a[in_sets], k)]
+        requests, places = met.a[best], np.arange(len(best), dtype=np.int32)
+        firsts = np.maximum.accumulate(places * (np.diff(requests, prepend=-1) != 0))
+        found = {
+            "set_id": entries["asked"].take(requests),
+            "member": entries[member].take(met.b[best]),
+            "rank": pa.array(places - firsts + 1, pa.int32(), mask=is_open[requests]),
+        }
+        yield pa.record_batch(close.columns(entries["user_id"], met.pair[best]) | found)
         all_close = np.flatnonzero(wants_all[close.own] & (close.is_weighed | close.is_unsettled))
-        members = entries["member"].take(met.b[best]), pa.nulls(len(all_close), entries["member"].type)
-        for pairs, member in zip((met.pair[best], all_close), members):
-            yield pa.record_batch({**close.columns(entries["user_id"], pairs), "member": member})
+        no_set = {name: pa.nulls(len(all_close), values.type) for name, values in found.items()}
+        yield pa.record_batch(close.columns(entries["user_id"], all_close) | no_set)
 
 
 def _heaviest(groups: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

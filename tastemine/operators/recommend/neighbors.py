@@ -13,7 +13,7 @@ from tastemine.operators.ranking import join_leading, top_k, with_position
 from tastemine.operators.ratings import PAIR
 from tastemine.operators.recommend.evaluation import error_of
 from tastemine.operators.recommend.holdout import Holdout, with_fallback
-from tastemine.operators.recommend.nearest import TASK_MOVIES, most_similar_first, nearest_members, nearest_users
+from tastemine.operators.recommend.nearest import TASK_MOVIES, most_similar_first, nearest_among_raters, nearest_users
 from tastemine.operators.similarity import pearson_weights
 from tastemine.operators.skew import matching
 from tastemine.scratch import materialize, measure
@@ -43,8 +43,7 @@ def nearest_raters(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORS, crowd
     These are the ``k`` users most similar to the pair's user among those who rated its movie. ``deviation`` is
     the neighbour's rating of the movie minus the mean of all their ratings.
     """
-    raters = train.selectExpr("movie_id AS set_id", "user_id AS neighbor_id", "rating")
-    nearest = nearest_members(train, pairs.selectExpr("user_id", "movie_id AS set_id"), raters, k, crowd)
+    nearest = nearest_among_raters(train, pairs.selectExpr("user_id", "movie_id AS set_id"), k, crowd)
     deviation = "rating - neighbor_mean AS deviation"
     return nearest.selectExpr("user_id", "set_id AS movie_id", "rank", "neighbor_id", "weight", deviation)
 

@@ -160,3 +160,26 @@ def test_the_neighbours_of_heavy_users_are_found_in_small_and_in_crowded_sets(sp
         for row in nearest_by_brute_force(rated, user, [other for other in rated if movie in rated[other]], 3)
     ]
     assert_rows(found, expected)
+
+
+def test_the_raters_of_asked_movies_are_shuffled_once(spark, tmp_path):
+    ratings = circles_of_twenty(spark, 2000)
+    held_out = ratings.groupBy("user_id").agg(F.expr("min_by(movie_id, xxhash64(user_id, movie_id)) AS movie_id"))
+    holdout = split_ratings(ratings, held_out)
+    with work_done(spark, tmp_path) as work:
+        assert len(nearest_raters(holdout.train, holdout.test).collect()) == 4 * 2000
+    assert sum(work.shuffled) < 1.75 * 40_000
+
+
+@pytest.mark.parametrize("stars", [[1.0, 2.5, 4.0], [1.125, 3.25, 4.75]], ids=["half stars", "finer ratings"])
+def test_raters_who_share_only_hits_with_the_asker_are_ranked_too(spark, settings, stars):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    rated = ratings_with_hits(120, 3, stars)
+    asked = [(user, movie) for user in rated for movie in {-1, -3, user % 75, max(rated[user]) - 1, 999}]
+    pairs = table(spark, [*asked, (0, None), (None, 0)], "user_id bigint, movie_id bigint")
+    expected = [
+        (user, movie, *row, rated[row[1]][movie] - fmean(rated[row[1]].values()))
+        for user, movie in asked
+        for row in nearest_by_brute_force(rated, user, [other for other in rated if movie in rated[other]], 3)
+    ]
+    assert_rows(nearest_raters(as_table(spark, rated), pairs, 3, crowd=20), expected)
