@@ -133,3 +133,27 @@ def test_users_who_rate_half_of_their_circles_movies_stay_with_those_movies(spar
     ratings = materialize(rated.where("pmod(xxhash64(user_id, movie_id), 2) = 0"))
     packed = pack_blocks(ratings, block_ratings=8000)[0].toArrow()
     assert sum(len(Block.of(packed, at).routes) for at in range(len(packed))) < 1.1 * (6000 + 6000)
+
+
+def test_packing_shuffles_each_rating_three_times_and_then_in_bundles(spark, settings, tmp_path):
+    """As on a large table, a row per user or per movie is too much to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    movies = f"explode(array({HIT}L) || sequence(id div 10 * 10, id div 10 * 10 + 9)) AS movie_id"
+    rated = spark.range(6000).selectExpr("id AS user_id", movies)
+    ratings = materialize(rated.selectExpr("*", "pmod(xxhash64(*), 10) / 2 + 0.5D AS rating"))
+    with work_done(spark, tmp_path) as work:
+        packed, _ = pack_blocks(ratings, block_ratings=20_000)
+    assert sum(work.shuffled) < 3.5 * 66_000
+    assert packed.toArrow().nbytes < 8 * 66_000
+
+
+def test_blocks_keep_every_bit_of_ids_and_ratings(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    rng = np.random.default_rng(7)
+    users, movies = rng.integers(-(2**63), 2**63, (2, 40)).tolist()
+    rows = [(user, movie, rng.normal()) for user in users for movie in movies]
+    packed = pack_blocks(table(spark, rows, RATING_SCHEMA), block_ratings=400)[0].toArrow()
+    blocks = [Block.of(packed, at) for at in range(len(packed))]
+    for place, side in enumerate(["user", "movie"]):
+        held = [(block.ids[row], stars) for block in blocks if block.side == side for row, _, stars in block.held]
+        assert sorted(held) == sorted((row[place], row[2]) for row in rows)
